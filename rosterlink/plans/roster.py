@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ def clean_roster(stu: DataFrame, loc: DataFrame) -> DataFrame:
     return ranked_roster(stu, loc).drop("precedence")
 
 
+def entered_before(stu: DataFrame, day: date) -> DataFrame:
+    """The student rows that existed before `day`, as far as their entry dates tell."""
+    return stu.where(F.col("ed").isNull() | (F.col("ed") < day))
+
+
 def adopt_roster(students: DataFrame) -> DataFrame:
     """Turn a student list from elsewhere, such as a CSV extract, into a roster.
 

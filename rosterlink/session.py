@@ -65,6 +65,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table at `path`, which must not exist, and read it back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlink.operators.joins import lookup
 from rosterlink.session import materialize, no_rows, task_count
 from rosterlink.storage import child_names, publish_text, read_text
 
@@ -43,53 +44,74 @@ class KeyedTable:
     keys: Sequence[str]
     bucket_count: int | None = None
 
-    def snapshot(self) -> Snapshot:
-        """The latest version, or version 0 if nothing has been written."""
+    def version(self) -> int:
+        """The number of the latest version, counting from 1; 0 if nothing has been written."""
         names = child_names(self.spark, f"{self.path}/snapshots")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest is None:
-            return Snapshot(0, self.bucket_count or task_count(self.spark))
-        return Snapshot(**json.loads(read_text(self.spark, f"{self.path}/snapshots/{latest}")))
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the given one."""
-        snapshot = snapshot or self.snapshot()
+        snapshot = self._snapshot(version)
         if snapshot.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._read_buckets(snapshot, list(snapshot.folders))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        current = self.snapshot()
+        current = self._snapshot()
         self._commit(current, rows, kept={}, batch_id=current.batch_id)
 
+    def put(self, rows: DataFrame) -> None:
+        """Upsert rows with distinct keys, each replacing the stored row of its key."""
+
+        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            others = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
+            return others.unionByName(changes)
+
+        self._upsert(self._snapshot(), rows, overwrite, None)
+
     def merge(
         self,
-        changes: DataFrame,
+        rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Upsert `changes`; `combine` reduces stored and new rows together to one per key.
+        """Upsert rows; `combine` reduces stored and new rows together to one for each key.
 
-        A stream whose `combine` would count a change twice passes its `batch_id`, and a batch that
+        A stream whose `combine` would count a row twice passes its `batch_id`, and a batch that
         has already been merged is then ignored.
         """
-        current = self.snapshot()
-        if batch_id is None:
-            batch_id = current.batch_id
-        elif batch_id <= current.batch_id:
-            return
-        if not current.folders:
-            self._commit(current, combine(changes), {}, batch_id)
-            return
-
-        changes = materialize(changes)
-        buckets = changes.select(self._bucket(current)).distinct().collect()
-        touched = {str(bucket) for (bucket,) in buckets}
-        if touched:
-            merged = combine(self._read_buckets(current, sorted(touched)).unionByName(changes))
+        current = self._snapshot()
+        if batch_id is None or batch_id > current.batch_id:
+            self._upsert(current, rows, lambda old, new: combine(old.unionByName(new)), batch_id)
+
+    def _upsert(
+        self,
+        current: Snapshot,
+        rows: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None,
+    ) -> None:
+        stored, kept = rows.limit(0), {}
+        if current.folders:
+            rows = materialize(rows)
+            buckets = rows.select(self._bucket(current)).distinct().collect()
+            touched = {str(bucket) for (bucket,) in buckets}
+            if not touched:
+                return
+            stored = self._read_buckets(current, sorted(touched))
             kept = {bucket: at for bucket, at in current.folders.items() if bucket not in touched}
-            self._commit(current, merged, kept, batch_id)
+        latest_batch = current.batch_id if batch_id is None else batch_id
+        self._commit(current, merge(stored, rows), kept, latest_batch)
+
+    def _snapshot(self, version: int | None = None) -> Snapshot:
+        version = version or self.version()
+        if version == 0:
+            return Snapshot(0, self.bucket_count or task_count(self.spark))
+        return Snapshot(**json.loads(read_text(self.spark, self._snapshot_path(version))))
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/snapshots/{version:010}.json"
 
     def _bucket(self, snapshot: Snapshot) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(snapshot.bucket_count))
@@ -114,5 +136,4 @@ class KeyedTable:
         snapshot = Snapshot(
             version, current.bucket_count, rows.schema.jsonValue(), kept | written, batch_id
         )
-        location = f"{self.path}/snapshots/{version:010}.json"
-        publish_text(self.spark, location, json.dumps(asdict(snapshot)))
+        publish_text(self.spark, self._snapshot_path(version), json.dumps(asdict(snapshot)))

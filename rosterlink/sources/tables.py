@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.sources.schemas import SCHEMAS
 
+# By default a file stream skips a new file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet` with its declared schema."""
@@ -16,7 +19,7 @@ def read_table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in `folder`, however old their modification time."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
