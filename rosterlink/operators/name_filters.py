@@ -43,6 +43,8 @@ def with_sketch(names: DataFrame, key: str) -> DataFrame:
 
 def may_pass(left: str, right: str, threshold: int) -> Column:
     """False only if the sketches of these two keys rule out a score above the threshold."""
+    if threshold < 0:
+        return F.lit(True)
     common = f"""
         least({left}_length - bit_count({left}_letters & ~{right}_letters),
               {right}_length - bit_count({right}_letters & ~{left}_letters))"""

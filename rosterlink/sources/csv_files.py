@@ -100,6 +100,7 @@ class CsvFiles:
                 F.col("tag.column_no").alias("field_columns"),
                 F.expr("cells || array_repeat(string(NULL), size(tag.header) - size(cells)) cells"),
             )
+            .where("row_no > 0")
         )
 
     def _judge(self) -> DataFrame:

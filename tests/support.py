@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.queries.sql import statement
-from rosterlink.sources.schemas import SCHEMAS
+from rosterlink.sources.schemas import LINKING_FIELDS, ROW_KEY, SCHEMAS
+from tests.brute_force import ParsedFile
 
 
 def sample_dir(size: str) -> str:
@@ -20,11 +23,57 @@ def sample_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of an input table; the columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet"))
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Like `arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def enrollment_rows(spark: SparkSession, fields: str, cells: list[tuple], file="a.csv") -> DataFrame:
+    """The raw rows of one file, numbered from 1, with the cells of the space-separated `fields`."""
+    origin = {"source_file": file, "received_at": datetime(2025, 9, 1)}
+    rows = [
+        {**origin, "row_no": row_no, **dict(zip(fields.split(), values))}
+        for row_no, values in enumerate(cells, 1)
+    ]
+    return table(spark, "enrollment_rows", rows)
+
+
+def parsed_files(data_dir: str) -> list[ParsedFile]:
+    """All of `inbox_files`, read the slow way."""
+    files = pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()
+    return [ParsedFile(file["file_path"], file["file_bytes"]) for file in files]
+
+
+def lay_out(data_dir: str, folder: Path, wanted=lambda path: True) -> str:
+    """Write the wanted rows of `inbox_files` as real files, with their modification times."""
+    for file in pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist():
+        if wanted(file["file_path"]):
+            path = folder / file["file_path"]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(file["file_bytes"])
+            os.utime(path, (file["modified_at"].timestamp(),) * 2)
+    return str(folder)
+
+
+def with_records_of(files: list[ParsedFile], data_dir: str, folder: Path) -> str:
+    """A copy of the tables whose enrollment rows are the records of the usable `files`."""
+    shutil.copytree(data_dir, folder)
+    columns = (*ROW_KEY, *LINKING_FIELDS)
+    rows = [dict(zip(columns, row)) for file in files if not file.reason for row in file.rows()]
+    pq.write_table(arrow_table("enrollment_rows", rows), folder / "enrollment_rows.parquet")
+    return str(folder)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which every input table is a view."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
@@ -37,8 +86,8 @@ def differences(actual: pa.Table, expected: duckdb.DuckDBPyRelation) -> dict:
     """How two results differ, ignoring the order of rows; empty if they do not."""
     if actual.column_names != list(expected.columns):
         return {"columns": actual.column_names, "expected columns": expected.columns}
-    found = _bag(zip(*actual.to_pydict().values()))
-    wanted = _bag(expected.fetchall())
+    found = bag(zip(*actual.to_pydict().values()))
+    wanted = bag(expected.fetchall())
     report = {"unexpected": found - wanted, "missing": wanted - found}
     return {kind: (rows.total(), list(rows)[:3]) for kind, rows in report.items() if rows}
 
@@ -48,5 +97,13 @@ def assert_equals_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert differences(result.toArrow(), duckdb_over(data_dir).sql(statement(name))) == {}
 
 
-def _bag(rows) -> Counter:
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark ends up running for `result`, after all adaptive changes."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def bag(rows) -> Counter:
+    """Rows, or those of a DataFrame, without their order and with floats rounded."""
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
