@@ -22,9 +22,9 @@ _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\z"
 _ZERO = r"^[+-]?(0++\.?0*+|\.0++)([eE][+-]?\d++)?\z"
 _INSIGNIFICANT = r"^[+\-0.]+|(?<![0.])[0.]*+([eE].*)?\z|\."
 
-_DATE_AND_TIME = (
-    r"^((?!0000)\d{4}-\d\d-\d\d|\d\d?/\d\d?/((?!0000)\d{4}|\d\d))([ T]\d\d?:\d\d(:\d\d)?)?\z"
-)
+_ISO_DATE = r"((?!0000)\d{4})-(\d\d)-(\d\d)"
+_US_DATE = r"(\d\d?)/(\d\d?)/((?!0000)\d{4}|\d\d)"
+_TIME = r"([ T]\d\d?:\d\d(?::\d\d)?)?"
 
 
 def whole_number(cell: Column) -> Column:
@@ -47,14 +47,15 @@ def _significant_digits(number: Column) -> Column:
 def lenient_timestamp(cell: Column) -> Column:
     """Parse `yyyy-MM-dd`, `M/d/yyyy` or `M/d/yy`, each with an optional time, without a zone.
 
-    The text is rewritten in ISO order and cast, which spares the exception that a failed
-    `try_to_timestamp` raises and catches for every format that does not fit.
+    One pattern checks the text and puts it in ISO order for a cast. That is several times faster
+    than trying format after format, which raises and catches an exception for each miss.
     """
-    text = F.regexp_extract(trim_space(cell), _DATE_AND_TIME, 0)
-    iso = F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    last_century = "|".join(f"{year:02}" for year in range(CENTURY_PIVOT, 100))
-    iso = F.regexp_replace(iso, f"^({last_century})-", "19$0")
-    return F.regexp_replace(iso, r"^\d\d-", "20$0").try_cast("timestamp_ntz")
+    date_or_anything = rf"(?s)^(?:(?:{_ISO_DATE}|{_US_DATE}){_TIME}\z|.*)"
+    iso = F.regexp_replace(trim_space(cell), date_or_anything, "$1$6-$2$4-$3$5$7")
+    year_digits = F.instr(iso, "-") - 1
+    short_century = F.when(iso >= f"{CENTURY_PIVOT:02}", "19").otherwise("20")
+    century = F.when(year_digits == 4, "").when(year_digits == 2, short_century)
+    return F.concat(century, iso).try_cast("timestamp_ntz")
 
 
 def lenient_date(cell: Column) -> Column:

@@ -17,8 +17,13 @@ from pyspark.sql.types import IntegerType
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_PATTERN_LENGTH = 64
+
 _WORD_BITS = 32
 
+# So many texts advance together, which keeps their state in the processor's cache.
+_STRIP_ROWS = 32
+
 
 @F.arrow_udf(IntegerType())
 def common_subsequence_length(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -35,6 +40,32 @@ def common_subsequence_length(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(lengths)
 
 
+def common_subsequence_matrix(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """The length for every text, of any size, with every pattern of up to `MAX_PATTERN_LENGTH`."""
+    word = np.uint32 if max(map(len, patterns)) <= _WORD_BITS else np.uint64
+    codes = {character: code for code, character in enumerate({*"".join(patterns)}, 1)}
+
+    def encoded(keys: list[str]) -> np.ndarray:
+        numbers = np.zeros((max(map(len, keys)), len(keys)), dtype=np.intp)
+        for column, key in enumerate(keys):
+            numbers[: len(key), column] = [codes.get(character, 0) for character in key]
+        return numbers
+
+    positions = np.zeros((len(codes) + 1, len(patterns)), dtype=word)
+    for position, characters in enumerate(encoded(patterns)):
+        positions[characters, np.arange(len(patterns))] |= word(1 << position)
+    positions[0] = 0
+
+    strips = []
+    for start in range(0, len(texts), _STRIP_ROWS):
+        strip = texts[start : start + _STRIP_ROWS]
+        unmatched = np.full((len(strip), len(patterns)), np.iinfo(word).max, dtype=word)
+        for characters in encoded(strip):
+            unmatched = _advance(unmatched, positions[characters])
+        strips.append(np.bitwise_count(~unmatched))
+    return np.concatenate(strips)
+
+
 def _lengths_of_short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
     """All pairs at once, with one bit of a machine word for each character on the left."""
     patterns, texts = _code_points(left), _code_points(right)
@@ -42,7 +73,7 @@ def _lengths_of_short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
     for characters in texts.T[texts.any(axis=0)]:
         equal = np.packbits(patterns == characters[:, None], bitorder="little").view("<u4")
         unmatched = _advance(unmatched, equal * (characters != 0))
-    return np.unpackbits((~unmatched).view(np.uint8)).reshape(-1, _WORD_BITS).sum(axis=1)
+    return np.bitwise_count(~unmatched)
 
 
 def _length_of_long_pair(pattern: str, text: str) -> int:

@@ -40,4 +40,5 @@ def title_case(text: Column) -> Column:
     """Capitalize every run of letters, so that `o'brien-LEE` becomes `O'Brien-Lee`."""
     # `initcap` only starts words after a space, so each run of letters borrows one.
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    any_text = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"^[a-zA-Z ]*+\z"), F.initcap(text)).otherwise(any_text)

@@ -14,7 +14,7 @@ from rosterlink.session import materialize, task_count
 TILE_ROWS = 2_000
 
 # A counted list of keys is broadcast up to this length and shuffled beyond it.
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_KEYS = 20_000
 
 
 def lookup(
@@ -40,10 +40,10 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 def listed_keys(keys: DataFrame) -> DataFrame | None:
     """Evaluate a usually short list of exceptional keys for joining; None if there are none."""
-    if keys.isEmpty():
-        return None
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    listed = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(listed) > MAX_BROADCAST_KEYS:
+        return materialize(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,11 +63,19 @@ def tiled_join(
     condition: Column,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Inner many-to-many join in which no task gets much more than one tile of any key.
+    """Inner many-to-many join on `keys` and `condition`, with large keys spread over tiles."""
+    left, right, tile_keys = cut_into_tiles(left, right, keys, tile_rows)
+    return left.join(right, tile_keys).where(condition).drop(*tile_keys[len(keys) :])
+
+
+def cut_into_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Partition both sides by longer keys, also returned, that hold about `tile_rows` rows at most.
 
     The work for a key is the product of its two sides, which adaptive execution cannot see in the
     bytes of either. So a large key is salted on both sides: each row goes to one line of a grid
-    and is copied along that line, and every pair meets in exactly one tile.
+    and is copied along that line, and every pair of distinct rows meets in exactly one tile.
     """
     keys = list(keys)
     grids = listed_keys(
@@ -83,8 +91,8 @@ def tiled_join(
         left = _place_on_grid(left, grids, keys, ("_y", "_height"), ("_x", "_width"))
         right = _place_on_grid(right, grids, keys, ("_x", "_width"), ("_y", "_height"))
         keys += ["_x", "_y"]
-    left = left.repartition(task_count(left.sparkSession), *keys)
-    return left.join(right, keys).where(condition).drop("_x", "_y")
+    tasks = task_count(left.sparkSession)
+    return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
 
 
 def _place_on_grid(

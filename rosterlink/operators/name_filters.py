@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below these thresholds, segments are so short that nearly all pairs share one.
-SIGNATURE_THRESHOLDS = range(80, 100)
+# Below this threshold, the filters let too many pairs through to be of use.
+MIN_FILTER_THRESHOLD = 80
 
 # Longer keys would need too many segments. They are rare and all share a single signature.
 _MAX_SEGMENTED_LENGTH = 40
@@ -43,8 +43,6 @@ def with_sketch(names: DataFrame, key: str) -> DataFrame:
 
 def may_pass(left: str, right: str, threshold: int) -> Column:
     """False only if the sketches of these two keys rule out a score above the threshold."""
-    if threshold < 0:
-        return F.lit(True)
     common = f"""
         least({left}_length - bit_count({left}_letters & ~{right}_letters),
               {right}_length - bit_count({right}_letters & ~{left}_letters))"""

@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, passes, with_raw_score
-from rosterlink.operators.joins import TILE_ROWS, key_sizes, listed_keys, tiled_join, union_all
+from rosterlink.operators.joins import (
+    TILE_ROWS,
+    cut_into_tiles,
+    key_sizes,
+    listed_keys,
+    tiled_join,
+    union_all,
+)
 from rosterlink.operators.name_filters import (
-    SIGNATURE_THRESHOLDS,
+    MIN_FILTER_THRESHOLD,
     indexed_signatures,
     may_pass,
     probing_signatures,
     with_sketch,
 )
+from rosterlink.operators.name_tiles import screen_tile
 from rosterlink.operators.ranking import first_per_key, top_per_key
 from rosterlink.session import materialize, task_count
 
@@ -29,9 +38,6 @@ MIN_SIGNATURE_ROWS = 5_000
 # A threshold that every score, even 0, is above.
 ANY_SCORE = -1
 
-# `best` widens its search through these thresholds, each time only for the names still unserved.
-_SEARCH_STEPS = (NAME_THRESHOLD, 65)
-
 
 @dataclass(frozen=True)
 class NameJoin:
@@ -41,10 +47,13 @@ class NameJoin:
     `name_key`. A null in a block column matches nothing. Both sides are read more than once, so
     they should be materialized or otherwise cheap to read.
 
-    Copies of a name are merged before anything is compared, and the join condition discards
-    hopeless pairs by their sketches, so only plausible pairs are ever emitted and scored. Crowded
-    blocks are also spread over tiles, and where both their sides are large, only names that share
-    a signature meet at all. The three limits trade speed only; the result never depends on them.
+    Copies of a name are merged before anything is compared, and only plausible pairs are ever
+    emitted and scored. How they are found depends on the data, but the result never does:
+
+    * Ordinary blocks are an equi-join whose condition discards hopeless pairs by their sketches.
+    * Crowded blocks are also spread over tiles, and where both their sides are large, only names
+      that share a signature meet at all.
+    * Below a threshold of 80 neither filter is selective, so tasks screen whole tiles instead.
     """
 
     people: DataFrame
@@ -53,27 +62,26 @@ class NameJoin:
     min_signature_rows: int = MIN_SIGNATURE_ROWS
     tile_rows: int = TILE_ROWS
 
-    def similar(self, probes: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
+    def similar(
+        self, probes: DataFrame, threshold: int = NAME_THRESHOLD, enough: int | None = None
+    ) -> DataFrame:
         """Every pair of distinct names that scores above the threshold.
 
         The result has the block, the probe's `name_key`, the `found_key` and their `raw_score`.
         `namesakes` counts the people of the block who have the found key; `id` is their lowest.
+        If a probe's `enough` best names will do, the others may be left out.
         """
-        if threshold < ANY_SCORE:
-            raise ValueError(f"A name threshold cannot be below {ANY_SCORE}: {threshold}")
         comparable = self._is_comparable(threshold)
         probes = probes.where(comparable).select(*self.block, "name_key")
         people = self.people.where(comparable).selectExpr(*self.block, "name_key found_key", "id")
-        crowded = listed_keys(
-            key_sizes(probes, people, self.block).where(
-                f"greatest(left_rows, 1D) * greatest(right_rows, 1D) > {self.max_block_pairs}"
-            )
-        )
-        if crowded is None:
+        if threshold < MIN_FILTER_THRESHOLD:
+            pairs = self._screened_pairs(probes, people, max(threshold, ANY_SCORE), enough)
+        elif (crowded := self._crowded_blocks(probes, people)) is None:
             pairs = self._pairs_by_block(probes, people, threshold)
         else:
-            pairs = self._pairs_by_tile(probes, people, crowded, threshold)
-        return with_raw_score(pairs, "name_key", "found_key").where(passes(threshold))
+            pairs = self._pairs_by_tile(probes, people, crowded, min(threshold, 99))
+        scored = with_raw_score(pairs.select(self._pair_columns), "name_key", "found_key")
+        return scored.where(passes(threshold))
 
     def similar_people(self, probes: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
         """Like `similar`, but with a row for each person found, carrying all their columns."""
@@ -97,15 +105,13 @@ class NameJoin:
         The lowest id wins a tie.
         """
         keys = [*self.block, "name_key"]
-        winners = []
-        for step in [*(step for step in _SEARCH_STEPS if step > threshold), threshold]:
-            passing = self.similar(probes, step).select(*keys, "id", "raw_score")
-            found = first_per_key(passing, keys, [-F.col("raw_score"), "id"])
-            if step > threshold:
-                found = materialize(found)
-                probes = materialize(probes.select(*keys).distinct().join(found, keys, "left_anti"))
-            winners.append(found)
-        return union_all(winners)
+        clear_winners = []
+        if threshold < MIN_FILTER_THRESHOLD:
+            # Most names have a close partner, which the filters find at a fraction of the cost.
+            clear_winners.append(materialize(self.best(probes, NAME_THRESHOLD)))
+            probes = materialize(probes.select(keys).subtract(clear_winners[0].select(keys)))
+        passing = self.similar(probes, threshold, enough=1).select(*keys, "id", "raw_score")
+        return union_all([first_per_key(passing, keys, [-F.col("raw_score"), "id"]), *clear_winners])
 
     def _is_comparable(self, threshold: int) -> Column:
         conditions = [f"{column} IS NOT NULL" for column in self.block]
@@ -113,13 +119,17 @@ class NameJoin:
             conditions.append("name_key != ''")
         return F.expr(" AND ".join(conditions))
 
+    def _crowded_blocks(self, probes: DataFrame, people: DataFrame) -> DataFrame | None:
+        pairs = F.expr("greatest(left_rows, 1D) * greatest(right_rows, 1D)")
+        return listed_keys(key_sizes(probes, people, self.block).where(pairs > self.max_block_pairs))
+
     def _pairs_by_block(self, probes: DataFrame, people: DataFrame, threshold: int) -> DataFrame:
         """With no block crowded, one shuffle by block serves both the merging and the join."""
         tasks = task_count(probes.sparkSession)
         asked = with_sketch(probes.repartition(tasks, *self.block).distinct(), "name_key")
         known = with_sketch(self._known_names(people.repartition(tasks, *self.block)), "found_key")
         joined = asked.hint("merge").join(known, list(self.block))
-        return joined.where(may_pass("name_key", "found_key", threshold)).select(self._pair_columns)
+        return joined.where(may_pass("name_key", "found_key", threshold))
 
     def _pairs_by_tile(
         self, probes: DataFrame, people: DataFrame, crowded: DataFrame, threshold: int
@@ -129,9 +139,8 @@ class NameJoin:
         known = materialize(with_sketch(self._known_names(people).repartition(tasks), "found_key"))
         plausible = may_pass("name_key", "found_key", threshold)
         large = crowded.where(F.least("left_rows", "right_rows") > self.min_signature_rows)
-        if threshold not in SIGNATURE_THRESHOLDS or large.isEmpty():
-            pairs = tiled_join(asked, known, block, plausible, self.tile_rows)
-            return pairs.select(self._pair_columns)
+        if large.isEmpty():
+            return tiled_join(asked, known, block, plausible, self.tile_rows)
 
         def signed(names: DataFrame, key: str, signatures) -> DataFrame:
             unsigned = names.join(large, block, "left_anti").withColumn("signature", F.lit(0))
@@ -142,6 +151,20 @@ class NameJoin:
         pairs = tiled_join(asked, known, [*block, "signature"], plausible, self.tile_rows)
         return pairs.select(self._pair_columns).distinct()
 
+    def _screened_pairs(
+        self, probes: DataFrame, people: DataFrame, threshold: int, enough: int | None
+    ) -> DataFrame:
+        block = list(self.block)
+        # A block that nobody asks about would still cost a call of the Python function.
+        known = self._known_names(people).join(probes.select(block).distinct(), block, "left_semi")
+        asked, known, tile = cut_into_tiles(probes.distinct(), known, block, self.tile_rows)
+
+        def screen(asked_names: pa.Table, known_names: pa.Table) -> pa.Table:
+            return screen_tile(asked_names, known_names, threshold, enough)
+
+        tiles = asked.groupBy(tile).cogroup(known.toDF(*known.columns).groupBy(tile))
+        return tiles.applyInArrow(screen, asked.unionByName(known, allowMissingColumns=True).schema)
+
     def _known_names(self, people: DataFrame) -> DataFrame:
         return people.groupBy(*self.block, "found_key").agg(
             F.min("id").alias("id"), F.count("*").alias("namesakes")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rosterlink.operators.joins import lookup
 from rosterlink.session import materialize
 
 
@@ -90,6 +89,7 @@ _PUNCTUATION_LOG_CHANCE = -3.5
 _OTHER_LOG_CHANCE = -9.0
 _RARE_LETTER_PENALTY = -3.0
 _CAPITAL_PENALTY = -0.5
+_JUNK_WORD_LOG_CHANCE = -4.0
 
 
 def guess_charsets(files: DataFrame) -> DataFrame:
@@ -104,7 +104,10 @@ def guess_charsets(files: DataFrame) -> DataFrame:
     inspected = materialize(
         findings.select("file_path", "found.*", F.when(F.col("found").isNull(), words).alias("words"))
     )
-    guesses = _by_statistics(inspected.select("file_path", F.explode("words").alias("word")))
+    # A word that is valid UTF-8 was garbled before it got into the file and says nothing about it.
+    telling = ~F.is_valid_utf8(F.encode("word", "ISO-8859-1").cast("string"))
+    occurrences = inspected.select("file_path", F.explode("words").alias("word")).where(telling)
+    guesses = _by_statistics(occurrences)
     return inspected.join(guesses, "file_path", "left").selectExpr(
         "file_path",
         "coalesce(charset, guess) AS charset",
@@ -189,7 +192,12 @@ def _log_chances() -> Column:
         rare = F.length(F.translate(foreign, common, ""))
         fit = rare * _RARE_LETTER_PENALTY - letters * math.log(len(language.common_letters))
         chances.append(F.when(F.col("guess").isin(*language.charsets), fit))
-    return F.transform(F.array(*chances), lambda fit: fit + in_any_language)
+    # Any word may be random bytes, which limits how much one damaged word counts against a charset.
+    as_junk = _JUNK_WORD_LOG_CHANCE - count(r"\P{ASCII}", "word") * math.log(128)
+    return F.transform(
+        F.array(*chances),
+        lambda fit: F.when(fit.isNotNull(), F.greatest(fit + in_any_language, as_junk)),
+    )
 
 
 def _decoded(word: str, charset: str) -> Column:

@@ -26,6 +26,9 @@ _SERIAL_ORIGIN = "1899-12-30"
 # A two-digit year is the latest one that lies no more than this many years after the arrival.
 _YEARS_AHEAD = {"birthdate": 0, "start_date": 5}
 
+# Up to this many day-first dates per row can be typing slips in a file that is not day first.
+_SLIPS_PER_ROW = 0.1
+
 _TIME = r"[ t](\d\d?):(\d\d)(?::(\d\d))?(?:\.\d+)? ?(?:([ap])\.?m\.?|z)?\z"
 _DECORATION = r"^(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*|(?<=\d)(?:st|nd|rd|th)\b|\bof\b"
 
@@ -47,17 +50,17 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
 
     A format is `month_first`, `day_first`, `year_first`, `month_name`, `serial`, `missing` or
     `unreadable`. A date that is impossible in the file's order is read in the other, and its
-    format then differs from `date_order`. A file that gives no clue is taken as month first.
+    format then differs from `date_order`. A file is month first unless most of its clear dates
+    are day first, and there are too many of them to be slips.
     """
     cells = rows.select(*ROW_KEY, "received_at", *_YEARS_AHEAD)
     for field in _YEARS_AHEAD:
         cells = _with_readings(cells, field)
     cells = materialize(cells)
 
-    margin = sum(_day_first_vote(field) for field in _YEARS_AHEAD)
-    orders = cells.groupBy("source_file").agg(
-        F.when(F.sum(margin) > 0, "day_first").otherwise("month_first").alias("date_order")
-    )
+    to_beat = F.greatest(_possible_only("straight", "swapped"), F.count("*") * _SLIPS_PER_ROW)
+    order = F.when(_possible_only("swapped", "straight") > to_beat, "day_first")
+    orders = cells.groupBy("source_file").agg(order.otherwise("month_first").alias("date_order"))
     (birthdate, birthdate_format), (start_ts, start_format) = map(_chosen_reading, _YEARS_AHEAD)
     return lookup(cells, orders, "source_file").select(
         *ROW_KEY,
@@ -120,12 +123,10 @@ def _iso_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), time).otherwise("")
 
 
-def _day_first_vote(field: str) -> Column:
-    """1 for a numeric date that is possible only day first, -1 only month first, otherwise 0."""
-    return F.expr(
-        f"""if({field}.shape = 'numeric',
-               int({field}.swapped IS NOT NULL) - int({field}.straight IS NOT NULL), 0)"""
-    )
+def _possible_only(reading: str, other: str) -> Column:
+    """Counts the numeric dates of both fields that exist in one reading but not in the other."""
+    test = "{0}.shape = 'numeric' AND {0}.{1} IS NOT NULL AND {0}.{2} IS NULL"
+    return sum(F.count_if(F.expr(test.format(field, reading, other))) for field in _YEARS_AHEAD)
 
 
 def _chosen_reading(field: str) -> tuple[Column, Column]:

@@ -46,7 +46,7 @@ def near_misses(
     found = []
     for block in _FUZZY_TIERS.values():
         search = matcher.names_by(block)
-        closest = search.closest_people(search.similar(unmatched, min_score - 1), count)
+        closest = search.closest_people(search.similar(unmatched, min_score - 1, count), count)
         shortlist = closest.select(block, "name_key", "id", "raw_score", "bd", "nm")
         found.append(unmatched.join(shortlist, [block, "name_key"]))
     order = [F.desc("raw_score"), "id"]

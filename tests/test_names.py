@@ -133,8 +133,9 @@ def test_best_takes_the_highest_score_and_then_the_lowest_id(tables, strategy, t
 
 def test_closest_people_include_namesakes(tables):
     people, probes = tables
-    search = NameJoin(people, ["block"])
-    assert found_pairs(search.closest_people(search.similar(probes, 40), 3)) == expected_pairs(40, 3)
+    search = NameJoin(people, ["block"], tile_rows=25)
+    similar = search.similar(probes, 40, enough=3)
+    assert found_pairs(search.closest_people(similar, 3)) == expected_pairs(40, 3)
 
 
 def test_signatures_keep_most_pairs_of_a_block_apart(district):
