@@ -21,8 +21,8 @@ MAX_PATTERN_LENGTH = 64
 
 _WORD_BITS = 32
 
-# So many texts advance together, which keeps their state in the processor's cache.
-_STRIP_ROWS = 32
+# A matrix is worked out in strips of this size, which stay in the processor's cache.
+_STRIP_BYTES = 100_000
 
 
 @F.arrow_udf(IntegerType())
@@ -56,14 +56,15 @@ def common_subsequence_matrix(texts: list[str], patterns: list[str]) -> np.ndarr
         positions[characters, np.arange(len(patterns))] |= word(1 << position)
     positions[0] = 0
 
-    strips = []
-    for start in range(0, len(texts), _STRIP_ROWS):
-        strip = texts[start : start + _STRIP_ROWS]
-        unmatched = np.full((len(strip), len(patterns)), np.iinfo(word).max, dtype=word)
-        for characters in encoded(strip):
+    lengths = np.empty((len(texts), len(patterns)), dtype=np.uint8)
+    strip_rows = 1 + _STRIP_BYTES // positions[0].nbytes
+    for start in range(0, len(texts), strip_rows):
+        strip = slice(start, start + strip_rows)
+        unmatched = np.full(lengths[strip].shape, np.iinfo(word).max, dtype=word)
+        for characters in encoded(texts[strip]):
             unmatched = _advance(unmatched, positions[characters])
-        strips.append(np.bitwise_count(~unmatched))
-    return np.concatenate(strips)
+        lengths[strip] = np.bitwise_count(~unmatched)
+    return lengths
 
 
 def _lengths_of_short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -88,8 +89,12 @@ def _length_of_long_pair(pattern: str, text: str) -> int:
 
 
 def _advance(unmatched, equal):
-    gained = unmatched & equal
-    return (unmatched + gained) | (unmatched - gained)
+    """One step of the recurrence. Arrays are overwritten, which saves most allocations."""
+    equal &= unmatched
+    carried = unmatched + equal
+    unmatched ^= equal
+    unmatched |= carried
+    return unmatched
 
 
 def _code_points(texts: pa.Array) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Screening the names of one tile against each other, for thresholds too low for any index.
 
 At a threshold of 60, a third of all unrelated pairs get past their sketches. So a task screens its
-tile as a matrix, at a few nanoseconds per pair, and hands back only the pairs worth scoring.
+tile as a matrix, some 200 times faster than pairs can be scored, and hands back only the pairs
+that are worth it.
 """
 
 import sys
@@ -32,12 +33,16 @@ def screen_tile(asked: pa.Table, known: pa.Table, threshold: int, limit: int | N
         text_lengths, pattern_lengths = (np.array([*map(len, keys)]) for keys in (texts, patterns))
         kept[:, pattern_lengths > MAX_PATTERN_LENGTH] = True
         fitting = [key if len(key) <= MAX_PATTERN_LENGTH else "" for key in patterns]
-        ratios = 200.0 * common_subsequence_matrix(texts, fitting)
-        ratios /= np.maximum(np.add.outer(text_lengths, pattern_lengths), 1)
-        ratios[kept] = -1
-        kept |= _best_of_each_row(ratios, threshold + 0.5, limit)
+        common = common_subsequence_matrix(texts, fitting)
+        # Texts of one length share their divisors, and taking them in turn keeps the arrays small.
+        for length in np.unique(text_lengths):
+            rows = slice(*np.searchsorted(text_lengths, [length, length + 1]))
+            ratios = 200.0 * common[rows]
+            ratios /= np.maximum(length + pattern_lengths, 1.0)
+            ratios[kept[rows]] = -1
+            kept[rows] |= _best_of_each_row(ratios, threshold + 0.5, limit)
 
-    rows, columns = np.nonzero(kept)
+    rows, columns = np.unravel_index(np.flatnonzero(kept), kept.shape)
     pairs = {name: asked[name].take(rows) for name in asked.column_names}
     return pa.table(pairs | {name: known[name].take(columns) for name in known.column_names})
 

@@ -61,6 +61,10 @@ LANGUAGES = (
     Language("Traditional Chinese", _two_byte_rows("big5", 0xA4, 0xC6), ("big5",)),
 )
 
+# Few programs still write the code pages of DOS and the classic Mac, so they need more evidence.
+_RARE_CHARSETS = ("cp850", "cp852", "cp866", "macintosh")
+_RARE_CHARSET_LOG_CHANCE = -4.0
+
 # The longer marks come first, because that of UTF-32LE begins with that of UTF-16LE.
 _MARKS = {
     "utf-32le": b"\xff\xfe\x00\x00",
@@ -83,6 +87,7 @@ _ODDITIES = {
     r"[A-Za-z][\pL&&\P{IsLatin}]|[\pL&&\P{IsLatin}][A-Za-z]": -8,
     r"[\p{IsLatin}&&\P{ASCII}](?=[\p{IsLatin}&&\P{ASCII}])": -2,
     r"\pL[^\pL\p{ASCII}\xa0’–](?=\pL)": -4,
+    r"[^\pL\p{ASCII}\xa0](?=[^\pL\p{ASCII}])": -4,
 }
 _PUNCTUATION = r"[\xa0‘’“”–—…€]"
 _PUNCTUATION_LOG_CHANCE = -3.5
@@ -150,10 +155,14 @@ def _by_statistics(words: DataFrame) -> DataFrame:
         .select("word", "guess", "text", F.posexplode(_log_chances()).alias("language_no", "fit"))
         .where("fit IS NOT NULL")
     )
+    prior = F.when(F.col("guess").isin(*_RARE_CHARSETS), _RARE_CHARSET_LOG_CHANCE).otherwise(0)
     candidates = (
         words.join(materialize(readings), "word")
         .groupBy("file_path", "guess", "language_no")
-        .agg(F.round(F.sum("fit"), 6).alias("fit"), F.bit_xor(F.xxhash64("text")).alias("outcome"))
+        .agg(
+            F.round(F.sum("fit") + prior, 6).alias("fit"),
+            F.bit_xor(F.xxhash64("text")).alias("outcome"),
+        )
         .withColumn("charset_no", F.array_position(F.lit(charsets), F.col("guess")))
     )
     ranking = F.struct(-F.col("fit"), "language_no", "charset_no", "guess", "fit", "outcome")

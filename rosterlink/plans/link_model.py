@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, rounded_score, with_raw_score
@@ -123,36 +123,62 @@ class LinkModel:
     def link(self, rows: DataFrame, matcher: Matcher) -> DataFrame:
         """Add to each prepared row the likeliest student's `id` and `probability`, if predicted.
 
-        Candidates share the row's number, birthdate or location. The result is that of weighing
-        them all, but each search skips the names too unlike for the model ever to accept.
+        Candidates share the row's number, birthdate or location, and the result is that of weighing
+        them all. But the students found by number or by a passing name are weighed first. Fainter
+        names are then searched only for rows where the model could still prefer one, and only down
+        to the lowest score that it would ever accept.
         """
         asked = materialize(_described(identities(rows, _ROW_COLUMNS), matcher))
-        candidates = [asked.where("number_is_known").withColumn("id", F.col("school_id"))]
-        for block, lowest_score in self.lowest_accepted_scores(rows.sparkSession).items():
-            found = matcher.names_by(*block).similar_people(asked, lowest_score - 1)
-            keys = [*block, "name_key"]
-            candidates.append(asked.join(found.select(*keys, "id"), keys))
-        pairs = self.predict(_with_evidence(union_all(candidates).distinct(), matcher))
-        best = first_per_key(
-            pairs.select(*_ROW_COLUMNS, "id", "probability"),
-            _ROW_COLUMNS,
-            [-F.col("probability"), "id"],
-        )
-        return lookup(rows, best.where(F.col("probability") >= MIN_PROBABILITY), _ROW_COLUMNS)
-
-    def lowest_accepted_scores(self, spark: SparkSession) -> dict[tuple[str, ...], int]:
-        """For each search, the lowest name score with which any of its pairs is predicted.
-
-        The evidence takes some ten thousand values, so the model is simply asked about all of them.
+        obvious = [
+            asked.where("number_is_known").withColumn("id", F.col("school_id")),
+            _named_candidates(asked, matcher, ("birthdate",), matcher.threshold),
+            _named_candidates(asked, matcher, ("course_location",), matcher.threshold),
+        ]
+        leaders = materialize(lookup(asked, self._likeliest(obvious, matcher), _ROW_COLUMNS))
+
+        candidates = [leaders.drop("probability")]
+        for block, (lowest_score, *ceilings) in self._faint_limits(matcher).items():
+            ceiling = F.when(F.col("number_is_known"), ceilings[0]).otherwise(ceilings[1])
+            contested = leaders.where(F.coalesce("probability", F.lit(0)) <= ceiling)
+            probes = contested.select(asked.columns)
+            candidates.append(_named_candidates(probes, matcher, block, lowest_score - 1))
+        return lookup(rows, self._likeliest(candidates, matcher), _ROW_COLUMNS)
+
+    def _likeliest(self, candidates: list[DataFrame], matcher: Matcher) -> DataFrame:
+        pairs = self.predict(_with_evidence(union_all(candidates), matcher))
+        order = [-F.col("probability"), "id"]
+        best = first_per_key(pairs.select(*_ROW_COLUMNS, "id", "probability"), _ROW_COLUMNS, order)
+        return best.where(F.col("probability") >= MIN_PROBABILITY)
+
+    def _faint_limits(self, matcher: Matcher) -> dict[tuple[str, ...], Row]:
+        """What each search can achieve with names that do not pass, if the model accepts any.
+
+        That is the lowest accepted score, and the highest probability for a row whose number is
+        another student's and for one whose number is nobody's. The evidence takes only some ten
+        thousand values, so the model is simply asked about all of them.
         """
-        possible = spark.range(1)
+        possible = matcher.students.sparkSession.range(1)
         for item, (low, high) in EVIDENCE.items():
             possible = possible.withColumn(item, F.expr(f"explode(sequence({low}, {high}))"))
-        accepted = self.predict(possible.where("same_number < 1")).where("predicted")
-        lowest = accepted.selectExpr(
-            *(f"min(score) FILTER (WHERE {pairs})" for pairs in _SEARCHES.values())
-        ).first()
-        return {block: score for block, score in zip(_SEARCHES, lowest) if score is not None}
+        accepted = self.predict(possible.where(F.col("score") <= matcher.threshold))
+        limits = accepted.where("predicted AND same_number < 1").selectExpr(
+            *(
+                f"""struct(min(score) FILTER (WHERE {pairs}),
+                           max(probability) FILTER (WHERE {pairs} AND same_number = -1),
+                           max(probability) FILTER (WHERE {pairs} AND same_number = 0))"""
+                for pairs in _SEARCHES.values()
+            )
+        )
+        by_search = zip(_SEARCHES, limits.first())
+        return {block: limit for block, limit in by_search if limit[0] is not None}
+
+
+def _named_candidates(
+    asked: DataFrame, matcher: Matcher, block: tuple[str, ...], threshold: int
+) -> DataFrame:
+    keys = [*block, "name_key"]
+    found = matcher.names_by(*block).similar_people(asked, threshold)
+    return asked.join(found.select(*keys, "id"), keys)
 
 
 def _described(rows: DataFrame, matcher: Matcher) -> DataFrame:
