@@ -6,28 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.joins import lookup, union_all
-from rosterlink.operators.ranking import first_per_key
+from rosterlink.operators.ranking import first_per_key, with_position
 from rosterlink.session import materialize
 
 
-def assign_one_to_one(pairs: DataFrame, left: str, right: str, score: str) -> DataFrame:
-    """The pairs taken by going through all of them and skipping those with a used side.
+def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair bidders with items, best pairs first, skipping any whose bidder or item is taken.
 
-    The order is by highest `score`, then lowest `left`, then lowest `right`; each pair occurs once.
-    A pair that comes first for both of its sides is taken whatever happens elsewhere (Preis, 1999).
-    So each pass takes all such pairs at once and drops their rivals, and the passes needed grow
-    with the longest chain of rivals, not with the number of pairs.
+    Pairs are ordered by highest `score`, then lowest `bidder`, then lowest `item`. Items that are
+    alike to all bidders form a lot: `items` gives each `item` its `lot`, and `bids` has one `score`
+    for a `bidder` and a `lot`. So a thousand bidders for a thousand like items are a thousand rows.
+
+    Each pass grants all bids that nothing earlier can upset and drops those that have lost their
+    bidder or lot. The passes needed depend on the longest chain of rivals, not on the data's size.
+    """
+    bids = materialize(bids)
+    free = materialize(with_position(items, ["item"], "place", within=["lot"]))
+    assigned = [bids.join(free, "lot").limit(0)]
+    while not bids.isEmpty():
+        granted = with_position(_safe_bids(bids, free), ["rank"], "turn", within=["lot"])
+        places = granted.withColumn("place", F.col("next_place") + F.col("turn") - 1)
+        taken = materialize(places.join(free, ["lot", "place"]).select("bidder", "item", "score"))
+        assigned.append(taken)
+        free = materialize(free.join(taken, "item", "left_anti"))
+        waiting = lookup(bids, taken.select("bidder"), "bidder", "left_anti")
+        bids = materialize(lookup(waiting, free.select("lot").distinct(), "lot", "left_semi"))
+    return union_all(assigned).select("bidder", "item", "score")
+
+
+def _safe_bids(bids: DataFrame, free: DataFrame) -> DataFrame:
+    """The bids that are sure to get the next items of their lot, as long as those last.
+
+    A bid is safe if it comes first for its bidder and for its lot (Preis, 1999). So are the bids
+    behind it, up to the first one whose bidder might yet go to another lot.
     """
-    order = [-F.col(score), left, right]
-    pairs = materialize(pairs)
-    taken = [pairs.limit(0)]
-    while not pairs.isEmpty():
-        first_of_right = first_per_key(pairs, [right], order)
-        mutual = materialize(
-            first_per_key(pairs, [left], order).join(first_of_right, [left, right], "left_semi")
-        )
-        taken.append(mutual)
-        for side in (left, right):
-            pairs = lookup(pairs, mutual.select(side), side, "left_anti")
-        pairs = materialize(pairs)
-    return union_all(taken)
+    next_items = free.groupBy("lot").agg(
+        F.min("item").alias("next_item"), F.min("place").alias("next_place")
+    )
+    bids = lookup(bids, next_items, "lot", "inner")
+    levels = bids.groupBy("bidder", "score").agg(
+        F.min_by("lot", "next_item").alias("favorite"), (F.count("*") == 1).alias("undisputed")
+    )
+    favorites = first_per_key(levels, ["bidder"], [-F.col("score")]).drop("score")
+    ranked = materialize(
+        lookup(bids, favorites, "bidder").withColumn("rank", F.struct(-F.col("score"), "bidder"))
+    )
+    queues = ranked.groupBy("lot").agg(
+        F.min("rank").alias("head"),
+        F.expr("min(rank) FILTER (WHERE NOT (lot = favorite AND undisputed)) AS first_doubt"),
+    )
+    return lookup(ranked, queues, "lot").where(
+        "lot = favorite AND (rank = head OR first_doubt IS NULL OR rank < first_doubt)"
+    )

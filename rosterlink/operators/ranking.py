@@ -52,15 +52,17 @@ def ordered_slices(rows: DataFrame, order: Ordering) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def with_position(rows: DataFrame, order: Ordering, position: str = "position") -> DataFrame:
-    """Number all rows from 1 in `order`. Only the sizes of the slices meet in one place."""
-    sliced = ordered_slices(rows, order)
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("slice")
-        .count()
-        .select("slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    within_slice = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
-    numbered = lookup(sliced, offsets, "slice").withColumn(position, within_slice + F.col("_offset"))
+def with_position(
+    rows: DataFrame, order: Ordering, position: str = "position", within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows from 1 in `order`, overall or anew for each value of the `within` columns.
+
+    A large group is numbered in slices, of which only the sizes meet in one place.
+    """
+    keys = [*within, "slice"]
+    sliced = ordered_slices(rows, [*within, *order])
+    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("slice"))
+    offsets = sliced.groupBy(keys).count().select(*keys, (so_far - F.col("count")).alias("_offset"))
+    in_slice = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+    numbered = lookup(sliced, offsets, keys).withColumn(position, F.col("_offset") + in_slice)
     return numbered.drop("slice", "_offset")

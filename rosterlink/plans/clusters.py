@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score
 from rosterlink.functions.text import trim_space
 from rosterlink.operators.components import with_component
-from rosterlink.operators.joins import lookup
+from rosterlink.operators.joins import lookup, tiled_join
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.matching import Matcher
 from rosterlink.plans.roster import chosen_rows
@@ -26,27 +26,25 @@ MAX_FAMILY_SIZE = 20
 def duplicate_pairs(matcher: Matcher) -> DataFrame:
     """Every pair of students who were born on the same day and whose names pass."""
     search = matcher.names_by("birthdate")
+    keys = ["birthdate", "name_key"]
+    students = search.people.where("birthdate IS NOT NULL").selectExpr(*keys, "id AS id_a", "sc")
     others = search.similar_people(search.people, matcher.threshold).selectExpr(
-        "birthdate", "name_key", "raw_score", "id AS id_b", "sc AS sc_b"
+        *keys, "raw_score", "id AS id_b", "sc AS other_sc"
     )
-    return (
-        search.people.join(others, ["birthdate", "name_key"])
-        .where("id < id_b")
-        .select(
-            F.col("id").alias("id_a"),
-            "id_b",
-            rounded_score().alias("score"),
-            F.expr("sc = sc_b AS same_school"),
-        )
+    return tiled_join(students, materialize(others), keys, F.expr("id_a < id_b")).select(
+        "id_a", "id_b", rounded_score().alias("score"), F.expr("sc = other_sc AS same_school")
     )
 
 
 def student_clusters(matcher: Matcher) -> DataFrame:
     """Each student with the lowest id and the size of the group that `duplicate_pairs` chains up."""
     search = matcher.names_by("birthdate")
-    # A name is similar to itself, so this also ties every student to their first namesake.
-    similar = search.similar(search.people, matcher.threshold).withColumnRenamed("id", "other_id")
-    edges = search.people.join(similar, ["birthdate", "name_key"]).select("id", "other_id")
+    keys = ["birthdate", "name_key"]
+    similar = materialize(search.similar(search.people, matcher.threshold))
+    # A name is similar to itself, and that pair knows the first student who has it.
+    first = similar.where("name_key = found_key").selectExpr(*keys, "id AS first_namesake")
+    tied = search.people.select(*keys, "id").union(similar.select(*keys, "id"))
+    edges = lookup(tied, first, keys, "inner").select("id", "first_namesake")
     return _summarized(
         with_component(matcher.students.select("id"), "id", edges),
         F.min("id").alias("cluster_id"),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.assignment import assign_one_to_one
+from rosterlink.operators.joins import lookup
 from rosterlink.plans.matching import Matcher, identities
+from rosterlink.session import materialize
 
 
 def majority_students(matches: DataFrame) -> DataFrame:
@@ -33,10 +35,15 @@ def exclusive_students(rows: DataFrame, matcher: Matcher) -> DataFrame:
     contacts = identities(
         rows.where("contact_id IS NOT NULL"), ("contact_id", "csv_fullname", "birthdate")
     )
-    found = matcher.names_by("birthdate").similar_people(contacts, matcher.threshold)
-    pairs = (
+    search = matcher.names_by("birthdate")
+    # Namesakes with one birthdate are interchangeable. They form a lot, named by its lowest id.
+    found = materialize(search.similar(contacts, matcher.threshold).withColumnRenamed("id", "lot"))
+    bids = (
         contacts.join(found, ["birthdate", "name_key"])
-        .groupBy("contact_id", "id")
-        .agg(F.max("raw_score").alias("raw_score"))
+        .groupBy(F.col("contact_id").alias("bidder"), "lot")
+        .agg(F.max("raw_score").alias("score"))
     )
-    return assign_one_to_one(pairs, "contact_id", "id", "raw_score")
+    lots = found.selectExpr("birthdate", "found_key AS name_key", "lot").distinct()
+    students = lookup(search.people, lots, ["birthdate", "name_key"], "inner")
+    assigned = assign_one_to_one(bids, students.selectExpr("id AS item", "lot"))
+    return assigned.toDF("contact_id", "id", "raw_score")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rosterlink.operators.joins import lookup
 from rosterlink.session import materialize, no_rows, task_count
-from rosterlink.storage import child_names, publish_text, read_text
+from rosterlink.storage import child_names, last_matching_name, publish_text, read_text
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest version, counting from 1; 0 if nothing has been written."""
-        names = child_names(self.spark, f"{self.path}/snapshots")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        name = last_matching_name(self.spark, f"{self.path}/snapshots/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the given one."""

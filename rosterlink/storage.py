@@ -20,13 +20,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder that is known to be small; none if it is absent."""
+    """The names in a folder that is known to be small."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last file, in sorted order, that a glob pattern finds; None if there is none."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The URI, with its scheme, that Spark takes `path` to mean."""
     file_system, location = _locate(spark, path)
@@ -46,7 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = location.getParent().suffix(f"/.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.operators.assignment import assign_one_to_one
@@ -34,11 +35,20 @@ def test_components_without_edges(spark):
     assert bag(labelled) == bag([(0, 0), (1, 1)])
 
 
-def test_assignment_equals_going_through_the_pairs_in_order(spark):
+@pytest.mark.parametrize("lot_count", [50, 20])
+def test_assignment_equals_going_through_the_pairs_in_order(spark, lot_count):
     rng = random.Random(5)
-    scores = {(f"c{rng.randrange(60)}", rng.randrange(50)): rng.choice([90.0, 95.0]) for _ in range(160)}
-    pairs = [(*pair, score) for pair, score in scores.items()]
-    taken = assign_one_to_one(spark.createDataFrame(pairs, ["a", "b", "s"]), "a", "b", "s")
+    wishes = {(f"c{rng.randrange(60)}", rng.randrange(lot_count)) for _ in range(3 * lot_count + 10)}
+    bids = [(*wish, rng.choice([90.0, 95.0])) for wish in sorted(wishes)]
+    items = [(item, item % lot_count) for item in range(50)]
+    # A crowd of equal bidders for one large lot must not take a pass each.
+    bids += [(f"crowd{n}", -1, 100.0) for n in range(120)]
+    items += [(item, -1) for item in range(100, 200)]
+    pairs = [(who, item, score) for who, lot, score in bids for item, at in items if at == lot]
+    taken = assign_one_to_one(
+        spark.createDataFrame(bids, ["bidder", "lot", "score"]),
+        spark.createDataFrame(items, ["item", "lot"]),
+    )
     assert bag(taken) == bag(brute_force.greedy_pairs(pairs))
 
 

@@ -9,6 +9,7 @@ from tests.support import bag
 
 ROWS = "source_file STRING, row_no BIGINT, text STRING"
 AWKWARD_TEXTS = [None, "", " ", '"', '""', 'a,"b"\\', "\r\n", "a\rb\n", "#", "null", "é" * 20_000]
+AWKWARD_TEXTS += ["\0", "a\0,\0", '\\"', "\N{BYTE ORDER MARK}", "\t\N{LINE SEPARATOR}", "\r"]
 
 
 @pytest.fixture
