@@ -17,6 +17,10 @@ from rosterlink.queries.sql import statement
 from rosterlink.sources.schemas import LINKING_FIELDS, ROW_KEY, SCHEMAS
 from tests.brute_force import ParsedFile
 
+MATCH_COLUMNS = (
+    "source_file row_no csv_fullname csv_gr match_type score notes id sc nm bd db_fullname db_gr"
+).split()
+
 
 def sample_dir(size: str) -> str:
     """A folder of generated tables, such as `sf0.001`."""
@@ -69,6 +73,21 @@ def with_records_of(files: list[ParsedFile], data_dir: str, folder: Path) -> str
     return str(folder)
 
 
+def expected_status(files: list[ParsedFile], records_dir: str):
+    """The loader's status rows for `files`, given the result of `with_records_of` for them."""
+    outcomes = sql_rows("writeback_dry_run", records_dir)
+    for file in files:
+        rows = [row for row in outcomes if row[0] == file.path]
+        ids = [student for _, _, student, _ in rows if student is not None]
+        counts = Counter(outcome for *_, outcome in rows)
+        rejected = counts["no_match"] + counts["bad_start_date"]
+        figures = (len(rows), len(ids), len(set(ids)), counts["insert"], rejected)
+        if file.reason:
+            yield (file.path, "failed", file.reason, *[None] * len(figures))
+        else:
+            yield (file.path, "processed", None, *figures)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which every input table is a view."""
     connection = duckdb.connect()
@@ -94,7 +113,8 @@ def differences(actual: pa.Table, expected: duckdb.DuckDBPyRelation) -> dict:
 
 def assert_equals_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Fail unless `result` has exactly the columns and rows of the named statement."""
-    assert differences(result.toArrow(), duckdb_over(data_dir).sql(statement(name))) == {}
+    found = differences(result.toArrow(), duckdb_over(data_dir).sql(statement(name)))
+    assert not found, found
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -1,7 +1,6 @@
 """The folder jobs from end to end, swept and watched."""
 
 import csv
-from collections import Counter
 
 import pytest
 
@@ -12,11 +11,15 @@ from rosterlink.sources.schemas import SCHEMAS
 from rosterlink.streaming.folders import start_loading, start_watching
 from rosterlink.streaming.runner import StreamRun
 from tests.odd_tables import HEADER
-from tests.support import assert_equals_sql, bag, lay_out, parsed_files, sql_rows, with_records_of
-
-MATCH_COLUMNS = (
-    "source_file row_no csv_fullname csv_gr match_type score notes id sc nm bd db_fullname db_gr"
-).split()
+from tests.support import (
+    MATCH_COLUMNS,
+    assert_equals_sql,
+    bag,
+    expected_status,
+    lay_out,
+    parsed_files,
+    with_records_of,
+)
 
 
 @pytest.fixture
@@ -31,20 +34,6 @@ def loader(district, pgm, tmp_path):
     return FolderLoader(district.matcher, pgm, f"{tmp_path}/out")
 
 
-def expected_status(files, records_dir):
-    outcomes = sql_rows("writeback_dry_run", records_dir)
-    for file in files:
-        rows = [row for row in outcomes if row[0] == file.path]
-        ids = [student for _, _, student, _ in rows if student is not None]
-        counts = Counter(outcome for *_, outcome in rows)
-        rejected = counts["no_match"] + counts["bad_start_date"]
-        figures = (len(rows), len(ids), len(set(ids)), counts["insert"], rejected)
-        if file.reason:
-            yield (file.path, "failed", file.reason, *[None] * len(figures))
-        else:
-            yield (file.path, "processed", None, *figures)
-
-
 def exported_lines(folder):
     (part,) = folder.glob("part-*")
     with part.open(newline="", encoding="utf-8") as lines:

@@ -12,8 +12,7 @@ from rosterlink.sources.schemas import ENROLLMENT_CELLS, SCHEMAS
 from rosterlink.sources.tables import read_table_stream
 from rosterlink.streaming import deduplication, linking, upserts
 from rosterlink.streaming.runner import StreamRun
-from tests.support import arrow_table, assert_equals_sql, bag, sql_rows
-from tests.test_folder_jobs import MATCH_COLUMNS
+from tests.support import MATCH_COLUMNS, arrow_table, assert_equals_sql, bag, sql_rows
 
 
 class ReplayingRun(StreamRun):
