@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlink.functions.constants import constant
+
 
 @dataclass(frozen=True)
 class HeaderRule:
@@ -22,29 +25,6 @@ class HeaderRule:
     aliases: tuple[str, ...] = ()
     required: bool = False
 
-    def resolve(self, header: Column) -> Column:
-        """For an array of headers: the `field`, the `rule` that found it and its `column_no`.
-
-        Columns count from 1, and of several that one rule finds, the leftmost is taken.
-        """
-        tests = {
-            "exact": lambda name: name == self.title,
-            "alias": lambda name: name.isin(*self.aliases),
-            "pattern": lambda name: name.rlike(f"(?iU){self.pattern}"),
-        }
-        attempts = []
-        for rule, test in tests.items():
-            position = F.array_position(F.transform(header, test), True)
-            attempts.append(F.when(position > 0, self._finding(rule, position)))
-        return F.coalesce(*attempts, self._finding("absent", F.lit(None)))
-
-    def _finding(self, rule: str, position: Column) -> Column:
-        return F.struct(
-            F.lit(self.field).alias("field"),
-            F.lit(rule).alias("rule"),
-            position.cast("int").alias("column_no"),
-        )
-
 
 # The provider's headers. Delta files use the aliases.
 ENROLLMENT_HEADERS = (
@@ -56,3 +36,29 @@ ENROLLMENT_HEADERS = (
     HeaderRule("course_location", "Course Option Location", r"course\s*option\s*location"),
     HeaderRule("start_date", "Enrollment Start Date", r"enrollment\s*start\s*date"),
 )
+
+
+def resolve_fields(header: Column, rules: Sequence[HeaderRule]) -> Column:
+    """For an array of headers, a struct per rule: its `field`, the `rule` that hit, the `column_no`.
+
+    Columns count from 1. Of several that are found in the same way, the leftmost is taken.
+    """
+
+    def resolve(rule: Column) -> Column:
+        def finding(kind: str, column_no: Column) -> Column:
+            number = column_no.cast("int").alias("column_no")
+            return F.struct(rule["field"].alias("field"), F.lit(kind).alias("rule"), number)
+
+        def leftmost(kind: str, test) -> Column:
+            position = F.array_position(F.transform(header, test), True)
+            return F.when(position > 0, finding(kind, position))
+
+        return F.coalesce(
+            leftmost("exact", lambda name: name == rule["title"]),
+            leftmost("alias", lambda name: F.array_contains(rule["aliases"], name)),
+            leftmost("pattern", lambda name: F.rlike(name, F.concat(F.lit("(?iU)"), rule["pattern"]))),
+            finding("absent", F.lit(None)),
+        )
+
+    schema = "array<struct<field string, title string, pattern string, aliases array<string>>>"
+    return F.transform(constant([asdict(rule) for rule in rules], schema), resolve)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlink.functions.constants import constant
 from rosterlink.functions.text import trim_space
 
 # The provider's grade codes: 0K is kindergarten and JK is junior kindergarten.
@@ -65,5 +66,4 @@ def lenient_date(cell: Column) -> Column:
 
 def grade_level(code: Column, grades: Mapping[str, int] = EXTENDED_GRADES) -> Column:
     """The grade for an exactly spelled code; null for a code that `grades` does not list."""
-    levels = F.create_map(*(F.lit(part) for entry in grades.items() for part in entry))
-    return F.try_element_at(levels, code).cast("bigint")
+    return F.try_element_at(constant(dict(grades), "map<string, bigint>"), code)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlink.functions.constants import constant
+
 # The characters that have the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -25,7 +27,7 @@ def trim_space(text: Column) -> Column:
 
 def null_if_missing(cell: Column) -> Column:
     """Null where the cell is exactly a missing marker, otherwise the cell unchanged."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), cell), cell)
 
 
 def full_name(first: Column, last: Column) -> Column:

@@ -27,9 +27,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataF
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Ordering) -> DataFrame:
-    values = F.struct(*(column for column in rows.columns if column not in keys))
+    values = F.expr(f"struct({', '.join(f'`{c}`' for c in rows.columns if c not in keys)})")
     chosen = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*(c if c in keys else f"_chosen.{c}" for c in rows.columns))
+    return chosen.selectExpr(*(f"`{c}`" if c in keys else f"_chosen.`{c}`" for c in rows.columns))
 
 
 def top_per_key(

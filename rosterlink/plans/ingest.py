@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlink.functions.file_names import NameRule, matches_name, rejects_name
 from rosterlink.functions.parsing import EXTENDED_GRADES
@@ -77,7 +78,7 @@ class _FolderJob:
         write_exports_with_cells(rows, columns, sources, f"{self.output_dir}/{folder}", name)
 
     def _export_matches(self, files: CsvFiles, matches: DataFrame, name: Column) -> None:
-        self._export(files, matches, no_rows(self.spark, EXPORT_SCHEMA).columns, "matched", name)
+        self._export(files, matches, StructType.fromDDL(EXPORT_SCHEMA).names, "matched", name)
 
     def _report(self, files: CsvFiles, rows: DataFrame, **more_figures: Column) -> DataFrame:
         """Store and return each file's status. A failed file has a reason instead of figures."""

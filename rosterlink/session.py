@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the plan anew after every adaptive stage; the short form is much quicker.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -73,9 +74,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).limit(0).select(nulls)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.functions.constants import constant
 from rosterlink.operators.joins import lookup
 from rosterlink.session import no_rows, task_count
 from rosterlink.storage import exists
@@ -33,12 +34,11 @@ def write_exports(
 
     `name` computes an export's name from `source_file`.
     """
-    columns = rows.columns
     writer = _arrange(
-        rows.withColumn("line", F.struct(*(F.col(c).cast("string").alias(c) for c in columns))),
-        sources.withColumn("line", F.struct(*(F.lit(c).alias(c) for c in columns))),
+        rows.withColumn("line", _as_texts(rows.columns)),
+        sources.withColumn("line", constant(rows.columns, "array<string>")),
         name,
-        "line.*",
+        [f"line[{index}]" for index in range(len(rows.columns))],
         rows_per_part,
     )
     writer.csv(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
@@ -57,13 +57,12 @@ def write_exports_with_cells(
     The CSV writer needs one layout for a whole job. So the lines are put together here and go
     through the text writer, which serves any number of layouts in a single pass.
     """
-    values = F.array(*(F.col(column).cast("string") for column in columns))
-    titles = F.array(*map(F.lit, columns))
+    values, titles = _as_texts(columns), constant(columns, "array<string>")
     writer = _arrange(
         rows.withColumn("line", _csv_line(F.concat(values, "cells"))),
         sources.withColumn("line", _csv_line(F.concat(titles, "header"))),
         name,
-        "line",
+        ["line"],
         rows_per_part,
     )
     writer.text(folder)
@@ -85,6 +84,10 @@ def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
+def _as_texts(columns: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'string(`{column}`)' for column in columns)})")
+
+
 def _csv_line(cells: Column) -> Column:
     """Quote every value, so that white space survives and only null is written as nothing."""
     quote = F.lit('"')
@@ -93,7 +96,7 @@ def _csv_line(cells: Column) -> Column:
 
 
 def _arrange(
-    rows: DataFrame, headers: DataFrame, name: Column, output: str, rows_per_part: int
+    rows: DataFrame, headers: DataFrame, name: Column, output: list[str], rows_per_part: int
 ) -> DataFrameWriter:
     """Deal each source's stretches of rows out to successive tasks, with the header on top."""
     tasks = task_count(rows.sparkSession)
@@ -106,7 +109,7 @@ def _arrange(
         lines.withColumn("export", name)
         .repartitionById(tasks, "task")
         .sortWithinPartitions("export", "row_no")
-        .select("export", output)
+        .selectExpr("export", *output)
         .write.partitionBy("export")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")

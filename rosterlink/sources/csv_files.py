@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterlink.functions.headers import ENROLLMENT_HEADERS, HeaderRule
+from rosterlink.functions.headers import ENROLLMENT_HEADERS, HeaderRule, resolve_fields
 from rosterlink.functions.text import null_if_missing
 from rosterlink.session import materialize, task_count
 from rosterlink.sources.folder import cut_into_pieces
@@ -125,9 +125,8 @@ class CsvFiles:
             .when(missing != "", "missing_column")
             .when(F.expr("cut_off OR widest > size(header)"), "malformed")
         )
-        fields = F.array(*(rule.resolve(F.col("header")) for rule in self._rules))
         return (
-            files.withColumn("fields", fields)
+            files.withColumn("fields", resolve_fields(F.col("header"), self._rules))
             .withColumn("reason", reason)
             .select(
                 "file_path",
