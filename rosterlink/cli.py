@@ -21,7 +21,7 @@ from rosterlink.plans.matching import Matcher
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.plans.roster import clean_roster
 from rosterlink.session import build_session
-from rosterlink.sinks.append_table import AppendTable, ParquetTable
+from rosterlink.sinks.append_table import AppendTable, CatalogTable, ParquetTable
 from rosterlink.sources.csv_files import ReadOptions
 from rosterlink.sources.jdbc import Database
 from rosterlink.sources.schemas import SCHEMAS
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("output_dir", help="the folder for exports, status and progress")
     district = folder.add_mutually_exclusive_group(required=True)
     district.add_argument("--tables", metavar="DIR", help="the district's Parquet tables")
+    district.add_argument("--catalog", metavar="SCHEMA", help="the same tables in Spark's catalog")
     district.add_argument(
         "--database", metavar="FILE", type=Path, help="JSON with a JDBC url and its properties"
     )
@@ -120,6 +121,8 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Appen
     if options.database:
         properties = json.loads(options.database.read_text(encoding="utf-8"))
         return Database(spark, properties.pop("url"), properties).table(name)
+    if options.catalog:
+        return CatalogTable(spark, f"{options.catalog}.{name}", SCHEMAS[name])
     path = f"{options.tables}/{name}.parquet"
     if not exists(spark, path):
         raise FileNotFoundError(path)

@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:
-    """A literal array or map. It reaches the JVM in one call, where `lit` needs several per item."""
+    """A literal array or map. It takes one call to the JVM; `lit` takes several per item."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -39,7 +39,7 @@ ENROLLMENT_HEADERS = (
 
 
 def resolve_fields(header: Column, rules: Sequence[HeaderRule]) -> Column:
-    """For an array of headers, a struct per rule: its `field`, the `rule` that hit, the `column_no`.
+    """Search an array of headers: for each `field`, the `rule` that hit and the `column_no`.
 
     Columns count from 1. Of several that are found in the same way, the leftmost is taken.
     """
@@ -53,10 +53,11 @@ def resolve_fields(header: Column, rules: Sequence[HeaderRule]) -> Column:
             position = F.array_position(F.transform(header, test), True)
             return F.when(position > 0, finding(kind, position))
 
+        any_case = F.concat(F.lit("(?iU)"), rule["pattern"])
         return F.coalesce(
             leftmost("exact", lambda name: name == rule["title"]),
             leftmost("alias", lambda name: F.array_contains(rule["aliases"], name)),
-            leftmost("pattern", lambda name: F.rlike(name, F.concat(F.lit("(?iU)"), rule["pattern"]))),
+            leftmost("pattern", lambda name: F.rlike(name, any_case)),
             finding("absent", F.lit(None)),
         )
 

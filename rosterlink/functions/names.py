@@ -32,7 +32,10 @@ def with_raw_score(
     pairs: DataFrame, left_key: str, right_key: str, output: str = "raw_score"
 ) -> DataFrame:
     """Add the unrounded score of two columns of name keys. An empty key scores 0."""
-    own_words = {"_left": _own_words(left_key, right_key), "_right": _own_words(right_key, left_key)}
+    own_words = {
+        "_left": _own_words(left_key, right_key),
+        "_right": _own_words(right_key, left_key),
+    }
     left_length, right_length = f"length({left_key})", f"length({right_key})"
     shorter = f"least({left_length}, {right_length})"
     score = f"""

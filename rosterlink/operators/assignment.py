@@ -21,10 +21,10 @@ def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
     bidder or lot. The passes needed depend on the longest chain of rivals, not on the data's size.
     """
     bids = materialize(bids)
-    free = materialize(with_position(items, ["item"], "place", within=["lot"]))
+    free = materialize(with_position(items, ["lot"], ["item"], "place"))
     assigned = [bids.join(free, "lot").limit(0)]
     while not bids.isEmpty():
-        granted = with_position(_safe_bids(bids, free), ["rank"], "turn", within=["lot"])
+        granted = with_position(_safe_bids(bids, free), ["lot"], ["rank"], "turn")
         places = granted.withColumn("place", F.col("next_place") + F.col("turn") - 1)
         taken = materialize(places.join(free, ["lot", "place"]).select("bidder", "item", "score"))
         assigned.append(taken)

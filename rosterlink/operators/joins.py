@@ -65,7 +65,8 @@ def tiled_join(
 ) -> DataFrame:
     """Inner many-to-many join on `keys` and `condition`, with large keys spread over tiles."""
     left, right, tile_keys = cut_into_tiles(left, right, keys, tile_rows)
-    return left.join(right, tile_keys).where(condition).drop(*tile_keys[len(keys) :])
+    joined = left.hint("merge").join(right, tile_keys)
+    return joined.where(condition).drop(*tile_keys[len(keys) :])
 
 
 def cut_into_tiles(

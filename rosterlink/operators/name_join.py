@@ -111,7 +111,8 @@ class NameJoin:
             clear_winners.append(materialize(self.best(probes, NAME_THRESHOLD)))
             probes = materialize(probes.select(keys).subtract(clear_winners[0].select(keys)))
         passing = self.similar(probes, threshold, enough=1).select(*keys, "id", "raw_score")
-        return union_all([first_per_key(passing, keys, [-F.col("raw_score"), "id"]), *clear_winners])
+        winners = first_per_key(passing, keys, [-F.col("raw_score"), "id"])
+        return union_all([winners, *clear_winners])
 
     def _is_comparable(self, threshold: int) -> Column:
         conditions = [f"{column} IS NOT NULL" for column in self.block]
@@ -121,7 +122,8 @@ class NameJoin:
 
     def _crowded_blocks(self, probes: DataFrame, people: DataFrame) -> DataFrame | None:
         pairs = F.expr("greatest(left_rows, 1D) * greatest(right_rows, 1D)")
-        return listed_keys(key_sizes(probes, people, self.block).where(pairs > self.max_block_pairs))
+        sizes = key_sizes(probes, people, self.block)
+        return listed_keys(sizes.where(pairs > self.max_block_pairs))
 
     def _pairs_by_block(self, probes: DataFrame, people: DataFrame, threshold: int) -> DataFrame:
         """With no block crowded, one shuffle by block serves both the merging and the join."""
@@ -162,7 +164,7 @@ class NameJoin:
         def screen(asked_names: pa.Table, known_names: pa.Table) -> pa.Table:
             return screen_tile(asked_names, known_names, threshold, enough)
 
-        tiles = asked.groupBy(tile).cogroup(known.toDF(*known.columns).groupBy(tile))
+        tiles = asked.groupBy(tile).cogroup(known.groupBy(tile))
         return tiles.applyInArrow(screen, asked.unionByName(known, allowMissingColumns=True).schema)
 
     def _known_names(self, people: DataFrame) -> DataFrame:

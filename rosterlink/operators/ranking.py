@@ -53,9 +53,9 @@ def ordered_slices(rows: DataFrame, order: Ordering) -> DataFrame:
 
 
 def with_position(
-    rows: DataFrame, order: Ordering, position: str = "position", within: Sequence[str] = ()
+    rows: DataFrame, within: Sequence[str], order: Ordering, position: str = "position"
 ) -> DataFrame:
-    """Number the rows from 1 in `order`, overall or anew for each value of the `within` columns.
+    """Number the rows from 1 in `order`, anew for each value of the `within` columns.
 
     A large group is numbered in slices, of which only the sizes meet in one place.
     """

@@ -8,63 +8,24 @@ language that is written in it. Each distinct word is weighed once, however many
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rosterlink.functions.languages import LANGUAGES, letters_log_chance, shape_log_chance
 from rosterlink.session import materialize
 
-
-@dataclass(frozen=True)
-class Language:
-    """The letters beyond ASCII that make up most of a language's text, and where it is encoded."""
-
-    name: str
-    common_letters: str
-    charsets: tuple[str, ...]
-
-
-def _two_byte_rows(charset: str, first_lead: int, last_lead: int) -> str:
-    """The letters with these lead bytes. East Asian sets keep their everyday characters together."""
-    leads = range(first_lead, last_lead + 1)
-    codes = (bytes([lead, trail]) for lead in leads for trail in range(0x40, 0xFF))
-    letters = (code.decode(charset, "replace") for code in codes)
-    return "".join(letter for letter in letters if len(letter) == 1 and letter.isalpha())
-
-
-_WESTERN = ("windows-1252", "cp850", "macintosh")
-_CENTRAL = ("windows-1250", "iso-8859-2", "cp852")
-_JAPANESE = _two_byte_rows("euc-jp", 0xA4, 0xA5) + _two_byte_rows("euc-jp", 0xB0, 0xCF)
-
-# Ties go to the language, and within it the character set, that is listed first.
-LANGUAGES = (
-    Language("Spanish", "áéíñóúü", _WESTERN),
-    Language("French", "àâçèéêëîïôùû", _WESTERN),
-    Language("German", "äöüß", _WESTERN),
-    Language("Portuguese", "àáâãçéêíóôõú", _WESTERN),
-    Language("Scandinavian", "åäæéöø", _WESTERN),
-    Language("Polish", "ąćęłńóśźż", _CENTRAL),
-    Language("Czech", "áčďéěíňřšťůýž", _CENTRAL),
-    Language("Hungarian", "áéíóöőúüű", _CENTRAL),
-    Language("Turkish", "çğıİöşü", ("windows-1254",)),
-    Language("Baltic", "āąčēėęģīįķļņšūųž", ("windows-1257",)),
-    Language("Russian", "авдеиклмнопрстуя", ("windows-1251", "koi8-r", "cp866", "iso-8859-5")),
-    Language("Greek", "αάεέηήιίκλμνοόπρσςτυ", ("windows-1253",)),
-    Language("Hebrew", "אבדהוילמםנןרשת", ("windows-1255",)),
-    Language("Arabic", "ابةحدرسعلمنوي", ("windows-1256",)),
-    Language("Korean", _two_byte_rows("euc-kr", 0xB0, 0xC8), ("euc-kr",)),
-    Language("Japanese", _JAPANESE, ("shift_jis", "euc-jp")),
-    Language("Simplified Chinese", _two_byte_rows("gb2312", 0xB0, 0xD7), ("gbk",)),
-    Language("Traditional Chinese", _two_byte_rows("big5", 0xA4, 0xC6), ("big5",)),
-)
+LEGACY_CHARSETS = list(dict.fromkeys(name for language in LANGUAGES for name in language.charsets))
 
 # Few programs still write the code pages of DOS and the classic Mac, so they need more evidence.
 _RARE_CHARSETS = ("cp850", "cp852", "cp866", "macintosh")
 _RARE_CHARSET_LOG_CHANCE = -4.0
 
+# Any word may be random bytes, which limits how much one damaged word counts against a charset.
+_JUNK_WORD_LOG_CHANCE = -4.0
+
 # The longer marks come first, because that of UTF-32LE begins with that of UTF-16LE.
 _MARKS = {
     "utf-32le": b"\xff\xfe\x00\x00",
@@ -77,25 +38,12 @@ _MARKS = {
 # How an ASCII character is spelled in each wide encoding: "a" is the character and "0" a zero byte.
 _WIDE_SPELLINGS = {"utf-32le": "a000", "utf-32be": "000a", "utf-16le": "a0", "utf-16be": "0a"}
 
+# How ZIP archives (which include workbooks), PDF, old Office and gzip files begin.
+_BINARY_SIGNATURES = r"^(PK\x03\x04|%PDF-|\xd0\xcf\x11\xe0|\x1f\x8b)"
+
 # A run of letters, or of the bytes that two-byte characters use, with one beyond ASCII in it.
 _FOREIGN_WORD = r"(?<![@-~\x80-\xff])[@-~]*+[\x80-\xff][@-~\x80-\xff]*+"
 
-# What a wrong decoding tends to produce, with the log of the chance that real text has it.
-_ODDITIES = {
-    r"[\x{FFFD}\p{Cc}\p{Co}]": -12,
-    r"\p{Ll}\p{Lu}": -5,
-    r"[A-Za-z][\pL&&\P{IsLatin}]|[\pL&&\P{IsLatin}][A-Za-z]": -8,
-    r"[\p{IsLatin}&&\P{ASCII}](?=[\p{IsLatin}&&\P{ASCII}])": -2,
-    r"\pL[^\pL\p{ASCII}\xa0’–](?=\pL)": -4,
-    r"[^\pL\p{ASCII}\xa0](?=[^\pL\p{ASCII}])": -4,
-}
-_PUNCTUATION = r"[\xa0‘’“”–—…€]"
-_PUNCTUATION_LOG_CHANCE = -3.5
-_OTHER_LOG_CHANCE = -9.0
-_RARE_LETTER_PENALTY = -3.0
-_CAPITAL_PENALTY = -0.5
-_JUNK_WORD_LOG_CHANCE = -4.0
-
 
 def guess_charsets(files: DataFrame) -> DataFrame:
     """Each file's `charset`, the `method` that found it, and for a guess, its `language`.
@@ -103,11 +51,13 @@ def guess_charsets(files: DataFrame) -> DataFrame:
     `confidence` is 1 unless the charset was guessed from statistics. Then it is the chance that the
     file decodes to this text rather than to that of another candidate.
     """
-    latin = files.select("file_path", F.decode("file_bytes", "ISO-8859-1").alias("raw"), "file_bytes")
-    findings = latin.withColumn("found", _by_structure())
+    # Latin-1 turns every byte into the character of the same number, for patterns to work on.
+    raw = files.withColumn("raw", F.decode("file_bytes", "ISO-8859-1"))
     words = F.array_distinct(F.regexp_extract_all("raw", F.lit(_FOREIGN_WORD), 0))
     inspected = materialize(
-        findings.select("file_path", "found.*", F.when(F.col("found").isNull(), words).alias("words"))
+        raw.withColumn("found", _by_structure()).select(
+            "file_path", "found.*", F.when(F.col("found").isNull(), words).alias("words")
+        )
     )
     # A word that is valid UTF-8 was garbled before it got into the file and says nothing about it.
     telling = ~F.is_valid_utf8(F.encode("word", "ISO-8859-1").cast("string"))
@@ -126,14 +76,16 @@ def _by_structure() -> Column:
     """The `charset` and `method` where the bytes leave no doubt, otherwise null."""
     raw, size = F.col("raw"), F.length("file_bytes")
     tests = [("empty", "size", size == 0)]
-    tests += [(name, "mark", raw.startswith(mark.decode("latin-1"))) for name, mark in _MARKS.items()]
+    for name, mark in _MARKS.items():
+        tests.append((name, "mark", raw.startswith(mark.decode("latin-1"))))
     for name, spelling in _WIDE_SPELLINGS.items():
         unit = spelling.replace("0", r"\x00").replace("a", r"[\t-~]")
         ascii_units = F.regexp_replace(raw, f"(?s)({unit})|.{{1,{len(spelling)}}}", "$1")
         tests.append((name, "zero_bytes", raw.contains("\0") & (F.length(ascii_units) > size / 2)))
+    control_bytes = F.regexp_count(raw, F.lit(r"[\x00-\x08\x0e-\x1f]"))
     tests += [
-        ("binary", "control_bytes", raw.rlike(r"^(PK\x03\x04|%PDF-|\xd0\xcf\x11\xe0|\x1f\x8b)")),
-        ("binary", "control_bytes", F.regexp_count(raw, F.lit(r"[\x00-\x08\x0e-\x1f]")) > size / 20),
+        ("binary", "signature", raw.rlike(_BINARY_SIGNATURES)),
+        ("binary", "control_bytes", control_bytes > size / 20),
         ("ascii", "validity", ~raw.rlike(r"\P{ASCII}")),
         ("utf-8", "validity", F.is_valid_utf8(F.col("file_bytes").cast("string"))),
     ]
@@ -145,25 +97,17 @@ def _by_structure() -> Column:
     )
 
 
-def _by_statistics(words: DataFrame) -> DataFrame:
-    charsets = list(dict.fromkeys(name for language in LANGUAGES for name in language.charsets))
-    readings = (
-        words.select("word")
-        .distinct()
-        .withColumn("guess", F.explode(F.lit(charsets)))
-        .withColumn("text", _decoded("word", "guess"))
-        .select("word", "guess", "text", F.posexplode(_log_chances()).alias("language_no", "fit"))
-        .where("fit IS NOT NULL")
-    )
+def _by_statistics(occurrences: DataFrame) -> DataFrame:
+    """Rank each file's few dozen pairs of a charset and a language by the fit of all its words."""
     prior = F.when(F.col("guess").isin(*_RARE_CHARSETS), _RARE_CHARSET_LOG_CHANCE).otherwise(0)
     candidates = (
-        words.join(materialize(readings), "word")
+        occurrences.join(materialize(_readings(occurrences.select("word").distinct())), "word")
         .groupBy("file_path", "guess", "language_no")
         .agg(
             F.round(F.sum("fit") + prior, 6).alias("fit"),
             F.bit_xor(F.xxhash64("text")).alias("outcome"),
         )
-        .withColumn("charset_no", F.array_position(F.lit(charsets), F.col("guess")))
+        .withColumn("charset_no", F.array_position(F.lit(LEGACY_CHARSETS), F.col("guess")))
     )
     ranking = F.struct(-F.col("fit"), "language_no", "charset_no", "guess", "fit", "outcome")
     share = "aggregate({}, 0D, (total, each) -> total + exp(each.fit - ranked[0].fit))"
@@ -181,38 +125,28 @@ def _by_statistics(words: DataFrame) -> DataFrame:
     )
 
 
-def _log_chances() -> Column:
-    """For each language, the log chance of the word in `text`; null if `guess` is not for it."""
-
-    def count(pattern: str, text: Column | str = "text") -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+def _readings(words: DataFrame) -> DataFrame:
+    """Each word's `text` under every charset, and its log chance in each language that uses it."""
 
-    letters, punctuation = count(r"[\pL&&\P{ASCII}]"), count(_PUNCTUATION)
-    in_any_language = (
-        sum(count(pattern) * log_chance for pattern, log_chance in _ODDITIES.items())
-        + count(r"(?<=\pL)[\p{Lu}&&\P{ASCII}]") * _CAPITAL_PENALTY
-        + punctuation * _PUNCTUATION_LOG_CHANCE
-        + (count(r"[^\pL\p{ASCII}]") - punctuation) * _OTHER_LOG_CHANCE
-    )
-    foreign = F.regexp_replace("text", r"[\PL\p{ASCII}]", "")
-    chances = []
-    for language in LANGUAGES:
-        common = "".join(dict.fromkeys(language.common_letters + language.common_letters.upper()))
-        rare = F.length(F.translate(foreign, common, ""))
-        fit = rare * _RARE_LETTER_PENALTY - letters * math.log(len(language.common_letters))
-        chances.append(F.when(F.col("guess").isin(*language.charsets), fit))
-    # Any word may be random bytes, which limits how much one damaged word counts against a charset.
-    as_junk = _JUNK_WORD_LOG_CHANCE - count(r"\P{ASCII}", "word") * math.log(128)
-    return F.transform(
-        F.array(*chances),
-        lambda fit: F.when(fit.isNotNull(), F.greatest(fit + in_any_language, as_junk)),
-    )
-
-
-def _decoded(word: str, charset: str) -> Column:
     @F.arrow_udf(StringType())
     def decode(words: pa.Array, charsets: pa.Array) -> pa.Array:
         pairs = zip(words.to_pylist(), charsets.to_pylist())
-        return pa.array([raw.encode("latin-1").decode(to, "replace") for raw, to in pairs], pa.string())
+        return pa.array([word.decode(charset, "replace") for word, charset in pairs], pa.string())
 
-    return decode(word, charset)
+    text = F.col("text")
+    by_language = F.array(
+        *(
+            F.when(F.col("guess").isin(*language.charsets), letters_log_chance(text, language))
+            for language in LANGUAGES
+        )
+    )
+    as_junk = _JUNK_WORD_LOG_CHANCE - F.regexp_count("word", F.lit(r"\P{ASCII}")) * math.log(128)
+    return (
+        words.withColumn("guess", F.explode(F.lit(LEGACY_CHARSETS)))
+        .withColumn("text", decode(F.encode("word", "ISO-8859-1"), "guess"))
+        .withColumns({"shape": shape_log_chance(text), "as_junk": as_junk})
+        .select("*", F.posexplode(by_language).alias("language_no", "letters"))
+        .where("letters IS NOT NULL")
+        .withColumn("fit", F.expr("greatest(shape + letters, as_junk)"))
+        .select("word", "guess", "text", "language_no", "fit")
+    )

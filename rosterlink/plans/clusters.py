@@ -37,7 +37,7 @@ def duplicate_pairs(matcher: Matcher) -> DataFrame:
 
 
 def student_clusters(matcher: Matcher) -> DataFrame:
-    """Each student with the lowest id and the size of the group that `duplicate_pairs` chains up."""
+    """Each student with the lowest id and the size of their chain of `duplicate_pairs`."""
     search = matcher.names_by("birthdate")
     keys = ["birthdate", "name_key"]
     similar = materialize(search.similar(search.people, matcher.threshold))
@@ -72,7 +72,7 @@ def households(stu: DataFrame, max_family_size: int = MAX_FAMILY_SIZE) -> DataFr
 
 def contact_clusters(matches: DataFrame) -> DataFrame:
     """Each contact with the group of contacts and students that links tie it to."""
-    ties = materialize(matches.where("contact_id IS NOT NULL").select("contact_id", "id").distinct())
+    ties = materialize(matches.select("contact_id", "id").dropna(subset="contact_id").distinct())
     contact, student = _node("contact", "contact_id"), _node("student", "id")
     edges = ties.where("id IS NOT NULL").select(contact, student)
     clusters = _summarized(
@@ -93,7 +93,8 @@ def unmatched_clusters(matches: DataFrame, threshold: int = NAME_THRESHOLD) -> D
     )
     contact = _node("contact", "contact_id")
     child = F.when(F.col("name_key") != "", _node("child", "birthdate", "name_key"))
-    similar = NameJoin(rows.withColumn("id", F.col("row_no")), ["birthdate"]).similar(rows, threshold)
+    search = NameJoin(rows.withColumnRenamed("row_no", "id"), ["birthdate"])
+    similar = search.similar(rows, threshold)
     edges = (
         rows.select(contact.alias("source"), child.alias("target"))
         .dropna()

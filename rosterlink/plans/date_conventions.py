@@ -73,13 +73,14 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
 
 
 def _with_readings(cells: DataFrame, field: str) -> DataFrame:
-    """Replace a cell by its `shape` and its value read `straight` and with day and month `swapped`."""
+    """Replace a cell by its `shape` and two readings: `straight`, and day and month `swapped`."""
     text = F.lower(trim_space(null_if_missing(F.col(field))))
-    words = F.regexp_replace(F.regexp_replace("_text", f"{_TIME}|{_DECORATION}", ""), r"[ ,./-]+", " ")
+    bare = F.regexp_replace("_text", f"{_TIME}|{_DECORATION}", "")
+    words = F.regexp_replace(bare, r"[ ,./-]+", " ")
     shaped = F.coalesce(
         *(
-            F.when(F.col("_words").rlike(shape), F.regexp_replace("_words", shape, f"{name} {parts}"))
-            for name, shape, parts in _SHAPES
+            F.when(F.col("_words").rlike(form), F.regexp_replace("_words", form, f"{name} {parts}"))
+            for name, form, parts in _SHAPES
         )
     )
     shape, year, month, day = (F.get("_parts", index) for index in range(4))

@@ -21,7 +21,7 @@ KEY_FIELDS = ("school_id", "birthdate", "course_location")
 
 
 def student_sketches(matches: DataFrame) -> DataFrame:
-    """Per file and month of arrival: the linked rows, and a HyperLogLog sketch of their students."""
+    """Per file and month of arrival: the linked rows, and a HyperLogLog sketch of their ids."""
     month = F.date_format("received_at", "yyyy-MM").alias("month")
     return matches.groupBy("source_file", month).agg(
         F.count("id").alias("linked_rows"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.ranking import last_per_key
 from rosterlink.plans.matching import MATCH_TYPES
+from rosterlink.session import materialize
 from rosterlink.sources.schemas import ROW_KEY
 
 
@@ -36,33 +37,30 @@ def accuracy_by_tier(matches: DataFrame, reviews: DataFrame) -> DataFrame:
         F.explode(F.lit(list(MATCH_TYPES))).alias("match_type")
     )
     precision = F.try_divide("confirmed", F.col("confirmed") + F.col("refuted"))
-    return types.join(counts, "match_type", "left").fillna(0).withColumn("link_precision", precision)
+    complete = types.join(counts, "match_type", "left").fillna(0)
+    return complete.withColumn("link_precision", precision)
 
 
 def threshold_curve(scored_reviews: DataFrame) -> DataFrame:
     """The errors and F1 of every threshold from 0 to 99, given each review's `score`.
 
-    The reviews are reduced to a histogram first, so the windows see 101 rows at any scale.
+    The reviews are first reduced to a histogram, which has some 200 rows at any scale. Of equally
+    good thresholds, the highest is marked as the best.
     """
-    # A review is accepted by every threshold up to the one just below its score.
-    histogram = scored_reviews.groupBy((F.col("score") - 1).alias("threshold")).agg(
-        F.count_if("is_match").alias("right"), F.count_if(~F.col("is_match")).alias("wrong")
-    )
-    thresholds = scored_reviews.sparkSession.range(-1, 100).selectExpr("int(id) AS threshold")
-    downwards = Window.orderBy(F.desc("threshold"))
-    lower = downwards.rowsBetween(1, Window.unboundedFollowing)
+    histogram = scored_reviews.groupBy("score", "is_match").count()
+    # An empty bar makes sure that every threshold has a row, even without any review.
+    empty_bar = scored_reviews.sparkSession.range(1).selectExpr("0", "true", "0")
     f1 = "try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives)"
-    best_first = Window.orderBy(F.desc("f1"), F.desc("threshold"))
-    return (
-        thresholds.join(histogram, "threshold", "left")
-        .fillna(0)
-        .select(
-            "threshold",
-            F.sum("right").over(downwards).alias("true_positives"),
-            F.sum("wrong").over(downwards).alias("false_positives"),
-            F.sum("right").over(lower).alias("false_negatives"),
+    curve = materialize(
+        histogram.union(empty_bar)
+        .withColumn("threshold", F.expr("explode(sequence(0, 99))"))
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(if(score > threshold AND is_match, count, 0)) AS true_positives"),
+            F.expr("sum(if(score > threshold AND NOT is_match, count, 0)) AS false_positives"),
+            F.expr("sum(if(score <= threshold AND is_match, count, 0)) AS false_negatives"),
         )
-        .where("threshold >= 0")
         .withColumn("f1", F.expr(f"coalesce({f1}, 0)"))
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
+    best = curve.orderBy(F.desc("f1"), F.desc("threshold")).first()
+    return curve.withColumn("is_best", F.col("threshold") == best.threshold)

@@ -15,7 +15,7 @@ from rosterlink.sources.csv_files import CsvFiles, with_text
 
 
 def file_selection(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:
-    """Which rules take each file, and the place in line of those that the loader has yet to load."""
+    """Which rules take each file, and the place in line of those still to be loaded."""
     marked = (
         files.select("file_path")
         .join(ledger_entries(ledger_lines), "file_path", "left")
@@ -27,8 +27,10 @@ def file_selection(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:
             F.col("entries").isNotNull().alias("ledgered"),
         )
     )
-    pending = marked.where("for_loader AND NOT ledgered").select("file_path")
-    return marked.join(with_position(pending, ["file_path"], "pending_order"), "file_path", "left")
+    queues = marked.withColumn("pending", F.expr("for_loader AND NOT ledgered"))
+    return with_position(queues, ["pending"], ["file_path"]).selectExpr(
+        *marked.columns, "if(pending, position, NULL) AS pending_order"
+    )
 
 
 def ledger_states(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ _LOAD_STATUS_SCHEMA = """
     students BIGINT, inserted_rows BIGINT, rejected_rows BIGINT"""
 
 
-def read_folder(spark: SparkSession, folder: str, options: ReadOptions = ReadOptions()) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, options: ReadOptions = ReadOptions()
+) -> DataFrame:
     """The raw records of all usable enrollment files in a folder, by `file_path` and `row_no`."""
     listing = list_folder(spark, folder).where(NameRule.LOADER.accepts())
     fields = [rule.field for rule in options.headers]
@@ -155,6 +157,12 @@ class FolderLoader(_FolderJob):
         skipped = files.where("ledgered").selectExpr("file_path", "'skipped' AS status")
         return union_all([status, skipped])
 
+    def read_status(self) -> DataFrame:
+        """The latest status of every file that has been tried."""
+        if self.status.version() == 0:
+            return no_rows(self.spark, _LOAD_STATUS_SCHEMA)
+        return self.status.read()
+
     def _process(self, files: CsvFiles) -> DataFrame:
         outcomes = self.write_back.enroll(self._match(files))
         rejects = outcomes.where(is_rejected()).withColumnRenamed("outcome", "reason")

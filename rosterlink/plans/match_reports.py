@@ -62,7 +62,7 @@ def reach_by_school(roster: DataFrame, participants: DataFrame) -> DataFrame:
 def reach_by_group(
     profiles: DataFrame, participants: DataFrame, attributes: Sequence[str] = GROUP_ATTRIBUTES
 ) -> DataFrame:
-    """Students, participants and participants linked by number only, per value of each attribute."""
+    """Per value of each attribute: students, participants, and those linked by number only."""
     return (
         profiles.join(participants, "id", "left")
         .unpivot("id_only", list(attributes), "attribute", "label")

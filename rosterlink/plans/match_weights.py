@@ -25,7 +25,7 @@ _NAME_BIT = 1
 
 
 def match_weights(rows: DataFrame, matcher: Matcher, iterations: int = 25) -> DataFrame:
-    """Per field, the chance `m` that it agrees in a true pair and `u` that it does in a false one."""
+    """Per field, the chance `m` that it agrees in a true pair and `u` that it does by accident."""
     counts = pattern_counts(rows, matcher)
     pairs = np.array(list(counts.values()), dtype=float)
     bits = np.array(list(counts), dtype=int).reshape(-1, 2, 1) >> np.arange(len(FIELDS)) & 1

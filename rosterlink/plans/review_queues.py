@@ -49,8 +49,8 @@ def near_misses(
         closest = search.closest_people(search.similar(unmatched, min_score - 1, count), count)
         shortlist = closest.select(block, "name_key", "id", "raw_score", "bd", "nm")
         found.append(unmatched.join(shortlist, [block, "name_key"]))
-    order = [F.desc("raw_score"), "id"]
-    offers = top_per_key(union_all(found).distinct(), IDENTITY, order, count, "candidate_no").select(
+    candidates, order = union_all(found).distinct(), [F.desc("raw_score"), "id"]
+    offers = top_per_key(candidates, IDENTITY, order, count, "candidate_no").select(
         *IDENTITY,
         "candidate_no",
         "id",

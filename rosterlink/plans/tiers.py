@@ -94,7 +94,8 @@ def sweep_thresholds(
     lowest, highest = min(*thresholds, matcher.threshold), max(*thresholds, matcher.threshold)
     offers = _two_offers(rows, matcher, lowest)
     sure = F.col("number_id").isNotNull() | passes(highest, "birthdate_score").eqNullSafe(True)
-    offers = _with_offer(offers, offers.where(~sure), matcher, "course_location", "location", lowest)
+    unsure = offers.where(~sure)
+    offers = _with_offer(offers, unsure, matcher, "course_location", "location", lowest)
 
     def accepted(threshold: int) -> list[Column]:
         return [
@@ -150,7 +151,10 @@ def block_sizes(rows: DataFrame, roster: DataFrame) -> DataFrame:
         rows.select(blocks(tiers), "csv_fullname")
         .where("block_key IS NOT NULL")
         .groupBy("tier", "block_key")
-        .agg(F.count("*").alias("records"), F.count_distinct("csv_fullname").alias("distinct_names"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("csv_fullname").alias("distinct_names"),
+        )
     )
     known = (
         roster.select(blocks({tier: ROSTER_COUNTERPARTS[c] for tier, c in tiers.items()}))

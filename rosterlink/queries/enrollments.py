@@ -30,7 +30,7 @@ def grade_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the student numbers, birthdates and locations that are common enough to distort links."""
+    """Find the student numbers, birthdates and locations common enough to distort links."""
     return estimates.frequent_keys(District(spark, data_dir).rows)
 
 

@@ -45,7 +45,7 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store for each enrollment file whether it can be loaded, and if not, why. No file is moved."""
+    """Store for each enrollment file whether it can be loaded, and if not, why. Files stay put."""
     verdicts = District(spark, data_dir).enrollment_files.verdicts
     status = verdicts.select("file_path", "usable", "reason", "missing_fields")
     return store(status, output_dir or new_work_folder(spark, "file-status"))

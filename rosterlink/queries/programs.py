@@ -67,7 +67,7 @@ def student_program_lookup(
 
 
 def program_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the students whose records have clashing numbers, impossible dates or stay open twice."""
+    """Find students whose records have clashing numbers or impossible dates, or are open twice."""
     district = District(spark, data_dir)
     return programs.integrity_problems(district.table("pgm"), district.table("stu"))
 

@@ -54,7 +54,7 @@ def participation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_students(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per file, and estimate from those the students per file, month and all."""
+    """Estimate the linked students per file, per month and overall, from stored sketches."""
     sketches = estimates.student_sketches(District(spark, data_dir).matches)
     stored = store(sketches, output_dir or new_work_folder(spark, "sketches"))
     return estimates.distinct_students(stored)

@@ -14,7 +14,8 @@ cells AS (
 date_parts AS (
     SELECT text, regexp_extract(
         text,
-        '^(?:(\d{4})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/(\d{4}|\d\d))(?:[ T](\d\d?):(\d\d)(?::(\d\d))?)?$',
+        '^(?:(\d{4})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/(\d{4}|\d\d))'
+            || '(?:[ T](\d\d?):(\d\d)(?::(\d\d))?)?$',
         ['y1', 'm1', 'd1', 'm2', 'd2', 'y2', 'h', 'mi', 's']) AS p
     FROM (SELECT birthdate AS text FROM cells UNION SELECT start_date FROM cells)
 ),

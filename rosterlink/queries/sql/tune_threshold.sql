@@ -6,7 +6,8 @@ rated AS (
         count(*) FILTER (score > threshold AND is_match) AS true_positives,
         count(*) FILTER (score > threshold AND NOT is_match) AS false_positives,
         count(*) FILTER (score <= threshold AND is_match) AS false_negatives,
-        2 * true_positives / greatest(1, 2 * true_positives + false_positives + false_negatives) AS f1
+        2 * true_positives
+            / greatest(1, 2 * true_positives + false_positives + false_negatives) AS f1
     FROM range(100) t (threshold) LEFT JOIN reviews ON true
     GROUP BY threshold
 )

@@ -8,7 +8,8 @@ WITH screened AS (
 )
 SELECT source_file, row_no, id, CASE
     WHEN obstacle IS NOT NULL THEN obstacle
-    WHEN row_number() OVER (PARTITION BY id, obstacle ORDER BY source_file, row_no) = 1 THEN 'insert'
+    WHEN row_number() OVER (PARTITION BY id, obstacle ORDER BY source_file, row_no) = 1
+        THEN 'insert'
     ELSE 'repeat'
 END AS outcome
 FROM screened

@@ -40,3 +40,22 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, which must have all columns of the schema."""
         rows.to(StructType.fromDDL(self.schema)).write.mode("append").parquet(self.path)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """An `AppendTable` that exists in the session's catalog, in any format."""
+
+    spark: SparkSession
+    name: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        """The declared columns of the rows stored now."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).to(StructType.fromDDL(self.schema))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Columns of the table beyond the schema get their default values."""
+        insert = "INSERT INTO IDENTIFIER(:name) BY NAME SELECT * FROM {rows}"
+        rows.sparkSession.sql(insert, {"name": self.name}, rows=rows)

@@ -19,6 +19,8 @@ from rosterlink.storage import exists
 
 ROWS_PER_PART = 1_000_000
 
+_MAX_NAME_BYTES = 255 - len("export=")
+
 # Spark's reader turns one text into null, by default the empty one. No cell holds this one.
 _NO_SUCH_TEXT = "\0null\0"
 
@@ -84,6 +86,13 @@ def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
+def _fit_for_a_folder(name: Column) -> Column:
+    """Shorten a name that, once Spark has escaped it, could be too long for a file system."""
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{ASCII}&&[^\w. -]]"))
+    short_name = F.concat_ws("-", F.substring(name, 1, 40), F.sha2(name, 256))
+    return F.when(escaped_bytes > _MAX_NAME_BYTES, short_name).otherwise(name)
+
+
 def _as_texts(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'string(`{column}`)' for column in columns)})")
 
@@ -106,7 +115,7 @@ def _arrange(
     parts = rows.select("source_file", "task").union(headers.select("source_file", task)).distinct()
     lines = rows.unionByName(lookup(parts, headers, "source_file"))
     return (
-        lines.withColumn("export", name)
+        lines.withColumn("export", _fit_for_a_folder(name))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("export", "row_no")
         .selectExpr("export", *output)

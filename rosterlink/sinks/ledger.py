@@ -31,9 +31,9 @@ class Ledger:
         problem = F.raise_error(f"The ledger at {self.lines.path} has rows without a file_path.")
         line = F.coalesce("file_path", problem)
         # A line may have been padded by hand, but a file's own name may begin with a space too.
-        paths = self.lines.read().select(F.explode(F.array(line, trim_space(line))).alias("file_path"))
-        marked = files.join(paths.distinct().withColumn("ledgered", F.lit(True)), "file_path", "left")
-        return marked.fillna(False, "ledgered")
+        path = F.explode(F.array(line, trim_space(line))).alias("file_path")
+        paths = self.lines.read().select(path, F.lit(True).alias("ledgered")).distinct()
+        return files.join(paths, "file_path", "left").fillna(False, "ledgered")
 
     def record(self, files: DataFrame) -> None:
         """Enter files that are not in the ledger yet."""

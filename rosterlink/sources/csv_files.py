@@ -37,7 +37,7 @@ class CsvFiles:
     """A set of CSV files, validated on construction and read on demand.
 
     The first pass only outlines the files, so that a bad one is left out whole before any of its
-    records is read. The number of Spark jobs does not depend on how many files or layouts there are.
+    records is read. The number of Spark jobs does not grow with that of files or layouts.
 
     `verdicts` has a row for each `file_path`, with its `header`, the `fields` found in it, its
     number of data `records`, and the `reason` why it is not `usable`: `unreadable`, `empty`,

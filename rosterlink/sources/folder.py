@@ -6,11 +6,11 @@ which have to be reported too, and they read a CSV file with quoted line breaks
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,16 +26,16 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A folder that does not exist is empty.
     """
-    folder_uri = full_uri(spark, folder)
+    folder_uri = re.sub("^s3[an]:", "s3:", full_uri(spark, folder))
     file_system, path = FileSystem.from_uri(folder_uri)
-    entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
-    files = [entry for entry in entries if entry.is_file]
-    listing = {
-        "file_path": pa.array([file.base_name for file in files], pa.string()),
-        "uri": pa.array([f"{folder_uri}/{quote(file.base_name)}" for file in files], pa.string()),
-        "byte_count": pa.array([file.size for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    files = [
+        (entry.base_name, f"{folder_uri}/{quote(entry.base_name)}", entry.size)
+        for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))
+        if entry.is_file
+    ]
+    # From plain rows, Spark makes no guess at the size. Otherwise it would take the records of a
+    # few huge files to be as small as their listing, and broadcast them.
+    return spark.createDataFrame(files, "file_path STRING, uri STRING, byte_count BIGINT")
 
 
 def cut_into_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:
@@ -69,28 +69,36 @@ def _cut_large_files(files: DataFrame, piece_bytes: int) -> DataFrame:
         scout_ranges, from_arrow_schema(SCOUT_SCHEMA)
     )
 
-    # A range either ends the same way however it begins, or passes the state on, possibly flipped.
     in_file = Window.partitionBy("file_path").orderBy("line_start")
     whole_file = Window.partitionBy("file_path")
-    flips = F.count_if("opens_quotes").over(in_file)
-    resets = F.col("opens_quotes") == F.col("stays_in_quotes")
-    flips_before_reset = F.when(resets, F.col("flips") - F.col("opens_quotes").cast("int"))
-    flips_since_reset = F.col("flips") - F.coalesce(F.max(flips_before_reset).over(in_file), F.lit(0))
     begins_in_quotes = F.lag("ends_in_quotes").over(in_file)
+    start = F.when(begins_in_quotes, F.col("start_after_quotes")).otherwise(F.col("line_start"))
     other_than_utf8 = F.max(F.nullif("encoding", F.lit("utf-8"))).over(whole_file)
+    starts = _with_quote_state(reports, in_file).select(
+        "file_path",
+        "line_start",
+        start.alias("start"),
+        F.coalesce(other_than_utf8, "encoding").alias("encoding"),
+        F.bool_or("unreadable").over(whole_file).alias("unreadable"),
+    )
+    # If any range could not be read, the file's pieces get no end, and so cannot be read either.
+    end = F.when(~F.col("unreadable"), F.coalesce("next_start", "byte_count"))
     return (
-        reports.withColumn("flips", flips)
-        .withColumn("ends_in_quotes", flips_since_reset % 2 == 1)
-        .withColumns(
-            {
-                "start": F.when(begins_in_quotes, F.col("start_after_quotes")).otherwise(
-                    F.col("line_start")
-                ),
-                "encoding": F.coalesce(other_than_utf8, "encoding"),
-            }
-        )
-        .where("start IS NOT NULL")
-        .withColumn("end", F.lead("start").over(in_file))
+        starts.where("start IS NOT NULL")
+        .withColumn("next_start", F.lead("start").over(in_file))
+        .where("NOT start <=> next_start")
         .join(files, "file_path")
-        .selectExpr(*_FILE_COLUMNS, "start", "coalesce(end, byte_count) AS end", "encoding")
+        .select(*_FILE_COLUMNS, "start", end.alias("end"), "encoding")
     )
+
+
+def _with_quote_state(reports: DataFrame, in_file: WindowSpec) -> DataFrame:
+    """Add `ends_in_quotes`.
+
+    A range either resets the state, by ending the same way however it begins, or passes the state
+    on, flipped if it opens quotes. So the state is the parity of the flips since the last reset.
+    """
+    flips_before_reset = F.expr("if(opens_quotes = stays_in_quotes, flips - int(opens_quotes), 0)")
+    flips_since_reset = F.col("flips") - F.max(flips_before_reset).over(in_file)
+    counted = reports.withColumn("flips", F.count_if("opens_quotes").over(in_file))
+    return counted.withColumn("ends_in_quotes", flips_since_reset % 2 == 1)

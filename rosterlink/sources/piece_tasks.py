@@ -9,8 +9,10 @@ import codecs
 import csv
 import io
 import sys
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain, islice
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,7 @@ SCOUT_SCHEMA = pa.schema(
         "opens_quotes": pa.bool_(),
         "stays_in_quotes": pa.bool_(),
         "start_after_quotes": pa.int64(),
+        "unreadable": pa.bool_(),
     }
 )
 
@@ -53,6 +56,15 @@ _CODE_UNITS = {"utf-16le": np.dtype("<u2"), "utf-16be": np.dtype(">u2")}
 _RECORDS_PER_ROW = 2_000
 _SEARCH_BYTES = 65_536
 
+# Only a runaway record, such as one after a stray quote, makes a piece longer than this.
+_MAX_PIECE_BYTES = 2**30
+
+_file_systems = {}
+
+
+class UnreadableFile(Exception):
+    """A file is gone, off limits or beyond cutting. Passing faults are left to Spark's retries."""
+
 
 def sniff_encoding(content: bytes, fallback: str) -> str:
     """The encoding of a whole file: by its mark, else UTF-8 if it is valid, else the fallback."""
@@ -100,7 +112,7 @@ def scout_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _outline(piece: dict) -> dict:
     try:
         text, unreadable = _text_of(piece), False
-    except (FileNotFoundError, PermissionError):
+    except UnreadableFile:
         text, unreadable = "", True
     first_record, records, widest = None, 0, 0
     for cells in _lines_as_cells(io.StringIO(text, newline="")):
@@ -113,18 +125,26 @@ def _outline(piece: dict) -> dict:
 
 
 def _scout(span: dict) -> dict | None:
-    """Read the lines that start in a range both ways: beginning outside and inside of quotes."""
-    with _open(span["uri"]) as file:
-        marked = _marked_encoding(file.read_at(3, 0))
-        unit = _CODE_UNITS.get(marked, np.dtype("u1"))
-        start = len(BYTE_ORDER_MARKS.get(marked, b""))
-        if span["start"]:
-            start = _after_line_break(file, unit, span["start"], span["end"])
-        if start is None:
-            return None
-        end = _after_line_break(file, unit, span["end"], file.size()) or file.size()
-        content = file.read_at(end - start, start)
-
+    report = {"file_path": span["file_path"], "line_start": span["start"], "unreadable": False}
+    try:
+        with _open(span["uri"]) as file:
+            marked = _marked_encoding(file.read_at(3, 0))
+            unit = _CODE_UNITS.get(marked, np.dtype("u1"))
+            start = len(BYTE_ORDER_MARKS.get(marked, b""))
+            if span["start"]:
+                start = _after_line_break(file, unit, span["start"], span["end"])
+            if start is None:
+                return None
+            end = _after_line_break(file, unit, span["end"], file.size()) or file.size()
+            content = _read(file, start, end)
+    except UnreadableFile:
+        return report | {"unreadable": True}
+    encoding = marked or _unmarked_encoding(content, span["fallback"])
+    return report | {"line_start": start, "encoding": encoding} | _quoting(content, start, unit)
+
+
+def _quoting(content: bytes, start: int, unit: np.dtype) -> dict:
+    """Read whole lines both ways: as if they began outside of quotes, and inside."""
     text = _one_character_per_unit(content, unit)
     continued = io.StringIO('"' + text, newline="")
     records_if_quoted = _lines_as_cells(continued)
@@ -132,9 +152,6 @@ def _scout(span: dict) -> dict | None:
     resumed_at = start + (continued.tell() - 1) * unit.itemsize
     last_if_quoted = _last(records_if_quoted)
     return {
-        "file_path": span["file_path"],
-        "line_start": start,
-        "encoding": marked or _unmarked_encoding(content, span["fallback"]),
         "opens_quotes": _last(_lines_as_cells(io.StringIO(text, newline=""))) != [],
         "stays_in_quotes": last_if_quoted != [],
         "start_after_quotes": None if last_if_quoted is None else resumed_at,
@@ -147,11 +164,8 @@ def _lines_as_cells(lines: io.StringIO) -> Iterator[list[str]]:
     return csv.reader(chain(lines, [""]))
 
 
-def _last(items: Iterator):
-    item = None
-    for item in items:
-        pass
-    return item
+def _last(records: Iterator[list[str]]) -> list[str] | None:
+    return next(iter(deque(records, maxlen=1)), None)
 
 
 def _after_line_break(file: pa.NativeFile, unit: np.dtype, start: int, end: int) -> int | None:
@@ -170,15 +184,27 @@ def _one_character_per_unit(content: bytes, unit: np.dtype) -> str:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
+    folder, name = uri.rsplit("/", 1)
+    if folder not in _file_systems:
+        _file_systems[folder] = FileSystem.from_uri(folder)
+    file_system, path = _file_systems[folder]
+    try:
+        return file_system.open_input_file(f"{path}/{unquote(name)}")
+    except (FileNotFoundError, PermissionError) as error:
+        raise UnreadableFile(uri) from error
+
+
+def _read(file: pa.NativeFile, start: int, end: int | None) -> bytes:
+    if end is None or end - start > _MAX_PIECE_BYTES:
+        raise UnreadableFile(f"No end of a record was found after byte {start}")
+    return file.read_at(end - start, start)
 
 
 def _text_of(piece: dict) -> str:
     content = piece.get("content")
     if content is None:
         with _open(piece["uri"]) as file:
-            content = file.read_at(piece["end"] - piece["start"], piece["start"])
+            content = _read(file, piece["start"], piece["end"])
     encoding = piece.get("encoding")
     if encoding is None:
         encoding = sniff_encoding(content, piece["fallback"])

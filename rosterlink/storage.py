@@ -26,7 +26,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in sorted order, that a glob pattern finds; None if there is none."""
+    """The name of the last file, in sorted order, that a glob pattern finds, if any."""
     file_system, location = _locate(spark, pattern)
     found = file_system.globStatus(location)
     return found[-1].getPath().getName() if found else None

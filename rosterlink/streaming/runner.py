@@ -32,5 +32,5 @@ class StreamRun:
         handle: Callable[[DataFrame, int], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start calling `handle` with each batch and its id. After a failure a batch comes again."""
+        """Start calling `handle` with each batch and its id. A batch that failed comes again."""
         return self.writer(stream, output_mode).foreachBatch(handle).start()

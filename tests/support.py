@@ -37,7 +37,9 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def enrollment_rows(spark: SparkSession, fields: str, cells: list[tuple], file="a.csv") -> DataFrame:
+def enrollment_rows(
+    spark: SparkSession, fields: str, cells: list[tuple], file: str = "a.csv"
+) -> DataFrame:
     """The raw rows of one file, numbered from 1, with the cells of the space-separated `fields`."""
     origin = {"source_file": file, "received_at": datetime(2025, 9, 1)}
     rows = [

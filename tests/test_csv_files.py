@@ -47,6 +47,12 @@ def test_a_mixed_folder_is_read_into_one_table(spark, data_dir, usable, tmp_path
     assert bag(records) == bag(row for file in usable for row in file.rows())
 
 
+def test_records_are_not_taken_to_be_as_small_as_their_listing(spark, tmp_path):
+    (tmp_path / "enrollment.csv").write_text(f"{HEADER}\nAnn,Lee")
+    plan = read_folder(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan()
+    assert int(str(plan.stats().sizeInBytes())) > 2**40
+
+
 def test_a_missing_folder_is_empty(spark, tmp_path):
     assert read_folder(spark, f"{tmp_path}/absent").isEmpty()
 
@@ -77,12 +83,14 @@ def test_the_fallback_encoding_can_be_chosen(spark, tmp_path):
     assert records.first().first_name == "Анна"
 
 
-def test_a_file_that_vanishes_is_reported_and_stops_no_other(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [16, 10_000])
+def test_a_file_that_vanishes_is_reported_and_stops_no_other(spark, tmp_path, piece_bytes):
     for name in ("kept.csv", "vanished.csv"):
         (tmp_path / name).write_text(f"{HEADER}\nAnn,Lee")
     listing = list_folder(spark, str(tmp_path))
     (tmp_path / "vanished.csv").unlink()
-    verdicts = CsvFiles.from_listing(listing).verdicts.select("file_path", "reason")
+    files = CsvFiles.from_listing(listing, ReadOptions(piece_bytes=piece_bytes))
+    verdicts = files.verdicts.select("file_path", "reason")
     assert bag(verdicts) == bag([("kept.csv", None), ("vanished.csv", "unreadable")])
 
 

@@ -14,7 +14,9 @@ def test_distinct_students_are_exact_while_they_are_few(spark, data_dir):
 
 def test_merged_sketches_count_a_student_once(spark):
     matches = spark.range(300_000).selectExpr(
-        "string(id % 7) AS source_file", "timestamp_ntz'2026-01-05' received_at", "id % 100000 AS id"
+        "string(id % 7) AS source_file",
+        "timestamp_ntz'2026-01-05' AS received_at",
+        "id % 100000 AS id",
     )
     overall = distinct_students(student_sketches(matches)).where("scope = 'all'").first()
     assert overall.linked_rows == 300_000

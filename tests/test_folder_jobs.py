@@ -58,7 +58,7 @@ def test_a_sweep_that_stops_before_the_ledger_is_finished_by_the_next(
     last_run = dict(loader.run(inbox).select("file_path", "status").collect())
     assert last_run == {file.path: "failed" if file.reason else "skipped" for file in files}
 
-    assert bag(loader.status.read()) == bag(expected_status(files, records_dir))
+    assert bag(loader.read_status()) == bag(expected_status(files, records_dir))
     assert bag(loader.ledger.lines.read()) == bag((f.path,) for f in files if not f.reason)
     gained = pgm.read().exceptAll(district.table("pgm")).drop("dts")
     assert_equals_sql(gained, "new_program_records", records_dir)
@@ -78,6 +78,7 @@ def test_a_sweep_that_stops_before_the_ledger_is_finished_by_the_next(
 
 def test_a_missing_folder_loads_nothing(loader, tmp_path):
     assert loader.run(f"{tmp_path}/absent").isEmpty()
+    assert loader.read_status().isEmpty()
 
 
 @pytest.mark.parametrize("damage", ["not parquet", "wrong column"])
@@ -137,7 +138,7 @@ def test_streamed_files_are_loaded_once_and_failures_can_be_retried(
 
     files = [file for file in parsed_files(data_dir) if file.for_loader]
     expected = list(expected_status(files, with_records_of(files, data_dir, tmp_path / "expected")))
-    status = loader.status.read().collect()
+    status = loader.read_status().collect()
     assert bag(row[:6] for row in status) == bag(row[:6] for row in expected)
     inserted = sum(row[6] or 0 for row in expected)
     assert sum(row.inserted_rows or 0 for row in status) == inserted

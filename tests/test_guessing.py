@@ -30,7 +30,9 @@ SAMPLES = {
 
 
 def test_every_sample_decodes_to_its_text_under_the_guessed_charset(spark):
-    cases = [(f"{HEADER}\n{text}", name) for text, names in SAMPLES.items() for name in names.split()]
+    cases = [
+        (f"{HEADER}\n{text}", name) for text, names in SAMPLES.items() for name in names.split()
+    ]
     contents = [(str(n), text.encode(charset)) for n, (text, charset) in enumerate(cases)]
     guesses = guess_charsets(spark.createDataFrame(contents, ["file_path", "file_bytes"])).collect()
     assert len(guesses) == len(cases)
@@ -45,7 +47,7 @@ def test_every_sample_decodes_to_its_text_under_the_guessed_charset(spark):
 
 def test_guesses_agree_with_the_known_encodings_of_the_generated_files(spark):
     data_dir = sample_dir("sf0.1")
-    guesses = dict(files.guess_any_charset(spark, data_dir).select("file_path", "charset").collect())
+    guesses = dict(row[:2] for row in files.guess_any_charset(spark, data_dir).collect())
 
     def known_charset(file):
         if file.text.startswith("PK\3\4"):
@@ -84,7 +86,8 @@ def test_free_form_dates(spark):
     expected |= dict.fromkeys(["next week", "30 Feb 2015", "7 Marzipan 2015", "3/7", "N/A", None])
     expected |= dict.fromkeys(["00/00/0000", "1/1/0000", "2015", "3/7/2015 25:00"])
     read = dates_by_convention(enrollment_rows(spark, "start_date", [(c,) for c in expected]))
-    assert dict(zip(expected, (row.start_ts for row in read.orderBy("row_no").collect()))) == expected
+    starts = [row.start_ts for row in read.orderBy("row_no").collect()]
+    assert dict(zip(expected, starts)) == expected
 
 
 def test_month_first_files_keep_the_dates_of_the_usual_parser(spark):

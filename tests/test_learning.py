@@ -25,7 +25,8 @@ def test_the_classifier_ranks_held_out_reviews_well(spark, larger):
     reviews = larger.table("link_reviews")
     predictions = learning.learn_link_classifier(spark, larger.data_dir)
     on_roster = reviews.join(larger.roster, F.expr("student_id = id"), "left_semi")
-    assert bag(predictions.select("review_id")) == bag(on_roster.where(is_held_out()).select("review_id"))
+    held_out = on_roster.where(is_held_out())
+    assert bag(predictions.select("review_id")) == bag(held_out.select("review_id"))
     judged = predictions.join(reviews.where("is_match IS NOT NULL"), "review_id")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability")
     assert area.evaluate(judged.withColumn("label", F.col("is_match").cast("double"))) >= 0.9
@@ -46,8 +47,9 @@ def test_learned_links_equal_weighing_every_candidate(district):
     candidates = rows.join(matcher.students, related).selectExpr(
         "struct(source_file, row_no) AS review_id", *ROW_KEY, "id AS student_id", "true AS is_match"
     )
+    weighed = model.predict(review_evidence(candidates, rows, matcher))
     best = {}
-    for pair in model.predict(review_evidence(candidates, rows, matcher)).where("predicted").collect():
+    for pair in weighed.where("predicted").collect():
         offer = (pair.probability, -pair.student_id)
         best[pair.review_id] = max(offer, best.get(pair.review_id, offer))
     links = model.link(rows, matcher).where("id IS NOT NULL").select(*ROW_KEY, "probability", "id")
@@ -58,7 +60,7 @@ def test_match_weights_equal_a_fit_to_the_enumerated_pairs(spark, data_dir):
     patterns = {row[:4]: row[4] for row in sql_rows("agreement_patterns", data_dir)}
 
     def chance(pattern, rates):
-        return prod(r if agrees else 1 - r for agrees, r in zip(pattern, rates) if agrees is not None)
+        return prod({True: r, False: 1 - r, None: 1}[agrees] for agrees, r in zip(pattern, rates))
 
     def rates(weights):
         agreeing = [sum(w for p, w in weights.items() if p[field]) for field in range(4)]
@@ -82,7 +84,8 @@ def test_match_weights_equal_a_fit_to_the_enumerated_pairs(spark, data_dir):
 
 def test_nicknames(spark, larger):
     seen, bearers = defaultdict(set), defaultdict(set)
-    for row in larger.rows.join(larger.roster, F.expr("school_id = id AND birthdate = bd")).collect():
+    identified = larger.rows.join(larger.roster, F.expr("school_id = id AND birthdate = bd"))
+    for row in identified.collect():
         formal, variant = (" ".join(sorted(brute_force.words(n))) for n in (row.fn, row.first_name))
         if formal and variant and row.first_name not in MISSING_MARKERS:
             seen[formal, variant].add(row.id)

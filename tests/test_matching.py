@@ -111,7 +111,7 @@ def test_threshold_and_ready_roster_are_parameters(spark, data_dir, roster):
     assert set(matches.select("match_type", "id").collect()) == {(BY_NUMBER, 6), (NO_MATCH, None)}
 
 
-def test_write_back_adds_each_student_once_however_often_it_runs(spark, rows, roster, pgm, tmp_path):
+def test_repeated_write_backs_add_each_student_once(spark, rows, roster, pgm, tmp_path):
     for _ in range(2):
         enroll_rows(rows, Matcher(roster), pgm, str(tmp_path))
         assert gained(pgm) == bag(NEW_RECORDS)

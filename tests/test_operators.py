@@ -38,7 +38,8 @@ def test_components_without_edges(spark):
 @pytest.mark.parametrize("lot_count", [50, 20])
 def test_assignment_equals_going_through_the_pairs_in_order(spark, lot_count):
     rng = random.Random(5)
-    wishes = {(f"c{rng.randrange(60)}", rng.randrange(lot_count)) for _ in range(3 * lot_count + 10)}
+    draws = range(3 * lot_count + 10)
+    wishes = {(f"c{rng.randrange(60)}", rng.randrange(lot_count)) for _ in draws}
     bids = [(*wish, rng.choice([90.0, 95.0])) for wish in sorted(wishes)]
     items = [(item, item % lot_count) for item in range(50)]
     # A crowd of equal bidders for one large lot must not take a pass each.
@@ -68,8 +69,9 @@ def test_versions_of_a_hot_key_are_joined_up_across_slices(spark, settings):
 
 def test_positions_run_across_slices(spark, settings):
     settings(MANY_SLICES)
-    numbered = with_position(spark.range(500).repartition(5), [F.desc("id")])
-    assert bag(numbered) == bag((499 - n, n + 1) for n in range(500))
+    rows = spark.range(500).repartition(5).withColumn("hot", F.col("id") >= 3)
+    numbered = with_position(rows, ["hot"], [F.desc("id")]).drop("hot")
+    assert bag(numbered) == bag((n, (500 if n >= 3 else 3) - n) for n in range(500))
 
 
 def test_tiled_join_spreads_a_hot_key_and_loses_no_pair(spark):
@@ -91,7 +93,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS key", "xxhash64(id) x")
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) key", "xxhash64(id) x")
     assert "skew=true" in physical_plan(lookup(rows, rows.groupBy("key").count(), "key"))
 
 

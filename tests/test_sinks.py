@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.sinks.append_table import CatalogTable
 from rosterlink.sinks.csv_exports import read_exports, write_exports, write_exports_with_cells
 from rosterlink.sinks.keyed_table import KeyedTable
 from tests.support import bag
@@ -76,3 +77,18 @@ def test_an_export_is_replaced_even_by_nothing_and_others_are_left_alone(spark,
     write_exports(rows, rows.select("source_file"), str(tmp_path), name)
     write_exports(rows.limit(0), rows.where("source_file = 'a'"), str(tmp_path), name)
     assert read_exports(spark, str(tmp_path), ROWS).collect() == [("b", 1, "kept", "b")]
+
+
+def test_sources_with_very_long_names_stay_apart(spark, tmp_path):
+    values = [("é:" * 100 + ending, 1, ending) for ending in "ab"]
+    rows = spark.createDataFrame(values, ROWS)
+    write_exports(rows, rows.select("source_file"), str(tmp_path), F.col("source_file"))
+    assert bag(read_exports(spark, str(tmp_path), ROWS).drop("export")) == bag(values)
+
+
+def test_a_catalog_table_is_read_and_appended_to_by_column_name(spark, counts):
+    spark.sql("CREATE TABLE tallies (N INT, KEY STRING, note STRING) USING parquet")
+    table = CatalogTable(spark, "tallies", "key STRING, n BIGINT")
+    for n in (1, 2):
+        table.append(counts(("a", n)))
+    assert bag(table.read()) == bag([("a", 1), ("a", 2)])

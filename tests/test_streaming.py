@@ -12,7 +12,14 @@ from rosterlink.sources.schemas import ENROLLMENT_CELLS, SCHEMAS
 from rosterlink.sources.tables import read_table_stream
 from rosterlink.streaming import deduplication, linking, upserts
 from rosterlink.streaming.runner import StreamRun
-from tests.support import MATCH_COLUMNS, arrow_table, assert_equals_sql, bag, sql_rows
+from tests.support import (
+    MATCH_COLUMNS,
+    arrow_table,
+    assert_equals_sql,
+    bag,
+    physical_plan,
+    sql_rows,
+)
 
 
 class ReplayingRun(StreamRun):
@@ -41,10 +48,21 @@ def run_over(spark, data_dir, tmp_path):
     return run
 
 
+def test_batches_run_adaptively_so_that_hot_keys_get_split(run_over):
+    plans = []
+
+    def note_plan(batch, _):
+        plans.append(physical_plan(batch.distinct()))
+
+    run_over("loc", lambda loc, run: run.each_batch(loc, note_plan))
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_matching(spark, run_over, district, data_dir, tmp_path):
     sink = f"{tmp_path}/sink"
     run_over(
-        "enrollment_rows", lambda rows, run: linking.start_matching(rows, district.matcher, sink, run)
+        "enrollment_rows",
+        lambda rows, run: linking.start_matching(rows, district.matcher, sink, run),
     )
     assert_equals_sql(spark.read.parquet(sink).select(MATCH_COLUMNS), "match_enrollments", data_dir)
 
@@ -100,7 +118,9 @@ def test_daily_rates(spark, run_over, district, data_dir, tmp_path):
 
 def test_deduplication(spark, run_over, district, tmp_path):
     sink = f"{tmp_path}/sink"
-    run_over("enrollment_rows", lambda rows, run: deduplication.start_deduplicating(rows, sink, run))
+    run_over(
+        "enrollment_rows", lambda rows, run: deduplication.start_deduplicating(rows, sink, run)
+    )
     passed, rows = spark.read.parquet(sink), district.table("enrollment_rows")
     assert bag(passed.select(*ENROLLMENT_CELLS)) == bag(rows.select(*ENROLLMENT_CELLS).distinct())
     assert passed.subtract(rows.select(passed.columns)).isEmpty()
@@ -109,14 +129,17 @@ def test_deduplication(spark, run_over, district, tmp_path):
 def test_file_triggers(spark, run_over, data_dir, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/triggers", ["file_path"])
     run_over(
-        "folder_events", lambda events, run: deduplication.start_tracking_triggers(events, table, run)
+        "folder_events",
+        lambda events, run: deduplication.start_tracking_triggers(events, table, run),
     )
     assert_equals_sql(table.read(), "file_triggers", data_dir)
 
 
 def test_current_enrollments(spark, run_over, district, data_dir, tmp_path):
     current = CurrentEnrollments(spark, f"{tmp_path}/enrollments")
-    run_over("enrollment_rows", lambda rows, run: upserts.start_enrollment_upserts(rows, current, run))
+    run_over(
+        "enrollment_rows", lambda rows, run: upserts.start_enrollment_upserts(rows, current, run)
+    )
     assert_equals_sql(current.read(), "merge_snapshot_deltas", data_dir)
     keyless = district.table("enrollment_rows").where(~has_enrollment_key())
     assert bag(current.keyless.read()) == bag(keyless)
