@@ -13,6 +13,10 @@ from rosterlink.session import materialize, task_count
 # A many-to-many join is cut into tiles of about this many rows on either side.
 TILE_ROWS = 2_000
 
+# A key with more rows than this is hot. It gets several lanes per task, so that they hash evenly.
+HOT_ROWS = 25_000
+_LANES_PER_TASK = 16
+
 # A counted list of keys is broadcast up to this length and shuffled beyond it.
 MAX_BROADCAST_KEYS = 20_000
 
@@ -20,7 +24,7 @@ MAX_BROADCAST_KEYS = 20_000
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Add to `rows` the columns of `table`, which has at most one row for each key.
+    """Add to `rows` the columns of `table`, which has one row, or a few, for each key.
 
     Null is a key like any other. Comparing with `<=>` also gives `table` a shuffle of its own when
     it has just been grouped by the keys; adaptive execution needs that to split a hot key of
@@ -33,6 +37,40 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    sizes: DataFrame,
+    row_key: Sequence[str],
+    how: str = "left",
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """A `lookup` that salts hot keys itself. `sizes` has the keys and their number of `records`.
+
+    Adaptive execution goes by compressed bytes, and copies of one row compress to almost nothing.
+    So here the rows of a hot key are dealt into lanes by their `row_key`, and what `table` has for
+    that key is copied to each lane.
+    """
+    keys = [column for column in sizes.columns if column != "records"]
+    tasks = f"least(records DIV {hot_rows}, {task_count(rows.sparkSession)})"
+    lanes = f"{tasks} * {_LANES_PER_TASK} AS _lanes"
+    hot = listed_keys(sizes.where(F.col("records") > hot_rows).selectExpr(*keys, lanes))
+    if hot is None:
+        return lookup(rows, table, keys, how)
+    own_lane = F.pmod(F.xxhash64(*row_key), F.coalesce("_lanes", F.lit(1)))
+    every_lane = F.expr("explode(sequence(0L, coalesce(_lanes, 1) - 1))")
+    rows = lookup(rows, hot, keys).withColumn("_lane", own_lane).drop("_lanes")
+    table = lookup(table, hot, keys).withColumn("_lane", every_lane).drop("_lanes")
+    return lookup(rows, table, [*keys, "_lane"], how).drop("_lane")
+
+
+def join_optional_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join on an integer `key` that is often null. Those rows are scattered, not gathered."""
+    stand_in = F.coalesce(key, F.xxhash64(*rows.columns))
+    same_id = (stand_in == F.col("_joined_id")) & F.col(key).isNotNull()
+    return rows.join(table.withColumnRenamed(key, "_joined_id"), same_id, "left").drop("_joined_id")
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

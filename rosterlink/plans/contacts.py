@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.joins import lookup
-from rosterlink.plans.matching import Matcher, identities
+from rosterlink.plans.identities import Identities
+from rosterlink.plans.matching import Matcher
 from rosterlink.session import materialize
 
 
@@ -32,9 +33,8 @@ def exclusive_students(rows: DataFrame, matcher: Matcher) -> DataFrame:
 
     Row-by-row linking sends twins with similar names to the same record; this does not.
     """
-    contacts = identities(
-        rows.where("contact_id IS NOT NULL"), ("contact_id", "csv_fullname", "birthdate")
-    )
+    with_contact = rows.where("contact_id IS NOT NULL")
+    contacts = Identities(with_contact, ["contact_id", "csv_fullname", "birthdate"]).table
     search = matcher.names_by("birthdate")
     # Namesakes with one birthdate are interchangeable. They form a lot, named by its lowest id.
     found = materialize(search.similar(contacts, matcher.threshold).withColumnRenamed("id", "lot"))

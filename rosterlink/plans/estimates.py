@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.operators.joins import lookup, union_all
+from rosterlink.operators.joins import union_all
 from rosterlink.operators.name_join import ANY_SCORE
-from rosterlink.plans.matching import Matcher, identities
+from rosterlink.plans.identities import Identities
+from rosterlink.plans.matching import Matcher
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -46,15 +47,12 @@ def score_quantiles(
     rows: DataFrame, matcher: Matcher, percentiles: Sequence[int] = (5, 10, 25, 50)
 ) -> DataFrame:
     """Per course location, quantiles of the best name score among students of a row's birthdate."""
-    names = identities(rows, ("csv_fullname", "birthdate", "course_location")).where(
-        "course_location IS NOT NULL"
-    )
-    best = matcher.names_by("birthdate").best(names, ANY_SCORE)
-    keys = ["csv_fullname", "birthdate", "course_location"]
-    scores = lookup(names, best, ["birthdate", "name_key"], "inner").select(*keys, "raw_score")
+    names = Identities(rows, ["csv_fullname", "birthdate", "course_location"])
+    located = names.table.where("course_location IS NOT NULL")
+    best = matcher.names_by("birthdate").best(located, ANY_SCORE)
     shares = [percentile / 100 for percentile in percentiles]
     summaries = (
-        lookup(rows.select(keys), scores, keys, "inner")
+        names.to_rows(located.join(best, ["birthdate", "name_key"]), "raw_score")
         .groupBy("course_location")
         .agg(
             F.count("*").alias("records"),

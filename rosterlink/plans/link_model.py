@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, rounded_score, with_raw_score
-from rosterlink.operators.joins import lookup, union_all
+from rosterlink.operators.joins import join_optional_id, lookup, union_all
 from rosterlink.operators.ranking import first_per_key
-from rosterlink.plans.matching import IDENTITY, Matcher, identities
+from rosterlink.plans.identities import IDENTITY, Identities
+from rosterlink.plans.matching import Matcher
 from rosterlink.session import materialize
 from rosterlink.sources.schemas import ROW_KEY
 
@@ -128,7 +129,8 @@ class LinkModel:
         names are then searched only for rows where the model could still prefer one, and only down
         to the lowest score that it would ever accept.
         """
-        asked = materialize(_described(identities(rows, _ROW_COLUMNS), matcher))
+        identities = Identities(rows, _ROW_COLUMNS)
+        asked = materialize(_described(identities.table, matcher))
         obvious = [
             asked.where("number_is_known").withColumn("id", F.col("school_id")),
             _named_candidates(asked, matcher, ("birthdate",), matcher.threshold),
@@ -142,7 +144,8 @@ class LinkModel:
             contested = leaders.where(F.coalesce("probability", F.lit(0)) <= ceiling)
             probes = contested.select(asked.columns)
             candidates.append(_named_candidates(probes, matcher, block, lowest_score - 1))
-        return lookup(rows, self._likeliest(candidates, matcher), _ROW_COLUMNS)
+        links = self._likeliest(candidates, matcher)
+        return identities.to_rows(links, "id", "probability", how="left")
 
     def _likeliest(self, candidates: list[DataFrame], matcher: Matcher) -> DataFrame:
         pairs = self.predict(_with_evidence(union_all(candidates), matcher))
@@ -184,14 +187,15 @@ def _named_candidates(
 def _described(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """Add what the evidence needs to know of a row, whichever student it is paired with."""
     numbers = matcher.students.selectExpr("id AS school_id", "true AS number_is_known")
-    return lookup(rows, numbers, "school_id").withColumn("first_key", name_key(F.col("first_name")))
+    checked = join_optional_id(rows, numbers, "school_id")
+    return checked.withColumn("first_key", name_key(F.col("first_name")))
 
 
 def _with_evidence(pairs: DataFrame, matcher: Matcher) -> DataFrame:
     students = matcher.students.select(
         "id", "bd", "nm", "gr", F.col("name_key").alias("db_key"), name_key(F.col("fn")).alias("fn")
     )
-    scored = with_raw_score(lookup(pairs, students, "id", "inner"), "name_key", "db_key")
+    scored = with_raw_score(pairs.join(students, "id"), "name_key", "db_key")
     # A number that is nobody's is only a typo; one that is another student's speaks against.
     comparisons = {
         "same_first_name": "int(first_key = fn AND fn != '')",

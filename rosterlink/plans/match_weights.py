@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.plans.matching import Matcher, identities
+from rosterlink.plans.identities import IDENTITY, Identities
+from rosterlink.plans.matching import Matcher
 from rosterlink.session import materialize
 
 FIELDS = ("name", "school_id", "location", "grade")
@@ -55,9 +56,9 @@ def match_weights(rows: DataFrame, matcher: Matcher, iterations: int = 25) -> Da
 
 def pattern_counts(rows: DataFrame, matcher: Matcher) -> dict[tuple[int, int], int]:
     """The number of same-birthdate pairs for each mask of known fields and of agreeing fields."""
-    provider = identities(
-        rows, ("csv_fullname", "birthdate", "school_id", "course_location", "csv_gr")
-    ).toDF("name", "birthdate", "school_id", "location", "grade", "records", "name_key")
+    provider = Identities(rows, [*IDENTITY, "csv_gr"]).table.toDF(
+        "name", "birthdate", "school_id", "location", "grade", "records", "name_key"
+    )
     district = matcher.students.select(
         "fullname", "bd", "id", "nm", "gr", F.lit(1).cast("bigint"), "name_key"
     ).toDF(*provider.columns)

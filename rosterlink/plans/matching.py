@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
-from rosterlink.operators.joins import lookup
+from rosterlink.operators.joins import join_optional_id, lookup
 from rosterlink.operators.name_join import NameJoin
+from rosterlink.plans.identities import Identities
 from rosterlink.session import materialize
 
 # The values of `match_type`, in the order in which the tiers are tried.
@@ -17,9 +18,6 @@ BY_LOCATION = "Fuzzy Name + Location"
 NO_MATCH = "No Match"
 MATCH_TYPES = (BY_BIRTHDATE, BY_NUMBER, BY_LOCATION, NO_MATCH)
 
-# All that linking looks at. Rows that agree in these columns are one identity, linked only once.
-IDENTITY = ("csv_fullname", "birthdate", "school_id", "course_location")
-
 # The roster's counterpart of each column by which an enrollment row finds students.
 ROSTER_COUNTERPARTS = {"birthdate": "bd", "school_id": "id", "course_location": "nm"}
 
@@ -42,20 +40,18 @@ class Matcher:
         """Every row with its `match_type`, `score`, `notes` and the linked student's columns.
 
         The first tier that succeeds decides, and the student's columns are null if none does.
-        A column of `rows` that has the name of an added one gets the prefix `csv_`.
+        Rows are told apart by `source_file` and `row_no`. A column of `rows` that has the name of
+        an added one gets the prefix `csv_`.
         """
         students = self.students.drop("name_key").withColumnsRenamed(_MATCHED_NAMES)
+        identities = Identities(rows)
+        links = join_optional_id(self.link(identities.table), students, "id")
+        noted = links.withColumn("notes", match_notes(self.threshold))
         added = ["match_type", "score", "notes", *students.columns]
-        links = (
-            self.link(identities(rows))
-            .join(students, "id", "left")
-            .withColumn("notes", match_notes(self.threshold))
-        )
-        clashes = {column: f"csv_{column}" for column in rows.columns if column.lower() in added}
-        return lookup(rows.withColumnsRenamed(clashes), links.select(*IDENTITY, *added), IDENTITY)
+        return identities.to_rows(noted, *added, how="left")
 
     def link(self, identities: DataFrame) -> DataFrame:
-        """Add `match_type`, `id`, `raw_score` and `score` to the result of `identities`."""
+        """Add `match_type`, `id`, `raw_score` and `score` to the table of some `Identities`."""
         born = lookup(identities, self.best(identities, "birthdate"), ["birthdate", "name_key"])
         two_tiers = materialize(
             self.with_numbered_student(born).select(
@@ -86,20 +82,14 @@ class Matcher:
 
     def with_numbered_student(self, probes: DataFrame) -> DataFrame:
         """Add `number_id`, the student whose id is `school_id`, and their name's `number_score`."""
-        numbered = self.students.selectExpr("id AS number_id", "name_key AS _number_key")
-        joined = probes.join(numbered, F.expr("school_id = number_id"), "left")
+        numbered = self.students.selectExpr("id school_id", "id number_id", "name_key _number_key")
+        joined = join_optional_id(probes, numbered, "school_id")
         scored = with_raw_score(
             joined.fillna("", "_number_key"), "name_key", "_number_key", "number_score"
         )
         return scored.drop("_number_key")
 
 
-def identities(rows: DataFrame, columns: tuple[str, ...] = IDENTITY) -> DataFrame:
-    """The distinct values of `columns`, materialized, with their `records` and `name_key`."""
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("records"))
-    return materialize(distinct.withColumn("name_key", name_key(F.col("csv_fullname"))))
-
-
 def is_name_mismatch(threshold: int = NAME_THRESHOLD) -> Column:
     """Whether a row was linked by its student number although the name does not fit."""
     return (F.col("match_type") == BY_NUMBER) & (F.col("score") <= threshold)

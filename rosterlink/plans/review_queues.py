@@ -9,7 +9,8 @@ from rosterlink.functions.names import rounded_score
 from rosterlink.operators.joins import lookup, union_all
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.operators.ranking import top_per_key
-from rosterlink.plans.matching import BY_BIRTHDATE, BY_LOCATION, IDENTITY, Matcher, identities
+from rosterlink.plans.identities import IDENTITY, Identities
+from rosterlink.plans.matching import BY_BIRTHDATE, BY_LOCATION, Matcher
 from rosterlink.session import materialize
 from rosterlink.sources.schemas import ROW_KEY
 
@@ -18,16 +19,15 @@ _FUZZY_TIERS = {BY_BIRTHDATE: "birthdate", BY_LOCATION: "course_location"}
 
 def ambiguous_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """The links by name for which another student, such as a twin, passed in the same tier."""
-    links = materialize(matcher.link(identities(rows)))
+    identities = Identities(rows)
+    links = materialize(matcher.link(identities.table))
     contested = []
     for match_type, block in _FUZZY_TIERS.items():
         linked = links.where(F.col("match_type") == match_type)
         rivals = _rivals(matcher.names_by(block), linked, matcher.threshold)
         contested.append(lookup(linked, rivals, [block, "name_key"], "inner"))
-    queue = union_all(contested).selectExpr(
-        *IDENTITY, "match_type", "id", "runner_up_id", "passing", "raw_score - runner_up AS margin"
-    )
-    return lookup(rows.select(*ROW_KEY, *IDENTITY), queue, IDENTITY, "inner").drop(*IDENTITY)
+    queue = union_all(contested).withColumn("margin", F.col("raw_score") - F.col("runner_up"))
+    return identities.to_row_keys(queue, "match_type", "id", "runner_up_id", "passing", "margin")
 
 
 def _rivals(search: NameJoin, probes: DataFrame, threshold: int) -> DataFrame:
@@ -42,7 +42,8 @@ def near_misses(
     rows: DataFrame, matcher: Matcher, min_score: int = 60, count: int = 3
 ) -> DataFrame:
     """For each unmatched row, the closest students who share its birthdate or its location."""
-    unmatched = _unmatched(rows, matcher)
+    identities = Identities(rows)
+    unmatched = _unmatched(identities, matcher)
     found = []
     for block in _FUZZY_TIERS.values():
         search = matcher.names_by(block)
@@ -50,15 +51,13 @@ def near_misses(
         shortlist = closest.select(block, "name_key", "id", "raw_score", "bd", "nm")
         found.append(unmatched.join(shortlist, [block, "name_key"]))
     candidates, order = union_all(found).distinct(), [F.desc("raw_score"), "id"]
-    offers = top_per_key(candidates, IDENTITY, order, count, "candidate_no").select(
-        *IDENTITY,
-        "candidate_no",
-        "id",
-        rounded_score().alias("score"),
-        F.expr("(bd = birthdate) IS TRUE AS same_birthdate"),
-        F.expr("(nm = course_location) IS TRUE AS same_location"),
-    )
-    return lookup(rows.select(*ROW_KEY, *IDENTITY), offers, IDENTITY, "inner").drop(*IDENTITY)
+    details = {
+        "score": rounded_score(),
+        "same_birthdate": F.expr("(bd = birthdate) IS TRUE"),
+        "same_location": F.expr("(nm = course_location) IS TRUE"),
+    }
+    offers = top_per_key(candidates, IDENTITY, order, count, "candidate_no").withColumns(details)
+    return identities.to_row_keys(offers, "candidate_no", "id", *details)
 
 
 def namesakes_anywhere(rows: DataFrame, matcher: Matcher) -> DataFrame:
@@ -67,7 +66,8 @@ def namesakes_anywhere(rows: DataFrame, matcher: Matcher) -> DataFrame:
     The whole roster is one block here, so it is always searched by signatures. None is missed.
     """
     has_name = F.col("name_key") != ""
-    names = _unmatched(rows, matcher).select("csv_fullname", "name_key", has_name.alias("has_name"))
+    unmatched = _unmatched(Identities(rows), matcher)
+    names = unmatched.select("csv_fullname", "name_key", has_name.alias("has_name"))
     students = matcher.students.select("id", "name_key", has_name.alias("has_name"))
     search = NameJoin(students, ["has_name"], max_block_pairs=0, min_signature_rows=0)
     return (
@@ -77,8 +77,8 @@ def namesakes_anywhere(rows: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _unmatched(rows: DataFrame, matcher: Matcher) -> DataFrame:
-    links = matcher.link(identities(rows))
+def _unmatched(identities: Identities, matcher: Matcher) -> DataFrame:
+    links = matcher.link(identities.table)
     return materialize(links.where("id IS NULL").select(*IDENTITY, "name_key"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.operators.ranking import last_per_key
-from rosterlink.plans.matching import IDENTITY, Matcher
+from rosterlink.plans.identities import IDENTITY
+from rosterlink.plans.matching import Matcher
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.schemas import ROW_KEY
 

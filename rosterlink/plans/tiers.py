@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.names import passes, rounded_score
+from rosterlink.functions.names import passes, rounded_score, with_raw_score
 from rosterlink.operators.joins import lookup
+from rosterlink.plans.identities import Identities
 from rosterlink.plans.matching import (
     BY_NUMBER,
-    IDENTITY,
     ROSTER_COUNTERPARTS,
     Matcher,
-    identities,
     is_name_mismatch,
     match_notes,
 )
@@ -29,59 +28,50 @@ def birthdate_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
     born = matcher.students.groupBy(F.col("bd").alias("birthdate")).agg(
         F.count("*").alias("candidates")
     )
-    links = lookup(_named_links(rows, matcher, "birthdate"), born, "birthdate")
-    return lookup(rows, links, ["csv_fullname", "birthdate"], "inner").select(
-        *ROW_KEY, "id", "raw_score", "score", "candidates"
-    )
+    names = Identities(rows, ["csv_fullname", "birthdate"])
+    links = lookup(_named_links(names, matcher, "birthdate"), born, "birthdate")
+    return names.to_row_keys(links, "id", "raw_score", "score", "candidates")
 
 
 def number_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """The rows whose student number is on the roster, flagged where the name does not fit."""
-    keys = ("csv_fullname", "school_id")
-    names = matcher.students.selectExpr("id AS number_id", "id", "fullname AS db_fullname")
+    names = Identities(rows, ["csv_fullname", "school_id"])
+    students = matcher.students.selectExpr(
+        "id AS school_id", "id", "fullname AS db_fullname", "name_key AS db_key"
+    )
     links = (
-        matcher.with_numbered_student(identities(rows, keys))
-        .join(names, "number_id")
-        .withColumns({"match_type": F.lit(BY_NUMBER), "score": rounded_score("number_score")})
-        .select(
-            *keys,
-            "id",
-            "score",
-            is_name_mismatch(matcher.threshold).alias("name_mismatch"),
-            match_notes(matcher.threshold).alias("notes"),
-        )
+        with_raw_score(names.table.join(students, "school_id"), "name_key", "db_key")
+        .withColumns({"match_type": F.lit(BY_NUMBER), "score": rounded_score()})
+        .withColumn("name_mismatch", is_name_mismatch(matcher.threshold))
+        .withColumn("notes", match_notes(matcher.threshold))
     )
-    return lookup(rows.select(*ROW_KEY, *keys), links, keys, "inner").drop(*keys)
+    return names.to_row_keys(links, "id", "score", "name_mismatch", "notes")
 
 
 def location_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """The rows that the third tier links, flagged where the two birthdates contradict."""
-    links = lookup(
-        _named_links(rows, matcher, "course_location"), matcher.students.select("id", "bd"), "id"
-    )
-    return lookup(rows, links, ["csv_fullname", "course_location"], "inner").selectExpr(
+    names = Identities(rows, ["csv_fullname", "course_location"])
+    links = _named_links(names, matcher, "course_location")
+    born = links.join(matcher.students.select("id", "bd"), "id")
+    return names.to_rows(born, "id", "raw_score", "score", "bd").selectExpr(
         *ROW_KEY, "id", "raw_score", "score", "(birthdate != bd) IS TRUE AS birthdate_conflict"
     )
 
 
-def _named_links(rows: DataFrame, matcher: Matcher, block: str) -> DataFrame:
-    names = identities(rows, ("csv_fullname", block))
-    links = lookup(names, matcher.best(names, block), [block, "name_key"], "inner")
+def _named_links(names: Identities, matcher: Matcher, block: str) -> DataFrame:
+    links = names.table.join(matcher.best(names.table, block), [block, "name_key"])
     return links.withColumn("score", rounded_score())
 
 
 def conflicting_tiers(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """The rows for which the tiers, each applied on its own, find different students."""
-    offers = _two_offers(rows, matcher, matcher.threshold)
+    identities = Identities(rows)
+    offers = _two_offers(identities.table, matcher, matcher.threshold)
     offers = _with_offer(offers, offers, matcher, "course_location", "location", matcher.threshold)
     offered = ("birthdate_id", "number_id", "location_id")
-    conflicts = offers.select(
-        *IDENTITY,
-        *offered,
-        F.coalesce(*offered).alias("chosen_id"),
-        F.size(F.array_distinct(F.array_compact(F.array(*offered)))).alias("students"),
-    ).where("students > 1")
-    return lookup(rows.select(*ROW_KEY, *IDENTITY), conflicts, IDENTITY, "inner").drop(*IDENTITY)
+    students = F.size(F.array_distinct(F.array_compact(F.array(*offered))))
+    weighed = offers.withColumns({"chosen_id": F.coalesce(*offered), "students": students})
+    return identities.to_row_keys(weighed.where("students > 1"), *offered, "chosen_id", "students")
 
 
 def sweep_thresholds(
@@ -92,7 +82,7 @@ def sweep_thresholds(
     A tier's best candidate does not depend on the threshold, so one search at the lowest is enough.
     """
     lowest, highest = min(*thresholds, matcher.threshold), max(*thresholds, matcher.threshold)
-    offers = _two_offers(rows, matcher, lowest)
+    offers = _two_offers(Identities(rows).table, matcher, lowest)
     sure = F.col("number_id").isNotNull() | passes(highest, "birthdate_score").eqNullSafe(True)
     unsure = offers.where(~sure)
     offers = _with_offer(offers, unsure, matcher, "course_location", "location", lowest)
@@ -124,10 +114,9 @@ def sweep_thresholds(
     return outcomes.select(F.inline("outcomes"))
 
 
-def _two_offers(rows: DataFrame, matcher: Matcher, threshold: int) -> DataFrame:
+def _two_offers(identities: DataFrame, matcher: Matcher, threshold: int) -> DataFrame:
     """Each identity with the students that its birthdate and its number point to."""
-    known = identities(rows)
-    born = _with_offer(known, known, matcher, "birthdate", "birthdate", threshold)
+    born = _with_offer(identities, identities, matcher, "birthdate", "birthdate", threshold)
     return materialize(matcher.with_numbered_student(born))
 
 

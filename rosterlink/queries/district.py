@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.functions.file_names import NameRule
-from rosterlink.plans.matching import Matcher, identities
+from rosterlink.plans.identities import Identities
+from rosterlink.plans.matching import Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.profiles import LookupTables
 from rosterlink.plans.roster import clean_roster
@@ -59,7 +60,7 @@ class District:
     @cached_property
     def links(self) -> DataFrame:
         """Every distinct identity with its link; cheaper than `matches` where only totals count."""
-        return self.matcher.link(identities(self.rows))
+        return self.matcher.link(Identities(self.rows).table)
 
     @cached_property
     def enrollment_files(self) -> CsvFiles:

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of linking generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, every stream that starts gets a new class loader and compiles them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark renders the plan anew after every adaptive stage; the short form is much quicker.

@@ -17,7 +17,7 @@ from rosterlink.operators.joins import lookup
 from rosterlink.session import no_rows, task_count
 from rosterlink.storage import exists
 
-ROWS_PER_PART = 1_000_000
+ROWS_PER_PART = 100_000
 
 _MAX_NAME_BYTES = 255 - len("export=")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.components import with_component
-from rosterlink.operators.joins import lookup, tiled_join
+from rosterlink.operators.joins import join_optional_id, lookup, salted_lookup, tiled_join
 from rosterlink.operators.ranking import first_per_key, top_per_key, with_position
 from rosterlink.operators.runs import value_versions
 from tests import brute_force
@@ -97,6 +97,31 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in physical_plan(lookup(rows, rows.groupBy("key").count(), "key"))
 
 
+def largest_share_of_a_task(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_spreads_copies_and_changes_no_result(spark, settings, how):
+    settings(MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(900).selectExpr("id", "CASE id % 9 WHEN 0 THEN id WHEN 1 THEN 1 END key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("records"))
+    table = sizes.where("NOT key <=> 1")
+    salted = salted_lookup(rows, table, sizes, ["id"], how, hot_rows=50)
+    assert bag(salted) == bag(lookup(rows, table, "key", how))
+    assert largest_share_of_a_task(salted) < 0.3
+
+
+def test_rows_without_an_id_are_kept_and_scattered(spark, settings):
+    settings(MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(300).selectExpr("id AS n", "if(id < 9, id, NULL) AS id")
+    table = spark.range(5).selectExpr("id", "-id AS value")
+    joined = join_optional_id(rows, table, "id")
+    assert bag(joined) == bag(rows.join(table, "id", "left").select(joined.columns))
+    assert largest_share_of_a_task(joined) < 0.3
+
+
 def test_ranking_reduces_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     assert "partial_min_by" in physical_plan(first_per_key(rows, ["key"], ["id"]))
