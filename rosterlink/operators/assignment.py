@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.joins import lookup, union_all
 from rosterlink.operators.ranking import first_per_key, with_position
-from rosterlink.session import materialize
+from rosterlink.session import carry_over, materialize
 
 
 def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
         places = granted.withColumn("place", F.col("next_place") + F.col("turn") - 1)
         taken = materialize(places.join(free, ["lot", "place"]).select("bidder", "item", "score"))
         assigned.append(taken)
-        free = materialize(free.join(taken, "item", "left_anti"))
+        free = carry_over(free.join(taken, "item", "left_anti"))
         waiting = lookup(bids, taken.select("bidder"), "bidder", "left_anti")
-        bids = materialize(lookup(waiting, free.select("lot").distinct(), "lot", "left_semi"))
+        bids = carry_over(lookup(waiting, free.select("lot").distinct(), "lot", "left_semi"))
     return union_all(assigned).select("bidder", "item", "score")
 
 

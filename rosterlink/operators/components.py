@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.joins import lookup
-from rosterlink.session import materialize
+from rosterlink.session import carry_over, materialize
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(source, target) source", "greatest(source, target) target")
-    return materialize(ordered.where("source != target").distinct())
+    return carry_over(ordered.where("source != target").distinct())
 
 
 def _merge_into_lowest(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.ranking import last_per_key
 from rosterlink.plans.matching import MATCH_TYPES
-from rosterlink.session import materialize
+from rosterlink.session import local_rows, materialize
 from rosterlink.sources.schemas import ROW_KEY
 
 
@@ -33,9 +33,7 @@ def accuracy_by_tier(matches: DataFrame, reviews: DataFrame) -> DataFrame:
             F.count_if(~linked & ~right).alias("rightly_avoided"),
         )
     )
-    types = matches.sparkSession.range(1).select(
-        F.explode(F.lit(list(MATCH_TYPES))).alias("match_type")
-    )
+    types = local_rows(matches.sparkSession, [(name,) for name in MATCH_TYPES], "match_type STRING")
     precision = F.try_divide("confirmed", F.col("confirmed") + F.col("refuted"))
     complete = types.join(counts, "match_type", "left").fillna(0)
     return complete.withColumn("link_precision", precision)
@@ -49,7 +47,7 @@ def threshold_curve(scored_reviews: DataFrame) -> DataFrame:
     """
     histogram = scored_reviews.groupBy("score", "is_match").count()
     # An empty bar makes sure that every threshold has a row, even without any review.
-    empty_bar = scored_reviews.sparkSession.range(1).selectExpr("0", "true", "0")
+    empty_bar = local_rows(histogram.sparkSession, [(0, True, 0)], histogram.schema)
     f1 = "try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives)"
     curve = materialize(
         histogram.union(empty_bar)

@@ -16,7 +16,7 @@ from rosterlink.operators.joins import join_optional_id, lookup, union_all
 from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import Matcher
-from rosterlink.session import materialize
+from rosterlink.session import local_rows, materialize
 from rosterlink.sources.schemas import ROW_KEY
 
 # All that the model sees of a pair, with the lowest and highest value of each item. Where there is
@@ -93,7 +93,7 @@ class LinkModel:
         """
         extremes = [(*values, bool(best)) for best, values in enumerate(zip(*EVIDENCE.values()))]
         verdicts = evidence.where("is_match IS NOT NULL").select(*EVIDENCE, "is_match")
-        anchors = evidence.sparkSession.createDataFrame(extremes, verdicts.schema)
+        anchors = local_rows(evidence.sparkSession, extremes, verdicts.schema)
         examples = verdicts.union(anchors).groupBy(verdicts.columns).count()
         stages = [
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import Matcher
-from rosterlink.session import materialize
+from rosterlink.session import local_rows, materialize
 
 FIELDS = ("name", "school_id", "location", "grade")
 
@@ -48,7 +48,8 @@ def match_weights(rows: DataFrame, matcher: Matcher, iterations: int = 25) -> Da
         sum(count for (mask, _), count in counts.items() if mask >> bit & 1)
         for bit in range(len(FIELDS))
     ]
-    return rows.sparkSession.createDataFrame(
+    return local_rows(
+        rows.sparkSession,
         list(zip(FIELDS, m.tolist(), u.tolist(), [float(prior)] * len(FIELDS), known_pairs)),
         "field STRING, m DOUBLE, u DOUBLE, match_prior DOUBLE, known_pairs BIGINT",
     )

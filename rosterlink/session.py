@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,6 +77,28 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for what one step of a loop hands to the next.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies, until after a
+    dozen steps the planner spends its time on that number. A written table has a measured size.
+    """
+    return store(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few tuples. It goes through Arrow, and so needs no Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Make Spark forget its estimate, so that it broadcasts nothing derived without measuring."""
+    spark, dataset = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(dataset.rdd(), dataset.schema()), spark)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

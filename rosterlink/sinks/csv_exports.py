@@ -21,6 +21,13 @@ ROWS_PER_PART = 100_000
 
 _MAX_NAME_BYTES = 255 - len("export=")
 
+# On a mounted folder Hadoop puts a checksum file beside each part. That doubles the files to write,
+# and makes an export unreadable once someone has corrected it by hand.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # Spark's reader turns one text into null, by default the empty one. No cell holds this one.
 _NO_SUCH_TEXT = "\0null\0"
 
@@ -120,6 +127,6 @@ def _arrange(
         .sortWithinPartitions("export", "row_no")
         .selectExpr("export", *output)
         .write.partitionBy("export")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         .mode("overwrite")
     )

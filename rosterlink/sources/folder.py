@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.session import materialize, task_count
+from rosterlink.session import local_rows, materialize, of_unknown_size, task_count
 from rosterlink.sources.piece_tasks import SCOUT_SCHEMA, scout_ranges
 from rosterlink.storage import full_uri
 
@@ -33,9 +33,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))
         if entry.is_file
     ]
-    # From plain rows, Spark makes no guess at the size. Otherwise it would take the records of a
-    # few huge files to be as small as their listing, and broadcast them.
-    return spark.createDataFrame(files, "file_path STRING, uri STRING, byte_count BIGINT")
+    listing = local_rows(spark, files, "file_path STRING, uri STRING, byte_count BIGINT")
+    # Otherwise Spark takes the records of a few huge files to be as small as their listing.
+    return of_unknown_size(listing)
 
 
 def cut_into_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:

@@ -17,7 +17,7 @@ from rosterlink.functions.names import NAME_THRESHOLD
 from rosterlink.plans.matching import Matcher, is_name_mismatch
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.stored_roster import StoredRoster
-from rosterlink.plans.writeback import WriteBack, write_rejects
+from rosterlink.plans.writeback import WriteBack, rejected_rows
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.streaming.runner import StreamRun
 
@@ -57,31 +57,20 @@ def start_matching_latest_roster(
     return _start_appending(rows, match, sink_dir, run)
 
 
-def _start_appending(
-    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, run: StreamRun
-) -> StreamingQuery:
-    """Give each batch its own partition of the sink, which a replay of that batch replaces."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        writer = transform(batch).withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink_dir)
-
-    return run.each_batch(rows, append)
-
-
 def start_enrolling(
     rows: DataFrame, matcher: Matcher, write_back: WriteBack, rejects_dir: str, run: StreamRun
 ) -> StreamingQuery:
     """Enroll each batch's students, seeing the records that earlier batches have added.
 
-    The rows of one file may be spread over batches, so rejects are kept per batch and file.
+    The rejected rows are appended to a Parquet table in `rejects_dir`.
     """
 
-    def enroll(batch: DataFrame, batch_id: int) -> None:
-        outcomes = write_back.enroll(matcher.match(prepare(batch)))
-        write_rejects(outcomes, f"{rejects_dir}/batch={batch_id}")
+    def enroll(batch: DataFrame) -> DataFrame:
+        prepared = prepare(batch)
+        links = matcher.match(prepared).select(*prepared.columns, "id")
+        return rejected_rows(write_back.enroll(links))
 
-    return run.each_batch(rows, enroll)
+    return _start_appending(rows, enroll, rejects_dir, run)
 
 
 def start_daily_rates(
@@ -101,6 +90,18 @@ def start_daily_rates(
     return run.each_batch(rows, add)
 
 
+def _start_appending(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, run: StreamRun
+) -> StreamingQuery:
+    """Give each batch its own partition of the sink, which a replay of that batch replaces."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        writer = transform(batch).withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink_dir)
+
+    return run.each_batch(rows, append)
+
+
 def _add_up(counts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in _DAILY_COUNTS)
     return _with_rate(counts.groupBy(*DAILY_RATE_KEY).agg(*totals))

@@ -30,6 +30,12 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert brute_force.partition(labelled.collect()) == brute_force.groups(nodes, edges)
 
 
+def test_a_very_long_chain_takes_few_steps_that_stay_cheap_to_plan(spark):
+    edges = spark.range(50_000).selectExpr("id", "id + 1")
+    labelled = with_component(spark.range(50_002), "id", edges)
+    assert bag(labelled.groupBy("component").count().select("count")) == bag([(50_001,), (1,)])
+
+
 def test_components_without_edges(spark):
     labelled = with_component(spark.range(2), "id", spark.createDataFrame([], "a LONG, b LONG"))
     assert bag(labelled) == bag([(0, 0), (1, 1)])

@@ -5,7 +5,7 @@ import pytest
 
 from rosterlink.plans.enrollment_changes import CurrentEnrollments, has_enrollment_key
 from rosterlink.plans.stored_roster import StoredRoster
-from rosterlink.plans.writeback import WriteBack, read_rejects
+from rosterlink.plans.writeback import WriteBack
 from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.schemas import ENROLLMENT_CELLS, SCHEMAS
@@ -101,7 +101,7 @@ def test_enrolling(spark, run_over, district, data_dir, tmp_path):
     assert bag(gained.select("pid", "sq")) == bag((row[0], row[7]) for row in expected)
     starts = district.matches.where("NOT bad_start").select("id", "start_ts")
     assert gained.select("pid", "esd").subtract(starts).isEmpty()
-    unmatched = read_rejects(spark, rejects).where("reason = 'no_match'")
+    unmatched = spark.read.parquet(rejects).where("reason = 'no_match'")
     assert bag(unmatched.select("source_file", "row_no")) == bag(
         row[:2] for row in sql_rows("writeback_dry_run", data_dir) if row[3] == "no_match"
     )
