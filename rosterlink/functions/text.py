@@ -40,7 +40,8 @@ def full_name(first: Column, last: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalize every run of letters, so that `o'brien-LEE` becomes `O'Brien-Lee`."""
-    # `initcap` only starts words after a space, so each run of letters borrows one.
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    any_text = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # `initcap` only starts words after a space, so it needs help with anything but plain words.
+    runs = F.regexp_extract_all(text, F.lit(r"\pL+|\PL+"), 0)
+    cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\pL"), F.initcap(run)).otherwise(run))
+    any_text = F.array_join(cased, "")
     return F.when(text.rlike(r"^[a-zA-Z ]*+\z"), F.initcap(text)).otherwise(any_text)

@@ -42,7 +42,7 @@ def test_dates_follow_three_formats_with_an_optional_time(spark):
 
 def test_title_case_starts_again_after_every_non_letter(spark):
     expected = {"o'brien-LEE": "O'Brien-Lee", " ann  2nd\tx ": " Ann  2Nd\tX ", "ÉVA юн": "Éva Юн"}
-    assert_maps(spark, title_case, expected | {"": "", None: None})
+    assert_maps(spark, title_case, expected | {"LEEⅢ ⅲ": "LeeⅢ ⅲ", "": "", None: None})
 
 
 def test_trimming_covers_unicode_white_space(spark):
