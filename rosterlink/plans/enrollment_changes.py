@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +27,18 @@ def has_enrollment_key() -> Column:
     return F.col("contact_id").isNotNull() & F.col("course_option").isNotNull()
 
 
-def dated_changes(rows: DataFrame) -> DataFrame:
+def dated_changes(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The rows that have a key, `as_of` the last date in their file's name, else their arrival."""
     named_date = F.regexp_extract("source_file", r"(?s)^.*(\d{4}-\d\d-\d\d)", 1)
     as_of = F.coalesce(lenient_date(named_date), F.to_date("received_at"))
     dated = rows.where(has_enrollment_key()).withColumn("as_of", as_of)
-    return dated.select(*ENROLLMENT_KEY, *CHANGE_ORDER, *_STATE)
+    return dated.select(*ENROLLMENT_KEY, *CHANGE_ORDER, *cells)
 
 
 def history(rows: DataFrame) -> DataFrame:
     """A numbered version for each change of an enrollment's location or status."""
     tracked = ["course_location", "enrollment_status"]
-    return value_versions(dated_changes(rows), ENROLLMENT_KEY, CHANGE_ORDER, tracked)
+    return value_versions(dated_changes(rows, tracked), ENROLLMENT_KEY, CHANGE_ORDER, tracked)
 
 
 class CurrentEnrollments:
@@ -48,9 +50,8 @@ class CurrentEnrollments:
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert raw enrollment rows. Their order does not matter, nor does merging them twice."""
-        self.table.merge(
-            dated_changes(rows), lambda both: last_per_key(both, ENROLLMENT_KEY, CHANGE_ORDER)
-        )
+        changes = dated_changes(rows, _STATE)
+        self.table.merge(changes, lambda both: last_per_key(both, ENROLLMENT_KEY, CHANGE_ORDER))
         keyless = rows.where(~has_enrollment_key())
         self.keyless.append(keyless.join(self.keyless.read(), list(ROW_KEY), "left_anti"))
 

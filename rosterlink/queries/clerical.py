@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlink.plans import clusters, review_queues, tiers
-from rosterlink.queries.district import District
+from rosterlink.plans import clusters, follow_ups, review_queues, tiers
+from rosterlink.queries.district import MIDYEAR, District
 
 
 def tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +47,22 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_field_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the birthdates, student numbers and grades that the provider has wrong or lacks."""
     return review_queues.field_discrepancies(District(spark, data_dir).matches)
+
+
+def stale_links(spark: SparkSession, data_dir: str, cutoff: date = MIDYEAR) -> DataFrame:
+    """List the links to the roster as of `cutoff` that today's roster would make differently."""
+    district = District(spark, data_dir)
+    return follow_ups.changed_links(district.rows, district.matcher_as_of(cutoff), district.matcher)
+
+
+def link_by_location_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose students for unmatched rows whose location is a learned alias of a school."""
+    district = District(spark, data_dir)
+    return follow_ups.links_through_aliases(district.rows, district.matcher, district.table("loc"))
+
+
+def programs_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the students whose record is still open although all their enrollments have ended."""
+    district = District(spark, data_dir)
+    rows, pgm = district.table("enrollment_rows"), district.table("pgm")
+    return follow_ups.ended_enrollments(rows, district.matcher, pgm)

@@ -13,7 +13,7 @@ from rosterlink.plans.identities import Identities
 from rosterlink.plans.matching import Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.profiles import LookupTables
-from rosterlink.plans.roster import clean_roster
+from rosterlink.plans.roster import clean_roster, entered_before
 from rosterlink.sources.csv_files import CsvFiles
 from rosterlink.sources.tables import read_table, spread
 
@@ -52,6 +52,10 @@ class District:
         """A matcher for the roster, at the usual threshold."""
         return Matcher(self.roster)
 
+    def matcher_as_of(self, day: date) -> Matcher:
+        """A matcher for the roster of the students who had entered before `day`."""
+        return Matcher(clean_roster(entered_before(self.table("stu"), day), self.table("loc")))
+
     @cached_property
     def matches(self) -> DataFrame:
         """Every enrollment row with its link."""

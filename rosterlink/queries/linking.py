@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlink.functions.names import NAME_THRESHOLD, score_names
 from rosterlink.plans import clusters, contacts, tiers
 from rosterlink.plans.matching import Matcher
-from rosterlink.plans.roster import adopt_roster, clean_roster, entered_before
+from rosterlink.plans.roster import adopt_roster
 from rosterlink.plans.stored_matches import StoredMatches
 from rosterlink.queries.district import MIDYEAR, District
 from rosterlink.session import new_work_folder, store
@@ -70,9 +70,8 @@ def retry_rejects(
 ) -> DataFrame:
     """Store the links to the roster as of `cutoff`, then retry the unmatched rows on today's."""
     district = District(spark, data_dir)
-    earlier = clean_roster(entered_before(district.table("stu"), cutoff), district.table("loc"))
     stored = StoredMatches(spark, output_dir or new_work_folder(spark, "matches"))
-    stored.load(district.rows, Matcher(earlier))
+    stored.load(district.rows, district.matcher_as_of(cutoff))
     stored.retry(district.matcher, attempt=2)
     return stored.read()
 

@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A long-running stream takes checkpoints in every batch; let Spark drop the unused ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # What a stream has seen is remembered for good, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One batch of linking generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # With isolation, every stream that starts gets a new class loader and compiles them all again.

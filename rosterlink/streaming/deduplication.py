@@ -1,7 +1,7 @@
 """Passing on each record or notice once, however often it is delivered.
 
 There is no watermark: a file can be sent again months later, so what was seen is never forgotten.
-On a large stream, choose the RocksDB state store, which keeps that memory off the heap.
+A large stream needs the RocksDB state store, which `build_session` chooses.
 """
 
 from __future__ import annotations

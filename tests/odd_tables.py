@@ -99,6 +99,8 @@ def _enrollment_rows() -> list[dict]:
         ("'", " ", "3/7/2015", "0.80E+1", "  ", "12/31/68 1:02"),
         ("Null", "Tag", "3/7/2015", None, None, "1/1/69"),
         *((name, "?", "5/5/2005", None, None, None) for name in CHAIN),
+        *((f"Child{n}", "Crowd", None, str(200 + n), "Odd Schl", None) for n in range(3)),
+        ("Child7", "Crowds", None, None, "Odd Schl", None),
     ]
     files = ("odd [1] %41 a=b 2026-13-01.csv", "2026-02-01 odd 2025-09-30.csv")
     return [

@@ -12,7 +12,7 @@ from rosterlink.queries import (
     reports,
     students,
 )
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, sql_rows
 
 QUERIES = [
     students.build_roster,
@@ -61,6 +61,9 @@ QUERIES = [
     clerical.unmatched_person_clusters,
     clerical.review_sample,
     clerical.linked_field_discrepancies,
+    clerical.stale_links,
+    clerical.link_by_location_alias,
+    clerical.programs_to_close,
     learning.match_accuracy,
     learning.tune_threshold,
     learning.mine_location_aliases,
@@ -69,6 +72,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
+    assert sql_rows(query.__name__, data_dir), "the tables do not exercise this job"
     assert_equals_sql(query(spark, data_dir), query.__name__, data_dir)
 
 
