@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink import queries
 from rosterlink.functions.names import NAME_THRESHOLD
@@ -39,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(ready_made_jobs().items()):
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rosterlink").setLevel(logging.INFO)
     return options.command(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -96,16 +101,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     )
     if options.watch is None:
         return _summarize(loader.run(options.input_dir))
-    start_loading(loader, options.input_dir, _stream_run(options)).awaitTermination()
-    return 0
+    return _run_until_stopped(start_loading(loader, options.input_dir, _stream_run(options)))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
     exporter = FolderExporter(**_folder_job(spark, options))
     if options.watch is None:
         return _summarize(exporter.run(options.input_dir))
-    start_watching(exporter, options.input_dir, _stream_run(options)).awaitTermination()
-    return 0
+    return _run_until_stopped(start_watching(exporter, options.input_dir, _stream_run(options)))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -144,6 +147,17 @@ def _stream_run(options: argparse.Namespace) -> StreamRun:
     return StreamRun(f"{options.output_dir}/progress", f"{options.watch} seconds")
 
 
+def _run_until_stopped(query: StreamingQuery) -> int:
+    """Wait for Ctrl-C or a request to terminate. If the stream fails first, raise its error."""
+    requests = []
+    for kind in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(kind, lambda received, _: requests.append(received))
+    while not requests and not query.awaitTermination(timeout=1):
+        pass
+    query.stop()
+    return 0
+
+
 def _summarize(status: DataFrame) -> int:
     totals = [F.sum(column).alias(column) for column in status.columns if column.endswith("_rows")]
     outcomes = status.groupBy("status", "reason").agg(F.count("*").alias("files"), *totals)

@@ -6,6 +6,7 @@ Under its output folder, a job keeps `matched` and `rejects` (CSV exports, one f
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ from rosterlink.sources.csv_files import CsvFiles, ReadOptions
 from rosterlink.sources.folder import list_folder
 from rosterlink.sources.schemas import ROW_KEY
 
+log = logging.getLogger(__name__)
+
 # Every export of matches starts with these columns; the file's own columns follow.
 EXPORT_SCHEMA = """
     source_file STRING, row_no BIGINT, csv_fullname STRING, birthdate DATE, school_id BIGINT,
@@ -103,6 +106,9 @@ class _FolderJob:
             )
         )
         self.status.put(status)
+        if log.isEnabledFor(logging.INFO):
+            tally = status.groupBy(F.coalesce("reason", "status")).count()
+            log.info("Files by outcome: %s", dict(tally.collect()))
         return status
 
 
