@@ -6,6 +6,8 @@ provider has to upload under another name and rename the finished file into plac
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from rosterlink.plans.ingest import FolderExporter, FolderLoader
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.folder import list_folder
 from rosterlink.sources.tables import ANY_FILE_AGE
-from rosterlink.storage import make_folder
+from rosterlink.storage import full_uri, make_folder
 from rosterlink.streaming.runner import StreamRun
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -55,11 +57,13 @@ def start_watching(exporter: FolderExporter, input_dir: str, run: StreamRun) ->
 
 
 def _file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the files that appear in a folder. Their content is not read here."""
+    """The relative paths of the files that appear in a folder. Their content is not read here."""
     make_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("maxFileAge", ANY_FILE_AGE).load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_path"))
+    # Looking into subfolders keeps Spark from taking one such as `year=2025` for a partition.
+    files = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).load(folder)
+    depth = len(re.findall("/+", full_uri(spark, folder))) + 1
+    return files.select(F.regexp_replace("path", f"^([^/]*/++){{{depth}}}", "").alias("file_path"))
 
 
 def _arrivals(batch: DataFrame, folder: str, status: KeyedTable) -> DataFrame:

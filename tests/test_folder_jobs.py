@@ -116,7 +116,9 @@ def test_the_watcher_tells_its_backlog_from_later_arrivals(district, data_dir, t
         (inbox / name).write_text(f"{HEADER}\nAnn,Lee,3/7/2015")
     start_watching(exporter, str(inbox), run).awaitTermination()
 
-    for name in ("enrollment_old.csv", "Enrollment new.csv", "club_enrollment.csv"):
+    (inbox / "year=2025").mkdir()
+    ignored = ("enrollment_old.csv", "year=2025/enrollment_old.csv", "club_enrollment.csv")
+    for name in ("Enrollment new.csv", *ignored):
         (inbox / name).write_text(f"{HEADER}\nAna,Lee,3/7/2015")
     lay_out(data_dir, inbox, lambda path: path in ("enrollment_cr.csv", "enrollment_empty.csv"))
     start_watching(exporter, str(inbox), run).awaitTermination()
