@@ -56,20 +56,23 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
-    """Measure a stored table of narrow rows, each with `extra_bytes` of arrays, for a join.
-
-    A small table is broadcast, which spares the texts on the other side a shuffle.
-    """
+def is_small(stored: DataFrame, extra_bytes: Column | None = None) -> bool:
+    """Whether a stored table of narrow rows, each with `extra_bytes` of arrays, can be broadcast."""
     row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """Prepare a table for a join. If it `is_small`, the other side is spared a shuffle."""
+    return F.broadcast(stored) if is_small(stored, extra_bytes) else stored.hint("merge")
 
 
 def attach(docs: DataFrame, table: DataFrame, name: str, key: Column | None = None) -> DataFrame:
     """Add as the struct `name` the row of `table` that has the document's `row_key`, or null."""
+    own_key = unused_name(docs, "own_key")
+    keyed = docs.withColumn(own_key, row_key() if key is None else key)
     packed = table.select(F.struct("*").alias(name))
-    return docs.join(packed, (row_key() if key is None else key) == packed[name].row_key, "left")
+    return keyed.join(packed, F.col(own_key) == F.col(name).row_key, "left").drop(own_key)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:

@@ -37,19 +37,33 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_SPAN_BYTES = 32
 
 
-def byte_set(*kinds: str) -> np.ndarray:
+def _byte_set(*kinds: str) -> np.ndarray:
     """A table that tells for each byte whether it is of one of the kinds."""
     return np.isin(np.arange(256), list(b"".join(KINDS[kind] for kind in kinds)))
 
 
-_KIND_OF_BYTE = sum(number * byte_set(kind) for number, kind in enumerate(KINDS))
-_IN_WORD = ~byte_set("space")
+_KIND_OF_BYTE = sum(number * _byte_set(kind) for number, kind in enumerate(KINDS))
+_ALPHANUMERIC = _byte_set("letter", "capital", "digit")
+
+
+def visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes are not white space."""
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
+def alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter or a digit."""
+    inside = _ALPHANUMERIC.take(data)
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    for _ in range(3):
+        inside[continuations] = inside[continuations - 1]
+    return inside
 
 
 class Texts:
     """Texts laid end to end, each followed by a line feed. A null text is empty."""
 
-    def __init__(self, texts: pa.Array, in_word: np.ndarray = _IN_WORD):
+    def __init__(self, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = visible):
         raw = texts.cast(pa.binary()).fill_null(b"")
         _, offsets, data = pc.binary_join_element_wise(raw, b"", b"\n").buffers()
         self.count = len(texts)
@@ -58,7 +72,7 @@ class Texts:
         padded = np.concatenate([np.frombuffer(data, np.uint8, size), np.zeros(8, np.uint8)])
         self.bytes = padded[:size]
         self._eight_bytes = np.ndarray(size, "<u8", padded, strides=(1,))
-        edges = np.flatnonzero(np.diff(in_word.take(self.bytes), prepend=False))
+        edges = np.flatnonzero(np.diff(in_word(self.bytes), prepend=False))
         self.word_starts, self.word_ends = edges[::2], edges[1::2]
         self.word_bounds = np.searchsorted(self.word_starts, self.bounds)
 
@@ -76,6 +90,10 @@ class Texts:
         hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), "u8")
         return hashes
 
+    def prefix_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the `length` bytes, at most 8, from each start."""
+        return scramble(self._eight_bytes[starts] & _LOW_BYTES[length])
+
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return self.hashes(self.word_starts, self.word_ends)
@@ -118,6 +136,24 @@ class Lines:
         self.seen_before[np.unique(keys, return_index=True)[1]] = False
 
 
+class HashList:
+    """Distinct hashes in order, behind a bit table that turns most other values away at once."""
+
+    _SLOT_MASK = (1 << 18) - 1
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = distinct(hashes)
+        self._occupied = np.zeros(self._SLOT_MASK + 1, dtype=bool)
+        self._occupied[self.hashes & self._SLOT_MASK] = True
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the `values` that are listed, and their places in the list."""
+        positions = np.flatnonzero(self._occupied.take(values.view(np.int64) & self._SLOT_MASK))
+        places = np.searchsorted(self.hashes, values[positions])
+        listed = self.hashes.take(places, mode="clip") == values[positions]
+        return positions[listed], places[listed]
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `compute` gives for `text`, which it is handed a slice at a time."""
 
