@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import exact_dedup, line_dedup, mixing, quality_rules, sharding
-from rosterlink.llm.corpus import read_documents
+from rosterlink.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sanitising,
+    sharding,
+    toxicity,
+)
+from rosterlink.llm.corpus import read_documents, read_labels
+from rosterlink.llm.fitting import is_held_out, training_labels
+from rosterlink.llm.jaccard_join import JaccardJoin
+from rosterlink.llm.tokenizing import tokenizer_file
 from rosterlink.session import new_work_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 256
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +59,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its slot and its shard."""
     return sharding.assign_shards(read_documents(spark, data_dir), sharding.ShardTable(SHARDS))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on shingles of five words."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    pieces = packing.pack(read_documents(spark, data_dir), tokenizer_file(TOKENIZER), END_ID)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = quality_classifier.fit(docs, training_labels(read_labels(spark, data_dir), "quality"))
+    return _predictions(quality_classifier.with_quality(docs, model), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from voters and the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit(docs, training_labels(read_labels(spark, data_dir), "toxic"))
+    return _predictions(toxicity.with_toxicity(docs, model), TOXIC_FROM)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted and digested, and all spans that sanitising replaces."""
+    protection = sanitising.Protection()
+    identifiers = [identifier.kind for identifier in protection.identifiers]
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span.kind == kind)
+
+    def listed(kinds: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
+
+    return sanitising.sanitise(read_documents(spark, data_dir), protection).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers),
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(protection.kinds()).alias("spans"),
+    )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
