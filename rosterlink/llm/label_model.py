@@ -2,8 +2,8 @@
 
 A document is of class 1 or 0, and each voter fires with a chance that depends on that class and on
 at most one other voter. Expectation-maximisation fits the chances to the counts of the patterns of
-votes, first for independent voters. The pairs that still share information then become a forest
-of dependencies (Chow and Liu, 1968), and the model is fitted again, so an echo counts only once.
+votes, first for independent voters. The pairs that still share information then grow into a forest
+of dependencies (Chow and Liu, 1968), with a new fit after each one, so an echo counts only once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 
 from rosterlink.llm.fitting import sigmoid
 
-_INDEPENDENT_STEPS, _DEPENDENT_STEPS = 5, 20
+_STEPS_PER_FIT = 40
 _SMOOTHING = 0.05
 
 
@@ -55,12 +55,15 @@ def fit_label_model(
         return weights * np.stack([1 - belief, belief])
 
     parents = np.full(len(votes_for), -1)
-    for step in range(_INDEPENDENT_STEPS + _DEPENDENT_STEPS):
-        if step == _INDEPENDENT_STEPS:
-            parents = _dependencies(_pair_counts(votes, by_class()))
-        prior = (counts @ belief + _SMOOTHING) / (counts.sum() + 2 * _SMOOTHING)
-        fire_rates = _fire_rates(votes, parents, by_class())
-        belief = np.where(known, labels, _posterior(votes, parents, prior, fire_rates))
+    for dependencies in range(1, len(votes_for) + 1):
+        for _ in range(_STEPS_PER_FIT):
+            prior = (counts @ belief + _SMOOTHING) / (counts.sum() + 2 * _SMOOTHING)
+            fire_rates = _fire_rates(votes, parents, by_class())
+            belief = np.where(known, labels, _posterior(votes, parents, prior, fire_rates))
+        grown = _dependencies(_pair_counts(votes, by_class()), dependencies)
+        if np.count_nonzero(grown >= 0) < dependencies:
+            break
+        parents = grown
 
     fired = by_class() @ votes + _SMOOTHING
     accuracies = np.where(votes_for, fired[1], fired[0]) / fired.sum(axis=0)
@@ -99,8 +102,8 @@ def _pair_counts(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
     return np.array(counts) + 1e-9
 
 
-def _dependencies(counts: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning forest of the pairs whose information outweighs its cost."""
+def _dependencies(counts: np.ndarray, limit: int) -> np.ndarray:
+    """The parents in the best forest of at most `limit` pairs whose information is worth its cost."""
     total = counts.sum(axis=(1, 2), keepdims=True)
     expected = counts.sum(axis=1, keepdims=True) * counts.sum(axis=2, keepdims=True) / total
     gain = (counts * np.log(counts / expected)).sum(axis=(0, 1, 2))
@@ -112,6 +115,7 @@ def _dependencies(counts: np.ndarray) -> np.ndarray:
         placed[voter] = True
         closer = ~placed & (gain[voter] > best)
         parents[closer], best[closer] = voter, gain[voter][closer]
+    parents[np.argsort(-best)[limit:]] = -1
     return parents
 
 
