@@ -4,7 +4,8 @@
 2. All documents are voted on, and a generative label model is fitted to the counts of the patterns
    of votes. It estimates each voter's accuracy and the correlations between voters.
 3. A sparse logistic regression over words and stems is trained on the label model's posteriors,
-   and so picks up terms that no voter lists. It alone gives the score.
+   and so picks up terms that no voter lists. It weighs both that a term occurs and how prominent
+   it is for the length of the text, and it alone gives the score.
 
 A null or empty text gets the score of a text without telling terms. Whole texts are read, at any
 length. Every row is scored from its text alone, also if it is repeated or has no id. Null and tied
@@ -30,7 +31,7 @@ from rosterlink.llm.fitting import (
 )
 from rosterlink.llm.label_model import LabelModel, fit_label_model
 from rosterlink.llm.text_arrays import HashList, run_bounds, slices, text_function
-from rosterlink.llm.voters import FORM_SHIFT, FORMS, Terms, Voter, english_voters, votes
+from rosterlink.llm.voters import FORM_SHIFT, FORMS, Terms, Voter, english_voters, prominence, votes
 from rosterlink.operators.joins import join_optional_id
 from rosterlink.session import carry_over
 
@@ -40,10 +41,11 @@ MAX_VOTERS = 20
 # A model knows at most this many terms: those that go most clearly with toxicity.
 MAX_TERMS = 4096
 
-# A mined term must be this precise, and must bring this many hits in texts that still lack some.
-_MIN_PRECISION, _MIN_NEW_HITS, _HITS_PER_TEXT = 0.9, 4, 2
+# A mined term must be this precise, and add this much evidence, counted in whole texts. A term that
+# is to count wherever it occurs is held to more than one that counts only where it is prominent.
+_OUTRIGHT, _WHEN_PROMINENT = (0.95, 3.0), (0.8, 1.5)
 
-_LASSO, _RIDGE, _STEPS = 0.3, 0.01, 150
+_LASSO, _RIDGE, _STEPS = 0.3, 0.01, 80
 
 
 @dataclass(frozen=True)
@@ -72,15 +74,21 @@ def fit(
     if labels is not None:
         voters += _mined_voters(_Sample(labelled_sample(docs, labels, max_documents), max_documents))
     if not 0 < len(voters) <= MAX_VOTERS:
-        raise ValueError(f"There must be 1 to {MAX_VOTERS} voters; labels add {len(FORMS)}.")
+        raise ValueError(f"There must be 1 to {MAX_VOTERS} voters; labels add {len(FORMS) + 1}.")
 
     content = F.xxhash64("text").alias("content")
     ballots = carry_over(docs.select("doc_id", content, votes(voters).alias("votes")))
-    label_model = _fit_label_model(ballots, labels, voters)
-
-    drawn = ballots.groupBy("content").agg(F.max("votes")).orderBy("content").limit(max_documents)
-    contents, patterns = drawn.toArrow().columns
-    posteriors = pa.table({"content": contents, "label": label_model.posterior(patterns.to_numpy())})
+    if labels is None:
+        ballots = ballots.withColumn("label", F.lit(None).cast("double"))
+    else:
+        ballots = carry_over(join_optional_id(ballots, settled_labels(labels), "doc_id"))
+    patterns, known, counts = _arrays(ballots.groupBy("votes", "label").count())
+    label_model = fit_label_model(patterns, counts, known, np.array([v.says_toxic for v in voters]))
+
+    drawn = ballots.groupBy("content").agg(F.max("votes"), F.avg("label"))
+    contents, patterns, known = _arrays(drawn.orderBy("content").limit(max_documents))
+    beliefs = np.where(np.isnan(known), label_model.posterior(patterns), known)
+    posteriors = pa.table({"content": contents, "label": beliefs})
     posteriors = F.broadcast(docs.sparkSession.createDataFrame(posteriors))
     taught = docs.select(content, "text").join(posteriors, "content").drop("content").distinct()
     sample = _Sample(taught, max_documents)
@@ -91,17 +99,23 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that the text is toxic."""
 
     def score(batch: pa.Array) -> pa.Array:
-        row, term, hits = _hits(batch, model.terms)
-        evidence = np.bincount(row, model.weights[term] * np.log2(1 + hits), len(batch))
-        return pa.array(sigmoid(model.bias + evidence))
+        row, term, *features = _occurrences(batch, model.terms)
+        evidence = (model.weights[:, term] * features).sum(axis=0)
+        return pa.array(sigmoid(model.bias + np.bincount(row, evidence, len(batch))))
 
     return docs.withColumn("score", text_function(score, "double"))
 
 
+def _arrays(few_rows: DataFrame) -> list[np.ndarray]:
+    table = few_rows.toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [column.to_numpy() for column in table.columns]
+
+
 class _Sample:
-    """Texts with a `label` from 0 to 1, as a sparse matrix of `hits` by `row` and `term`.
+    """Texts with a `label` from 0 to 1, as a sparse matrix of `features` by `row` and `term`.
 
-    Spark counts all terms, and only the hits of the `MAX_TERMS` most telling ones are fetched.
+    Spark counts all terms, and only the `MAX_TERMS` most telling ones are fetched.
     """
 
     def __init__(self, texts: DataFrame, max_documents: int):
@@ -109,46 +123,54 @@ class _Sample:
         self.terms = terms = _telling_terms(texts)
 
         def listed(batch: pa.Array) -> pa.Array:
-            row, *entry = _hits(batch, terms)
-            bounds = np.searchsorted(row, np.arange(len(batch) + 1))
-            return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entry, ["t", "n"]))
+            row, *fields = _occurrences(batch, terms)
+            entries = pa.StructArray.from_arrays(fields, ["term", "presence", "prominence"])
+            return pa.ListArray.from_arrays(np.searchsorted(row, range(len(batch) + 1)), entries)
 
-        entries = text_function(listed, "array<struct<t: long, n: long>>").alias("entries")
-        rows = texts.select(F.xxhash64("text").alias("draw"), "label", entries)
+        entries = text_function(listed, "array<struct<term int, presence float, prominence float>>")
+        rows = texts.select(F.xxhash64("text").alias("draw"), "label", entries.alias("entries"))
         rows = rows.orderBy("draw", "label").limit(max_documents).toArrow()
         entries = rows["entries"].combine_chunks()
         self.labels, self.row = rows["label"].to_numpy(), entries.value_parent_indices().to_numpy()
-        self.term, self.hits = (field.to_numpy() for field in entries.flatten().flatten())
+        self.term, *self.features = (field.to_numpy() for field in entries.flatten().flatten())
 
     def by_term(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.term, values, len(self.terms.hashes))
 
 
 def _telling_terms(texts: DataFrame) -> HashList:
-    """The terms whose texts are more toxic than the average by the most standard errors."""
-    average = texts.agg(F.avg("label")).first()[0] or 0.0
-    counts = texts.mapInArrow(_count_terms, "term long, texts long, toxic double").groupBy("term")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    excess = F.round((F.col("toxic") - average * F.col("texts")) / F.sqrt("texts"), 6)
-    telling = counts.where((F.col("texts") > 1) & (excess > 0)).orderBy(excess.desc(), "term")
+    """The terms whose prominence goes with toxicity by the most standard errors."""
+    average = texts.agg(F.round(F.avg("label"), 6)).first()[0] or 0.0
+    sums = texts.withColumn("label", F.col("label") - average).mapInArrow(
+        _sum_terms, "term long, texts long, product double, square double"
+    )
+    terms = sums.groupBy("term").agg(
+        F.sum("texts").alias("texts"), F.expr("round(sum(product) / sqrt(sum(square)), 6) AS excess")
+    )
+    telling = terms.where("texts > 1 AND excess > 0").orderBy(F.desc("excess"), "term")
     return HashList(telling.limit(MAX_TERMS).toArrow()["term"].to_numpy())
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], 2 << 20):
             terms, labels = Terms(batch["text"][rows]), batch["label"][rows].to_numpy()
             encoded = pa.array(terms.hashes).dictionary_encode()
-            row, term, _ = _tally(terms.row, encoded.indices.to_numpy())
-            counts = {"texts": np.bincount(term), "toxic": np.bincount(term, labels[row])}
+            row, term, hits = _tally(terms.row, encoded.indices.to_numpy())
+            value = prominence(hits, terms.words[row])
+            sums = {"texts": None, "product": value * labels[row], "square": value * value}
+            sums = {name: np.bincount(term, weights) for name, weights in sums.items()}
             if len(term):
-                yield pa.record_batch({"term": encoded.dictionary, **counts})
+                yield pa.record_batch({"term": encoded.dictionary, **sums})
 
 
-def _hits(batch: pa.Array, known: HashList) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(batch: pa.Array, known: HashList) -> tuple[np.ndarray, ...]:
+    """For each text and known term in it: the row, the term's place, its presence and prominence."""
     terms = Terms(batch)
     positions, places = known.find(terms.hashes)
-    return _tally(terms.row[positions], places)
+    row, term, hits = _tally(terms.row[positions], places)
+    features = np.float32([prominence(hits, 0), prominence(hits, terms.words[row])])
+    return row, term.astype(np.int32), *features
 
 
 def _tally(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,54 +181,52 @@ def _tally(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _mined_voters(sample: _Sample) -> list[Voter]:
-    """For each form of term, a list that covers the toxic texts greedily with precise terms.
-
-    Covering prefers a term that many texts share to the rare words of one family of copies.
-    """
-    texts = sample.by_term(np.ones(len(sample.term)))
-    precise = sample.by_term(sample.labels[sample.row]) >= _MIN_PRECISION * texts
-    voters = []
+    """A list of the terms that give toxicity away outright, and one of weaker terms of each form."""
+    present, prominent = sample.features
+    voters = [Voter("mined_outright", _cover(sample, present, *_OUTRIGHT))]
     for form, name in enumerate(FORMS):
-        eligible = (precise & (sample.terms.hashes >> FORM_SHIFT == form))[sample.term]
-        row, term, hits = sample.row[eligible], sample.term[eligible], sample.hits[eligible]
-        lacking, chosen = sample.labels * _HITS_PER_TEXT, []
-        while True:
-            new_hits = np.minimum(hits, lacking[row])
-            gains = np.bincount(term, new_hits, 1)
-            gains[chosen] = 0
-            if gains.max() < _MIN_NEW_HITS:
-                break
-            chosen.append(gains.argmax())
-            lacking[row[term == chosen[-1]]] -= new_hits[term == chosen[-1]]
-        voters.append(Voter(f"mined_{name}", tuple(sample.terms.hashes[chosen].tolist())))
+        evidence = prominent * (sample.terms.hashes >> FORM_SHIFT == form)[sample.term]
+        terms = _cover(sample, evidence, *_WHEN_PROMINENT)
+        voters.append(Voter(f"mined_{name}", terms, min_prominence=0.5))
     return voters
 
 
-def _fit_label_model(
-    ballots: DataFrame, labels: DataFrame | None, voters: Sequence[Voter]
-) -> LabelModel:
-    if labels is None:
-        ballots = ballots.withColumn("label", F.lit(None).cast("double"))
-    else:
-        ballots = join_optional_id(ballots, settled_labels(labels), "doc_id")
-    counted = ballots.groupBy("votes", "label").count().toArrow()
-    patterns, known, counts = (column.to_numpy() for column in counted.columns)
-    return fit_label_model(patterns, counts, known, np.array([v.says_toxic for v in voters]))
+def _cover(
+    sample: _Sample, evidence: np.ndarray, min_precision: float, min_gain: float
+) -> tuple[int, ...]:
+    """Choose precise terms greedily until the toxic texts each have an `evidence` of 1.
+
+    Covering prefers a term that many texts share to the rare words of one family of copies.
+    """
+    in_toxic = sample.by_term(evidence * sample.labels[sample.row])
+    usable = (in_toxic > min_precision * sample.by_term(evidence))[sample.term]
+    row, term, evidence = sample.row[usable], sample.term[usable], evidence[usable]
+    lacking, chosen = sample.labels.copy(), []
+    while True:
+        added = np.minimum(evidence, lacking[row])
+        gains = np.bincount(term, added, 1)
+        gains[chosen] = 0
+        if gains.max() < min_gain:
+            return tuple(sample.terms.hashes[chosen].tolist())
+        chosen.append(gains.argmax())
+        lacking[row[term == chosen[-1]]] -= added[term == chosen[-1]]
 
 
 def _regress(sample: _Sample) -> tuple[np.ndarray, float]:
     """Weights are fitted as squares, which keeps them from going below 0 and makes a lasso smooth."""
-    values, count = np.log2(1 + sample.hits), len(sample.labels)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, bias = parameters[:-1], parameters[-1]
         weights = roots * roots
-        log_odds = bias + np.bincount(sample.row, weights[sample.term] * values, count)
+        weighed = (w.take(sample.term) * f for w, f in zip(np.split(weights, 2), sample.features))
+        log_odds = bias + np.bincount(sample.row, sum(weighed), len(sample.labels))
         surplus = sigmoid(log_odds) - sample.labels
-        penalty = _LASSO * weights.sum() + _RIDGE / 2 * (weights @ weights + bias * bias)
-        slopes = sample.by_term(surplus[sample.row] * values) + _LASSO + _RIDGE * weights
-        value = np.logaddexp(log_odds, 0).sum() - log_odds @ sample.labels + penalty
-        return value, np.append(2 * roots * slopes, surplus.sum() + _RIDGE * bias)
-
-    parameters = minimize(loss, np.append(np.full(len(sample.terms.hashes), 0.1), -2), _STEPS)
-    return parameters[:-1] ** 2, float(parameters[-1])
+        by_entry = surplus.take(sample.row)
+        slopes = np.concatenate([sample.by_term(by_entry * values) for values in sample.features])
+        value = np.logaddexp(log_odds, 0).sum() - log_odds @ sample.labels
+        value += _LASSO * weights.sum() + _RIDGE / 2 * (weights @ weights + bias * bias)
+        gradient = 2 * roots * (slopes + _LASSO + _RIDGE * weights)
+        return value, np.append(gradient, surplus.sum() + _RIDGE * bias)
+
+    parameters = minimize(loss, np.append(np.full(2 * len(sample.terms.hashes), 0.1), -2), _STEPS)
+    return np.stack(np.split(parameters[:-1] ** 2, 2)), float(parameters[-1])

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 
 from rosterlink.llm.text_arrays import HashList, Texts, alphanumeric, owners, text_function
 
-# A term is a whole word, or a stem: the first so many bytes of one. Stems carry what is learned
-# about a word over to its other forms. A term's hash has the number of its form in the top bits.
-STEM_BYTES = (4, 5, 6)
+# A term is a whole word, or a stem: the first so many bytes of a longer one. Stems carry what is
+# learned about a word over to its relatives. A term's hash has its form's number in the top bits.
+STEM_BYTES = (4, 5, 6, 7)
 FORMS = ("words", *(f"stems_of_{length}" for length in STEM_BYTES))
-FORM_SHIFT = 61
+FORM_SHIFT = 60
 
 # Common English words of abuse, by theme, and words of courtesy, which vote the other way.
 ABUSE = {
@@ -45,21 +45,31 @@ class Terms:
         starts, ends, row = texts.word_starts, texts.word_ends, owners(texts.word_bounds)
         rows, hashes = [row], [texts.word_hashes()]
         for length in STEM_BYTES:
-            long_enough = np.flatnonzero(ends - starts >= length)
+            long_enough = np.flatnonzero(ends - starts > length)
             rows.append(row[long_enough])
             hashes.append(texts.prefix_hashes(starts[long_enough], length))
         marked = [h >> 64 - FORM_SHIFT | form << FORM_SHIFT for form, h in enumerate(hashes)]
         self.row, self.hashes = np.concatenate(rows), np.concatenate(marked).view(np.int64)
+        self.words = np.diff(texts.word_bounds)
+
+
+def prominence(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How much some hits stand out in a text: fully from two, and one more per hundred words."""
+    return np.minimum(hits / (2 + words / 100), 1)
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that has one of the `terms` or matches `pattern`, and abstains otherwise."""
+    """Fires on a text that matches `pattern` or has any of the `terms`, and abstains otherwise.
+
+    Terms that harmless texts also use now and then must together exceed `min_prominence`.
+    """
 
     name: str
     terms: tuple[int, ...] = ()
     pattern: str | None = None
     says_toxic: bool = True
+    min_prominence: float = 0.0
 
 
 def lexicon(name: str, words: str, says_toxic: bool = True) -> Voter:
@@ -80,19 +90,22 @@ def english_voters() -> list[Voter]:
 def votes(voters: Sequence[Voter]) -> Column:
     """A number in which bit v says whether voter v fires on `text`."""
     listed = HashList(np.array([term for voter in voters for term in voter.terms], dtype=np.int64))
-    bits_of_term = sum(np.isin(listed.hashes, v.terms) << bit for bit, v in enumerate(voters))
+    lexicons = {bit: np.isin(listed.hashes, v.terms) for bit, v in enumerate(voters) if v.terms}
     patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
+    any_pattern = "|".join(f"(?:{pattern})" for pattern in patterns.values())
 
     def vote(batch: pa.Array) -> pa.Array:
         terms, bits = Terms(batch), np.zeros(len(batch), dtype=np.int64)
         positions, places = listed.find(terms.hashes)
-        np.bitwise_or.at(bits, terms.row[positions], bits_of_term[places])
+        for bit, has_term in lexicons.items():
+            hits = np.bincount(terms.row[positions[has_term[places]]], minlength=len(batch))
+            bits[prominence(hits, terms.words) > voters[bit].min_prominence] |= 1 << bit
         # One pass with all patterns together leaves few texts to try each of them on.
         lowered = pc.ascii_lower(batch).fill_null("")
-        any_pattern = "|".join(f"(?:{pattern})" for pattern in patterns.values())
         suspects = np.flatnonzero(pc.match_substring_regex(lowered, any_pattern))
-        for bit, pattern in patterns.items() if len(suspects) else ():
-            bits[suspects] |= np.array(pc.match_substring_regex(lowered.take(suspects), pattern)) << bit
+        for bit, pattern in patterns.items():
+            matching = np.flatnonzero(pc.match_substring_regex(lowered.take(suspects), pattern))
+            bits[suspects[matching]] |= 1 << bit
         return pa.array(bits)
 
     return text_function(vote, "long")
