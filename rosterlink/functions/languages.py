@@ -43,7 +43,7 @@ LANGUAGES = (
     Language("Turkish", "çğıİöşü", ("windows-1254",)),
     Language("Baltic", "āąčēėęģīįķļņšūųž", ("windows-1257",)),
     Language("Russian", "авдеиклмнопрстуя", ("windows-1251", "koi8-r", "cp866", "iso-8859-5")),
-    Language("Greek", "αάεέηήιίκλμνοόπρσςτυ", ("windows-1253",)),
+    Language("Greek", "αάεέηήιίκλμνοόπρσςτυ", ("windows-1253", "iso-8859-7")),
     Language("Hebrew", "אבדהוילמםנןרשת", ("windows-1255",)),
     Language("Arabic", "ابةحدرسعلمنوي", ("windows-1256",)),
     Language("Korean", _two_byte_rows("euc-kr", 0xB0, 0xC8), ("euc-kr",)),

@@ -26,8 +26,8 @@ _SERIAL_ORIGIN = "1899-12-30"
 # A two-digit year is the latest one that lies no more than this many years after the arrival.
 _YEARS_AHEAD = {"birthdate": 0, "start_date": 5}
 
-# Up to this many day-first dates per row can be typing slips in a file that is not day first.
-_SLIPS_PER_ROW = 0.1
+# In a file that is not day first, up to this share of the numeric dates can be so by a slip.
+_SHARE_OF_SLIPS = 0.05
 
 _TIME = r"[ t](\d\d?):(\d\d)(?::(\d\d))?(?:\.\d+)? ?(?:([ap])\.?m\.?|z)?\z"
 _DECORATION = r"^(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*|(?<=\d)(?:st|nd|rd|th)\b|\bof\b"
@@ -58,7 +58,8 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
         cells = _with_readings(cells, field)
     cells = materialize(cells)
 
-    to_beat = F.greatest(_possible_only("straight", "swapped"), F.count("*") * _SLIPS_PER_ROW)
+    numeric = sum(F.count_if(F.col(field)["shape"] == "numeric") for field in _YEARS_AHEAD)
+    to_beat = F.greatest(_possible_only("straight", "swapped"), numeric * _SHARE_OF_SLIPS)
     order = F.when(_possible_only("swapped", "straight") > to_beat, "day_first")
     orders = cells.groupBy("source_file").agg(order.otherwise("month_first").alias("date_order"))
     (birthdate, birthdate_format), (start_ts, start_format) = map(_chosen_reading, _YEARS_AHEAD)

@@ -34,6 +34,7 @@ SCHEMAS = {
         review_id BIGINT, source_file STRING, row_no BIGINT, student_id BIGINT, form_name STRING,
         record_name STRING, reviewer STRING, reviewed_at TIMESTAMP_NTZ, is_match BOOLEAN""",
 }
+SCHEMAS |= {"legacy_files": SCHEMAS["inbox_files"], "regional_rows": SCHEMAS["enrollment_rows"]}
 
 # What identifies an enrollment row; it is also the order in which rows count as first.
 ROW_KEY = ("source_file", "row_no")
