@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.joins import lookup, union_all
-from rosterlink.operators.ranking import first_per_key, with_position
+from rosterlink.operators.ranking import first_per_key, top_per_key, with_position
 from rosterlink.session import carry_over, materialize
 
 
@@ -17,16 +17,20 @@ def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
     alike to all bidders form a lot: `items` gives each `item` its `lot`, and `bids` has one `score`
     for a `bidder` and a `lot`. So a thousand bidders for a thousand like items are a thousand rows.
 
-    Each pass grants all bids that nothing earlier can upset and drops those that have lost their
-    bidder or lot. The passes needed depend on the longest chain of rivals, not on the data's size.
+    A bidder's `choice` is the set of lots that tie for its best score. Each pass serves, for every
+    choice, all its bidders whom nobody else can get ahead of, and drops the bids that have lost
+    their bidder or lot. The passes needed depend on the longest chain of rivals who choose
+    differently, not on the data's size.
     """
-    bids = materialize(bids)
-    free = materialize(with_position(items, ["lot"], ["item"], "place"))
+    bids, free = materialize(bids), materialize(items)
     assigned = [bids.join(free, "lot").limit(0)]
     while not bids.isEmpty():
-        granted = with_position(_safe_bids(bids, free), ["lot"], ["rank"], "turn")
-        places = granted.withColumn("place", F.col("next_place") + F.col("turn") - 1)
-        taken = materialize(places.join(free, ["lot", "place"]).select("bidder", "item", "score"))
+        safe = materialize(_safe_bids(bids))
+        bidders = safe.select("choice", "rank", "bidder", "score").distinct()
+        offered = lookup(free, safe.select("choice", "lot").distinct(), "lot", "inner")
+        queue = with_position(bidders, ["choice"], ["rank"])
+        taken = queue.join(with_position(offered, ["choice"], ["item"]), ["choice", "position"])
+        taken = materialize(taken.select("bidder", "item", "score"))
         assigned.append(taken)
         free = carry_over(free.join(taken, "item", "left_anti"))
         waiting = lookup(bids, taken.select("bidder"), "bidder", "left_anti")
@@ -34,27 +38,20 @@ def assign_one_to_one(bids: DataFrame, items: DataFrame) -> DataFrame:
     return union_all(assigned).select("bidder", "item", "score")
 
 
-def _safe_bids(bids: DataFrame, free: DataFrame) -> DataFrame:
-    """The bids that are sure to get the next items of their lot, as long as those last.
+def _safe_bids(bids: DataFrame) -> DataFrame:
+    """The best bids of those who are sure to get the next items of their choice, while these last.
 
-    A bid is safe if it comes first for its bidder and for its lot (Preis, 1999). So are the bids
-    behind it, up to the first one whose bidder might yet go to another lot.
+    A bidder is safe who comes first for all the lots of its choice (Preis, 1999). So are those
+    behind it with the same choice, up to the first bid that anyone else has for one of these lots.
     """
-    next_items = free.groupBy("lot").agg(
-        F.min("item").alias("next_item"), F.min("place").alias("next_place")
-    )
-    bids = lookup(bids, next_items, "lot", "inner")
     levels = bids.groupBy("bidder", "score").agg(
-        F.min_by("lot", "next_item").alias("favorite"), (F.count("*") == 1).alias("undisputed")
-    )
-    favorites = first_per_key(levels, ["bidder"], [-F.col("score")]).drop("score")
-    ranked = materialize(
-        lookup(bids, favorites, "bidder").withColumn("rank", F.struct(-F.col("score"), "bidder"))
-    )
-    queues = ranked.groupBy("lot").agg(
-        F.min("rank").alias("head"),
-        F.expr("min(rank) FILTER (WHERE NOT (lot = favorite AND undisputed)) AS first_doubt"),
-    )
-    return lookup(ranked, queues, "lot").where(
-        "lot = favorite AND (rank = head OR first_doubt IS NULL OR rank < first_doubt)"
+        F.expr("struct(bit_xor(xxhash64(1, lot)) a, bit_xor(xxhash64(2, lot)) b) AS choice")
     )
+    choices = first_per_key(levels, ["bidder"], [-F.col("score")])
+    ranked = lookup(bids, choices, ["bidder", "score"])
+    ranked = materialize(ranked.withColumn("rank", F.struct(-F.col("score"), "bidder")))
+    firsts = ranked.groupBy("lot", "choice").agg(F.min("rank").alias("rank"))
+    rivals = top_per_key(firsts, ["lot"], ["rank"], 2).where("position = 2")
+    best_bids = ranked.where("choice IS NOT NULL")
+    outranked = lookup(best_bids, rivals.selectExpr("lot", "rank AS first_rival"), "lot", "inner")
+    return best_bids.join(outranked.where("rank >= first_rival"), "bidder", "left_anti")

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.operators import assignment
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.components import with_component
 from rosterlink.operators.joins import join_optional_id, lookup, salted_lookup, tiled_join
@@ -20,13 +21,14 @@ MANY_SLICES = {
 }
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("remainder", [0, 200])
+def test_components_follow_long_chains_and_hubs(spark, remainder):
     rng = random.Random(3)
     nodes = range(700)
     edges = [(n, n + 1) for n in range(200)] + [(300, leaf) for leaf in range(201, 400)]
     edges += [(rng.randrange(400, 650), rng.randrange(400, 650)) for _ in range(150)]
     edges += [(660, 660), (661, 662), (662, 661)]
-    labelled = with_component(spark.range(700), "id", spark.createDataFrame(edges))
+    labelled = with_component(spark.range(700), "id", spark.createDataFrame(edges), remainder)
     assert brute_force.partition(labelled.collect()) == brute_force.groups(nodes, edges)
 
 
@@ -59,6 +61,19 @@ def test_assignment_equals_going_through_the_pairs_in_order(spark, lot_count):
     assert bag(taken) == bag(brute_force.greedy_pairs(pairs))
 
 
+def test_a_crowd_tied_over_two_lots_is_served_in_one_pass(spark, monkeypatch):
+    passes, safe_bids = [], assignment._safe_bids
+    monkeypatch.setattr(assignment, "_safe_bids", lambda bids: passes.append(1) or safe_bids(bids))
+    bids = [(f"c{n}", lot, 100.0) for n in range(1_000) for lot in (0, 1)]
+    items = [(item, int(item % 3 == 0)) for item in range(600)]
+    pairs = [(who, item, score) for who, lot, score in bids for item, at in items if at == lot]
+    taken = assign_one_to_one(
+        spark.createDataFrame(bids, ["bidder", "lot", "score"]),
+        spark.createDataFrame(items, ["item", "lot"]),
+    )
+    assert bag(taken) == bag(brute_force.greedy_pairs(pairs)) and len(passes) == 1
+
+
 def test_versions_of_a_hot_key_are_joined_up_across_slices(spark, settings):
     settings(MANY_SLICES)
     rng = random.Random(9)
