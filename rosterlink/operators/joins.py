@@ -98,13 +98,13 @@ def tiled_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    condition: Column,
+    condition: Column | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Inner many-to-many join on `keys` and `condition`, with large keys spread over tiles."""
     left, right, tile_keys = cut_into_tiles(left, right, keys, tile_rows)
-    joined = left.hint("merge").join(right, tile_keys)
-    return joined.where(condition).drop(*tile_keys[len(keys) :])
+    joined = left.hint("merge").join(right, tile_keys).drop(*tile_keys[len(keys) :])
+    return joined if condition is None else joined.where(condition)
 
 
 def cut_into_tiles(

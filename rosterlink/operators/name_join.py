@@ -86,8 +86,8 @@ class NameJoin:
     def similar_people(self, probes: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
         """Like `similar`, but with a row for each person found, carrying all their columns."""
         people = self.people.withColumnRenamed("name_key", "found_key")
-        names = self.similar(probes, threshold).drop("id", "namesakes")
-        return names.join(people, [*self.block, "found_key"])
+        names = materialize(self.similar(probes, threshold).drop("id", "namesakes"))
+        return tiled_join(names, people, [*self.block, "found_key"], tile_rows=self.tile_rows)
 
     def closest_people(self, similar: DataFrame, count: int) -> DataFrame:
         """Cut a result of `similar` down to the `count` best people for each probing name.

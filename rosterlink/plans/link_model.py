@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, rounded_score, with_raw_score
-from rosterlink.operators.joins import join_optional_id, lookup, union_all
+from rosterlink.operators.joins import join_optional_id, lookup, tiled_join, union_all
 from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import Matcher
@@ -181,7 +181,7 @@ def _named_candidates(
 ) -> DataFrame:
     keys = [*block, "name_key"]
     found = matcher.names_by(*block).similar_people(asked, threshold)
-    return asked.join(found.select(*keys, "id"), keys)
+    return tiled_join(asked, materialize(found.select(*keys, "id")), keys)
 
 
 def _described(rows: DataFrame, matcher: Matcher) -> DataFrame:

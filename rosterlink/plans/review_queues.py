@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import rounded_score
-from rosterlink.operators.joins import lookup, union_all
+from rosterlink.operators.joins import lookup, tiled_join, union_all
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.operators.ranking import top_per_key
 from rosterlink.plans.identities import IDENTITY, Identities
@@ -70,11 +70,9 @@ def namesakes_anywhere(rows: DataFrame, matcher: Matcher) -> DataFrame:
     names = unmatched.select("csv_fullname", "name_key", has_name.alias("has_name"))
     students = matcher.students.select("id", "name_key", has_name.alias("has_name"))
     search = NameJoin(students, ["has_name"], max_block_pairs=0, min_signature_rows=0)
-    return (
-        search.similar_people(names, matcher.threshold)
-        .join(names.distinct(), "name_key")
-        .select("csv_fullname", "id", rounded_score().alias("score"))
-    )
+    found = materialize(search.similar_people(names, matcher.threshold))
+    pairs = tiled_join(found, names.drop("has_name").distinct(), ["name_key"])
+    return pairs.select("csv_fullname", "id", rounded_score().alias("score"))
 
 
 def _unmatched(identities: Identities, matcher: Matcher) -> DataFrame:

@@ -21,7 +21,9 @@ def larger(spark):
     return District(spark, sample_dir("sf0.01"))
 
 
-def test_the_classifier_ranks_held_out_reviews_well(spark, larger):
+@pytest.mark.parametrize("size, least_area, least_accuracy", [("sf0.01", 0.9, 0.85), ("sf0.1", 0.95, 0.9)])
+def test_the_classifier_ranks_held_out_reviews_well(spark, size, least_area, least_accuracy):
+    larger = District(spark, sample_dir(size))
     reviews = larger.table("link_reviews")
     predictions = learning.learn_link_classifier(spark, larger.data_dir)
     on_roster = reviews.join(larger.roster, F.expr("student_id = id"), "left_semi")
@@ -29,7 +31,8 @@ def test_the_classifier_ranks_held_out_reviews_well(spark, larger):
     assert bag(predictions.select("review_id")) == bag(held_out.select("review_id"))
     judged = predictions.join(reviews.where("is_match IS NOT NULL"), "review_id")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    assert area.evaluate(judged.withColumn("label", F.col("is_match").cast("double"))) >= 0.9
+    assert area.evaluate(judged.withColumn("label", F.col("is_match").cast("double"))) >= least_area
+    assert judged.selectExpr("avg(int(predicted = is_match))").first()[0] >= least_accuracy
 
 
 def test_learned_links_agree_with_held_out_verdicts(spark, larger):
