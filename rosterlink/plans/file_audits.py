@@ -11,7 +11,8 @@ from rosterlink.operators.joins import lookup, union_all
 from rosterlink.operators.ranking import with_position
 from rosterlink.session import materialize
 from rosterlink.sinks.ledger import ledger_entries
-from rosterlink.sources.csv_files import CsvFiles, with_text
+from rosterlink.sources.csv_files import CsvFiles, table_headers, table_records
+from rosterlink.sources.decoding import with_text
 
 
 def file_selection(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:
@@ -68,10 +69,10 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
     """
     hashed = files.withColumn("bytes_digest", F.sha2("file_bytes", 256))
     digests = materialize(
-        with_text(hashed)
-        .where("text != ''")
-        .selectExpr("file_path", "modified_at", "bytes_digest", "sha2(text, 256) AS text_digest")
-    )
+        with_text(hashed).selectExpr(
+            "file_path", "modified_at", "bytes_digest", "sha2(text, 256) AS text_digest"
+        )
+    ).where("text_digest != sha2('', 256)")
     originals = digests.groupBy("text_digest").agg(
         F.min(F.struct("modified_at", "file_path", "bytes_digest")).alias("original"),
         F.count("*").alias("copies"),
@@ -88,17 +89,17 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
     )
 
 
-def header_mapping(files: CsvFiles) -> DataFrame:
+def header_mapping(files: DataFrame) -> DataFrame:
     """For each file and field, the rule that found it, and the header and number of its column."""
-    return files.verdicts.selectExpr("file_path", "header", "inline(fields)").selectExpr(
+    return table_headers(files).selectExpr("file_path", "header", "inline(fields)").selectExpr(
         "file_path", "field", "rule", "get(header, column_no - 1) AS header", "column_no"
     )
 
 
-def unknown_cells(files: CsvFiles) -> DataFrame:
+def unknown_cells(files: DataFrame) -> DataFrame:
     """Every filled cell of a column that is none of the known fields, as one long table."""
     return (
-        files.records()
+        table_records(files)
         .selectExpr("*", "posexplode(cells) AS (index, cell)")
         .where("array_position(field_columns, index + 1) = 0")
         .where(null_if_missing(F.col("cell")).isNotNull())

@@ -66,8 +66,12 @@ class District:
         """Every distinct identity with its link; cheaper than `matches` where only totals count."""
         return self.matcher.link(Identities(self.rows).table)
 
+    @cached_property
+    def uploads(self) -> DataFrame:
+        """The rows of `inbox_files` that the loader would take."""
+        return self.table("inbox_files").where(NameRule.LOADER.accepts())
+
     @cached_property
     def enrollment_files(self) -> CsvFiles:
-        """The files in `inbox_files` that the loader would take."""
-        files = self.table("inbox_files").where(NameRule.LOADER.accepts())
-        return CsvFiles.from_table(spread(files))
+        """The `uploads`, validated."""
+        return CsvFiles.from_table(spread(self.uploads))

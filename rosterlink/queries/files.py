@@ -28,10 +28,15 @@ def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_any_charset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess each file's character set from its bytes, among Unicode and twenty legacy ones."""
+    """Guess each file's character set from its bytes, among Unicode and some twenty legacy ones."""
     return charsets.guess_charsets(spread(read_table(spark, data_dir, "inbox_files")))
 
 
+def guess_legacy_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guess the character set of each file from the partner sites with older systems."""
+    return charsets.guess_charsets(spread(read_table(spark, data_dir, "legacy_files")))
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files sent again under another name or encoding, which the ledger cannot recognize."""
     return file_audits.repeated_uploads(read_table(spark, data_dir, "inbox_files"))
@@ -39,7 +44,7 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which column of each enrollment file serves as each field, and by which rule."""
-    return file_audits.header_mapping(District(spark, data_dir).enrollment_files)
+    return file_audits.header_mapping(District(spark, data_dir).uploads)
 
 
 def quarantine_files(
@@ -53,7 +58,7 @@ def quarantine_files(
 
 def passthrough_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the cells of all columns that linking does not know, whatever each file's layout."""
-    return file_audits.unknown_cells(District(spark, data_dir).enrollment_files)
+    return file_audits.unknown_cells(District(spark, data_dir).uploads)
 
 
 def layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,6 +38,13 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", False)
         return reader.parquet(self.path)
 
+    def added_since(self, earlier: DataFrame) -> DataFrame:
+        """The rows appended after `earlier` came from `read`. Only their files are opened."""
+        files = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        if not files:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(unquote, files))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, which must have all columns of the schema."""
         rows.to(StructType.fromDDL(self.schema)).write.mode("append").parquet(self.path)

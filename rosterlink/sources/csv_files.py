@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,10 +15,12 @@ from rosterlink.functions.text import null_if_missing
 from rosterlink.session import materialize, task_count
 from rosterlink.sources.folder import cut_into_pieces
 from rosterlink.sources.piece_tasks import (
+    HEADER_SCHEMA,
     OUTLINE_SCHEMA,
-    decode_files,
     outline_pieces,
+    read_headers,
     split_pieces,
+    split_whole_files,
 )
 
 _BUNDLE_COLUMNS = "earlier BIGINT, records ARRAY<ARRAY<STRING>>"
@@ -64,8 +66,7 @@ class CsvFiles:
     @classmethod
     def from_table(cls, files: DataFrame, options: ReadOptions = ReadOptions()) -> CsvFiles:
         """The files of a table that holds each `file_path` with its `file_bytes`."""
-        pieces = files.selectExpr("file_path", "0L AS start", "file_bytes AS content")
-        return cls(pieces.withColumn("fallback", F.lit(options.fallback_encoding)), options.headers)
+        return cls(_as_pieces(files, options), options.headers)
 
     def records(self) -> DataFrame:
         """The data records of the usable files, numbered from 1 in `row_no`.
@@ -82,26 +83,11 @@ class CsvFiles:
         tags = offsets.join(self.verdicts.where("usable"), "file_path").selectExpr(
             "file_path", "start", "struct(file_path, offset, header, fields.column_no) AS tag"
         )
-        schema = StructType([tags.schema["tag"], *StructType.fromDDL(_BUNDLE_COLUMNS)])
-        fields = [
-            null_if_missing(F.expr(f"get(cells, tag.column_no[{index}] - 1)")).alias(rule.field)
-            for index, rule in enumerate(self._rules)
-        ]
-        return (
-            self._pieces.join(tags, ["file_path", "start"])
-            .repartition(task_count(tags.sparkSession), "file_path", "start")
-            .mapInArrow(split_pieces, schema)
-            .selectExpr("tag", "earlier", "posexplode(records) AS (position, cells)")
-            .select(
-                "tag.file_path",
-                F.expr("tag.offset + earlier + position AS row_no"),
-                *fields,
-                "tag.header",
-                F.col("tag.column_no").alias("field_columns"),
-                F.expr("cells || array_repeat(string(NULL), size(tag.header) - size(cells)) cells"),
-            )
-            .where("row_no > 0")
+        pieces = self._pieces.join(tags, ["file_path", "start"])
+        bundles = pieces.repartition(task_count(tags.sparkSession), "file_path", "start").mapInArrow(
+            split_pieces, StructType([tags.schema["tag"], *StructType.fromDDL(_BUNDLE_COLUMNS)])
         )
+        return _unbundled(bundles.select("tag.*", "earlier", "records"), self._rules)
 
     def _judge(self) -> DataFrame:
         files = self._outlines.groupBy("file_path").agg(
@@ -111,14 +97,7 @@ class CsvFiles:
             F.expr("bool_or(ends_in_quotes) AS cut_off"),
             F.expr("bool_or(unreadable) AS unreadable"),
         )
-        missing = F.concat_ws(
-            ",",
-            *(
-                F.when(F.col("fields")[index]["rule"] == "absent", rule.field)
-                for index, rule in enumerate(self._rules)
-                if rule.required
-            ),
-        )
+        missing = _missing_fields(self._rules)
         reason = (
             F.when(F.col("unreadable"), "unreadable")
             .when(F.col("header").isNull(), "empty")
@@ -140,9 +119,53 @@ class CsvFiles:
         )
 
 
-def with_text(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """Replace `file_bytes` by the file's `encoding` and its `text`; bad bytes become U+FFFD."""
-    kept = files.drop("file_bytes").schema
-    schema = StructType([*kept, *StructType.fromDDL("encoding STRING, text STRING")])
-    whole = files.withColumn("fallback", F.lit(options.fallback_encoding))
-    return whole.withColumnRenamed("file_bytes", "content").mapInArrow(decode_files, schema)
+def table_headers(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """The `header` and the `fields` of each file in a table. No other record is parsed."""
+    headers = _as_pieces(files, options).mapInArrow(read_headers, from_arrow_schema(HEADER_SCHEMA))
+    return headers.withColumn("fields", resolve_fields(F.col("header"), options.headers))
+
+
+def table_records(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """`CsvFiles.records` for the files in a table. Each is judged and split where it is read."""
+    schema = f"tag STRUCT<file_path STRING, header ARRAY<STRING>>, {_BUNDLE_COLUMNS}"
+    bundles = (
+        _as_pieces(files, options)
+        .mapInArrow(split_whole_files, schema)
+        .withColumn("fields", resolve_fields(F.col("tag.header"), options.headers))
+        .where(_missing_fields(options.headers) == "")
+        .selectExpr("tag.*", "0L AS offset", "fields.column_no", "earlier", "records")
+    )
+    return _unbundled(bundles, options.headers)
+
+
+def _as_pieces(files: DataFrame, options: ReadOptions) -> DataFrame:
+    pieces = files.selectExpr("file_path", "0L AS start", "file_bytes AS content")
+    return pieces.withColumn("fallback", F.lit(options.fallback_encoding))
+
+
+def _missing_fields(rules: Sequence[HeaderRule]) -> Column:
+    absent = (
+        F.when(F.col("fields")[index]["rule"] == "absent", rule.field)
+        for index, rule in enumerate(rules)
+        if rule.required
+    )
+    return F.concat_ws(",", *absent)
+
+
+def _unbundled(bundles: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+    fields = [
+        null_if_missing(F.expr(f"get(cells, column_no[{index}] - 1)")).alias(rule.field)
+        for index, rule in enumerate(rules)
+    ]
+    return (
+        bundles.selectExpr("*", "posexplode(records) AS (position, cells)")
+        .select(
+            "file_path",
+            F.expr("offset + earlier + position AS row_no"),
+            *fields,
+            "header",
+            F.col("column_no").alias("field_columns"),
+            F.expr("cells || array_repeat(string(NULL), size(header) - size(cells)) AS cells"),
+        )
+        .where("row_no > 0")
+    )

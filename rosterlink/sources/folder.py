@@ -6,36 +6,60 @@ which have to be reported too, and they read a CSV file with quoted line breaks
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
+import os
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
+from urllib.parse import unquote, urlparse
 
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.session import local_rows, materialize, of_unknown_size, task_count
+from rosterlink.session import local_rows, materialize, new_work_folder, of_unknown_size, task_count
+from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sources.piece_tasks import SCOUT_SCHEMA, scout_ranges
-from rosterlink.storage import full_uri
+from rosterlink.storage import arrow_uri, exists, file_sizes, full_uri
 
-_FILE_COLUMNS = ("file_path", "uri", "fallback")
+FILE_SCHEMA = "file_path STRING, byte_count BIGINT"
+
+# No more of a listing than this is in memory at a time.
+FILES_PER_PAGE = 100_000
 
+_FILE_COLUMNS = ("file_path", "uri", "fallback")
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path`, `uri` and `byte_count` of the files in a folder, without its subfolders.
 
-    A folder that does not exist is empty.
-    """
-    folder_uri = re.sub("^s3[an]:", "s3:", full_uri(spark, folder))
-    file_system, path = FileSystem.from_uri(folder_uri)
-    files = [
-        (entry.base_name, f"{folder_uri}/{quote(entry.base_name)}", entry.size)
-        for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))
-        if entry.is_file
-    ]
-    listing = local_rows(spark, files, "file_path STRING, uri STRING, byte_count BIGINT")
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in a folder, one at a time. An absent folder is empty."""
+    if not exists(spark, folder):
+        return
+    location = urlparse(full_uri(spark, folder))
+    if location.scheme != "file":
+        yield from file_sizes(spark, folder)
+        return
+    # Hadoop would read a mounted folder all at once.
+    with os.scandir(unquote(location.path)) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_size
+
+
+def list_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
+    """The `file_path`, `byte_count` and `uri` of the files in a folder, without its subfolders."""
+    files = files_in(spark, folder)
+    full_pages = ParquetTable(spark, new_work_folder(spark, "listing"), FILE_SCHEMA)
+    while len(page := list(islice(files, page_size))) == page_size:
+        full_pages.append(local_rows(spark, page, FILE_SCHEMA).coalesce(1))
+    return as_listing(local_rows(spark, page, FILE_SCHEMA).union(full_pages.read()), folder)
+
+
+def as_listing(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `uri` at which tasks find each `file_path` of a folder."""
+    name = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
+    uri = F.concat(F.lit(f"{arrow_uri(files.sparkSession, folder)}/"), name)
     # Otherwise Spark takes the records of a few huge files to be as small as their listing.
-    return of_unknown_size(listing)
+    return of_unknown_size(files.withColumn("uri", uri))
 
 
 def cut_into_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:
@@ -74,15 +98,19 @@ def _cut_large_files(files: DataFrame, piece_bytes: int) -> DataFrame:
     begins_in_quotes = F.lag("ends_in_quotes").over(in_file)
     start = F.when(begins_in_quotes, F.col("start_after_quotes")).otherwise(F.col("line_start"))
     other_than_utf8 = F.max(F.nullif("encoding", F.lit("utf-8"))).over(whole_file)
+    # If a quote is never closed, all that follows the range in which its record starts is more of
+    # that record. The last piece can stop there, still inside the quotes.
+    never_closed = F.max_by("ends_in_quotes", "line_start").over(whole_file)
     starts = _with_quote_state(reports, in_file).select(
         "file_path",
         "line_start",
         start.alias("start"),
         F.coalesce(other_than_utf8, "encoding").alias("encoding"),
         F.bool_or("unreadable").over(whole_file).alias("unreadable"),
+        F.when(never_closed, F.lead("line_start").over(in_file)).alias("early_end"),
     )
     # If any range could not be read, the file's pieces get no end, and so cannot be read either.
-    end = F.when(~F.col("unreadable"), F.coalesce("next_start", "byte_count"))
+    end = F.when(~F.col("unreadable"), F.coalesce("next_start", "early_end", "byte_count"))
     return (
         starts.where("start IS NOT NULL")
         .withColumn("next_start", F.lead("start").over(in_file))

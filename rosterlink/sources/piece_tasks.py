@@ -10,7 +10,7 @@ import csv
 import io
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from urllib.parse import unquote
 
@@ -52,18 +52,17 @@ SCOUT_SCHEMA = pa.schema(
     }
 )
 
+HEADER_SCHEMA = pa.schema({"file_path": pa.string(), "header": pa.list_(pa.string())})
+
 _CODE_UNITS = {"utf-16le": np.dtype("<u2"), "utf-16be": np.dtype(">u2")}
 _RECORDS_PER_ROW = 2_000
 _SEARCH_BYTES = 65_536
 
-# Only a runaway record, such as one after a stray quote, makes a piece longer than this.
-_MAX_PIECE_BYTES = 2**30
-
 _file_systems = {}
 
 
 class UnreadableFile(Exception):
-    """A file is gone, off limits or beyond cutting. Passing faults are left to Spark's retries."""
+    """A file is gone or off limits. Passing faults are left to Spark's retries."""
 
 
 def sniff_encoding(content: bytes, fallback: str) -> str:
@@ -73,13 +72,29 @@ def sniff_encoding(content: bytes, fallback: str) -> str:
     return _marked_encoding(content) or _unmarked_encoding(content, fallback)
 
 
-def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the `content` and `fallback` of whole files by their `encoding` and `text`."""
+def decode_texts(contents: pa.Array, encodings: pa.Array) -> pa.Array:
+    """Decode bytes that have lost their byte-order mark. Null gives null."""
+    pairs = zip(contents.to_pylist(), encodings.to_pylist())
+    texts = (None if raw is None else raw.decode(_codec(name), "replace") for raw, name in pairs)
+    return pa.array(texts, pa.string())
+
+
+def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the first record of whole files, and parse no further."""
     for batch in batches:
-        files = batch.select(["content", "fallback"]).to_pylist()
-        encodings = pa.array([sniff_encoding(**file) for file in files], pa.string())
-        described = batch.drop_columns(["content", "fallback"]).append_column("encoding", encodings)
-        yield described.append_column("text", pa.array(map(_text_of, files), pa.string()))
+        files = [file | {"header": next(_records(file), None)} for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(files, HEADER_SCHEMA)
+
+
+def split_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `split_pieces` for whole files, less the malformed. The tag has path and header."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            lines = list(_lines_as_cells(_lines_of(file)))
+            header = next(filter(None, lines), None)
+            if header and not lines[-1] and max(map(len, lines)) == len(header):
+                tag = pa.array([(file["file_path"], header)], pa.struct(HEADER_SCHEMA))
+                yield from _bundles(filter(None, lines), tag)
 
 
 def outline_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +108,7 @@ def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Emit each piece's `records` in bundles, with the number before them and its `tag` column."""
     for batch in batches:
         for index, piece in enumerate(batch.drop_columns("tag").to_pylist()):
-            records = filter(None, _lines_as_cells(io.StringIO(_text_of(piece), newline="")))
-            earlier = 0
-            while bundle := list(islice(records, _RECORDS_PER_ROW)):
-                cells = pa.array([bundle], pa.list_(pa.list_(pa.string())))
-                tag = batch["tag"].slice(index, 1)
-                yield pa.record_batch({"tag": tag, "earlier": [earlier], "records": cells})
-                earlier += len(bundle)
+            yield from _bundles(_records(piece), batch["tag"].slice(index, 1))
 
 
 def scout_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +118,28 @@ def scout_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(reports), SCOUT_SCHEMA)
 
 
+def _records(piece: dict) -> Iterator[list[str]]:
+    return filter(None, _lines_as_cells(_lines_of(piece)))
+
+
+def _bundles(records: Iterator[list[str]], tag: pa.Array) -> Iterator[pa.RecordBatch]:
+    earlier = 0
+    while bundle := list(islice(records, _RECORDS_PER_ROW)):
+        cells = pa.array([bundle], pa.list_(pa.list_(pa.string())))
+        yield pa.record_batch({"tag": tag, "earlier": [earlier], "records": cells})
+        earlier += len(bundle)
+
+
 def _outline(piece: dict) -> dict:
+    first_record, records, widest, cells, unreadable = None, 0, 0, [], False
     try:
-        text, unreadable = _text_of(piece), False
+        for cells in _lines_as_cells(_lines_of(piece)):
+            if cells:
+                first_record = first_record or cells
+                records += 1
+                widest = max(widest, len(cells))
     except UnreadableFile:
-        text, unreadable = "", True
-    first_record, records, widest = None, 0, 0
-    for cells in _lines_as_cells(io.StringIO(text, newline="")):
-        if cells:
-            first_record = first_record or cells
-            records += 1
-            widest = max(widest, len(cells))
+        unreadable = True
     figures = {"first_record": first_record, "records": records, "widest": widest}
     return piece | figures | {"ends_in_quotes": bool(cells), "unreadable": unreadable}
 
@@ -136,7 +156,7 @@ def _scout(span: dict) -> dict | None:
             if start is None:
                 return None
             end = _after_line_break(file, unit, span["end"], file.size()) or file.size()
-            content = _read(file, start, end)
+            content = file.read_at(end - start, start)
     except UnreadableFile:
         return report | {"unreadable": True}
     encoding = marked or _unmarked_encoding(content, span["fallback"])
@@ -158,7 +178,7 @@ def _quoting(content: bytes, start: int, unit: np.dtype) -> dict:
     }
 
 
-def _lines_as_cells(lines: io.StringIO) -> Iterator[list[str]]:
+def _lines_as_cells(lines: Iterable[str]) -> Iterator[list[str]]:
     """Records, with `[]` for an empty line. The last item is `[]` unless a quote is still open."""
     csv.field_size_limit(2**31 - 1)
     return csv.reader(chain(lines, [""]))
@@ -194,22 +214,30 @@ def _open(uri: str) -> pa.NativeFile:
         raise UnreadableFile(uri) from error
 
 
-def _read(file: pa.NativeFile, start: int, end: int | None) -> bytes:
-    if end is None or end - start > _MAX_PIECE_BYTES:
-        raise UnreadableFile(f"No end of a record was found after byte {start}")
-    return file.read_at(end - start, start)
-
-
-def _text_of(piece: dict) -> str:
+def _lines_of(piece: dict) -> Iterator[str]:
+    """A piece of a large file is streamed, since a long record can make it any size."""
     content = piece.get("content")
     if content is None:
+        if piece["end"] is None:
+            raise UnreadableFile(piece["uri"])
         with _open(piece["uri"]) as file:
-            content = _read(file, piece["start"], piece["end"])
-    encoding = piece.get("encoding")
-    if encoding is None:
+            stream = file.get_stream(piece["start"], piece["end"] - piece["start"])
+            if piece["encoding"]:
+                yield from _decoded(stream, piece["encoding"])
+                return
+            content = stream.read()
+    if content:
         encoding = sniff_encoding(content, piece["fallback"])
-        content = content.removeprefix(BYTE_ORDER_MARKS.get(encoding, b""))
-    return content.decode(encoding.removesuffix("-bom"), "replace") if content else ""
+        unmarked = content.removeprefix(BYTE_ORDER_MARKS.get(encoding, b""))
+        yield from _decoded(io.BytesIO(unmarked), encoding)
+
+
+def _decoded(stream: io.IOBase, encoding: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(stream, _codec(encoding), "replace", newline="")
+
+
+def _codec(encoding: str) -> str:
+    return encoding.removesuffix("-bom")
 
 
 def _marked_encoding(content: bytes) -> str | None:

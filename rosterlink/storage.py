@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,17 +21,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder that is known to be small."""
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
     file_system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return file_system.getContentSummary(location).getLength()
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in sorted order, that a glob pattern finds, if any."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[-1].getPath().getName() if found else None
+def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in a folder, fetched from the file system page by page."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getLen()
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -38,6 +43,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The `full_uri` as PyArrow spells it, for tasks that open files themselves."""
+    return re.sub("^s3[an]:", "s3:", full_uri(spark, path))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -9,10 +9,11 @@ import pytest
 from rosterlink.plans.ingest import read_folder
 from rosterlink.queries import files as queries
 from rosterlink.sources.csv_files import CsvFiles, ReadOptions
-from rosterlink.sources.folder import list_folder
+from rosterlink.sources.folder import cut_into_pieces, list_folder
+from rosterlink.storage import file_sizes
 from tests.brute_force import ParsedFile
 from tests.odd_tables import HEADER
-from tests.support import bag, lay_out, parsed_files, sql_rows
+from tests.support import bag, lay_out, parsed_files, physical_plan, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,33 @@ def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, piece_bytes)
     )
 
 
+def test_a_long_record_is_read_and_an_open_quote_is_judged_without_its_tail(spark, tmp_path):
+    remark = "a long remark\n" * 500
+    (tmp_path / "closed.csv").write_text(f'{HEADER}\nAnn,Lee,,,"{remark}"\nBo,Li')
+    (tmp_path / "open.csv").write_text(f'{HEADER}\nAnn,Lee,,,"{remark}\nBo,Li')
+    listing = list_folder(spark, str(tmp_path))
+    files = CsvFiles.from_listing(listing, ReadOptions(piece_bytes=100))
+    reasons = dict(files.verdicts.select("file_path", "reason").collect())
+    assert reasons == {"closed.csv": None, "open.csv": "malformed"}
+    assert bag(files.records().selectExpr("row_no", "cells[4]")) == bag([(1, remark), (2, None)])
+    pieces = cut_into_pieces(listing.selectExpr("*", "'ascii' AS fallback"), 100).collect()
+    assert max(piece.end for piece in pieces if piece.file_path == "open.csv") < 300
+
+
+def test_a_listing_of_several_pages_is_complete(spark, tmp_path):
+    sizes = [(f"_{size} +%.csv", size) for size in range(5)]
+    for name, size in sizes:
+        (tmp_path / name).write_text("x" * size)
+    (tmp_path / "subfolder").mkdir()
+    assert bag(list_folder(spark, str(tmp_path), page_size=2).drop("uri")) == bag(sizes)
+    assert sorted(file_sizes(spark, str(tmp_path))) == sizes
+
+
+@pytest.mark.parametrize("query", [queries.passthrough_cells, queries.resolve_headers])
+def test_file_contents_are_not_shuffled(spark, data_dir, query):
+    assert "Exchange" not in physical_plan(query(spark, data_dir))
+
+
 def test_the_fallback_encoding_can_be_chosen(spark, tmp_path):
     (tmp_path / "enrollment.csv").write_bytes(f"{HEADER}\nАнна,Ли".encode("koi8-r"))
     records = read_folder(spark, str(tmp_path), ReadOptions(fallback_encoding="koi8-r"))

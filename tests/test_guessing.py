@@ -1,7 +1,10 @@
 """Guessing character sets and date conventions. All names and files are made up."""
 
+import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+
 from rosterlink.plans.charsets import guess_charsets
 from rosterlink.plans.date_conventions import dates_by_convention
 from rosterlink.queries import enrollments, files
@@ -28,6 +31,11 @@ SAMPLES = {
     "Zoë,李\nАнна,Lee": "utf-8 utf-8-sig utf-16 utf-32 utf-16le utf-16be utf-32le utf-32be",
 }
 
+SITE_CHARSETS = [f"windows-{number}" for number in range(1250, 1257)] + (
+    "iso-8859-2 iso-8859-5 iso-8859-7 koi8-r cp850 cp866 macintosh shift_jis euc-jp gbk big5 "
+    "euc-kr utf-16le utf-16be"
+).split()
+
 
 def test_every_sample_decodes_to_its_text_under_the_guessed_charset(spark):
     cases = [
@@ -57,6 +65,51 @@ def test_guesses_agree_with_the_known_encodings_of_the_generated_files(spark):
     assert guesses == {file.path: known_charset(file) for file in parsed_files(data_dir)}
 
 
+def test_legacy_files_decode_to_the_words_that_the_unicode_ones_use(spark):
+    """No rule was tuned on these files. Each of their languages also comes in UTF-8.
+
+    A guess is right if no charset that the sites use gives a larger share of known words.
+    """
+
+    def words(content, charset):
+        found = re.findall(r"[\w\ufffd]+", content.decode(charset.removesuffix("-bom"), "replace"))
+        return [word for word in found if not word.isascii()]
+
+    data_dir = sample_dir("sf0.1")
+    stored = pq.read_table(f"{data_dir}/legacy_files.parquet").to_pydict()
+    contents = dict(zip(stored["file_path"], stored["file_bytes"]))
+    plain = [raw for raw in contents.values() if raw.decode(errors="ignore").encode() == raw]
+    vocabulary = {word for raw in plain for word in words(raw, "utf-8")}
+
+    def known_share(content, charset):
+        found = ["?"] if charset == "binary" else words(content, charset)
+        return sum(word in vocabulary for word in found) / max(len(found), 1)
+
+    right = [
+        known_share(raw, charset) >= max(known_share(raw, other) for other in SITE_CHARSETS)
+        for path, charset, *_ in files.guess_legacy_charsets(spark, data_dir).collect()
+        if (raw := contents[path]) not in plain
+    ]
+    assert len(right) > 200 and sum(right) >= 0.9 * len(right)
+
+
+def test_rows_without_numeric_dates_do_not_change_a_files_order(spark):
+    telling = [("25/12/2014",)] * 10 + [("3/7/2015",)] * 5
+    rows = enrollment_rows(spark, "birthdate", telling + [("2015-03-07",), (None,)] * 500)
+    assert dates_by_convention(rows).select("date_order").distinct().collect() == [("day_first",)]
+
+
+def test_regional_birthdates_agree_with_those_of_the_numbered_students(spark):
+    data_dir = sample_dir("sf0.01")
+    born = pq.read_table(f"{data_dir}/stu.parquet", columns=["id", "bd"]).drop_null().to_pylist()
+    born = {str(student["id"]): student["bd"].date() for student in born}
+    rows = pq.read_table(f"{data_dir}/regional_rows.parquet").to_pylist()
+    truth = {(row["source_file"], row["row_no"]): born.get(row["school_id"]) for row in rows}
+    read = enrollments.guess_regional_dates(spark, data_dir).where("birthdate_format != 'missing'")
+    agreeing = [row.birthdate == truth[row[:2]] for row in read.collect() if truth[row[:2]]]
+    assert sum(agreeing) >= 0.85 * len(agreeing)
+
+
 def test_a_files_clear_dates_decide_its_ambiguous_ones(spark):
     def file(name, *birthdates):
         return enrollment_rows(spark, "birthdate", [(cell,) for cell in birthdates], name)
