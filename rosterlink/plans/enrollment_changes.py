@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,13 @@ class CurrentEnrollments:
     """A stored table of each enrollment's newest row, and beside it the rows that have no key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current", ENROLLMENT_KEY)
+        newest = partial(last_per_key, keys=ENROLLMENT_KEY, order=CHANGE_ORDER)
+        self.table = KeyedTable(spark, f"{folder}/current", ENROLLMENT_KEY, newest)
         self.keyless = ParquetTable(spark, f"{folder}/keyless", SCHEMAS["enrollment_rows"])
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert raw enrollment rows. Their order does not matter, nor does merging them twice."""
-        changes = dated_changes(rows, _STATE)
-        self.table.merge(changes, lambda both: last_per_key(both, ENROLLMENT_KEY, CHANGE_ORDER))
+        self.table.upsert(dated_changes(rows, _STATE))
         keyless = rows.where(~has_enrollment_key())
         self.keyless.append(keyless.join(self.keyless.read(), list(ROW_KEY), "left_anti"))
 

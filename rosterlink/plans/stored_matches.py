@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.operators.ranking import last_per_key
 from rosterlink.plans.identities import IDENTITY
 from rosterlink.plans.matching import Matcher
 from rosterlink.sinks.keyed_table import KeyedTable
@@ -26,7 +25,7 @@ class StoredMatches:
         """Match only the rows still unmatched. A link once made is never revised."""
         unmatched = self.table.read().where("id IS NULL")
         recovered = _attempt(unmatched, matcher, attempt).where("id IS NOT NULL")
-        self.table.merge(recovered, lambda both: last_per_key(both, ROW_KEY, ["attempt"]))
+        self.table.upsert(recovered)
 
     def read(self) -> DataFrame:
         """The current link of every row."""

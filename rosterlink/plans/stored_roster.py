@@ -13,7 +13,9 @@ class StoredRoster:
     """Each change publishes a new version, so a running job never sees half a roster."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["id"])
+        self.table = KeyedTable(
+            spark, path, ["id"], lambda rows: first_per_key(rows, ["id"], ["precedence"])
+        )
 
     def rebuild(self, stu: DataFrame, loc: DataFrame) -> None:
         """Replace the roster by that of these student rows."""
@@ -21,9 +23,7 @@ class StoredRoster:
 
     def add(self, stu: DataFrame, loc: DataFrame) -> None:
         """Take in further student rows; each replaces the stored one only if it ranks earlier."""
-        self.table.merge(
-            ranked_roster(stu, loc), lambda both: first_per_key(both, ["id"], ["precedence"])
-        )
+        self.table.upsert(ranked_roster(stu, loc))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The latest roster, or that of the given version."""

@@ -4,136 +4,119 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlink.operators.joins import lookup
-from rosterlink.session import materialize, no_rows, task_count
-from rosterlink.storage import child_names, last_matching_name, publish_text, read_text
+from rosterlink.operators.joins import union_all
+from rosterlink.operators.ranking import last_per_key
+from rosterlink.storage import exists, folder_bytes, publish_text, read_text
+
+# When a table has more folders than this, its newest ones are compacted.
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: for each bucket that has rows, the folder that holds them."""
+    """One version of a table: its folders, oldest first, with their sizes in bytes."""
 
-    version: int
-    bucket_count: int
+    version: int = 0
     schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     batch_id: int = -1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Plain Parquet cannot be updated in place, so rows are hashed into buckets by their `keys`.
-
-    A change writes new copies of the buckets it touches and then publishes a small snapshot file
-    that names them. A writer that dies before that leaves the table as it was. Nothing is ever
-    deleted; folders that the latest snapshot does not name can be expired at leisure.
+    """An upsert appends a folder with its own rows only, and reading reduces them to one per key.
 
-    `bucket_count` is fixed by the first write and defaults to the number of shuffle partitions.
-    The table expects one writer at a time.
+    `combine` does that reduction, and has to accept its own results. Without it, the latest row of
+    a key wins. A change takes effect when a small snapshot file names its folder, so a writer that
+    dies leaves the table as it was. Folders that the latest snapshot does not name can be expired;
+    the snapshots must stay. The table expects one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    bucket_count: int | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def version(self) -> int:
         """The number of the latest version, counting from 1; 0 if nothing has been written."""
-        name = last_matching_name(self.spark, f"{self.path}/snapshots/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+
+        def is_unwritten(version: int) -> bool:
+            return not exists(self.spark, self._snapshot_path(version))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the given one."""
         snapshot = self._snapshot(version)
         if snapshot.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._read_buckets(snapshot, list(snapshot.folders))
+        return self._reduced(list(snapshot.folders), StructType.fromJson(snapshot.schema))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows`, which have distinct keys, the whole content of the table."""
         current = self._snapshot()
-        self._commit(current, rows, kept={}, batch_id=current.batch_id)
-
-    def put(self, rows: DataFrame) -> None:
-        """Upsert rows with distinct keys, each replacing the stored row of its key."""
-
-        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
-            return others.unionByName(changes)
+        self._publish(current, rows.schema, self._write(rows), current.batch_id)
 
-        self._upsert(self._snapshot(), rows, overwrite, None)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Upsert rows; `combine` reduces stored and new rows together to one for each key.
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Their keys must be distinct unless the table has a `combine`.
 
         A stream whose `combine` would count a row twice passes its `batch_id`, and a batch that
-        has already been merged is then ignored.
+        has already been added is then ignored.
         """
         current = self._snapshot()
-        if batch_id is None or batch_id > current.batch_id:
-            self._upsert(current, rows, lambda old, new: combine(old.unionByName(new)), batch_id)
-
-    def _upsert(
-        self,
-        current: Snapshot,
-        rows: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None,
-    ) -> None:
-        stored, kept = rows.limit(0), {}
-        if current.folders:
-            rows = materialize(rows)
-            buckets = rows.select(self._bucket(current)).distinct().collect()
-            touched = {str(bucket) for (bucket,) in buckets}
-            if not touched:
-                return
-            stored = self._read_buckets(current, sorted(touched))
-            kept = {bucket: at for bucket, at in current.folders.items() if bucket not in touched}
-        latest_batch = current.batch_id if batch_id is None else batch_id
-        self._commit(current, merge(stored, rows), kept, latest_batch)
+        if batch_id is not None and batch_id <= current.batch_id:
+            return
+        rows = self.combine(rows) if self.combine else rows
+        folders = current.folders | self._write(rows)
+        if len(folders) > MAX_FOLDERS:
+            folders = self._compacted(folders, rows.schema)
+        self._publish(current, rows.schema, folders, batch_id)
+
+    def _compacted(self, folders: dict[str, int], schema: StructType) -> dict[str, int]:
+        """Merge the newest folders. An older one joins in only once the newer ones outweigh it."""
+        names, sizes = list(folders), list(folders.values())
+        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        first = min([*outweighed, len(names) - 2])
+        merged = self._write(self._reduced(names[first:], schema))
+        return {name: folders[name] for name in names[:first]} | merged
+
+    def _reduced(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        parts = [self.spark.read.schema(schema).parquet(f"{self.path}/{name}") for name in folders]
+        if len(parts) == 1:
+            return parts[0]
+        if self.combine:
+            return self.combine(union_all(parts))
+        dated = union_all([part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)])
+        return last_per_key(dated, self.keys, ["_age"]).drop("_age")
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {folder: folder_bytes(self.spark, f"{self.path}/{folder}")}
 
     def _snapshot(self, version: int | None = None) -> Snapshot:
         version = version or self.version()
         if version == 0:
-            return Snapshot(0, self.bucket_count or task_count(self.spark))
+            return Snapshot()
         return Snapshot(**json.loads(read_text(self.spark, self._snapshot_path(version))))
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:010}.json"
 
-    def _bucket(self, snapshot: Snapshot) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(snapshot.bucket_count))
-
-    def _read_buckets(self, snapshot: Snapshot, buckets: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(snapshot.schema)
-        folders = [f"{self.path}/{snapshot.folders[b]}" for b in buckets if b in snapshot.folders]
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _commit(self, current: Snapshot, rows: DataFrame, kept: dict, batch_id: int) -> None:
-        version = current.version + 1
-        folder = f"data/{version:010}-{uuid.uuid4().hex[:8]}"
-        bucketed = rows.withColumn("bucket", self._bucket(current)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
-        written = {
-            name.removeprefix("bucket="): f"{folder}/{name}"
-            for name in child_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith("bucket=")
-        }
-        snapshot = Snapshot(
-            version, current.bucket_count, rows.schema.jsonValue(), kept | written, batch_id
-        )
-        publish_text(self.spark, self._snapshot_path(version), json.dumps(asdict(snapshot)))
+    def _publish(
+        self, current: Snapshot, schema: StructType, folders: dict[str, int], batch_id: int | None
+    ) -> None:
+        latest_batch = current.batch_id if batch_id is None else batch_id
+        new = Snapshot(current.version + 1, schema.jsonValue(), folders, latest_batch)
+        publish_text(self.spark, self._snapshot_path(new.version), json.dumps(asdict(new)))

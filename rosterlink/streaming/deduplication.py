@@ -38,4 +38,4 @@ def start_deduplicating(rows: DataFrame, sink_dir: str, run: StreamRun) -> Strea
 def start_tracking_triggers(events: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep a table, keyed by `file_path`, of the files that folder notices say to process."""
     per_file = triggers_per_file(first_deliveries(triggers(events), F.col("event_id")))
-    return run.each_batch(per_file, lambda changed, _: table.put(changed), "update")
+    return run.each_batch(per_file, lambda changed, _: table.upsert(changed), "update")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,16 +67,20 @@ def start_enrolling(
 
     def enroll(batch: DataFrame) -> DataFrame:
         prepared = prepare(batch)
-        links = matcher.match(prepared).select(*prepared.columns, "id")
-        return rejected_rows(write_back.enroll(links))
+        return rejected_rows(write_back.enroll(matcher.match(prepared)), prepared)
 
     return _start_appending(rows, enroll, rejects_dir, run)
 
 
+def daily_rate_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of match rates by `DAILY_RATE_KEY`, whose counts add up."""
+    return KeyedTable(spark, path, DAILY_RATE_KEY, _add_up)
+
+
 def start_daily_rates(
     rows: DataFrame, matcher: Matcher, table: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Add each batch to the match rates in a table keyed by `DAILY_RATE_KEY`, exactly once."""
+    """Add each batch to the match rates in a `daily_rate_table`, exactly once."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -85,7 +89,7 @@ def start_daily_rates(
             .agg(F.count("*"), F.count("id"), F.count_if(is_name_mismatch(matcher.threshold)))
             .toDF(*DAILY_RATE_KEY, *_DAILY_COUNTS)
         )
-        table.merge(_with_rate(counts), _add_up, batch_id)
+        table.upsert(counts, batch_id)
 
     return run.each_batch(rows, add)
 
@@ -104,8 +108,5 @@ def _start_appending(
 
 def _add_up(counts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in _DAILY_COUNTS)
-    return _with_rate(counts.groupBy(*DAILY_RATE_KEY).agg(*totals))
-
-
-def _with_rate(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("match_rate", F.col("matched_rows") / F.col("total_rows"))
+    added = counts.groupBy(*DAILY_RATE_KEY).agg(*totals)
+    return added.withColumn("match_rate", F.col("matched_rows") / F.col("total_rows"))

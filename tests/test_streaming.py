@@ -2,13 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlink.plans.enrollment_changes import CurrentEnrollments, has_enrollment_key
 from rosterlink.plans.stored_roster import StoredRoster
 from rosterlink.plans.writeback import WriteBack
 from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sinks.keyed_table import KeyedTable
-from rosterlink.sources.schemas import ENROLLMENT_CELLS, SCHEMAS
+from rosterlink.sources.schemas import ENROLLMENT_CELLS, ROW_KEY, SCHEMAS
 from rosterlink.sources.tables import read_table_stream
 from rosterlink.streaming import deduplication, linking, upserts
 from rosterlink.streaming.runner import StreamRun
@@ -48,6 +49,12 @@ def run_over(spark, data_dir, tmp_path):
     return run
 
 
+def with_batch(rows, tmp_path):
+    """Add the number of the `batch` in which `run_over` delivered each enrollment row."""
+    first = rows.sparkSession.read.parquet(f"{tmp_path}/landing/1.parquet")
+    return rows.join(first.selectExpr(*ROW_KEY, "0 AS batch"), [*ROW_KEY], "left").fillna(1, "batch")
+
+
 def test_batches_run_adaptively_so_that_hot_keys_get_split(run_over):
     plans = []
 
@@ -99,7 +106,8 @@ def test_enrolling(spark, run_over, district, data_dir, tmp_path):
     gained = pgm.read().exceptAll(district.table("pgm"))
     expected = sql_rows("new_program_records", data_dir)
     assert bag(gained.select("pid", "sq")) == bag((row[0], row[7]) for row in expected)
-    starts = district.matches.where("NOT bad_start").select("id", "start_ts")
+    usable = with_batch(district.matches.where("NOT bad_start"), tmp_path)
+    starts = usable.groupBy("id").agg(F.min_by("start_ts", F.struct("batch", *ROW_KEY)))
     assert gained.select("pid", "esd").subtract(starts).isEmpty()
     unmatched = spark.read.parquet(rejects).where("reason = 'no_match'")
     assert bag(unmatched.select("source_file", "row_no")) == bag(
@@ -108,7 +116,7 @@ def test_enrolling(spark, run_over, district, data_dir, tmp_path):
 
 
 def test_daily_rates(spark, run_over, district, data_dir, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/rates", linking.DAILY_RATE_KEY)
+    table = linking.daily_rate_table(spark, f"{tmp_path}/rates")
     run_over(
         "enrollment_rows",
         lambda rows, run: linking.start_daily_rates(rows, district.matcher, table, run),
@@ -124,6 +132,8 @@ def test_deduplication(spark, run_over, district, tmp_path):
     passed, rows = spark.read.parquet(sink), district.table("enrollment_rows")
     assert bag(passed.select(*ENROLLMENT_CELLS)) == bag(rows.select(*ENROLLMENT_CELLS).distinct())
     assert passed.subtract(rows.select(passed.columns)).isEmpty()
+    earliest = with_batch(rows, tmp_path).groupBy(*ENROLLMENT_CELLS).min("batch")
+    assert bag(with_batch(passed, tmp_path).select(*ENROLLMENT_CELLS, "batch")) == bag(earliest)
 
 
 def test_file_triggers(spark, run_over, data_dir, tmp_path):
