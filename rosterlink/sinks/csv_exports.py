@@ -1,25 +1,29 @@
 """CSV exports that are kept apart for each source file and replaced file by file on a rerun.
 
-An export is a folder `export=<name>` of parts that each start with the header. There is one part
-unless the source is very long. A source without rows still gets its header, which is what replaces
-the rows of an earlier run.
+An export is a folder `export=<name>` of parts in row order, each starting with the header, or else
+a single file. There is one part unless the source is very long. A source without rows still gets
+its header, which is what replaces the rows of an earlier run.
+
+`sources` has a row for each `source_file`, with `last_row`, which no `row_no` of it exceeds.
+`name` computes an export's name from `source_file`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.constants import constant
-from rosterlink.operators.joins import lookup
-from rosterlink.session import no_rows, task_count
-from rosterlink.storage import exists
+from rosterlink.session import materialize, new_work_folder, no_rows, task_count
+from rosterlink.sinks.export_tasks import join_parts, name_parts_csv
+from rosterlink.storage import arrow_uri, exists, make_folder
 
 ROWS_PER_PART = 100_000
 
-_MAX_NAME_BYTES = 255 - len("export=")
+_MAX_NAME_BYTES = 255
 
 # On a mounted folder Hadoop puts a checksum file beside each part. That doubles the files to write,
 # and makes an export unreadable once someone has corrected it by hand.
@@ -39,14 +43,13 @@ def write_exports(
     name: Column,
     rows_per_part: int = ROWS_PER_PART,
 ) -> None:
-    """Export all columns of `rows` for every `source_file` in `sources`, ordered by `row_no`.
-
-    `name` computes an export's name from `source_file`.
-    """
+    """Export all columns of `rows`."""
+    sources = materialize(sources)
     writer = _arrange(
         rows.withColumn("line", _as_texts(rows.columns)),
-        sources.withColumn("line", constant(rows.columns, "array<string>")),
-        name,
+        sources,
+        constant(rows.columns, "array<string>"),
+        _folder_name(name),
         [f"line[{index}]" for index in range(len(rows.columns))],
         rows_per_part,
     )
@@ -66,19 +69,37 @@ def write_exports_with_cells(
     The CSV writer needs one layout for a whole job. So the lines are put together here and go
     through the text writer, which serves any number of layouts in a single pass.
     """
-    values, titles = _as_texts(columns), constant(columns, "array<string>")
-    writer = _arrange(
-        rows.withColumn("line", _csv_line(F.concat(values, "cells"))),
-        sources.withColumn("line", _csv_line(F.concat(titles, "header"))),
-        name,
-        ["line"],
-        rows_per_part,
-    )
-    writer.text(folder)
+    lines = rows.withColumn("line", _csv_line(F.concat(_as_texts(columns), "cells")))
+    header = _csv_line(F.concat(constant(columns, "array<string>"), _own_headers(columns)))
+    _arrange(lines, sources, header, _folder_name(name), ["line"], rows_per_part).text(folder)
+    exports = sources.select(_folder_name(name).alias("export"))
+    _for_each(exports, partial(name_parts_csv, arrow_uri(rows.sparkSession, folder)))
+
+
+def write_single_files(
+    rows: DataFrame,
+    columns: Sequence[str],
+    sources: DataFrame,
+    folder: str,
+    name: Column,
+    rows_per_part: int = ROWS_PER_PART,
+) -> None:
+    """Write for each source one plain CSV file: its own columns, followed by `columns`.
+
+    The lines are sorted and written in parallel, so all that one task does for a file is to copy.
+    """
+    spark, key = rows.sparkSession, F.sha2("source_file", 256)
+    parts = new_work_folder(spark, "export-parts")
+    lines = rows.withColumn("line", _csv_line(F.concat("cells", _as_texts(columns))))
+    _arrange(lines, sources, None, key, ["line"], rows_per_part).text(parts)
+    header = _csv_line(F.concat(_own_headers(columns), constant(columns, "array<string>")))
+    files = sources.select(key, file_name(name), header).toDF("export", "file_name", "header")
+    make_folder(spark, folder)
+    _for_each(files, partial(join_parts, arrow_uri(spark, parts), arrow_uri(spark, folder)))
 
 
 def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back the leading columns that `schema` declares, with the name of the `export`."""
+    """Read back the leading columns that `schema` declares, with the folder name of the `export`."""
     schema = f"{schema}, export STRING"
     if not exists(spark, folder):
         return no_rows(spark, schema)
@@ -93,11 +114,34 @@ def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
-def _fit_for_a_folder(name: Column) -> Column:
-    """Shorten a name that, once Spark has escaped it, could be too long for a file system."""
-    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{ASCII}&&[^\w. -]]"))
-    short_name = F.concat_ws("-", F.substring(name, 1, 40), F.sha2(name, 256))
-    return F.when(escaped_bytes > _MAX_NAME_BYTES, short_name).otherwise(name)
+def file_name(name: Column) -> Column:
+    """What a single file is stored as: its name, unless that is too long for a file system."""
+    return _shortened(name, F.octet_length(name))
+
+
+def _folder_name(name: Column) -> Column:
+    escapes = 2 * F.regexp_count(name, F.lit(r"[\p{ASCII}&&[^\w. -]]"))
+    return _shortened(name, len("export=") + F.octet_length(name) + escapes)
+
+
+def _shortened(name: Column, stored_bytes: Column) -> Column:
+    short_name = F.concat_ws("-", F.left(name, F.lit(36)), F.sha2(name, 256), F.right(name, F.lit(4)))
+    return F.when(stored_bytes > _MAX_NAME_BYTES, short_name).otherwise(name)
+
+
+def _own_headers(columns: Sequence[str]) -> Column:
+    """A source's `header`, in which those that are empty or taken, in any case, are numbered."""
+    taken = F.transform(F.concat(constant(columns, "array<string>"), "header"), F.lower)
+    longest = F.array_max(F.transform(taken, F.length))
+
+    def unique(title: Column, index: Column) -> Column:
+        is_free = (title != "") & (F.array_position(taken, F.lower(title)) > len(columns) + index)
+        numbered = F.concat_ws("_", F.lit("csv"), index + 1, title)
+        also_taken = F.array_contains(taken, F.lower(numbered))
+        renamed = F.when(also_taken, F.rpad(numbered, longest + 1, "_")).otherwise(numbered)
+        return F.when(is_free, title).otherwise(renamed)
+
+    return F.transform("header", unique)
 
 
 def _as_texts(columns: Sequence[str]) -> Column:
@@ -112,17 +156,25 @@ def _csv_line(cells: Column) -> Column:
 
 
 def _arrange(
-    rows: DataFrame, headers: DataFrame, name: Column, output: list[str], rows_per_part: int
+    rows: DataFrame,
+    sources: DataFrame,
+    header: Column | None,
+    export: Column,
+    output: list[str],
+    rows_per_part: int,
 ) -> DataFrameWriter:
-    """Deal each source's stretches of rows out to successive tasks, with the header on top."""
-    tasks = task_count(rows.sparkSession)
-    task = F.expr(f"int(pmod(hash(source_file) + nvl(row_no, 0) DIV {rows_per_part}, {tasks}))")
-    headers = headers.select("source_file", F.lit(None).cast("bigint").alias("row_no"), "line")
-    rows = rows.select("source_file", "row_no", "line", task.alias("task"))
-    parts = rows.select("source_file", "task").union(headers.select("source_file", task)).distinct()
-    lines = rows.unionByName(lookup(parts, headers, "source_file"))
+    """Give each stretch of a source's rows to the next task, whose number is that of its part."""
+    starts = task_count(rows.sparkSession)
+    first_task = f"pmod(hash(source_file), {starts})"
+    last_stretch = f"int(last_row DIV {rows_per_part})"
+    tasks = starts + (sources.selectExpr(f"max({last_stretch})").first()[0] or 0)
+    task = f"{first_task} + int(row_no DIV {rows_per_part}) AS task"
+    lines = rows.selectExpr("source_file", "row_no", "line", task)
+    if header is not None:
+        every_task = F.expr(f"explode(sequence({first_task}, {first_task} + {last_stretch}))")
+        lines = lines.union(sources.select("source_file", F.lit(None), header, every_task))
     return (
-        lines.withColumn("export", _fit_for_a_folder(name))
+        lines.withColumn("export", export)
         .repartitionById(tasks, "task")
         .sortWithinPartitions("export", "row_no")
         .selectExpr("export", *output)
@@ -130,3 +182,8 @@ def _arrange(
         .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         .mode("overwrite")
     )
+
+
+def _for_each(exports: DataFrame, finish: Callable) -> None:
+    spread = exports.repartition(task_count(exports.sparkSession), "export")
+    spread.mapInArrow(finish, exports.schema).write.format("noop").mode("append").save()

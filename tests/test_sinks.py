@@ -1,10 +1,20 @@
 """Keyed tables and CSV exports."""
 
+import csv
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlink.sinks.append_table import CatalogTable
-from rosterlink.sinks.csv_exports import read_exports, write_exports, write_exports_with_cells
+from rosterlink.session import local_rows
+from rosterlink.sinks import keyed_table
+from rosterlink.sinks.append_table import CatalogTable, ParquetTable
+from rosterlink.sinks.csv_exports import (
+    read_exports,
+    write_exports,
+    write_exports_with_cells,
+    write_single_files,
+)
 from rosterlink.sinks.keyed_table import KeyedTable
 from tests.support import bag
 
@@ -15,36 +25,52 @@ AWKWARD_TEXTS += ["\0", "a\0,\0", '\\"', "\N{BYTE ORDER MARK}", "\t\N{LINE SEPAR
 
 @pytest.fixture
 def counts(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), "key STRING, n BIGINT")
+    return lambda *rows: local_rows(spark, rows, "key STRING, n BIGINT")
 
 
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, counts, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_count=8)
-    before = [(str(n), n) for n in range(40)]
-    table.replace(counts(*before, (None, 0)))
-    table.put(counts((None, 5)))
-    assert bag(table.read()) == bag([*before, (None, 5)])
-    assert bag(table.read(version=1)) == bag([*before, (None, 0)])
-    assert len(list(tmp_path.glob("data/0000000002-*/bucket=*"))) == 1
+def sources_of(rows):
+    return rows.groupBy("source_file").agg(F.max("row_no").alias("last_row"))
 
 
-def test_a_replayed_batch_is_merged_once(spark, counts, tmp_path):
+def csv_lines(path):
+    with path.open(newline="", encoding="utf-8") as lines:
+        return list(csv.reader(lines))
+
+
+def test_upserts_and_their_compaction_leave_a_large_table_alone(spark, counts, tmp_path, monkeypatch):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("data/*/*.parquet"))
+
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
     table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(200_000).selectExpr("string(id) AS key", "0L AS n"))
+    table.upsert(spark.range(200).selectExpr("string(id) AS key", "1L AS n"))
+    assert rows_written() == 200_200
+    for n in (2, 3, 4):
+        table.upsert(counts((None, n), ("0", n)))
+        assert table.version() == n + 1
+    assert 200_206 < rows_written() <= 200_206 + 2 * 201, "only the changes are compacted"
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (200_001, 199 + 4 + 4)
+    assert table.read(version=2).selectExpr("count(*)", "sum(n)").first() == (200_000, 200)
+
+
+def test_a_replayed_batch_is_merged_once(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], add_up)
     for batch_id in (0, 0, 1, 1):
-        table.merge(counts(("a", 1), ("a", 2)), add_up, batch_id)
+        table.upsert(counts(("a", 1), ("a", 2)), batch_id)
     assert table.read().collect() == [("a", 6)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, counts, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"], add_up)
     table.replace(counts(("a", 1)))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(counts(("a", 1), ("b", 0)).withColumn("n", F.expr("1 DIV n")))
-    table.merge(counts(("a", 1)), add_up)
+    table.upsert(counts(("a", 1)))
     assert table.read().collect() == [("a", 2)]
 
 
@@ -52,7 +78,7 @@ def test_a_table_can_be_empty_but_not_unwritten(spark, counts, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.put(counts())
+    table.upsert(counts())
     assert table.read().columns == ["key", "n"] and table.read().isEmpty()
 
 
@@ -60,7 +86,7 @@ def test_a_table_can_be_empty_but_not_unwritten(spark, counts, tmp_path):
 def test_exports_keep_every_text_and_split_long_sources(spark, tmp_path, with_cells):
     values = [("a/b=%20.csv", n, text) for n, text in enumerate(AWKWARD_TEXTS)]
     rows = spark.createDataFrame(values, ROWS)
-    sources, name = rows.select("source_file").distinct(), F.col("source_file")
+    sources, name = sources_of(rows), F.col("source_file")
     if with_cells:
         cells = rows.withColumn("cells", F.array("text"))
         sources = sources.withColumn("header", F.lit(['odd\n"header"']))
@@ -68,21 +94,46 @@ def test_exports_keep_every_text_and_split_long_sources(spark, tmp_path, with_ce
     else:
         write_exports(rows, sources, str(tmp_path), name, rows_per_part=2)
     assert bag(read_exports(spark, str(tmp_path), ROWS)) == bag((*row, row[0]) for row in values)
-    assert len(list(tmp_path.glob("*/part-*"))) > 1
+    parts = sorted(tmp_path.glob("*/part-*"))
+    assert len(parts) > 8 and {part.suffix for part in parts} == {".csv"}
+    assert [int(line[1]) for part in parts for line in csv_lines(part)[1:]] == [v[1] for v in values]
+
+
+def test_a_single_file_has_unique_headers_and_its_rows_in_order(spark, tmp_path):
+    own = ["Text", "", "x", "X", "csv_1_text"]
+    rows = local_rows(spark, [("a.csv", n, text) for n, text in enumerate(AWKWARD_TEXTS)], ROWS)
+    sources = [("a.csv", len(AWKWARD_TEXTS), own), ("é" * 200 + ".csv", 0, ["only"])]
+    sources = local_rows(spark, sources, "source_file STRING, last_row LONG, header ARRAY<STRING>")
+    cells, name = rows.withColumn("cells", F.array_repeat("text", 5)), F.col("source_file")
+    (tmp_path / "a.csv").write_text("an earlier delivery")
+    write_single_files(cells, ["text"], sources, str(tmp_path), name, rows_per_part=2)
+
+    (header, *records), header_only = map(csv_lines, sorted(tmp_path.glob("*.csv")))
+    assert header == ["csv_1_Text_", "csv_2_", "x", "csv_4_X", "csv_1_text", "text"]
+    assert records == [[text or ""] * 6 for text in AWKWARD_TEXTS]
+    assert header_only == [["only", "text"]]
+
+
+def test_only_the_appended_rows_are_read_back(spark, counts, tmp_path):
+    table = ParquetTable(spark, f"{tmp_path}/a table é", "key STRING, n BIGINT")
+    for rows in ([("a", 1)], [("a", 1), ("b", 2)]):
+        before = table.read()
+        table.append(counts(*rows))
+        assert bag(table.added_since(before)) == bag(rows)
 
 
 def test_an_export_is_replaced_even_by_nothing_and_others_are_left_alone(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, "old"), ("b", 1, "kept")], ROWS)
     name = F.col("source_file")
-    write_exports(rows, rows.select("source_file"), str(tmp_path), name)
-    write_exports(rows.limit(0), rows.where("source_file = 'a'"), str(tmp_path), name)
+    write_exports(rows, sources_of(rows), str(tmp_path), name)
+    write_exports(rows.limit(0), sources_of(rows.where("source_file = 'a'")), str(tmp_path), name)
     assert read_exports(spark, str(tmp_path), ROWS).collect() == [("b", 1, "kept", "b")]
 
 
 def test_sources_with_very_long_names_stay_apart(spark, tmp_path):
     values = [("é:" * 100 + ending, 1, ending) for ending in "ab"]
     rows = spark.createDataFrame(values, ROWS)
-    write_exports(rows, rows.select("source_file"), str(tmp_path), F.col("source_file"))
+    write_exports(rows, sources_of(rows), str(tmp_path), F.col("source_file"))
     assert bag(read_exports(spark, str(tmp_path), ROWS).drop("export")) == bag(values)
 
 
