@@ -21,8 +21,9 @@ def enroll_program(spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE)
     folder = new_work_folder(spark, "enrollment")
     stored = ParquetTable(spark, f"{folder}/pgm", SCHEMAS["pgm"])
     stored.append(district.table("pgm"))
+    before = stored.read()
     writeback.enroll_rows(district.rows, district.matcher, stored, folder, code)
-    return stored.read().exceptAll(district.table("pgm"))
+    return stored.added_since(before)
 
 
 def writeback_dry_run(spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE) -> DataFrame:
@@ -37,11 +38,9 @@ def export_rejects(
     spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE, output_dir: str | None = None
 ) -> DataFrame:
     """Write for each file a CSV of the rows that cannot be loaded, for the provider to correct."""
-    district = District(spark, data_dir)
-    links = materialize(district.matches.select(*district.rows.columns, "id"))
-    enrolled = writeback.enrolled_students(district.table("pgm"), code)
+    outcomes = materialize(writeback_dry_run(spark, data_dir, code))
     folder = output_dir or new_work_folder(spark, "rejects")
-    writeback.write_rejects(materialize(writeback.with_outcome(links, enrolled)), folder)
+    writeback.write_rejects(outcomes, District(spark, data_dir).rows, folder)
     return writeback.read_rejects(spark, folder)
 
 
