@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.plans import clusters, follow_ups, review_queues, tiers
+from rosterlink.plans.reviewed_links import ReviewedLinks
 from rosterlink.queries.district import MIDYEAR, District
+from rosterlink.session import new_work_folder
 
 
 def tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +68,14 @@ def programs_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     district = District(spark, data_dir)
     rows, pgm = district.table("enrollment_rows"), district.table("pgm")
     return follow_ups.ended_enrollments(rows, district.matcher, pgm)
+
+
+def apply_link_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the links, and confirm, add, replace or remove them as the clerks have decided."""
+    district = District(spark, data_dir)
+    links = ReviewedLinks(spark, output_dir or new_work_folder(spark, "reviewed-links"))
+    links.load(district.matches)
+    links.apply(district.table("link_reviews"), district.matcher.students)
+    return links.read()

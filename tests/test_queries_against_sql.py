@@ -64,6 +64,7 @@ QUERIES = [
     clerical.stale_links,
     clerical.link_by_location_alias,
     clerical.programs_to_close,
+    clerical.apply_link_reviews,
     learning.match_accuracy,
     learning.tune_threshold,
     learning.mine_location_aliases,
