@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 
 class NameRule(Enum):
-    """Each way of picking up files has its own rule, and each rule is wider than the one before."""
+    """Each way of picking up files has its own rule. Those for enrollments get wider in turn."""
 
     SWEEP = r"^enrollment_[^/]*\.csv\z"
     LIVE = r"(?i)^enrollment[^/]*\.csv\z"
     LOADER = r"(?i)^[^/]*enrollment[^/]*\.csv\z"
+    ATTENDANCE = r"^attendance_[^/]*\.csv\z"
 
     def accepts(self, file_path: str = "file_path") -> Column:
         """Whether the rule takes the path in this column."""

@@ -21,7 +21,7 @@ class HeaderRule:
 
     field: str
     title: str
-    pattern: str
+    pattern: str | None = None
     aliases: tuple[str, ...] = ()
     required: bool = False
 
@@ -37,6 +37,12 @@ ENROLLMENT_HEADERS = (
     HeaderRule("start_date", "Enrollment Start Date", r"enrollment\s*start\s*date"),
 )
 
+ATTENDANCE_HEADERS = (
+    HeaderRule("contact_id", "Contact ID", required=True),
+    HeaderRule("session_date", "Session Date", required=True),
+    HeaderRule("present", "Present", required=True),
+)
+
 
 def resolve_fields(header: Column, rules: Sequence[HeaderRule]) -> Column:
     """Search an array of headers: for each `field`, the `rule` that hit and the `column_no`.
