@@ -19,10 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlink import queries
 from rosterlink.functions.names import NAME_THRESHOLD
 from rosterlink.functions.parsing import BASIC_GRADES, EXTENDED_GRADES
+from rosterlink.plans.attendance import AttendanceLoader
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
-from rosterlink.plans.matching import Matcher
+from rosterlink.plans.matching import LiveMatcher
 from rosterlink.plans.programs import PROGRAM_CODE
-from rosterlink.plans.roster import clean_roster
+from rosterlink.queries.linking import contact_crosswalk
 from rosterlink.session import build_session
 from rosterlink.sinks.append_table import AppendTable, CatalogTable, ParquetTable
 from rosterlink.sources.csv_files import ReadOptions
@@ -77,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument(
         "--watch", metavar="SECONDS", type=int, help="keep running, looking this often for files"
     )
+    folder.add_argument(
+        "--deliver", action="store_true", help="also hand each file back as one plain CSV file"
+    )
 
     parser = argparse.ArgumentParser(prog="rosterlink", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -85,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
     export = commands.add_parser("export", parents=[folder], help="match and export, nothing more")
     export.set_defaults(command=_export)
+    attendance = commands.add_parser("attendance", help="load the attendance files of a folder")
+    for name in ("input_dir", "output_dir", "data_dir"):
+        attendance.add_argument(name)
+    attendance.set_defaults(command=_attendance)
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=None)
     run = commands.add_parser("run", help="run a ready-made job on a folder of Parquet tables")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
@@ -95,9 +103,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    programs = _table(spark, options, "pgm")
     loader = FolderLoader(
-        programs=programs, program_code=options.program_code, **_folder_job(spark, options)
+        _matcher(spark, options),
+        _table(spark, options, "pgm"),
+        program_code=options.program_code,
+        **_folder_job(options),
     )
     if options.watch is None:
         return _summarize(loader.run(options.input_dir))
@@ -105,12 +115,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
-    exporter = FolderExporter(**_folder_job(spark, options))
+    exporter = FolderExporter(_matcher(spark, options).current(), **_folder_job(options))
     if options.watch is None:
         return _summarize(exporter.run(options.input_dir))
     return _run_until_stopped(start_watching(exporter, options.input_dir, _stream_run(options)))
 
 
+def _attendance(spark: SparkSession, options: argparse.Namespace) -> int:
+    crosswalk = contact_crosswalk(spark, options.data_dir)
+    return _summarize(AttendanceLoader(spark, options.output_dir).run(options.input_dir, crosswalk))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     result = ready_made_jobs()[options.job](spark, options.data_dir)
     if options.save:
@@ -132,11 +147,15 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Appen
     return ParquetTable(spark, path, SCHEMAS[name])
 
 
-def _folder_job(spark: SparkSession, options: argparse.Namespace) -> dict:
+def _matcher(spark: SparkSession, options: argparse.Namespace) -> LiveMatcher:
+    stu, loc = (_table(spark, options, name) for name in ("stu", "loc"))
+    return LiveMatcher(spark, stu, loc, options.threshold)
+
+
+def _folder_job(options: argparse.Namespace) -> dict:
     """The arguments that the loader and the exporter have in common."""
-    stu, loc = (_table(spark, options, name).read() for name in ("stu", "loc"))
     return {
-        "matcher": Matcher(clean_roster(stu, loc), options.threshold),
+        "deliver": options.deliver,
         "output_dir": options.output_dir,
         "options": ReadOptions(fallback_encoding=options.encoding),
         "grades": _GRADE_MAPS[options.grades],

@@ -1,28 +1,31 @@
 """The folder jobs: match the provider's files, export the results and enroll the students.
 
 Under its output folder, a job keeps `matched` and `rejects` (CSV exports, one for each file),
-`status` (a table with a row for each file it has tried), `ledger` and `claims`.
+`status` (a table with a row for each file it has tried), `ledger` and `claims`. If asked to
+`deliver`, it also hands each file back in `delivered`, as one plain CSV file.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlink.functions.constants import constant
 from rosterlink.functions.file_names import NameRule, matches_name, rejects_name
 from rosterlink.functions.parsing import EXTENDED_GRADES
+from rosterlink.functions.text import null_if_missing
 from rosterlink.operators.joins import union_all
-from rosterlink.plans.matching import Matcher
+from rosterlink.plans.matching import LiveMatcher, Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.plans.writeback import WriteBack, is_rejected
-from rosterlink.session import materialize, no_rows
+from rosterlink.session import carry_over, materialize, no_rows
+from rosterlink.sinks import csv_exports
 from rosterlink.sinks.append_table import AppendTable
-from rosterlink.sinks.csv_exports import read_exports, write_exports_with_cells
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sinks.ledger import Ledger
 from rosterlink.sources.csv_files import CsvFiles, ReadOptions
@@ -38,6 +41,20 @@ EXPORT_SCHEMA = """
     sc BIGINT, nm STRING, ln STRING, fn STRING, db_gr BIGINT, bd DATE, pem STRING, sem STRING,
     ad STRING, cy STRING, st STRING, zc STRING, db_fullname STRING"""
 
+# A delivered file has its own columns first, and then these.
+DELIVERED_SCHEMA = """
+    csv_fullname STRING, csv_gr BIGINT, match_type STRING, score INT, notes STRING, id BIGINT,
+    sc BIGINT, nm STRING, ln STRING, fn STRING, db_gr BIGINT, bd DATE, pem STRING, sem STRING,
+    ad STRING, cy STRING, st STRING, zc STRING, db_fullname STRING"""
+
+# What a load goes without if a file has no column for an optional field.
+ABSENCE_EFFECTS = {
+    "school_id": "no_id_tier",
+    "course_location": "no_location_tier",
+    "grade": "no_grade",
+    "start_date": "no_start_date",
+}
+
 _LOAD_STATUS_SCHEMA = """
     file_path STRING, status STRING, reason STRING, total_rows BIGINT, matched_rows BIGINT,
     students BIGINT, inserted_rows BIGINT, rejected_rows BIGINT"""
@@ -53,37 +70,81 @@ def read_folder(
 
 
 class _FolderJob:
+    _KEEPS_EXTENSION = True
+
     def __init__(
         self,
-        matcher: Matcher,
+        matcher: Matcher | LiveMatcher,
         output_dir: str,
         options: ReadOptions = ReadOptions(),
         grades: Mapping[str, int] = EXTENDED_GRADES,
+        deliver: bool = False,
     ):
-        self.spark = matcher.students.sparkSession
+        self.spark = matcher.spark
         self.matcher = matcher
         self.output_dir = output_dir
         self.options = options
         self.grades = grades
+        self.deliver = deliver
         self.status = KeyedTable(self.spark, f"{output_dir}/status", ["file_path"])
 
     def read_matches(self) -> DataFrame:
-        """All exported match results, with the name of their `export`."""
-        return read_exports(self.spark, f"{self.output_dir}/matched", EXPORT_SCHEMA)
+        """All exported match results, with the whole name of their `export`."""
+        matches = csv_exports.read_exports(self.spark, f"{self.output_dir}/matched", EXPORT_SCHEMA)
+        return matches.withColumn("export", matches_name(self._KEEPS_EXTENSION))
+
+    def read_delivered(self) -> DataFrame:
+        """The records of the delivered files: `export`, `row_no`, `own_cells` and the added ones."""
+        sources = self._stored_status("file_path STRING").toDF("source_file")
+        names = sources.select(csv_exports.file_name(matches_name()), matches_name())
+        names = names.toDF("file_path", "export")
+        listing = list_folder(self.spark, f"{self.output_dir}/delivered")
+        listing = listing.join(names, "file_path", "left_semi")
+        records = CsvFiles.from_listing(listing, self.options).records().join(names, "file_path")
+        added = StructType.fromDDL(DELIVERED_SCHEMA)
+        cells = (
+            F.nullif(F.element_at("cells", place), F.lit("")).cast(field.dataType).alias(field.name)
+            for place, field in enumerate(added, -len(added))
+        )
+        own_cells = F.slice("cells", 1, F.size("cells") - len(added)).alias("own_cells")
+        return records.select("export", "row_no", own_cells, *cells)
+
+    def read_notices(self) -> DataFrame:
+        """Each optional `field` that a loaded file lacks, its `effect`, and how the file fared."""
+        status = self._stored_status(
+            "file_path STRING, absent_fields ARRAY<STRING>, total_rows BIGINT, matched_rows BIGINT"
+        )
+        return status.withColumn("field", F.explode("absent_fields")).select(
+            "file_path",
+            "field",
+            constant(ABSENCE_EFFECTS, "map<string, string>")[F.col("field")].alias("effect"),
+            "total_rows",
+            F.expr("total_rows - matched_rows AS unmatched_rows"),
+        )
 
-    def _match(self, files: CsvFiles) -> DataFrame:
+    def _stored_status(self, schema: str) -> DataFrame:
+        if self.status.version() == 0:
+            return no_rows(self.spark, schema)
+        return self.status.read().select(StructType.fromDDL(schema).names)
+
+    def _match(self, files: CsvFiles) -> tuple[DataFrame, DataFrame]:
+        """The match results, and the `cells` of the same rows, which only the exports read."""
         records = files.records().drop("header", "field_columns")
         rows = prepare(records.withColumnRenamed("file_path", "source_file"), self.grades)
-        return self.matcher.match(materialize(rows))
-
-    def _export(
-        self, files: CsvFiles, rows: DataFrame, columns: Sequence[str], folder: str, name: Column
-    ) -> None:
-        sources = files.verdicts.where("usable").selectExpr("file_path AS source_file", "header")
-        write_exports_with_cells(rows, columns, sources, f"{self.output_dir}/{folder}", name)
+        rows = carry_over(rows)
+        columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start"]
+        return carry_over(self.matcher.match(rows).select(columns)), rows.select(*ROW_KEY, "cells")
 
-    def _export_matches(self, files: CsvFiles, matches: DataFrame, name: Column) -> None:
-        self._export(files, matches, StructType.fromDDL(EXPORT_SCHEMA).names, "matched", name)
+    def _export_matches(self, files: CsvFiles, matches: DataFrame, cells: DataFrame) -> None:
+        rows, sources = matches.join(cells, list(ROW_KEY)), _sources(files)
+        columns, folder = StructType.fromDDL(EXPORT_SCHEMA).names, f"{self.output_dir}/matched"
+        name = matches_name(self._KEEPS_EXTENSION)
+        csv_exports.write_exports_with_cells(rows, columns, sources, folder, name)
+        if self.deliver:
+            plain = rows.withColumn("cells", F.transform("cells", null_if_missing))
+            columns = StructType.fromDDL(DELIVERED_SCHEMA).names
+            folder = f"{self.output_dir}/delivered"
+            csv_exports.write_single_files(plain, columns, sources, folder, matches_name())
 
     def _report(self, files: CsvFiles, rows: DataFrame, **more_figures: Column) -> DataFrame:
         """Store and return each file's status. A failed file has a reason instead of figures."""
@@ -97,33 +158,44 @@ class _FolderJob:
             *(figure.alias(name) for name, figure in figures.items())
         )
         usable = F.col("usable")
+        absent = F.expr("filter(fields, found -> found.rule = 'absent').field")
         status = materialize(
             files.verdicts.join(counts, "file_path", "left").select(
                 "file_path",
                 F.when(usable, "processed").otherwise("failed").alias("status"),
                 "reason",
                 *(F.when(usable, F.coalesce(name, F.lit(0))).alias(name) for name in figures),
+                F.when(usable, absent).alias("absent_fields"),
             )
         )
-        self.status.put(status)
+        self.status.upsert(status)
+        for file in status.where("size(absent_fields) > 0").toLocalIterator():
+            log.warning("%s has no column for %s.", file.file_path, ", ".join(file.absent_fields))
         if log.isEnabledFor(logging.INFO):
             tally = status.groupBy(F.coalesce("reason", "status")).count()
             log.info("Files by outcome: %s", dict(tally.collect()))
-        return status
+        return status.drop("absent_fields")
+
+
+def _sources(files: CsvFiles) -> DataFrame:
+    usable = files.verdicts.where("usable")
+    return usable.selectExpr("file_path AS source_file", "header", "records AS last_row")
 
 
 class FolderExporter(_FolderJob):
     """Matches files and exports the results. It writes nothing back and keeps no ledger."""
 
-    def run(self, input_dir: str) -> DataFrame:
-        """Export every `enrollment_*.csv` in the folder, anew, and return each one's status."""
-        return self.export(list_folder(self.spark, input_dir).where(NameRule.SWEEP.accepts()))
+    _KEEPS_EXTENSION = False
+
+    def run(self, input_dir: str, rule: NameRule = NameRule.SWEEP) -> DataFrame:
+        """Export every file in the folder that `rule` takes, anew, and return each one's status."""
+        return self.export(list_folder(self.spark, input_dir).where(rule.accepts()))
 
     def export(self, listing: DataFrame) -> DataFrame:
         """Export the listed files. An unusable one is reported and stops no other."""
         files = CsvFiles.from_listing(listing, self.options)
-        matches = materialize(self._match(files))
-        self._export_matches(files, matches, matches_name(keep_extension=False))
+        matches, cells = self._match(files)
+        self._export_matches(files, matches, cells)
         return self._report(files, matches)
 
 
@@ -136,14 +208,15 @@ class FolderLoader(_FolderJob):
 
     def __init__(
         self,
-        matcher: Matcher,
+        matcher: Matcher | LiveMatcher,
         programs: AppendTable,
         output_dir: str,
         program_code: int = PROGRAM_CODE,
         options: ReadOptions = ReadOptions(),
         grades: Mapping[str, int] = EXTENDED_GRADES,
+        deliver: bool = False,
     ):
-        super().__init__(matcher, output_dir, options, grades)
+        super().__init__(matcher, output_dir, options, grades, deliver)
         self.write_back = WriteBack.at(self.spark, programs, output_dir, program_code)
         self.ledger = Ledger(self.spark, f"{output_dir}/ledger")
 
@@ -165,15 +238,20 @@ class FolderLoader(_FolderJob):
 
     def read_status(self) -> DataFrame:
         """The latest status of every file that has been tried."""
-        if self.status.version() == 0:
-            return no_rows(self.spark, _LOAD_STATUS_SCHEMA)
-        return self.status.read()
+        return self._stored_status(_LOAD_STATUS_SCHEMA)
 
     def _process(self, files: CsvFiles) -> DataFrame:
-        outcomes = self.write_back.enroll(self._match(files))
-        rejects = outcomes.where(is_rejected()).withColumnRenamed("outcome", "reason")
-        self._export_matches(files, outcomes, matches_name())
-        self._export(files, rejects, [*ROW_KEY, "reason"], "rejects", rejects_name())
+        matches, cells = self._match(files)
+        outcomes = self.write_back.enroll(matches)
+        self._export_matches(files, matches, cells)
+        reasons = outcomes.where(is_rejected()).selectExpr(*ROW_KEY, "outcome AS reason")
+        csv_exports.write_exports_with_cells(
+            reasons.join(cells, list(ROW_KEY)),
+            reasons.columns,
+            _sources(files),
+            f"{self.output_dir}/rejects",
+            rejects_name(),
+        )
         return self._report(
             files,
             outcomes,

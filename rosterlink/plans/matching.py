@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
 from rosterlink.operators.joins import join_optional_id, lookup
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
-from rosterlink.session import materialize
+from rosterlink.plans.roster import clean_roster
+from rosterlink.session import carry_over, materialize
+from rosterlink.sinks.append_table import AppendTable
 
 # The values of `match_type`, in the order in which the tiers are tried.
 BY_BIRTHDATE = "Fuzzy Name + Birthdate"
@@ -33,8 +37,8 @@ class Matcher:
     """
 
     def __init__(self, roster: DataFrame, threshold: int = NAME_THRESHOLD):
-        self.threshold = threshold
-        self.students = materialize(roster.withColumn("name_key", name_key(F.col("fullname"))))
+        self.spark, self.threshold = roster.sparkSession, threshold
+        self.students = carry_over(roster.withColumn("name_key", name_key(F.col("fullname"))))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Every row with its `match_type`, `score`, `notes` and the linked student's columns.
@@ -90,6 +94,24 @@ class Matcher:
         return scored.drop("_number_key")
 
 
+@dataclass(frozen=True)
+class LiveMatcher:
+    """For a job that runs for weeks: links against the students and schools as they are stored now."""
+
+    spark: SparkSession
+    stu: AppendTable
+    loc: AppendTable
+    threshold: int = NAME_THRESHOLD
+
+    def current(self) -> Matcher:
+        """A matcher that keeps the roster of this moment."""
+        return Matcher(clean_roster(self.stu.read(), self.loc.read()), self.threshold)
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """`Matcher.match`, with the roster built anew."""
+        return self.current().match(rows)
+
+
 def is_name_mismatch(threshold: int = NAME_THRESHOLD) -> Column:
     """Whether a row was linked by its student number although the name does not fit."""
     return (F.col("match_type") == BY_NUMBER) & (F.col("score") <= threshold)

@@ -29,12 +29,14 @@ class Ledger:
         would load every file again.
         """
         problem = F.raise_error(f"The ledger at {self.lines.path} has rows without a file_path.")
-        line = F.coalesce("file_path", problem)
-        # A line may have been padded by hand, but a file's own name may begin with a space too.
-        path = F.explode(F.array(line, trim_space(line))).alias("file_path")
+        path = F.coalesce("file_path", problem).alias("file_path")
         paths = self.lines.read().select(path, F.lit(True).alias("ledgered")).distinct()
         return files.join(paths, "file_path", "left").fillna(False, "ledgered")
 
     def record(self, files: DataFrame) -> None:
         """Enter files that are not in the ledger yet."""
         self.lines.append(files.select("file_path").hint("rebalance"))
+
+    def adopt(self, lines: DataFrame) -> None:
+        """Take over a ledger that was kept by hand. Only its lines are trimmed, never a real name."""
+        self.record(ledger_entries(lines))

@@ -2,12 +2,23 @@
 
 A path is delivered once, however old its modification time, and later edits are ignored. So the
 provider has to upload under another name and rename the finished file into place.
+
+Spark's file source hides empty files and names that start with `_` or `.`. A lookout therefore
+leaves a notice for each such file, at the start and at every poll, and the notices are a second
+source of the same stream.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import logging
 import re
+import threading
+import time
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlink.functions.file_names import NameRule
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
 from rosterlink.sinks.keyed_table import KeyedTable
-from rosterlink.sources.folder import list_folder
+from rosterlink.sources.folder import FILE_SCHEMA, as_listing, files_in, list_folder
 from rosterlink.sources.tables import ANY_FILE_AGE
-from rosterlink.storage import full_uri, make_folder
+from rosterlink.storage import exists, full_uri, make_folder, publish_text
 from rosterlink.streaming.runner import StreamRun
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+log = logging.getLogger(__name__)
+
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def start_loading(loader: FolderLoader, input_dir: str, run: StreamRun) -> StreamingQuery:
@@ -28,11 +41,7 @@ def start_loading(loader: FolderLoader, input_dir: str, run: StreamRun) -> Strea
 
     A failed file stays out of the ledger, so `loader.run` picks it up once it has been repaired.
     """
-
-    def load(batch: DataFrame, _: int) -> None:
-        loader.load(_arrivals(batch, input_dir, loader.status))
-
-    return run.each_batch(_file_stream(loader.spark, input_dir), load)
+    return _on_arrival(loader.spark, input_dir, run, loader.load)
 
 
 def start_watching(exporter: FolderExporter, input_dir: str, run: StreamRun) -> StreamingQuery:
@@ -47,29 +56,66 @@ def start_watching(exporter: FolderExporter, input_dir: str, run: StreamRun) ->
         backlog.replace(list_folder(spark, input_dir).select("file_path"))
     passed_over = backlog.read().where(~NameRule.SWEEP.accepts())
 
-    def export(batch: DataFrame, _: int) -> None:
-        arrivals = _arrivals(batch, input_dir, exporter.status).where(NameRule.LIVE.accepts())
-        wanted = arrivals.join(passed_over, "file_path", "left_anti")
+    def export(arrivals: DataFrame) -> None:
+        wanted = arrivals.where(NameRule.LIVE.accepts()).join(passed_over, "file_path", "left_anti")
         if not wanted.isEmpty():
             exporter.export(wanted)
 
-    return run.each_batch(_file_stream(spark, input_dir), export)
+    return _on_arrival(spark, input_dir, run, export)
+
+
+def _on_arrival(
+    spark: SparkSession, folder: str, run: StreamRun, handle: Callable[[DataFrame], object]
+) -> StreamingQuery:
+    """Start calling `handle` with the listing of each batch of new files."""
+    lookout = _Lookout(spark, folder, f"{run.checkpoint_dir}/notices")
+    files = _file_stream(spark, folder).union(lookout.notices())
+    lookout.look()
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        distinct = batch.groupBy("file_path").agg(F.max("byte_count").alias("byte_count"))
+        handle(as_listing(distinct, folder))
+
+    query = run.each_batch(files, handle_batch)
+    if run.interval:
+        pause = run.seconds_between_polls(spark)
+        threading.Thread(target=lookout.keep_looking, args=(query, pause), daemon=True).start()
+    return query
 
 
 def _file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative paths of the files that appear in a folder. Their content is not read here."""
+    """The relative paths and sizes of the files that appear in a folder. None is opened here."""
     make_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # Looking into subfolders keeps Spark from taking one such as `year=2025` for a partition.
     files = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).load(folder)
     depth = len(re.findall("/+", full_uri(spark, folder))) + 1
-    return files.select(F.regexp_replace("path", f"^([^/]*/++){{{depth}}}", "").alias("file_path"))
-
-
-def _arrivals(batch: DataFrame, folder: str, status: KeyedTable) -> DataFrame:
-    """The listing of a batch's files, and of the new files that Spark's source does not show."""
-    listing = list_folder(status.spark, folder)
-    unshown = listing.where((F.col("byte_count") == 0) | F.col("file_path").rlike("^[_.]"))
-    if status.version():
-        unshown = unshown.join(status.read(), "file_path", "left_anti")
-    return listing.join(batch.union(unshown.select("file_path")), "file_path", "left_semi")
+    relative = F.regexp_replace("path", f"^([^/]*/++){{{depth}}}", "")
+    return files.select(relative.alias("file_path"), F.col("length").alias("byte_count"))
+
+
+class _Lookout:
+    def __init__(self, spark: SparkSession, folder: str, notices_dir: str):
+        self.spark, self.folder, self.notices_dir = spark, folder, notices_dir
+
+    def notices(self) -> DataFrame:
+        make_folder(self.spark, self.notices_dir)
+        reader = self.spark.readStream.schema(FILE_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
+        return reader.json(self.notices_dir)
+
+    def look(self) -> None:
+        for name, size in files_in(self.spark, self.folder):
+            if (size == 0 or name.startswith(("_", "."))) and name.lower().endswith(".csv"):
+                notice = f"{self.notices_dir}/{hashlib.sha256(name.encode()).hexdigest()}.json"
+                if not exists(self.spark, notice):
+                    file = {"file_path": name, "byte_count": size}
+                    publish_text(self.spark, notice, json.dumps(file))
+
+    def keep_looking(self, query: StreamingQuery, pause: float) -> None:
+        time.sleep(pause)
+        while query.isActive:
+            try:
+                self.look()
+            except (OSError, Py4JJavaError):
+                log.exception("Could not look into %s; trying again at the next poll.", self.folder)
+            time.sleep(pause)

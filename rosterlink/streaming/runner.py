@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -20,6 +20,11 @@ class StreamRun:
     checkpoint_dir: str
     interval: str | None = None
 
+    def seconds_between_polls(self, spark: SparkSession) -> float:
+        """The `interval` as Spark understands it."""
+        trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(self.interval)
+        return trigger.intervalMs() / 1000
+
     def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """A writer for `stream` that lacks only its sink."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

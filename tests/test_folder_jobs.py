@@ -1,10 +1,16 @@
 """The folder jobs from end to end, swept and watched."""
 
 import csv
+import queue
+from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
+from rosterlink.plans.attendance import AttendanceLoader, monthly_attendance
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
+from rosterlink.plans.matching import LiveMatcher
+from rosterlink.session import local_rows
 from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sinks.ledger import Ledger
 from rosterlink.sources.schemas import SCHEMAS
@@ -149,3 +155,81 @@ def test_streamed_files_are_loaded_once_and_failures_can_be_retried(
     (inbox / "enrollment_cut.csv").write_text(f"{HEADER}\nNull,Tag,,10")
     repaired = loader.run(str(inbox)).where("status = 'processed'")
     assert repaired.select("file_path", "inserted_rows").collect() == [("enrollment_cut.csv", 1)]
+
+
+def test_files_that_spark_hides_arrive_alone_at_the_start_and_while_running(spark, tmp_path):
+    inbox, batches = tmp_path / "inbox", queue.Queue()
+    inbox.mkdir()
+    (inbox / "_enrollment_b.csv").write_text("x")
+    recorder = SimpleNamespace(spark=spark, load=lambda files: batches.put(files.collect()))
+    query = start_loading(recorder, str(inbox), StreamRun(f"{tmp_path}/progress", "1 second"))
+    try:
+        assert [file[:2] for file in batches.get(timeout=120)] == [("_enrollment_b.csv", 1)]
+        (inbox / "enrollment_empty.csv").touch()
+        assert [file[:2] for file in batches.get(timeout=120) or batches.get(timeout=120)] == [
+            ("enrollment_empty.csv", 0)
+        ]
+    finally:
+        query.stop()
+
+
+def test_the_ledger_trims_adopted_lines_but_not_real_names(spark, tmp_path):
+    def paths(*names):
+        return local_rows(spark, [(name,) for name in names], "file_path STRING")
+
+    ledger = Ledger(spark, f"{tmp_path}/ledger")
+    ledger.record(paths(" a.csv"))
+    ledger.adopt(paths(" b.csv", ""))
+    marked = dict(ledger.mark(paths(" a.csv", "a.csv", " b.csv", "b.csv")).collect())
+    assert marked == {" a.csv": True, "a.csv": False, " b.csv": False, "b.csv": True}
+
+
+def test_a_loader_sees_new_students_delivers_files_and_notes_absent_columns(
+    spark, district, pgm, data_dir, tmp_path, caplog
+):
+    stu = ParquetTable(spark, f"{tmp_path}/stu", SCHEMAS["stu"])
+    loc = ParquetTable(spark, f"{data_dir}/loc.parquet", SCHEMAS["loc"])
+    loader = FolderLoader(LiveMatcher(spark, stu, loc), pgm, f"{tmp_path}/out", deliver=True)
+    (tmp_path / "inbox").mkdir()
+    early, late = "enrollment.csv", f"enrollment_{'é' * 118}.csv"
+    for name, students in ((early, "id != 6"), (late, "id = 6")):
+        stu.append(district.table("stu").where(students))
+        (tmp_path / "inbox" / name).write_text(f"{HEADER},ID\nN/A, x ,,6")
+        loader.run(f"{tmp_path}/inbox")
+
+    links = bag([(f"matched_{early}", None), (f"matched_{late}", 6)])
+    assert bag(loader.read_matches().select("export", "id")) == links
+    delivered = loader.read_delivered().collect()
+    assert bag((row.export, row.id) for row in delivered) == links
+    assert delivered[0].own_cells == ["", " x ", "", "6", "", ""]
+    header = (tmp_path / f"out/delivered/matched_{early}").read_text().splitlines()[0]
+    assert next(csv.reader([header]))[:7] == [*HEADER.split(","), "csv_6_ID", "csv_fullname"]
+    assert bag(loader.read_notices().drop("field")) == bag(
+        (name, effect, 1, int(name == early))
+        for name in (early, late)
+        for effect in ("no_grade", "no_location_tier", "no_start_date")
+    )
+    assert f"{early} has no column for grade, course_location, start_date." in caplog.text
+
+
+def test_attendance_is_counted_once_per_day_and_bad_records_are_set_aside(spark, tmp_path):
+    records = "c1,9/1/2025,N\nc2,2025-09-01 15:00,Y\nc1,9/2/2025,N\nc1,10/1/25,N\n"
+    rejects = "c3,9/1/2025,Y\n,9/1/2025,Y\nc1,soon,Y\nc1,9/1/2025,y\nc1,9/1/2025\n"
+    header = "Contact ID,Session Date,Present\n"
+    (tmp_path / "attendance_a.csv").write_text(header + records + rejects)
+    (tmp_path / "attendance_again.csv").write_text(header + records, encoding="utf-16")
+    (tmp_path / "attendance_loose.csv").write_text(header.lower() + records)
+    (tmp_path / "Attendance_other.csv").write_text(header + records)
+    crosswalk = local_rows(spark, [("c1", 7), ("c2", 7), ("c3", None)], "contact_id STRING, id LONG")
+    loader = AttendanceLoader(spark, f"{tmp_path}/out")
+    for _ in range(2):
+        status = loader.run(str(tmp_path), crosswalk)
+
+    assert bag(row[2:] for row in status.collect()) == bag(
+        [(None, 9), (None, 4), ("missing_column", None)]
+    )
+    assert bag(monthly_attendance(loader.accepted.read())) == bag(
+        [(7, date(2025, 9, 1), 6, 2, 1), (7, date(2025, 10, 1), 2, 1, 0)]
+    )
+    reasons = [row.reason for row in sorted(loader.rejected.read().collect())]
+    assert reasons == [*["unknown_contact"] * 2, "bad_date", *["bad_presence"] * 2]
