@@ -46,7 +46,7 @@ class Protection:
     generalise_from: float = 0.8
     remove_from: float = 0.95
     reach: int = 100
-    min_wordings: int = 3
+    min_wordings: int = 2
 
     def kinds(self) -> list[str]:
         """All kinds of spans."""
@@ -63,12 +63,13 @@ class Sanitiser:
             F.count_distinct("document").alias("entity_docs")
         )
         recurring = entities.where(F.col("entity_docs") >= protection.min_wordings)
-        self._nearby = carry_over(_nearby_terms(lookup(self._mentions, recurring, "entity", "inner")))
+        contexts = lookup(self._mentions, recurring, "entity", "inner")
+        self._nearby = carry_over(_nearby_terms(contexts))
 
     def disclosures(self) -> DataFrame:
         """For each `entity` and `term` with enough wordings: their counts and the `disclosure`."""
         pair = ("entity", "entity_docs", "term")
-        in_documents = self._nearby.groupBy(*pair, "document").agg(F.min("wording").alias("wording"))
+        in_documents = self._nearby.groupBy(*pair, "document").agg(F.expr("min(wording) wording"))
         pairs = in_documents.groupBy(*pair).agg(
             F.count("*").alias("shared_docs"), F.count_distinct("wording").alias("wordings")
         )
@@ -94,7 +95,8 @@ class Sanitiser:
         if taxonomy is None:
             risky = risky.withColumn("broader", F.lit(None).cast("string"))
         else:
-            risky = lookup(risky, taxonomy.groupBy("term").agg(F.expr("min(broader) broader")), "term")
+            broader = taxonomy.groupBy("term").agg(F.min("broader").alias("broader"))
+            risky = lookup(risky, broader, "term")
         terms = (
             lookup(self._nearby, risky, ["entity", "term"], "inner")
             .groupBy("row_key", "start", "end", F.coalesce("broader", "shape").alias("broader"))
