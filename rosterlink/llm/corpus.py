@@ -57,7 +57,7 @@ def task_bytes(spark: SparkSession) -> int:
 
 
 def is_small(stored: DataFrame, extra_bytes: Column | None = None) -> bool:
-    """Whether a stored table of narrow rows, each with `extra_bytes` of arrays, can be broadcast."""
+    """Whether a stored table of narrow rows, each with `extra_bytes` more, can be broadcast."""
     row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
     return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 

@@ -64,7 +64,8 @@ class JaccardJoin:
         buckets = members.groupBy("pivot").agg(
             F.count("*").alias("n_members"), self._lanes(F.sum("weight")).alias("width")
         )
-        self._members = carry_over(lookup(members, buckets.where("n_members > 1"), "pivot", "inner"))
+        in_company = lookup(members, buckets.where("n_members > 1"), "pivot", "inner")
+        self._members = carry_over(in_company)
         wanted = broadcast_if_small(carry_over(self._members.select("row_key").distinct()))
         texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key", "left_semi")
         self._texts = carry_over(texts.dropDuplicates(["row_key"]))

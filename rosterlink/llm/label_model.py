@@ -103,7 +103,7 @@ def _pair_counts(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
 
 
 def _dependencies(counts: np.ndarray, limit: int) -> np.ndarray:
-    """The parents in the best forest of at most `limit` pairs whose information is worth its cost."""
+    """The parents in the best forest of at most `limit` pairs that share enough information."""
     total = counts.sum(axis=(1, 2), keepdims=True)
     expected = counts.sum(axis=1, keepdims=True) * counts.sum(axis=2, keepdims=True) / total
     gain = (counts * np.log(counts / expected)).sum(axis=(0, 1, 2))

@@ -34,7 +34,7 @@ _WHITE_SPACE = " \t\v\f\r"
 
 
 def line_occurrences(docs: DataFrame, site: str | Column = "source") -> DataFrame:
-    """One row for each line that is not blank: row_key, position, line_hash and a hash of `site`."""
+    """For each line that is not blank: row_key, position, line_hash and a hash of `site`."""
     site = (F.col(site) if isinstance(site, str) else site).cast("string")
     content = F.btrim(F.col("line"), F.lit(_WHITE_SPACE))
     keyed = docs.select(

@@ -162,7 +162,7 @@ def _with_neighbors(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe_lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `FEATURES` of all lines, their visible characters, and the bounds of each text's lines."""
+    """The `FEATURES` of all lines, their visible lengths, and the bounds of each text's lines."""
     texts = Texts(batch)
     lines = Lines(texts)
     stretches = np.concatenate([[0], lines.starts, texts.bounds[-1:]])

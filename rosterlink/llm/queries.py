@@ -29,7 +29,7 @@ GOOD_FROM, TOXIC_FROM = 0.3, 0.5
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements, the rules it fails, and whether the standard policy keeps it."""
+    """Each document's measurements, the rules it fails, and the standard policy's verdict."""
     docs = read_documents(spark, data_dir)
     ledger = quality_rules.write_ledger(docs, new_work_folder(spark, "rule-ledger"))
     return quality_rules.apply_policy(ledger).select(
@@ -70,7 +70,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     pieces = packing.pack(read_documents(spark, data_dir), tokenizer_file(TOKENIZER), END_ID)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -72,7 +72,8 @@ def fit(
     """
     voters = list(english_voters() if voters is None else voters)
     if labels is not None:
-        voters += _mined_voters(_Sample(labelled_sample(docs, labels, max_documents), max_documents))
+        labelled = labelled_sample(docs, labels, max_documents)
+        voters += _mined_voters(_Sample(labelled, max_documents))
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"There must be 1 to {MAX_VOTERS} voters; labels add {len(FORMS) + 1}.")
 
@@ -145,7 +146,8 @@ def _telling_terms(texts: DataFrame) -> HashList:
         _sum_terms, "term long, texts long, product double, square double"
     )
     terms = sums.groupBy("term").agg(
-        F.sum("texts").alias("texts"), F.expr("round(sum(product) / sqrt(sum(square)), 6) AS excess")
+        F.sum("texts").alias("texts"),
+        F.expr("round(sum(product) / sqrt(sum(square)), 6) AS excess"),
     )
     telling = terms.where("texts > 1 AND excess > 0").orderBy(F.desc("excess"), "term")
     return HashList(telling.limit(MAX_TERMS).toArrow()["term"].to_numpy())
@@ -165,7 +167,7 @@ def _sum_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _occurrences(batch: pa.Array, known: HashList) -> tuple[np.ndarray, ...]:
-    """For each text and known term in it: the row, the term's place, its presence and prominence."""
+    """For each text and known term in it: the row, the term, its presence and its prominence."""
     terms = Terms(batch)
     positions, places = known.find(terms.hashes)
     row, term, hits = _tally(terms.row[positions], places)
@@ -181,7 +183,7 @@ def _tally(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _mined_voters(sample: _Sample) -> list[Voter]:
-    """A list of the terms that give toxicity away outright, and one of weaker terms of each form."""
+    """A list of the terms that give toxicity away outright, and weaker ones for each form."""
     present, prominent = sample.features
     voters = [Voter("mined_outright", _cover(sample, present, *_OUTRIGHT))]
     for form, name in enumerate(FORMS):
@@ -213,7 +215,7 @@ def _cover(
 
 
 def _regress(sample: _Sample) -> tuple[np.ndarray, float]:
-    """Weights are fitted as squares, which keeps them from going below 0 and makes a lasso smooth."""
+    """Weights are fitted as squares, which keeps them non-negative and makes the lasso smooth."""
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, bias = parameters[:-1], parameters[-1]

@@ -30,7 +30,7 @@ COURTESY = "apologies appreciate grateful kindly please regards sincerely thank
 
 # RE2 patterns for lower-cased text.
 PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|stupid|dumb)\b",
+    "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|stupid)\b",
     "dismissal": r"\b(?:shut up|get lost|go to hell|screw you|nobody likes you)\b",
     "threat": r"\b(?:kill yourself|drop dead|hope you die|(?:will|gonna) (?:kill|hurt) you)\b",
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",

@@ -35,7 +35,7 @@ def linked(a, b, percent=75):
 
 
 def hard_texts():
-    """Pairs about the threshold at all sizes, a chain, two crowded families and a common passage."""
+    """Pairs about the threshold at all sizes, a chain, crowded families and a common passage."""
     rng, texts = random.Random(6), []
     for size in (*range(1, 24), 36, 60, 68, 69, 84, 132, 150, 260, 340):
         words = invented_words(rng, size)
@@ -46,8 +46,8 @@ def hard_texts():
     original = invented_words(rng, 68)
     for family in (original, original[:55] + invented_words(rng, 13)):
         for _ in range(150):
-            changed = rng.sample(range(68), rng.randint(1, 3))
-            texts.append([f"{w}{rng.random()}" if i in changed else w for i, w in enumerate(family)])
+            edits = rng.sample(range(68), rng.randint(1, 3))
+            texts.append([f"{w}{rng.random()}" if i in edits else w for i, w in enumerate(family)])
     passage = invented_words(rng, 40)
     texts += [passage + invented_words(rng, rng.randint(6, 28)) for _ in range(200)]
     texts += [["hot", "copy"]] * 100

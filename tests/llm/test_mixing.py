@@ -72,7 +72,8 @@ def test_each_source_comes_near_its_target(plan, rows):
 def test_the_mix_holds_the_planned_copies(spark, plan, rows):
     mixed = own_rows(mixing.apply_mix(documents(spark, rows), plan))
     planned = [[(r.row_key.doc_id, r.size, r.source)] * r.copies for r in plan.collect()]
-    assert bag((n, len(words_of(text)), source) for n, text, source in mixed) == bag(sum(planned, []))
+    sized = [(doc_id, len(words_of(text)), source) for doc_id, text, source in mixed]
+    assert bag(sized) == bag(sum(planned, []))
 
 
 def test_order_and_partitioning_do_not_matter(spark, plan, rows):

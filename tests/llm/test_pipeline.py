@@ -26,7 +26,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     stages = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert {tuple(s.columns) for s in stages} == {("doc_id", "text", "lang", "source", "n_chars")}
     ruled, exact, near, mixed = (Counter(row.doc_id for row in s.collect()) for s in stages)
-    assert Counter(row[0] for row in rows) - ruled == Counter([60, 61, *range(9001, 9005), 9006, None])
+    given = Counter(row[0] for row in rows)
+    assert given - ruled == Counter([60, 61, 9001, 9002, 9003, 9004, 9006, None])
     assert ruled - exact == Counter([1, 9007, -9008, None])
     assert exact - near == Counter([50])
     assert set(mixed) <= set(near) and mixed[10] == 3

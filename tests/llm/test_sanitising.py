@@ -41,7 +41,8 @@ def spans_slowly(text):
 
 def test_identifiers_equal_plain_regular_expressions(spark):
     rng = random.Random(14)
-    bits = [*"..@+- _(a😀é\n1", "25", "256", "0007", "1.2.", "x@y.z", "+1 555", "4111 1111 1111 1111"]
+    bits = [*"..@+- _(a😀é\n1", "25", "256", "0007", "1.2.", "x@y.z", "+1 555"]
+    bits.append("4111 1111 1111 1111")
     texts = ["".join(rng.choices(bits, k=n % 60)) for n in range(900)]
     texts += [None, "1 " * 30_000, "a@b" + ".c" * 30_000, "é a@b.c " * 3_000, "a@b.c_d@e.f"]
     docs = documents(spark, [(1, text, "a") for text in texts])
