@@ -19,7 +19,7 @@ from rosterlink.session import new_work_folder, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, null and empty texts included. Each row stands alone."""
+    """Drop each row that the standard policy rejects, null and empty texts included."""
     return quality_rules.drop_rejected(docs)
 
 
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources, null among them, have their weights."""
+    """Leave out or repeat whole documents until each source, null included, has its weight."""
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS)))
 
 
