@@ -58,7 +58,7 @@ class AttendanceLoader:
 
 
 def monthly_attendance(accepted: DataFrame) -> DataFrame:
-    """For each student and month: the records, the days they cover, and the days with a presence."""
+    """For each student and month: the records, the days they cover, and the days present."""
     days = accepted.groupBy("id", "session_date").agg(
         F.count("*").alias("records"), F.bool_or("present").alias("present")
     )

@@ -94,7 +94,7 @@ class _FolderJob:
         return matches.withColumn("export", matches_name(self._KEEPS_EXTENSION))
 
     def read_delivered(self) -> DataFrame:
-        """The records of the delivered files: `export`, `row_no`, `own_cells` and the added ones."""
+        """The delivered records: `export`, `row_no`, `own_cells` and the added columns."""
         sources = self._stored_status("file_path STRING").toDF("source_file")
         names = sources.select(csv_exports.file_name(matches_name()), matches_name())
         names = names.toDF("file_path", "export")

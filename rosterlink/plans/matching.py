@@ -96,7 +96,7 @@ class Matcher:
 
 @dataclass(frozen=True)
 class LiveMatcher:
-    """For a job that runs for weeks: links against the students and schools as they are stored now."""
+    """For long-running jobs: links against the students and schools as they are stored now."""
 
     spark: SparkSession
     stu: AppendTable

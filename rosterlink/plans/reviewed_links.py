@@ -22,8 +22,8 @@ class ReviewedLinks:
 
     def load(self, matches: DataFrame) -> None:
         """Store match results as they are, replacing whatever was stored."""
-        unreviewed = ("id AS matched_id", "id", "'unchanged' AS action", "bigint(NULL) AS review_id")
-        self.table.replace(matches.selectExpr(*ROW_KEY, *unreviewed))
+        unreviewed = ("'unchanged' AS action", "bigint(NULL) AS review_id")
+        self.table.replace(matches.selectExpr(*ROW_KEY, "id AS matched_id", "id", *unreviewed))
 
     def apply(self, reviews: DataFrame, roster: DataFrame) -> None:
         """Bring the links in line with all `reviews` so far. Only rows that change are written.
@@ -35,12 +35,13 @@ class ReviewedLinks:
         known = roster.selectExpr("id AS student_id", "true AS on_roster")
         verdicts = final_verdicts(reviews).join(known, "student_id", "left")
         approval = "max(struct(reviewed_at, review_id, student_id))"
+        refutes_link = "NOT is_match AND student_id = matched_id"
         decided = (
             verdicts.join(stored.select(*ROW_KEY, "matched_id"), list(ROW_KEY))
             .groupBy(*ROW_KEY, "matched_id")
             .agg(
                 F.expr(f"{approval} FILTER (WHERE is_match AND on_roster) AS approval"),
-                F.expr("max(review_id) FILTER (WHERE NOT is_match AND student_id = matched_id) veto"),
+                F.expr(f"max(review_id) FILTER (WHERE {refutes_link}) AS veto"),
             )
         )
         action = """

@@ -41,7 +41,7 @@ def guess_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_regional_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dates in the rows from sites with their own habits, such as putting the day first."""
+    """Read the dates from sites with their own habits, such as putting the day first."""
     rows = spread(read_table(spark, data_dir, "regional_rows"))
     return date_conventions.dates_by_convention(rows)
 

@@ -99,7 +99,7 @@ def write_single_files(
 
 
 def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back the leading columns that `schema` declares, with the folder name of the `export`."""
+    """Read back the leading columns that `schema` declares, with the `export` folder's name."""
     schema = f"{schema}, export STRING"
     if not exists(spark, folder):
         return no_rows(spark, schema)
@@ -125,7 +125,7 @@ def _folder_name(name: Column) -> Column:
 
 
 def _shortened(name: Column, stored_bytes: Column) -> Column:
-    short_name = F.concat_ws("-", F.left(name, F.lit(36)), F.sha2(name, 256), F.right(name, F.lit(4)))
+    short_name = F.concat_ws("-", name.substr(1, 36), F.sha2(name, 256), name.substr(-4, 4))
     return F.when(stored_bytes > _MAX_NAME_BYTES, short_name).otherwise(name)
 
 

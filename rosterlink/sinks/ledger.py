@@ -38,5 +38,5 @@ class Ledger:
         self.lines.append(files.select("file_path").hint("rebalance"))
 
     def adopt(self, lines: DataFrame) -> None:
-        """Take over a ledger that was kept by hand. Only its lines are trimmed, never a real name."""
+        """Take over a ledger kept by hand. Only its lines are trimmed, never a real name."""
         self.record(ledger_entries(lines))

@@ -220,7 +220,8 @@ def test_attendance_is_counted_once_per_day_and_bad_records_are_set_aside(spark,
     (tmp_path / "attendance_again.csv").write_text(header + records, encoding="utf-16")
     (tmp_path / "attendance_loose.csv").write_text(header.lower() + records)
     (tmp_path / "Attendance_other.csv").write_text(header + records)
-    crosswalk = local_rows(spark, [("c1", 7), ("c2", 7), ("c3", None)], "contact_id STRING, id LONG")
+    contacts = [("c1", 7), ("c2", 7), ("c3", None)]
+    crosswalk = local_rows(spark, contacts, "contact_id STRING, id LONG")
     loader = AttendanceLoader(spark, f"{tmp_path}/out")
     for _ in range(2):
         status = loader.run(str(tmp_path), crosswalk)

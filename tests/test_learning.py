@@ -21,7 +21,9 @@ def larger(spark):
     return District(spark, sample_dir("sf0.01"))
 
 
-@pytest.mark.parametrize("size, least_area, least_accuracy", [("sf0.01", 0.9, 0.85), ("sf0.1", 0.95, 0.9)])
+@pytest.mark.parametrize(
+    "size, least_area, least_accuracy", [("sf0.01", 0.9, 0.85), ("sf0.1", 0.95, 0.9)]
+)
 def test_the_classifier_ranks_held_out_reviews_well(spark, size, least_area, least_accuracy):
     larger = District(spark, sample_dir(size))
     reviews = larger.table("link_reviews")

@@ -41,7 +41,7 @@ def csv_lines(path):
         return list(csv.reader(lines))
 
 
-def test_upserts_and_their_compaction_leave_a_large_table_alone(spark, counts, tmp_path, monkeypatch):
+def test_upserts_and_compaction_leave_a_large_table_alone(spark, counts, tmp_path, monkeypatch):
     def rows_written():
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("data/*/*.parquet"))
 
@@ -96,7 +96,8 @@ def test_exports_keep_every_text_and_split_long_sources(spark, tmp_path, with_ce
     assert bag(read_exports(spark, str(tmp_path), ROWS)) == bag((*row, row[0]) for row in values)
     parts = sorted(tmp_path.glob("*/part-*"))
     assert len(parts) > 8 and {part.suffix for part in parts} == {".csv"}
-    assert [int(line[1]) for part in parts for line in csv_lines(part)[1:]] == [v[1] for v in values]
+    row_numbers = [int(line[1]) for part in parts for line in csv_lines(part)[1:]]
+    assert row_numbers == list(range(len(values)))
 
 
 def test_a_single_file_has_unique_headers_and_its_rows_in_order(spark, tmp_path):

@@ -52,7 +52,8 @@ def run_over(spark, data_dir, tmp_path):
 def with_batch(rows, tmp_path):
     """Add the number of the `batch` in which `run_over` delivered each enrollment row."""
     first = rows.sparkSession.read.parquet(f"{tmp_path}/landing/1.parquet")
-    return rows.join(first.selectExpr(*ROW_KEY, "0 AS batch"), [*ROW_KEY], "left").fillna(1, "batch")
+    marked = rows.join(first.selectExpr(*ROW_KEY, "0 AS batch"), list(ROW_KEY), "left")
+    return marked.fillna(1, "batch")
 
 
 def test_batches_run_adaptively_so_that_hot_keys_get_split(run_over):
