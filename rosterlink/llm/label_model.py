@@ -44,11 +44,15 @@ def fit_label_model(
     """Fit on `counts` of documents by pattern and label, which is NaN where unknown.
 
     `votes_for` is the class that each voter stands for. However few the known labels are, they
-    weigh at least as much as all other documents.
+    weigh at least as much as all other documents. As a prior, each voter is credited with one
+    document on which it alone fired and was right, so that the silence of others is no veto.
     """
-    votes, known = _votes(patterns, len(votes_for)), ~np.isnan(labels)
-    boost = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
-    weights = counts * np.where(known, boost, 1)
+    unknown, alone = np.isnan(labels), np.ones(len(votes_for))
+    boost = max(counts[unknown].sum() / max(counts[~unknown].sum(), 1), 1)
+    weights = np.append(counts * np.where(unknown, 1, boost), alone)
+    counts, labels = np.append(counts, alone), np.append(labels, votes_for)
+    votes = _votes(np.append(patterns, 1 << np.arange(len(votes_for))), len(votes_for))
+    known = ~np.isnan(labels)
     belief = np.where(known, labels, np.where(votes @ (2 * votes_for - 1) > 0, 0.95, 0.001))
 
     def by_class() -> np.ndarray:

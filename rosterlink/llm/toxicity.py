@@ -45,7 +45,10 @@ MAX_TERMS = 4096
 # is to count wherever it occurs is held to more than one that counts only where it is prominent.
 _OUTRIGHT, _WHEN_PROMINENT = (0.95, 3.0), (0.8, 1.5)
 
-_LASSO, _RIDGE, _STEPS = 0.3, 0.01, 80
+# Weight on prominence costs more than on presence, so a long text dilutes only those terms that
+# harmless texts use too.
+_LASSO_BY_FEATURE = (0.5, 1.0)
+_RIDGE, _STEPS = 0.01, 80
 
 
 @dataclass(frozen=True)
@@ -216,6 +219,7 @@ def _cover(
 
 def _regress(sample: _Sample) -> tuple[np.ndarray, float]:
     """Weights are fitted as squares, which keeps them non-negative and makes the lasso smooth."""
+    lasso = np.repeat(_LASSO_BY_FEATURE, len(sample.terms.hashes))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, bias = parameters[:-1], parameters[-1]
@@ -226,9 +230,9 @@ def _regress(sample: _Sample) -> tuple[np.ndarray, float]:
         by_entry = surplus.take(sample.row)
         slopes = np.concatenate([sample.by_term(by_entry * values) for values in sample.features])
         value = np.logaddexp(log_odds, 0).sum() - log_odds @ sample.labels
-        value += _LASSO * weights.sum() + _RIDGE / 2 * (weights @ weights + bias * bias)
-        gradient = 2 * roots * (slopes + _LASSO + _RIDGE * weights)
+        value += lasso @ weights + _RIDGE / 2 * (weights @ weights + bias * bias)
+        gradient = 2 * roots * (slopes + lasso + _RIDGE * weights)
         return value, np.append(gradient, surplus.sum() + _RIDGE * bias)
 
-    parameters = minimize(loss, np.append(np.full(2 * len(sample.terms.hashes), 0.1), -2), _STEPS)
+    parameters = minimize(loss, np.append(np.full(len(lasso), 0.1), -2), _STEPS)
     return np.stack(np.split(parameters[:-1] ** 2, 2)), float(parameters[-1])
