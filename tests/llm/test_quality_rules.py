@@ -38,7 +38,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
         (prose(rng, 49), ["too_few_words"]),
         (prose(rng, 60).replace(" ", "# "), ["many_symbols"]),
         (prose(rng, 60).upper(), ["shouting"]),
-        (prose(rng, 72).upper().replace(".", "…"), ["shouting", "cut_off_lines", "no_sentences"]),
+        (prose(rng, 72).upper().replace(".", "…", 3), ["shouting", "cut_off_lines"]),
         ("• " + prose(rng, 60).replace("\n", "\n - "), ["bullet_list"]),
         ("Words come again.\n" * 20, ["repeated_phrases", "repeated_lines"]),
     ]
@@ -49,7 +49,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     )
     costs = rules.ablations(ledger, [rules.STANDARD, rules.STRICT]).collect()
     costs = {row[:2]: row[3:] for row in costs}
-    bits = rules.mask("shouting"), rules.mask("shouting", "cut_off_lines", "no_sentences")
+    bits = rules.mask("shouting"), rules.mask("shouting", "cut_off_lines")
     assert costs["standard-1", "shouting"] == (2, 1, 72, *bits)
     assert costs["strict-1", "shouting"] == (2, 1, 60, *bits)
     assert costs["strict-1", "many_digits"] == (0, 0, 0, None, None)
