@@ -48,7 +48,11 @@ _IN_SHARD = (1 << _SHARD_SHIFT) - 1
 # that signatures of that shard are crowded, or crowded ones to be passed on.
 _ORDINARY, _NEWS, _CROWDED = range(3)
 _PARCELS = "shard int, kind int, home int, signatures array<int>, tags array<long>, runs array<int>"
-_SHARED = ("crowded", "tag", "parity", "commonness", "pivot", "blocks")
+
+# A finding says how many blocks a set shares under a pivot, or that it has a `crowded` signature.
+# Findings travel in parcels too, to the shard that adds up all those of a tag.
+_FINDING = ("crowded", "tag", "parity", "commonness", "pivot", "blocks")
+_FINDINGS = ", ".join(f"{name} long" for name in _FINDING)
 
 Postings = tuple[np.ndarray, np.ndarray]
 
@@ -67,18 +71,23 @@ def bucket_members(
     shards = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // shard_shingles
 
     def count_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_shard(parcels, 2 * shard_shingles)
+        for findings in _count_shard(parcels, 2 * shard_shingles):
+            yield _addressed(findings, shards)
 
+    # Parcels depend on which texts share a buffer, so a task that is run again needs their order.
     counted = carry_over(
         docs.select("text")
+        .sortWithinPartitions(F.xxhash64("text"))
         .mapInArrow(partial(_post, similarity, shards, shard_shingles), _PARCELS)
         .groupBy("shard")
-        .applyInArrow(count_shard, ", ".join(f"{name} long" for name in _SHARED))
+        .applyInArrow(count_shard, f"shard long, findings array<struct<{_FINDINGS}>>")
+        .groupBy("shard")
+        .applyInArrow(_add_up, _FINDINGS)
     )
     shared = counted.where("crowded IS NULL").drop("crowded")
     crowded = counted.where("crowded IS NOT NULL").select("crowded", "tag")
     if not crowded.isEmpty():
-        shared = shared.unionByName(_count_crowded(crowded.distinct()))
+        shared = shared.unionByName(_count_crowded(crowded))
 
     commonest_first = Window.partitionBy("tag", "parity").orderBy(F.desc("commonness"), "pivot")
     ranked = shared.repartition("tag").withColumn("so_far", F.sum("blocks").over(commonest_first))
@@ -174,7 +183,7 @@ def _opened(parcels: pa.RecordBatch, kind: int) -> Postings:
     return np.repeat(homes, lengths) | signatures.view(np.uint32), np.repeat(tags, runs)
 
 
-def _count_shard(parcels: Iterable[pa.RecordBatch], buffer_size: int) -> Iterator[pa.RecordBatch]:
+def _count_shard(parcels: Iterable[pa.RecordBatch], buffer_size: int) -> Iterator[pa.Table]:
     """Report who shares the signatures of a shard. Crowded ones are let go as the buffer fills."""
     buffer, held, crowded = [], 0, np.zeros(0, dtype=np.int64)
     for batch in parcels:
@@ -190,33 +199,50 @@ def _count_shard(parcels: Iterable[pa.RecordBatch], buffer_size: int) -> Iterato
             buffer, held = [ordinary], 0
     ordinary, aside = _set_aside(*_joined(buffer), crowded)
     yield _passed_on(*aside)
-    yield from _shared(*ordinary).to_batches()
+    yield _shared(*ordinary)
 
 
 def _shared(codes: np.ndarray, tags: np.ndarray) -> pa.Table:
     """For each tag, how many `blocks` it shares under each pivot, at each degree of commonness."""
     repeated = distinct(occurs_twice(codes))
     order = repeated[np.lexsort((tags[repeated], codes[repeated]))]
-    order = order[distinct(np.concatenate([run_bounds(codes[order]), run_bounds(tags[order])]))[:-1]]
+    changes = distinct(np.concatenate([run_bounds(codes[order]), run_bounds(tags[order])]))
+    order = order[changes[:-1]]
     codes, tags = codes[order], tags[order]
     bounds = run_bounds(codes)
     holders = np.diff(bounds)
-    postings = pa.table(
-        {
-            "tag": tags,
-            "parity": codes & 1,
-            "commonness": np.repeat(np.log2(holders).astype(np.int64), holders),
-            "pivot": np.repeat(tags[bounds[:-1]], holders),
-        }
-    ).filter(np.repeat(holders > 1, holders))
-    counts = postings.group_by(postings.column_names, use_threads=False)
-    counts = counts.aggregate([([], "count_all")])
-    return pa.table([pa.nulls(len(counts), pa.int64()), *counts.columns], names=_SHARED)
+    commonness = np.log2(holders).astype(np.int64).repeat(holders)
+    columns = [tags, codes & 1, commonness, tags[bounds[:-1]].repeat(holders), np.ones_like(tags)]
+    findings = pa.table([pa.nulls(len(tags), pa.int64()), *columns], names=_FINDING)
+    return findings.filter(np.repeat(holders > 1, holders))
+
+
+def _passed_on(codes: np.ndarray, tags: np.ndarray) -> pa.Table:
+    unknown = [pa.nulls(len(codes), pa.int64())] * (len(_FINDING) - 2)
+    return pa.table([codes, tags, *unknown], names=_FINDING)
+
+
+def _addressed(findings: pa.Table, shards: int) -> pa.RecordBatch:
+    findings = _summed(findings)
+    shard = findings["tag"].to_numpy() % shards
+    order = np.argsort(shard, kind="stable")
+    bounds = run_bounds(shard[order])
+    columns = [column.combine_chunks().take(order) for column in findings.columns]
+    parcels = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, _FINDING))
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]], "findings": parcels})
+
+
+def _add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    so_far = []
+    for batch in parcels:
+        findings = pa.Table.from_struct_array(batch["findings"].flatten())
+        so_far = [_summed(pa.concat_tables([*so_far, findings]))]
+    yield from so_far[0].to_batches()
 
 
-def _passed_on(codes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-    unknown = [pa.nulls(len(codes), pa.int64())] * (len(_SHARED) - 2)
-    return pa.record_batch([codes, tags, *unknown], names=_SHARED)
+def _summed(findings: pa.Table) -> pa.Table:
+    groups = findings.group_by(list(_FINDING[:-1]), use_threads=False)
+    return groups.aggregate([("blocks", "sum")]).rename_columns({"blocks_sum": "blocks"})
 
 
 def _joined(buffer: list[Postings]) -> Postings:
@@ -231,6 +257,8 @@ def _crowded_among(codes: np.ndarray) -> np.ndarray:
     return distinct(ordered[CROWD:][ordered[CROWD:] == ordered[:-CROWD]])
 
 
-def _set_aside(codes: np.ndarray, tags: np.ndarray, crowded: np.ndarray) -> tuple[Postings, Postings]:
+def _set_aside(
+    codes: np.ndarray, tags: np.ndarray, crowded: np.ndarray
+) -> tuple[Postings, Postings]:
     aside, _ = HashList(crowded).find(codes)
     return (np.delete(codes, aside), np.delete(tags, aside)), (codes[aside], tags[aside])
