@@ -51,7 +51,8 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
     A format is `month_first`, `day_first`, `year_first`, `month_name`, `serial`, `missing` or
     `unreadable`. A date that is impossible in the file's order is read in the other, and its
     format then differs from `date_order`. A file is month first unless most of its clear dates
-    are day first, and there are too many of them to be slips.
+    are day first, and there are too many of them to be slips. Its start dates follow only if the
+    rows that have a numeric one agree, since a stray swapped birthdate says nothing of them.
     """
     cells = rows.select(*ROW_KEY, "received_at", *_YEARS_AHEAD)
     for field in _YEARS_AHEAD:
@@ -61,8 +62,15 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
     numeric = sum(F.count_if(F.col(field)["shape"] == "numeric") for field in _YEARS_AHEAD)
     to_beat = F.greatest(_possible_only("straight", "swapped"), numeric * _SHARE_OF_SLIPS)
     order = F.when(_possible_only("swapped", "straight") > to_beat, "day_first")
-    orders = cells.groupBy("source_file").agg(order.otherwise("month_first").alias("date_order"))
-    (birthdate, birthdate_format), (start_ts, start_format) = map(_chosen_reading, _YEARS_AHEAD)
+    beside_start = "start_date.shape = 'numeric'"
+    start_lead = _possible_only("swapped", "straight", beside_start)
+    start_lead -= _possible_only("straight", "swapped", beside_start)
+    orders = cells.groupBy("source_file").agg(
+        order.otherwise("month_first").alias("date_order"), start_lead.alias("start_lead")
+    )
+    is_day_first = F.col("date_order") == "day_first"
+    birthdate, birthdate_format = _chosen_reading("birthdate", is_day_first)
+    start_ts, start_format = _chosen_reading("start_date", is_day_first & (F.col("start_lead") > 0))
     return lookup(cells, orders, "source_file").select(
         *ROW_KEY,
         "date_order",
@@ -125,15 +133,15 @@ def _iso_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), time).otherwise("")
 
 
-def _possible_only(reading: str, other: str) -> Column:
-    """Counts the numeric dates of both fields that exist in one reading but not in the other."""
-    test = "{0}.shape = 'numeric' AND {0}.{1} IS NOT NULL AND {0}.{2} IS NULL"
+def _possible_only(reading: str, other: str, rows: str = "true") -> Column:
+    """Counts the numeric dates in some `rows` that exist in one reading but not in the other."""
+    test = rows + " AND {0}.shape = 'numeric' AND {0}.{1} IS NOT NULL AND {0}.{2} IS NULL"
     return sum(F.count_if(F.expr(test.format(field, reading, other))) for field in _YEARS_AHEAD)
 
 
-def _chosen_reading(field: str) -> tuple[Column, Column]:
+def _chosen_reading(field: str, prefers_day: Column) -> tuple[Column, Column]:
     shape, straight, swapped = (F.col(field)[part] for part in ("shape", "straight", "swapped"))
-    day_first = swapped.isNotNull() & ((F.col("date_order") == "day_first") | straight.isNull())
+    day_first = swapped.isNotNull() & (prefers_day | straight.isNull())
     written_as = (
         F.when(shape == "missing", shape)
         .when(day_first, "day_first")

@@ -99,6 +99,16 @@ def test_rows_without_numeric_dates_do_not_change_a_files_order(spark):
     assert dates_by_convention(rows).select("date_order").distinct().collect() == [("day_first",)]
 
 
+def test_start_dates_follow_only_the_birthdates_that_stand_beside_numeric_ones(spark):
+    def file(name, usual_start):
+        cells = [("25/12/2014", usual_start), ("13/1/2016", usual_start), (None, "1/9/2025")]
+        return enrollment_rows(spark, "birthdate start_date", cells, name)
+
+    read = dates_by_convention(file("british", "1/8/2025").union(file("iso", "2025-08-01")))
+    starts = dict(read.where("row_no = 3").select("source_file", "start_ts").collect())
+    assert starts == {"british": datetime(2025, 9, 1), "iso": datetime(2025, 1, 9)}
+
+
 def test_regional_birthdates_agree_with_those_of_the_numbered_students(spark):
     data_dir = sample_dir("sf0.01")
     born = pq.read_table(f"{data_dir}/stu.parquet", columns=["id", "bd"]).drop_null().to_pylist()
