@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import attach, broadcast_if_small, is_small, row_key, unused_name
+from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, unused_name
 from rosterlink.llm.expressions import let, matches, running
 from rosterlink.llm.identifiers import STANDARD, Identifier, mentions
 from rosterlink.operators.joins import lookup
@@ -64,7 +64,7 @@ class Sanitiser:
         )
         recurring = entities.where(F.col("entity_docs") >= protection.min_wordings)
         contexts = lookup(self._mentions, recurring, "entity", "inner")
-        self._nearby = carry_over(_nearby_terms(contexts))
+        self._nearby = carry_over(_nearby_terms(contexts.repartition("document", "start")))
 
     def disclosures(self) -> DataFrame:
         """For each `entity` and `term` with enough wordings: their counts and the `disclosure`."""
@@ -77,8 +77,6 @@ class Sanitiser:
 
         in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
         terms = self._docs.select(F.explode(in_text).alias("term"))
-        if is_small(pairs, F.octet_length("term")):
-            terms = terms.join(F.broadcast(pairs.select("term")), "term", "left_semi")
         counted = lookup(pairs, terms.groupBy("term").agg(F.expr("count(*) term_docs")), "term")
         unexplained = F.log(F.greatest("term_docs", "shared_docs") / F.col("shared_docs"))
         information = F.log(self._docs.count() / F.col("entity_docs"))
