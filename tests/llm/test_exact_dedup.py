@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterlink.llm import exact_dedup, queries
+from rosterlink.llm import corpus, exact_dedup, queries
 from rosterlink.llm.exact_dedup import Directory, TextIndex, build_index, drop_copies
 from rosterlink.llm.statements import EXACT_COPIES
 from tests.llm.corpora import awkward_rows, documents, lowered, own_rows, stated_rows
@@ -64,7 +64,9 @@ def test_equal_digests_alone_never_merge_texts():
         list(exact_dedup._chain(exact_dedup._to_batches(entries)))
 
 
-def test_one_row_of_each_text_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, corpus.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_text_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = rows_with_copies()
     kept = {row for row, verdict in zip(rows, verdicts_slowly(rows)) if verdict[3]}
     assert bag(own_rows(drop_copies(documents(spark, rows)))) == bag(kept)
