@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,12 +83,12 @@ def bucket_members(
         .groupBy("shard")
         .applyInArrow(count_shard, f"shard long, findings array<struct<{_FINDINGS}>>")
         .groupBy("shard")
-        .applyInArrow(_add_up, _FINDINGS)
+        .applyInArrow(_add_up, f"{_FINDINGS}, holders array<long>")
     )
-    shared = counted.where("crowded IS NULL").drop("crowded")
-    crowded = counted.where("crowded IS NOT NULL").select("crowded", "tag")
+    shared = counted.where("crowded IS NULL").drop("holders")
+    crowded = counted.where("crowded IS NOT NULL").select("crowded", "tag", "holders")
     if not crowded.isEmpty():
-        shared = shared.unionByName(_count_crowded(crowded))
+        shared = shared.union(_count_crowded(crowded, shards))
 
     commonest_first = Window.partitionBy("tag", "parity").orderBy(F.desc("commonness"), "pivot")
     ranked = shared.repartition("tag").withColumn("so_far", F.sum("blocks").over(commonest_first))
@@ -95,13 +96,20 @@ def bucket_members(
     return chosen.select("pivot", *sets.columns).distinct()
 
 
-def _count_crowded(postings: DataFrame) -> DataFrame:
-    counts = postings.groupBy("crowded").agg(
-        F.expr("floor(log2(count(*))) AS commonness"), F.min("tag").alias("pivot")
-    )
-    return lookup(postings, counts, "crowded").selectExpr(
-        "tag", "crowded & 1 AS parity", "commonness", "pivot", "1L AS blocks"
+def _count_crowded(lists: DataFrame, shards: int) -> DataFrame:
+    """Findings from each shard's `holders` of crowded signatures, the lowest of whom is `tag`."""
+    counts = lists.groupBy("crowded").agg(
+        F.expr("floor(log2(sum(size(holders)))) AS commonness"), F.min("tag").alias("pivot")
     )
+    counted = lookup(lists, counts, "crowded").withColumn("shard", F.pmod("tag", F.lit(shards)))
+    return counted.groupBy("shard").applyInArrow(_by_holder, _FINDINGS)
+
+
+def _by_holder(lists: pa.Table) -> pa.Table:
+    holders = lists["holders"].combine_chunks()
+    each = lists.drop_columns("holders").take(holders.value_parent_indices())
+    columns = [holders.flatten(), each["crowded"].to_numpy() & 1, each["commonness"], each["pivot"]]
+    return _summed(_single_blocks(columns))
 
 
 def _tags(digests: list[bytes]) -> np.ndarray:
@@ -212,11 +220,15 @@ def _shared(codes: np.ndarray, tags: np.ndarray) -> pa.Table:
     bounds = run_bounds(codes)
     holders = np.diff(bounds)
     commonness = np.log2(holders).astype(np.int64).repeat(holders)
-    columns = [tags, codes & 1, commonness, tags[bounds[:-1]].repeat(holders), np.ones_like(tags)]
-    findings = pa.table([pa.nulls(len(tags), pa.int64()), *columns], names=_FINDING)
+    findings = _single_blocks([tags, codes & 1, commonness, tags[bounds[:-1]].repeat(holders)])
     return findings.filter(np.repeat(holders > 1, holders))
 
 
+def _single_blocks(columns: list) -> pa.Table:
+    count = len(columns[0])
+    return pa.table([pa.nulls(count, pa.int64()), *columns, np.ones(count, np.int64)], _FINDING)
+
+
 def _passed_on(codes: np.ndarray, tags: np.ndarray) -> pa.Table:
     unknown = [pa.nulls(len(codes), pa.int64())] * (len(_FINDING) - 2)
     return pa.table([codes, tags, *unknown], names=_FINDING)
@@ -233,11 +245,17 @@ def _addressed(findings: pa.Table, shards: int) -> pa.RecordBatch:
 
 
 def _add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the findings of a shard's tags, and list who among them holds each crowded signature."""
     so_far = []
     for batch in parcels:
         findings = pa.Table.from_struct_array(batch["findings"].flatten())
         so_far = [_summed(pa.concat_tables([*so_far, findings]))]
-    yield from so_far[0].to_batches()
+    is_crowded = pc.field("crowded").is_valid()
+    lists = so_far[0].filter(is_crowded).group_by("crowded", use_threads=False)
+    lists = lists.aggregate([("tag", "min"), ("tag", "list")])
+    lists = lists.rename_columns({"tag_min": "tag", "tag_list": "holders"})
+    both = pa.concat_tables([so_far[0].filter(~is_crowded), lists], promote_options="default")
+    yield from both.to_batches()
 
 
 def _summed(findings: pa.Table) -> pa.Table:
