@@ -79,10 +79,10 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span of bytes."""
         lengths = ends - starts
-        hashes = scramble(self._chunk(starts, lengths)) + lengths.astype(np.uint64)
+        hashes = scramble(self.first_bytes(starts, lengths)) + lengths.astype(np.uint64)
         unfinished = np.flatnonzero((lengths > 8) & (lengths <= _SHORT_SPAN_BYTES))
         for done in range(8, _SHORT_SPAN_BYTES, 8):
-            chunk = self._chunk(starts[unfinished] + done, lengths[unfinished] - done)
+            chunk = self.first_bytes(starts[unfinished] + done, lengths[unfinished] - done)
             hashes[unfinished] = scramble(scramble(hashes[unfinished]) ^ chunk)
             unfinished = unfinished[lengths[unfinished] > done + 8]
         long, view = np.flatnonzero(lengths > _SHORT_SPAN_BYTES), self.bytes.data
@@ -114,7 +114,8 @@ class Texts:
         covered[repeated[:, None] + np.arange(width)] = True
         return covered
 
-    def _chunk(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def first_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to eight leading bytes of each span, as a number."""
         return self._eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip")
 
 

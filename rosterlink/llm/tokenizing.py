@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rosterlink.llm.text_arrays import bounds_of, slices
+from rosterlink.llm.text_arrays import Texts, bounds_of, ranges
 
-# A worker remembers the ids of words up to this many bytes, and then keeps the earlier half.
-MEMORY_BYTES = 64 << 20
+# A worker remembers words in two tables of this many slots, and starts afresh after so many ids.
+WORD_SLOTS = 1 << 20
+REMEMBERED_IDS = 1 << 23
 
-_CALL_BYTES = 4096
-_PROBE = "One  word,\tTWO\nwords; it's 3.14 ... \r\n caf\N{LATIN SMALL LETTER E WITH ACUTE} - end "
+_WORDS_PER_CALL = 256
+_PROBE = "One  word,\tTWO\nWords; it's 3.14 ... \r\n Caf\N{LATIN SMALL LETTER E WITH ACUTE} - end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,58 +30,121 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts.
 
-    If the tokenizer drops white space, a text's ids are those of its words, so only new words go
-    through it. Any other tokenizer is given the whole texts.
+    If the tokenizer drops white space, ignores case and splits punctuation off, a text's ids are
+    those of its words, so only new words go through it. Any other is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_words = [token for word in _PROBE.split() for token in self._encode(word).ids]
-        self._by_words = by_words == self._encode(_PROBE).ids
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_words = all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added) and (
+            self._encode_by_words(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE).ids
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the bounds of each text's ids."""
-        if not self._by_words:
-            ids = pa.array([self._encode(text).ids for text in texts.to_pylist()], self._ids.type)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        encoded = words.values.dictionary_encode()
-        ids = self._ids_of(encoded.dictionary).take(encoded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(words), -1)
-        places[asked[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        new_ids = [self._encode_words(new_words[rows]) for rows in slices(new_words, _CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        return ids
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._by_words:
+            return self._encode_by_words(texts)
+        encoded = [self._encode(text).ids for text in texts.to_pylist()]
+        ids = pa.array(encoded, pa.list_(pa.uint32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_words(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._memory.is_full():
+            self._memory = _WordMemory()
+        texts = Texts(batch)
+        starts, ends = _plain_words(texts)
+        beginnings = texts.first_bytes(starts, ends - starts)
+        keys = np.column_stack([texts.hashes(starts, ends), beginnings])
+        places = self._memory.find(keys)
+        unknown = np.flatnonzero(places == 0)
+        spans = zip(starts[unknown].tolist(), ends[unknown].tolist())
+        raw, numbers = texts.bytes.tobytes(), {}
+        number = [numbers.setdefault(raw[start:end].decode(), len(numbers)) for start, end in spans]
+        new = [self._learn(words) for words in _in_calls(list(numbers))]
+        if new:
+            places[unknown] = np.concatenate(new)[number]
+            self._memory.note(keys[unknown], places[unknown])
+        ids, lengths = self._memory.ids_at(places)
+        return ids, bounds_of(lengths)[np.searchsorted(starts, texts.bounds)]
+
+    def _learn(self, words: list[str]) -> np.ndarray:
         """Encode words in one call, and tell their ids apart by where each token starts."""
-        sentence = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
-        encoding = self._encode(sentence[0].as_py())
-        token_starts = [start for start, _ in encoding.offsets]
-        bounds = np.searchsorted(token_starts, bounds_of(pc.utf8_length(words).to_numpy() + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        encoding = self._encode(" ".join(words))
+        word_starts = bounds_of([len(word) + 1 for word in words])
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return self._memory.store(encoding.ids, bounds)
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
 
+class _WordMemory:
+    """Where the ids of known words lie. A key is a word's 64-bit hash and its first eight bytes.
+
+    A place is the position of a word's ids, shifted up, and their number; 0 stands for none. The
+    first table keeps the words that came first, which are the common ones. The second is for those
+    that find their slot taken, and keeps the latest.
+    """
+
+    def __init__(self):
+        self._first, self._second = np.zeros((2, WORD_SLOTS, 3), dtype=np.uint64)
+        self._ids = array("I", [0])
+
+    def is_full(self) -> bool:
+        return len(self._ids) > REMEMBERED_IDS
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        def in_table(table: np.ndarray, shift: int, wanted: np.ndarray) -> np.ndarray:
+            found = table.take(self._slots(wanted, shift), axis=0)
+            return found[:, 2] * ((found[:, 0] == wanted[:, 0]) & (found[:, 1] == wanted[:, 1]))
+
+        places = in_table(self._first, 0, keys)
+        missed = np.flatnonzero(places == 0)
+        places[missed] = in_table(self._second, 32, keys[missed])
+        return places
+
+    def note(self, keys: np.ndarray, places: np.ndarray) -> None:
+        entries, slots = np.column_stack([keys, places]), self._slots(keys, 0)
+        is_free = self._first[slots, 2] == 0
+        self._first[slots[is_free]] = entries[is_free]
+        self._second[self._slots(keys, 32)[~is_free]] = entries[~is_free]
+
+    def store(self, ids: list[int], bounds: np.ndarray) -> np.ndarray:
+        places = len(self._ids) + bounds[:-1] << 32 | np.diff(bounds)
+        self._ids.extend(ids)
+        return places.view(np.uint64)
+
+    def ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, lengths = places.view(np.int64) >> 32, places.view(np.int64) & 0xFFFFFFFF
+        return np.frombuffer(self._ids, np.uint32).take(ranges(positions, lengths)), lengths
+
+    @staticmethod
+    def _slots(keys: np.ndarray, shift: int) -> np.ndarray:
+        return keys[:, 0].view(np.int64) >> shift & WORD_SLOTS - 1
+
+
+def _plain_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case each word's first letter, and make a comma or stop after its last a word too."""
+    data, starts, ends = texts.bytes, texts.word_starts, texts.word_ends
+
+    def lies_in(positions: np.ndarray, low: str, high: str) -> np.ndarray:
+        return data[positions] - np.uint8(ord(low)) <= ord(high) - ord(low)
+
+    data[starts[lies_in(starts, "A", "Z")]] += ord("a") - ord("A")
+    marked = np.flatnonzero((data[ends - 1] == ord(",")) | (data[ends - 1] == ord(".")))
+    marked = marked[lies_in(ends[marked] - 2, "a", "z")]
+    cuts = ends[marked] - 1
+    return np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts)
+
+
+def _in_calls(words: list[str]) -> list[list[str]]:
+    return [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+
+
 class SharedTokenizer:
     """A tokenizer file, read where the job starts and broadcast, so executors need no copy."""
 

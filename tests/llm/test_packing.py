@@ -18,9 +18,10 @@ from tests.support import bag
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "WORD_SLOTS", 64)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 3_000)
     rng, path = random.Random(9), tokenizer_file(name)
-    bits = [*"aZé'sİΣ1.😀 \t\n\xa0\x85\x1c\0́ 한", "<|endoftext|>", " the ", "  ", "'re"]
+    bits = [*"aZé'sİΣ1.,😀 \t\n\xa0\x85\x1c\0́ 한", "<|endoftext|>", " the ", "  ", "'re"]
     plain, encoder = Tokenizer.from_file(path), tokenizing.Encoder(Path(path).read_text("utf-8"))
     for count in (1, 100, 100, 100, 100):
         texts = ["".join(rng.choices(bits, k=n % 40)) for n in range(count)]
@@ -61,9 +62,10 @@ def test_the_sequences_hold_every_id_exactly_once(spark):
     found = []
     for piece in pieces:
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
-        found += [(piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids.tolist(), piece.start)]
+        placed = enumerate(ids.tolist(), piece.start)
+        found += [(piece.doc_id, piece.doc_tokens, *at) for at in placed]
     plain = Tokenizer.from_file(path)
-    encoded = [(n, plain.encode(text or "", add_special_tokens=False).ids + [2]) for n, text, _ in rows]
+    encoded = [(n, plain.encode(t or "", add_special_tokens=False).ids + [2]) for n, t, _ in rows]
     assert bag(found) == bag((n, len(ids), *at) for n, ids in encoded for at in enumerate(ids))
     for row in sequences.values():
         padding = 0 if row.n_tokens.bit_count() == 1 else 500 - row.n_tokens
