@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.operators.joins import lookup, salted_lookup
 from rosterlink.session import carry_over
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -61,9 +64,34 @@ def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) ->
 
     A small table is broadcast, which spares the texts on the other side a shuffle.
     """
+    return F.broadcast(stored) if _is_small(stored, extra_bytes) else stored.hint("merge")
+
+
+def _is_small(stored: DataFrame, extra_bytes: Column | None = None) -> bool:
     row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """The `rows` whose `keys` are in the stored table `groups`, with the columns of their group.
+
+    A small table is broadcast. Otherwise the groups whose column `size` counts many rows are dealt
+    over several tasks by `spread_by`, so no task gets a large group whole either way.
+    """
+    if _is_small(groups):
+        return lookup(rows, F.broadcast(groups), keys, "inner")
+    sizes = groups.select(*keys, F.col(size).alias("records"))
+    return salted_lookup(rows, groups.hint("merge"), sizes, spread_by, "inner")
+
+
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` that first counts the keys of `rows`, to deal out the hot ones by `spread_by`."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("records"))
+    return salted_lookup(rows, table, sizes, spread_by, how)
 
 
 def attach(docs: DataFrame, table: DataFrame, name: str, key: Column | None = None) -> DataFrame:

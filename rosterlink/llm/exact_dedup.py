@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rosterlink import storage
 from rosterlink.llm.corpus import row_key, take_rows, task_bytes
 from rosterlink.llm.text_arrays import slices, text_function
-from rosterlink.operators.joins import lookup, salted_lookup
+from rosterlink.operators.joins import salted_lookup
 from rosterlink.session import new_work_folder, store
 
 # A key is this many leading bits of the SHA-256 digest.
@@ -95,14 +95,17 @@ class TextIndex:
         """The `row_key` and `digest` of each row that was added last."""
         return self.spark.read.parquet(f"{self.path}/members")
 
+    def group_sizes(self) -> DataFrame:
+        """The number of `records` that have each `digest`."""
+        return self.entries().selectExpr("digest", "group_size AS records")
+
     def verdicts(self) -> DataFrame:
         """For each of the members: doc_id, keep_id, group_size, kept and text_sha256.
 
         The owners have made sure that a digest names one entry, so no text is read again.
         """
         groups = self.entries().select("digest", "keep_id", "group_size")
-        sizes = groups.selectExpr("digest", "group_size AS records")
-        return salted_lookup(self.members(), groups, sizes, ["row_key"]).selectExpr(
+        return salted_lookup(self.members(), groups, self.group_sizes(), ["row_key"]).selectExpr(
             "row_key.doc_id",
             "keep_id",
             "group_size",
@@ -154,10 +157,11 @@ def build_index(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of `docs` for each distinct text: the one with the largest id."""
-    rows = build_index(docs).members().groupBy("digest", "row_key").agg(F.expr("count(*) n_rows"))
+    index = build_index(docs)
+    rows = index.members().groupBy("digest", "row_key").agg(F.expr("count(*) n_rows"))
     keepers = rows.groupBy("digest").agg(F.max("row_key").alias("keeper"))
-    orders = lookup(rows, keepers, "digest").withColumn("copies", F.expr("int(row_key = keeper)"))
-    return take_rows(docs, orders)
+    orders = salted_lookup(rows, keepers, index.group_sizes(), ["row_key"])
+    return take_rows(docs, orders.withColumn("copies", F.expr("int(row_key = keeper)")))
 
 
 def _grown(directory: Directory, sizes: DataFrame, capacity: int) -> Directory:

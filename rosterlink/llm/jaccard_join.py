@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, take_rows
+from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, spread_lookup, take_rows
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
 from rosterlink.llm.sketch_buckets import SHARD_SHINGLES, bucket_members, describe_sets
 from rosterlink.operators.components import with_component
@@ -64,7 +64,7 @@ class JaccardJoin:
         buckets = members.groupBy("pivot").agg(
             F.count("*").alias("n_members"), self._lanes(F.sum("weight")).alias("width")
         )
-        in_company = lookup(members, buckets.where("n_members > 1"), "pivot", "inner")
+        in_company = spread_lookup(members, buckets.where("n_members > 1"), "pivot", ["digest"])
         self._members = carry_over(in_company)
         wanted = broadcast_if_small(carry_over(self._members.select("row_key").distinct()))
         texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key", "left_semi")
@@ -106,7 +106,8 @@ class JaccardJoin:
         """Each row, with the keys of the first row of its component and of its set."""
         sets = self._connected_sets()
         keepers = sets.groupBy("component").agg(F.min("first").alias("keeper"))
-        classes = lookup(sets, keepers, "component").select("digest", "keeper", "first")
+        classes = spread_lookup(sets, keepers, "component", ["digest"])
+        classes = classes.select("digest", "keeper", "first")
         rows = salted_lookup(self._rows, classes, sets.select("digest", "records"), ["row_key"])
         return rows.selectExpr(
             "row_key",
@@ -127,7 +128,9 @@ class JaccardJoin:
             F.max(F.struct("weight", "component")).component.alias("main"),
             self._lanes(F.sum("weight") - F.max("weight")).alias("height"),
         )
-        members = carry_over(lookup(members, buckets.where("height > 0"), "pivot", "inner"))
+        sizes = in_large_buckets.selectExpr("pivot", "n_members AS records").distinct()
+        divided = buckets.where("height > 0")
+        members = carry_over(salted_lookup(members, divided, sizes, ["digest"], "inner"))
         return self._merged(sets, _grid(members.where("component != main"), members))
 
     def _merged(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:

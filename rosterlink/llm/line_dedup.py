@@ -8,6 +8,7 @@ Lines end at U+000A and are compared without the white space around them. Blank
 as does a line that one site repeats. A line on exactly `min_sites` sites goes. A null site adds
 to no count, but its documents are cleaned too. A null text stays null, and a text of nothing but
 boilerplate becomes empty. Every row comes back, at any length, also if repeated or without an id.
+An empty table gives an empty result. A column `removed_lines` is replaced; others pass through.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, unused_name
+from rosterlink.llm.corpus import attach, broadcast_if_small, join_groups, row_key, unused_name
 from rosterlink.llm.expressions import let
-from rosterlink.operators.joins import lookup, union_all
+from rosterlink.operators.joins import union_all
 from rosterlink.session import carry_over
 
 MIN_SITES = 5
@@ -47,13 +48,18 @@ def line_occurrences(docs: DataFrame, site: str | Column = "source") -> DataFram
 
 
 def site_sketches(occurrences: DataFrame, precision: int = PRECISION) -> DataFrame:
-    """The `sketch` of the sites of each `line_hash`."""
-    return occurrences.groupBy("line_hash").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
+    """The `sketch` of the sites of each `line_hash`, and its `n_occurrences`."""
+    return occurrences.groupBy("line_hash").agg(
+        F.hll_sketch_agg("site", precision).alias("sketch"), F.count("*").alias("n_occurrences")
+    )
 
 
 def merge_sketches(*tables: DataFrame) -> DataFrame:
     """Combine the `site_sketches` of several parts of a corpus."""
-    return union_all(tables).groupBy("line_hash").agg(F.hll_union_agg("sketch").alias("sketch"))
+    by_line = union_all(tables).groupBy("line_hash")
+    return by_line.agg(
+        F.hll_union_agg("sketch").alias("sketch"), F.sum("n_occurrences").alias("n_occurrences")
+    )
 
 
 def widespread_lines(
@@ -62,17 +68,20 @@ def widespread_lines(
     min_sites: int = MIN_SITES,
     precision: int = PRECISION,
 ) -> DataFrame:
-    """The lines on at least `min_sites` sites: line_hash, n_sites, and whether that is `exact`."""
+    """The lines on at least `min_sites` sites.
+
+    The columns are line_hash, n_occurrences, n_sites, and whether that number is `exact`.
+    """
     if min_sites < 2:
         raise ValueError("Boilerplate is what at least two sites share.")
     margin = math.ceil(SAFETY_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites)
-    estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("n_sites"))
+    line = ["line_hash", "n_occurrences"]
+    estimates = sketches.select(*line, F.hll_sketch_estimate("sketch").alias("n_sites"))
     plausible = carry_over(estimates.where(F.col("n_sites") >= min_sites - margin))
     certain = F.col("n_sites") > min_sites + margin
-    doubtful = broadcast_if_small(plausible.where(~certain).select("line_hash"))
     counted = (
-        occurrences.join(doubtful, "line_hash", "left_semi")
-        .groupBy("line_hash")
+        _occurrences_of(plausible.where(~certain), occurrences)
+        .groupBy(line)
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
         .where(F.col("n_sites") >= min_sites)
     )
@@ -92,7 +101,7 @@ def remove_boilerplate(
     occurrences = carry_over(line_occurrences(docs, site))
     sketches = site_sketches(occurrences, precision)
     boilerplate = carry_over(widespread_lines(sketches, occurrences, min_sites, precision))
-    doomed = lookup(occurrences, broadcast_if_small(boilerplate), "line_hash", "left_semi")
+    doomed = _occurrences_of(boilerplate, occurrences)
     cuts = doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
     cuts = broadcast_if_small(carry_over(cuts), 4 * F.size("positions"))
 
@@ -109,3 +118,9 @@ def remove_boilerplate(
         "removed_lines": F.coalesce(positions, F.array()),
     }
     return attach(docs, cuts, name).withColumns(outputs).drop(name)
+
+
+def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Where the stored `lines` occur. A line that is on every page is spread over many tasks."""
+    lines = lines.select("line_hash", "n_occurrences")
+    return join_groups(occurrences, lines, ["line_hash"], "n_occurrences", ["row_key", "position"])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, take_rows
+from rosterlink.llm.corpus import join_groups, repeat_rows, row_key, take_rows
 from rosterlink.llm.text_arrays import Texts, text_function
 from rosterlink.operators.joins import lookup, union_all
 from rosterlink.operators.ranking import with_position
@@ -104,7 +104,7 @@ def plan_mix(
         F.expr("sum(size * n_rows) AS source_size"), F.count("*").alias("n_units")
     )
     targets = source_targets(carry_over(weigh(sources)), share, max_repeats)
-    flying = lookup(units, broadcast_if_small(targets), "source").select(
+    flying = join_groups(units, targets, ["source"], "n_units", ["row_key"]).select(
         *units.columns,
         "source_size",
         "target",

@@ -6,7 +6,8 @@ The thresholds follow Rae et al., "Scaling Language Models" (2021), where that p
 
 A null or empty text has no words, and fails `too_few_words`. Texts of any length are measured
 whole. Every row gets its own entry, also if it is repeated or has no id. A measurement that
-equals a threshold passes. Columns named like those of the ledger are replaced.
+equals a threshold passes. Columns named like those of the ledger are replaced. An empty table
+gives an empty ledger.
 """
 
 from __future__ import annotations

@@ -22,10 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, unused_name
+from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, spread_lookup, unused_name
 from rosterlink.llm.expressions import let, matches, running
 from rosterlink.llm.identifiers import STANDARD, Identifier, mentions
-from rosterlink.operators.joins import lookup
+from rosterlink.operators.joins import lookup, salted_lookup
 from rosterlink.session import carry_over
 
 # The kinds of the spans that are found by their disclosure.
@@ -34,6 +34,9 @@ GENERALISED, REMOVED = "suggestive", "revealing"
 _TERM = r"[a-z\p{L}\p{M}\p{N}]+"
 _SPAN_BYTES = 80
 
+# What tells the occurrences of an entity or term apart, and so spreads a frequent one over tasks.
+_PLACE = ("document", "start")
+
 
 @dataclass(frozen=True)
 class Protection:
@@ -63,8 +66,8 @@ class Sanitiser:
             F.count_distinct("document").alias("entity_docs")
         )
         recurring = entities.where(F.col("entity_docs") >= protection.min_wordings)
-        contexts = lookup(self._mentions, recurring, "entity", "inner")
-        self._nearby = carry_over(_nearby_terms(contexts.repartition("document", "start")))
+        contexts = spread_lookup(self._mentions, recurring, "entity", _PLACE)
+        self._nearby = carry_over(_nearby_terms(contexts.repartition(*_PLACE)))
 
     def disclosures(self) -> DataFrame:
         """For each `entity` and `term` with enough wordings: their counts and the `disclosure`."""
@@ -77,7 +80,8 @@ class Sanitiser:
 
         in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
         terms = self._docs.select(F.explode(in_text).alias("term"))
-        counted = lookup(pairs, terms.groupBy("term").agg(F.expr("count(*) term_docs")), "term")
+        term_docs = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
+        counted = spread_lookup(pairs, term_docs, "term", ["entity"], "left")
         unexplained = F.log(F.greatest("term_docs", "shared_docs") / F.col("shared_docs"))
         information = F.log(self._docs.count() / F.col("entity_docs"))
         return counted.withColumn("disclosure", 1 - F.try_divide(unexplained, information))
@@ -89,14 +93,15 @@ class Sanitiser:
         [NUMBER], [NAME] or [TERM], by their shape.
         """
         risky = self.disclosures().where(F.col("disclosure") >= self._protection.generalise_from)
-        risky = risky.select("entity", "term", "disclosure")
+        risky = carry_over(risky.select("entity", "term", "disclosure", "shared_docs"))
+        sizes = risky.selectExpr("entity", "term", "shared_docs AS records")
         if taxonomy is None:
             risky = risky.withColumn("broader", F.lit(None).cast("string"))
         else:
             broader = taxonomy.groupBy("term").agg(F.min("broader").alias("broader"))
             risky = lookup(risky, broader, "term")
         terms = (
-            lookup(self._nearby, risky, ["entity", "term"], "inner")
+            salted_lookup(self._nearby, risky, sizes, _PLACE, "inner")
             .groupBy("row_key", "start", "end", F.coalesce("broader", "shape").alias("broader"))
             .agg((F.max("disclosure") >= self._protection.remove_from).alias("removed"))
             .withColumn("kind", F.expr(f"if(removed, '{REMOVED}', '{GENERALISED}')"))
