@@ -54,6 +54,11 @@ class Matcher:
         added = ["match_type", "score", "notes", *students.columns]
         return identities.to_rows(noted, *added, how="left")
 
+    def with_student_id(self, rows: DataFrame) -> DataFrame:
+        """Like `match`, but adding only the `id`, which spares a join with the roster."""
+        identities = Identities(rows)
+        return identities.to_rows(self.link(identities.table), "id", how="left")
+
     def link(self, identities: DataFrame) -> DataFrame:
         """Add `match_type`, `id`, `raw_score` and `score` to the table of some `Identities`."""
         born = lookup(identities, self.best(identities, "birthdate"), ["birthdate", "name_key"])
