@@ -16,12 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.operators.joins import union_all
+
 # Below this threshold, the filters let too many pairs through to be of use.
 MIN_FILTER_THRESHOLD = 80
 
 # Longer keys would need too many segments. They are rare and all share a single signature.
 _MAX_SEGMENTED_LENGTH = 40
 
+# A key of more words is found by each of them alone, even among fine signatures.
+_MAX_WORDS = 4
+
 
 def with_sketch(names: DataFrame, key: str) -> DataFrame:
     """Add `<key>_length`, `<key>_letters` and `<key>_words` for a column of name keys.
@@ -54,60 +59,101 @@ def may_pass(left: str, right: str, threshold: int) -> Column:
     )
 
 
-def indexed_signatures(names: DataFrame, key: str, threshold: int) -> DataFrame:
+def indexed_signatures(names: DataFrame, key: str, threshold: int, fine: bool = False) -> DataFrame:
     """One row for each `signature` under which a name can be found.
 
     A partner either shares a word, or lies within some number of insertions and deletions of the
     whole key. Cut into one segment more than that number, the key keeps one segment intact.
+
+    `fine` signatures are five times as many, and names meet on them a fifth as often. They ask
+    for two intact segments, or for a word together with something of the rest.
     """
-    level = _level(threshold)
+    return _signatures(names, key, _level(threshold), fine, probing=False)
+
+
+def probing_signatures(names: DataFrame, key: str, threshold: int, fine: bool = False) -> DataFrame:
+    """One row for each `signature` under which a name has to look for partners."""
+    return _signatures(names, key, _level(threshold), fine, probing=True)
+
+
+def _signatures(names: DataFrame, key: str, level: int, fine: bool, probing: bool) -> DataFrame:
+    segments = _probing_segments if probing else _indexed_segments
+    longest = f"length({key}) * {400 - level}L DIV {level}" if probing else f"length({key})"
+    whole = names.selectExpr("*", "'' AS word", f"{key} AS rest")
+    words = names.selectExpr("*", f"explode(split({key}, ' ')) AS word")
+    parts = [
+        segments(whole, key, level, intact=2 if fine else 1),
+        _signed(whole.where(f"{longest} > {_MAX_SEGMENTED_LENGTH}"), "word"),
+    ]
+    if fine:
+        # A shared word may settle the score alone if it makes up most of either key. If not, the
+        # keys have a second word in common, or their rests lie within the edits of the whole.
+        unwieldy = F.expr(
+            f"length({key}) > {_MAX_SEGMENTED_LENGTH} OR size(split({key}, ' ')) > {_MAX_WORDS}"
+        )
+        alone = unwieldy | F.expr(f"{400 - level}L * length(word) >= {level}L * length({key})")
+        others = F.array_remove(F.split(key, " "), F.col("word"))
+        two_words = words.where(~unwieldy).withColumn("second", F.explode(others))
+        rests = words.where(~alone).withColumn("rest", F.array_join(others, " "))
+        parts += [
+            _signed(words.where(alone), "word", F.lit(probing)),
+            _signed(words, "word", F.lit(not probing)),
+            _signed(two_words.where("word < second"), "word", "second"),
+            segments(rests, key, level, intact=1),
+        ]
+    else:
+        parts.append(_signed(words, "word"))
+    return union_all([part.select(*names.columns, "signature") for part in parts])
+
+
+def _indexed_segments(rests: DataFrame, key: str, level: int, intact: int) -> DataFrame:
+    """Each choice of `intact` segments of `rest`, cut into that many more than there are edits."""
     edit_limits = f"""
         array_distinct(transform({_partner_lengths(key, level)}, other ->
             length({key}) + other - 2 * {_least_common(f"length({key})", "other", level)}))"""
-    segments = (
-        names.where(F.length(key) <= _MAX_SEGMENTED_LENGTH)
-        .selectExpr("*", f"length({key}) AS size", f"explode({edit_limits}) AS edits")
-        .selectExpr("*", "explode(sequence(0, edits)) AS segment", "0 AS shift")
+    cuts = rests.where(F.length(key) <= _MAX_SEGMENTED_LENGTH).selectExpr(
+        "*", f"length({key}) AS size", f"explode({edit_limits}) AS edits", "0 AS passed"
     )
-    return _signatures(names, segments, key, F.length(key) > _MAX_SEGMENTED_LENGTH)
+    cuts = _signed(cuts, "word", "size", "edits")
+    for earlier in range(intact):
+        cuts = cuts.withColumn("passed", F.expr("explode(sequence(passed, edits))"))
+        cuts = _with_segment(cuts, key, f"passed + {earlier}", "0", intact)
+    return cuts
 
 
-def probing_signatures(names: DataFrame, key: str, threshold: int) -> DataFrame:
-    """One row for each `signature` under which a name has to look for partners.
+def _probing_segments(rests: DataFrame, key: str, level: int, intact: int) -> DataFrame:
+    """Each place in `rest` where the intact segments of a partner can lie.
 
-    Some intact segment, counted from 0, has exactly as many edits before it as its number says.
-    So each mix of insertions and deletions names one segment and the shift at which it lies.
+    Counted from 0, the n-th of them can be chosen to have n edits fewer before it than its number
+    says. So each mix of insertions and deletions names one segment and the shift at which it lies.
     """
-    level = _level(threshold)
-    segments = (
-        names.where(f"length({key}) * {level} <= {_MAX_SEGMENTED_LENGTH * (400 - level)}")
+    cuts = (
+        rests.where(f"length({key}) * {level}L <= {_MAX_SEGMENTED_LENGTH * (400 - level)}")
         .selectExpr("*", f"explode({_partner_lengths(key, level)}) AS size")
         .where(F.col("size") <= _MAX_SEGMENTED_LENGTH)
         .selectExpr("*", f"{_least_common(f'length({key})', 'size', level)} AS common")
-        .selectExpr("*", "explode(sequence(0, size - common)) AS deleted")
-        .selectExpr("*", f"explode(sequence(0, length({key}) - common)) AS inserted")
-        .selectExpr(
-            "*",
-            f"length({key}) + size - 2 * common AS edits",
-            "inserted + deleted AS segment",
-            "inserted - deleted AS shift",
-        )
-    )
-    has_long_partners = f"length({key}) * {400 - level}L > {_MAX_SEGMENTED_LENGTH * level}"
-    return _signatures(names, segments, key, F.expr(has_long_partners))
-
-
-def _signatures(names: DataFrame, segments: DataFrame, key: str, is_long: Column) -> DataFrame:
-    start = "int(size * segment DIV (edits + 1))"
-    end = "int(size * (segment + 1) DIV (edits + 1))"
-    text = f"substring({key}, {start} + shift + 1, {end} - {start})"
-    by_segment = segments.selectExpr(
-        *names.columns, f"xxhash64(size, edits, segment, {text}) AS signature"
+        .selectExpr("*", f"length({key}) + size - 2 * common AS edits", "0 deleted", "0 inserted")
     )
-    # No real word is empty, so the empty word can stand for "a long key".
-    words = F.split(F.when(is_long, F.concat(key, F.lit(" "))).otherwise(F.col(key)), " ")
-    by_word = names.withColumn("signature", F.explode(words))
-    return by_segment.union(by_word.withColumn("signature", F.xxhash64("signature")))
+    cuts = _signed(cuts, "word", "size", "edits")
+    for earlier in range(intact):
+        for count, most in (("deleted", "size - common"), ("inserted", f"length({key}) - common")):
+            cuts = cuts.withColumn(count, F.expr(f"explode(sequence({count}, {most}))"))
+        segment = f"inserted + deleted + {earlier}"
+        cuts = _with_segment(cuts, key, segment, "inserted - deleted", intact)
+    return cuts
+
+
+def _with_segment(cuts: DataFrame, key: str, segment: str, shift: str, intact: int) -> DataFrame:
+    """Fold one segment into the signature. Bounds are those of the indexed key, of `size`."""
+    span = f"(size - length({key}) + length(rest))"
+    start = f"int({span} * ({segment}) DIV (edits + {intact}))"
+    end = f"int({span} * ({segment} + 1) DIV (edits + {intact}))"
+    text = f"substring(rest, {start} + {shift} + 1, {end} - {start})"
+    return _signed(cuts, "signature", F.expr(segment), F.expr(text))
+
+
+def _signed(rows: DataFrame, *parts: Column | str) -> DataFrame:
+    return rows.withColumn("signature", F.xxhash64(*parts))
 
 
 def _level(threshold: int) -> int:

@@ -52,7 +52,7 @@ class NameJoin:
 
     * Ordinary blocks are an equi-join whose condition discards hopeless pairs by their sketches.
     * Crowded blocks are also spread over tiles, and where both their sides are large, only names
-      that share a signature meet at all.
+      that share a signature meet at all. `fine_signatures` suit a block that grows with the data.
     * Below a threshold of 80 neither filter is selective, so tasks screen whole tiles instead.
     """
 
@@ -61,6 +61,7 @@ class NameJoin:
     max_block_pairs: int = MAX_BLOCK_PAIRS
     min_signature_rows: int = MIN_SIGNATURE_ROWS
     tile_rows: int = TILE_ROWS
+    fine_signatures: bool = False
 
     def similar(
         self, probes: DataFrame, threshold: int = NAME_THRESHOLD, enough: int | None = None
@@ -146,7 +147,8 @@ class NameJoin:
 
         def signed(names: DataFrame, key: str, signatures) -> DataFrame:
             unsigned = names.join(large, block, "left_anti").withColumn("signature", F.lit(0))
-            return unsigned.union(signatures(names.join(large, block, "left_semi"), key, threshold))
+            of_large = names.join(large, block, "left_semi")
+            return unsigned.union(signatures(of_large, key, threshold, self.fine_signatures))
 
         asked = signed(asked, "name_key", probing_signatures)
         known = signed(known, "found_key", indexed_signatures)

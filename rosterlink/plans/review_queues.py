@@ -63,13 +63,15 @@ def near_misses(
 def namesakes_anywhere(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """For each name of an unmatched row, all students whose name passes, wherever they are.
 
-    The whole roster is one block here, so it is always searched by signatures. None is missed.
+    The whole roster is one block here, so it is always searched by fine signatures. None is missed.
     """
     has_name = F.col("name_key") != ""
     unmatched = _unmatched(Identities(rows), matcher)
     names = unmatched.select("csv_fullname", "name_key", has_name.alias("has_name"))
     students = matcher.students.select("id", "name_key", has_name.alias("has_name"))
-    search = NameJoin(students, ["has_name"], max_block_pairs=0, min_signature_rows=0)
+    search = NameJoin(
+        students, ["has_name"], max_block_pairs=0, min_signature_rows=0, fine_signatures=True
+    )
     found = materialize(search.similar_people(names, matcher.threshold))
     pairs = tiled_join(found, names.drop("has_name").distinct(), ["name_key"])
     return pairs.select("csv_fullname", "id", rounded_score().alias("score"))

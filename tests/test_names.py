@@ -35,6 +35,7 @@ STRATEGIES = {
     "by block": {},
     "by tile": {"max_block_pairs": 0, "tile_rows": 25},
     "by signature": {"max_block_pairs": 0, "min_signature_rows": 60, "tile_rows": 5},
+    "by fine signature": {"max_block_pairs": 0, "min_signature_rows": 0, "fine_signatures": True},
 }
 
 
@@ -145,6 +146,33 @@ def test_signatures_keep_most_pairs_of_a_block_apart(district):
     assert meetings.where("name_key != found_key").count() < 0.05 * names.count() ** 2
 
 
+def meetings_of(names, threshold: int, fine: bool):
+    known = indexed_signatures(names.toDF("found_key"), "found_key", threshold, fine)
+    asked = probing_signatures(names, "name_key", threshold, fine)
+    return asked.join(known, "signature").drop("signature")
+
+
+def test_fine_signatures_bring_far_fewer_failing_pairs_together(district):
+    names = district.matcher.students.select("name_key").where("name_key != ''").distinct()
+
+    def failing_pairs(fine: bool) -> list[tuple]:
+        pairs = meetings_of(names, 85, fine).distinct().collect()
+        return [tuple(pair) for pair in pairs if round(brute_force.raw_score(*pair)) <= 85]
+
+    assert 3 * len(failing_pairs(fine=True)) < len(failing_pairs(fine=False))
+
+
+@pytest.mark.parametrize("threshold", [80, 85, 92])
+def test_fine_signatures_lose_no_pair_among_names_of_few_words(spark, threshold):
+    rng = random.Random(threshold)
+    words = ["".join(rng.choices("abc", k=rng.choice([1, 2, 3, 4, 5, 7, 14]))) for _ in range(24)]
+    keys = {key_of(" ".join(rng.sample(words, rng.choice([1, 2, 2, 3, 4, 5])))) for _ in range(200)}
+    names = spark.createDataFrame([(key,) for key in keys], "name_key STRING")
+    passing = {(a, b) for a in keys for b in keys if round(brute_force.raw_score(a, b)) > threshold}
+    assert len(passing) > 2 * len(keys)
+    assert passing <= set(meetings_of(names, threshold, fine=True).distinct().collect())
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_join_is_an_equi_join_that_prunes_in_its_condition(tables, strategy):
     people, probes = tables
