@@ -51,7 +51,7 @@ def test_one_of_a_hot_family_of_near_copies_stays(spark):
 
 
 def test_hot_lines_are_judged_by_their_sites(spark):
-    lines = "concat_ws('\\n', 'on seven', if(id % 7 < 5, 'on five', ''), if(id % 7 < 4, 'four', ''))"
+    lines = "concat_ws('\\n', 'seven', if(id % 7 < 5, 'five', ''), if(id % 7 < 4, 'four', ''))"
     cleaned = line_dedup.remove_boilerplate(skewed(spark, lines))
     removed = {row.doc_id: row.removed_lines for row in cleaned.collect()}
     assert removed == {n: [] if n >= HOT else [0, 1] if n % 7 < 5 else [0] for n in range(ROWS)}
