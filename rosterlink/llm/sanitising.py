@@ -1,10 +1,10 @@
 """Information-theoretic sanitisation (after Sanchez and Batet, 2016). No Python runs in tasks.
 
 Hiding an identifier is not enough if the words around it give it away. So the corpus is asked how
-much a term t says about a protected entity c that it stands near: the pointwise mutual information
+much a term t says about a protected entity c in the same document: the pointwise mutual information
 log p(c | t) / p(c), as a share of the entity's whole information -log p(c). A term whose
 `disclosure` is 1 occurs nowhere else. Terms above one threshold are generalised, and above a higher
-one removed, where they stand near that entity. Documents without an entity are left as they are.
+one removed, throughout every document with that entity. Documents without one are left as they are.
 
 Probabilities are shares of all documents. A pair must occur in several wordings, since one sentence
 and its copies say nothing about a term in general.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, spread_lookup, unused_name
 from rosterlink.llm.expressions import let, matches, running
 from rosterlink.llm.identifiers import STANDARD, Identifier, mentions
-from rosterlink.operators.joins import lookup, salted_lookup
-from rosterlink.session import carry_over
+from rosterlink.operators.joins import lookup, salted_lookup, tiled_join
+from rosterlink.session import carry_over, task_count
 
 # The kinds of the spans that are found by their disclosure.
 GENERALISED, REMOVED = "suggestive", "revealing"
@@ -34,21 +34,17 @@ GENERALISED, REMOVED = "suggestive", "revealing"
 _TERM = r"[a-z\p{L}\p{M}\p{N}]+"
 _SPAN_BYTES = 80
 
-# What tells the occurrences of an entity or term apart, and so spreads a frequent one over tasks.
-_PLACE = ("document", "start")
-
 
 @dataclass(frozen=True)
 class Protection:
     """What is protected, and how strictly.
 
-    A term is near an entity within `reach` characters. A wording is a term with its two neighbors.
+    A wording is a term with its two neighbors.
     """
 
     identifiers: Sequence[Identifier] = STANDARD
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 100
     min_wordings: int = 2
 
     def kinds(self) -> list[str]:
@@ -61,24 +57,41 @@ class Sanitiser:
 
     def __init__(self, docs: DataFrame, protection: Protection = Protection()):
         self._docs, self._protection = docs, protection
-        self._mentions = carry_over(_mentions_in_context(docs, protection))
-        entities = self._mentions.groupBy("entity").agg(
-            F.count_distinct("document").alias("entity_docs")
+        self._rows = carry_over(_rows_with_mentions(docs, protection))
+        texts = self._rows.groupBy("digest", "mentions").agg(
+            F.sum("n_rows").alias("copies"), F.min("row_key").alias("row_key")
+        )
+        self._texts = carry_over(texts)
+        entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+        holders = self._texts.select("digest", "copies", entity)
+        entities = holders.groupBy("entity").agg(
+            F.sum("copies").alias("entity_docs"), F.count("*").alias("entity_texts")
         )
-        recurring = entities.where(F.col("entity_docs") >= protection.min_wordings)
-        contexts = spread_lookup(self._mentions, recurring, "entity", _PLACE)
-        self._nearby = carry_over(_nearby_terms(contexts.repartition(*_PLACE)))
+        recurring = entities.where(F.col("entity_texts") >= protection.min_wordings)
+        holders = spread_lookup(holders, recurring.drop("entity_texts"), "entity", ["digest"])
+        holders = carry_over(holders)
+        wanted = self._texts.join(holders.select("digest").distinct(), "digest")
+        self._terms = carry_over(_terms_of_texts(docs, carry_over(wanted.drop("copies"))))
+        terms = self._terms.withColumn("exposed", F.size("places") > 0).drop("places")
+        self._together = tiled_join(holders, terms, ["digest"])
 
     def disclosures(self) -> DataFrame:
-        """For each `entity` and `term` with enough wordings: their counts and the `disclosure`."""
-        pair = ("entity", "entity_docs", "term")
-        in_documents = self._nearby.groupBy(*pair, "document").agg(F.expr("min(wording) wording"))
-        pairs = in_documents.groupBy(*pair).agg(
-            F.count("*").alias("shared_docs"), F.count_distinct("wording").alias("wordings")
+        """For each `entity` and `term` with enough wordings: their counts and the `disclosure`.
+
+        Occurrences inside identifiers count too. A term that has no others in the entity's
+        documents is left out, since it disappears with the identifiers.
+        """
+        pairs = self._together.groupBy("entity", "entity_docs", "term").agg(
+            F.sum("copies").alias("shared_docs"),
+            F.count("*").alias("shared_texts"),
+            F.count_distinct("wording").alias("wordings"),
+            F.bool_or("exposed").alias("exposed"),
         )
-        pairs = carry_over(pairs.where(F.col("wordings") >= self._protection.min_wordings))
+        supported = F.col("wordings") >= self._protection.min_wordings
+        pairs = carry_over(pairs.where(supported & F.col("exposed")).drop("exposed"))
 
-        in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
+        spellings = F.regexp_extract_all("text", F.lit(_TERM), 0)
+        in_text = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
         terms = self._docs.select(F.explode(in_text).alias("term"))
         term_docs = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
         counted = spread_lookup(pairs, term_docs, "term", ["entity"], "left")
@@ -93,25 +106,31 @@ class Sanitiser:
         [NUMBER], [NAME] or [TERM], by their shape.
         """
         risky = self.disclosures().where(F.col("disclosure") >= self._protection.generalise_from)
-        risky = carry_over(risky.select("entity", "term", "disclosure", "shared_docs"))
-        sizes = risky.selectExpr("entity", "term", "shared_docs AS records")
+        risky = carry_over(risky.select("entity", "term", "disclosure"))
         if taxonomy is None:
             risky = risky.withColumn("broader", F.lit(None).cast("string"))
         else:
             broader = taxonomy.groupBy("term").agg(F.min("broader").alias("broader"))
             risky = lookup(risky, broader, "term")
-        terms = (
-            salted_lookup(self._nearby, risky, sizes, _PLACE, "inner")
-            .groupBy("row_key", "start", "end", F.coalesce("broader", "shape").alias("broader"))
+        exposed = self._together.where("exposed").select("digest", "entity", "term")
+        sizes = exposed.groupBy("entity", "term").agg(F.count("*").alias("records"))
+        verdicts = (
+            salted_lookup(exposed, risky, sizes, ["digest"], "inner")
+            .groupBy("digest", "term", "broader")
             .agg((F.max("disclosure") >= self._protection.remove_from).alias("removed"))
+        )
+        terms = (
+            self._terms.join(verdicts, ["digest", "term"])
+            .select("digest", "broader", "removed", F.inline("places"))
             .withColumn("kind", F.expr(f"if(removed, '{REMOVED}', '{GENERALISED}')"))
-            .withColumn("replacement", F.expr("if(removed, '', broader)"))
+            .withColumn("replacement", F.expr("if(removed, '', coalesce(broader, shape))"))
+            .groupBy("digest")
+            .agg(F.collect_list(F.struct("start", "end", "kind", "replacement")).alias("terms"))
         )
-        entities = self._mentions.withColumn("replacement", F.expr("'[' || upper(kind) || ']'"))
-        span = F.struct("start", "end", "kind", "replacement").alias("span")
-        spans = entities.select("row_key", span).union(terms.select("row_key", span))
-        spans = spans.groupBy("row_key").agg(F.collect_set("span").alias("spans"))
-        spans = carry_over(spans.withColumn("spans", _without_covered_terms(F.col("spans"))))
+        copies = self._texts.selectExpr("digest", "copies AS records")
+        rows = salted_lookup(self._rows, terms, copies, ["row_key"])
+        ordered = _ordered_spans(F.col("mentions"), F.coalesce("terms", F.array()))
+        spans = carry_over(rows.select("row_key", ordered.alias("spans")))
 
         name = unused_name(self._docs, "found")
         found = attach(self._docs, broadcast_if_small(spans, _SPAN_BYTES * F.size("spans")), name)
@@ -149,38 +168,19 @@ def _between(characters: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
 
-def _mentions_in_context(docs: DataFrame, protection: Protection) -> DataFrame:
-    """Each mention, with the `context` around it and the `offset` of that in the text.
-
-    The context has one more character on each side, a space at the ends of the text, by which a
-    term that it cuts through can be told.
-    """
-
-    def in_context(found: Column, padded: Column) -> Column:
-        def widened(mention: Column) -> Column:
-            first = F.greatest(mention.start - protection.reach, F.lit(0))
-            context = _between(padded, first, mention.end + protection.reach + 2)
-            return mention.withField("offset", first - 1).withField("context", context)
-
-        return F.transform(found, widened)
-
-    characters = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), "")
-    contexts = let(
-        mentions(F.col("text"), protection.identifiers),
-        lambda found: F.when(F.size(found) > 0, let(characters, lambda c: in_context(found, c))),
-    )
-    document = F.monotonically_increasing_id().alias("document")
-    numbered = docs.select(row_key().alias("row_key"), document, "text")
-    return numbered.select("row_key", "document", F.inline(contexts))
+def _rows_with_mentions(docs: DataFrame, protection: Protection) -> DataFrame:
+    """Each `row_key` that has `mentions`, with its `n_rows` and the `digest` of its text."""
+    found = F.array(mentions(F.col("text"), protection.identifiers))
+    # A filter on a computed column would search each text twice.
+    if_any = F.explode(F.filter(found, lambda some: F.size(some) > 0)).alias("mentions")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    rows = docs.select("doc_id", "text", if_any)
+    rows = rows.select(row_key().alias("row_key"), digest, "mentions")
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _nearby_terms(contexts: DataFrame) -> DataFrame:
-    """One row for each whole term in a mention's context, outside the mention itself."""
-
-    def is_whole_and_outside(term: Column) -> Column:
-        start, end = term.start + F.col("offset"), term.end + F.col("offset")
-        whole = (term.start > 0) & (term.end < F.length("context"))
-        return whole & ((end <= F.col("start")) | (start >= F.col("end")))
+def _terms_of_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each `term` of each `wanted` text, with its `places` outside the mentions."""
 
     def with_wordings(terms: Column) -> Column:
         def worded(term: Column, i: Column) -> Column:
@@ -189,33 +189,53 @@ def _nearby_terms(contexts: DataFrame) -> DataFrame:
 
         return F.transform(terms, worded)
 
-    terms = let(F.filter(matches(F.col("context"), _TERM), is_whole_and_outside), with_wordings)
-    return contexts.withColumn("near", F.explode(terms)).selectExpr(
-        *("row_key", "document", "entity", "entity_docs", "near.wording"),
-        "near.start + offset AS start",
-        "near.end + offset AS end",
-        "lower(near.value) AS term",
-        r"""CASE WHEN near.value RLIKE r'\p{N}' THEN '[NUMBER]'
-                 WHEN near.value RLIKE r'^\p{Lu}' THEN '[NAME]' ELSE '[TERM]' END AS shape""",
+    wanted = broadcast_if_small(wanted, _SPAN_BYTES * F.size("mentions"))
+    texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
+    texts = texts.dropDuplicates(["row_key"]).repartition(task_count(docs.sparkSession), "digest")
+    occurrences = let(_occurrences(F.col("text"), F.col("mentions")), with_wordings)
+    shape = F.expr(
+        r"""CASE WHEN value RLIKE r'\p{N}' THEN '[NUMBER]'
+                 WHEN value RLIKE r'^\p{Lu}' THEN '[NAME]' ELSE '[TERM]' END"""
+    )
+    place = F.when(~F.col("covered"), F.struct("start", "end", shape.alias("shape")))
+    return (
+        texts.select("digest", F.inline(occurrences))
+        .groupBy("digest", F.lower("value").alias("term"))
+        .agg(F.collect_list(place).alias("places"), F.min("wording").alias("wording"))
     )
 
 
-def _without_covered_terms(spans: Column) -> Column:
-    """Put spans in order, leaving out the terms that are part of an entity."""
+def _occurrences(text: Column, found: Column) -> Column:
+    """The `start`, `end` and `value` of each term, and whether a mention has it `covered`."""
+
+    def mark(span: Column, value: Column) -> Column:
+        return F.struct(span.start.alias("start"), value.alias("value"), span.end.alias("end"))
+
+    def with_cover(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda at: F.when(at.value.isNull(), at.end).otherwise(0))
+        reached = running(ends, F.greatest)
+        return F.zip_with(ordered, reached, lambda at, end: at.withField("covered", at.end <= end))
+
+    # A mention has no value, and so sorts before a term with the same start.
+    marks = F.concat(
+        F.transform(found, lambda mention: mark(mention, F.lit(None).cast("string"))),
+        F.transform(matches(text, _TERM), lambda term: mark(term, term.value)),
+    )
+    return F.filter(let(F.sort_array(marks), with_cover), lambda at: at.value.isNotNull())
+
 
-    def is_term(span: Column) -> Column:
-        return span.kind.isin(GENERALISED, REMOVED)
+def _ordered_spans(found: Column, terms: Column) -> Column:
+    """The spans of mentions and `terms` by their start, a mention before a term."""
 
-    def uncovered(ordered: Column, reached: Column) -> Column:
-        return F.filter(ordered, lambda span, i: ~is_term(span) | (span.end > reached[i]))
+    def hidden(mention: Column) -> Column:
+        label = F.concat(F.lit("["), F.upper(mention.kind), F.lit("]")).alias("replacement")
+        return F.struct(*(mention[name].alias(name) for name in ("start", "end", "kind")), label)
 
-    def entity_ends(ordered: Column) -> Column:
-        return F.transform(ordered, lambda span: F.when(is_term(span), 0).otherwise(span.end))
+    def keyed(span: Column) -> Column:
+        return F.struct(span.start, span.kind.isin(GENERALISED, REMOVED), span.alias("span"))
 
-    keyed = F.transform(spans, lambda span: F.struct(span.start, is_term(span), span.alias("span")))
+    spans = F.concat(F.transform(found, hidden), terms)
     return let(
-        F.sort_array(keyed).span,
-        lambda ordered: let(
-            running(entity_ends(ordered), F.greatest), lambda reached: uncovered(ordered, reached)
-        ),
+        F.sort_array(F.transform(spans, keyed)).span,
+        lambda ordered: F.filter(ordered, lambda span, i: ~span.eqNullSafe(F.get(ordered, i - 1))),
     )

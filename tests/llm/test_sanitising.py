@@ -75,6 +75,25 @@ def test_terms_go_as_far_as_they_disclose_an_entity(spark):
     )
 
 
+def test_a_term_is_counted_and_hidden_at_any_distance_from_the_entity(spark):
+    # The address and the names are made up for the test.
+    gap = "and so on " * 40
+    telling = [
+        f"Zorbel one quilla@example.org {gap}ZORBEL",
+        f"two Zorbel {gap}quilla@example.org {gap}Quilla",
+        f"quilla@example.org {gap}three zorbel four",
+    ]
+    texts = [*telling, telling[0], *[f"{gap}one two three four example org"] * 50]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    sanitiser = Sanitiser(docs)
+
+    found = sanitiser.with_spans().select("doc_id", rewritten(F.col("text"), F.col("spans")))
+    hidden = (text.replace("quilla@example.org", "[EMAIL]") for text in texts)
+    assert bag(found) == bag(enumerate(re.sub("(?i)zorbel|quilla", "", text) for text in hidden))
+    certain = sanitiser.disclosures().where("disclosure = 1").select("term", "shared_docs")
+    assert dict(certain.collect()) == {"zorbel": 4, "quilla": 4}
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
