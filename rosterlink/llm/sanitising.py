@@ -6,8 +6,8 @@ log p(c | t) / p(c), as a share of the entity's whole information -log p(c). A t
 `disclosure` is 1 occurs nowhere else. Terms above one threshold are generalised, and above a higher
 one removed, throughout every document with that entity. Documents without one are left as they are.
 
-Probabilities are shares of all documents. A pair must occur in several wordings, since one sentence
-and its copies say nothing about a term in general.
+Probabilities are shares of all documents. A pair must occur in several distinct texts, since one
+text and its copies say nothing about a term in general. A passage that different texts share does.
 
 A null or empty text has no spans and stays as it is. Whole texts are searched, at any length. A
 disclosure equal to a threshold reaches it. Every row comes back and counts as a document, also if
@@ -39,13 +39,13 @@ _SPAN_BYTES = 80
 class Protection:
     """What is protected, and how strictly.
 
-    A wording is a term with its two neighbors.
+    A term is judged once `min_texts` distinct texts have it together with an entity.
     """
 
     identifiers: Sequence[Identifier] = STANDARD
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    min_wordings: int = 2
+    min_texts: int = 2
 
     def kinds(self) -> list[str]:
         """All kinds of spans."""
@@ -67,7 +67,7 @@ class Sanitiser:
         entities = holders.groupBy("entity").agg(
             F.sum("copies").alias("entity_docs"), F.count("*").alias("entity_texts")
         )
-        recurring = entities.where(F.col("entity_texts") >= protection.min_wordings)
+        recurring = entities.where(F.col("entity_texts") >= protection.min_texts)
         holders = spread_lookup(holders, recurring.drop("entity_texts"), "entity", ["digest"])
         holders = carry_over(holders)
         wanted = self._texts.join(holders.select("digest").distinct(), "digest")
@@ -76,7 +76,7 @@ class Sanitiser:
         self._together = tiled_join(holders, terms, ["digest"])
 
     def disclosures(self) -> DataFrame:
-        """For each `entity` and `term` with enough wordings: their counts and the `disclosure`.
+        """For each `entity` and `term` that share enough texts: their counts and `disclosure`.
 
         Occurrences inside identifiers count too. A term that has no others in the entity's
         documents is left out, since it disappears with the identifiers.
@@ -84,10 +84,9 @@ class Sanitiser:
         pairs = self._together.groupBy("entity", "entity_docs", "term").agg(
             F.sum("copies").alias("shared_docs"),
             F.count("*").alias("shared_texts"),
-            F.count_distinct("wording").alias("wordings"),
             F.bool_or("exposed").alias("exposed"),
         )
-        supported = F.col("wordings") >= self._protection.min_wordings
+        supported = F.col("shared_texts") >= self._protection.min_texts
         pairs = carry_over(pairs.where(supported & F.col("exposed")).drop("exposed"))
 
         spellings = F.regexp_extract_all("text", F.lit(_TERM), 0)
@@ -181,18 +180,10 @@ def _rows_with_mentions(docs: DataFrame, protection: Protection) -> DataFrame:
 
 def _terms_of_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each `term` of each `wanted` text, with its `places` outside the mentions."""
-
-    def with_wordings(terms: Column) -> Column:
-        def worded(term: Column, i: Column) -> Column:
-            neighbors = (F.lower(F.get(terms, i + step).value) for step in (-1, 1))
-            return term.withField("wording", F.xxhash64(*neighbors))
-
-        return F.transform(terms, worded)
-
     wanted = broadcast_if_small(wanted, _SPAN_BYTES * F.size("mentions"))
     texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
     texts = texts.dropDuplicates(["row_key"]).repartition(task_count(docs.sparkSession), "digest")
-    occurrences = let(_occurrences(F.col("text"), F.col("mentions")), with_wordings)
+    occurrences = _occurrences(F.col("text"), F.col("mentions"))
     shape = F.expr(
         r"""CASE WHEN value RLIKE r'\p{N}' THEN '[NUMBER]'
                  WHEN value RLIKE r'^\p{Lu}' THEN '[NAME]' ELSE '[TERM]' END"""
@@ -201,7 +192,7 @@ def _terms_of_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return (
         texts.select("digest", F.inline(occurrences))
         .groupBy("digest", F.lower("value").alias("term"))
-        .agg(F.collect_list(place).alias("places"), F.min("wording").alias("wording"))
+        .agg(F.collect_list(place).alias("places"))
     )
 
 

@@ -94,6 +94,18 @@ def test_a_term_is_counted_and_hidden_at_any_distance_from_the_entity(spark):
     assert dict(certain.collect()) == {"zorbel": 4, "quilla": 4}
 
 
+def test_a_signature_of_different_texts_discloses_but_copies_do_not(spark):
+    # The addresses and the names are made up for the test.
+    signed = [f"Note {n}. Regards, Jane Zorbel, Accounts, zq@example.org" for n in range(4)]
+    copied = ["Ask Quilla at qu@example.org"] * 4
+    others = ["Note. Regards, Jane, Accounts"] * 50
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(signed + copied + others)])
+
+    changed = [f"Note {n}. Regards, Jane , Accounts, [EMAIL]" for n in range(4)]
+    changed += ["Ask Quilla at [EMAIL]"] * 4
+    assert bag(sanitise(docs).select("doc_id", "text")) == bag(enumerate(changed + others))
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
