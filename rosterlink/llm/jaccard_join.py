@@ -36,7 +36,6 @@ _ROW_WEIGHT = 256
 # About this many members of a bucket go to all its lanes, which they tie together.
 _ANCHORS = 8
 
-_EDGES_FOR_ONE_TASK = 50_000
 _LINKS = pa.schema({"left": pa.binary(), "right": pa.binary(), "jaccard": pa.float64()})
 
 
@@ -136,7 +135,7 @@ class JaccardJoin:
     def _merged(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
         edges = self._compare(tiles, spanning=True).select("left", "right")
         nodes = sets.withColumnRenamed("component", "node")
-        return carry_over(with_component(nodes, "node", edges, _EDGES_FOR_ONE_TASK).drop("node"))
+        return carry_over(with_component(nodes, "node", edges).drop("node"))
 
     def _compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         similarity = self._similarity
