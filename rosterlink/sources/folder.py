@@ -12,6 +12,8 @@ from contextlib import suppress
 from itertools import islice
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -54,6 +56,32 @@ def list_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAG
     return as_listing(local_rows(spark, page, FILE_SCHEMA).union(full_pages.read()), folder)
 
 
+def list_in_task(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
+    """The `file_path` and `byte_count` of a folder's files, listed by a task at each action."""
+    uri = arrow_uri(spark, folder)
+    schema = pa.schema({"file_path": pa.string(), "byte_count": pa.int64()})
+
+    def names_and_sizes() -> Iterator[tuple[str, int]]:
+        file_system, path = FileSystem.from_uri(uri)
+        if not isinstance(file_system, LocalFileSystem):
+            entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+            yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+            return
+        # PyArrow would read a mounted folder all at once.
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield os.fsencode(entry.name).decode(errors="replace"), entry.stat().st_size
+
+    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = names_and_sizes()
+        while page := list(islice(files, page_size)):
+            yield pa.record_batch(list(zip(*page)), schema=schema)
+
+    return of_unknown_size(spark.range(1, numPartitions=1).mapInArrow(pages, FILE_SCHEMA))
+
+
 def as_listing(files: DataFrame, folder: str) -> DataFrame:
     """Add the `uri` at which tasks find each `file_path` of a folder."""
     name = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))

@@ -4,14 +4,12 @@ A path is delivered once, however old its modification time, and later edits are
 provider has to upload under another name and rename the finished file into place.
 
 Spark's file source hides empty files and names that start with `_` or `.`. A lookout therefore
-leaves a notice for each such file, at the start and at every poll, and the notices are a second
-source of the same stream.
+runs a Spark job, at the start and at every poll, that appends a notice for each new such file. The
+notices are a second source of the same stream.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import re
 import threading
@@ -19,6 +17,7 @@ import time
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlink.functions.file_names import NameRule
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
 from rosterlink.sinks.keyed_table import KeyedTable
-from rosterlink.sources.folder import FILE_SCHEMA, as_listing, files_in, list_folder
+from rosterlink.sources.folder import FILE_SCHEMA, as_listing, list_folder, list_in_task
 from rosterlink.sources.tables import ANY_FILE_AGE
-from rosterlink.storage import exists, full_uri, make_folder, publish_text
+from rosterlink.storage import full_uri, make_folder
 from rosterlink.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -104,18 +103,20 @@ class _Lookout:
         return reader.json(self.notices_dir)
 
     def look(self) -> None:
-        for name, size in files_in(self.spark, self.folder):
-            if (size == 0 or name.startswith(("_", "."))) and name.lower().endswith(".csv"):
-                notice = f"{self.notices_dir}/{hashlib.sha256(name.encode()).hexdigest()}.json"
-                if not exists(self.spark, notice):
-                    file = {"file_path": name, "byte_count": size}
-                    publish_text(self.spark, notice, json.dumps(file))
+        hidden = list_in_task(self.spark, self.folder).where(
+            "(byte_count = 0 OR file_path RLIKE '^[_.]') AND endswith(lower(file_path), '.csv')"
+        )
+        noticed = self.spark.read.schema(FILE_SCHEMA).json(self.notices_dir)
+        new = hidden.join(noticed, "file_path", "left_anti")
+        # Appending no rows would still leave a file, and so start a batch.
+        if not new.isEmpty():
+            new.write.mode("append").json(self.notices_dir)
 
     def keep_looking(self, query: StreamingQuery, pause: float) -> None:
         time.sleep(pause)
         while query.isActive:
             try:
                 self.look()
-            except (OSError, Py4JJavaError):
+            except (OSError, Py4JJavaError, PySparkException):
                 log.exception("Could not look into %s; trying again at the next poll.", self.folder)
             time.sleep(pause)

@@ -1,6 +1,7 @@
 """The folder jobs from end to end, swept and watched."""
 
 import csv
+import os
 import queue
 from datetime import date
 from types import SimpleNamespace
@@ -173,6 +174,25 @@ def test_files_that_spark_hides_arrive_alone_at_the_start_and_while_running(spar
         query.stop()
 
 
+def test_hidden_files_are_found_by_tasks_and_noticed_once(spark, tmp_path, monkeypatch):
+    inbox, run, arrived = tmp_path / "in box", StreamRun(f"{tmp_path}/progress"), []
+    (inbox / "_folder.csv").mkdir(parents=True)
+    (inbox / "_other.txt").touch()
+    recorder = SimpleNamespace(spark=spark, load=lambda files: arrived.extend(files.collect()))
+    listed_here, scandir = [], os.scandir
+    monkeypatch.setattr(os, "scandir", lambda path: listed_here.append(str(path)) or scandir(path))
+
+    first, second = {f"_{n}.csv": 1 for n in range(30)}, {".é %20.CSV": 2, "empty.csv": 0}
+    for delivery in (first, second, {}):
+        for name, size in delivery.items():
+            (inbox / name).write_text("x" * size)
+        start_loading(recorder, str(inbox), run).awaitTermination()
+
+    assert bag(file[:2] for file in arrived) == bag((first | second).items())
+    assert str(inbox) not in listed_here
+    assert len(list(tmp_path.glob("progress/notices/*.json"))) == 2
+
+
 def test_the_ledger_trims_adopted_lines_but_not_real_names(spark, tmp_path):
     def paths(*names):
         return local_rows(spark, [(name,) for name in names], "file_path STRING")
