@@ -34,7 +34,7 @@ from rosterlink.llm.text_arrays import (
     totals,
 )
 
-# Of the sampled documents, at most this many lines are fitted on.
+# At most this many lines are fitted on. The sampled documents share them.
 MAX_LINES = 100_000
 
 _SHARES = ("letter", "capital", "digit", "symbol", "stop", "exclamation", "other")
@@ -75,16 +75,24 @@ def fit(
     max_documents: int = MAX_DOCUMENTS,
     max_lines: int = MAX_LINES,
 ) -> LineModel:
-    """Maximise the likelihood of `labels` (doc_id, label; 1 is good) on a bounded sample."""
+    """Maximise the likelihood of `labels` (doc_id, label; 1 is good) on a bounded sample.
+
+    The documents give a line each, in turns, until `max_lines` are drawn. So short ones count whole
+    and long ones equally, each with a stretch that starts at a line drawn by hash and wraps around.
+    """
     sample = labelled_sample(docs, labels, max_documents).select(
         F.xxhash64("text", "label").alias("document"),
         "label",
         text_function(_feature_lists, "array<array<float>>").alias("lines"),
     )
-    lines = sample.select("document", "label", F.posexplode("lines").alias("position", "features"))
-    lines = lines.orderBy("document", "position").limit(max_lines).toArrow()
+    lines = sample.selectExpr(
+        "document", "label", "size(lines) AS n_lines", "posexplode(lines) AS (position, features)"
+    )
+    lines = lines.withColumn("turn", F.expr("pmod(position - document % n_lines, n_lines)"))
+    lines = lines.orderBy("turn", "document").limit(max_lines).toArrow()
+    lines = lines.sort_by([("document", "ascending"), ("position", "ascending")])
     features = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    chains = _training_chains(run_bounds(lines["document"].to_numpy()))
+    chains = _training_chains(lines["document"].to_numpy(), lines["position"].to_numpy())
     return fit_chains(features.astype(float), lines["label"].to_numpy(), chains)
 
 
@@ -146,11 +154,13 @@ def forward_backward(
     return beliefs[: len(own)], beliefs[len(own) :]
 
 
-def _training_chains(bounds: np.ndarray) -> np.ndarray:
-    """Splice two of every three documents, and cut the chains short enough to fit quickly."""
+def _training_chains(documents: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Splice two of every three documents. Cut chains at gaps, and short enough to fit quickly."""
+    bounds = run_bounds(documents)
+    gaps = 1 + np.flatnonzero((documents[1:] == documents[:-1]) & (np.diff(positions) > 1))
     spliced = np.delete(bounds, np.s_[1::3])
     cuts = np.arange(0, bounds[-1], _LONGEST_TRAINING_CHAIN)
-    return distinct(np.concatenate([spliced, cuts, bounds[-1:]]))
+    return distinct(np.concatenate([spliced, gaps, cuts, bounds[-1:]]))
 
 
 def _with_neighbors(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -73,6 +73,25 @@ def test_quality_is_the_length_weighted_share_of_good_lines(spark):
     assert by_id[200].score == pytest.approx(np.average(by_id[200].line_quality, weights=lengths))
 
 
+def test_long_documents_share_the_lines_that_short_ones_leave(spark, monkeypatch):
+    # A line's number of words tells its position, and their length tells its document.
+    sizes = [200] * 4 + [3] * 20
+    texts = [
+        "\n".join(" ".join(["a" * (n + 1)] * (line + 1)) for line in range(size))
+        for n, size in enumerate(sizes)
+    ]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    labels = label_table(spark, [(n, n % 2) for n in range(len(texts))])
+    monkeypatch.setattr(quality_classifier, "fit_chains", lambda *given: given)
+    features, good, chains = quality_classifier.fit(docs, labels, max_lines=460)
+
+    position, document = np.rint(np.exp(features[:, :2])).astype(int).T - 1
+    assert np.bincount(document).tolist() == [100] * 4 + [3] * 20
+    assert (good == document % 2).all() and position.max() >= 100
+    gaps = 1 + np.flatnonzero((np.diff(document) == 0) & (np.diff(position) != 1))
+    assert len(gaps) and set(gaps) <= set(chains)
+
+
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(4)
     toxic = rng.random(200_000) < 0.15
