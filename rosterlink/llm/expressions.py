@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import operator
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and no other letter, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Inside a lambda, Spark computes it per element."""

@@ -155,6 +155,17 @@ class HashList:
         return positions[listed], places[listed]
 
 
+def word_lists(
+    texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = visible
+) -> pa.ListArray:
+    """Each text's words as strings, for work in which no hash may stand for them."""
+    laid = Texts(texts, in_word)
+    offsets = bounds_of(laid.word_ends - laid.word_starts).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, laid.bytes[in_word(laid.bytes)]))
+    words = pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+    return pa.ListArray.from_arrays(laid.word_bounds, words)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `compute` gives for `text`, which it is handed a slice at a time."""
 
