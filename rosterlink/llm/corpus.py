@@ -12,6 +12,7 @@ from rosterlink.session import carry_over
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality long, toxic long"
+BENCHMARK = "item_id long, text string"
 
 # A measured table is broadcast up to this size and shuffled beyond it.
 MAX_BROADCAST_BYTES = 16 << 20
@@ -32,6 +33,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `<data_dir>/benchmark.parquet`, the passages on which models are evaluated."""
+    return spark.read.schema(BENCHMARK).parquet(f"{data_dir}/benchmark.parquet")
+
+
 def row_key(*more: str) -> Column:
     """A narrow value, never null, that two rows share if id, text and `more` columns are equal."""
     content = F.xxhash64(*(part for c in ("text", *more) for part in (F.col(c), F.isnull(c))))

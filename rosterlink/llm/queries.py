@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm import (
     exact_dedup,
+    lexical_search,
     line_dedup,
     mixing,
     packing,
@@ -16,9 +17,10 @@ from rosterlink.llm import (
     sharding,
     toxicity,
 )
-from rosterlink.llm.corpus import read_documents, read_labels
+from rosterlink.llm.corpus import read_benchmark, read_documents, read_labels
 from rosterlink.llm.fitting import is_held_out, training_labels
 from rosterlink.llm.jaccard_join import JaccardJoin
+from rosterlink.llm.simhash import SimHashJoin
 from rosterlink.llm.tokenizing import tokenizer_file
 from rosterlink.session import new_work_folder
 
@@ -66,6 +68,17 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_documents(spark, data_dir)).components()
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group under at most two differing bits."""
+    groups = SimHashJoin(read_documents(spark, data_dir)).components()
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical_search.search(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     pieces = packing.pack(read_documents(spark, data_dir), tokenizer_file(TOKENIZER), END_ID)

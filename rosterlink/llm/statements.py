@@ -38,3 +38,34 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id,
        if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS set_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
 """
+
+BENCHMARK_HITS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+), counts AS (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (SELECT doc_id, item_id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT doc_id, term, tf, sum(tf) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT doc_id) OVER () AS documents, sum(tf) OVER () AS all_terms
+    FROM counts WHERE doc_id IS NOT NULL
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * documents // all_terms)))
+           )::BIGINT AS score
+    FROM postings JOIN (SELECT item_id, term FROM counts WHERE item_id IS NOT NULL) USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""

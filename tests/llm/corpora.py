@@ -80,9 +80,10 @@ def own_rows(result: DataFrame) -> list[tuple]:
 
 
 def stated_rows(statement: str, data_dir: str) -> list[tuple]:
-    """What DuckDB makes of a statement over the documents of a folder."""
+    """What DuckDB makes of a statement over the documents and the benchmark of a folder."""
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection.sql(statement).fetchall()
 
 
