@@ -123,7 +123,7 @@ class _FolderJob:
         )
 
     def _stored_status(self, schema: str) -> DataFrame:
-        if self.status.version() == 0:
+        if self.status.last_batch() is None:
             return no_rows(self.spark, schema)
         return self.status.read().select(StructType.fromDDL(schema).names)
 

@@ -10,7 +10,7 @@ from rosterlink.sinks.keyed_table import KeyedTable
 
 
 class StoredRoster:
-    """Each change publishes a new version, so a running job never sees half a roster."""
+    """Each change lands whole as a numbered version, so a running job never sees half a roster."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(
@@ -25,6 +25,11 @@ class StoredRoster:
         """Take in further student rows; each replaces the stored one only if it ranks earlier."""
         self.table.upsert(ranked_roster(stu, loc))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The latest roster, or that of the given version."""
-        return self.table.read(version).drop("precedence")
+    def read(self) -> DataFrame:
+        """The latest roster."""
+        return self.read_numbered()[1]
+
+    def read_numbered(self) -> tuple[int, DataFrame]:
+        """The number of the latest version, from 1, and its roster."""
+        version, rows = self.table.read_numbered()
+        return version, rows.drop("precedence")

@@ -1,43 +1,28 @@
-"""A Parquet table with one row per key that can be replaced or upserted while others read it."""
+"""A Parquet table with one row per key, kept as numbered batches that are reduced when read."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rosterlink.operators.joins import union_all
+from rosterlink.operators.joins import lookup
 from rosterlink.operators.ranking import last_per_key
-from rosterlink.storage import exists, folder_bytes, publish_text, read_text
+from rosterlink.storage import exists, names_in
 
-# When a table has more folders than this, its newest ones are compacted.
-MAX_FOLDERS = 8
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table: its folders, oldest first, with their sizes in bytes."""
-
-    version: int = 0
-    schema: dict | None = None
-    folders: dict[str, int] = field(default_factory=dict)
-    batch_id: int = -1
+# Spark's own marker tells a finished partition from one whose writer died.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert appends a folder with its own rows only, and reading reduces them to one per key.
+    """Every write is one partition `batch=<number>/holds=<changes or all>`.
 
-    `combine` does that reduction, and has to accept its own results. Without it, the latest row of
-    a key wins. A change takes effect when a small snapshot file names its folder, so a writer that
-    dies leaves the table as it was. Folders that the latest snapshot does not name can be expired;
-    the snapshots must stay. The table expects one writer at a time.
+    `combine` reduces the rows of a key to one, and has to accept its own results. Without it, the
+    latest row wins. The partitions before the last one that holds all rows are no longer read and
+    can be expired. The table expects one writer at a time, and no columns named like its
+    partitions.
     """
 
     spark: SparkSession
@@ -45,78 +30,78 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def version(self) -> int:
-        """The number of the latest version, counting from 1; 0 if nothing has been written."""
-
-        def is_unwritten(version: int) -> bool:
-            return not exists(self.spark, self._snapshot_path(version))
+    def last_batch(self) -> int | None:
+        """The number of the latest finished batch, if there is one."""
+        return max(self._partitions(), default=None)
 
-        beyond = 1
-        while not is_unwritten(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_numbered()[1]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of the given one."""
-        snapshot = self._snapshot(version)
-        if snapshot.schema is None:
+    def read_numbered(self) -> tuple[int, DataFrame]:
+        """The number of the latest batch, and the rows as it left them."""
+        partitions = self._partitions()
+        if not partitions:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._reduced(list(snapshot.folders), StructType.fromJson(snapshot.schema))
+        return max(partitions), self._reduced(partitions).drop("batch", "holds")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which have distinct keys, the whole content of the table."""
-        current = self._snapshot()
-        self._publish(current, rows.schema, self._write(rows), current.batch_id)
+        self._write(rows, self._next_batch(), "all")
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. Their keys must be distinct unless the table has a `combine`.
 
-        A stream whose `combine` would count a row twice passes its `batch_id`, and a batch that
-        has already been added is then ignored.
+        A stream passes the id of its `batch`, so that a replay cannot count the rows twice.
         """
-        current = self._snapshot()
-        if batch_id is not None and batch_id <= current.batch_id:
-            return
         rows = self.combine(rows) if self.combine else rows
-        folders = current.folders | self._write(rows)
-        if len(folders) > MAX_FOLDERS:
-            folders = self._compacted(folders, rows.schema)
-        self._publish(current, rows.schema, folders, batch_id)
-
-    def _compacted(self, folders: dict[str, int], schema: StructType) -> dict[str, int]:
-        """Merge the newest folders. An older one joins in only once the newer ones outweigh it."""
-        names, sizes = list(folders), list(folders.values())
-        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
-        first = min([*outweighed, len(names) - 2])
-        merged = self._write(self._reduced(names[first:], schema))
-        return {name: folders[name] for name in names[:first]} | merged
-
-    def _reduced(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        parts = [self.spark.read.schema(schema).parquet(f"{self.path}/{name}") for name in folders]
-        if len(parts) == 1:
-            return parts[0]
+        self._write(rows, self._next_batch() if batch is None else batch, "changes")
+
+    def compact(self) -> None:
+        """Store the reduced rows, to spare readers that work. It can run beside the writer."""
+        if len(self._partitions()) > 1:
+            batch, rows = self.read_numbered()
+            self._write(rows, batch, "all")
+
+    def _next_batch(self) -> int:
+        return (self.last_batch() or 0) + 1
+
+    def _write(self, rows: DataFrame, batch: int, holds: str) -> None:
+        write_once(rows, self._folder(batch, holds))
+
+    def _folder(self, batch: int, holds: str) -> str:
+        return f"{self.path}/batch={batch}/holds={holds}"
+
+    def _partitions(self) -> dict[int, str]:
+        """The folders of the batches that count."""
+        names = (name.partition("batch=") for name in names_in(self.spark, self.path))
+        partitions = {}
+        for batch in sorted((int(n) for _, _, n in names if n.isdigit()), reverse=True):
+            if is_written(self.spark, whole := self._folder(batch, "all")):
+                return partitions | {batch: whole}
+            if is_written(self.spark, changes := self._folder(batch, "changes")):
+                partitions[batch] = changes
+        return partitions
+
+    def _reduced(self, partitions: dict[int, str]) -> DataFrame:
+        rows = self.spark.read.option("basePath", self.path).parquet(*partitions.values())
+        if len(partitions) == 1:
+            return rows
         if self.combine:
-            return self.combine(union_all(parts))
-        dated = union_all([part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)])
-        return last_per_key(dated, self.keys, ["_age"]).drop("_age")
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {folder: folder_bytes(self.spark, f"{self.path}/{folder}")}
-
-    def _snapshot(self, version: int | None = None) -> Snapshot:
-        version = version or self.version()
-        if version == 0:
-            return Snapshot()
-        return Snapshot(**json.loads(read_text(self.spark, self._snapshot_path(version))))
-
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.path}/snapshots/{version:010}.json"
-
-    def _publish(
-        self, current: Snapshot, schema: StructType, folders: dict[str, int], batch_id: int | None
-    ) -> None:
-        latest_batch = current.batch_id if batch_id is None else batch_id
-        new = Snapshot(current.version + 1, schema.jsonValue(), folders, latest_batch)
-        publish_text(self.spark, self._snapshot_path(new.version), json.dumps(asdict(new)))
+            return self.combine(rows.drop("batch", "holds"))
+        # The first batch is usually most of the table, and need not move if the others are small.
+        is_first = rows["batch"] == min(partitions)
+        first, later = rows.where(is_first), rows.where(~is_first)
+        untouched = lookup(first, later.select(*self.keys), self.keys, "left_anti")
+        return untouched.union(last_per_key(later, self.keys, ["batch"]))
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_once` has finished this folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write one partition of a Parquet table. A repeat replaces it only if it was unfinished."""
+    if not is_written(rows.sparkSession, folder):
+        rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(folder)

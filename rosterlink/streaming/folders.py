@@ -51,7 +51,7 @@ def start_watching(exporter: FolderExporter, input_dir: str, run: StreamRun) ->
     """
     spark = exporter.spark
     backlog = KeyedTable(spark, f"{run.checkpoint_dir}/backlog", ["file_path"])
-    if backlog.version() == 0:
+    if backlog.last_batch() is None:
         backlog.replace(list_folder(spark, input_dir).select("file_path"))
     passed_over = backlog.read().where(~NameRule.SWEEP.accepts())
 

@@ -7,7 +7,6 @@ no watermark, and no row is ever too late.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +43,14 @@ def start_matching_latest_roster(
 
     The roster is loaded again only when it has changed. Earlier results are never revised.
     """
-
-    @lru_cache(maxsize=1)
-    def matcher_for(version: int) -> Matcher:
-        return Matcher(roster.read(version), threshold)
+    version, matcher = None, None
 
     def match(batch: DataFrame) -> DataFrame:
-        version = roster.table.version()
-        matches = matcher_for(version).match(prepare(batch))
-        return matches.withColumn("roster_version", F.lit(version))
+        nonlocal version, matcher
+        if matcher is None or version != roster.table.last_batch():
+            version, students = roster.read_numbered()
+            matcher = Matcher(students, threshold)
+        return matcher.match(prepare(batch)).withColumn("roster_version", F.lit(version))
 
     return _start_appending(rows, match, sink_dir, run)
 

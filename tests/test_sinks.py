@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.session import local_rows
-from rosterlink.sinks import keyed_table
 from rosterlink.sinks.append_table import CatalogTable, ParquetTable
 from rosterlink.sinks.csv_exports import (
     read_exports,
@@ -16,7 +15,7 @@ from rosterlink.sinks.csv_exports import (
     write_single_files,
 )
 from rosterlink.sinks.keyed_table import KeyedTable
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 ROWS = "source_file STRING, row_no BIGINT, text STRING"
 AWKWARD_TEXTS = [None, "", " ", '"', '""', 'a,"b"\\', "\r\n", "a\rb\n", "#", "null", "é" * 20_000]
@@ -41,30 +40,52 @@ def csv_lines(path):
         return list(csv.reader(lines))
 
 
-def test_upserts_and_compaction_leave_a_large_table_alone(spark, counts, tmp_path, monkeypatch):
+def test_upserts_leave_a_large_table_alone_until_it_is_compacted(spark, counts, tmp_path):
     def rows_written():
-        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("data/*/*.parquet"))
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*/*.parquet"))
+
+    def totals():
+        return table.read().selectExpr("count(*)", "sum(n)").first()
 
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(spark.range(200_000).selectExpr("string(id) AS key", "0L AS n"))
     table.upsert(spark.range(200).selectExpr("string(id) AS key", "1L AS n"))
     assert rows_written() == 200_200
+    before = table.read()
     for n in (2, 3, 4):
         table.upsert(counts((None, n), ("0", n)))
-        assert table.version() == n + 1
-    assert 200_206 < rows_written() <= 200_206 + 2 * 201, "only the changes are compacted"
-    assert table.read().selectExpr("count(*)", "sum(n)").first() == (200_001, 199 + 4 + 4)
-    assert table.read(version=2).selectExpr("count(*)", "sum(n)").first() == (200_000, 200)
+        assert table.last_batch() == n + 1
+    assert rows_written() == 200_206
+    assert totals() == (200_001, 199 + 4 + 4)
+    assert "BroadcastHashJoin" in physical_plan(table.read().where("n > 0"))
+
+    for _ in range(2):
+        table.compact()
+    assert rows_written() == 200_206 + 200_001 and table.last_batch() == 5
+    assert "Exchange" not in physical_plan(table.read().where("n > 0"))
+    table.upsert(counts(("0", 5)))
+    assert totals() == (200_001, 199 + 4 + 5)
+    assert before.selectExpr("count(*)", "sum(n)").first() == (200_000, 200)
 
 
 def test_a_replayed_batch_is_merged_once(spark, counts, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], add_up)
     for batch_id in (0, 0, 1, 1):
         table.upsert(counts(("a", 1), ("a", 2)), batch_id)
+        table.compact()
     assert table.read().collect() == [("a", 6)]
 
 
+def test_a_half_written_batch_is_not_read_and_its_replay_replaces_it(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], add_up)
+    table.upsert(counts(("a", 1)), 0)
+    (tmp_path / "batch=1/holds=changes").mkdir(parents=True)
+    pq.write_table(counts(("a", 10)).toArrow(), tmp_path / "batch=1/holds=changes/part-0.parquet")
+    assert (table.last_batch(), table.read().collect()) == (0, [("a", 1)])
+    table.upsert(counts(("a", 10), ("b", 10)), 1)
+    assert bag(table.read()) == bag([("a", 11), ("b", 10)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, counts, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], add_up)
     table.replace(counts(("a", 1)))
