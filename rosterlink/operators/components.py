@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +9,21 @@ from rosterlink.operators.joins import lookup
 from rosterlink.session import carry_over, materialize
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, remainder: int = 0) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, a value that two rows share exactly if `edges` connect their nodes.
 
     `edges` has two columns of the type of `node`, without nulls. Each step merges every node into
     the neighbor with the lowest hash and keeps only the edges between different merged nodes. The
     graph shrinks by a constant factor per step, so even a long chain takes few of them, finished
     components cost nothing more, and a node's neighbors are only ever reduced, never gathered.
-    Once at most `remainder` edges are counted, a single task takes the place of the last steps.
     """
     merges = []
     edges = _simplify(edges.toDF("source", "target"))
-    while (edges_left := edges.count()) > remainder:
+    while edges.count():
         # Keeping the hash for a second step lets a hub collect the leaves that outranked it.
         merged = materialize(_merge_into_lowest(edges, seed=len(merges) // 2))
         merges.append(merged)
         edges = _simplify(_follow(_follow(edges, "source", merged), "target", merged))
-    if edges_left:
-        merges.append(carry_over(_merge_all(edges)))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -52,26 +46,6 @@ def _merge_into_lowest(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS parent"))
 
 
-def _merge_all(few_edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[parent]
-            return node
-
-        edges = pa.Table.from_batches(batches)
-        for source, target in zip(*edges.to_pydict().values()):
-            lower, higher = sorted((root(source), root(target)))
-            parents[higher] = lower
-        roots = [root(node) for node in parents]
-        yield pa.record_batch([list(parents), roots], schema=edges.schema)
-
-    return few_edges.coalesce(1).mapInArrow(union_find, few_edges.schema).toDF("node", "parent")
-
-
 def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they were merged into, if anything."""
     joined = lookup(rows, merged.toDF(column, "_merged_into"), column)
