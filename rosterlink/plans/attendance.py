@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.file_names import NameRule
 from rosterlink.functions.headers import ATTENDANCE_HEADERS
 from rosterlink.functions.parsing import lenient_date
-from rosterlink.operators.joins import lookup
+from rosterlink.operators.joins import salted_lookup
 from rosterlink.session import carry_over
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.csv_files import CsvFiles, ReadOptions
@@ -38,7 +38,7 @@ class AttendanceLoader:
         `crosswalk` gives the student `id` of each `contact_id`.
         """
         listing = list_folder(self.spark, input_dir).where(NameRule.ATTENDANCE.accepts())
-        files = CsvFiles.from_listing(listing, self.options)
+        files = CsvFiles(listing, self.options)
         records = carry_over(_judged(files.records().select(*_RECORD_KEY, *_CELLS), crosswalk))
         self.accepted.replace(
             records.where("reason IS NULL").selectExpr(
@@ -77,4 +77,5 @@ def _judged(records: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .when(F.col("present").isNull() | ~F.col("present").isin("Y", "N"), "bad_presence")
     )
     dated = records.withColumn("day", lenient_date(F.col("session_date")))
-    return lookup(dated, students, "contact_id").withColumn("reason", reason)
+    sizes = records.groupBy("contact_id").agg(F.count("*").alias("records"))
+    return salted_lookup(dated, students, sizes, _RECORD_KEY).withColumn("reason", reason)

@@ -11,7 +11,7 @@ from rosterlink.operators.joins import lookup, union_all
 from rosterlink.operators.ranking import with_position
 from rosterlink.session import materialize
 from rosterlink.sinks.ledger import ledger_entries
-from rosterlink.sources.csv_files import CsvFiles, table_headers, table_records
+from rosterlink.sources.csv_files import table_headers, table_records
 from rosterlink.sources.decoding import with_text
 
 
@@ -107,11 +107,11 @@ def unknown_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def layouts(files: CsvFiles, folder: DataFrame) -> DataFrame:
+def layouts(verdicts: DataFrame, folder: DataFrame) -> DataFrame:
     """Each distinct header of the usable files: when it was in use, and how much came in it."""
     absent_mask = "aggregate(fields, 0L, (mask, found) -> 2 * mask + int(found.rule = 'absent'))"
     return (
-        files.verdicts.where("usable")
+        verdicts.where("usable")
         .join(folder.select("file_path", "modified_at"), "file_path")
         .groupBy(F.array_join("header", "|").alias("layout"))
         .agg(
@@ -124,7 +124,9 @@ def layouts(files: CsvFiles, folder: DataFrame) -> DataFrame:
     )
 
 
-def input_sizes(stu: DataFrame, roster: DataFrame, folder: DataFrame, files: CsvFiles) -> DataFrame:
+def input_sizes(
+    stu: DataFrame, roster: DataFrame, folder: DataFrame, verdicts: DataFrame
+) -> DataFrame:
     """One row with the numbers of students, of files in the `folder`, and of loadable records."""
     records = F.when(F.col("usable"), F.col("records"))
     counts = union_all(
@@ -132,7 +134,7 @@ def input_sizes(stu: DataFrame, roster: DataFrame, folder: DataFrame, files: Csv
             stu.agg(F.count("*").alias("stu_rows")),
             roster.agg(F.count("*").alias("roster_rows")),
             folder.agg(F.count("*").alias("folder_files")),
-            files.verdicts.agg(
+            verdicts.agg(
                 F.count("*").alias("enrollment_files"),
                 F.count_if("usable").alias("usable_files"),
                 F.sum(records).alias("records"),

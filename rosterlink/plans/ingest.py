@@ -66,7 +66,7 @@ def read_folder(
     """The raw records of all usable enrollment files in a folder, by `file_path` and `row_no`."""
     listing = list_folder(spark, folder).where(NameRule.LOADER.accepts())
     fields = [rule.field for rule in options.headers]
-    return CsvFiles.from_listing(listing, options).records().select("file_path", "row_no", *fields)
+    return CsvFiles(listing, options).records().select("file_path", "row_no", *fields)
 
 
 class _FolderJob:
@@ -100,7 +100,7 @@ class _FolderJob:
         names = names.toDF("file_path", "export")
         listing = list_folder(self.spark, f"{self.output_dir}/delivered")
         listing = listing.join(names, "file_path", "left_semi")
-        records = CsvFiles.from_listing(listing, self.options).records().join(names, "file_path")
+        records = CsvFiles(listing, self.options).records().join(names, "file_path")
         added = StructType.fromDDL(DELIVERED_SCHEMA)
         cells = (
             F.nullif(F.element_at("cells", place), F.lit("")).cast(field.dataType).alias(field.name)
@@ -129,7 +129,7 @@ class _FolderJob:
 
     def _match(self, files: CsvFiles) -> tuple[DataFrame, DataFrame]:
         """The match results, and the `cells` of the same rows, which only the exports read."""
-        records = files.records().drop("header", "field_columns")
+        records = files.records()
         rows = prepare(records.withColumnRenamed("file_path", "source_file"), self.grades)
         rows = carry_over(rows)
         columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start"]
@@ -193,7 +193,7 @@ class FolderExporter(_FolderJob):
 
     def export(self, listing: DataFrame) -> DataFrame:
         """Export the listed files. An unusable one is reported and stops no other."""
-        files = CsvFiles.from_listing(listing, self.options)
+        files = CsvFiles(listing, self.options)
         matches, cells = self._match(files)
         self._export_matches(files, matches, cells)
         return self._report(files, matches)
@@ -231,7 +231,7 @@ class FolderLoader(_FolderJob):
         if pending.isEmpty():
             status = no_rows(self.spark, _LOAD_STATUS_SCHEMA)
         else:
-            status = self._process(CsvFiles.from_listing(pending, self.options))
+            status = self._process(CsvFiles(pending, self.options))
             self.ledger.record(status.where("status = 'processed'"))
         skipped = files.where("ledgered").selectExpr("file_path", "'skipped' AS status")
         return union_all([status, skipped])

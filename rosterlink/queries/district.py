@@ -14,7 +14,7 @@ from rosterlink.plans.matching import Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.profiles import LookupTables
 from rosterlink.plans.roster import clean_roster, entered_before
-from rosterlink.sources.csv_files import CsvFiles
+from rosterlink.sources.csv_files import table_verdicts
 from rosterlink.sources.tables import read_table, spread
 
 # Where the two-step jobs divide the school year, unless they are given another day.
@@ -72,6 +72,6 @@ class District:
         return self.table("inbox_files").where(NameRule.LOADER.accepts())
 
     @cached_property
-    def enrollment_files(self) -> CsvFiles:
-        """The `uploads`, validated."""
-        return CsvFiles.from_table(spread(self.uploads))
+    def upload_verdicts(self) -> DataFrame:
+        """Whether each of the `uploads` is usable, and what it holds."""
+        return table_verdicts(spread(self.uploads))

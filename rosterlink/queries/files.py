@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlink.plans import charsets, file_audits, folder_events
+from rosterlink.plans import file_audits, folder_events
 from rosterlink.queries.district import District
 from rosterlink.session import new_work_folder, store
+from rosterlink.sources import charsets
 from rosterlink.sources.tables import read_table, spread
 
 
@@ -51,7 +52,7 @@ def quarantine_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store for each enrollment file whether it can be loaded, and if not, why. Files stay put."""
-    verdicts = District(spark, data_dir).enrollment_files.verdicts
+    verdicts = District(spark, data_dir).upload_verdicts
     status = verdicts.select("file_path", "usable", "reason", "missing_fields")
     return store(status, output_dir or new_work_folder(spark, "file-status"))
 
@@ -64,14 +65,14 @@ def passthrough_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the provider's layout has drifted: each header, its period and its volume."""
     district = District(spark, data_dir)
-    return file_audits.layouts(district.enrollment_files, district.table("inbox_files"))
+    return file_audits.layouts(district.upload_verdicts, district.table("inbox_files"))
 
 
 def input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the students, files and records that a run over the folder has to deal with."""
     district = District(spark, data_dir)
     stu, folder = district.table("stu"), district.table("inbox_files")
-    return file_audits.input_sizes(stu, district.roster, folder, district.enrollment_files)
+    return file_audits.input_sizes(stu, district.roster, folder, district.upload_verdicts)
 
 
 def ignored_file_edits(spark: SparkSession, data_dir: str) -> DataFrame:

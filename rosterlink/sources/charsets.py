@@ -3,6 +3,9 @@
 Unicode encodings show in their structure. For any other file, the words that have bytes beyond
 ASCII are decoded under every candidate, and the candidate wins under which they look most like a
 language that is written in it. Each distinct word is weighed once, however many files contain it.
+
+All evidence is counts, flags and sets of words, which merge. So a large file is looked at whole, in
+chunks that different tasks read, and how it was cut has no bearing on the guess.
 """
 
 from __future__ import annotations
@@ -12,10 +15,13 @@ import math
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from rosterlink.functions.languages import LANGUAGES, letters_log_chance, shape_log_chance
-from rosterlink.session import materialize
+from rosterlink.session import carry_over, materialize, task_count
+from rosterlink.sources.folder import byte_ranges
+from rosterlink.sources.piece_tasks import CHUNK_SCHEMA, NOT_TEXT, fetch_chunks
 
 LEGACY_CHARSETS = list(dict.fromkeys(name for language in LANGUAGES for name in language.charsets))
 
@@ -40,6 +46,7 @@ _WIDE_SPELLINGS = {"utf-32le": "a000", "utf-32be": "000a", "utf-16le": "a0", "ut
 
 # How ZIP archives (which include workbooks), PDF, old Office and gzip files begin.
 _BINARY_SIGNATURES = r"^(PK\x03\x04|%PDF-|\xd0\xcf\x11\xe0|\x1f\x8b)"
+_HEAD_BYTES = 8
 
 # A run of letters, or of the bytes that two-byte characters use, with one beyond ASCII in it.
 _FOREIGN_WORD = r"(?<![@-~\x80-\xff])[@-~]*+[\x80-\xff][@-~\x80-\xff]*+"
@@ -51,43 +58,70 @@ def guess_charsets(files: DataFrame) -> DataFrame:
     `confidence` is 1 unless the charset was guessed from statistics. Then it is the chance that the
     file decodes to this text rather than to that of another candidate.
     """
-    # Latin-1 turns every byte into the character of the same number, for patterns to work on.
-    raw = files.withColumn("raw", F.decode("file_bytes", "ISO-8859-1"))
-    words = F.array_distinct(F.regexp_extract_all("raw", F.lit(_FOREIGN_WORD), 0))
-    inspected = materialize(
-        raw.withColumn("found", _by_structure()).select(
-            "file_path", "found.*", F.when(F.col("found").isNull(), words).alias("words")
-        )
+    return _guess(files.selectExpr("file_path", "0L AS start", "file_bytes AS content"))
+
+
+def guess_listed_charsets(listing: DataFrame, chunk_bytes: int) -> DataFrame:
+    """`guess_charsets` for the files of a folder listing. An unreadable one gets no row."""
+    ranges = byte_ranges(listing.select("file_path", "byte_count", "uri"), chunk_bytes)
+    return _guess(ranges.mapInArrow(fetch_chunks, from_arrow_schema(CHUNK_SCHEMA)))
+
+
+def _guess(chunks: DataFrame) -> DataFrame:
+    """Judge files by the `content` of their chunks, none of which may end inside a word."""
+    evidence = carry_over(_evidence(chunks))
+    files = evidence.groupBy("file_path").agg(
+        F.max("head").alias("head"),
+        *(F.sum(count).alias(count) for count in ("size", "control_bytes", *_WIDE_SPELLINGS)),
+        *(F.bool_and(flag).alias(flag) for flag in ("is_ascii", "is_utf8")),
     )
+    inspected = carry_over(files.select("file_path", _by_structure().alias("found")))
+    undecided = evidence.join(inspected.where("found IS NULL"), "file_path", "left_semi")
     # A word that is valid UTF-8 was garbled before it got into the file and says nothing about it.
     telling = ~F.is_valid_utf8(F.encode("word", "ISO-8859-1").cast("string"))
-    occurrences = inspected.select("file_path", F.explode("words").alias("word")).where(telling)
-    guesses = _by_statistics(occurrences)
-    return inspected.join(guesses, "file_path", "left").selectExpr(
+    occurrences = undecided.select("file_path", F.explode("words").alias("word")).where(telling)
+    return inspected.join(_by_statistics(occurrences.distinct()), "file_path", "left").selectExpr(
         "file_path",
-        "coalesce(charset, guess) AS charset",
-        "coalesce(method, 'statistics') AS method",
+        "coalesce(found.charset, guess) AS charset",
+        "coalesce(found.method, 'statistics') AS method",
         "language",
         "coalesce(confidence, 1D) AS confidence",
     )
 
 
-def _by_structure() -> Column:
-    """The `charset` and `method` where the bytes leave no doubt, otherwise null."""
-    raw, size = F.col("raw"), F.length("file_bytes")
-    tests = [("empty", "size", size == 0)]
-    for name, mark in _MARKS.items():
-        tests.append((name, "mark", raw.startswith(mark.decode("latin-1"))))
-    for name, spelling in _WIDE_SPELLINGS.items():
+def _evidence(chunks: DataFrame) -> DataFrame:
+    raw, is_utf8 = F.col("raw"), F.is_valid_utf8(F.col("content").cast("string"))
+
+    def bytes_spelled(spelling: str) -> Column:
         unit = spelling.replace("0", r"\x00").replace("a", r"[\t-~]")
         ascii_units = F.regexp_replace(raw, f"(?s)({unit})|.{{1,{len(spelling)}}}", "$1")
-        tests.append((name, "zero_bytes", raw.contains("\0") & (F.length(ascii_units) > size / 2)))
-    control_bytes = F.regexp_count(raw, F.lit(r"[\x00-\x08\x0e-\x1f]"))
-    tests += [
-        ("binary", "signature", raw.rlike(_BINARY_SIGNATURES)),
-        ("binary", "control_bytes", control_bytes > size / 20),
-        ("ascii", "validity", ~raw.rlike(r"\P{ASCII}")),
-        ("utf-8", "validity", F.is_valid_utf8(F.col("file_bytes").cast("string"))),
+        return F.when(raw.contains("\0"), F.length(ascii_units)).otherwise(0)
+
+    words = F.array_distinct(F.regexp_extract_all(raw, F.lit(_FOREIGN_WORD), 0))
+    # Latin-1 turns every byte into the character of the same number, for patterns to work on.
+    return chunks.withColumn("raw", F.decode("content", "ISO-8859-1")).select(
+        "file_path",
+        F.when(F.col("start") == 0, raw.substr(1, _HEAD_BYTES)).alias("head"),
+        F.length("content").alias("size"),
+        F.regexp_count(raw, F.lit(r"[\x00-\x08\x0e-\x1f]")).alias("control_bytes"),
+        *(bytes_spelled(spelling).alias(name) for name, spelling in _WIDE_SPELLINGS.items()),
+        (F.octet_length(raw) == F.length("content")).alias("is_ascii"),
+        is_utf8.alias("is_utf8"),
+        F.when(~is_utf8, words).alias("words"),
+    )
+
+
+def _by_structure() -> Column:
+    """The `charset` and `method` where a file's merged evidence leaves no doubt, otherwise null."""
+    head, size = F.col("head"), F.col("size")
+    tests = [
+        ("empty", "size", size == 0),
+        *((name, "mark", head.startswith(mark.decode("latin-1"))) for name, mark in _MARKS.items()),
+        *((name, "zero_bytes", F.col(name) > size / 2) for name in _WIDE_SPELLINGS),
+        (NOT_TEXT, "signature", head.rlike(_BINARY_SIGNATURES)),
+        (NOT_TEXT, "control_bytes", F.col("control_bytes") > size / 20),
+        ("ascii", "validity", F.col("is_ascii")),
+        ("utf-8", "validity", F.col("is_utf8")),
     ]
     return F.coalesce(
         *(
@@ -100,8 +134,10 @@ def _by_structure() -> Column:
 def _by_statistics(occurrences: DataFrame) -> DataFrame:
     """Rank each file's few dozen pairs of a charset and a language by the fit of all its words."""
     prior = F.when(F.col("guess").isin(*_RARE_CHARSETS), _RARE_CHARSET_LOG_CHANCE).otherwise(0)
+    # The words are few bytes but much work, which Spark would leave to one task.
+    words = occurrences.select("word").distinct().repartition(task_count(occurrences.sparkSession))
     candidates = (
-        occurrences.join(materialize(_readings(occurrences.select("word").distinct())), "word")
+        occurrences.join(materialize(_readings(words)), "word")
         .groupBy("file_path", "guess", "language_no")
         .agg(
             F.round(F.sum("fit") + prior, 6).alias("fit"),

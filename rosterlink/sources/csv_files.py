@@ -8,117 +8,77 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from rosterlink.functions.headers import ENROLLMENT_HEADERS, HeaderRule, resolve_fields
 from rosterlink.functions.text import null_if_missing
-from rosterlink.session import materialize, task_count
+from rosterlink.session import carry_over, task_count
+from rosterlink.sources.charsets import guess_listed_charsets
 from rosterlink.sources.folder import cut_into_pieces
 from rosterlink.sources.piece_tasks import (
     HEADER_SCHEMA,
-    OUTLINE_SCHEMA,
+    NOT_TEXT,
+    PARSED_SCHEMA,
     outline_pieces,
+    parse_pieces,
     read_headers,
-    split_pieces,
     split_whole_files,
 )
 
-_BUNDLE_COLUMNS = "earlier BIGINT, records ARRAY<ARRAY<STRING>>"
-
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """How fields are recognized, what a file is if it is not Unicode, and how much a task reads."""
+    """How files are understood, and how much of one a task reads.
+
+    A file that is neither marked Unicode nor valid UTF-8 is taken to be in the `fallback_encoding`,
+    unless `guess_charsets` has each file's own found from its bytes. With `dates_by_file`, dates
+    are read by each file's own conventions instead of the three usual formats.
+    """
 
     headers: Sequence[HeaderRule] = ENROLLMENT_HEADERS
     fallback_encoding: str = "windows-1252"
     piece_bytes: int = 16 * 1024 * 1024
+    guess_charsets: bool = False
+    dates_by_file: bool = False
 
 
 class CsvFiles:
-    """A set of CSV files, validated on construction and read on demand.
+    """The files of a stored folder listing, parsed once on construction and judged by the result.
 
-    The first pass only outlines the files, so that a bad one is left out whole before any of its
-    records is read. The number of Spark jobs does not grow with that of files or layouts.
+    No other file is opened, and large ones are split. The number of Spark jobs does not grow with
+    that of files or layouts.
 
-    `verdicts` has a row for each `file_path`, with its `header`, the `fields` found in it, its
-    number of data `records`, and the `reason` why it is not `usable`: `unreadable`, `empty`,
-    `missing_column` (see `missing_fields`), or `malformed` if a record has more cells than the
-    header or the file ends inside quotes.
+    `verdicts` has a row for each `file_path`, with its `charset`, its `header`, the `fields` found
+    in it, its number of data `records`, and the `reason` why it is not `usable`: `unreadable`,
+    `not_text`, `empty`, `missing_column` (see `missing_fields`), or `malformed` if a record has
+    more cells than the header or the file ends inside quotes.
     """
 
-    def __init__(self, pieces: DataFrame, rules: Sequence[HeaderRule]):
-        self._pieces = pieces
-        self._rules = rules
-        self._outlines = materialize(
-            pieces.mapInArrow(outline_pieces, from_arrow_schema(OUTLINE_SCHEMA))
-        )
-        self.verdicts = materialize(self._judge())
-
-    @classmethod
-    def from_listing(cls, listing: DataFrame, options: ReadOptions = ReadOptions()) -> CsvFiles:
-        """The files of a folder listing. No other file is opened, and large ones are split."""
-        files = listing.withColumn("fallback", F.lit(options.fallback_encoding))
-        pieces = cut_into_pieces(files, options.piece_bytes)
-        tasks = task_count(listing.sparkSession)
-        return cls(pieces.repartition(tasks, "file_path", "start"), options.headers)
-
-    @classmethod
-    def from_table(cls, files: DataFrame, options: ReadOptions = ReadOptions()) -> CsvFiles:
-        """The files of a table that holds each `file_path` with its `file_bytes`."""
-        return cls(_as_pieces(files, options), options.headers)
+    def __init__(self, listing: DataFrame, options: ReadOptions = ReadOptions()):
+        self.listing, self._rules = listing, options.headers
+        pieces = cut_into_pieces(_with_encodings(listing, options), options.piece_bytes)
+        pieces = pieces.repartition(task_count(listing.sparkSession), "file_path", "start")
+        self._parsed = carry_over(pieces.mapInArrow(parse_pieces, from_arrow_schema(PARSED_SCHEMA)))
+        self._pieces = carry_over(_judged_pieces(self._parsed, self._rules))
+        self.verdicts = _per_file(self._pieces)
 
     def records(self) -> DataFrame:
         """The data records of the usable files, numbered from 1 in `row_no`.
 
         Each has a column for every field, without missing markers, and all its `cells` as written,
-        filled up with nulls to the length of its file's `header`.
+        filled up with nulls to the length of its file's header.
         """
-        earlier_pieces = Window.partitionBy("file_path").orderBy("start")
-        offsets = self._outlines.select(
-            "file_path",
-            "start",
-            (F.sum("records").over(earlier_pieces) - F.col("records")).alias("offset"),
-        )
-        tags = offsets.join(self.verdicts.where("usable"), "file_path").selectExpr(
-            "file_path", "start", "struct(file_path, offset, header, fields.column_no) AS tag"
-        )
-        schema = StructType([tags.schema["tag"], *StructType.fromDDL(_BUNDLE_COLUMNS)])
-        bundles = (
-            self._pieces.join(tags, ["file_path", "start"])
-            .repartition(task_count(tags.sparkSession), "file_path", "start")
-            .mapInArrow(split_pieces, schema)
-        )
-        return _unbundled(bundles.select("tag.*", "earlier", "records"), self._rules)
-
-    def _judge(self) -> DataFrame:
-        files = self._outlines.groupBy("file_path").agg(
-            F.expr("min_by(first_record, if(records > 0, start, NULL)) AS header"),
-            F.expr("greatest(sum(records) - 1, 0) AS records"),
-            F.expr("max(widest) AS widest"),
-            F.expr("bool_or(ends_in_quotes) AS cut_off"),
-            F.expr("bool_or(unreadable) AS unreadable"),
-        )
-        missing = _missing_fields(self._rules)
-        reason = (
-            F.when(F.col("unreadable"), "unreadable")
-            .when(F.col("header").isNull(), "empty")
-            .when(missing != "", "missing_column")
-            .when(F.expr("cut_off OR widest > size(header)"), "malformed")
-        )
-        return (
-            files.withColumn("fields", resolve_fields(F.col("header"), self._rules))
-            .withColumn("reason", reason)
-            .select(
-                "file_path",
-                F.col("reason").isNull().alias("usable"),
-                "reason",
-                F.when(F.col("reason") == "missing_column", missing).alias("missing_fields"),
-                "header",
-                "fields",
-                "records",
-            )
+        usable = self._pieces.where("usable").selectExpr(
+            "file_path", "start", "offset", "size(header) AS width", "fields.column_no"
         )
+        records = self._parsed.drop("outline").join(usable, ["file_path", "start"])
+        return _with_fields(records, self._rules)
+
+
+def table_verdicts(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """`CsvFiles.verdicts` for a table that holds each `file_path` with its `file_bytes`."""
+    pieces = _as_pieces(files, options)
+    outlines = pieces.mapInArrow(outline_pieces, from_arrow_schema(PARSED_SCHEMA))
+    return _per_file(_judged_pieces(outlines, options.headers))
 
 
 def table_headers(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
@@ -128,16 +88,81 @@ def table_headers(files: DataFrame, options: ReadOptions = ReadOptions()) -> Dat
 
 
 def table_records(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """`CsvFiles.records` for the files in a table. Each is judged and split where it is read."""
-    schema = f"tag STRUCT<file_path STRING, header ARRAY<STRING>>, {_BUNDLE_COLUMNS}"
-    bundles = (
+    """`CsvFiles.records` for the files in a table, with their `header` and `field_columns`.
+
+    Each file is judged and split where it is read.
+    """
+    schema = """
+        tag STRUCT<file_path STRING, header ARRAY<STRING>>, earlier BIGINT,
+        records ARRAY<ARRAY<STRING>>"""
+    records = (
         _as_pieces(files, options)
         .mapInArrow(split_whole_files, schema)
         .withColumn("fields", resolve_fields(F.col("tag.header"), options.headers))
         .where(_missing_fields(options.headers) == "")
-        .selectExpr("tag.*", "0L AS offset", "fields.column_no", "earlier", "records")
+        .selectExpr("tag.*", "earlier AS offset", "fields.column_no", "records")
+        .selectExpr("*", "size(header) AS width", "posexplode(records) AS (position, cells)")
+    )
+    return _with_fields(records, options.headers, "header", "column_no AS field_columns")
+
+
+def _with_encodings(listing: DataFrame, options: ReadOptions) -> DataFrame:
+    files = listing.withColumn("fallback", F.lit(options.fallback_encoding))
+    if not options.guess_charsets:
+        return files.withColumn("encoding", F.lit(None).cast("string"))
+    guesses = guess_listed_charsets(listing, options.piece_bytes)
+    encodings = guesses.selectExpr("file_path", "charset AS encoding")
+    return carry_over(files.join(encodings, "file_path", "left"))
+
+
+def _judged_pieces(parsed: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+    """For each piece: its `start`, the `offset` of its first record, and its file's verdict."""
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "header": "first(first_record, true)",
+        "encoding": "first(encoding, true)",
+        "all_records": "sum(records)",
+        "widest": "max(widest)",
+        "cut_off": "bool_or(ends_in_quotes)",
+        "unreadable": "bool_or(unreadable)",
+    }
+    outlines = parsed.where("position IS NULL").select("file_path", "start", "outline.*")
+    pieces = outlines.select(
+        "file_path",
+        "start",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        (F.sum("records").over(in_order) - F.col("records")).alias("offset"),
+        *(F.expr(total).over(whole_file).alias(name) for name, total in totals.items()),
+    )
+    missing = _missing_fields(rules)
+    reason = (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("encoding") == NOT_TEXT, "not_text")
+        .when(F.col("header").isNull(), "empty")
+        .when(missing != "", "missing_column")
+        .when(F.expr("cut_off OR widest > size(header)"), "malformed")
+    )
+    has_charset = ~F.col("encoding").isin("empty", NOT_TEXT)
+    return (
+        pieces.withColumn("fields", resolve_fields(F.col("header"), rules))
+        .withColumn("reason", reason)
+        .select(
+            "file_path",
+            F.col("reason").isNull().alias("usable"),
+            "reason",
+            F.when(F.col("reason") == "missing_column", missing).alias("missing_fields"),
+            F.when(has_charset, F.replace("encoding", F.lit("-bom"))).alias("charset"),
+            "header",
+            "fields",
+            F.expr("greatest(all_records - 1, 0) AS records"),
+            *("start", "is_first", "offset"),
+        )
     )
-    return _unbundled(bundles, options.headers)
+
+
+def _per_file(judged_pieces: DataFrame) -> DataFrame:
+    return judged_pieces.where("is_first").drop("start", "is_first", "offset")
 
 
 def _as_pieces(files: DataFrame, options: ReadOptions) -> DataFrame:
@@ -154,20 +179,16 @@ def _missing_fields(rules: Sequence[HeaderRule]) -> Column:
     return F.concat_ws(",", *absent)
 
 
-def _unbundled(bundles: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+def _with_fields(records: DataFrame, rules: Sequence[HeaderRule], *more: str) -> DataFrame:
+    """Number the records, drop the headers among them, and pick each field from its column."""
     fields = [
         null_if_missing(F.expr(f"get(cells, column_no[{index}] - 1)")).alias(rule.field)
         for index, rule in enumerate(rules)
     ]
-    return (
-        bundles.selectExpr("*", "posexplode(records) AS (position, cells)")
-        .select(
-            "file_path",
-            F.expr("offset + earlier + position AS row_no"),
-            *fields,
-            "header",
-            F.col("column_no").alias("field_columns"),
-            F.expr("cells || array_repeat(string(NULL), size(header) - size(cells)) AS cells"),
-        )
-        .where("row_no > 0")
-    )
+    return records.select(
+        "file_path",
+        F.expr("offset + position AS row_no"),
+        *fields,
+        *map(F.expr, more),
+        F.expr("cells || array_repeat(string(NULL), width - size(cells)) AS cells"),
+    ).where("row_no > 0")

@@ -6,102 +6,69 @@ which have to be reported too, and they read a CSV file with quoted line breaks
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from contextlib import suppress
-from itertools import islice
-from urllib.parse import unquote, urlparse
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.session import local_rows, materialize, new_work_folder, of_unknown_size, task_count
-from rosterlink.sinks.append_table import ParquetTable
-from rosterlink.sources.piece_tasks import SCOUT_SCHEMA, scout_ranges
-from rosterlink.storage import arrow_uri, exists, file_sizes, full_uri
+from rosterlink.session import carry_over, materialize, of_unknown_size, task_count
+from rosterlink.sources.listing_tasks import SIGHTING_SCHEMA, list_shares
+from rosterlink.sources.piece_tasks import NOT_TEXT, SCOUT_SCHEMA, scout_ranges
+from rosterlink.storage import arrow_uri
 
-FILE_SCHEMA = "file_path STRING, byte_count BIGINT"
+# What tells one state of a file from another.
+FILE_VERSION = ("file_path", "byte_count", "modified_at")
 
-# No more of a listing than this is in memory at a time.
-FILES_PER_PAGE = 100_000
+# A folder is listed by this many tasks, each of which holds one page of files at a time.
+LISTING_SHARES = 8
+FILES_PER_PAGE = 10_000
 
 _FILE_COLUMNS = ("file_path", "uri", "fallback")
 
 
-def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file in a folder, one at a time. An absent folder is empty."""
-    if not exists(spark, folder):
-        return
-    location = urlparse(full_uri(spark, folder))
-    if location.scheme != "file":
-        yield from file_sizes(spark, folder)
-        return
-    # Hadoop would read a mounted folder all at once.
-    with os.scandir(unquote(location.path)) as entries:
-        for entry in entries:
-            with suppress(FileNotFoundError):
-                if entry.is_file():
-                    yield entry.name, entry.stat().st_size
+def list_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
+    """A stored manifest of a folder's files: their `FILE_VERSION`, and the `uri` for tasks to open.
 
+    Subfolders are left out, and an absent folder is empty. In `file_path`, a byte that is not valid
+    UTF-8 is spelled with a backslash, an x and two hexadecimal digits.
+    """
+    return carry_over(scan_folder(spark, folder, page_size))
 
-def list_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
-    """The `file_path`, `byte_count` and `uri` of the files in a folder, without its subfolders."""
-    files = files_in(spark, folder)
-    full_pages = ParquetTable(spark, new_work_folder(spark, "listing"), FILE_SCHEMA)
-    while len(page := list(islice(files, page_size))) == page_size:
-        full_pages.append(local_rows(spark, page, FILE_SCHEMA).coalesce(1))
-    return as_listing(local_rows(spark, page, FILE_SCHEMA).union(full_pages.read()), folder)
-
-
-def list_in_task(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
-    """The `file_path` and `byte_count` of a folder's files, listed by a task at each action."""
-    uri = arrow_uri(spark, folder)
-    schema = pa.schema({"file_path": pa.string(), "byte_count": pa.int64()})
-
-    def names_and_sizes() -> Iterator[tuple[str, int]]:
-        file_system, path = FileSystem.from_uri(uri)
-        if not isinstance(file_system, LocalFileSystem):
-            entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
-            yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
-            return
-        # PyArrow would read a mounted folder all at once.
-        with suppress(FileNotFoundError), os.scandir(path) as entries:
-            for entry in entries:
-                with suppress(FileNotFoundError):
-                    if entry.is_file():
-                        yield os.fsencode(entry.name).decode(errors="replace"), entry.stat().st_size
-
-    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = names_and_sizes()
-        while page := list(islice(files, page_size)):
-            yield pa.record_batch(list(zip(*page)), schema=schema)
-
-    return of_unknown_size(spark.range(1, numPartitions=1).mapInArrow(pages, FILE_SCHEMA))
-
-
-def as_listing(files: DataFrame, folder: str) -> DataFrame:
-    """Add the `uri` at which tasks find each `file_path` of a folder."""
-    name = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
-    uri = F.concat(F.lit(f"{arrow_uri(files.sparkSession, folder)}/"), name)
-    # Otherwise Spark takes the records of a few huge files to be as small as their listing.
-    return of_unknown_size(files.withColumn("uri", uri))
+
+def scan_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
+    """Like `list_folder`, but not stored: every action lists the folder anew."""
+    shares = spark.range(LISTING_SHARES, numPartitions=LISTING_SHARES).toDF("share")
+    return of_unknown_size(sightings(shares, folder, page_size).drop("seen_at"))
+
+
+def sightings(shares: DataFrame, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
+    """For each `share` of a table or a stream, its files and the time at which they were seen."""
+    listing = partial(list_shares, arrow_uri(shares.sparkSession, folder), LISTING_SHARES, page_size)
+    return shares.mapInArrow(listing, from_arrow_schema(SIGHTING_SCHEMA))
+
+
+def byte_ranges(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Each listed file once for every `start` and `end` of `piece_bytes`, spread over the tasks."""
+    starts = f"explode(sequence(0L, greatest(byte_count - 1, 0), {piece_bytes}L)) AS start"
+    end = F.least(F.col("start") + piece_bytes, "byte_count")
+    ranges = files.selectExpr("*", starts).withColumn("end", end)
+    return ranges.repartition(task_count(files.sparkSession), "file_path", "start")
 
 
 def cut_into_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:
     """Byte ranges of about `piece_bytes` that cover the listed files and hold whole records.
 
-    The listing needs a `fallback` encoding for each file.
+    The listing is read several times. It needs each file's `encoding`, or else null and the
+    `fallback` to assume if the file is not Unicode.
     """
-    if piece_bytes < 4 or piece_bytes % 2:
-        raise ValueError(f"Pieces must hold a byte-order mark and whole code units: {piece_bytes}")
-    listing = materialize(listing)
-    whole = listing.where(F.col("byte_count") <= piece_bytes).selectExpr(
-        *_FILE_COLUMNS, "0L AS start", "byte_count AS end", "string(NULL) AS encoding"
+    if piece_bytes < 4:
+        raise ValueError(f"A piece must be able to hold a byte-order mark: {piece_bytes}")
+    is_large = (F.col("byte_count") > piece_bytes) & ~F.col("encoding").eqNullSafe(NOT_TEXT)
+    whole = listing.where(~is_large).selectExpr(
+        *_FILE_COLUMNS, "0L AS start", "byte_count AS end", "encoding"
     )
-    large = listing.where(F.col("byte_count") > piece_bytes)
+    large = listing.where(is_large)
     if large.isEmpty():
         return whole
     return whole.unionByName(materialize(_cut_large_files(large, piece_bytes)))
@@ -114,12 +81,8 @@ def _cut_large_files(files: DataFrame, piece_bytes: int) -> DataFrame:
     each range first reports, in parallel, how it would end if it began outside and if it began
     inside of quotes. A window over these reports, one row per range, then settles how each begins.
     """
-    ranges = files.selectExpr(
-        "*", f"explode(sequence(0L, byte_count - 1, {piece_bytes}L)) AS start"
-    ).withColumn("end", F.least(F.col("start") + piece_bytes, "byte_count"))
-    reports = ranges.repartition(task_count(files.sparkSession)).mapInArrow(
-        scout_ranges, from_arrow_schema(SCOUT_SCHEMA)
-    )
+    ranges = byte_ranges(files, piece_bytes)
+    reports = ranges.mapInArrow(scout_ranges, from_arrow_schema(SCOUT_SCHEMA))
 
     in_file = Window.partitionBy("file_path").orderBy("line_start")
     whole_file = Window.partitionBy("file_path")
@@ -143,7 +106,7 @@ def _cut_large_files(files: DataFrame, piece_bytes: int) -> DataFrame:
         starts.where("start IS NOT NULL")
         .withColumn("next_start", F.lead("start").over(in_file))
         .where("NOT start <=> next_start")
-        .join(files, "file_path")
+        .join(files.drop("encoding"), "file_path")
         .select(*_FILE_COLUMNS, "start", end.alias("end"), "encoding")
     )
 

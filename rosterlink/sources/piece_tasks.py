@@ -1,8 +1,8 @@
 """What a task does with one piece of a file: fetch its bytes, decode them, split them into cells.
 
-A piece is a row with the bytes in `content`, or else at `uri` from `start` up to `end`. Its
-`encoding` is null if it is a whole file, which then speaks for itself. `fallback` names the
-encoding to assume for a file that has no byte-order mark and is not valid UTF-8.
+A piece is a row with the bytes in `content`, or else at `uri` from `start` up to `end`. A whole
+file needs no `encoding`, and then speaks for itself. `fallback` names the encoding to assume for a
+file that has no byte-order mark and is not valid UTF-8.
 """
 
 import codecs
@@ -11,12 +11,13 @@ import io
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, islice
-from urllib.parse import unquote
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -28,15 +29,26 @@ BYTE_ORDER_MARKS = {
     "utf-16be": codecs.BOM_UTF16_BE,
 }
 
-OUTLINE_SCHEMA = pa.schema(
+# What stands for the encoding of a file that has none.
+NOT_TEXT = "binary"
+
+# A row is either a record, with its `position` in the piece, or the `outline` of the whole piece.
+PARSED_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "start": pa.int64(),
-        "first_record": pa.list_(pa.string()),
-        "records": pa.int64(),
-        "widest": pa.int32(),
-        "ends_in_quotes": pa.bool_(),
-        "unreadable": pa.bool_(),
+        "position": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "outline": pa.struct(
+            {
+                "encoding": pa.string(),
+                "first_record": pa.list_(pa.string()),
+                "records": pa.int64(),
+                "widest": pa.int32(),
+                "ends_in_quotes": pa.bool_(),
+                "unreadable": pa.bool_(),
+            }
+        ),
     }
 )
 
@@ -54,8 +66,10 @@ SCOUT_SCHEMA = pa.schema(
 
 HEADER_SCHEMA = pa.schema({"file_path": pa.string(), "header": pa.list_(pa.string())})
 
-_CODE_UNITS = {"utf-16le": np.dtype("<u2"), "utf-16be": np.dtype(">u2")}
-_RECORDS_PER_ROW = 2_000
+CHUNK_SCHEMA = pa.schema({"file_path": pa.string(), "start": pa.int64(), "content": pa.binary()})
+
+_CODE_UNITS = {"utf-16le": "<u2", "utf-16be": ">u2", "utf-32le": "<u4", "utf-32be": ">u4"}
+_RECORDS_PER_BATCH = 2_000
 _SEARCH_BYTES = 65_536
 
 _file_systems = {}
@@ -87,28 +101,42 @@ def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def split_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Like `split_pieces` for whole files, less the malformed. The tag has path and header."""
+    """Emit the `records` of whole files that are not malformed, in bundles.
+
+    A bundle has the number of `earlier` records, and a `tag` with its file's path and header.
+    """
     for batch in batches:
         for file in batch.to_pylist():
-            lines = list(_lines_as_cells(_lines_of(file)))
+            lines = list(_lines_as_cells(_text_of(file)[1]))
             header = next(filter(None, lines), None)
             if header and not lines[-1] and max(map(len, lines)) == len(header):
                 tag = pa.array([(file["file_path"], header)], pa.struct(HEADER_SCHEMA))
                 yield from _bundles(filter(None, lines), tag)
 
 
+def parse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Emit the records of each piece, and then its outline, as `PARSED_SCHEMA` describes."""
+    return _in_batches(_parsed_rows(batches))
+
+
 def outline_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Summarize each piece: its first record, how many it has, the widest, and whether it broke."""
-    for batch in batches:
-        outlines = [_outline(piece) for piece in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(outlines, OUTLINE_SCHEMA)
+    """Like `parse_pieces`, without the records."""
+    return _in_batches(row for row in _parsed_rows(batches) if row[-1])
+
 
+def fetch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fetch byte ranges of files whose encoding is unknown, moved so as to cut no word.
 
-def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit each piece's `records` in bundles, with the number before them and its `tag` column."""
+    An unreadable range gives nothing.
+    """
     for batch in batches:
-        for index, piece in enumerate(batch.drop_columns("tag").to_pylist()):
-            yield from _bundles(_records(piece), batch["tag"].slice(index, 1))
+        for span in batch.to_pylist():
+            with suppress(UnreadableFile), _open(span["uri"]) as file:
+                size = min(span["byte_count"], file.size())
+                start = span["start"] and _between_words(file, span["start"], min(span["end"], size))
+                if start == 0 or start < min(span["end"], size):
+                    content = file.read_at(_between_words(file, span["end"], size) - start, start)
+                    yield pa.record_batch([[span["file_path"]], [start], [content]], CHUNK_SCHEMA)
 
 
 def scout_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,38 +147,52 @@ def scout_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _records(piece: dict) -> Iterator[list[str]]:
-    return filter(None, _lines_as_cells(_lines_of(piece)))
+    return filter(None, _lines_as_cells(_text_of(piece)[1]))
 
 
 def _bundles(records: Iterator[list[str]], tag: pa.Array) -> Iterator[pa.RecordBatch]:
     earlier = 0
-    while bundle := list(islice(records, _RECORDS_PER_ROW)):
+    while bundle := list(islice(records, _RECORDS_PER_BATCH)):
         cells = pa.array([bundle], pa.list_(pa.list_(pa.string())))
         yield pa.record_batch({"tag": tag, "earlier": [earlier], "records": cells})
         earlier += len(bundle)
 
 
-def _outline(piece: dict) -> dict:
-    first_record, records, widest, cells, unreadable = None, 0, 0, [], False
+def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(rows, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*page)), schema=PARSED_SCHEMA)
+
+
+def _parsed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for piece in batch.to_pylist():
+            yield from _parse(piece)
+
+
+def _parse(piece: dict) -> Iterator[tuple]:
+    place, cells = (piece["file_path"], piece["start"]), []
+    outline = {"records": 0, "widest": 0, "unreadable": False}
     try:
-        for cells in _lines_as_cells(_lines_of(piece)):
+        outline["encoding"], lines = _text_of(piece)
+        for cells in _lines_as_cells(lines):
             if cells:
-                first_record = first_record or cells
-                records += 1
-                widest = max(widest, len(cells))
+                yield *place, outline["records"], cells, None
+                outline.setdefault("first_record", cells)
+                outline["records"] += 1
+                outline["widest"] = max(outline["widest"], len(cells))
     except UnreadableFile:
-        unreadable = True
-    figures = {"first_record": first_record, "records": records, "widest": widest}
-    return piece | figures | {"ends_in_quotes": bool(cells), "unreadable": unreadable}
+        outline["unreadable"] = True
+    yield *place, None, None, outline | {"ends_in_quotes": bool(cells)}
 
 
 def _scout(span: dict) -> dict | None:
     report = {"file_path": span["file_path"], "line_start": span["start"], "unreadable": False}
     try:
         with _open(span["uri"]) as file:
-            marked = _marked_encoding(file.read_at(3, 0))
-            unit = _CODE_UNITS.get(marked, np.dtype("u1"))
-            start = len(BYTE_ORDER_MARKS.get(marked, b""))
+            head = file.read_at(4, 0)
+            known = span["encoding"] or _marked_encoding(head)
+            unit = np.dtype(_CODE_UNITS.get(known, "u1"))
+            start = len(head) - len(_without_mark(head, known or ""))
             if span["start"]:
                 start = _after_line_break(file, unit, span["start"], span["end"])
             if start is None:
@@ -159,7 +201,7 @@ def _scout(span: dict) -> dict | None:
             content = file.read_at(end - start, start)
     except UnreadableFile:
         return report | {"unreadable": True}
-    encoding = marked or _unmarked_encoding(content, span["fallback"])
+    encoding = known or _unmarked_encoding(content, span["fallback"])
     return report | {"line_start": start, "encoding": encoding} | _quoting(content, start, unit)
 
 
@@ -189,6 +231,7 @@ def _last(records: Iterator[list[str]]) -> list[str] | None:
 
 
 def _after_line_break(file: pa.NativeFile, unit: np.dtype, start: int, end: int) -> int | None:
+    start, end = (position + -position % unit.itemsize for position in (start, end))
     for offset in range(start, end, _SEARCH_BYTES):
         block = file.read_at(min(_SEARCH_BYTES, end - offset), offset)
         found = _one_character_per_unit(block, unit).replace("\r", "\n").find("\n")
@@ -197,6 +240,18 @@ def _after_line_break(file: pa.NativeFile, unit: np.dtype, start: int, end: int)
     return None
 
 
+def _between_words(file: pa.NativeFile, start: int, end: int) -> int:
+    """The first position from `start` that is inside no word or character, or else `end`.
+
+    In every encoding, that holds for a byte below "@" at a multiple of four.
+    """
+    for offset in range(start + -start % 4, end, _SEARCH_BYTES):
+        block = np.frombuffer(file.read_at(min(_SEARCH_BYTES, end - offset), offset), np.uint8)
+        if len(found := np.flatnonzero(block[::4] < ord("@"))):
+            return offset + 4 * int(found[0])
+    return end
+
+
 def _one_character_per_unit(content: bytes, unit: np.dtype) -> str:
     """A text with the same quotes, commas and line breaks, in which positions give byte offsets."""
     units = np.frombuffer(content, unit, count=len(content) // unit.itemsize)
@@ -208,28 +263,42 @@ def _open(uri: str) -> pa.NativeFile:
     if folder not in _file_systems:
         _file_systems[folder] = FileSystem.from_uri(folder)
     file_system, path = _file_systems[folder]
+    path = f"{path}/".encode() + unquote_to_bytes(name)
     try:
-        return file_system.open_input_file(f"{path}/{unquote(name)}")
+        if isinstance(file_system, LocalFileSystem):
+            return pa.OSFile(path)
+        return file_system.open_input_file(path.decode())
     except (FileNotFoundError, PermissionError) as error:
         raise UnreadableFile(uri) from error
 
 
-def _lines_of(piece: dict) -> Iterator[str]:
-    """A piece of a large file is streamed, since a long record can make it any size."""
-    content = piece.get("content")
+def _text_of(piece: dict) -> tuple[str, Iterable[str]]:
+    """The encoding under which a piece is read, and its lines."""
+    content, encoding = piece.get("content"), piece.get("encoding")
+    if encoding == NOT_TEXT:
+        return encoding, []
     if content is None:
         if piece["end"] is None:
             raise UnreadableFile(piece["uri"])
+        if piece["start"]:
+            return encoding, _streamed_lines(piece)
         with _open(piece["uri"]) as file:
-            stream = file.get_stream(piece["start"], piece["end"] - piece["start"])
-            if piece["encoding"]:
-                yield from _decoded(stream, piece["encoding"])
-                return
-            content = stream.read()
-    if content:
-        encoding = sniff_encoding(content, piece["fallback"])
-        unmarked = content.removeprefix(BYTE_ORDER_MARKS.get(encoding, b""))
-        yield from _decoded(io.BytesIO(unmarked), encoding)
+            content = file.read_at(piece["end"], 0)
+    encoding = encoding or sniff_encoding(content, piece["fallback"])
+    unmarked = io.BytesIO(_without_mark(content, encoding))
+    return encoding, [] if encoding == "empty" else _decoded(unmarked, encoding)
+
+
+def _streamed_lines(piece: dict) -> Iterator[str]:
+    with _open(piece["uri"]) as file:
+        stream = file.get_stream(piece["start"], piece["end"] - piece["start"])
+        yield from _decoded(stream, piece["encoding"])
+
+
+def _without_mark(content: bytes, encoding: str) -> bytes:
+    if not encoding.startswith("utf"):
+        return content
+    return content.removeprefix("\N{BYTE ORDER MARK}".encode(_codec(encoding)))
 
 
 def _decoded(stream: io.IOBase, encoding: str) -> io.TextIOWrapper:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,16 +26,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file in a folder, fetched from the file system page by page."""
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.isFile():
-            yield entry.getPath().getName(), entry.getLen()
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """The URI, with its scheme, that Spark takes `path` to mean."""
     file_system, location = _locate(spark, path)

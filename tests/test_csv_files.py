@@ -1,16 +1,17 @@
 """Reading and auditing dropped files. The damaged and random files are made up for these tests."""
 
 import codecs
+import os
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlink.plans.ingest import read_folder
 from rosterlink.queries import files as queries
 from rosterlink.sources.csv_files import CsvFiles, ReadOptions
-from rosterlink.sources.folder import cut_into_pieces, list_folder
-from rosterlink.storage import file_sizes
+from rosterlink.sources.folder import LISTING_SHARES, cut_into_pieces, list_folder, scan_folder
 from tests.brute_force import ParsedFile
 from tests.odd_tables import HEADER
 from tests.support import bag, lay_out, parsed_files, physical_plan, sql_rows
@@ -49,9 +50,17 @@ def test_a_mixed_folder_is_read_into_one_table(spark, data_dir, usable, tmp_path
 
 
 def test_records_are_not_taken_to_be_as_small_as_their_listing(spark, tmp_path):
-    (tmp_path / "enrollment.csv").write_text(f"{HEADER}\nAnn,Lee")
+    names = random.Random(4).randbytes(1_000_000).hex("\n", 500)
+    (tmp_path / "enrollment.csv").write_text(f"{HEADER}\n{names}")
     plan = read_folder(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan()
-    assert int(str(plan.stats().sizeInBytes())) > 2**40
+    assert int(str(plan.stats().sizeInBytes())) > len(names)
+
+
+def test_a_file_is_parsed_only_once(spark, tmp_path):
+    (tmp_path / "enrollment.csv").write_text(f"{HEADER}\nAnn,Lee")
+    files = CsvFiles(list_folder(spark, str(tmp_path)))
+    (tmp_path / "enrollment.csv").write_text(f"{HEADER}\nBob,Lee")
+    assert files.records().select("row_no", "first_name").collect() == [(1, "Ann")]
 
 
 def test_a_missing_folder_is_empty(spark, tmp_path):
@@ -64,7 +73,7 @@ def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, piece_bytes)
     for name, content in random_files().items():
         (tmp_path / name).write_bytes(content)
     listing = list_folder(spark, str(tmp_path))
-    files = CsvFiles.from_listing(listing, ReadOptions(piece_bytes=piece_bytes))
+    files = CsvFiles(listing, ReadOptions(piece_bytes=piece_bytes))
 
     assert {file.reason for file in expected} == {None, "malformed"}
     verdicts = files.verdicts.select("file_path", "reason", "records")
@@ -83,21 +92,39 @@ def test_a_long_record_is_read_and_an_open_quote_is_judged_without_its_tail(spar
     (tmp_path / "closed.csv").write_text(f'{HEADER}\nAnn,Lee,,,"{remark}"\nBo,Li')
     (tmp_path / "open.csv").write_text(f'{HEADER}\nAnn,Lee,,,"{remark}\nBo,Li')
     listing = list_folder(spark, str(tmp_path))
-    files = CsvFiles.from_listing(listing, ReadOptions(piece_bytes=100))
+    files = CsvFiles(listing, ReadOptions(piece_bytes=100))
     reasons = dict(files.verdicts.select("file_path", "reason").collect())
     assert reasons == {"closed.csv": None, "open.csv": "malformed"}
     assert bag(files.records().selectExpr("row_no", "cells[4]")) == bag([(1, remark), (2, None)])
-    pieces = cut_into_pieces(listing.selectExpr("*", "'ascii' AS fallback"), 100).collect()
+    in_ascii = listing.selectExpr("*", "'ascii' AS fallback", "string(NULL) AS encoding")
+    pieces = cut_into_pieces(in_ascii, 100).collect()
     assert max(piece.end for piece in pieces if piece.file_path == "open.csv") < 300
 
 
-def test_a_listing_of_several_pages_is_complete(spark, tmp_path):
-    sizes = [(f"_{size} +%.csv", size) for size in range(5)]
+def test_a_listing_is_shared_by_tasks_and_complete(spark, tmp_path, monkeypatch):
+    sizes = [(f"_{size} +%.csv", size) for size in range(400)]
     for name, size in sizes:
         (tmp_path / name).write_text("x" * size)
+        os.utime(tmp_path / name, (size, size))
     (tmp_path / "subfolder").mkdir()
-    assert bag(list_folder(spark, str(tmp_path), page_size=2).drop("uri")) == bag(sizes)
-    assert sorted(file_sizes(spark, str(tmp_path))) == sizes
+    (tmp_path / "loop").symlink_to("loop")
+    listed_here, scandir = [], os.scandir
+    monkeypatch.setattr(os, "scandir", lambda path: listed_here.append(path) or scandir(path))
+
+    listing = list_folder(spark, str(tmp_path), page_size=2)
+    assert bag(listing.select("file_path", "byte_count")) == bag(sizes)
+    assert bag(listing.select("file_path", F.unix_seconds("modified_at"))) == bag(sizes)
+    assert str(tmp_path) not in map(os.fsdecode, listed_here)
+    shares = scan_folder(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == LISTING_SHARES and max(count for _, count in shares) < 100
+
+
+def test_names_that_are_not_utf8_stay_apart_and_are_read(spark, tmp_path):
+    for name in (b"r\xe9sum\xe9.txt", b"enrollment_\xe9.csv", b"enrollment_\xe8.csv"):
+        (tmp_path / os.fsdecode(name)).write_text(f"{HEADER}\n{name.hex()}")
+    assert bag(read_folder(spark, str(tmp_path)).select("file_path", "first_name")) == bag(
+        (f"enrollment_\\x{byte:x}.csv", (b"enrollment_%c.csv" % byte).hex()) for byte in b"\xe8\xe9"
+    )
 
 
 @pytest.mark.parametrize("query", [queries.passthrough_cells, queries.resolve_headers])
@@ -117,7 +144,7 @@ def test_a_file_that_vanishes_is_reported_and_stops_no_other(spark, tmp_path, pi
         (tmp_path / name).write_text(f"{HEADER}\nAnn,Lee")
     listing = list_folder(spark, str(tmp_path))
     (tmp_path / "vanished.csv").unlink()
-    files = CsvFiles.from_listing(listing, ReadOptions(piece_bytes=piece_bytes))
+    files = CsvFiles(listing, ReadOptions(piece_bytes=piece_bytes))
     verdicts = files.verdicts.select("file_path", "reason")
     assert bag(verdicts) == bag([("kept.csv", None), ("vanished.csv", "unreadable")])
 

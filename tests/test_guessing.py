@@ -3,14 +3,19 @@
 import re
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from rosterlink.plans.charsets import guess_charsets
 from rosterlink.plans.date_conventions import dates_by_convention
 from rosterlink.queries import enrollments, files
+from rosterlink.sources.charsets import LEGACY_CHARSETS, guess_charsets, guess_listed_charsets
+from rosterlink.sources.csv_files import CsvFiles, ReadOptions
+from rosterlink.sources.folder import list_folder
+from rosterlink.sources.piece_tasks import parse_pieces
 from rosterlink.sources.schemas import ROW_KEY
 from tests.odd_tables import HEADER
-from tests.support import enrollment_rows, parsed_files, sample_dir
+from tests.support import bag, enrollment_rows, parsed_files, sample_dir
 
 SAMPLES = {
     "José,Muñoz\nMaría,Peña\nRaúl,Gómez\nInés,Ibáñez": "windows-1252 cp850 macintosh",
@@ -53,6 +58,43 @@ def test_every_sample_decodes_to_its_text_under_the_guessed_charset(spark):
     assert wrong == []
 
 
+@pytest.mark.parametrize("piece_bytes", [10, 10_000])
+def test_a_folder_is_guessed_and_read_alike_however_its_files_are_cut(spark, tmp_path, piece_bytes):
+    texts = {
+        f"{n}.{name}": (text, f"{HEADER}\n{text}".encode(name))
+        for n, (text, names) in enumerate(SAMPLES.items())
+        for name in names.split()
+    }
+    contents = {path: content for path, (_, content) in texts.items()}
+    contents |= {"empty": b"", "workbook": b"PK\3\4" + f"\n{HEADER}".encode()}
+    for path, content in contents.items():
+        (tmp_path / path).write_bytes(content)
+    listing = list_folder(spark, str(tmp_path))
+    whole = guess_charsets(spark.createDataFrame(contents.items(), ["file_path", "file_bytes"]))
+    assert bag(guess_listed_charsets(listing, piece_bytes)) == bag(whole)
+
+    read = CsvFiles(listing, ReadOptions(piece_bytes=piece_bytes, guess_charsets=True))
+    assert bag(read.records().select("file_path", "row_no", "first_name", "last_name")) == bag(
+        (path, row_no, *line.split(","))
+        for path, (text, _) in texts.items()
+        for row_no, line in enumerate(text.split("\n"), 1)
+    )
+    failed = read.verdicts.where("NOT usable").select("file_path", "reason", "charset")
+    assert bag(failed) == bag([("empty", "empty", None), ("workbook", "not_text", None)])
+
+
+def test_a_wrong_guess_loses_no_record_and_changes_no_ascii_cell():
+    def cells(content, charset):
+        piece = {"file_path": "a", "start": 0, "content": content, "encoding": charset}
+        parsed = pa.Table.from_batches(parse_pieces([pa.RecordBatch.from_pylist([piece])]))
+        records = parsed["cells"].drop_null().to_pylist()
+        return [[cell if cell.isascii() else None for cell in record] for record in records]
+
+    content = b"".join(b'x%c,"%c""\n",12\r\n' % (byte, byte) for byte in range(0x80, 0x100))
+    for charset in LEGACY_CHARSETS:
+        assert cells(content, charset) == [[None, None, "12"]] * 128, charset
+
+
 def test_guesses_agree_with_the_known_encodings_of_the_generated_files(spark):
     data_dir = sample_dir("sf0.1")
     guesses = dict(row[:2] for row in files.guess_any_charset(spark, data_dir).collect())
