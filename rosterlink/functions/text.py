@@ -19,6 +19,16 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Spark's collations for comparing by code point, and as many databases do: without regard to case
+# and to trailing spaces. Wherever a `collation` is taken, any other of Spark's will do as well.
+EXACT = "UTF8_BINARY"
+LIKE_DATABASE = "UTF8_LCASE_RTRIM"
+
+
+def compared_as(text: Column, collation: str) -> Column:
+    """The text, to be compared, ordered and joined under a collation."""
+    return text if collation == EXACT else F.collate(text, collation)
+
 
 def trim_space(text: Column) -> Column:
     """Remove white space from both ends. Unlike `trim`, this covers tabs and no-break spaces."""

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.functions.text import EXACT, compared_as
+from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.roster import chosen_rows, school_names
 
 # Students have a counselor from this grade on.
@@ -18,6 +20,8 @@ PROFILE_COLUMNS = (
     "sp", "cid", "resolved_race", "home_lang", "con_lang",
 )
 
+_CODE_KEY = ("tc", "fc", "cd")
+
 
 @dataclass(frozen=True)
 class Decoding:
@@ -47,35 +51,46 @@ class LookupTables:
     sup: DataFrame
     cod: DataFrame
 
-    def describe(self, students: DataFrame) -> DataFrame:
-        """Join every lookup to the student rows; `<lookup>_found` is true where it has a row."""
-        lookups = [
-            ("school", school_names(self.loc), ["sc"]),
-            ("counselor", self.tch.selectExpr("sc", "tn AS cu", "te"), ["sc", "cu"]),
-            ("supplement", self.sup.select("sc", "sn", "ard"), ["sc", "sn"]),
-            *((each.name, self._descriptions(each), [each.code]) for each in DECODINGS),
-        ]
-        for name, table, keys in lookups:
-            students = students.join(table.withColumn(f"{name}_found", F.lit(True)), keys, "left")
-        return students
+    def describe(self, students: DataFrame, collation: str = EXACT) -> DataFrame:
+        """Join every lookup to the student rows; `<lookup>_found` is true where it has a row.
+
+        Codes are looked up under the `collation`. If that makes several rows fit, the one counts
+        whose table, field and code come first as they are written.
+        """
+
+        def look_up(rows: DataFrame, name: str, table: DataFrame, *keys: str) -> DataFrame:
+            return rows.join(table.withColumn(f"{name}_found", F.lit(True)), list(keys), "left")
+
+        staff = self.tch.selectExpr("sc", "tn AS cu", "te")
+        students = look_up(students, "school", school_names(self.loc), "sc")
+        students = look_up(students, "counselor", staff, "sc", "cu")
+        students = look_up(students, "supplement", self.sup.select("sc", "sn", "ard"), "sc", "sn")
+        for each in DECODINGS:
+            coded = students.withColumn("_code", compared_as(F.col(each.code), collation))
+            students = look_up(coded, each.name, self._descriptions(each, collation), "_code")
+        return students.drop("_code")
 
-    def _descriptions(self, decoding: Decoding) -> DataFrame:
-        listed = self.cod.where((F.col("tc") == "STU") & (F.col("fc") == decoding.field))
-        return listed.select(F.col("cd").alias(decoding.code), F.col("de").alias(decoding.output))
+    def _descriptions(self, decoding: Decoding, collation: str) -> DataFrame:
+        table, field, code = (compared_as(F.col(column), collation) for column in _CODE_KEY)
+        listed = self.cod.where((table == "STU") & (field == decoding.field))
+        listed = listed.withColumn("_code", code)
+        if collation != EXACT:
+            listed = first_per_key(listed, ["_code"], _CODE_KEY)
+        return listed.select("_code", F.col("de").alias(decoding.output))
 
 
-def student_profiles(stu: DataFrame, lookups: LookupTables) -> DataFrame:
+def student_profiles(stu: DataFrame, lookups: LookupTables, collation: str = EXACT) -> DataFrame:
     """One wide row per roster student. A code that is not listed gives null, never a lost row."""
-    students = chosen_rows(stu, *(column for column in stu.columns if column != "id"))
+    students = chosen_rows(stu, *stu.drop("id").columns, collation=collation)
     counselor = F.when(F.col("gr") >= FIRST_COUNSELED_GRADE, F.col("te")).otherwise("")
     return (
-        lookups.describe(students)
+        lookups.describe(students, collation)
         .withColumns({"bd": F.to_date("bd"), "counselor": counselor})
         .select(*PROFILE_COLUMNS)
     )
 
 
-def lookup_outcomes(stu: DataFrame, lookups: LookupTables) -> DataFrame:
+def lookup_outcomes(stu: DataFrame, lookups: LookupTables, collation: str = EXACT) -> DataFrame:
     """Per school and lookup, the roster students with no key, an unknown key and a known key."""
     keys = {"school": "sc", "counselor": "cu", "supplement": "sn"}
     keys |= {each.name: each.code for each in DECODINGS}
@@ -87,8 +102,9 @@ def lookup_outcomes(stu: DataFrame, lookups: LookupTables) -> DataFrame:
         )
         for name, key in keys.items()
     ]
+    students = chosen_rows(stu, "sc", "sn", "cu", "lf", "hl", "cl", collation=collation)
     return (
-        lookups.describe(chosen_rows(stu, "sc", "sn", "cu", "lf", "hl", "cl"))
+        lookups.describe(students, collation)
         .select("sc", F.inline(F.array(*outcomes)))
         .groupBy("sc", "lookup")
         .agg(

@@ -1,4 +1,8 @@
-"""The roster: one clean row per student, chosen from the rows of their stays at schools."""
+"""The roster: one clean row per student, chosen from the rows of their stays at schools.
+
+A `collation` governs which special programs are excluded and how tags are ordered. It never changes
+a returned text.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.parsing import lenient_date, whole_number
-from rosterlink.functions.text import full_name, trim_space
+from rosterlink.functions.text import EXACT, compared_as, full_name, trim_space
 from rosterlink.operators.joins import lookup
 from rosterlink.operators.ranking import first_per_key
 
@@ -20,31 +24,38 @@ ROSTER_COLUMNS = (
     "id", "sc", "nm", "ln", "fn", "gr", "bd", "pem", "sem", "ad", "cy", "st", "zc", "fullname",
 )
 
+# The columns of the student table on which the roster depends.
+ROSTER_SOURCES = (
+    "id", "sc", "sn", "ln", "fn", "gr", "bd", "pem", "sem", "ad", "cy", "st", "zc", "del", "sp",
+    "ld", "ed", "tg",
+)
+
 
-def is_eligible() -> Column:
+def is_eligible(collation: str = EXACT) -> Column:
     """Whether a student row may be on the roster; null, and so not, if a deciding value is null."""
     return (
         (F.col("del") == 0)
         & ~F.col("gr").isin(*EXCLUDED_GRADES)
-        & ~F.col("sp").isin(*EXCLUDED_SPECIAL_PROGRAMS)
+        & ~compared_as(F.col("sp"), collation).isin(*EXCLUDED_SPECIAL_PROGRAMS)
     )
 
 
-def precedence() -> Column:
+def precedence(collation: str = EXACT) -> Column:
     """Orders a student's rows, best first: still attending, earliest entry, tag, school, number."""
     return F.struct(
         F.col("ld").isNotNull().alias("has_left"),
         F.col("ed").isNull().alias("entry_unknown"),
         "ed",
-        "tg",
+        compared_as(F.col("tg"), collation).alias("tg"),
         "sc",
         "sn",
     )
 
 
-def chosen_rows(stu: DataFrame, *columns: str) -> DataFrame:
+def chosen_rows(stu: DataFrame, *columns: str, collation: str = EXACT) -> DataFrame:
     """The best eligible row of each student, as `id`, `columns` and its `precedence`."""
-    eligible = stu.where(is_eligible()).select("id", *columns, precedence().alias("precedence"))
+    rank = precedence(collation).alias("precedence")
+    eligible = stu.where(is_eligible(collation)).select("id", *columns, rank)
     return first_per_key(eligible, ["id"], ["precedence"])
 
 
@@ -53,20 +64,20 @@ def school_names(loc: DataFrame) -> DataFrame:
     return loc.select(F.col("cd").alias("sc"), trim_space(F.col("nm")).alias("nm"))
 
 
-def ranked_roster(stu: DataFrame, loc: DataFrame) -> DataFrame:
+def ranked_roster(stu: DataFrame, loc: DataFrame, collation: str = EXACT) -> DataFrame:
     """The roster with each row's `precedence`, against which later rows can be weighed."""
     copied = [column for column in ROSTER_COLUMNS if column not in ("id", "nm", "fullname")]
     return (
-        chosen_rows(stu, *copied)
+        chosen_rows(stu, *copied, collation=collation)
         .join(school_names(loc), "sc", "left")
         .withColumns({"bd": F.to_date("bd"), "fullname": full_name(F.col("fn"), F.col("ln"))})
         .select(*ROSTER_COLUMNS, "precedence")
     )
 
 
-def clean_roster(stu: DataFrame, loc: DataFrame) -> DataFrame:
+def clean_roster(stu: DataFrame, loc: DataFrame, collation: str = EXACT) -> DataFrame:
     """One row per student who has an eligible row. Students who have left stay on it."""
-    return ranked_roster(stu, loc).drop("precedence")
+    return ranked_roster(stu, loc, collation).drop("precedence")
 
 
 def entered_before(stu: DataFrame, day: date) -> DataFrame:
@@ -93,15 +104,17 @@ def adopt_roster(students: DataFrame) -> DataFrame:
     return first_per_key(identified, ["id"], ROSTER_COLUMNS)
 
 
-def excluded_rows(stu: DataFrame) -> DataFrame:
+def excluded_rows(stu: DataFrame, collation: str = EXACT) -> DataFrame:
     """Every student row that is not on the roster, with the reason and the row kept instead."""
+    special_program = compared_as(F.col("sp"), collation)
     reason = (
         F.when(F.col("del") != 0, "deleted")
         .when(F.col("gr").isin(*EXCLUDED_GRADES), "grade")
-        .when(F.col("sp").isin(*EXCLUDED_SPECIAL_PROGRAMS), "special_program")
-        .when(is_eligible().isNull(), "null_value")
+        .when(special_program.isin(*EXCLUDED_SPECIAL_PROGRAMS), "special_program")
+        .when(is_eligible(collation).isNull(), "null_value")
         .otherwise("superseded")
     )
-    kept = chosen_rows(stu).selectExpr("id", "precedence.sc AS kept_sc", "precedence.sn AS kept_sn")
+    chosen = chosen_rows(stu, collation=collation)
+    kept = chosen.selectExpr("id", "precedence.sc AS kept_sc", "precedence.sn AS kept_sn")
     rows = lookup(stu.select("sc", "sn", "id", reason.alias("reason")), kept, "id")
     return rows.where("NOT (sc <=> kept_sc AND sn <=> kept_sn)")

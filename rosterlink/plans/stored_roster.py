@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.functions.text import EXACT
 from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.roster import ranked_roster
 from rosterlink.sinks.keyed_table import KeyedTable
@@ -12,18 +13,19 @@ from rosterlink.sinks.keyed_table import KeyedTable
 class StoredRoster:
     """Each change lands whole as a numbered version, so a running job never sees half a roster."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, collation: str = EXACT):
+        self.collation = collation
         self.table = KeyedTable(
             spark, path, ["id"], lambda rows: first_per_key(rows, ["id"], ["precedence"])
         )
 
     def rebuild(self, stu: DataFrame, loc: DataFrame) -> None:
         """Replace the roster by that of these student rows."""
-        self.table.replace(ranked_roster(stu, loc))
+        self.table.replace(ranked_roster(stu, loc, self.collation))
 
     def add(self, stu: DataFrame, loc: DataFrame) -> None:
         """Take in further student rows; each replaces the stored one only if it ranks earlier."""
-        self.table.upsert(ranked_roster(stu, loc))
+        self.table.upsert(ranked_roster(stu, loc, self.collation))
 
     def read(self) -> DataFrame:
         """The latest roster."""

@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.functions.text import EXACT, LIKE_DATABASE
 from rosterlink.plans import clusters, profiles, roster
 from rosterlink.plans.stored_roster import StoredRoster
 from rosterlink.queries.district import District
 from rosterlink.session import new_work_folder
 
 
-def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_roster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, collation: str = EXACT
+) -> DataFrame:
     """Build and store the roster: the one clean row per student that all linking runs against."""
     district = District(spark, data_dir)
-    stored = StoredRoster(spark, output_dir or new_work_folder(spark, "roster"))
+    stored = StoredRoster(spark, output_dir or new_work_folder(spark, "roster"), collation)
     stored.rebuild(district.table("stu"), district.table("loc"))
     return stored.read()
 
 
-def build_student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_student_profiles(spark: SparkSession, data_dir: str, collation: str = EXACT) -> DataFrame:
     """Describe each roster student in full, with school, counselor, fluency, race and languages."""
     district = District(spark, data_dir)
-    return profiles.student_profiles(district.table("stu"), district.lookups)
+    return profiles.student_profiles(district.table("stu"), district.lookups, collation)
+
+
+def build_profiles_database_collation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and describe the students as a database does that ignores case and trailing spaces."""
+    return build_student_profiles(spark, data_dir, LIKE_DATABASE)
 
 
 def roster_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.support import assert_equals_sql, sql_rows
 QUERIES = [
     students.build_roster,
     students.build_student_profiles,
+    students.build_profiles_database_collation,
     students.roster_exclusions,
     students.lookup_misses,
     students.duplicate_students,
