@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
+from rosterlink.functions.text import EXACT
 from rosterlink.operators.joins import join_optional_id, lookup
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
-from rosterlink.plans.roster import clean_roster
-from rosterlink.session import carry_over, materialize
+from rosterlink.plans.synced_roster import SyncedRoster
+from rosterlink.session import carry_over, materialize, new_work_folder
 from rosterlink.sinks.append_table import AppendTable
 
 # The values of `match_type`, in the order in which the tiers are tried.
@@ -99,21 +98,35 @@ class Matcher:
         return scored.drop("_number_key")
 
 
-@dataclass(frozen=True)
 class LiveMatcher:
-    """For long-running jobs: links against the students and schools as they are stored now."""
+    """For long-running jobs: links against the students and schools as they are stored now.
+
+    Its `roster` is kept in step with them, and only the students who have changed are ranked again.
+    With a `roster_dir`, that roster and its log of changes outlast the job.
+    """
 
-    spark: SparkSession
-    stu: AppendTable
-    loc: AppendTable
-    threshold: int = NAME_THRESHOLD
+    def __init__(
+        self,
+        spark: SparkSession,
+        stu: AppendTable,
+        loc: AppendTable,
+        threshold: int = NAME_THRESHOLD,
+        collation: str = EXACT,
+        roster_dir: str | None = None,
+    ):
+        self.spark, self.stu, self.loc, self.threshold = spark, stu, loc, threshold
+        self.roster = SyncedRoster(spark, roster_dir or new_work_folder(spark, "roster"), collation)
+        self._version, self._matcher = None, None
 
     def current(self) -> Matcher:
-        """A matcher that keeps the roster of this moment."""
-        return Matcher(clean_roster(self.stu.read(), self.loc.read()), self.threshold)
+        """A matcher that keeps the roster of this moment; the same one until the roster changes."""
+        version = self.roster.refresh(self.stu.read(), self.loc.read())
+        if version != self._version:
+            self._version, self._matcher = version, Matcher(self.roster.read(), self.threshold)
+        return self._matcher
 
     def match(self, rows: DataFrame) -> DataFrame:
-        """`Matcher.match`, with the roster built anew."""
+        """`Matcher.match`, against the current roster."""
         return self.current().match(rows)
 
 
