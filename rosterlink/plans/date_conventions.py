@@ -52,33 +52,45 @@ def dates_by_convention(rows: DataFrame) -> DataFrame:
     `unreadable`. A date that is impossible in the file's order is read in the other, and its
     format then differs from `date_order`. A file is month first unless most of its clear dates
     are day first, and there are too many of them to be slips. Its start dates follow only if the
-    rows that have a numeric one agree, since a stray swapped birthdate says nothing of them.
+    rows that have a numeric one agree, since a stray swapped birthdate says nothing of them. A file
+    with more `year_first` dates than numeric ones is reported as that, whichever way those go.
     """
-    cells = rows.select(*ROW_KEY, "received_at", *_YEARS_AHEAD)
+    dated = with_file_dates(rows.select(*ROW_KEY, "received_at", *_YEARS_AHEAD), "dates")
+    return dated.select(*ROW_KEY, "dates.*")
+
+
+def with_file_dates(rows: DataFrame, output: str) -> DataFrame:
+    """Add the result of `dates_by_convention` as one struct. `rows` must hold whole files."""
+    cells = rows.select(F.struct("*").alias("row"), "source_file", "received_at", *_YEARS_AHEAD)
     for field in _YEARS_AHEAD:
         cells = _with_readings(cells, field)
     cells = materialize(cells)
 
-    numeric = sum(F.count_if(F.col(field)["shape"] == "numeric") for field in _YEARS_AHEAD)
+    numeric, year_first = (
+        sum(F.count_if(F.col(field)["shape"] == shape) for field in _YEARS_AHEAD)
+        for shape in ("numeric", "year_first")
+    )
     to_beat = F.greatest(_possible_only("straight", "swapped"), numeric * _SHARE_OF_SLIPS)
-    order = F.when(_possible_only("swapped", "straight") > to_beat, "day_first")
     beside_start = "start_date.shape = 'numeric'"
     start_lead = _possible_only("swapped", "straight", beside_start)
     start_lead -= _possible_only("straight", "swapped", beside_start)
     orders = cells.groupBy("source_file").agg(
-        order.otherwise("month_first").alias("date_order"), start_lead.alias("start_lead")
+        (_possible_only("swapped", "straight") > to_beat).alias("is_day_first"),
+        (year_first > numeric).alias("is_year_first"),
+        start_lead.alias("start_lead"),
     )
-    is_day_first = F.col("date_order") == "day_first"
+    is_day_first = F.col("is_day_first")
+    order = F.when(F.col("is_year_first"), "year_first").when(is_day_first, "day_first")
     birthdate, birthdate_format = _chosen_reading("birthdate", is_day_first)
     start_ts, start_format = _chosen_reading("start_date", is_day_first & (F.col("start_lead") > 0))
-    return lookup(cells, orders, "source_file").select(
-        *ROW_KEY,
-        "date_order",
+    dates = F.struct(
+        order.otherwise("month_first").alias("date_order"),
         birthdate.cast("date").alias("birthdate"),
         birthdate_format.alias("birthdate_format"),
         start_ts.alias("start_ts"),
         start_format.alias("start_format"),
     )
+    return lookup(cells, orders, "source_file").select("row.*", dates.alias(output))
 
 
 def _with_readings(cells: DataFrame, field: str) -> DataFrame:

@@ -17,6 +17,7 @@ from rosterlink.functions.parsing import (
     whole_number,
 )
 from rosterlink.functions.text import full_name, null_if_missing, title_case, trim_space
+from rosterlink.plans.date_conventions import with_file_dates
 from rosterlink.sources.schemas import LINKING_FIELDS
 
 PREPARED_COLUMNS = (
@@ -27,19 +28,27 @@ PREPARED_COLUMNS = (
 RAW_NAMES = {field: f"raw_{field}" for field in LINKING_FIELDS if field in PREPARED_COLUMNS}
 
 
-def prepare(rows: DataFrame, grades: Mapping[str, int] = EXTENDED_GRADES) -> DataFrame:
+def prepare(
+    rows: DataFrame, grades: Mapping[str, int] = EXTENDED_GRADES, dates_by_file: bool = False
+) -> DataFrame:
     """Add the typed columns that linking and write-back use, keeping all columns of `rows`.
 
     A field that `rows` lacks counts as missing everywhere. `bad_start` tells a start date that
-    cannot be read from one that was left out.
+    cannot be read from one that was left out. With `dates_by_file`, dates are read by the
+    conventions of each `source_file`, which takes all of its rows and their `received_at`.
     """
     absent = {field: F.lit(None).cast("string") for field in LINKING_FIELDS}
     rows = rows.withColumns({f: null for f, null in absent.items() if f not in rows.columns})
-    start_ts = lenient_timestamp(_cell("start_date"))
-    return rows.withColumnsRenamed(RAW_NAMES).withColumns(
+    if dates_by_file:
+        rows = with_file_dates(rows, "_dates")
+        birthdate, start_ts = F.col("_dates.birthdate"), F.col("_dates.start_ts")
+    else:
+        birthdate = lenient_date(_raw("birthdate"))
+        start_ts = lenient_timestamp(_cell("start_date"))
+    typed = rows.withColumnsRenamed(RAW_NAMES).withColumns(
         {
             "csv_fullname": title_case(full_name(_cell("first_name"), _cell("last_name"))),
-            "birthdate": lenient_date(_raw("birthdate")),
+            "birthdate": birthdate,
             "school_id": whole_number(_raw("school_id")),
             "csv_gr": grade_level(_cell("grade"), grades),
             "course_location": F.nullif(trim_space(_cell("course_location")), F.lit("nan")),
@@ -47,6 +56,7 @@ def prepare(rows: DataFrame, grades: Mapping[str, int] = EXTENDED_GRADES) -> Dat
             "bad_start": _cell("start_date").isNotNull() & start_ts.isNull(),
         }
     )
+    return typed.drop("_dates") if dates_by_file else typed
 
 
 def raw_cell(field: str) -> Column:

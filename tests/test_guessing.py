@@ -135,10 +135,11 @@ def test_legacy_files_decode_to_the_words_that_the_unicode_ones_use(spark):
     assert len(right) > 200 and sum(right) >= 0.9 * len(right)
 
 
-def test_rows_without_numeric_dates_do_not_change_a_files_order(spark):
+def test_rows_without_numeric_dates_do_not_change_how_the_numeric_ones_are_read(spark):
     telling = [("25/12/2014",)] * 10 + [("3/7/2015",)] * 5
     rows = enrollment_rows(spark, "birthdate", telling + [("2015-03-07",), (None,)] * 500)
-    assert dates_by_convention(rows).select("date_order").distinct().collect() == [("day_first",)]
+    doubtful = dates_by_convention(rows).where("row_no = 11").select("date_order", "birthdate")
+    assert doubtful.collect() == [("year_first", date(2015, 7, 3))]
 
 
 def test_start_dates_follow_only_the_birthdates_that_stand_beside_numeric_ones(spark):
