@@ -6,26 +6,46 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.operators.joins import join_optional_id
 from rosterlink.plans import programs, writeback
+from rosterlink.plans.prepare import prepare
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.queries.district import District
 from rosterlink.session import materialize, new_work_folder
 from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sources.schemas import ROW_KEY, SCHEMAS
-from rosterlink.sources.tables import read_table
+from rosterlink.sources.tables import read_table, spread
 
 
 def enroll_program(spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE) -> DataFrame:
     """Enroll the linked students in a working copy of `pgm`, and return the records it gained."""
     district = District(spark, data_dir)
     folder = new_work_folder(spark, "enrollment")
-    stored = ParquetTable(spark, f"{folder}/pgm", SCHEMAS["pgm"])
-    stored.append(district.table("pgm"))
+    stored = _working_copy(district, folder)
     before = stored.read()
     writeback.enroll_rows(district.rows, district.matcher, stored, folder, code)
     return stored.added_since(before)
 
 
+def enroll_regional_rows(spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE) -> DataFrame:
+    """Link and enroll the rows of sites with their own date habits, in a working copy of `pgm`.
+
+    Each row comes with the dates used and its outcome, and if it enrolled its student, with the
+    sequence number and the start of the new record.
+    """
+    district = District(spark, data_dir)
+    folder = new_work_folder(spark, "regional-enrollment")
+    stored = _working_copy(district, folder)
+    before = stored.read()
+    rows = prepare(spread(district.table("regional_rows")), dates_by_file=True)
+    matched = writeback.match_and_enroll(rows, district.matcher, stored, folder, code).select(
+        *ROW_KEY, "csv_fullname", "birthdate", "start_ts", "match_type", "score", "id", "outcome"
+    )
+    enrolling = matched.selectExpr("*", "if(outcome = 'insert', id, NULL) AS pid")
+    gained = stored.added_since(before).select("pid", "sq", "esd")
+    return join_optional_id(enrolling, gained, "pid").drop("pid")
+
+
 def writeback_dry_run(spark: SparkSession, data_dir: str, code: int = PROGRAM_CODE) -> DataFrame:
     """Say what the write-back would do with each enrollment row, without writing anything."""
     district = District(spark, data_dir)
@@ -90,3 +110,9 @@ def program_monthly_census(
 ) -> DataFrame:
     """Count each program's students, entries and exits for every month of a period."""
     return programs.monthly_census(program_spells(spark, data_dir), first_month, last_month)
+
+
+def _working_copy(district: District, folder: str) -> ParquetTable:
+    stored = ParquetTable(district.spark, f"{folder}/pgm", SCHEMAS["pgm"])
+    stored.append(district.table("pgm"))
+    return stored

@@ -67,3 +67,27 @@ class CatalogTable:
         """Add rows. Columns of the table beyond the schema get their default values."""
         insert = "INSERT INTO IDENTIFIER(:name) BY NAME SELECT * FROM {rows}"
         rows.sparkSession.sql(insert, {"name": self.name}, rows=rows)
+
+
+@dataclass(frozen=True)
+class BucketedTable(CatalogTable):
+    """A catalog table whose files are bucketed by `key`, so that grouping by it moves no row.
+
+    With at least as many `buckets` as the session has shuffle partitions, neither does joining.
+    """
+
+    key: str
+    buckets: int
+
+    def create(self, rows: DataFrame, path: str | None = None) -> None:
+        """Store `rows` as this table, which must not exist yet, at `path` or in the warehouse."""
+        writer = self._by_bucket(rows.to(StructType.fromDDL(self.schema))).write
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer.options(**({"path": path} if path else {})).saveAsTable(self.name, "parquet")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in at most one file for each bucket."""
+        super().append(self._by_bucket(rows))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.key)

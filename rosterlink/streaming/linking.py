@@ -17,6 +17,7 @@ from rosterlink.plans.matching import Matcher, is_name_mismatch
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.stored_roster import StoredRoster
 from rosterlink.plans.writeback import WriteBack, rejected_rows
+from rosterlink.session import carry_over
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.streaming.runner import StreamRun
 
@@ -64,8 +65,8 @@ def start_enrolling(
     """
 
     def enroll(batch: DataFrame) -> DataFrame:
-        prepared = prepare(batch)
-        return rejected_rows(write_back.enroll(matcher.match(prepared)), prepared)
+        linked = carry_over(matcher.with_student_id(prepare(batch)))
+        return rejected_rows(write_back.enroll(linked), linked)
 
     return _start_appending(rows, enroll, rejects_dir, run)
 

@@ -2,8 +2,11 @@
 
 import pytest
 
+from rosterlink.plans.ingest import FolderLoader
 from rosterlink.queries.district import District
 from rosterlink.session import build_session
+from rosterlink.sinks.append_table import ParquetTable
+from rosterlink.sources.schemas import SCHEMAS
 from tests.odd_tables import write_odd_tables
 
 
@@ -38,6 +41,19 @@ def district(spark, data_dir):
     return District(spark, data_dir)
 
 
+@pytest.fixture
+def pgm(spark, district, tmp_path):
+    """A copy of the program table that can grow."""
+    stored = ParquetTable(spark, f"{tmp_path}/pgm", SCHEMAS["pgm"])
+    stored.append(district.table("pgm"))
+    return stored
+
+
+@pytest.fixture
+def loader(district, pgm, tmp_path):
+    return FolderLoader(district.matcher, pgm, f"{tmp_path}/out")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

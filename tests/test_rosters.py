@@ -114,10 +114,10 @@ def test_a_database_collation_finds_padded_codes_once(spark):
     cod = table(spark, "cod", [dict(zip(("tc", "fc", "cd", "de"), code)) for code in codes])
     lookups = LookupTables(*(table(spark, name, []) for name in ("loc", "tch", "sup")), cod)
     expected = {"en": "first", "eN  ": "first", "   ": "blank", " en": None, "1": None, None: None}
-    stu = table(spark, "stu", [stay(n, n, hl=code) for n, code in enumerate(expected)])
+    stu = table(spark, "stu", [stay(n, n, cl=code) for n, code in enumerate(expected)])
 
     profiles = student_profiles(stu, lookups, LIKE_DATABASE)
     assert profiles.dtypes == student_profiles(stu, lookups).dtypes
-    assert bag(profiles.select("hl", "home_lang")) == bag(expected.items())
-    exact = student_profiles(stu, lookups).select("hl", "home_lang").dropna()
+    assert bag(profiles.select("cl", "con_lang")) == bag(expected.items())
+    exact = student_profiles(stu, lookups).select("cl", "con_lang").dropna()
     assert exact.collect() == [("en", "second")]
