@@ -19,21 +19,26 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlink import queries
 from rosterlink.functions.names import NAME_THRESHOLD
 from rosterlink.functions.parsing import BASIC_GRADES, EXTENDED_GRADES
+from rosterlink.functions.text import EXACT, LIKE_DATABASE
 from rosterlink.plans.attendance import AttendanceLoader
-from rosterlink.plans.ingest import FolderExporter, FolderLoader
-from rosterlink.plans.matching import LiveMatcher
+from rosterlink.plans.ingest import FolderExporter, FolderLoader, outcome_table, status_table
+from rosterlink.plans.matching import LiveMatcher, Matcher
 from rosterlink.plans.programs import PROGRAM_CODE
+from rosterlink.plans.roster import clean_roster
+from rosterlink.plans.synced_roster import SyncedRoster
 from rosterlink.queries.linking import contact_crosswalk
 from rosterlink.session import build_session
-from rosterlink.sinks.append_table import AppendTable, CatalogTable, ParquetTable
+from rosterlink.sinks.append_table import AppendTable, BucketedTable, CatalogTable, ParquetTable
 from rosterlink.sources.csv_files import ReadOptions
 from rosterlink.sources.jdbc import Database
 from rosterlink.sources.schemas import SCHEMAS
+from rosterlink.sources.tables import read_table
 from rosterlink.storage import exists
-from rosterlink.streaming.folders import start_loading, start_watching
+from rosterlink.streaming.folders import SETTLE_SECONDS, start_loading, start_watching
 from rosterlink.streaming.runner import StreamRun
 
 _GRADE_MAPS = {"basic": BASIC_GRADES, "extended": EXTENDED_GRADES}
+_COLLATIONS = {"exact": EXACT, "database": LIKE_DATABASE}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -75,9 +80,28 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument(
         "--encoding", default=ReadOptions.fallback_encoding, help="for files that are not Unicode"
     )
+    folder.add_argument(
+        "--guess-charsets", action="store_true", help="find each file's encoding from its bytes"
+    )
+    folder.add_argument(
+        "--dates-by-file", action="store_true", help="read dates by each file's own conventions"
+    )
+    folder.add_argument(
+        "--collation",
+        choices=_COLLATIONS,
+        default="exact",
+        help="'database' ignores case and trailing spaces in choosing the students",
+    )
     folder.add_argument(
         "--watch", metavar="SECONDS", type=int, help="keep running, looking this often for files"
     )
+    folder.add_argument(
+        "--settle",
+        metavar="SECONDS",
+        type=float,
+        default=SETTLE_SECONDS,
+        help="with --watch, how long a file must stay unchanged to count as finished",
+    )
     folder.add_argument(
         "--deliver", action="store_true", help="also hand each file back as one plain CSV file"
     )
@@ -93,6 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("input_dir", "output_dir", "data_dir"):
         attendance.add_argument(name)
     attendance.set_defaults(command=_attendance)
+    compact = commands.add_parser("compact", help="compact the tables that a folder job keeps")
+    compact.add_argument("output_dir")
+    compact.set_defaults(command=_compact)
+    bucket = commands.add_parser("bucket", help="copy pgm into the catalog, bucketed by student")
+    bucket.add_argument("data_dir")
+    bucket.add_argument("schema", help="the schema of the catalog that is to hold it")
+    bucket.add_argument("--buckets", type=int, default=256, help="no fewer than shuffle partitions")
+    bucket.set_defaults(command=_bucket)
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=None)
     run = commands.add_parser("run", help="run a ready-made job on a folder of Parquet tables")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
@@ -104,21 +136,34 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     loader = FolderLoader(
-        _matcher(spark, options),
+        _matcher(spark, options) if options.watch is None else _live_matcher(spark, options),
         _table(spark, options, "pgm"),
         program_code=options.program_code,
         **_folder_job(options),
     )
     if options.watch is None:
         return _summarize(loader.run(options.input_dir))
-    return _run_until_stopped(start_loading(loader, options.input_dir, _stream_run(options)))
+    return _run_until_stopped(start_loading(loader, **_watch(options)))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
-    exporter = FolderExporter(_matcher(spark, options).current(), **_folder_job(options))
+    exporter = FolderExporter(_matcher(spark, options), **_folder_job(options))
     if options.watch is None:
         return _summarize(exporter.run(options.input_dir))
-    return _run_until_stopped(start_watching(exporter, options.input_dir, _stream_run(options)))
+    return _run_until_stopped(start_watching(exporter, **_watch(options)))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    status_table(spark, options.output_dir).compact()
+    outcome_table(spark, options.output_dir).compact()
+    SyncedRoster(spark, _roster_dir(options)).students.compact()
+    return 0
+
+
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> int:
+    table = BucketedTable(spark, f"{options.schema}.pgm", SCHEMAS["pgm"], "pid", options.buckets)
+    table.create(read_table(spark, options.data_dir, "pgm"))
+    return 0
 
 
 def _attendance(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -147,9 +192,19 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Appen
     return ParquetTable(spark, path, SCHEMAS[name])
 
 
-def _matcher(spark: SparkSession, options: argparse.Namespace) -> LiveMatcher:
+def _matcher(spark: SparkSession, options: argparse.Namespace) -> Matcher:
+    stu, loc = (_table(spark, options, name).read() for name in ("stu", "loc"))
+    return Matcher(clean_roster(stu, loc, _COLLATIONS[options.collation]), options.threshold)
+
+
+def _live_matcher(spark: SparkSession, options: argparse.Namespace) -> LiveMatcher:
     stu, loc = (_table(spark, options, name) for name in ("stu", "loc"))
-    return LiveMatcher(spark, stu, loc, options.threshold)
+    collation = _COLLATIONS[options.collation]
+    return LiveMatcher(spark, stu, loc, options.threshold, collation, _roster_dir(options))
+
+
+def _roster_dir(options: argparse.Namespace) -> str:
+    return f"{options.output_dir}/roster"
 
 
 def _folder_job(options: argparse.Namespace) -> dict:
@@ -157,13 +212,22 @@ def _folder_job(options: argparse.Namespace) -> dict:
     return {
         "deliver": options.deliver,
         "output_dir": options.output_dir,
-        "options": ReadOptions(fallback_encoding=options.encoding),
+        "options": ReadOptions(
+            fallback_encoding=options.encoding,
+            guess_charsets=options.guess_charsets,
+            dates_by_file=options.dates_by_file,
+        ),
         "grades": _GRADE_MAPS[options.grades],
     }
 
 
-def _stream_run(options: argparse.Namespace) -> StreamRun:
-    return StreamRun(f"{options.output_dir}/progress", f"{options.watch} seconds")
+def _watch(options: argparse.Namespace) -> dict:
+    """The arguments that their streams have in common."""
+    return {
+        "input_dir": options.input_dir,
+        "run": StreamRun(f"{options.output_dir}/progress", f"{options.watch} seconds"),
+        "settle_seconds": options.settle,
+    }
 
 
 def _run_until_stopped(query: StreamingQuery) -> int:

@@ -1,8 +1,9 @@
 """The folder jobs: match the provider's files, export the results and enroll the students.
 
 Under its output folder, a job keeps `matched` and `rejects` (CSV exports, one for each file),
-`status` (a table with a row for each file it has tried), `ledger` and `claims`. If asked to
-`deliver`, it also hands each file back in `delivered`, as one plain CSV file.
+`status` (a table with a row for each file it has tried), `outcomes` (one with a row for each
+record), `ledger`, `dead_letters` and `claims`. If asked to `deliver`, it also hands each file back
+in `delivered`, as one plain CSV file.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from rosterlink.functions.constants import constant
 from rosterlink.functions.file_names import NameRule, matches_name, rejects_name
 from rosterlink.functions.parsing import EXTENDED_GRADES
 from rosterlink.functions.text import null_if_missing
-from rosterlink.operators.joins import union_all
+from rosterlink.operators.joins import lookup, union_all
 from rosterlink.plans.matching import LiveMatcher, Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.programs import PROGRAM_CODE
@@ -26,10 +27,11 @@ from rosterlink.plans.writeback import WriteBack, is_rejected
 from rosterlink.session import carry_over, materialize, no_rows
 from rosterlink.sinks import csv_exports
 from rosterlink.sinks.append_table import AppendTable
+from rosterlink.sinks.dead_letters import DeadLetters
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sinks.ledger import Ledger
 from rosterlink.sources.csv_files import CsvFiles, ReadOptions
-from rosterlink.sources.folder import list_folder
+from rosterlink.sources.folder import FILE_VERSION, list_folder, scan_folder
 from rosterlink.sources.schemas import ROW_KEY
 
 log = logging.getLogger(__name__)
@@ -59,6 +61,8 @@ _LOAD_STATUS_SCHEMA = """
     file_path STRING, status STRING, reason STRING, total_rows BIGINT, matched_rows BIGINT,
     students BIGINT, inserted_rows BIGINT, rejected_rows BIGINT"""
 
+_OUTCOME_SCHEMA = "source_file STRING, row_no BIGINT, id BIGINT, outcome STRING"
+
 
 def read_folder(
     spark: SparkSession, folder: str, options: ReadOptions = ReadOptions()
@@ -69,6 +73,16 @@ def read_folder(
     return CsvFiles(listing, options).records().select("file_path", "row_no", *fields)
 
 
+def status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Where a folder job keeps the latest status of each file."""
+    return KeyedTable(spark, f"{output_dir}/status", ["file_path"])
+
+
+def outcome_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Where the loader keeps what the write-back did with each record."""
+    return KeyedTable(spark, f"{output_dir}/outcomes", ROW_KEY)
+
+
 class _FolderJob:
     _KEEPS_EXTENSION = True
 
@@ -86,13 +100,31 @@ class _FolderJob:
         self.options = options
         self.grades = grades
         self.deliver = deliver
-        self.status = KeyedTable(self.spark, f"{output_dir}/status", ["file_path"])
+        self.status = status_table(self.spark, output_dir)
 
     def read_matches(self) -> DataFrame:
         """All exported match results, with the whole name of their `export`."""
         matches = csv_exports.read_exports(self.spark, f"{self.output_dir}/matched", EXPORT_SCHEMA)
         return matches.withColumn("export", matches_name(self._KEEPS_EXTENSION))
 
+    def read_exported_records(self) -> DataFrame:
+        """`read_matches` with each record's own `cells`, its file's `header` and its `charset`.
+
+        `typed` holds the cells of the fields that linking knows, without missing markers.
+        """
+        files = self._stored_status(
+            "file_path STRING, charset STRING, header ARRAY<STRING>, field_columns ARRAY<INT>"
+        ).withColumnRenamed("file_path", "source_file")
+        widest = files.selectExpr("max(array_size(header))").first()[0] or 0
+        folder = f"{self.output_dir}/matched"
+        records = csv_exports.read_exports_with_cells(self.spark, folder, EXPORT_SCHEMA, widest)
+        fields = (
+            null_if_missing(F.expr(f"get(cells, field_columns[{index}] - 1)")).alias(rule.field)
+            for index, rule in enumerate(self.options.headers)
+        )
+        own = {"cells": F.slice("cells", 1, F.size("header")), "typed": F.struct(*fields)}
+        return records.join(files, "source_file").withColumns(own).drop("export", "field_columns")
+
     def read_delivered(self) -> DataFrame:
         """The delivered records: `export`, `row_no`, `own_cells` and the added columns."""
         sources = self._stored_status("file_path STRING").toDF("source_file")
@@ -100,7 +132,7 @@ class _FolderJob:
         names = names.toDF("file_path", "export")
         listing = list_folder(self.spark, f"{self.output_dir}/delivered")
         listing = listing.join(names, "file_path", "left_semi")
-        records = CsvFiles(listing, self.options).records().join(names, "file_path")
+        records = CsvFiles(listing).records().join(names, "file_path")
         added = StructType.fromDDL(DELIVERED_SCHEMA)
         cells = (
             F.nullif(F.element_at("cells", place), F.lit("")).cast(field.dataType).alias(field.name)
@@ -130,8 +162,11 @@ class _FolderJob:
     def _match(self, files: CsvFiles) -> tuple[DataFrame, DataFrame]:
         """The match results, and the `cells` of the same rows, which only the exports read."""
         records = files.records()
-        rows = prepare(records.withColumnRenamed("file_path", "source_file"), self.grades)
-        rows = carry_over(rows)
+        if self.options.dates_by_file:
+            arrivals = files.listing.selectExpr("file_path", "modified_at AS received_at")
+            records = lookup(records, arrivals, "file_path")
+        records = records.withColumnRenamed("file_path", "source_file")
+        rows = carry_over(prepare(records, self.grades, self.options.dates_by_file))
         columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start"]
         return carry_over(self.matcher.match(rows).select(columns)), rows.select(*ROW_KEY, "cells")
 
@@ -147,7 +182,10 @@ class _FolderJob:
             csv_exports.write_single_files(plain, columns, sources, folder, matches_name())
 
     def _report(self, files: CsvFiles, rows: DataFrame, **more_figures: Column) -> DataFrame:
-        """Store and return each file's status. A failed file has a reason instead of figures."""
+        """Store and return each file's status. A failed file has a reason instead of figures.
+
+        The stored status also says which size and time the file had, and how it was understood.
+        """
         figures = {
             "total_rows": F.count("*"),
             "matched_rows": F.count("id"),
@@ -159,22 +197,35 @@ class _FolderJob:
         )
         usable = F.col("usable")
         absent = F.expr("filter(fields, found -> found.rule = 'absent').field")
+        how_read = {
+            "charset": F.col("charset"),
+            "header": F.when(usable, F.col("header")),
+            "field_columns": F.when(usable, F.col("fields.column_no")),
+            "absent_fields": F.when(usable, absent),
+        }
+        tried = files.verdicts.join(files.listing.select(*FILE_VERSION), "file_path")
         status = materialize(
-            files.verdicts.join(counts, "file_path", "left").select(
-                "file_path",
+            tried.join(counts, "file_path", "left").select(
+                *FILE_VERSION,
                 F.when(usable, "processed").otherwise("failed").alias("status"),
                 "reason",
                 *(F.when(usable, F.coalesce(name, F.lit(0))).alias(name) for name in figures),
-                F.when(usable, absent).alias("absent_fields"),
+                *(value.alias(name) for name, value in how_read.items()),
             )
         )
         self.status.upsert(status)
-        for file in status.where("size(absent_fields) > 0").toLocalIterator():
-            log.warning("%s has no column for %s.", file.file_path, ", ".join(file.absent_fields))
-        if log.isEnabledFor(logging.INFO):
-            tally = status.groupBy(F.coalesce("reason", "status")).count()
-            log.info("Files by outcome: %s", dict(tally.collect()))
-        return status.drop("absent_fields")
+        _log_outcomes(status)
+        return status.select("file_path", "status", "reason", *figures)
+
+
+def _log_outcomes(status: DataFrame) -> None:
+    """One line for each kind of outcome and each set of absent fields, however many files."""
+    kinds = status.groupBy(F.coalesce("reason", "status"), "absent_fields")
+    for outcome, absent, files, first in kinds.agg(F.count("*"), F.min("file_path")).collect():
+        log.info("%d files: %s", files, outcome)
+        if absent:
+            others = f" Nor have {files - 1} more; see the status table." if files > 1 else ""
+            log.warning("%s has no column for %s.%s", first, ", ".join(absent), others)
 
 
 def _sources(files: CsvFiles) -> DataFrame:
@@ -192,7 +243,7 @@ class FolderExporter(_FolderJob):
         return self.export(list_folder(self.spark, input_dir).where(rule.accepts()))
 
     def export(self, listing: DataFrame) -> DataFrame:
-        """Export the listed files. An unusable one is reported and stops no other."""
+        """Export the files of a stored listing. An unusable one is reported and stops no other."""
         files = CsvFiles(listing, self.options)
         matches, cells = self._match(files)
         self._export_matches(files, matches, cells)
@@ -204,6 +255,7 @@ class FolderLoader(_FolderJob):
 
     Every step can be repeated, and a file enters the ledger only after all of them. So a run that
     stopped anywhere is finished by running again, and a file that failed is tried again.
+    Each failed try is kept in `dead_letters`.
     """
 
     def __init__(
@@ -219,30 +271,53 @@ class FolderLoader(_FolderJob):
         super().__init__(matcher, output_dir, options, grades, deliver)
         self.write_back = WriteBack.at(self.spark, programs, output_dir, program_code)
         self.ledger = Ledger(self.spark, f"{output_dir}/ledger")
+        self.dead_letters = DeadLetters(self.spark, f"{output_dir}/dead_letters")
+        self.outcomes = outcome_table(self.spark, output_dir)
 
     def run(self, input_dir: str) -> DataFrame:
-        """Sweep the folder, and return the status of every enrollment file in it."""
-        return self.load(list_folder(self.spark, input_dir))
-
-    def load(self, listing: DataFrame) -> DataFrame:
-        """Load the listed enrollment files; each ends up `processed`, `failed` or `skipped`."""
-        files = materialize(self.ledger.mark(listing.where(NameRule.LOADER.accepts())))
+        """Sweep the folder. Each enrollment file ends up `processed`, `failed` or `skipped`."""
+        listing = scan_folder(self.spark, input_dir).where(NameRule.LOADER.accepts())
+        files = carry_over(self.ledger.mark(listing))
         pending = files.where("NOT ledgered")
-        if pending.isEmpty():
-            status = no_rows(self.spark, _LOAD_STATUS_SCHEMA)
-        else:
-            status = self._process(CsvFiles(pending, self.options))
-            self.ledger.record(status.where("status = 'processed'"))
+        status = no_rows(self.spark, _LOAD_STATUS_SCHEMA) if pending.isEmpty() else self.load(pending)
         skipped = files.where("ledgered").selectExpr("file_path", "'skipped' AS status")
         return union_all([status, skipped])
 
+    def load(self, listing: DataFrame) -> DataFrame:
+        """Load the files of a stored listing, none of them ledgered, and return their status."""
+        status = self._process(CsvFiles(listing, self.options))
+        self.dead_letters.record(status.join(listing, "file_path"))
+        self.ledger.record(status.where("status = 'processed'"))
+        return status
+
     def read_status(self) -> DataFrame:
         """The latest status of every file that has been tried."""
         return self._stored_status(_LOAD_STATUS_SCHEMA)
 
+    def read_history(self) -> DataFrame:
+        """`read_status` with the `byte_count` last handled and the number of `attempts`.
+
+        `first_reason` is why the first of them failed, if it did.
+        """
+        failures = self.dead_letters.tries.read().select("file_path", "reason", "tried_at")
+        tries = union_all([failures, self.ledger.lines.read()]).groupBy("file_path")
+        history = tries.agg(
+            F.count("*").cast("int").alias("attempts"),
+            F.min_by("reason", "tried_at").alias("first_reason"),
+        )
+        status = self._stored_status(f"{_LOAD_STATUS_SCHEMA}, byte_count BIGINT")
+        return status.join(history, "file_path", "left")
+
+    def read_outcomes(self) -> DataFrame:
+        """What the write-back did with each record that has been loaded: its `id` and `outcome`."""
+        if self.outcomes.last_batch() is None:
+            return no_rows(self.spark, _OUTCOME_SCHEMA)
+        return self.outcomes.read()
+
     def _process(self, files: CsvFiles) -> DataFrame:
         matches, cells = self._match(files)
         outcomes = self.write_back.enroll(matches)
+        self.outcomes.upsert(outcomes.select(StructType.fromDDL(_OUTCOME_SCHEMA).names))
         self._export_matches(files, matches, cells)
         reasons = outcomes.where(is_rejected()).selectExpr(*ROW_KEY, "outcome AS reason")
         csv_exports.write_exports_with_cells(

@@ -33,6 +33,10 @@ class Ledger:
         paths = self.lines.read().select(path, F.lit(True).alias("ledgered")).distinct()
         return files.join(paths, "file_path", "left").fillna(False, "ledgered")
 
+    def without_loaded(self, files: DataFrame) -> DataFrame:
+        """Those of some files that are not in the ledger."""
+        return self.mark(files).where("NOT ledgered").drop("ledgered")
+
     def record(self, files: DataFrame) -> None:
         """Enter files that are not in the ledger yet."""
         self.lines.append(files.select("file_path").hint("rebalance"))

@@ -1,122 +1,151 @@
-"""Watching the drop folder: the folder jobs, run on each batch of files as they arrive.
+"""Watching the drop folder: the folder jobs, run on files once they have finished arriving.
 
-A path is delivered once, however old its modification time, and later edits are ignored. So the
-provider has to upload under another name and rename the finished file into place.
+Spark's file source does not fit here. It hands a path over once, at whatever length it first sees,
+hides empty files and names that start with `_` or `.`, and lists the folder in one process.
 
-Spark's file source hides empty files and names that start with `_` or `.`. A lookout therefore
-runs a Spark job, at the start and at every poll, that appends a notice for each new such file. The
-notices are a second source of the same stream.
+So every micro-batch is a poll, in which tasks list the folder. The stream's keyed state remembers
+since when each file has had its present size and time, and offers the file once that is long
+enough. It is offered again at every poll, and the ledger and the dead letters decide whether it is
+due. Nothing therefore depends on any one poll: a batch can be lost, replayed or list other files
+the second time, and each file is still loaded once and whole.
 """
 
 from __future__ import annotations
 
-import logging
-import re
-import threading
 import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.functions.file_names import NameRule
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
+from rosterlink.session import new_work_folder
+from rosterlink.sinks.dead_letters import DeadLetters
 from rosterlink.sinks.keyed_table import KeyedTable
-from rosterlink.sources.folder import FILE_SCHEMA, as_listing, list_folder, list_in_task
-from rosterlink.sources.tables import ANY_FILE_AGE
-from rosterlink.storage import full_uri, make_folder
+from rosterlink.sinks.ledger import Ledger
+from rosterlink.sources.folder import FILE_VERSION, LISTING_SHARES, scan_folder, sightings
 from rosterlink.streaming.runner import StreamRun
 
-log = logging.getLogger(__name__)
+# A file counts as finished once its size and modification time have stayed the same for this long.
+SETTLE_SECONDS = 2
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The state of a file that has changed or gone is dropped after about twice this time.
+_MEMORY_SECONDS = 24 * 3600
 
 
-def start_loading(loader: FolderLoader, input_dir: str, run: StreamRun) -> StreamingQuery:
-    """Load enrollment files as they arrive.
+def start_loading(
+    loader: FolderLoader, input_dir: str, run: StreamRun, settle_seconds: float = SETTLE_SECONDS
+) -> StreamingQuery:
+    """Load each enrollment file once it has settled. Pauses within an upload must be shorter.
 
-    A failed file stays out of the ledger, so `loader.run` picks it up once it has been repaired.
+    A file that failed is tried again when its size or time changes, and one that was loaded never.
     """
-    return _on_arrival(loader.spark, input_dir, run, loader.load)
+    files = settled_files(loader.spark, input_dir, NameRule.LOADER, run, settle_seconds)
+    handle = _when_due(loader.spark, loader.ledger, loader.dead_letters, loader.load)
+    return _start_polling(files, handle, run, settle_seconds)
 
 
-def start_watching(exporter: FolderExporter, input_dir: str, run: StreamRun) -> StreamingQuery:
+def start_watching(
+    exporter: FolderExporter, input_dir: str, run: StreamRun, settle_seconds: float = SETTLE_SECONDS
+) -> StreamingQuery:
     """Export the files that are in the folder at the first start, and then those that arrive.
 
     The backlog is held to the stricter sweep rule. It is noted once, so that a file which arrives
-    while the job is stopped still counts as an arrival.
+    while the job is stopped still counts as an arrival. Files settle and are retried as in
+    `start_loading`. What was exported is kept with the checkpoint, so a new one starts afresh.
     """
     spark = exporter.spark
+    exported = Ledger(spark, f"{run.checkpoint_dir}/exported")
+    dead_letters = DeadLetters(spark, f"{run.checkpoint_dir}/dead_letters")
     backlog = KeyedTable(spark, f"{run.checkpoint_dir}/backlog", ["file_path"])
     if backlog.last_batch() is None:
-        backlog.replace(list_folder(spark, input_dir).select("file_path"))
+        backlog.replace(scan_folder(spark, input_dir).select("file_path"))
     passed_over = backlog.read().where(~NameRule.SWEEP.accepts())
 
-    def export(arrivals: DataFrame) -> None:
-        wanted = arrivals.where(NameRule.LIVE.accepts()).join(passed_over, "file_path", "left_anti")
-        if not wanted.isEmpty():
-            exporter.export(wanted)
+    def export(listing: DataFrame) -> None:
+        status = exporter.export(listing).join(listing, "file_path")
+        dead_letters.record(status)
+        exported.record(status.where("status = 'processed'"))
+
+    files = settled_files(spark, input_dir, NameRule.LIVE, run, settle_seconds)
+    arrivals = files.join(passed_over, "file_path", "left_anti")
+    handle = _when_due(spark, exported, dead_letters, export)
+    return _start_polling(arrivals, handle, run, settle_seconds)
+
+
+def settled_files(
+    spark: SparkSession, folder: str, rule: NameRule, run: StreamRun, settle_seconds: float
+) -> DataFrame:
+    """A stream in update mode that lists, at each poll, the files that have settled.
+
+    Only what polls have seen counts, since an upload can carry any modification time.
+    """
+    if settle_seconds < 0:
+        raise ValueError(f"The settle time cannot be negative: {settle_seconds}")
+    ticks = spark.readStream.format("rate-micro-batch")
+    polls = ticks.options(rowsPerBatch=LISTING_SHARES, numPartitions=LISTING_SHARES).load()
+    seen = sightings(polls.selectExpr(f"value % {LISTING_SHARES} AS share"), folder)
+    # Windows let the watermark expire old state. They overlap, so that no wait is ever cut short,
+    # and of the two that hold a sighting, the earlier one speaks.
+    span = int(_MEMORY_SECONDS + settle_seconds + run.seconds_between_polls(spark))
+    window = F.window("seen_at", f"{2 * span} seconds", f"{span} seconds")
+    return (
+        seen.where(rule.accepts())
+        .withWatermark("seen_at", "0 seconds")
+        .groupBy(window, *FILE_VERSION, "uri")
+        .agg(F.expr("double(min(seen_at)) AS since"), F.expr("double(max(seen_at)) AS until"))
+        .where(f"until - since >= {settle_seconds} AND until >= double(window.start) + {span}")
+        .select(*FILE_VERSION, "uri")
+    )
+
+
+def await_settled_files(query: StreamingQuery, settle_seconds: float = SETTLE_SECONDS) -> None:
+    """Wait until a running folder stream has handled every file that is complete by now.
+
+    This stands in for `processAllAvailable`, which never returns as there is always another poll.
+    """
+    _await_whole_poll(query)
+    time.sleep(settle_seconds)
+    _await_whole_poll(query)
+
 
-    return _on_arrival(spark, input_dir, run, export)
+def _await_whole_poll(query: StreamingQuery) -> None:
+    asked_at = datetime.now(UTC)
+    while not (poll := query.lastProgress) or datetime.fromisoformat(poll.timestamp) < asked_at:
+        if query.awaitTermination(0.1):
+            raise RuntimeError("The folder stream has stopped.")
 
 
-def _on_arrival(
-    spark: SparkSession, folder: str, run: StreamRun, handle: Callable[[DataFrame], object]
+def _start_polling(
+    files: DataFrame, handle: Callable, run: StreamRun, settle_seconds: float
 ) -> StreamingQuery:
-    """Start calling `handle` with the listing of each batch of new files."""
-    lookout = _Lookout(spark, folder, f"{run.checkpoint_dir}/notices")
-    files = _file_stream(spark, folder).union(lookout.notices())
-    lookout.look()
-
-    def handle_batch(batch: DataFrame, _: int) -> None:
-        distinct = batch.groupBy("file_path").agg(F.max("byte_count").alias("byte_count"))
-        handle(as_listing(distinct, folder))
-
-    query = run.each_batch(files, handle_batch)
-    if run.interval:
-        pause = run.seconds_between_polls(spark)
-        threading.Thread(target=lookout.keep_looking, args=(query, pause), daemon=True).start()
-    return query
-
-
-def _file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative paths and sizes of the files that appear in a folder. None is opened here."""
-    make_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # Looking into subfolders keeps Spark from taking one such as `year=2025` for a partition.
-    files = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).load(folder)
-    depth = len(re.findall("/+", full_uri(spark, folder))) + 1
-    relative = F.regexp_replace("path", f"^([^/]*/++){{{depth}}}", "")
-    return files.select(relative.alias("file_path"), F.col("length").alias("byte_count"))
-
-
-class _Lookout:
-    def __init__(self, spark: SparkSession, folder: str, notices_dir: str):
-        self.spark, self.folder, self.notices_dir = spark, folder, notices_dir
-
-    def notices(self) -> DataFrame:
-        make_folder(self.spark, self.notices_dir)
-        reader = self.spark.readStream.schema(FILE_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
-        return reader.json(self.notices_dir)
-
-    def look(self) -> None:
-        hidden = list_in_task(self.spark, self.folder).where(
-            "(byte_count = 0 OR file_path RLIKE '^[_.]') AND endswith(lower(file_path), '.csv')"
-        )
-        noticed = self.spark.read.schema(FILE_SCHEMA).json(self.notices_dir)
-        new = hidden.join(noticed, "file_path", "left_anti")
-        # Appending no rows would still leave a file, and so start a batch.
-        if not new.isEmpty():
-            new.write.mode("append").json(self.notices_dir)
-
-    def keep_looking(self, query: StreamingQuery, pause: float) -> None:
-        time.sleep(pause)
-        while query.isActive:
-            try:
-                self.look()
-            except (OSError, Py4JJavaError, PySparkException):
-                log.exception("Could not look into %s; trying again at the next poll.", self.folder)
-            time.sleep(pause)
+    if settle_seconds and not run.interval:
+        # A run that stops by itself is one poll, and it takes two to see that a file has settled.
+        run.each_batch(files, handle, "update").awaitTermination()
+        time.sleep(settle_seconds)
+    return run.each_batch(files, handle, "update")
+
+
+def _when_due(
+    spark: SparkSession,
+    ledger: Ledger,
+    dead_letters: DeadLetters,
+    process: Callable[[DataFrame], object],
+) -> Callable[[DataFrame, int], None]:
+    """A handler of polls that calls `process` with a stored listing of the files that are due."""
+
+    def handle(settled: DataFrame, _: int) -> None:
+        due = dead_letters.without_unchanged(ledger.without_loaded(settled)).persist()
+        try:
+            if due.count():
+                # The batch's own session has no adaptive execution, because the stream has state.
+                manifest = new_work_folder(spark, "manifest")
+                due.write.parquet(manifest)
+                process(spark.read.schema(due.schema).parquet(manifest))
+        finally:
+            due.unpersist()
+
+    return handle

@@ -21,7 +21,9 @@ class StreamRun:
     interval: str | None = None
 
     def seconds_between_polls(self, spark: SparkSession) -> float:
-        """The `interval` as Spark understands it."""
+        """The `interval` as Spark understands it; 0 without one."""
+        if not self.interval:
+            return 0
         trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(self.interval)
         return trigger.intervalMs() / 1000
 

@@ -27,6 +27,21 @@ def test_load_takes_a_threshold_and_a_program_code(spark, folders, tmp_path):
     assert added.select("pid", "sq").collect() == [(1, 10)]
 
 
+def test_programs_can_be_bucketed_in_the_catalog_and_outputs_compacted(
+    spark, district, folders, tmp_path
+):
+    spark.sql("CREATE SCHEMA district")
+    for name in ("stu", "loc"):
+        district.table(name).write.saveAsTable(f"district.{name}")
+    assert main(["bucket", folders[-1], "district", "--buckets", "4"]) == 0
+    for collation in ("database", "exact"):
+        (tmp_path / f"in/enrollment_{collation}.csv").write_text(f"{HEADER}\nPadded,Program,,11")
+        assert main(["load", *folders[:2], "--catalog", "district", "--collation", collation]) == 0
+        assert spark.table("district.pgm").where("pid = 11").count() == (collation == "exact")
+    assert main(["compact", folders[1]]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/status/batch=2/holds=all").count() == 3
+
+
 def test_export_goes_on_after_a_bad_file_but_says_so(folders, tmp_path, capsys):
     (tmp_path / "in/enrollment_2.csv").write_text("First,Last")
     assert main(["export", *folders]) == 1

@@ -1,10 +1,7 @@
 """The folder jobs from end to end, swept and watched."""
 
 import csv
-import os
-import queue
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 
@@ -14,6 +11,7 @@ from rosterlink.plans.matching import LiveMatcher
 from rosterlink.session import local_rows
 from rosterlink.sinks.append_table import ParquetTable
 from rosterlink.sinks.ledger import Ledger
+from rosterlink.sources.csv_files import ReadOptions
 from rosterlink.sources.schemas import SCHEMAS
 from rosterlink.streaming.folders import start_loading, start_watching
 from rosterlink.streaming.runner import StreamRun
@@ -29,18 +27,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def pgm(spark, district, tmp_path):
-    stored = ParquetTable(spark, f"{tmp_path}/pgm", SCHEMAS["pgm"])
-    stored.append(district.table("pgm"))
-    return stored
-
-
-@pytest.fixture
-def loader(district, pgm, tmp_path):
-    return FolderLoader(district.matcher, pgm, f"{tmp_path}/out")
-
-
 def exported_lines(folder):
     (part,) = folder.glob("part-*")
     with part.open(newline="", encoding="utf-8") as lines:
@@ -158,39 +144,23 @@ def test_streamed_files_are_loaded_once_and_failures_can_be_retried(
     assert repaired.select("file_path", "inserted_rows").collect() == [("enrollment_cut.csv", 1)]
 
 
-def test_files_that_spark_hides_arrive_alone_at_the_start_and_while_running(spark, tmp_path):
-    inbox, batches = tmp_path / "inbox", queue.Queue()
-    inbox.mkdir()
-    (inbox / "_enrollment_b.csv").write_text("x")
-    recorder = SimpleNamespace(spark=spark, load=lambda files: batches.put(files.collect()))
-    query = start_loading(recorder, str(inbox), StreamRun(f"{tmp_path}/progress", "1 second"))
-    try:
-        assert [file[:2] for file in batches.get(timeout=120)] == [("_enrollment_b.csv", 1)]
-        (inbox / "enrollment_empty.csv").touch()
-        assert [file[:2] for file in batches.get(timeout=120) or batches.get(timeout=120)] == [
-            ("enrollment_empty.csv", 0)
-        ]
-    finally:
-        query.stop()
-
-
-def test_hidden_files_are_found_by_tasks_and_noticed_once(spark, tmp_path, monkeypatch):
-    inbox, run, arrived = tmp_path / "in box", StreamRun(f"{tmp_path}/progress"), []
-    (inbox / "_folder.csv").mkdir(parents=True)
-    (inbox / "_other.txt").touch()
-    recorder = SimpleNamespace(spark=spark, load=lambda files: arrived.extend(files.collect()))
-    listed_here, scandir = [], os.scandir
-    monkeypatch.setattr(os, "scandir", lambda path: listed_here.append(str(path)) or scandir(path))
-
-    first, second = {f"_{n}.csv": 1 for n in range(30)}, {".é %20.CSV": 2, "empty.csv": 0}
-    for delivery in (first, second, {}):
-        for name, size in delivery.items():
-            (inbox / name).write_text("x" * size)
-        start_loading(recorder, str(inbox), run).awaitTermination()
-
-    assert bag(file[:2] for file in arrived) == bag((first | second).items())
-    assert str(inbox) not in listed_here
-    assert len(list(tmp_path.glob("progress/notices/*.json"))) == 2
+def test_a_loader_can_follow_each_files_own_charset_and_dates(district, pgm, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    text = f'{HEADER}\nАнна,Ёлкина,25.12.2014,," после\r\nуроков "\nAnn,Lee,7.3.15'
+    contents = {"a": text.encode("windows-1251"), "b": text.encode("utf-16be"), "c": bytes(99)}
+    for name, content in contents.items():
+        (tmp_path / f"inbox/enrollment_{name}.csv").write_bytes(content)
+    options = ReadOptions(guess_charsets=True, dates_by_file=True)
+    loader = FolderLoader(district.matcher, pgm, f"{tmp_path}/out", options=options)
+    loader.run(f"{tmp_path}/inbox")
+
+    status = loader.status.read().orderBy("file_path").select("charset", "reason")
+    assert status.collect() == [("windows-1251", None), ("utf-16be", None), (None, "not_text")]
+    records = loader.read_exported_records().selectExpr("typed.first_name", "cells[4]", "id")
+    assert bag(records) == bag([("Анна", " после\r\nуроков ", None), ("Ann", None, 1)] * 2)
+    outcomes = [row.outcome for row in sorted(loader.read_outcomes().collect())]
+    assert outcomes == ["no_match", "insert", "no_match", "repeat"]
+    assert loader.ledger.lines.read().count() == 2
 
 
 def test_the_ledger_trims_adopted_lines_but_not_real_names(spark, tmp_path):
