@@ -17,12 +17,8 @@ from pyspark.sql.types import IntegerType
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_PATTERN_LENGTH = 64
-
-_WORD_BITS = 32
-
-# A matrix is worked out in strips of this size, which stay in the processor's cache.
-_STRIP_BYTES = 100_000
+# A pattern has one bit of a machine word for each of its characters.
+MAX_PATTERN_LENGTH = _WORD_BITS = 32
 
 
 @F.arrow_udf(IntegerType())
@@ -40,36 +36,50 @@ def common_subsequence_length(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(lengths)
 
 
-def common_subsequence_matrix(texts: list[str], patterns: list[str]) -> np.ndarray:
-    """The length for every text, of any size, with every pattern of up to `MAX_PATTERN_LENGTH`."""
-    word = np.uint32 if max(map(len, patterns)) <= _WORD_BITS else np.uint64
-    codes = {character: code for code, character in enumerate({*"".join(patterns)}, 1)}
+class Patterns:
+    """Texts of up to `MAX_PATTERN_LENGTH` characters, ready to be compared with many others."""
+
+    def __init__(self, patterns: list[str]):
+        characters, pattern, position = code_points(patterns)
+        # The last row stands for every character that no pattern has.
+        self._alphabet = np.append(np.unique(characters), sys.maxunicode + 1)
+        self._positions = np.zeros((len(self._alphabet), len(patterns)), dtype=np.uint32)
+        bits = np.uint32(1) << position.astype(np.uint32)
+        np.add.at(self._positions, (self._letters(characters), pattern), bits)
+
+    def common_lengths(self, texts: list[str], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The length for each pair of a text, of any size, in `rows` and a pattern in `columns`.
+
+        `rows` must ascend. It is quickest with the longest texts last.
+        """
+        characters, text, position = code_points(texts)
+        lengths, width = np.bincount(text, minlength=len(texts)), self._positions.shape[1]
+        spelled = np.full((lengths.max(), len(texts)), (len(self._alphabet) - 1) * width)
+        spelled[position, text] = self._letters(characters) * width
+        pairs_per_text = np.bincount(rows, minlength=len(texts))
+        finished = np.searchsorted(np.maximum.accumulate(lengths), range(len(spelled)), "right")
+        unmatched = np.full(len(rows), 2**_WORD_BITS - 1, dtype=np.uint32)
+        for letters, text, pair in zip(spelled, finished, np.searchsorted(rows, finished)):
+            cells = letters[text:].repeat(pairs_per_text[text:])
+            cells += columns[pair:]
+            _advance(unmatched[pair:], self._positions.take(cells))
+        return np.bitwise_count(~unmatched)
 
-    def encoded(keys: list[str]) -> np.ndarray:
-        numbers = np.zeros((max(map(len, keys)), len(keys)), dtype=np.intp)
-        for column, key in enumerate(keys):
-            numbers[: len(key), column] = [codes.get(character, 0) for character in key]
-        return numbers
+    def _letters(self, characters: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._alphabet, characters)
+        return np.where(self._alphabet[places] == characters, places, len(self._alphabet) - 1)
 
-    positions = np.zeros((len(codes) + 1, len(patterns)), dtype=word)
-    for position, characters in enumerate(encoded(patterns)):
-        positions[characters, np.arange(len(patterns))] |= word(1 << position)
-    positions[0] = 0
 
-    lengths = np.empty((len(texts), len(patterns)), dtype=np.uint8)
-    strip_rows = 1 + _STRIP_BYTES // positions[0].nbytes
-    for start in range(0, len(texts), strip_rows):
-        strip = slice(start, start + strip_rows)
-        unmatched = np.full(lengths[strip].shape, np.iinfo(word).max, dtype=word)
-        for characters in encoded(texts[strip]):
-            unmatched = _advance(unmatched, positions[characters])
-        lengths[strip] = np.bitwise_count(~unmatched)
-    return lengths
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All characters of the texts, each with the number of its text and its position there."""
+    characters = np.frombuffer("".join(texts).encode("utf-32le"), "<i4")
+    text = np.repeat(np.arange(len(texts)), [len(each) for each in texts])
+    return characters, text, np.arange(len(text)) - np.searchsorted(text, text)
 
 
 def _lengths_of_short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
     """All pairs at once, with one bit of a machine word for each character on the left."""
-    patterns, texts = _code_points(left), _code_points(right)
+    patterns, texts = _padded(left), _padded(right)
     unmatched = np.full(len(left), 2**_WORD_BITS - 1, dtype="<u4")
     for characters in texts.T[texts.any(axis=0)]:
         equal = np.packbits(patterns == characters[:, None], bitorder="little").view("<u4")
@@ -97,7 +107,7 @@ def _advance(unmatched, equal):
     return unmatched
 
 
-def _code_points(texts: pa.Array) -> np.ndarray:
+def _padded(texts: pa.Array) -> np.ndarray:
     """One row of code points for each text, padded with zeros."""
     padded = texts.to_numpy(zero_copy_only=False).astype(f"U{_WORD_BITS}")
     return padded.view(np.uint32).reshape(-1, _WORD_BITS)

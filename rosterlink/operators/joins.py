@@ -108,13 +108,18 @@ def tiled_join(
 
 
 def cut_into_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    stretch: int = 1,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Partition both sides by longer keys, also returned, that hold about `tile_rows` rows at most.
 
     The work for a key is the product of its two sides, which adaptive execution cannot see in the
     bytes of either. So a large key is salted on both sides: each row goes to one line of a grid
-    and is copied along that line, and every pair of distinct rows meets in exactly one tile.
+    and is copied along that line, and every pair of distinct rows meets in exactly one tile. A tile
+    takes `stretch` times as many rows of the right side.
     """
     keys = list(keys)
     grids = listed_keys(
@@ -123,7 +128,7 @@ def cut_into_tiles(
         .selectExpr(
             *keys,
             f"1 + left_rows DIV {tile_rows} AS _height",
-            f"1 + right_rows DIV {tile_rows} AS _width",
+            f"1 + right_rows DIV {tile_rows * stretch} AS _width",
         )
     )
     if grids is not None:

@@ -38,6 +38,10 @@ MIN_SIGNATURE_ROWS = 5_000
 # A threshold that every score, even 0, is above.
 ANY_SCORE = -1
 
+# A screened tile has this many times more known names than probes: the more partners a name has at
+# once, the higher its best scores, and the more of the others they rule out.
+_SCREEN_STRETCH = 6
+
 
 @dataclass(frozen=True)
 class NameJoin:
@@ -53,7 +57,7 @@ class NameJoin:
     * Ordinary blocks are an equi-join whose condition discards hopeless pairs by their sketches.
     * Crowded blocks are also spread over tiles, and where both their sides are large, only names
       that share a signature meet at all. `fine_signatures` suit a block that grows with the data.
-    * Below a threshold of 80 neither filter is selective, so tasks screen whole tiles instead.
+    * Below a threshold of 80 neither filter is selective, so tiles are searched by branch and bound.
     """
 
     people: DataFrame
@@ -161,7 +165,8 @@ class NameJoin:
         block = list(self.block)
         # A block that nobody asks about would still cost a call of the Python function.
         known = self._known_names(people).join(probes.select(block).distinct(), block, "left_semi")
-        asked, known, tile = cut_into_tiles(probes.distinct(), known, block, self.tile_rows)
+        asked = probes.distinct()
+        asked, known, tile = cut_into_tiles(asked, known, block, self.tile_rows, _SCREEN_STRETCH)
 
         def screen(asked_names: pa.Table, known_names: pa.Table) -> pa.Table:
             return screen_tile(asked_names, known_names, threshold, enough)

@@ -1,8 +1,9 @@
 """Screening the names of one tile against each other, for thresholds too low for any index.
 
-At a threshold of 60, a third of all unrelated pairs get past their sketches. So a task screens its
-tile as a matrix, some 200 times faster than pairs can be scored, and hands back only the pairs
-that are worth it.
+Two names have no more characters in common than their counts of each character allow, and one
+matrix product gives that bound for a whole tile. Each name is then compared with its partners in
+the order of their bounds. The best scores so far raise the bar for the others (branch and bound),
+so most pairs are never compared, and only those worth scoring are handed back.
 """
 
 import sys
@@ -13,60 +14,135 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from rosterlink.functions.subsequence import MAX_PATTERN_LENGTH, common_subsequence_matrix
+from rosterlink.functions.subsequence import MAX_PATTERN_LENGTH, Patterns, code_points
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CHARACTER_CLASSES = 32
 
-def screen_tile(asked: pa.Table, known: pa.Table, threshold: int, limit: int | None) -> pa.Table:
-    """The pairs of a `name_key` and a `found_key` that may pass and be among the `limit` best.
+# Only so much of a partner is counted by class. All the rest of it is taken to match.
+_COUNTED_LENGTH = 64
+
+# Names are screened in strips of about this many pairs, which stay in the processor's cache.
+_STRIP_PAIRS = 500_000
+
+# Partners are compared in bands, which reach this far below a name's highest bound. A strip has to
+# have many pairs for more than one band to pay.
+_BAND_DEPTHS = (6, 12, np.inf)
+_MIN_BANDED_PAIRS = 50_000
+
+# Bounds are whole scores, rounded down once this has made up for single precision.
+_ROUNDING = 0.001
+
+# The bound of a pair that has been dealt with.
+_CLOSED = -1
 
-    Names without a common word score the ratio of their whole keys, which is computed here. The few
-    pairs that do have a common word, or a key too long for a machine word, are all kept.
-    """
+
+def screen_tile(asked: pa.Table, known: pa.Table, threshold: int, limit: int | None) -> pa.Table:
+    """The pairs of a `name_key` and a `found_key` that may pass and be among the `limit` best."""
     asked = asked.take(pc.sort_indices(pc.utf8_length(asked["name_key"])))
     known = known.sort_by("id")
-    texts, patterns = asked["name_key"].to_pylist(), known["found_key"].to_pylist()
-    kept = _share_a_word(texts, patterns)
-    if kept.size:
-        text_lengths, pattern_lengths = (np.array([*map(len, keys)]) for keys in (texts, patterns))
-        kept[:, pattern_lengths > MAX_PATTERN_LENGTH] = True
-        fitting = [key if len(key) <= MAX_PATTERN_LENGTH else "" for key in patterns]
-        common = common_subsequence_matrix(texts, fitting)
-        # Texts of one length share their divisors, and taking them in turn keeps the arrays small.
-        for length in np.unique(text_lengths):
-            rows = slice(*np.searchsorted(text_lengths, [length, length + 1]))
-            ratios = 200.0 * common[rows]
-            ratios /= np.maximum(length + pattern_lengths, 1.0)
-            ratios[kept[rows]] = -1
-            kept[rows] |= _best_of_each_row(ratios, threshold + 0.5, limit)
-
-    rows, columns = np.unravel_index(np.flatnonzero(kept), kept.shape)
+    texts, kept = asked["name_key"].to_pylist(), [np.zeros((2, 0), dtype=np.intp)]
+    if texts and len(known):
+        partners, step = Partners(known["found_key"].to_pylist()), 1 + _STRIP_PAIRS // len(known)
+        for start in range(0, len(texts), step):
+            rows, columns = partners.screen(texts[start : start + step], threshold + 0.5, limit)
+            kept.append([rows + start, columns])
+    rows, columns = np.hstack(kept)
     pairs = {name: asked[name].take(rows) for name in asked.column_names}
     return pa.table(pairs | {name: known[name].take(columns) for name in known.column_names})
 
 
-def _share_a_word(texts: list[str], patterns: list[str]) -> np.ndarray:
-    holders = defaultdict(list)
-    for column, pattern in enumerate(patterns):
-        for word in pattern.split():
-            holders[word].append(column)
-    shared = np.zeros((len(texts), len(patterns)), dtype=bool)
-    for row, text in enumerate(texts):
-        for word in holders.keys() & text.split():
-            shared[row, holders[word]] = True
-    return shared
-
-
-def _best_of_each_row(ratios: np.ndarray, lowest: float, limit: int | None) -> np.ndarray:
-    """Mark up to `limit` ratios of at least `lowest` in each row, the leftmost on a tie."""
-    if limit is None:
-        return ratios >= lowest
-    best = np.zeros(ratios.shape, dtype=bool)
-    rows = np.arange(len(ratios))
-    for _ in range(limit):
-        columns = ratios.argmax(axis=1)
-        best[rows, columns] |= ratios[rows, columns] >= lowest
-        ratios[rows, columns] = -1
-    return best
+class Partners:
+    """The name keys of a tile's known side. On a tie, the earlier one is the better partner."""
+
+    def __init__(self, keys: list[str]):
+        self._lengths = np.array([len(key) for key in keys])
+        self._unwieldy = np.flatnonzero(self._lengths > MAX_PATTERN_LENGTH)
+        self.patterns = Patterns([key if len(key) <= MAX_PATTERN_LENGTH else "" for key in keys])
+        # The lesser of two counts is the number of levels, from 0, that both of them exceed.
+        counts = _class_counts([key[:_COUNTED_LENGTH] for key in keys])
+        self._classes, self._levels = np.nonzero(counts.max(axis=0)[:, None] > range(counts.max()))
+        self._summaries = self._summarize(counts).T
+        self._holders = defaultdict(list)
+        for column, key in enumerate(keys):
+            for word in key.split():
+                self._holders[word].append(column)
+
+    def screen(self, texts: list[str], lowest: float, limit: int | None) -> tuple[np.ndarray, ...]:
+        """The texts and partners of the pairs that may reach `lowest` and be a text's `limit` best.
+
+        Names without a common word score the ratio of their whole keys, which is computed here. The
+        few other pairs, and keys too long for a machine word, are only held to their bounds.
+        """
+        lengths = np.array([len(text) for text in texts])
+        bounds = self._upper_bounds(texts, lengths)
+        unscored, unscored_bounds = self._set_aside(texts, lengths, bounds)
+
+        bars, highest = np.full(len(texts), lowest), bounds.max(axis=1)
+        pairs, ratios = np.zeros(0, dtype=np.intp), np.zeros(0)
+        for depth in _BAND_DEPTHS if limit and bounds.size > _MIN_BANDED_PAIRS else _BAND_DEPTHS[-1:]:
+            cutoffs = np.maximum(bars, highest - depth).clip(0).astype(np.int8)
+            band = np.flatnonzero(bounds >= cutoffs[:, None])
+            bounds.put(band, _CLOSED)
+            rows, columns = np.divmod(band, len(self._lengths))
+            common = self.patterns.common_lengths(texts, rows, columns)
+            scores = 200.0 * common / np.maximum(lengths[rows] + self._lengths[columns], 1)
+            reaching = scores >= bars[rows]
+            pairs, ratios = np.append(pairs, band[reaching]), np.append(ratios, scores[reaching])
+            if limit:
+                pairs, ratios = _keep_best(pairs, ratios, bars, len(self._lengths), limit)
+        hopeful = unscored_bounds >= bars[unscored // len(self._lengths)]
+        return np.unravel_index(np.append(pairs, unscored[hopeful]), bounds.shape)
+
+    def _summarize(self, counts: np.ndarray) -> np.ndarray:
+        return (counts[:, self._classes] > self._levels).astype(np.float32)
+
+    def _upper_bounds(self, texts: list[str], lengths: np.ndarray) -> np.ndarray:
+        common = self._summarize(_class_counts(texts)) @ self._summaries
+        bounds = np.empty(common.shape, dtype=np.int8)
+        starts = np.flatnonzero(np.diff(lengths, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            scale = (200 + 2 * _ROUNDING) / np.maximum(lengths[start] + self._lengths, 1)
+            np.multiply(common[start:end], np.float32(scale), bounds[start:end], casting="unsafe")
+        return bounds
+
+    def _set_aside(
+        self, texts: list[str], lengths: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Close the pairs that are not scored here, and return them with bounds of their own."""
+        rows, holders, sizes = zip(
+            *((row, self._unwieldy, 0) for row in range(len(texts))),
+            *(
+                (row, self._holders[word], len(word) + 1)
+                for row, text in enumerate(texts)
+                for word in self._holders.keys() & text.split()
+            ),
+        )
+        counts = [len(columns) for columns in holders]
+        places = np.repeat(rows, counts) * len(self._lengths) + np.concatenate(holders)
+        pairs, pair = np.unique(places, return_inverse=True)
+        shared = np.maximum(np.bincount(pair, np.repeat(sizes, counts)) - 1, 1)
+        own, other = lengths[pairs // len(self._lengths)], self._lengths[pairs % len(self._lengths)]
+        uncounted = np.clip(other - _COUNTED_LENGTH, 0, own)
+        by_characters = bounds.take(pairs) + 1 + 200 * uncounted / (own + other)
+        bounds.put(pairs, _CLOSED)
+        return pairs, np.maximum(by_characters, 200 * shared / (shared + np.minimum(own, other)))
+
+
+def _class_counts(keys: list[str]) -> np.ndarray:
+    characters, key, _ = code_points(keys)
+    cells = key * _CHARACTER_CLASSES + characters % _CHARACTER_CLASSES
+    return np.bincount(cells, minlength=len(keys) * _CHARACTER_CLASSES).reshape(len(keys), -1)
+
+
+def _keep_best(
+    pairs: np.ndarray, ratios: np.ndarray, bars: np.ndarray, width: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep each text's `limit` best pairs, and raise its bar to the last if it has that many."""
+    order = np.lexsort([pairs, -ratios, pairs // width])
+    rows = pairs[order] // width
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    bars[rows[places == limit - 1]] = ratios[order[places == limit - 1]]
+    return pairs[order[places < limit]], ratios[order[places < limit]]

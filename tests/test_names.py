@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, score_names
+from rosterlink.operators import name_tiles
 from rosterlink.operators.name_filters import indexed_signatures, probing_signatures
 from rosterlink.operators.name_join import ANY_SCORE, NameJoin
+from rosterlink.operators.name_tiles import Partners
 from rosterlink.session import materialize
 from tests import brute_force
 from tests.support import bag, physical_plan
@@ -134,11 +136,35 @@ def test_best_takes_the_highest_score_and_then_the_lowest_id(tables, strategy, t
 
 def test_closest_people_include_namesakes(tables):
     people, probes = tables
-    search = NameJoin(people, ["block"], tile_rows=25)
+    search = NameJoin(people, ["block"], tile_rows=5)
     similar = search.similar(probes, 40, enough=3)
     assert found_pairs(search.closest_people(similar, 3)) == expected_pairs(40, 3)
 
 
+@pytest.mark.parametrize("threshold, limit", [(ANY_SCORE, 1), (30, 3), (59, 3), (70, None)])
+def test_screening_keeps_the_best_partners_whatever_their_length_and_ties(
+    threshold, limit, monkeypatch
+):
+    monkeypatch.setattr(name_tiles, "_MIN_BANDED_PAIRS", 0)
+    rng = random.Random(9)
+    keys = sorted({key_of(random_name(rng)) for _ in range(60)} | {"", "a" * 64, "ab" * 40})
+    keys += ["qqqx", "qqqy", "qqqz", "qqqw", "e " + "b" * 30]
+    texts = [key_of(mistyped(key, rng)) for key in keys] + ["", "qqq", "e", "ab" * 50]
+    kept = set(zip(*Partners(keys).screen(texts, threshold + 0.5, limit)))
+    for row, text in enumerate(texts):
+        scores = sorted((-brute_force.raw_score(text, key), n) for n, key in enumerate(keys))
+        assert {(row, n) for score, n in scores[:limit] if round(-score) > threshold} <= kept
+
+
+def test_screening_compares_few_pairs_of_a_tile(district):
+    keys = sorted({row.name_key for row in district.matcher.students.collect()})
+    partners, compared = Partners(keys[::2]), []
+    lengths = partners.patterns.common_lengths
+    partners.patterns.common_lengths = lambda *pairs: compared.extend(pairs[1]) or lengths(*pairs)
+    partners.screen(keys[1::2], 59.5, 3)
+    assert 0 < len(compared) < 0.2 * (len(keys) // 2) ** 2
+
+
 def test_signatures_keep_most_pairs_of_a_block_apart(district):
     names = district.matcher.students.select("name_key").where("name_key != ''").distinct()
     known = indexed_signatures(names.toDF("found_key"), "found_key", 85)
