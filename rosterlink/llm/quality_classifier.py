@@ -48,7 +48,6 @@ FEATURES = (
     "ends_a_sentence",
 )
 
-_LONGEST_TRAINING_CHAIN = 64
 _RIDGE = 1.0
 _STEPS = 50
 
@@ -155,12 +154,11 @@ def forward_backward(
 
 
 def _training_chains(documents: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Splice two of every three documents. Cut chains at gaps, and short enough to fit quickly."""
+    """Splice two of every three documents. A chain also ends where lines were not drawn."""
     bounds = run_bounds(documents)
     gaps = 1 + np.flatnonzero((documents[1:] == documents[:-1]) & (np.diff(positions) > 1))
     spliced = np.delete(bounds, np.s_[1::3])
-    cuts = np.arange(0, bounds[-1], _LONGEST_TRAINING_CHAIN)
-    return distinct(np.concatenate([spliced, gaps, cuts, bounds[-1:]]))
+    return distinct(np.concatenate([spliced, gaps, bounds[-1:]]))
 
 
 def _with_neighbors(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
