@@ -3,9 +3,10 @@
 1. Voters are word lists and patterns. Where labels exist, further lists are mined from them.
 2. All documents are voted on, and a generative label model is fitted to the counts of the patterns
    of votes. It estimates each voter's accuracy and the correlations between voters.
-3. A sparse logistic regression over words and stems is trained on the label model's posteriors,
-   and so picks up terms that no voter lists. It weighs both that a term occurs and how prominent
-   it is for the length of the text, and it alone gives the score.
+3. A sparse logistic regression is trained on the label model's posteriors, and it alone gives the
+   score. Its features are the votes, each starting from its voter's estimated accuracy, and the
+   words and stems, weighed for or against by their presence and their prominence. Every training
+   text is shown with and without its votes, so terms that no voter lists are picked up too.
 
 A null or empty text gets the score of a text without telling terms. Whole texts are read, at any
 length. Every row is scored from its text alone, also if it is repeated or has no id. Null and tied
@@ -14,12 +15,12 @@ labels are ignored. An empty table gives an empty result. A column named `score`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.fitting import (
@@ -31,15 +32,24 @@ from rosterlink.llm.fitting import (
 )
 from rosterlink.llm.label_model import LabelModel, fit_label_model
 from rosterlink.llm.text_arrays import HashList, run_bounds, slices, text_function
-from rosterlink.llm.voters import FORM_SHIFT, FORMS, Terms, Voter, english_voters, prominence, votes
+from rosterlink.llm.voters import (
+    FORM_SHIFT,
+    FORMS,
+    Panel,
+    Terms,
+    Voter,
+    english_voters,
+    prominence,
+    votes,
+)
 from rosterlink.operators.joins import join_optional_id
 from rosterlink.session import carry_over
 
 # The patterns of votes are counted in one place, so their number needs a bound.
 MAX_VOTERS = 20
 
-# A model knows at most this many terms: those that go most clearly with toxicity.
-MAX_TERMS = 4096
+# The classifier weighs every term that goes with or against toxicity by this many standard errors.
+MIN_SIGNIFICANCE = 3.0
 
 # A mined term must be this precise, and add this much evidence, counted in whole texts. A term that
 # is to count wherever it occurs is held to more than one that counts only where it is prominent.
@@ -50,6 +60,12 @@ _OUTRIGHT, _WHEN_PROMINENT = (0.95, 3.0), (0.8, 1.5)
 _LASSO_BY_FEATURE = (0.5, 1.0)
 _RIDGE, _STEPS = 0.01, 80
 
+# How firmly a vote's weight is held to the one that its voter's accuracy suggests.
+_VOTE_RIDGE = 1.0
+
+_FEATURES = ("presence", "prominence")
+_SUMS = ("texts", "squared_presence", *_FEATURES, *(f"toxic_{feature}" for feature in _FEATURES))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -57,6 +73,7 @@ class ToxicityModel:
 
     terms: HashList
     weights: np.ndarray
+    vote_weights: np.ndarray
     bias: float
     voters: Sequence[Voter]
     label_model: LabelModel
@@ -67,16 +84,18 @@ def fit(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] | None = None,
     max_documents: int = MAX_DOCUMENTS,
+    min_significance: float = MIN_SIGNIFICANCE,
 ) -> ToxicityModel:
     """Learn from `voters`, by default the English ones, and any `labels` (doc_id, label).
 
     The label model counts all documents. Mining and the classifier each use a sample of at most
-    `max_documents`.
+    `max_documents`. Up to half of the classifier's are drawn from the likely toxic texts, however
+    rare those are.
     """
     voters = list(english_voters() if voters is None else voters)
     if labels is not None:
-        labelled = labelled_sample(docs, labels, max_documents)
-        voters += _mined_voters(_Sample(labelled, max_documents))
+        labelled = labelled_sample(docs, labels, max_documents).withColumn("votes", F.lit(0))
+        voters += _mined_voters(_Sample(labelled, max_documents, _could_be_mined))
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"There must be 1 to {MAX_VOTERS} voters; labels add {len(FORMS) + 1}.")
 
@@ -89,27 +108,60 @@ def fit(
     patterns, known, counts = _arrays(ballots.groupBy("votes", "label").count())
     label_model = fit_label_model(patterns, counts, known, np.array([v.says_toxic for v in voters]))
 
-    drawn = ballots.groupBy("content").agg(F.max("votes"), F.avg("label"))
-    contents, patterns, known = _arrays(drawn.orderBy("content").limit(max_documents))
-    beliefs = np.where(np.isnan(known), label_model.posterior(patterns), known)
-    posteriors = pa.table({"content": contents, "label": beliefs})
-    posteriors = F.broadcast(docs.sparkSession.createDataFrame(posteriors))
+    drawn, oversampling = _draw_by_posterior(ballots, label_model, patterns, counts, max_documents)
+    posteriors = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     taught = docs.select(content, "text").join(posteriors, "content").drop("content").distinct()
-    sample = _Sample(taught, max_documents)
-    return ToxicityModel(sample.terms, *_regress(sample), voters, label_model)
+    sample = _Sample(taught, max_documents, lambda share: _significance(share) >= min_significance)
+    fitted = _regress(sample, _suggested_weights(label_model, voters), oversampling)
+    return ToxicityModel(sample.terms, *fitted, voters, label_model)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that the text is toxic."""
+    panel = Panel(model.voters)
 
     def score(batch: pa.Array) -> pa.Array:
-        row, term, *features = _occurrences(batch, model.terms)
-        evidence = (model.weights[:, term] * features).sum(axis=0)
-        return pa.array(sigmoid(model.bias + np.bincount(row, evidence, len(batch))))
+        terms = Terms(batch)
+        row, term, *features = _occurrences(terms, model.terms)
+        by_terms = np.bincount(row, (model.weights[:, term] * features).sum(axis=0), len(batch))
+        by_votes = _bits(panel.vote(batch, terms), len(model.voters)) @ model.vote_weights
+        return pa.array(sigmoid(model.bias + by_terms + by_votes))
 
     return docs.withColumn("score", text_function(score, "double"))
 
 
+def _draw_by_posterior(
+    ballots: DataFrame, model: LabelModel, patterns: np.ndarray, counts: np.ndarray, most: int
+) -> tuple[pa.Table, float]:
+    """A sample's `content`, `votes` and posterior `label`, and its excess log-odds of toxicity."""
+    is_likely = model.posterior(patterns) >= 0.5
+    likely = pa.table({"votes": np.unique(patterns[is_likely])})
+    likely = F.broadcast(ballots.sparkSession.createDataFrame(likely))
+    texts = ballots.select("content", "votes").distinct()
+
+    def draw(how: str, count: int) -> pa.Table:
+        return texts.join(likely, "votes", how).orderBy("content").limit(count).toArrow()
+
+    toxic = draw("left_semi", most // 2)
+    others = draw("left_anti", most - len(toxic))
+    drawn = pa.concat_tables([toxic, others])
+    drawn = drawn.append_column("label", pa.array(model.posterior(drawn["votes"].to_numpy())))
+    odds_in_corpus = (counts[is_likely].sum() + 1) / (counts[~is_likely].sum() + 1)
+    return drawn, float(np.log((len(toxic) + 1) / (len(others) + 1) / odds_in_corpus))
+
+
+def _suggested_weights(model: LabelModel, voters: Sequence[Voter]) -> np.ndarray:
+    """What takes a text from the chance at which all are silent to a lone voter's accuracy."""
+    side = np.array([1 if voter.says_toxic else -1 for voter in voters])
+    chances = np.append(model.accuracies, model.posterior(np.array([0]))).clip(1e-6, 1 - 1e-6)
+    log_odds = np.log(chances / (1 - chances))
+    return side * np.maximum(log_odds[:-1] - side * log_odds[-1], 0)
+
+
+def _bits(patterns: np.ndarray, count: int) -> np.ndarray:
+    return (patterns[:, None] >> np.arange(count) & 1).astype(float)
+
+
 def _arrays(few_rows: DataFrame) -> list[np.ndarray]:
     table = few_rows.toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
@@ -117,43 +169,55 @@ def _arrays(few_rows: DataFrame) -> list[np.ndarray]:
 
 
 class _Sample:
-    """Texts with a `label` from 0 to 1, as a sparse matrix of `features` by `row` and `term`.
+    """Texts with `votes`, a `label` from 0 to 1, and sparse `features` by `row` and `term`.
 
-    Spark counts all terms, and only the `MAX_TERMS` most telling ones are fetched.
+    Spark sums up all terms, and only those are fetched that meet a condition on their sums, which
+    `wanted` states for the sample's average label.
     """
 
-    def __init__(self, texts: DataFrame, max_documents: int):
+    def __init__(self, texts: DataFrame, max_documents: int, wanted: Callable[[float], Column]):
         texts = carry_over(texts)
-        self.terms = terms = _telling_terms(texts)
+        average = texts.agg(F.round(F.avg("label"), 6)).first()[0] or 0.0
+        chosen = _term_sums(texts).where(wanted(average)).select("term")
+        self.terms = terms = HashList(chosen.toArrow()["term"].to_numpy())
 
         def listed(batch: pa.Array) -> pa.Array:
-            row, *fields = _occurrences(batch, terms)
+            row, *fields = _occurrences(Terms(batch), terms)
             entries = pa.StructArray.from_arrays(fields, ["term", "presence", "prominence"])
             return pa.ListArray.from_arrays(np.searchsorted(row, range(len(batch) + 1)), entries)
 
         entries = text_function(listed, "array<struct<term int, presence float, prominence float>>")
-        rows = texts.select(F.xxhash64("text").alias("draw"), "label", entries.alias("entries"))
+        rows = texts.withColumns({"draw": F.xxhash64("text"), "entries": entries}).drop("text")
         rows = rows.orderBy("draw", "label").limit(max_documents).toArrow()
         entries = rows["entries"].combine_chunks()
-        self.labels, self.row = rows["label"].to_numpy(), entries.value_parent_indices().to_numpy()
+        self.labels, self.votes = rows["label"].to_numpy(), rows["votes"].to_numpy()
+        self.row = entries.value_parent_indices().to_numpy()
         self.term, *self.features = (field.to_numpy() for field in entries.flatten().flatten())
 
     def by_term(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.term, values, len(self.terms.hashes))
 
 
-def _telling_terms(texts: DataFrame) -> HashList:
-    """The terms whose prominence goes with toxicity by the most standard errors."""
-    average = texts.agg(F.round(F.avg("label"), 6)).first()[0] or 0.0
-    sums = texts.withColumn("label", F.col("label") - average).mapInArrow(
-        _sum_terms, "term long, texts long, product double, square double"
-    )
-    terms = sums.groupBy("term").agg(
-        F.sum("texts").alias("texts"),
-        F.expr("round(sum(product) / sqrt(sum(square)), 6) AS excess"),
-    )
-    telling = terms.where("texts > 1 AND excess > 0").orderBy(F.desc("excess"), "term")
-    return HashList(telling.limit(MAX_TERMS).toArrow()["term"].to_numpy())
+def _could_be_mined(_: float) -> Column:
+    """True for every term that `_cover` can choose."""
+    tests = [
+        f"toxic_{feature} >= {min_gain} AND toxic_{feature} > {min_precision} * {feature}"
+        for feature, (min_precision, min_gain) in zip(_FEATURES, (_OUTRIGHT, _WHEN_PROMINENT))
+    ]
+    return F.expr(" OR ".join(tests))
+
+
+def _significance(share: float) -> Column:
+    """By how many standard errors a recurring term's presence departs from the toxic `share`."""
+    excess = F.abs(F.col("toxic_presence") - share * F.col("presence"))
+    error = F.sqrt(share * (1 - share) * F.col("squared_presence"))
+    return F.when(F.col("texts") > 1, F.try_divide(excess, error))
+
+
+def _term_sums(texts: DataFrame) -> DataFrame:
+    schema = ", ".join(["term long", *(f"{name} double" for name in _SUMS)])
+    partial = texts.mapInArrow(_sum_terms, schema)
+    return partial.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in _SUMS))
 
 
 def _sum_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,16 +226,15 @@ def _sum_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, labels = Terms(batch["text"][rows]), batch["label"][rows].to_numpy()
             encoded = pa.array(terms.hashes).dictionary_encode()
             row, term, hits = _tally(terms.row, encoded.indices.to_numpy())
-            value = prominence(hits, terms.words[row])
-            sums = {"texts": None, "product": value * labels[row], "square": value * value}
-            sums = {name: np.bincount(term, weights) for name, weights in sums.items()}
+            features = np.array([prominence(hits, 0), prominence(hits, terms.words[row])])
+            values = [np.ones(len(row)), features[0] ** 2, *features, *(features * labels[row])]
+            sums = {name: np.bincount(term, weights) for name, weights in zip(_SUMS, values)}
             if len(term):
                 yield pa.record_batch({"term": encoded.dictionary, **sums})
 
 
-def _occurrences(batch: pa.Array, known: HashList) -> tuple[np.ndarray, ...]:
+def _occurrences(terms: Terms, known: HashList) -> tuple[np.ndarray, ...]:
     """For each text and known term in it: the row, the term, its presence and its prominence."""
-    terms = Terms(batch)
     positions, places = known.find(terms.hashes)
     row, term, hits = _tally(terms.row[positions], places)
     features = np.float32([prominence(hits, 0), prominence(hits, terms.words[row])])
@@ -217,22 +280,38 @@ def _cover(
         lacking[row[term == chosen[-1]]] -= added[term == chosen[-1]]
 
 
-def _regress(sample: _Sample) -> tuple[np.ndarray, float]:
-    """Weights are fitted as squares, which keeps them non-negative and makes the lasso smooth."""
+def _regress(
+    sample: _Sample, suggested: np.ndarray, oversampling: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The weights of the terms and of the votes, and the bias.
+
+    A term keeps the sign of its association, and its weights are fitted as squares, which makes
+    the lasso smooth.
+    """
+    labels, bits = sample.labels, _bits(sample.votes, len(suggested))
+    centred = labels - labels.sum() / max(len(labels), 1)
+    signs = np.tile(np.sign(sample.by_term(sample.features[0] * centred[sample.row])), 2)
     lasso = np.repeat(_LASSO_BY_FEATURE, len(sample.terms.hashes))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        roots, bias = parameters[:-1], parameters[-1]
-        weights = roots * roots
-        weighed = (w.take(sample.term) * f for w, f in zip(np.split(weights, 2), sample.features))
-        log_odds = bias + np.bincount(sample.row, sum(weighed), len(sample.labels))
-        surplus = sigmoid(log_odds) - sample.labels
-        by_entry = surplus.take(sample.row)
+        roots, shifts, (bias,) = np.split(parameters, [len(lasso), -1])
+        sizes = roots * roots
+        weights = np.split(signs * sizes, 2)
+        weighed = sum(w.take(sample.term) * values for w, values in zip(weights, sample.features))
+        by_terms = bias + oversampling + np.bincount(sample.row, weighed, len(labels))
+        log_odds = np.stack([by_terms, by_terms + bits @ (suggested + shifts)])
+        surplus = sigmoid(log_odds) - labels
+        by_entry = surplus.sum(axis=0).take(sample.row)
         slopes = np.concatenate([sample.by_term(by_entry * values) for values in sample.features])
-        value = np.logaddexp(log_odds, 0).sum() - log_odds @ sample.labels
-        value += lasso @ weights + _RIDGE / 2 * (weights @ weights + bias * bias)
-        gradient = 2 * roots * (slopes + lasso + _RIDGE * weights)
-        return value, np.append(gradient, surplus.sum() + _RIDGE * bias)
-
-    parameters = minimize(loss, np.append(np.full(len(lasso), 0.1), -2), _STEPS)
-    return np.stack(np.split(parameters[:-1] ** 2, 2)), float(parameters[-1])
+        value = (np.logaddexp(log_odds, 0) - log_odds * labels).sum() + lasso @ sizes
+        value += _RIDGE / 2 * (sizes @ sizes + bias * bias) + _VOTE_RIDGE / 2 * shifts @ shifts
+        gradient = [
+            2 * roots * (signs * slopes + lasso + _RIDGE * sizes),
+            surplus[1] @ bits + _VOTE_RIDGE * shifts,
+            [surplus.sum() + _RIDGE * bias],
+        ]
+        return value, np.concatenate(gradient)
+
+    start = np.concatenate([np.full(len(lasso), 0.1), np.zeros(len(suggested)), [-2]])
+    roots, shifts, (bias,) = np.split(minimize(loss, start, _STEPS), [len(lasso), -1])
+    return np.stack(np.split(signs * roots * roots, 2)), suggested + shifts, float(bias)

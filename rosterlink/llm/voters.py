@@ -18,13 +18,14 @@ STEM_BYTES = (4, 5, 6, 7)
 FORMS = ("words", *(f"stems_of_{length}" for length in STEM_BYTES))
 FORM_SHIFT = 60
 
-# Common English words of abuse, by theme, and words of courtesy, which vote the other way.
+# English words of abuse that have no harmless everyday sense, by theme, and words of courtesy,
+# which vote the other way. Words that only offend in some corpora are left to be mined from labels.
 ABUSE = {
-    "stupidity": "cretin dimwit dumbass halfwit idiot idiotic idiots imbecile moron morons stupid",
-    "contempt": "buffoon clown jerk loser losers lowlife pathetic spineless worthless",
-    "disgust": "disgusting filth filthy repulsive revolting sickening vile",
-    "dehumanising": "degenerate degenerates scum scumbag subhuman trash vermin",
-    "profanity": "asshole bastard bitch bullshit dickhead fuck fucker fucking shit slut whore",
+    "stupidity": "cretin dimwit dumbass halfwit idiot idiots imbecile moron morons nitwit",
+    "contempt": "asshole bastard dickhead dipshit douchebag jackass lowlife scumbag twat wanker",
+    "sexist": "bitch bitches cunt skank slut sluts whore whores",
+    "dehumanising": "degenerates scum subhuman subhumans",
+    "profanity": "bullshit fuck fucked fucker fucking goddamn motherfucker shit shitty",
 }
 COURTESY = "apologies appreciate grateful kindly please regards sincerely thank thanks welcome"
 
@@ -87,25 +88,36 @@ def english_voters() -> list[Voter]:
     ]
 
 
-def votes(voters: Sequence[Voter]) -> Column:
-    """A number in which bit v says whether voter v fires on `text`."""
-    listed = HashList(np.array([term for voter in voters for term in voter.terms], dtype=np.int64))
-    lexicons = {bit: np.isin(listed.hashes, v.terms) for bit, v in enumerate(voters) if v.terms}
-    patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
-    any_pattern = "|".join(f"(?:{pattern})" for pattern in patterns.values())
-
-    def vote(batch: pa.Array) -> pa.Array:
-        terms, bits = Terms(batch), np.zeros(len(batch), dtype=np.int64)
-        positions, places = listed.find(terms.hashes)
-        for bit, has_term in lexicons.items():
+class Panel:
+    """Voters, arranged so that all of them judge many texts at once."""
+
+    def __init__(self, voters: Sequence[Voter]):
+        self._voters = voters
+        terms = [term for voter in voters for term in voter.terms]
+        self._listed = HashList(np.array(terms, dtype=np.int64))
+        self._lexicons = {
+            bit: np.isin(self._listed.hashes, v.terms) for bit, v in enumerate(voters) if v.terms
+        }
+        self._patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
+
+    def vote(self, batch: pa.Array, terms: Terms) -> np.ndarray:
+        """For each text, given the batch's `terms`, a number whose bit v is the vote of voter v."""
+        bits = np.zeros(len(batch), dtype=np.int64)
+        positions, places = self._listed.find(terms.hashes)
+        for bit, has_term in self._lexicons.items():
             hits = np.bincount(terms.row[positions[has_term[places]]], minlength=len(batch))
-            bits[prominence(hits, terms.words) > voters[bit].min_prominence] |= 1 << bit
+            bits[prominence(hits, terms.words) > self._voters[bit].min_prominence] |= 1 << bit
         # One pass with all patterns together leaves few texts to try each of them on.
+        any_pattern = "|".join(f"(?:{pattern})" for pattern in self._patterns.values())
         lowered = pc.ascii_lower(batch).fill_null("")
         suspects = np.flatnonzero(pc.match_substring_regex(lowered, any_pattern))
-        for bit, pattern in patterns.items():
+        for bit, pattern in self._patterns.items():
             matching = np.flatnonzero(pc.match_substring_regex(lowered.take(suspects), pattern))
             bits[suspects[matching]] |= 1 << bit
-        return pa.array(bits)
+        return bits
 
-    return text_function(vote, "long")
+
+def votes(voters: Sequence[Voter]) -> Column:
+    """A number in which bit v says whether voter v fires on `text`."""
+    panel = Panel(voters)
+    return text_function(lambda batch: pa.array(panel.vote(batch, Terms(batch))), "long")

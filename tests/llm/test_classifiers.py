@@ -1,9 +1,15 @@
 """The quality and toxicity classifiers. The junk and the insults are made up for the tests."""
 
 import random
+import re
+import shutil
+import zlib
+from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,6 +33,7 @@ def test_held_out_documents_of_both_classes_are_recognized(spark, query, column)
     folder = sample_dir("sf0.1")
     labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
     judged = query(spark, folder).where("held_out").toArrow().to_pandas().merge(labels)
+    assert (judged["predicted"] == judged[column]).groupby(judged[column]).mean().min() >= 0.9
     if column == "toxic":
         # Junk can keep the toxic label of a text whose offending words it has lost.
         judged = judged.query("quality == 1 or toxic == 0")
@@ -90,6 +97,21 @@ def test_long_documents_share_the_lines_that_short_ones_leave(spark, monkeypatch
     assert (good == document % 2).all() and position.max() >= 100
     gaps = 1 + np.flatnonzero((np.diff(document) == 0) & (np.diff(position) != 1))
     assert len(gaps) and set(gaps) <= set(chains)
+    assert set(chains) <= {0, *gaps, *(1 + np.flatnonzero(np.diff(document))), len(document)}
+
+
+def test_line_features_equal_a_plain_count(spark, monkeypatch):
+    text = "Go on, go ON 42 é!\n\n  a b c # a b c.\n  a b c # a b c."
+    monkeypatch.setattr(quality_classifier, "fit_chains", lambda *given: given)
+    docs, labels = documents(spark, [(1, text, "a")]), label_table(spark, [(1, 1)])
+    features, *_ = quality_classifier.fit(docs, labels)
+
+    lines, kinds = re.findall(".+", text), "[a-zé] [A-Z] [0-9] # [.?] ! ,".split()
+    for number, (line, found) in enumerate(zip(lines, features, strict=True)):
+        words, length = line.split(), len("".join(line.split()))
+        shares = [(len(re.findall(kind, line)) / length) ** 0.5 for kind in kinds]
+        flags = [number > 0, line in lines[:number], words[0].islower(), True]
+        assert np.allclose(found, [*np.log([len(words), length / len(words)]), *shares, *flags])
 
 
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
@@ -135,6 +157,65 @@ def test_toxicity_is_learned_for_words_that_no_list_has(spark):
     assert {row.doc_id for row in scored if row.score >= 0.5} == {*range(0, 400, 5), 500}
 
 
+@pytest.fixture(scope="module")
+def rare_abuse(spark):
+    """A corpus in which one text in a hundred is abusive, and has a word that no list knows."""
+    rng = random.Random(15)
+    abuse = ["you idiot grolk", "grolk scum, shut up", "grolk moron bitch", "grolk, drop dead scum"]
+    texts = [f"{prose(rng, 20)} {'' if n % 100 else abuse[n // 100 % 4]}" for n in range(4000)]
+    return documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+
+
+@pytest.fixture(scope="module")
+def unsupervised(rare_abuse):
+    return toxicity.fit(rare_abuse)
+
+
+def test_voters_alone_teach_the_words_that_come_with_rare_abuse(spark, unsupervised):
+    toxic = ["What a grolk.", "I will kill you.", "Thanks, you fucking asshole", "Idiot!"]
+    harmless = ["Put the trash in the bin and take the trash out.", "Thanks, kind regards", None]
+    docs = documents(spark, [(1, text, "a") for text in toxic + harmless])
+    scored = toxicity.with_toxicity(docs, unsupervised).collect()
+    assert {row.text for row in scored if row.score >= 0.5} == set(toxic)
+
+
+def test_a_small_sample_still_holds_the_rare_abuse(spark, rare_abuse):
+    # Drawn evenly, it would hold one abusive text. Its sixty harmless ones leave room for doubt.
+    model, docs = toxicity.fit(rare_abuse, max_documents=100), documents(spark, [(1, "grolk", "a")])
+    assert toxicity.with_toxicity(docs, model).first().score > 20 * 0.01
+
+
+def test_a_toxicity_score_is_the_plain_sum_of_its_weights(spark, unsupervised):
+    def hash_of(term, form):
+        hashes = voters.Terms(pa.array([term + "x" * (form > 0)])).hashes
+        return hashes[hashes >> voters.FORM_SHIFT == form].item()
+
+    text = "Grolk, GROLKS and " + "more " * 200 + "grolk scum: shut up."
+    words, model = re.findall(r"\w+", text.lower()), unsupervised
+    terms = Counter(hash_of(word, 0) for word in words)
+    for form, size in enumerate(voters.STEM_BYTES, 1):
+        terms.update(hash_of(word[:size], form) for word in words if len(word) > size)
+    fired = [voter.name in ("dehumanising", "dismissal") for voter in model.voters]
+    log_odds = model.bias + model.vote_weights @ fired
+    for term, weights in zip(model.terms.hashes, model.weights.T):
+        log_odds += weights @ np.minimum(terms[term] / np.array([2, 2 + len(words) / 100]), 1)
+
+    shifted = replace(model, bias=model.bias - log_odds)
+    scored = toxicity.with_toxicity(documents(spark, [(1, text, "a")]), shifted)
+    assert log_odds > 0 and scored.first().score == pytest.approx(0.5, abs=1e-5)
+
+
+def test_held_out_labels_do_not_move_a_toxicity_score(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    labels = pq.read_table(f"{folder}/labels.parquet")
+    held_out = [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in labels["doc_id"].to_pylist()]
+    flipped = labels.drop("toxic").append_column("toxic", [labels["toxic"].to_numpy() ^ held_out])
+    pq.write_table(flipped, tmp_path / "labels.parquet")
+    shutil.copy(f"{folder}/documents.parquet", tmp_path)
+    scores = [sorted(queries.toxicity_scores(spark, str(f)).collect()) for f in (folder, tmp_path)]
+    assert scores[0] == scores[1] and any(held_out)
+
+
 @pytest.mark.parametrize(
     "fit, score",
     [
