@@ -10,8 +10,9 @@ a cell. All randomness comes from the seed and the rows, and not from their orde
 
 A null or empty text has size 0, and a text of any length is taken whole or not at all. Null is a
 source like any other. A source without words or without a positive weight gives nothing. Rows of
-equal id, text and source are sampled as one, which stands for them all. An empty table gives an
-empty result. Other columns play no part.
+equal id, text and source are sampled as one, which stands for them all. Documents of equal size
+have equal chances, and the seed decides between them. An empty table gives an empty result. Other
+columns play no part.
 """
 
 from __future__ import annotations
