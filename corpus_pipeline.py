@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it wrote to the shared folder, so a lost executor costs part
-of one stage. All stages but the last return rows of the documents, with their own columns. What
-becomes of nulls, empty and long texts, ties and repeated rows is said with each stage. An empty
-table passes through them all, and further columns never change a decision.
+of one stage. All stages but the last return rows of the documents, with their own columns. Every
+stage reads whole texts, at any length. What becomes of nulls, empty texts, ties and repeated rows
+is said with each. An empty table passes through them all, and further columns change no decision.
 """
 
 from __future__ import annotations
@@ -19,27 +19,42 @@ from rosterlink.session import new_work_folder, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that the standard policy rejects, null and empty texts included."""
+    """Drop each row that the standard policy rejects, null and empty texts included.
+
+    Rows are judged one by one, so repeated ones fare alike, and there are no ties to break.
+    """
     return quality_rules.drop_rejected(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of equal texts: that with the largest id. A null text equals an empty one."""
+    """Keep one row of equal texts: that with the largest id. A null text equals an empty one.
+
+    Of rows that tie in their id too, such as repeated ones, one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of linked texts: that with the smallest id. Wordless ones stay."""
+    """Keep one row of each group of linked texts: that with the smallest id. Wordless ones stay.
+
+    Of repeated rows one stays, and a hash of the text breaks any other tie between equal ids.
+    """
     return jaccard_join.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source, null included, has its weight."""
+    """Leave out or repeat whole documents until each source, null included, has its weight.
+
+    A null or empty text has no words. Repeated rows are drawn as one, and a fixed seed breaks ties.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into pieces with token ids. A null text is an end token."""
+    """Pack every row, repeats included, into pieces with token ids. A null text is an end token.
+
+    So is an empty one. A text longer than a sequence is cut, and every id lands in one piece.
+    """
     pieces = packing.pack(docs, tokenizer_file(TOKENIZER), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

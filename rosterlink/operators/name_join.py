@@ -57,7 +57,7 @@ class NameJoin:
     * Ordinary blocks are an equi-join whose condition discards hopeless pairs by their sketches.
     * Crowded blocks are also spread over tiles, and where both their sides are large, only names
       that share a signature meet at all. `fine_signatures` suit a block that grows with the data.
-    * Below a threshold of 80 neither filter is selective, so tiles are searched by branch and bound.
+    * Below a threshold of 80 neither is selective, so tiles are searched by branch and bound.
     """
 
     people: DataFrame

@@ -82,7 +82,7 @@ class Partners:
 
         bars, highest = np.full(len(texts), lowest), bounds.max(axis=1)
         pairs, ratios = np.zeros(0, dtype=np.intp), np.zeros(0)
-        for depth in _BAND_DEPTHS if limit and bounds.size > _MIN_BANDED_PAIRS else _BAND_DEPTHS[-1:]:
+        for depth in _BAND_DEPTHS if limit and bounds.size > _MIN_BANDED_PAIRS else [np.inf]:
             cutoffs = np.maximum(bars, highest - depth).clip(0).astype(np.int8)
             band = np.flatnonzero(bounds >= cutoffs[:, None])
             bounds.put(band, _CLOSED)

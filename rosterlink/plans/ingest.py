@@ -278,8 +278,8 @@ class FolderLoader(_FolderJob):
         """Sweep the folder. Each enrollment file ends up `processed`, `failed` or `skipped`."""
         listing = scan_folder(self.spark, input_dir).where(NameRule.LOADER.accepts())
         files = carry_over(self.ledger.mark(listing))
-        pending = files.where("NOT ledgered")
-        status = no_rows(self.spark, _LOAD_STATUS_SCHEMA) if pending.isEmpty() else self.load(pending)
+        new = files.where("NOT ledgered")
+        status = no_rows(self.spark, _LOAD_STATUS_SCHEMA) if new.isEmpty() else self.load(new)
         skipped = files.where("ledgered").selectExpr("file_path", "'skipped' AS status")
         return union_all([status, skipped])
 

@@ -115,7 +115,7 @@ def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def read_exports_with_cells(spark: SparkSession, folder: str, schema: str, most: int) -> DataFrame:
-    """`read_exports` with the next `most` columns as the array `cells`, null where there are none."""
+    """`read_exports` with the next `most` columns as the array `cells`, filled up with nulls."""
     names = [f"_cell{number}" for number in range(most)]
     rows = read_exports(spark, folder, ", ".join([schema, *(f"{name} STRING" for name in names)]))
     return rows.withColumn("cells", F.array(*names).cast("array<string>")).drop(*names)

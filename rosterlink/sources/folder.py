@@ -44,7 +44,8 @@ def scan_folder(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAG
 
 def sightings(shares: DataFrame, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
     """For each `share` of a table or a stream, its files and the time at which they were seen."""
-    listing = partial(list_shares, arrow_uri(shares.sparkSession, folder), LISTING_SHARES, page_size)
+    uri = arrow_uri(shares.sparkSession, folder)
+    listing = partial(list_shares, uri, LISTING_SHARES, page_size)
     return shares.mapInArrow(listing, from_arrow_schema(SIGHTING_SCHEMA))
 
 

@@ -133,9 +133,10 @@ def fetch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span in batch.to_pylist():
             with suppress(UnreadableFile), _open(span["uri"]) as file:
                 size = min(span["byte_count"], file.size())
-                start = span["start"] and _between_words(file, span["start"], min(span["end"], size))
-                if start == 0 or start < min(span["end"], size):
-                    content = file.read_at(_between_words(file, span["end"], size) - start, start)
+                end = min(span["end"], size)
+                start = span["start"] and _between_words(file, span["start"], end)
+                if span["start"] == 0 or start < end:
+                    content = file.read_at(_between_words(file, end, size) - start, start)
                     yield pa.record_batch([[span["file_path"]], [start], [content]], CHUNK_SCHEMA)
 
 

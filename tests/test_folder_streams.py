@@ -100,7 +100,8 @@ def test_a_file_written_in_three_steps_is_loaded_once_and_whole_across_restarts(
             return super().each_batch(*arguments)
 
     def loaded():
-        start_loading(loader, str(inbox), UploadingRun(f"{tmp_path}/run"), SETTLE).awaitTermination()
+        run = UploadingRun(f"{tmp_path}/progress")
+        start_loading(loader, str(inbox), run, SETTLE).awaitTermination()
         figures = ("file_path", "status", "byte_count", "attempts", "inserted_rows")
         return sorted(loader.read_history().select(*figures).collect())
 
