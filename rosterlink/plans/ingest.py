@@ -24,7 +24,7 @@ from rosterlink.plans.matching import LiveMatcher, Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.plans.writeback import WriteBack, is_rejected
-from rosterlink.session import carry_over, materialize, no_rows
+from rosterlink.session import carry_over, materialize, no_rows, side_by_side
 from rosterlink.sinks import csv_exports
 from rosterlink.sinks.append_table import AppendTable
 from rosterlink.sinks.dead_letters import DeadLetters
@@ -61,6 +61,16 @@ _LOAD_STATUS_SCHEMA = """
     file_path STRING, status STRING, reason STRING, total_rows BIGINT, matched_rows BIGINT,
     students BIGINT, inserted_rows BIGINT, rejected_rows BIGINT"""
 
+# The status table also says which size and time a file had, and how it was understood.
+_STATUS_DETAILS = {
+    "byte_count": "byte_count",
+    "modified_at": "modified_at",
+    "charset": "charset",
+    "header": "if(usable, header, NULL)",
+    "field_columns": "if(usable, fields.column_no, NULL)",
+    "absent_fields": "if(usable, filter(fields, found -> found.rule = 'absent').field, NULL)",
+}
+
 _OUTCOME_SCHEMA = "source_file STRING, row_no BIGINT, id BIGINT, outcome STRING"
 
 
@@ -159,21 +169,20 @@ class _FolderJob:
             return no_rows(self.spark, schema)
         return self.status.read().select(StructType.fromDDL(schema).names)
 
-    def _match(self, files: CsvFiles) -> tuple[DataFrame, DataFrame]:
-        """The match results, and the `cells` of the same rows, which only the exports read."""
+    def _match(self, files: CsvFiles) -> DataFrame:
+        """The stored match results, with each record's `cells`, which only the exports read."""
         records = files.records()
         if self.options.dates_by_file:
             arrivals = files.listing.selectExpr("file_path", "modified_at AS received_at")
             records = lookup(records, arrivals, "file_path")
         records = records.withColumnRenamed("file_path", "source_file")
         rows = carry_over(prepare(records, self.grades, self.options.dates_by_file))
-        columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start"]
-        return carry_over(self.matcher.match(rows).select(columns)), rows.select(*ROW_KEY, "cells")
+        columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start", "cells"]
+        return carry_over(self.matcher.match(rows).select(columns))
 
-    def _export_matches(self, files: CsvFiles, matches: DataFrame, cells: DataFrame) -> None:
-        rows, sources = matches.join(cells, list(ROW_KEY)), _sources(files)
+    def _export_matches(self, files: CsvFiles, rows: DataFrame) -> None:
         columns, folder = StructType.fromDDL(EXPORT_SCHEMA).names, f"{self.output_dir}/matched"
-        name = matches_name(self._KEEPS_EXTENSION)
+        sources, name = _sources(files), matches_name(self._KEEPS_EXTENSION)
         csv_exports.write_exports_with_cells(rows, columns, sources, folder, name)
         if self.deliver:
             plain = rows.withColumn("cells", F.transform("cells", null_if_missing))
@@ -181,41 +190,33 @@ class _FolderJob:
             folder = f"{self.output_dir}/delivered"
             csv_exports.write_single_files(plain, columns, sources, folder, matches_name())
 
-    def _report(self, files: CsvFiles, rows: DataFrame, **more_figures: Column) -> DataFrame:
-        """Store and return each file's status. A failed file has a reason instead of figures.
-
-        The stored status also says which size and time the file had, and how it was understood.
-        """
-        figures = {
-            "total_rows": F.count("*"),
-            "matched_rows": F.count("id"),
-            "students": F.count_distinct("id"),
-            **more_figures,
-        }
-        counts = rows.groupBy(F.col("source_file").alias("file_path")).agg(
-            *(figure.alias(name) for name, figure in figures.items())
-        )
-        usable = F.col("usable")
-        absent = F.expr("filter(fields, found -> found.rule = 'absent').field")
-        how_read = {
-            "charset": F.col("charset"),
-            "header": F.when(usable, F.col("header")),
-            "field_columns": F.when(usable, F.col("fields.column_no")),
-            "absent_fields": F.when(usable, absent),
-        }
-        tried = files.verdicts.join(files.listing.select(*FILE_VERSION), "file_path")
-        status = materialize(
-            tried.join(counts, "file_path", "left").select(
-                *FILE_VERSION,
-                F.when(usable, "processed").otherwise("failed").alias("status"),
-                "reason",
-                *(F.when(usable, F.coalesce(name, F.lit(0))).alias(name) for name in figures),
-                *(value.alias(name) for name, value in how_read.items()),
-            )
+    def _report(self, status: DataFrame) -> DataFrame:
+        """Store and log a `_status`, and return it without the details that only the table keeps."""
+        side_by_side(self.spark, lambda: self.status.upsert(status), lambda: _log_outcomes(status))
+        return status.drop(*_STATUS_DETAILS)
+
+
+def _status(files: CsvFiles, rows: DataFrame, **more_figures: Column) -> DataFrame:
+    """Each file's outcome and `_STATUS_DETAILS`. A failed file has a reason instead of figures."""
+    figures = {
+        "total_rows": F.count("*"),
+        "matched_rows": F.count("id"),
+        "students": F.count_distinct("id"),
+        **more_figures,
+    }
+    counts = rows.groupBy(F.col("source_file").alias("file_path")).agg(
+        *(figure.alias(name) for name, figure in figures.items())
+    )
+    tried = files.verdicts.join(files.listing.select(*FILE_VERSION), "file_path")
+    return materialize(
+        tried.join(counts, "file_path", "left").selectExpr(
+            "file_path",
+            "if(usable, 'processed', 'failed') AS status",
+            "reason",
+            *(f"if(usable, coalesce({name}, 0), NULL) AS {name}" for name in figures),
+            *(f"{value} AS {name}" for name, value in _STATUS_DETAILS.items()),
         )
-        self.status.upsert(status)
-        _log_outcomes(status)
-        return status.select("file_path", "status", "reason", *figures)
+    )
 
 
 def _log_outcomes(status: DataFrame) -> None:
@@ -245,9 +246,13 @@ class FolderExporter(_FolderJob):
     def export(self, listing: DataFrame) -> DataFrame:
         """Export the files of a stored listing. An unusable one is reported and stops no other."""
         files = CsvFiles(listing, self.options)
-        matches, cells = self._match(files)
-        self._export_matches(files, matches, cells)
-        return self._report(files, matches)
+        matches = self._match(files)
+        status, _ = side_by_side(
+            self.spark,
+            lambda: _status(files, matches),
+            lambda: self._export_matches(files, matches),
+        )
+        return self._report(status)
 
 
 class FolderLoader(_FolderJob):
@@ -285,10 +290,17 @@ class FolderLoader(_FolderJob):
 
     def load(self, listing: DataFrame) -> DataFrame:
         """Load the files of a stored listing, none of them ledgered, and return their status."""
-        status = self._process(CsvFiles(listing, self.options))
-        self.dead_letters.record(status.join(listing, "file_path"))
+        files = CsvFiles(listing, self.options)
+        matches = self._match(files)
+        status, _ = side_by_side(
+            self.spark,
+            lambda: self._write_back(files, matches),
+            lambda: self._export_matches(files, matches),
+        )
+        report = self._report(status)
+        self.dead_letters.record(status)
         self.ledger.record(status.where("status = 'processed'"))
-        return status
+        return report
 
     def read_status(self) -> DataFrame:
         """The latest status of every file that has been tried."""
@@ -314,22 +326,28 @@ class FolderLoader(_FolderJob):
             return no_rows(self.spark, _OUTCOME_SCHEMA)
         return self.outcomes.read()
 
-    def _process(self, files: CsvFiles) -> DataFrame:
-        matches, cells = self._match(files)
-        outcomes = self.write_back.enroll(matches)
-        self.outcomes.upsert(outcomes.select(StructType.fromDDL(_OUTCOME_SCHEMA).names))
-        self._export_matches(files, matches, cells)
+    def _write_back(self, files: CsvFiles, matches: DataFrame) -> DataFrame:
+        """Enroll the students, write what follows from that, and return the files' `_status`."""
+        outcomes = self.write_back.enroll(matches).select(StructType.fromDDL(_OUTCOME_SCHEMA).names)
+        figures = {
+            "inserted_rows": F.count_if(F.col("outcome") == "insert"),
+            "rejected_rows": F.count_if(is_rejected()),
+        }
+        status, *_ = side_by_side(
+            self.spark,
+            lambda: _status(files, outcomes, **figures),
+            lambda: self._export_rejects(files, matches, outcomes),
+            lambda: self.outcomes.upsert(outcomes),
+        )
+        return status
+
+    def _export_rejects(self, files: CsvFiles, matches: DataFrame, outcomes: DataFrame) -> None:
         reasons = outcomes.where(is_rejected()).selectExpr(*ROW_KEY, "outcome AS reason")
+        doubtful = matches.where("id IS NULL OR bad_start").select(*ROW_KEY, "cells")
         csv_exports.write_exports_with_cells(
-            reasons.join(cells, list(ROW_KEY)),
+            reasons.join(doubtful, list(ROW_KEY)),
             reasons.columns,
             _sources(files),
             f"{self.output_dir}/rejects",
             rejects_name(),
         )
-        return self._report(
-            files,
-            outcomes,
-            inserted_rows=F.count_if(F.col("outcome") == "insert"),
-            rejected_rows=F.count_if(is_rejected()),
-        )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +93,16 @@ def carry_over(rows: DataFrame) -> DataFrame:
     return store(rows, new_work_folder(rows.sparkSession, "step"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    All have ended when this returns their results or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few tuples. It goes through Arrow, and so needs no Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
