@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
 from rosterlink.functions.text import EXACT
 from rosterlink.operators.joins import join_optional_id, lookup
+from rosterlink.operators.key_filters import KeyFilter
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
 from rosterlink.plans.synced_roster import SyncedRoster
@@ -116,18 +119,23 @@ class LiveMatcher:
     ):
         self.spark, self.stu, self.loc, self.threshold = spark, stu, loc, threshold
         self.roster = SyncedRoster(spark, roster_dir or new_work_folder(spark, "roster"), collation)
-        self._version, self._matcher = None, None
-
-    def current(self) -> Matcher:
-        """A matcher that keeps the roster of this moment; the same one until the roster changes."""
-        version = self.roster.refresh(self.stu.read(), self.loc.read())
-        if version != self._version:
-            self._version, self._matcher = version, Matcher(self.roster.read(), self.threshold)
-        return self._matcher
 
     def match(self, rows: DataFrame) -> DataFrame:
-        """`Matcher.match`, against the current roster."""
-        return self.current().match(rows)
+        """`Matcher.match` for stored rows. Of the roster, only what they can reach is moved."""
+        self.roster.refresh(self.stu.read(), self.loc.read())
+        return Matcher(within_reach(self.roster.read(), rows), self.threshold).match(rows)
+
+
+def within_reach(roster: DataFrame, rows: DataFrame) -> DataFrame:
+    """The students who share a birthdate, a number or a school with some row, and few others."""
+
+    def keys(columns: Iterable[str]) -> Column:
+        hashes = (F.when(F.col(column).isNotNull(), F.xxhash64(column)) for column in columns)
+        return F.explode(F.array(*hashes)).alias("_key")
+
+    asked = KeyFilter(rows.select(keys(ROSTER_COUNTERPARTS)))
+    reached = asked.apply(roster.select("*", keys(ROSTER_COUNTERPARTS.values())), "_key")
+    return reached.drop("_key").distinct()
 
 
 def is_name_mismatch(threshold: int = NAME_THRESHOLD) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.functions.text import LIKE_DATABASE
+from rosterlink.plans.matching import Matcher, within_reach
 from rosterlink.plans.profiles import LookupTables, student_profiles
 from rosterlink.plans.roster import ROSTER_SOURCES, clean_roster, excluded_rows
 from rosterlink.plans.stored_roster import StoredRoster
@@ -85,6 +86,13 @@ def test_a_refresh_that_stops_before_its_log_is_completed_by_the_next(spark, syn
     assert log == [(1, 1, "added"), (1, 2, "added"), (5, 2, "removed")]
 
 
+def test_a_batch_links_alike_against_only_the_students_within_its_reach(district):
+    batch = district.rows.where("source_file LIKE '%odd%' OR row_no = 1")
+    reached = within_reach(district.roster, batch)
+    assert reached.count() < 0.8 * district.roster.count()
+    assert bag(Matcher(reached).match(batch)) == bag(district.matcher.match(batch))
+
+
 def test_a_database_collation_decides_who_is_excluded_and_which_row_is_chosen(spark, tmp_path):
     programs = ["k", "N  ", " K", "K\t", "  ", None]
     stays = [stay(n, n, sp=program) for n, program in enumerate(programs)]
