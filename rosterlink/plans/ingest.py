@@ -191,7 +191,7 @@ class _FolderJob:
             csv_exports.write_single_files(plain, columns, sources, folder, matches_name())
 
     def _report(self, status: DataFrame) -> DataFrame:
-        """Store and log a `_status`, and return it without the details that only the table keeps."""
+        """Store and log a `_status`, and return it without its details."""
         side_by_side(self.spark, lambda: self.status.upsert(status), lambda: _log_outcomes(status))
         return status.drop(*_STATUS_DETAILS)
 

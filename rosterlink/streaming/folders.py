@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.functions.file_names import NameRule
 from rosterlink.plans.ingest import FolderExporter, FolderLoader
-from rosterlink.session import new_work_folder
+from rosterlink.session import new_work_folder, setting
 from rosterlink.sinks.dead_letters import DeadLetters
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sinks.ledger import Ledger
@@ -122,11 +122,17 @@ def _await_whole_poll(query: StreamingQuery) -> None:
 def _start_polling(
     files: DataFrame, handle: Callable, run: StreamRun, settle_seconds: float
 ) -> StreamingQuery:
+    def start() -> StreamingQuery:
+        # Every poll visits every partition of the state, so there must be few, whatever the session
+        # uses for its data. A stream keeps the number that is set when it starts.
+        with setting(files.sparkSession, "spark.sql.shuffle.partitions", LISTING_SHARES):
+            return run.each_batch(files, handle, "update")
+
     if settle_seconds and not run.interval:
         # A run that stops by itself is one poll, and it takes two to see that a file has settled.
-        run.each_batch(files, handle, "update").awaitTermination()
+        start().awaitTermination()
         time.sleep(settle_seconds)
-    return run.each_batch(files, handle, "update")
+    return start()
 
 
 def _when_due(

@@ -7,6 +7,7 @@ import pytest
 
 from rosterlink.functions.file_names import NameRule
 from rosterlink.sinks.ledger import Ledger
+from rosterlink.sources.folder import LISTING_SHARES
 from rosterlink.streaming import folders
 from rosterlink.streaming.folders import await_settled_files, settled_files, start_loading
 from rosterlink.streaming.runner import StreamRun
@@ -126,6 +127,7 @@ def test_a_failed_file_is_tried_again_exactly_when_it_has_changed(loader, inbox,
         deliver("repaired", f"{HEADER}\nNull,Tag,,10")
         deliver("edited", f"{HEADER}\nAnn,Lee,3/7/2015")
         await_settled_files(query, SETTLE)
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == LISTING_SHARES
     finally:
         query.stop()
     start_loading(loader, str(inbox), StreamRun(progress), SETTLE).awaitTermination()
