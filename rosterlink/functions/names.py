@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.subsequence import common_subsequence_length
+from rosterlink.functions.text import DOTTED_I
 
 # Two names belong to one person if their rounded score is strictly above this.
 NAME_THRESHOLD = 85
@@ -23,7 +24,7 @@ def name_key(name: Column) -> Column:
     Latin-1 characters beyond ASCII are dropped rather than folded, so a name with an accent has
     the same key as most of the garbled forms in which a wrong encoding leaves it.
     """
-    kept = F.regexp_replace(name, r"[\x80-\xff]", "")
+    kept = F.replace(F.regexp_replace(name, r"[\x80-\xff]", ""), F.lit(DOTTED_I), F.lit("i"))
     words = F.split(F.lower(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " ")), " ")
     return F.concat_ws(" ", F.sort_array(F.array_distinct(F.array_remove(words, ""))))
 

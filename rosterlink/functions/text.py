@@ -19,6 +19,9 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# The one letter whose lower case, by Unicode's full rules, is two characters: an i and a loose dot.
+DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 # Spark's collations for comparing by code point, and as many databases do: without regard to case
 # and to trailing spaces. Wherever a `collation` is taken, any other of Spark's will do as well.
 EXACT = "UTF8_BINARY"
@@ -51,7 +54,8 @@ def full_name(first: Column, last: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize every run of letters, so that `o'brien-LEE` becomes `O'Brien-Lee`."""
     # `initcap` only starts words after a space, so it needs help with anything but plain words.
-    runs = F.regexp_extract_all(text, F.lit(r"\pL+|\PL+"), 0)
+    undotted = F.regexp_replace(text, rf"(?<=\pL){DOTTED_I}", "i")
+    runs = F.regexp_extract_all(undotted, F.lit(r"\pL+|\PL+"), 0)
     cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\pL"), F.initcap(run)).otherwise(run))
     any_text = F.array_join(cased, "")
     return F.when(text.rlike(r"^[a-zA-Z ]*+\z"), F.initcap(text)).otherwise(any_text)

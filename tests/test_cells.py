@@ -42,6 +42,7 @@ def test_dates_follow_three_formats_with_an_optional_time(spark):
 
 def test_title_case_starts_again_after_every_non_letter(spark):
     expected = {"o'brien-LEE": "O'Brien-Lee", " ann  2nd\tx ": " Ann  2Nd\tX ", "ÉVA юн": "Éva Юн"}
+    expected["İPEK ÇELİK"] = "İpek Çelik"
     assert_maps(spark, title_case, expected | {"LEEⅢ ⅲ": "LeeⅢ ⅲ", "": "", None: None})
 
 

@@ -19,6 +19,7 @@ from tests.support import bag, physical_plan
 KNOWN_SCORES = [
     ("Maria Garcia", "GARCIA, maria", 100),
     ("Maria Garcia", "Maria Garcia-Lopez", 100),
+    ("İbrahim Işık", "Ibrahim Işık", 100),
     ("Jon Smith", "John Smith", 95),
     ("José Diaz", "Jose Diaz", 94),
     ("Joan Smith", "John Smith", 90),
