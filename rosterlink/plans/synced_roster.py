@@ -1,18 +1,20 @@
 """A stored roster that follows a student table in which rows are added, edited and deleted.
 
-Nobody says what has changed, so digests find it. One scan without a shuffle sums a hash over each
-table, and if both sums are the known ones, the refresh is done. Otherwise the hashes are summed per
+Nobody says what has changed, so digests find it. One scan without a shuffle sums a hash over all
+rows, and if that sum is the known one, the refresh is done. Otherwise the hashes are summed per
 student, on narrow rows, and only the students whose sum has moved are ranked and written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.text import EXACT
+from rosterlink.operators.joins import union_all
 from rosterlink.plans.roster import (
     ROSTER_COLUMNS,
     ROSTER_SOURCES,
@@ -64,8 +66,8 @@ class SyncedRoster:
                 return last
         stu = stu.where(is_eligible(self.collation)).select(*ROSTER_SOURCES)
         # Digests are taken before the rows they stand for, so an edit in between is found later.
-        digests = f"{self.collation}_{_table_digest(stu)}_{_table_digest(loc)}"
-        if exists(self.spark, self._marker(last, digests)):
+        digest = f"{self.collation}_{_digest_of_tables(stu, loc):016x}"
+        if exists(self.spark, self._marker(last, digest)):
             return last
 
         stored = None if last is None else self.students.read()
@@ -75,13 +77,14 @@ class SyncedRoster:
             self.students.upsert(updates.withColumn("version", F.lit(version)), version)
             self._complete_log(version)
             last = version
-        make_folder(self.spark, self._marker(last, digests))
+        make_folder(self.spark, self._marker(last, digest))
         return last
 
     def _touched(self, stu: DataFrame, loc: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The `id` and the new `digest`, null if no row is left, of the students to rank again."""
         stays = stu.join(school_names(loc), "sc", "left").withColumn("order", F.lit(self.collation))
-        digests = stays.groupBy("id").agg(_digest(stays.columns).alias("digest"))
+        total = F.sum(_row_hash(stays.columns).cast("decimal(28)"))
+        digests = stays.groupBy("id").agg(total.alias("digest"))
         if stored is None:
             return digests
         both = digests.join(stored.selectExpr("id", "digest AS known"), "id", "full")
@@ -118,19 +121,20 @@ class SyncedRoster:
             changed = self.students.read().where(f"version = {version} AND change IS NOT NULL")
             write_once(changed.select("id", "change", "details.*"), partition)
 
-    def _marker(self, version: int | None, digests: str) -> str:
-        return f"{self.folder}/digests/{version}_{digests}"
+    def _marker(self, version: int | None, digest: str) -> str:
+        return f"{self.folder}/digests/{version}_{digest}"
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """A sum over rows that their order does not change, and that any other difference does."""
-    values = (part for column in columns for part in (F.col(column), F.isnull(column)))
-    return F.sum(F.xxhash64(*values).cast("decimal(28)"))
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*(part for column in columns for part in (F.col(column), F.isnull(column))))
 
 
-def _table_digest(table: DataFrame) -> int:
-    """Tasks report their sums as they finish, so no stage follows the scan."""
-    total = Observation()
-    observed = table.observe(total, _digest(table.columns).alias("digest"))
-    observed.write.format("noop").mode("append").save()
-    return int(total.get["digest"] or 0)
+def _digest_of_tables(*tables: DataFrame) -> int:
+    """Each task hands back the sum of its rows' hashes, so no stage follows the scan."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(int(batch[0].to_numpy().sum()) for batch in batches)
+        yield pa.record_batch({"total": [total % 2**63]})
+
+    hashes = union_all([table.select(_row_hash(table.columns).alias("hash")) for table in tables])
+    return sum(row.total for row in hashes.mapInArrow(add_up, "total long").collect()) % 2**63
