@@ -13,6 +13,11 @@ BLOOM_WORDS = 750_000
 _BITS_PER_KEY = 4
 
 
+def as_key(column: str) -> Column:
+    """A whole number that stands for a value of any type in a `KeyFilter`. Null stays null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
 class KeyFilter:
     """Passes every row whose whole-number key is in the one column of `keys`, and few others.
 

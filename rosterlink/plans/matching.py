@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
 from rosterlink.functions.text import EXACT
 from rosterlink.operators.joins import join_optional_id, lookup
-from rosterlink.operators.key_filters import KeyFilter
+from rosterlink.operators.key_filters import KeyFilter, as_key
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
 from rosterlink.plans.synced_roster import SyncedRoster
@@ -130,8 +130,7 @@ def within_reach(roster: DataFrame, rows: DataFrame) -> DataFrame:
     """The students who share a birthdate, a number or a school with some row, and few others."""
 
     def keys(columns: Iterable[str]) -> Column:
-        hashes = (F.when(F.col(column).isNotNull(), F.xxhash64(column)) for column in columns)
-        return F.explode(F.array(*hashes)).alias("_key")
+        return F.explode(F.array(*map(as_key, columns))).alias("_key")
 
     asked = KeyFilter(rows.select(keys(ROSTER_COUNTERPARTS)))
     reached = asked.apply(roster.select("*", keys(ROSTER_COUNTERPARTS.values())), "_key")

@@ -1,15 +1,20 @@
-"""A stored match result whose unmatched rows get another chance when the roster has grown."""
+"""A stored match result that is brought up to date when the roster has changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.operators.joins import lookup, union_all
+from rosterlink.operators.key_filters import KeyFilter, as_key
 from rosterlink.plans.identities import IDENTITY
-from rosterlink.plans.matching import Matcher
+from rosterlink.plans.matching import MATCH_TYPES, ROSTER_COUNTERPARTS, Matcher
+from rosterlink.session import carry_over
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.schemas import ROW_KEY
 
+_LINK = ("match_type", "score", "notes", "id")
+
 
 class StoredMatches:
     """One row per enrollment row; `attempt` is the pass that linked it, null until one does."""
@@ -27,6 +32,24 @@ class StoredMatches:
         recovered = _attempt(unmatched, matcher, attempt).where("id IS NOT NULL")
         self.table.upsert(recovered)
 
+    def revise(self, changes: DataFrame, matcher: Matcher, attempt: int) -> None:
+        """Give every row the link that matching it anew would, at the cost of the `changes` only.
+
+        Those are the entries of a `SyncedRoster`'s log since the rows were matched. A row is in
+        doubt if its student is among them, or if one of them is now a candidate in the tier that
+        linked it or in an earlier one. Only the rows whose link then differs are written.
+        """
+        stored, present = self.table.read(), changes.where("change != 'removed'")
+        parts = [KeyFilter(changes.select("id")).apply(stored, "id")]
+        for tier, (column, counterpart) in enumerate(ROSTER_COUNTERPARTS.items()):
+            tried = stored.where(F.col("match_type").isin(*MATCH_TYPES[tier:]))
+            offered = KeyFilter(present.select(as_key(counterpart)))
+            parts.append(offered.apply(tried.withColumn("_key", as_key(column)), "_key"))
+        doubtful = carry_over(union_all(parts).drop("_key").distinct())
+        earlier = doubtful.select(*ROW_KEY, *_LINK)
+        revised = carry_over(_attempt(doubtful, matcher, attempt))
+        self.table.upsert(lookup(revised, earlier, earlier.columns, "left_anti"))
+
     def read(self) -> DataFrame:
         """The current link of every row."""
         return self.table.read().drop(*IDENTITY)
@@ -35,4 +58,4 @@ class StoredMatches:
 def _attempt(rows: DataFrame, matcher: Matcher, number: int) -> DataFrame:
     attempt = F.when(F.col("id").isNotNull(), number).alias("attempt")
     matches = matcher.match(rows.select(*ROW_KEY, *IDENTITY))
-    return matches.select(*ROW_KEY, *IDENTITY, "match_type", "score", "notes", "id", attempt)
+    return matches.select(*ROW_KEY, *IDENTITY, *_LINK, attempt)

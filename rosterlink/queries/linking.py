@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlink.functions.names import NAME_THRESHOLD, score_names
 from rosterlink.plans import clusters, contacts, tiers
 from rosterlink.plans.matching import Matcher
-from rosterlink.plans.roster import adopt_roster
+from rosterlink.plans.roster import adopt_roster, entered_before
 from rosterlink.plans.stored_matches import StoredMatches
+from rosterlink.plans.synced_roster import SyncedRoster
 from rosterlink.queries.district import MIDYEAR, District
 from rosterlink.session import new_work_folder, store
 from rosterlink.sources.schemas import ROW_KEY
@@ -76,6 +77,21 @@ def retry_rejects(
     return stored.read()
 
 
+def relink_changed_students(
+    spark: SparkSession, data_dir: str, cutoff: date = MIDYEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Link against the roster as of `cutoff`, then revise only what its later changes bear on."""
+    district, folder = District(spark, data_dir), output_dir or new_work_folder(spark, "relinking")
+    stu, loc = district.table("stu"), district.table("loc")
+    roster = SyncedRoster(spark, f"{folder}/roster")
+    stored = StoredMatches(spark, f"{folder}/matches")
+    first = roster.refresh(entered_before(stu, cutoff), loc)
+    stored.load(district.rows, Matcher(roster.read()))
+    roster.refresh(stu, loc)
+    stored.revise(roster.changes().where(f"version > {first}"), Matcher(roster.read()), attempt=2)
+    return stored.read()
+
+
 def contact_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each of the provider's contacts to the student to whom most of its rows link."""
     return contacts.majority_students(District(spark, data_dir).matches)

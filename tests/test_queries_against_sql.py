@@ -35,6 +35,7 @@ QUERIES = [
     linking.link_by_id,
     linking.link_by_location,
     linking.retry_rejects,
+    linking.relink_changed_students,
     linking.contact_crosswalk,
     linking.contact_identity_clusters,
     programs.writeback_dry_run,

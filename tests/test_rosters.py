@@ -9,6 +9,7 @@ from rosterlink.functions.text import LIKE_DATABASE
 from rosterlink.plans.matching import Matcher, within_reach
 from rosterlink.plans.profiles import LookupTables, student_profiles
 from rosterlink.plans.roster import ROSTER_SOURCES, clean_roster, excluded_rows
+from rosterlink.plans.stored_matches import StoredMatches
 from rosterlink.plans.stored_roster import StoredRoster
 from rosterlink.plans.synced_roster import SyncedRoster
 from tests.support import bag, table
@@ -69,7 +70,7 @@ def test_an_unchanged_table_costs_no_shuffle_and_a_change_only_its_students(
     assert synced.refresh(edited, loc) == 2
     assert spark.read.parquet(f"{synced.folder}/students/batch=2").select("id").collect() == [(6,)]
     stages = [len(jobs.getJobInfo(job).stageIds) for job in jobs.getJobIdsForGroup("unchanged")]
-    assert stages == [1, 1]
+    assert stages == [1]
 
 
 def test_a_refresh_that_stops_before_its_log_is_completed_by_the_next(spark, synced, monkeypatch):
@@ -93,6 +94,26 @@ def test_a_batch_links_alike_against_only_the_students_within_its_reach(district
     assert bag(Matcher(reached).match(batch)) == bag(district.matcher.match(batch))
 
 
+def test_stored_links_follow_the_log_and_only_those_that_differ_are_written(
+    spark, district, synced, tmp_path
+):
+    stu, loc = district.table("stu"), district.table("loc")
+    renamed = stu.where("id != 1").withColumn("ln", F.expr("if(id % 20 = 7, 'Renamed', ln)"))
+    moved = renamed.withColumn("sc", F.expr("if(id % 20 = 3, 900, sc)"))
+    synced.refresh(stu, loc)
+    stored = StoredMatches(spark, f"{tmp_path}/matches")
+    stored.load(district.rows, district.matcher)
+    before = bag(stored.read().drop("attempt"))
+    synced.refresh(moved, loc)
+    matcher = Matcher(synced.read())
+    stored.revise(synced.changes().where("version = 2"), matcher, attempt=2)
+
+    after = stored.read().drop("attempt")
+    assert bag(after) == bag(matcher.match(district.rows).select(after.columns))
+    written = spark.read.parquet(f"{tmp_path}/matches/batch=2").count()
+    assert 0 < written == (bag(after) - before).total()
+
+
 def test_a_database_collation_decides_who_is_excluded_and_which_row_is_chosen(spark, tmp_path):
     programs = ["k", "N  ", " K", "K\t", "  ", None]
     stays = [stay(n, n, sp=program) for n, program in enumerate(programs)]
