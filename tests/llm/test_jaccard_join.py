@@ -11,7 +11,6 @@ from rosterlink.llm import parity_sketches, queries
 from rosterlink.llm.jaccard_join import JaccardJoin
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
 from rosterlink.llm.statements import NEAR_COPIES
-from rosterlink.operators import components
 from tests.llm.corpora import (
     awkward_rows,
     documents,
@@ -123,9 +122,9 @@ def test_sketches_never_rule_out_a_link(monkeypatch, width, percent, fewest_bloc
 
 
 def test_even_a_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(components, "_merge_all", lambda _: pytest.fail("closed in one task"))
     chain = [" ".join(f"word{n}" for n in range(start, start + 44)) for start in range(0, 24, 4)]
     docs = documents(spark, [(n, text, "a") for n, text in enumerate([*chain, "on its own"])])
+    monkeypatch.setattr(type(docs), "coalesce", lambda *_: pytest.fail("closed in one task"))
     found = JaccardJoin(docs).components().select("doc_id", "component_id")
     assert dict(found.collect()) == dict.fromkeys(range(6), 0) | {6: 6}
 
