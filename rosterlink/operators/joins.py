@@ -64,6 +64,14 @@ def salted_lookup(
     return lookup(rows, table, [*keys, "_lane"], how).drop("_lane")
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` that first counts the keys of `rows`, to deal out the hot ones by `spread_by`."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("records"))
+    return salted_lookup(rows, table, sizes, spread_by, how)
+
+
 def join_optional_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join on an integer `key` that is often null. Those rows are scattered, not gathered."""
     stand_in = F.coalesce(key, F.xxhash64(*rows.columns))
@@ -100,9 +108,10 @@ def tiled_join(
     keys: Sequence[str],
     condition: Column | None = None,
     tile_rows: int = TILE_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Inner many-to-many join on `keys` and `condition`, with large keys spread over tiles."""
-    left, right, tile_keys = cut_into_tiles(left, right, keys, tile_rows)
+    left, right, tile_keys = cut_into_tiles(left, right, keys, tile_rows, sizes=sizes)
     joined = left.hint("merge").join(right, tile_keys).drop(*tile_keys[len(keys) :])
     return joined if condition is None else joined.where(condition)
 
@@ -113,17 +122,19 @@ def cut_into_tiles(
     keys: Sequence[str],
     tile_rows: int = TILE_ROWS,
     stretch: int = 1,
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Partition both sides by longer keys, also returned, that hold about `tile_rows` rows at most.
 
     The work for a key is the product of its two sides, which adaptive execution cannot see in the
     bytes of either. So a large key is salted on both sides: each row goes to one line of a grid
     and is copied along that line, and every pair of distinct rows meets in exactly one tile. A tile
-    takes `stretch` times as many rows of the right side.
+    takes `stretch` times as many rows of the right side. Whoever already has the `key_sizes` of the
+    large keys can pass them as `sizes`.
     """
     keys = list(keys)
     grids = listed_keys(
-        key_sizes(left, right, keys)
+        (key_sizes(left, right, keys) if sizes is None else sizes)
         .where(F.greatest("left_rows", "right_rows") > tile_rows)
         .selectExpr(
             *keys,

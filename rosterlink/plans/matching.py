@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
 from rosterlink.functions.text import EXACT
-from rosterlink.operators.joins import join_optional_id, lookup
+from rosterlink.operators.joins import join_optional_id, lookup, spread_lookup
 from rosterlink.operators.key_filters import KeyFilter, as_key
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
@@ -63,9 +63,9 @@ class Matcher:
 
     def link(self, identities: DataFrame) -> DataFrame:
         """Add `match_type`, `id`, `raw_score` and `score` to the table of some `Identities`."""
-        born = lookup(identities, self.best(identities, "birthdate"), ["birthdate", "name_key"])
+        numbered = self.with_numbered_student(identities)
         two_tiers = materialize(
-            self.with_numbered_student(born).select(
+            lookup(numbered, self.best(identities, "birthdate"), ["birthdate", "name_key"]).select(
                 *identities.columns,
                 F.when(F.col("id").isNotNull(), BY_BIRTHDATE)
                 .when(F.col("number_id").isNotNull(), BY_NUMBER)
@@ -91,10 +91,17 @@ class Matcher:
         """The best passing student for each name key and value of `block` among `probes`."""
         return self.names_by(block).best(probes, self.threshold)
 
+    def by_number(self, probes: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+        """Add to stored `probes` the `columns`, in SQL, of the student whose id is `school_id`.
+
+        A missing or placeholder number can stand with any share of the names, so it is salted.
+        """
+        numbered = self.students.where("id IS NOT NULL").selectExpr("id AS school_id", *columns)
+        return spread_lookup(probes, numbered, "school_id", probes.columns, how)
+
     def with_numbered_student(self, probes: DataFrame) -> DataFrame:
         """Add `number_id`, the student whose id is `school_id`, and their name's `number_score`."""
-        numbered = self.students.selectExpr("id school_id", "id number_id", "name_key _number_key")
-        joined = join_optional_id(probes, numbered, "school_id")
+        joined = self.by_number(probes, "id AS number_id", "name_key AS _number_key", how="left")
         scored = with_raw_score(
             joined.fillna("", "_number_key"), "name_key", "_number_key", "number_score"
         )

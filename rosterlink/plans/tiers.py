@@ -36,11 +36,9 @@ def birthdate_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
 def number_links(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """The rows whose student number is on the roster, flagged where the name does not fit."""
     names = Identities(rows, ["csv_fullname", "school_id"])
-    students = matcher.students.selectExpr(
-        "id AS school_id", "id", "fullname AS db_fullname", "name_key AS db_key"
-    )
+    numbered = matcher.by_number(names.table, "id", "fullname AS db_fullname", "name_key AS db_key")
     links = (
-        with_raw_score(names.table.join(students, "school_id"), "name_key", "db_key")
+        with_raw_score(numbered, "name_key", "db_key")
         .withColumns({"match_type": F.lit(BY_NUMBER), "score": rounded_score()})
         .withColumn("name_mismatch", is_name_mismatch(matcher.threshold))
         .withColumn("notes", match_notes(matcher.threshold))
@@ -116,8 +114,9 @@ def sweep_thresholds(
 
 def _two_offers(identities: DataFrame, matcher: Matcher, threshold: int) -> DataFrame:
     """Each identity with the students that its birthdate and its number point to."""
-    born = _with_offer(identities, identities, matcher, "birthdate", "birthdate", threshold)
-    return materialize(matcher.with_numbered_student(born))
+    numbered = matcher.with_numbered_student(identities)
+    offers = _with_offer(numbered, identities, matcher, "birthdate", "birthdate", threshold)
+    return materialize(offers)
 
 
 def _with_offer(

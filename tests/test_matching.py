@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.operators.joins import HOT_ROWS
 from rosterlink.plans.matching import BY_BIRTHDATE, BY_LOCATION, BY_NUMBER, NO_MATCH, Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.roster import ROSTER_COLUMNS, adopt_roster
@@ -106,6 +107,19 @@ def test_the_first_successful_tier_decides(rows, roster):
     assert {"csv_notes", "raw_birthdate", "remarks", "pem", "db_gr"} <= set(matches.columns)
 
 
+@pytest.mark.parametrize("number, student", [("5", 5), ("999999", None), ("NULL", None)])
+def test_a_number_that_very_many_names_share_is_spread_over_tasks(
+    spark, roster, settings, number, student
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    probes = spark.range(2 * HOT_ROWS).selectExpr("id AS name", f"bigint({number}) AS school_id")
+    found = Matcher(roster).by_number(probes, "id", how="left")
+    loads = found.groupBy("id", F.spark_partition_id()).count().collect()
+    assert {load.id for load in loads} == {student}
+    assert sum(load["count"] for load in loads) == 2 * HOT_ROWS
+    assert max(load["count"] for load in loads) < HOT_ROWS
+
+
 def test_threshold_and_ready_roster_are_parameters(spark, data_dir, roster):
     matches = linking.match_enrollments(spark, data_dir, threshold=100, roster=roster)
     assert set(matches.select("match_type", "id").collect()) == {(BY_NUMBER, 6), (NO_MATCH, None)}
