@@ -27,6 +27,10 @@ _MAX_SEGMENTED_LENGTH = 40
 # A key of more words is found by each of them alone, even among fine signatures.
 _MAX_WORDS = 4
 
+# With a signature of segments go the characters outside them, and how many of those a partner may
+# lack. Other signatures have nulls here.
+REMAINDER = ("remainder", "fewest_deleted", "most_deleted")
+
 
 def with_sketch(names: DataFrame, key: str) -> DataFrame:
     """Add `<key>_length`, `<key>_letters` and `<key>_words` for a column of name keys.
@@ -103,7 +107,8 @@ def _signatures(names: DataFrame, key: str, level: int, fine: bool, probing: boo
         ]
     else:
         parts.append(_signed(words, "word"))
-    return union_all([part.select(*names.columns, "signature") for part in parts])
+    kept = [*names.columns, "signature", *REMAINDER]
+    return union_all([part.select([c for c in kept if c in part.columns]) for part in parts])
 
 
 def _indexed_segments(rests: DataFrame, key: str, level: int, intact: int) -> DataFrame:
@@ -114,11 +119,12 @@ def _indexed_segments(rests: DataFrame, key: str, level: int, intact: int) -> Da
     cuts = rests.where(F.length(key) <= _MAX_SEGMENTED_LENGTH).selectExpr(
         "*", f"length({key}) AS size", f"explode({edit_limits}) AS edits", "0 AS passed"
     )
-    cuts = _signed(cuts, "word", "size", "edits")
+    cuts = _signed(cuts, "word", "size", "edits").withColumn("masked", F.col("rest"))
     for earlier in range(intact):
         cuts = cuts.withColumn("passed", F.expr("explode(sequence(passed, edits))"))
         cuts = _with_segment(cuts, key, f"passed + {earlier}", "0", intact)
-    return cuts
+    least_kept = f"({level} * edits + {399 - 2 * level}) DIV {400 - 2 * level}"
+    return _with_remainder(cuts, "0", f"least(edits, size - {least_kept})")
 
 
 def _probing_segments(rests: DataFrame, key: str, level: int, intact: int) -> DataFrame:
@@ -134,13 +140,13 @@ def _probing_segments(rests: DataFrame, key: str, level: int, intact: int) -> Da
         .selectExpr("*", f"{_least_common(f'length({key})', 'size', level)} AS common")
         .selectExpr("*", f"length({key}) + size - 2 * common AS edits", "0 deleted", "0 inserted")
     )
-    cuts = _signed(cuts, "word", "size", "edits")
+    cuts = _signed(cuts, "word", "size", "edits").withColumn("masked", F.col("rest"))
     for earlier in range(intact):
         for count, most in (("deleted", "size - common"), ("inserted", f"length({key}) - common")):
             cuts = cuts.withColumn(count, F.expr(f"explode(sequence({count}, {most}))"))
         segment = f"inserted + deleted + {earlier}"
         cuts = _with_segment(cuts, key, segment, "inserted - deleted", intact)
-    return cuts
+    return _with_remainder(cuts, f"length({key}) - common", f"length({key}) - common")
 
 
 def _with_segment(cuts: DataFrame, key: str, segment: str, shift: str, intact: int) -> DataFrame:
@@ -149,9 +155,17 @@ def _with_segment(cuts: DataFrame, key: str, segment: str, shift: str, intact: i
     start = f"int({span} * ({segment}) DIV (edits + {intact}))"
     end = f"int({span} * ({segment} + 1) DIV (edits + {intact}))"
     text = f"substring(rest, {start} + {shift} + 1, {end} - {start})"
+    masked = f"overlay(masked, repeat('_', {end} - {start}), {start} + {shift} + 1)"
+    cuts = cuts.withColumn("masked", F.expr(masked))
     return _signed(cuts, "signature", F.expr(segment), F.expr(text))
 
 
+def _with_remainder(cuts: DataFrame, fewest_deleted: str, most_deleted: str) -> DataFrame:
+    """Add the `REMAINDER`. The segments are `masked` by underscores, which no key has."""
+    values = ("replace(masked, '_')", f"int({fewest_deleted})", f"int({most_deleted})")
+    return cuts.withColumns(dict(zip(REMAINDER, map(F.expr, values))))
+
+
 def _signed(rows: DataFrame, *parts: Column | str) -> DataFrame:
     return rows.withColumn("signature", F.xxhash64(*parts))
 

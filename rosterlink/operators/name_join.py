@@ -27,6 +27,7 @@ from rosterlink.operators.name_filters import (
 )
 from rosterlink.operators.name_tiles import screen_tile
 from rosterlink.operators.ranking import first_per_key, top_per_key
+from rosterlink.operators.signature_join import PAIRS_PER_ROW, signature_join
 from rosterlink.session import materialize, task_count
 
 # A block with more pairs of rows than this is crowded.
@@ -57,6 +58,7 @@ class NameJoin:
     * Ordinary blocks are an equi-join whose condition discards hopeless pairs by their sketches.
     * Crowded blocks are also spread over tiles, and where both their sides are large, only names
       that share a signature meet at all. `fine_signatures` suit a block that grows with the data.
+      A signature that very many names share is extended until only similar ones do.
     * Below a threshold of 80 neither is selective, so tiles are searched by branch and bound.
     """
 
@@ -66,6 +68,7 @@ class NameJoin:
     min_signature_rows: int = MIN_SIGNATURE_ROWS
     tile_rows: int = TILE_ROWS
     fine_signatures: bool = False
+    pairs_per_row: float = PAIRS_PER_ROW
 
     def similar(
         self, probes: DataFrame, threshold: int = NAME_THRESHOLD, enough: int | None = None
@@ -152,11 +155,11 @@ class NameJoin:
         def signed(names: DataFrame, key: str, signatures) -> DataFrame:
             unsigned = names.join(large, block, "left_anti").withColumn("signature", F.lit(0))
             of_large = names.join(large, block, "left_semi")
-            return unsigned.union(signatures(of_large, key, threshold, self.fine_signatures))
+            return union_all([unsigned, signatures(of_large, key, threshold, self.fine_signatures)])
 
         asked = signed(asked, "name_key", probing_signatures)
         known = signed(known, "found_key", indexed_signatures)
-        pairs = tiled_join(asked, known, [*block, "signature"], plausible, self.tile_rows)
+        pairs = signature_join(asked, known, block, plausible, self.tile_rows, self.pairs_per_row)
         return pairs.select(self._pair_columns).distinct()
 
     def _screened_pairs(

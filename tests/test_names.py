@@ -12,7 +12,8 @@ from rosterlink.operators import name_tiles
 from rosterlink.operators.name_filters import indexed_signatures, probing_signatures
 from rosterlink.operators.name_join import ANY_SCORE, NameJoin
 from rosterlink.operators.name_tiles import Partners
-from rosterlink.session import materialize
+from rosterlink.operators.signature_join import signature_join
+from rosterlink.session import local_rows, materialize
 from tests import brute_force
 from tests.support import bag, physical_plan
 
@@ -176,7 +177,7 @@ def test_signatures_keep_most_pairs_of_a_block_apart(district):
 def meetings_of(names, threshold: int, fine: bool):
     known = indexed_signatures(names.toDF("found_key"), "found_key", threshold, fine)
     asked = probing_signatures(names, "name_key", threshold, fine)
-    return asked.join(known, "signature").drop("signature")
+    return asked.join(known, "signature").select("name_key", "found_key")
 
 
 def test_fine_signatures_bring_far_fewer_failing_pairs_together(district):
@@ -200,6 +201,32 @@ def test_fine_signatures_lose_no_pair_among_names_of_few_words(spark, threshold)
     assert passing <= set(meetings_of(names, threshold, fine=True).distinct().collect())
 
 
+def extended_meetings(spark, keys, threshold: int, pairs_per_row: float, fine: bool = True):
+    names = local_rows(spark, [(key,) for key in keys], "name_key STRING").repartition(4)
+    known = indexed_signatures(names.toDF("found_key"), "found_key", threshold, fine)
+    asked = probing_signatures(names, "name_key", threshold, fine)
+    return signature_join(asked, known, [], pairs_per_row=pairs_per_row).drop("signature")
+
+
+@pytest.mark.parametrize("threshold, fine", [(80, False), (85, True)])
+def test_extending_every_signature_loses_no_pair(spark, threshold, fine):
+    rng = random.Random(threshold)
+    words = ["".join(rng.choices("abcя\U00020000", k=rng.randint(1, 7))) for _ in range(20)]
+    names = [" ".join(rng.sample(words, rng.choice([1, 2, 2, 3])))[:13] for _ in range(50)]
+    keys = {key_of(mistyped(name, rng)) for name in names for _ in range(3)} - {""}
+    passing = {(a, b) for a in keys for b in keys if round(brute_force.raw_score(a, b)) > threshold}
+    assert len(passing) > 1.5 * len(keys)
+    assert passing <= set(extended_meetings(spark, keys, threshold, 0, fine).distinct().collect())
+
+
+def test_the_bearers_of_a_frequent_name_meet_only_if_they_are_similar(spark):
+    rng = random.Random(2)
+    keys = {"aaliyah " + "".join(rng.choices("bcdefghiklmnoprstuvz", k=5)) for _ in range(400)}
+    pairs = extended_meetings(spark, keys, 85, 0.1).distinct().collect()
+    failing = [pair for pair in pairs if round(brute_force.raw_score(*pair)) <= 85]
+    assert len(failing) < 0.02 * len(keys) ** 2
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_join_is_an_equi_join_that_prunes_in_its_condition(tables, strategy):
     people, probes = tables
