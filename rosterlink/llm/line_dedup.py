@@ -4,6 +4,9 @@ Each line hash gets a HyperLogLog sketch of its sites. Sketches merge by aggrega
 every page costs one sketch per task, and those of several crawls can be combined. An estimate far
 from the threshold decides at once; the lines near it have their sites counted exactly.
 
+The most frequent boilerplate is a set of hashes that each task looks its own lines up in. Only
+rarer boilerplate, if there is any, reaches the documents by a join, as positions to cut.
+
 Lines end at U+000A and are compared without the white space around them. Blank lines always stay,
 as does a line that one site repeats. A line on exactly `min_sites` sites goes. A null site adds
 to no count, but its documents are cleaned too. A null text stays null, and a text of nothing but
@@ -31,13 +34,16 @@ PRECISION = 12
 # An estimate decides only if it is this many standard errors, and a whole site, from the threshold.
 SAFETY_ERRORS = 6
 
-_WHITE_SPACE = " \t\v\f\r"
+# This many of the most frequent lines of boilerplate are known to every task.
+LISTED_LINES = 20_000
+
+_CONTENT = "btrim(line, ' \t\v\f\r')"
 
 
 def line_occurrences(docs: DataFrame, site: str | Column = "source") -> DataFrame:
     """For each line that is not blank: row_key, position, line_hash and a hash of `site`."""
     site = (F.col(site) if isinstance(site, str) else site).cast("string")
-    content = F.btrim(F.col("line"), F.lit(_WHITE_SPACE))
+    content = F.expr(_CONTENT)
     keyed = docs.select(
         row_key().alias("row_key"), F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), "text"
     )
@@ -93,6 +99,7 @@ def remove_boilerplate(
     site: str | Column = "source",
     min_sites: int = MIN_SITES,
     precision: int = PRECISION,
+    listed_lines: int = LISTED_LINES,
 ) -> DataFrame:
     """Take the widespread lines out of `text`, and add `removed_lines`, their positions from 0.
 
@@ -101,23 +108,40 @@ def remove_boilerplate(
     occurrences = carry_over(line_occurrences(docs, site))
     sketches = site_sketches(occurrences, precision)
     boilerplate = carry_over(widespread_lines(sketches, occurrences, min_sites, precision))
-    doomed = _occurrences_of(boilerplate, occurrences)
-    cuts = doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    cuts = broadcast_if_small(carry_over(cuts), 4 * F.size("positions"))
+    listed, rarer = _split_by_frequency(boilerplate, listed_lines)
+    positions, name = _positions_of(listed), unused_name(docs, "cut")
+    if rarer is not None:
+        doomed = _occurrences_of(rarer, occurrences)
+        cuts = carry_over(doomed.groupBy("row_key").agg(F.collect_set("position").alias("places")))
+        docs = attach(docs, broadcast_if_small(cuts, 4 * F.size("places")), name)
+        positions = F.sort_array(F.concat(positions, F.coalesce(F.col(name).places, F.array())))
+    removed = F.col("removed_lines")
+
+    def without_removed(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
 
-    name = unused_name(docs, "cut")
-    positions = F.col(name).positions
+    cleaned = F.when(F.size(removed) > 0, let(F.split("text", "\n"), without_removed))
+    marked = docs.withColumn("removed_lines", positions).drop(name)
+    return marked.withColumn("text", cleaned.otherwise(F.col("text")))
+
+
+def _split_by_frequency(lines: DataFrame, count: int) -> tuple[list[bytes], DataFrame | None]:
+    """The hashes of the `count` most frequent of the stored `lines`, and the others, if any."""
+    rank = F.struct("n_occurrences", "line_hash")
+    top = lines.select("n_occurrences", "line_hash").orderBy(rank.desc()).take(count + 1)
+    listed = [line.line_hash for line in top[:count]]
+    if len(top) <= count:
+        return listed, None
+    highest = F.struct(*map(F.lit, top[-1])).cast("struct<n_occurrences long, line_hash binary>")
+    return listed, lines.where(rank <= highest)
 
-    def without_positions(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
 
-    cleaned = let(F.split("text", "\n"), without_positions)
-    outputs = {
-        "text": F.when(positions.isNull(), F.col("text")).otherwise(cleaned),
-        "removed_lines": F.coalesce(positions, F.array()),
-    }
-    return attach(docs, cuts, name).withColumns(outputs).drop(name)
+def _positions_of(hashes: list[bytes]) -> Column:
+    """Where the lines with these hashes are in `text`. Spark turns the list into a hash set."""
+    listed = ", ".join(f"'{line_hash.hex()}'" for line_hash in hashes) or "NULL"
+    own = f"(line, position) -> if(md5({_CONTENT}) IN ({listed}), position, NULL)"
+    return F.expr(f"array_compact(transform(split(coalesce(text, ''), '\\n'), {own}))")
 
 
 def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.llm import corpus, exact_dedup, jaccard_join, line_dedup, mixing, sanitising
-from rosterlink.operators.joins import HOT_ROWS
+from rosterlink.operators.joins import HOT_ROWS, spread_lookup
 
 HOT = HOT_ROWS + 1_000
 ROWS = HOT + 1_000
@@ -32,7 +32,7 @@ def test_a_hot_key_is_shared_between_tasks(spark):
     groups = rows.groupBy("key").agg(F.count("*").alias("size"))
     for joined in (
         corpus.join_groups(rows, groups, ["key"], "size", ["id"]),
-        corpus.spread_lookup(rows, groups, "key", ["id"]),
+        spread_lookup(rows, groups, "key", ["id"]),
     ):
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(loads) == ROWS
@@ -50,9 +50,10 @@ def test_one_of_a_hot_family_of_near_copies_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(HOT, ROWS)]
 
 
-def test_hot_lines_are_judged_by_their_sites(spark):
+@pytest.mark.parametrize("listed", [0, line_dedup.LISTED_LINES])
+def test_hot_lines_are_judged_by_their_sites(spark, listed):
     lines = "concat_ws('\\n', 'seven', if(id % 7 < 5, 'five', ''), if(id % 7 < 4, 'four', ''))"
-    cleaned = line_dedup.remove_boilerplate(skewed(spark, lines))
+    cleaned = line_dedup.remove_boilerplate(skewed(spark, lines), listed_lines=listed)
     removed = {row.doc_id: row.removed_lines for row in cleaned.collect()}
     assert removed == {n: [] if n >= HOT else [0, 1] if n % 7 < 5 else [0] for n in range(ROWS)}
 

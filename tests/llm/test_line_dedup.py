@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
-from rosterlink.llm import line_dedup, queries
+import pytest
+
+from rosterlink.llm import corpus, line_dedup, queries
 from tests.llm.corpora import CLASHING, awkward_rows, documents, runs_python
-from tests.support import bag, sample_dir
+from tests.support import bag, physical_plan, sample_dir
 
 
 def cleaned_slowly(rows, min_sites):
@@ -27,12 +29,14 @@ def spread_rows(sites):
     return [(site, "\n".join(lines[site:]), f"site{site}") for site in range(sites)]
 
 
-def test_cleaning_equals_brute_force(spark):
+@pytest.mark.parametrize("listed", [0, 3, line_dedup.LISTED_LINES])
+def test_cleaning_equals_brute_force(spark, listed):
     rows = spread_rows(9) + awkward_rows()
     rows += [(100, "\n on 9\r\n\nown\non 9\n", f"site{n}") for n in range(6)]
     rows += [(101, "on 4\non 5", None), (102, "on 7\nstays\n" * 3_000, "site0")]
     rows += [(None, "home\non 8", "site0")] * 50
-    cleaned = line_dedup.remove_boilerplate(documents(spark, rows, "removed_lines"))
+    docs = documents(spark, rows, "removed_lines")
+    cleaned = line_dedup.remove_boilerplate(docs, listed_lines=listed)
     assert cleaned.columns == ["doc_id", "text", "source", *CLASHING, "removed_lines"]
     found = [(row.doc_id, row.text, tuple(row.removed_lines)) for row in cleaned.collect()]
     assert bag(found) == bag(cleaned_slowly(rows, 5))
@@ -47,6 +51,12 @@ def test_merged_coarse_sketches_still_decide_exactly(spark):
     assert min(row.n_sites for row in found) == 80
 
 
+def test_no_text_moves_while_all_boilerplate_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    plan = physical_plan(line_dedup.remove_boilerplate(documents(spark, spread_rows(30))))
+    assert "INSET" in plan and "Exchange" not in plan and "Join" not in plan
+
+
 def test_an_empty_table(spark):
     assert line_dedup.remove_boilerplate(documents(spark, [])).collect() == []
 
