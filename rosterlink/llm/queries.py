@@ -102,7 +102,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers, counted and digested, and all spans that sanitising replaces."""
+    """Each document's identifiers, counted and digested, and all spans that sanitising replaces.
+
+    `disclosure` says how far its most telling term gives an identifier away, if at least halfway.
+    """
     protection = sanitising.Protection()
     identifiers = [identifier.kind for identifier in protection.identifiers]
 
@@ -115,11 +118,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
         )
 
-    return sanitising.sanitise(read_documents(spark, data_dir), protection).select(
+    docs = read_documents(spark, data_dir)
+    return sanitising.sanitise(docs, protection, measure="disclosure").select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers),
         F.sha2(listed(identifiers), 256).alias("base_sha256"),
         listed(protection.kinds()).alias("spans"),
+        "disclosure",
     )
 
 

@@ -9,23 +9,29 @@ one removed, throughout every document with that entity. Documents without one a
 Probabilities are shares of all documents. A pair must occur in several distinct texts, since one
 text and its copies say nothing about a term in general. A passage that different texts share does.
 
+Entities and terms are not paired one by one. Those that occur in the very same texts have the same
+counts, so they form a class, and only classes meet: the addresses of a list that is posted twice
+are one. Nor does a term meet an entity if it is too common to disclose it even at best.
+
 A null or empty text has no spans and stays as it is. Whole texts are searched, at any length. A
-disclosure equal to a threshold reaches it. Every row comes back and counts as a document, also if
-it is repeated or has no id. An empty table gives an empty result. A column `spans` is replaced.
+disclosure equal to a threshold reaches it. An entity that every document has is hidden, but holds
+no information, so all its disclosures are 0. Every row comes back and counts as a document, also
+if it is repeated or has no id. An empty table gives an empty result. A column `spans` is replaced.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, spread_lookup, unused_name
+from rosterlink.llm.corpus import attach, broadcast_if_small, row_key, unused_name
 from rosterlink.llm.expressions import let, matches, running
 from rosterlink.llm.identifiers import STANDARD, Identifier, mentions
-from rosterlink.operators.joins import lookup, salted_lookup, tiled_join
+from rosterlink.operators.joins import lookup, salted_lookup, spread_lookup, tiled_join
 from rosterlink.session import carry_over, task_count
 
 # The kinds of the spans that are found by their disclosure.
@@ -33,19 +39,22 @@ GENERALISED, REMOVED = "suggestive", "revealing"
 
 _TERM = r"[a-z\p{L}\p{M}\p{N}]+"
 _SPAN_BYTES = 80
+_PAIR = ("entity_class", "term_class")
 
 
 @dataclass(frozen=True)
 class Protection:
     """What is protected, and how strictly.
 
-    A term is judged once `min_texts` distinct texts have it together with an entity.
+    A term is judged once `min_texts` distinct texts have it together with an entity. Disclosures
+    from `report_from` are measured even if they change nothing, to show how near a text comes.
     """
 
     identifiers: Sequence[Identifier] = STANDARD
     generalise_from: float = 0.8
     remove_from: float = 0.95
     min_texts: int = 2
+    report_from: float = 0.5
 
     def kinds(self) -> list[str]:
         """All kinds of spans."""
@@ -62,85 +71,134 @@ class Sanitiser:
             F.sum("n_rows").alias("copies"), F.min("row_key").alias("row_key")
         )
         self._texts = carry_over(texts)
+        self._n_docs = docs.count()
+        recurs = F.col("n_texts") >= protection.min_texts
+
         entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-        holders = self._texts.select("digest", "copies", entity)
-        entities = holders.groupBy("entity").agg(
-            F.sum("copies").alias("entity_docs"), F.count("*").alias("entity_texts")
-        )
-        recurring = entities.where(F.col("entity_texts") >= protection.min_texts)
-        holders = spread_lookup(holders, recurring.drop("entity_texts"), "entity", ["digest"])
-        holders = carry_over(holders)
-        wanted = self._texts.join(holders.select("digest").distinct(), "digest")
-        self._terms = carry_over(_terms_of_texts(docs, carry_over(wanted.drop("copies"))))
-        terms = self._terms.withColumn("exposed", F.size("places") > 0).drop("places")
-        self._together = tiled_join(holders, terms, ["digest"])
-
-    def disclosures(self) -> DataFrame:
+        held = self._texts.select("digest", "copies", entity)
+        entities = held.groupBy("entity").agg(*_text_set(), F.sum("copies").alias("entity_docs"))
+        self._entities = _Classes(held, entities.where(recurs), "entity")
+
+        wanted = self._texts.join(self._entities.holders, "digest", "left_semi")
+        self._places = carry_over(_terms_of_texts(docs, carry_over(wanted.drop("copies"))))
+        exposed = F.bool_or(F.size("places") > 0).alias("exposed")
+        terms = self._places.groupBy("term").agg(*_text_set(), exposed)
+        terms = terms.where(recurs & F.col("exposed")).join(_term_docs(docs), "term")
+        self._terms = _Classes(self._places.drop("places"), terms, "term")
+
+    def meetings(self, floor: float = -math.inf) -> DataFrame:
+        """Each text's `entity_class` and `term_class` whose disclosure could reach `floor`."""
+        at_best = self._disclosure(F.least("entity_docs", "term_docs"))
+        return tiled_join(self._entities.holders, self._terms.holders, ["digest"], at_best >= floor)
+
+    def disclosures(self, floor: float = -math.inf) -> DataFrame:
         """For each `entity` and `term` that share enough texts: their counts and `disclosure`.
 
-        Occurrences inside identifiers count too. A term that has no others in the entity's
-        documents is left out, since it disappears with the identifiers.
+        Occurrences inside identifiers count too. A term that has no others beside any recurring
+        entity is left out, since it disappears with the identifiers. Unlike `with_spans`, this
+        spells the classes out, so it grows with a text's entities times its terms.
         """
-        pairs = self._together.groupBy("entity", "entity_docs", "term").agg(
-            F.sum("copies").alias("shared_docs"),
-            F.count("*").alias("shared_texts"),
-            F.bool_or("exposed").alias("exposed"),
-        )
-        supported = F.col("shared_texts") >= self._protection.min_texts
-        pairs = carry_over(pairs.where(supported & F.col("exposed")).drop("exposed"))
-
-        spellings = F.regexp_extract_all("text", F.lit(_TERM), 0)
-        in_text = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
-        terms = self._docs.select(F.explode(in_text).alias("term"))
-        term_docs = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
-        counted = spread_lookup(pairs, term_docs, "term", ["entity"], "left")
-        unexplained = F.log(F.greatest("term_docs", "shared_docs") / F.col("shared_docs"))
-        information = F.log(self._docs.count() / F.col("entity_docs"))
-        return counted.withColumn("disclosure", 1 - F.try_divide(unexplained, information))
-
-    def with_spans(self, taxonomy: DataFrame | None = None) -> DataFrame:
+        pairs = self._judged(self.meetings(floor), floor)
+        for name, classes in (("entity", self._entities), ("term", self._terms)):
+            members = classes.members.select(name, f"{name}_class")
+            pairs = tiled_join(pairs, members, [f"{name}_class"])
+        counts = ("entity_docs", "term_docs", "shared_docs", "shared_texts")
+        return pairs.select("entity", "term", *counts, "disclosure")
+
+    def with_spans(
+        self, taxonomy: DataFrame | None = None, measure: str | None = None
+    ) -> DataFrame:
         """The documents with `spans`, an ordered array of (start, end, kind, replacement).
 
         `taxonomy` (term, broader) gives lower-case terms their generalisations. Other terms become
-        [NUMBER], [NAME] or [TERM], by their shape.
+        [NUMBER], [NAME] or [TERM], by their shape. `measure` names a further column, for the
+        highest disclosure of a document's terms; it is null if none reaches `report_from`.
         """
-        risky = self.disclosures().where(F.col("disclosure") >= self._protection.generalise_from)
-        risky = carry_over(risky.select("entity", "term", "disclosure"))
+        protection, telling = self._protection, self._telling_terms()
         if taxonomy is None:
-            risky = risky.withColumn("broader", F.lit(None).cast("string"))
+            telling = telling.withColumn("broader", F.lit(None).cast("string"))
         else:
             broader = taxonomy.groupBy("term").agg(F.min("broader").alias("broader"))
-            risky = lookup(risky, broader, "term")
-        exposed = self._together.where("exposed").select("digest", "entity", "term")
-        sizes = exposed.groupBy("entity", "term").agg(F.count("*").alias("records"))
-        verdicts = (
-            salted_lookup(exposed, risky, sizes, ["digest"], "inner")
-            .groupBy("digest", "term", "broader")
-            .agg((F.max("disclosure") >= self._protection.remove_from).alias("removed"))
-        )
+            telling = spread_lookup(carry_over(telling), broader, "term", ["digest"], "left")
+        removed = F.col("disclosure") >= protection.remove_from
+        kind = F.when(removed, REMOVED).otherwise(GENERALISED)
+        replacement = F.when(removed, "").otherwise(F.coalesce("broader", "shape"))
+        span = F.struct("start", "end", kind.alias("kind"), replacement.alias("replacement"))
+        if_risky = F.when(F.col("disclosure") >= protection.generalise_from, span)
         terms = (
-            self._terms.join(verdicts, ["digest", "term"])
-            .select("digest", "broader", "removed", F.inline("places"))
-            .withColumn("kind", F.expr(f"if(removed, '{REMOVED}', '{GENERALISED}')"))
-            .withColumn("replacement", F.expr("if(removed, '', coalesce(broader, shape))"))
+            telling.select("digest", "broader", "disclosure", F.inline("places"))
             .groupBy("digest")
-            .agg(F.collect_list(F.struct("start", "end", "kind", "replacement")).alias("terms"))
+            .agg(F.collect_list(if_risky).alias("terms"), F.max("disclosure").alias("highest"))
         )
         copies = self._texts.selectExpr("digest", "copies AS records")
         rows = salted_lookup(self._rows, terms, copies, ["row_key"])
         ordered = _ordered_spans(F.col("mentions"), F.coalesce("terms", F.array()))
-        spans = carry_over(rows.select("row_key", ordered.alias("spans")))
+        spans = carry_over(rows.select("row_key", ordered.alias("spans"), "highest"))
 
         name = unused_name(self._docs, "found")
         found = attach(self._docs, broadcast_if_small(spans, _SPAN_BYTES * F.size("spans")), name)
-        return found.withColumn("spans", F.coalesce(F.col(name).spans, F.array())).drop(name)
+        outputs = {"spans": F.coalesce(F.col(name).spans, F.array())}
+        if measure:
+            outputs[measure] = F.col(name).highest
+        return found.withColumns(outputs).drop(name)
+
+    def _telling_terms(self) -> DataFrame:
+        """The `places` of each text's terms that disclose enough, and the highest `disclosure`."""
+        floor = min(self._protection.report_from, self._protection.generalise_from)
+        meetings = self.meetings(floor)
+        pairs = self._judged(meetings, floor)
+        sizes = pairs.selectExpr(*_PAIR, "shared_texts AS records")
+        met, pairs = meetings.select("digest", *_PAIR), pairs.select(*_PAIR, "disclosure")
+        highest = (
+            salted_lookup(met, pairs, sizes, ["digest"], "inner")
+            .groupBy("digest", "term_class")
+            .agg(F.max("disclosure").alias("disclosure"))
+        )
+        terms = self._terms.members.join(pairs, "term_class", "left_semi")
+        sizes = self._terms.members.selectExpr("term", "n_texts AS records")
+        places = salted_lookup(self._places, terms, sizes, ["digest"], "inner")
+        return places.join(highest, ["digest", "term_class"])
+
+    def _judged(self, meetings: DataFrame, floor: float) -> DataFrame:
+        """The pairs of classes that share enough texts and have a `disclosure` from `floor`."""
+        pairs = meetings.groupBy(*_PAIR, "entity_docs", "term_docs").agg(
+            F.sum("copies").alias("shared_docs"), F.count("*").alias("shared_texts")
+        )
+        pairs = pairs.withColumn("disclosure", self._disclosure(F.col("shared_docs")))
+        supported = F.col("shared_texts") >= self._protection.min_texts
+        return carry_over(pairs.where(supported & (F.col("disclosure") >= floor)))
+
+    def _disclosure(self, shared_docs: Column) -> Column:
+        unexplained = F.log(F.col("term_docs") / shared_docs)
+        information = F.log(self._n_docs / F.col("entity_docs"))
+        return F.coalesce(1 - F.try_divide(unexplained, information), F.lit(0.0))
+
+
+class _Classes:
+    """Entities or terms, as `name` says, merged where their texts and their documents are the same.
+
+    `members` has each of `counted` with its `<name>_class`. `holders` has the rows of `held`, which
+    says what each text holds, for one member of each class.
+    """
+
+    def __init__(self, held: DataFrame, counted: DataFrame, name: str):
+        label, docs = f"{name}_class", f"{name}_docs"
+        identity = F.unhex(F.md5(F.concat_ws(" ", "text_set", docs))).alias(label)
+        self.members = carry_over(counted.select(name, identity, docs, "n_texts"))
+        firsts = self.members.groupBy(label, docs).agg(F.min(name).alias(name))
+        sizes = self.members.selectExpr(name, "n_texts AS records")
+        holders = salted_lookup(held, firsts, sizes, ["digest"], "inner")
+        self.holders = carry_over(holders.drop(name))
 
 
 def sanitise(
-    docs: DataFrame, protection: Protection = Protection(), taxonomy: DataFrame | None = None
+    docs: DataFrame,
+    protection: Protection = Protection(),
+    taxonomy: DataFrame | None = None,
+    measure: str | None = None,
 ) -> DataFrame:
     """Rewrite `text`, and add the `spans` of the original text that were replaced."""
-    found = Sanitiser(docs, protection).with_spans(taxonomy)
+    found = Sanitiser(docs, protection).with_spans(taxonomy, measure)
     return found.withColumn("text", rewritten(F.col("text"), F.col("spans")))
 
 
@@ -178,6 +236,21 @@ def _rows_with_mentions(docs: DataFrame, protection: Protection) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
 
 
+def _text_set() -> list[Column]:
+    """Aggregates for a group's `n_texts`, and for `text_set`, which names them in any order."""
+    words = (f"conv(hex(substr(digest, {start}, 8)), 16, 10)" for start in (1, 9))
+    sums = (F.sum(F.expr(word).cast("decimal(28)")) for word in words)
+    return [F.count("*").alias("n_texts"), F.concat_ws(" ", *sums).alias("text_set")]
+
+
+def _term_docs(docs: DataFrame) -> DataFrame:
+    """In how many of all documents each `term` occurs."""
+    spellings = F.regexp_extract_all("text", F.lit(_TERM), 0)
+    in_text = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
+    terms = docs.select(F.explode(in_text).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("term_docs"))
+
+
 def _terms_of_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each `term` of each `wanted` text, with its `places` outside the mentions."""
     wanted = broadcast_if_small(wanted, _SPAN_BYTES * F.size("mentions"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +40,35 @@ def spans_slowly(text):
     return [(kind, *hit.span()) for kind, hit in hits if is_valid(kind, hit[0])]
 
 
+def disclosing_slowly(texts):
+    """For each text, the spans of its telling terms and its highest disclosure from 0.5."""
+
+    def entities(text):
+        return {text[start:end] for _, start, end in spans_slowly(text)}
+
+    def terms(text):
+        return {term.lower() for term in re.findall(r"[^\W_]+", text)}
+
+    held = [(text, entities(text), terms(text)) for text in texts]
+
+    def disclosure(entity, term):
+        shared = [text for text, found, used in held if entity in found and term in used]
+        prior = sum(entity in found for _, found, _ in held) / len(held)
+        posterior = len(shared) / sum(term in used for *_, used in held)
+        judged = len(set(shared)) > 1 and prior < 1
+        return math.log(posterior / prior) / -math.log(prior) if judged else 0
+
+    for text, found, _ in held:
+        levels = {
+            hit.span(): max((disclosure(entity, hit[0].lower()) for entity in found), default=0)
+            for hit in re.finditer(r"[^\W_]+", text)
+            if not any(a <= hit.start() and hit.end() <= b for _, a, b in spans_slowly(text))
+        }
+        kinds = {span: "revealing" if n >= 0.95 else "suggestive" for span, n in levels.items()}
+        spans = tuple((*span, kind) for span, kind in kinds.items() if levels[span] >= 0.8)
+        yield text, spans, max((n for n in levels.values() if n >= 0.5), default=None)
+
+
 def test_identifiers_equal_plain_regular_expressions(spark):
     rng = random.Random(14)
     bits = [*"..@+- _(a😀é\n1", "25", "256", "0007", "1.2.", "x@y.z", "+1 555"]
@@ -106,6 +136,49 @@ def test_a_signature_of_different_texts_discloses_but_copies_do_not(spark):
     assert bag(sanitise(docs).select("doc_id", "text")) == bag(enumerate(changed + others))
 
 
+def test_added_spans_and_disclosures_equal_brute_force(spark):
+    rng = random.Random(3)
+
+    def person(n):
+        parts = [f"p{n}@example.org", f"10.0.0.{n}", f"Name{n}", f"trade{n // 2}", f"town{n // 5}"]
+        return parts if n % 3 == 0 else rng.sample(parts, 4)
+
+    def letter(people):
+        words = [word for n in rng.sample(range(30), people) for word in person(n)]
+        return " ; ".join(words + [f"w{rng.randrange(60)}" for _ in range(4)])
+
+    texts = [letter(people) for people in [0] * 211 + [1] * 60 + [2] * 20 + [6] * 3]
+    texts += texts[-30:] + [""]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "highest")
+    rows = Sanitiser(docs).with_spans(measure="highest").select("text", "spans", "highest")
+    found = [
+        (text, tuple(span[:3] for span in spans if span.kind not in PATTERNS), highest)
+        for text, spans, highest in rows.collect()
+    ]
+    assert bag(found) == bag(disclosing_slowly(texts))
+    assert {span[2] for _, spans, _ in found for span in spans} == {"suggestive", "revealing"}
+    assert any(highest and not spans for _, spans, highest in found)
+
+
+def test_long_lists_of_addresses_do_not_pair_each_with_each_name(spark):
+    listed = "\n".join(f"Name{n} <p{n}@example.org>" for n in range(2_000))
+    texts = [f"Members\n{listed}", f"{listed}\nRegards", *["Members Regards"] * 50]
+    sanitiser = Sanitiser(documents(spark, [(n, text, "a") for n, text in enumerate(texts)]))
+    assert sanitiser.meetings().count() == 2
+    kinds = Counter(span.kind for row in sanitiser.with_spans().collect() for span in row.spans)
+    assert kinds == {"email": 4_000, "revealing": 4_000}
+
+
+def test_an_entity_of_every_document_is_hidden_and_no_term_discloses_it(spark):
+    docs = documents(spark, [(n, f"Page {n} Zorbel zq@example.org", "a") for n in range(5)])
+    sanitiser = Sanitiser(docs)
+    disclosures = dict(sanitiser.disclosures().select("term", "disclosure").collect())
+    assert disclosures == {"page": 0, "zorbel": 0}
+    assert sanitiser.meetings(0.5).isEmpty()
+    changed = sanitiser.with_spans().select(rewritten(F.col("text"), F.col("spans")))
+    assert bag(changed) == bag([(f"Page {n} Zorbel [EMAIL]",) for n in range(5)])
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
