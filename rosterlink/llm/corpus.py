@@ -92,14 +92,6 @@ def join_groups(
     return salted_lookup(rows, groups.hint("merge"), sizes, spread_by, "inner")
 
 
-def spread_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A `lookup` that first counts the keys of `rows`, to deal out the hot ones by `spread_by`."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("records"))
-    return salted_lookup(rows, table, sizes, spread_by, how)
-
-
 def attach(docs: DataFrame, table: DataFrame, name: str, key: Column | None = None) -> DataFrame:
     """Add as the struct `name` the row of `table` that has the document's `row_key`, or null."""
     own_key = unused_name(docs, "own_key")

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, spread_lookup, take_rows
+from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, take_rows
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
 from rosterlink.llm.sketch_buckets import SHARD_SHINGLES, bucket_members, describe_sets
 from rosterlink.operators.components import with_component
-from rosterlink.operators.joins import lookup, salted_lookup
+from rosterlink.operators.joins import lookup, salted_lookup, spread_lookup
 from rosterlink.session import carry_over
 
 # A side of a tile weighs about this much. A set weighs its shingles and `_ROW_WEIGHT` more.
@@ -138,10 +138,11 @@ class JaccardJoin:
         return carry_over(with_component(nodes, "node", edges).drop("node"))
 
     def _compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """Link within tiles. The text of a set that lies in very many is sent by several tasks."""
         similarity = self._similarity
         places = tiles.select("pivot", "x", "y", "probes", "component", "row_key")
         return (
-            lookup(places, self._texts, "row_key", "inner")
+            spread_lookup(places, self._texts, "row_key", ["pivot", "x", "y"])
             .drop("row_key")
             .groupBy("pivot", "x", "y")
             .applyInArrow(lambda tile: _link(tile, similarity, spanning), from_arrow_schema(_LINKS))

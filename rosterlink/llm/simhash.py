@@ -25,10 +25,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import repeat_rows, row_key, spread_lookup, take_rows
+from rosterlink.llm.corpus import repeat_rows, row_key, take_rows
 from rosterlink.llm.expressions import WORD, ascii_lower
 from rosterlink.operators.components import with_component
-from rosterlink.operators.joins import TILE_ROWS, salted_lookup, tiled_join
+from rosterlink.operators.joins import TILE_ROWS, salted_lookup, spread_lookup, tiled_join
 from rosterlink.session import carry_over
 
 BITS = 64
