@@ -5,6 +5,9 @@ text's key to its bucket. An overfull bucket is split on its next bit, and the d
 when it lacks that bit. Each bucket has one owner task, which chains the entries of a key and
 merges two only if their bytes are equal.
 
+Spark's own functions normalise and hash each text once, and look up its bucket. Where copies crowd
+a range of keys, they are merged by partial aggregation on the way, so no owner gets them all.
+
 Texts are equal if they are identical after lower-casing A to Z; a null text is empty. Whole texts
 are compared, whatever their length. Of equal texts the largest `doc_id` stays, a null id being
 the smallest. Repeated rows all count in `group_size` and share a verdict; `drop_copies` keeps one
@@ -13,23 +16,22 @@ of them. An empty table gives an empty result. Other columns play no part.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink import storage
 from rosterlink.llm.corpus import row_key, take_rows, task_bytes
-from rosterlink.llm.text_arrays import slices, text_function
+from rosterlink.llm.expressions import ascii_lower
+from rosterlink.llm.text_arrays import slices
 from rosterlink.operators.joins import salted_lookup
 from rosterlink.session import new_work_folder, store
 
@@ -39,6 +41,9 @@ KEY_BITS = 48
 # The directory has a byte for each of at most 2 ** MAX_DEPTH slots. Buckets grow beyond that.
 MAX_DEPTH = 22
 
+# Copies crowd a range of keys if they would fill more than this share of a bucket.
+_CROWDED_SHARE = 0.25
+
 _ENTRY_BYTES = 256
 _BUFFER_BYTES = 8 << 20
 _ENTRIES = pa.schema(
@@ -128,23 +133,21 @@ def build_index(
     """
     spark = docs.sparkSession
     path = path or new_work_folder(spark, "text-index")
-    members = docs.select(
-        row_key().alias("row_key"),
-        text_function(_digests, "binary").alias("digest"),
-        F.expr(f"coalesce(octet_length(text), 0) + {_ENTRY_BYTES}L AS bytes"),
-    )
-    sizes = store(members, f"{path}/members").select("digest", "bytes")
-    entries = docs.selectExpr("binary(text) text", "bigint(doc_id) keep_id", "1L group_size")
+    hashed = _hashed(docs)
+    sizes = store(hashed.drop("text"), f"{path}/members").select("digest", "bytes")
+    entries = hashed.selectExpr("digest", "text", "row_key.doc_id AS keep_id", "1L AS group_size")
     directory = Directory(key_bits=key_bits)
     if previous:
         directory, known = previous.directory, previous.entries()
         sizes = sizes.union(known.select("digest", F.octet_length("text") + _ENTRY_BYTES))
         entries = entries.union(known.select(entries.columns))
 
-    directory = _grown(directory, sizes, bucket_bytes or task_bytes(spark))
+    capacity = bucket_bytes or task_bytes(spark)
+    load, copies = _histograms(directory, sizes, capacity)
+    directory = directory.split_overfull(load, capacity)
     schema = from_arrow_schema(_ENTRIES)
     (
-        entries.mapInArrow(partial(_route, directory), schema)
+        _route(entries, directory, crowded=copies > _CROWDED_SHARE * capacity)
         .repartitionById(int(directory.buckets()[-1]) + 1, F.col("bucket"))
         .sortWithinPartitions("key")
         .mapInArrow(lambda batches: _to_batches(_chain(batches)), schema)
@@ -164,14 +167,50 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return take_rows(docs, orders.withColumn("copies", F.expr("int(row_key = keeper)")))
 
 
-def _grown(directory: Directory, sizes: DataFrame, capacity: int) -> Directory:
-    """Fit the directory to a histogram of the distinct texts with some eight bars to a bucket."""
+def _hashed(docs: DataFrame) -> DataFrame:
+    """A stored table of each row's `row_key`, normalised `text`, its `digest` and its `bytes`."""
+    whole = F.coalesce("text", F.lit(""))
+    # On ASCII `lower` does the same as `translate`, many times faster.
+    is_ascii = F.octet_length(whole) == F.length(whole)
+    text = F.when(is_ascii, F.lower(whole)).otherwise(ascii_lower(whole)).cast("binary")
+    hashed = docs.select(row_key().alias("row_key"), text.alias("text")).selectExpr(
+        "*", "unhex(sha2(text, 256)) AS digest", f"octet_length(text) + {_ENTRY_BYTES}L AS bytes"
+    )
+    folder = new_work_folder(docs.sparkSession, "hashed-texts")
+    hashed.write.parquet(folder, compression="zstd")
+    return docs.sparkSession.read.schema(hashed.schema).parquet(folder)
+
+
+def _leading_bits(count: int) -> Column:
+    """The first `count` bits of `digest`, 63 at most, as a number."""
+    high, low = (f"bigint(conv(hex(substr(digest, {at}, 4)), 16, 10))" for at in (1, 5))
+    return F.expr(f"shiftright(shiftleft({high}, 31) | shiftright({low}, 1), {63 - count})")
+
+
+def _histograms(directory: Directory, sizes: DataFrame, capacity: int) -> list[np.ndarray]:
+    """The bytes of distinct texts and of their copies by key prefix, some eight bars a bucket."""
     buckets = (sizes.agg(F.sum("bytes")).first()[0] or 0) // capacity
     bits = min(max(buckets.bit_length() + 3, directory.depth), MAX_DEPTH, directory.key_bits)
-    prefix = F.expr(f"shiftright(bigint(conv(hex(substr(digest, 1, 4)), 16, 10)), {32 - bits})")
-    prefixes, filled = sizes.distinct().groupBy(prefix).sum("bytes").toArrow().columns
-    load = np.bincount(prefixes.to_numpy(), filled.to_numpy(), minlength=1 << bits)
-    return directory.split_overfull(load, capacity)
+    bars = sizes.groupBy("digest", "bytes").count().groupBy(_leading_bits(bits))
+    prefixes, *heights = bars.agg(F.sum("bytes"), F.expr("sum(bytes * (count - 1))")).toArrow()
+    return [np.bincount(prefixes.to_numpy(), bar.to_numpy(), 1 << bits) for bar in heights]
+
+
+def _route(entries: DataFrame, directory: Directory, crowded: np.ndarray) -> DataFrame:
+    """Address entries to their buckets, and merge the copies under each `crowded` key prefix.
+
+    The lookup table has a row for each prefix, so at most 2 ** MAX_DEPTH.
+    """
+    buckets = directory.buckets().repeat(len(crowded) >> directory.depth).astype(np.int32)
+    table = pa.table({"prefix": np.arange(len(crowded)), "bucket": buckets, "crowded": crowded})
+    lengths = {"prefix": len(crowded).bit_length() - 1, "key": directory.key_bits}
+    keyed = entries.withColumns({name: _leading_bits(bits) for name, bits in lengths.items()})
+    addressed = keyed.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "prefix")
+    direct = addressed.where("NOT crowded").select(_ENTRIES.names)
+    if not crowded.any():
+        return direct
+    equal = addressed.where("crowded").groupBy("bucket", "key", "digest", "text")
+    return direct.union(equal.agg(F.max("keep_id"), F.sum("group_size")))
 
 
 @dataclass
@@ -189,41 +228,6 @@ class _Entry:
             self.keep_id = keep_id
 
 
-def _normalised(text: bytes | None) -> bytes:
-    return (text or b"").lower()
-
-
-def _digests(texts: pa.Array) -> pa.Array:
-    raw = texts.cast(pa.binary()).to_pylist()
-    return pa.array([hashlib.sha256(_normalised(text)).digest() for text in raw], pa.binary())
-
-
-def _route(directory: Directory, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address a task's texts to their buckets. A text that keeps recurring is sent only once."""
-    buckets = directory.buckets()
-
-    def merged() -> Iterator[_Entry]:
-        recent, older, held = {}, {}, 0
-        for raw, keep_id, group_size in _to_rows(batches):
-            text = _normalised(raw)
-            if text not in recent:
-                if held > _BUFFER_BYTES:
-                    yield from older.values()
-                    recent, older, held = {}, recent, 0
-                recent[text] = older.pop(text, None) or new_entry(text)
-                held += len(text) + _ENTRY_BYTES
-            recent[text].absorb(keep_id, group_size)
-        yield from (older | recent).values()
-
-    def new_entry(text: bytes) -> _Entry:
-        digest = hashlib.sha256(text).digest()
-        key = int.from_bytes(digest[:8]) >> (64 - directory.key_bits)
-        slot = key >> (directory.key_bits - directory.depth)
-        return _Entry(int(buckets[slot]), key, digest, text, None, 0)
-
-    return _to_batches(merged())
-
-
 def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[_Entry]:
     """Merge equal texts among entries sorted by key, holding one key's chain at a time."""
     entries = (_Entry(*row) for row in _to_rows(batches))

@@ -5,14 +5,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from rosterlink.llm import corpus, exact_dedup, queries
 from rosterlink.llm.exact_dedup import Directory, TextIndex, build_index, drop_copies
 from rosterlink.llm.statements import EXACT_COPIES
 from tests.llm.corpora import awkward_rows, documents, lowered, own_rows, stated_rows
-from tests.support import bag, sample_dir
+from tests.support import bag, physical_plan, sample_dir
 
 
 def rows_with_copies():
@@ -49,12 +48,17 @@ def test_only_overfull_buckets_are_split():
     assert directory.buckets().tolist() == [0, 0, 0, 0, 1, 2, 3, 3]
 
 
-def test_a_task_sends_a_hot_text_once(monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_BUFFER_BYTES", 2_000)
-    texts = [b"hot" if n % 3 == 0 else b"%d" % n for n in range(900)]
-    batch = pa.record_batch({"text": texts, "keep_id": range(900), "group_size": [1] * 900})
-    sent = pa.Table.from_batches(exact_dedup._route(Directory(), [batch])).to_pylist()
-    assert [(e["keep_id"], e["group_size"]) for e in sent if e["text"] == b"hot"] == [(897, 300)]
+def test_a_hot_text_reaches_its_owner_once_and_without_python(spark):
+    rows = [(n, "Hot" if n % 3 == 0 else str(n), "a") for n in range(900)]
+    hashed = exact_dedup._hashed(documents(spark, rows))
+    load, copies = exact_dedup._histograms(Directory(), hashed, capacity=40_000)
+    assert np.count_nonzero(copies) == 1
+    entries = hashed.selectExpr("digest", "text", "row_key.doc_id keep_id", "1L group_size")
+    sent = exact_dedup._route(entries, Directory().split_overfull(load, 40_000), copies > 0)
+    assert [(e.keep_id, e.group_size) for e in sent.collect() if e.text == b"hot"] == [(897, 300)]
+    assert all(e.key == int.from_bytes(e.digest[:6]) for e in sent.collect())
+    plan = physical_plan(sent)
+    assert "partial_sum" in plan and "Arrow" not in plan and "Python" not in plan
 
 
 def test_equal_digests_alone_never_merge_texts():
