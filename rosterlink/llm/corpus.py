@@ -65,6 +65,19 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def in_repeatable_order(rows: DataFrame, key: Column) -> DataFrame:
+    """`rows` in an order that a task finds again if it is run again.
+
+    Rows that come straight from files have one already. Any others are sorted by `key`.
+    """
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    is_table = step.nodeName() == "LogicalRelation"
+    from_files = is_table and step.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    return rows if from_files else rows.sortWithinPartitions(key)
+
+
 def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """Measure a stored table of narrow rows, each with `extra_bytes` of arrays, for a join.
 

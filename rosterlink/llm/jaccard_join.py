@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.corpus import broadcast_if_small, repeat_rows, row_key, take_rows
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
-from rosterlink.llm.sketch_buckets import SHARD_SHINGLES, bucket_members, describe_sets
+from rosterlink.llm.sketch_buckets import FAN_OUT, SHARD_SHINGLES, bucket_members, describe_sets
 from rosterlink.operators.components import with_component
 from rosterlink.operators.joins import lookup, salted_lookup, spread_lookup
 from rosterlink.session import carry_over
@@ -48,6 +48,7 @@ class JaccardJoin:
         similarity: Similarity = Similarity(),
         tile_weight: int = TILE_WEIGHT,
         shard_shingles: int = SHARD_SHINGLES,
+        fan_out: int = FAN_OUT,
     ):
         self._docs, self._similarity, self._tile_weight = docs, similarity, tile_weight
         self._rows = carry_over(describe_sets(docs, similarity))
@@ -57,7 +58,7 @@ class JaccardJoin:
                 F.count("*").alias("records"),
             )
         )
-        members = bucket_members(docs, self._sets, similarity, shard_shingles)
+        members = bucket_members(docs, self._sets, similarity, shard_shingles, fan_out)
         weight = f"n_shingles + {_ROW_WEIGHT} AS weight"
         members = carry_over(members.selectExpr("pivot", "digest", "first.row_key", weight))
         buckets = members.groupBy("pivot").agg(

@@ -7,6 +7,10 @@ set has are dropped. Most sets then have too few left. The others also pass over
 a linked pair shares survives in both. Its bucket is named after its lowest holder, the `pivot`,
 so that the hundreds of signatures of one family of copies come down to a few buckets.
 
+Signatures travel in parcels. Shards grow in number with the corpus, but a task's buffer does not.
+So beyond a `fan_out`, a buffer is dealt among districts of shards, and relays deal each district's
+parcels among its shards. Both steps have the square root of the shards as their fan-out.
+
 Here a set goes by a 64-bit `tag`, and a signature by its shard and 32 more bits. If either
 collides, buckets only gain members.
 """
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlink.llm.corpus import row_key, with_fields
+from rosterlink.llm.corpus import in_repeatable_order, row_key, with_fields
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
 from rosterlink.llm.text_arrays import (
     HashList,
@@ -42,13 +47,19 @@ SHARD_SHINGLES = 2_000_000
 # over all shards, and counted afterwards by partial aggregation.
 CROWD = 64
 
+# A buffer is dealt among at most this many shards directly, which keeps a parcel's overhead small.
+FAN_OUT = 32_768
+
 _SHARD_SHIFT = 32
 _IN_SHARD = (1 << _SHARD_SHIFT) - 1
 
 # A parcel holds postings, which are a signature and a tag each, for one shard: ordinary ones, news
-# that signatures of that shard are crowded, or crowded ones to be passed on.
-_ORDINARY, _NEWS, _CROWDED = range(3)
-_PARCELS = "shard int, kind int, home int, signatures array<int>, tags array<long>, runs array<int>"
+# that signatures of that shard are crowded, crowded ones to be passed on, or ones to be relayed.
+# A signature belongs to the shard `home`, plus its offset if the parcel has `offsets`.
+_ORDINARY, _NEWS, _CROWDED, _RELAYED = range(4)
+_PARCELS = """
+    shard int, kind int, home int, offsets array<short>,
+    signatures array<int>, tags array<long>, runs array<int>"""
 
 # A finding says how many blocks a set shares under a pivot, or that it has a `crowded` signature.
 # Findings travel in parcels too, to the shard that adds up all those of a tag.
@@ -66,21 +77,30 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def bucket_members(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, shard_shingles: int = SHARD_SHINGLES
+    docs: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    shard_shingles: int = SHARD_SHINGLES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The rows of `sets`, which describes the distinct sets of `docs`, once for each `pivot`."""
     shards = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // shard_shingles
+    span = _district_span(shards, fan_out)
+
+    def relay(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _relay(parcels, shard_shingles)
 
     def count_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for findings in _count_shard(parcels, 2 * shard_shingles):
             yield _addressed(findings, shards)
 
     # Parcels depend on which texts share a buffer, so a task that is run again needs their order.
+    texts = in_repeatable_order(docs.select("text"), F.xxhash64("text"))
+    parcels = texts.mapInArrow(partial(_post, similarity, shards, span, shard_shingles), _PARCELS)
+    if span > 1:
+        parcels = parcels.groupBy("shard").applyInArrow(relay, _PARCELS)
     counted = carry_over(
-        docs.select("text")
-        .sortWithinPartitions(F.xxhash64("text"))
-        .mapInArrow(partial(_post, similarity, shards, shard_shingles), _PARCELS)
-        .groupBy("shard")
+        parcels.groupBy("shard")
         .applyInArrow(count_shard, f"shard long, findings array<struct<{_FINDINGS}>>")
         .groupBy("shard")
         .applyInArrow(_add_up, f"{_FINDINGS}, holders array<long>")
@@ -127,8 +147,17 @@ def _describe(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _district_span(shards: int, fan_out: int) -> int:
+    """How many shards make a district: one, as long as a buffer can serve them all."""
+    return 1 if shards <= fan_out else isqrt(shards - 1) + 1
+
+
 def _post(
-    similarity: Similarity, shards: int, buffer_size: int, batches: Iterable[pa.RecordBatch]
+    similarity: Similarity,
+    shards: int,
+    span: int,
+    buffer_size: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Send the signatures of a task's sets to their shards. Copies in a buffer are sent once."""
     buffer, held, seen = [], 0, set()
@@ -137,10 +166,14 @@ def _post(
         codes, tags = _joined(buffer)
         crowded = _crowded_among(codes)
         ordinary, aside = _set_aside(codes, tags, crowded)
-        yield _parcels(_ORDINARY, ordinary[0] >> _SHARD_SHIFT, *ordinary)
+        # The buffer's content picks its relay in each district, and who passes its crowd on.
+        lot = int(tags.sum())
+        yield _parcels(_RELAYED if span > 1 else _ORDINARY, *ordinary, span, lot % span)
         if len(crowded):
-            yield _parcels(_NEWS, crowded >> _SHARD_SHIFT, crowded, np.zeros_like(crowded))
-            yield _parcels(_CROWDED, np.full_like(aside[0], tags.sum() % shards), *aside)
+            yield _parcels(_NEWS, crowded, np.zeros_like(crowded))
+            crowd = _parcels(_CROWDED, *aside)
+            shard = pa.array(np.full(len(crowd), lot % shards, np.int32))
+            yield crowd.set_column(0, "shard", shard)
 
     for batch in batches:
         for stretch in slices(batch["text"]):
@@ -162,50 +195,94 @@ def _post(
         yield from flush()
 
 
-def _parcels(kind: int, shard: np.ndarray, codes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each home shard of the signatures, with the tags written as runs."""
-    order = np.sort(codes & ~_IN_SHARD | np.arange(len(codes))) & _IN_SHARD
-    codes, tags = codes[order], tags[order]
-    bounds = run_bounds(codes >> _SHARD_SHIFT)
+def _parcels(
+    kind: int, codes: np.ndarray, tags: np.ndarray, span: int = 1, relay: int = 0
+) -> pa.RecordBatch:
+    """One parcel for each district of `span` shards, addressed to the `relay`-th of them.
+
+    Tags are written as runs where that is shorter.
+    """
+    districts = (codes >> _SHARD_SHIFT) // span
+    order = np.sort(districts << _SHARD_SHIFT | np.arange(len(codes))) & _IN_SHARD
+    codes, tags, districts = codes[order], tags[order], districts[order]
+    bounds = run_bounds(districts)
+    homes = (districts[bounds[:-1]] * span).astype(np.int32)
+
+    def lists(limits: np.ndarray, values: np.ndarray, needed: bool = True) -> pa.ListArray:
+        return pa.ListArray.from_arrays(limits * needed, values if needed else values[:0])
+
     runs = distinct(np.concatenate([bounds, run_bounds(tags)]))
-    firsts, first_runs = bounds[:-1], np.searchsorted(runs, bounds)
+    in_runs = 3 * len(runs) < 2 * len(tags)
+    first_runs = np.searchsorted(runs, bounds)
     return pa.record_batch(
         {
-            "shard": shard[order[firsts]].astype(np.int32),
-            "kind": np.full(len(firsts), kind, dtype=np.int32),
-            "home": (codes[firsts] >> _SHARD_SHIFT).astype(np.int32),
-            "signatures": pa.ListArray.from_arrays(bounds, codes.astype(np.int32)),
-            "tags": pa.ListArray.from_arrays(first_runs, tags[runs[:-1]]),
-            "runs": pa.ListArray.from_arrays(first_runs, np.diff(runs).astype(np.int32)),
+            "shard": homes + relay,
+            "kind": np.full_like(homes, kind),
+            "home": homes,
+            "offsets": lists(bounds, ((codes >> _SHARD_SHIFT) % span).astype(np.int16), span > 1),
+            "signatures": lists(bounds, codes.astype(np.int32)),
+            "tags": lists(first_runs, tags[runs[:-1]]) if in_runs else lists(bounds, tags),
+            "runs": lists(first_runs, np.diff(runs).astype(np.int32), in_runs),
         }
     )
 
 
 def _opened(parcels: pa.RecordBatch, kind: int) -> Postings:
     parcels = parcels.filter(parcels["kind"].to_numpy() == kind)
-    signatures, tags, runs = (
-        parcels[name].flatten().to_numpy() for name in ("signatures", "tags", "runs")
-    )
-    homes = parcels["home"].to_numpy().astype(np.int64) << _SHARD_SHIFT
-    lengths = parcels["signatures"].value_lengths().to_numpy()
-    return np.repeat(homes, lengths) | signatures.view(np.uint32), np.repeat(tags, runs)
+
+    def values(name: str, one_for_each_of: str, default: int) -> np.ndarray:
+        counts = parcels[one_for_each_of].value_lengths().to_numpy()
+        is_given = np.repeat(parcels[name].value_lengths().to_numpy() > 0, counts)
+        filled = np.full(len(is_given), default, np.int64)
+        filled[is_given] = parcels[name].flatten().to_numpy()
+        return filled
+
+    signatures, tags = (parcels[name].flatten().to_numpy() for name in ("signatures", "tags"))
+    homes = np.repeat(parcels["home"].to_numpy(), parcels["signatures"].value_lengths().to_numpy())
+    shards = homes + values("offsets", "signatures", 0)
+    codes = shards << _SHARD_SHIFT | signatures.view(np.uint32)
+    return codes, np.repeat(tags, values("runs", "tags", 1))
+
+
+def _relay(parcels: Iterable[pa.RecordBatch], buffer_size: int) -> Iterator[pa.RecordBatch]:
+    """Deal a district's postings among its shards. Parcels of other kinds go on as they are."""
+    buffer, held = [], 0
+    for batch in parcels:
+        yield batch.filter(batch["kind"].to_numpy() != _RELAYED)
+        buffer.append(_opened(batch, _RELAYED))
+        held += len(buffer[-1][0])
+        if held > buffer_size:
+            yield _parcels(_ORDINARY, *_joined(buffer))
+            held = 0
+    if held:
+        yield _parcels(_ORDINARY, *_joined(buffer))
 
 
 def _count_shard(parcels: Iterable[pa.RecordBatch], buffer_size: int) -> Iterator[pa.Table]:
-    """Report who shares the signatures of a shard. Crowded ones are let go as the buffer fills."""
+    """Report who shares the signatures of a shard. Crowded ones are let go as the buffer fills.
+
+    A signature also counts as crowded if it takes a thousandth of the buffer. That is decided once
+    more at the end, so the findings do not depend on the order in which the parcels arrive.
+    """
     buffer, held, crowded = [], 0, np.zeros(0, dtype=np.int64)
+
+    def thinned() -> tuple[Postings, Postings]:
+        nonlocal crowded
+        codes, tags = _joined(buffer)
+        found = _crowded_among(codes, max(CROWD, buffer_size // 1000))
+        crowded = distinct(np.concatenate([crowded, found]))
+        return _set_aside(codes, tags, crowded)
+
     for batch in parcels:
         yield _passed_on(*_opened(batch, _CROWDED))
         crowded = distinct(np.concatenate([crowded, _opened(batch, _NEWS)[0]]))
         buffer.append(_opened(batch, _ORDINARY))
         held += len(buffer[-1][0])
         if held > buffer_size:
-            codes, tags = _joined(buffer)
-            crowded = np.concatenate([crowded, _crowded_among(codes)])
-            ordinary, aside = _set_aside(codes, tags, crowded)
+            ordinary, aside = thinned()
             yield _passed_on(*aside)
             buffer, held = [ordinary], 0
-    ordinary, aside = _set_aside(*_joined(buffer), crowded)
+    ordinary, aside = thinned()
     yield _passed_on(*aside)
     yield _shared(*ordinary)
 
@@ -270,9 +347,9 @@ def _joined(buffer: list[Postings]) -> Postings:
     return codes, tags
 
 
-def _crowded_among(codes: np.ndarray) -> np.ndarray:
+def _crowded_among(codes: np.ndarray, crowd: int = CROWD) -> np.ndarray:
     ordered = np.sort(codes)
-    return distinct(ordered[CROWD:][ordered[CROWD:] == ordered[:-CROWD]])
+    return distinct(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
 
 
 def _set_aside(

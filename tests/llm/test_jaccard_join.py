@@ -10,6 +10,7 @@ import pytest
 from rosterlink.llm import parity_sketches, queries
 from rosterlink.llm.jaccard_join import JaccardJoin
 from rosterlink.llm.parity_sketches import ShingleSets, Similarity
+from rosterlink.llm.sketch_buckets import FAN_OUT
 from rosterlink.llm.statements import NEAR_COPIES
 from tests.llm.corpora import (
     awkward_rows,
@@ -75,11 +76,11 @@ def expected(rows):
     return set_ids, pairs, components
 
 
-@pytest.fixture(scope="module")
-def join(spark, rows):
+@pytest.fixture(scope="module", params=[FAN_OUT, 2], ids=["direct", "relayed"])
+def join(spark, rows, request):
     """Tiles and shards are so small that every means against skew comes into play."""
     docs = documents(spark, rows, "n_shingles", "component_id")
-    return JaccardJoin(docs, tile_weight=20_000, shard_shingles=10_000)
+    return JaccardJoin(docs, tile_weight=20_000, shard_shingles=10_000, fan_out=request.param)
 
 
 def test_components_equal_brute_force(join, rows, expected):
