@@ -25,7 +25,7 @@ MIN_FILTER_THRESHOLD = 80
 _MAX_SEGMENTED_LENGTH = 40
 
 # A key of more words is found by each of them alone, even among fine signatures.
-_MAX_WORDS = 4
+_MAX_WORDS = 6
 
 # With a signature of segments go the characters outside them, and how many of those a partner may
 # lack. Other signatures have nulls here.
@@ -70,7 +70,9 @@ def indexed_signatures(names: DataFrame, key: str, threshold: int, fine: bool =
     whole key. Cut into one segment more than that number, the key keeps one segment intact.
 
     `fine` signatures are five times as many, and names meet on them a fifth as often. They ask
-    for two intact segments, or for a word together with something of the rest.
+    for two intact segments, or for all shared words together with something of the rest. So the
+    unlike bearers of a particle such as "de la" share only signatures that have a `REMAINDER`, by
+    which a join can tell them apart.
     """
     return _signatures(names, key, _level(threshold), fine, probing=False)
 
@@ -84,33 +86,40 @@ def _signatures(names: DataFrame, key: str, level: int, fine: bool, probing: boo
     segments = _probing_segments if probing else _indexed_segments
     longest = f"length({key}) * {400 - level}L DIV {level}" if probing else f"length({key})"
     whole = names.selectExpr("*", "'' AS word", f"{key} AS rest")
-    words = names.selectExpr("*", f"explode(split({key}, ' ')) AS word")
+    words = F.split(key, " ")
     parts = [
         segments(whole, key, level, intact=2 if fine else 1),
         _signed(whole.where(f"{longest} > {_MAX_SEGMENTED_LENGTH}"), "word"),
     ]
     if fine:
-        # A shared word may settle the score alone if it makes up most of either key. If not, the
-        # keys have a second word in common, or their rests lie within the edits of the whole.
-        unwieldy = F.expr(
-            f"length({key}) > {_MAX_SEGMENTED_LENGTH} OR size(split({key}, ' ')) > {_MAX_WORDS}"
-        )
+        # The shared words settle the score alone if they make up most of either key. If not, the
+        # rests lie within the edits of the whole. `word` stands for each choice of shared words.
+        unwieldy = (F.length(key) > _MAX_SEGMENTED_LENGTH) | (F.size(words) > _MAX_WORDS)
+        choices = F.when(unwieldy, words).otherwise(_word_choices(words))
+        shared = names.withColumn("word", F.explode(choices))
         alone = unwieldy | F.expr(f"{400 - level}L * length(word) >= {level}L * length({key})")
-        others = F.array_remove(F.split(key, " "), F.col("word"))
-        two_words = words.where(~unwieldy).withColumn("second", F.explode(others))
-        rests = words.where(~alone).withColumn("rest", F.array_join(others, " "))
+        rest = F.array_join(F.array_except(words, F.split("word", " ")), " ")
         parts += [
-            _signed(words.where(alone), "word", F.lit(probing)),
-            _signed(words, "word", F.lit(not probing)),
-            _signed(two_words.where("word < second"), "word", "second"),
-            segments(rests, key, level, intact=1),
+            _signed(shared.where(alone), "word", F.lit(probing)),
+            _signed(shared, "word", F.lit(not probing)),
+            segments(shared.where(~alone).withColumn("rest", rest), key, level, intact=1),
         ]
     else:
-        parts.append(_signed(words, "word"))
+        parts.append(_signed(names.withColumn("word", F.explode(words)), "word"))
     kept = [*names.columns, "signature", *REMAINDER]
     return union_all([part.select([c for c in kept if c in part.columns]) for part in parts])
 
 
+def _word_choices(words: Column) -> Column:
+    """Each choice of one or more of a key's words, itself written as a key."""
+
+    def chosen(mask: Column) -> Column:
+        return F.array_join(F.filter(words, lambda _, place: F.bit_get(mask, place) == 1), " ")
+
+    every_word = F.call_function("shiftleft", F.lit(1), F.size(words)) - 1
+    return F.transform(F.sequence(F.lit(1), every_word), chosen)
+
+
 def _indexed_segments(rests: DataFrame, key: str, level: int, intact: int) -> DataFrame:
     """Each choice of `intact` segments of `rest`, cut into that many more than there are edits."""
     edit_limits = f"""

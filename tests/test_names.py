@@ -201,6 +201,29 @@ def test_fine_signatures_lose_no_pair_among_names_of_few_words(spark, threshold)
     assert passing <= set(meetings_of(names, threshold, fine=True).distinct().collect())
 
 
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_fine_signatures_lose_no_pair_that_shares_several_words(spark, threshold):
+    rng = random.Random(threshold)
+    words = ["de", "la", "y", "van", "der", "maria", "mario", "jose", "josefa", "cruz", "crus", "d"]
+    names = [" ".join(rng.sample(words, rng.randint(3, 8))) for _ in range(90)]
+    keys = {key_of(variant) for name in names for variant in (name, mistyped(name, rng))} - {""}
+    passing = {(a, b) for a in keys for b in keys if round(brute_force.raw_score(a, b)) > threshold}
+    assert len(passing) > 2 * len(keys)
+    table = local_rows(spark, [(key,) for key in keys], "name_key STRING").repartition(4)
+    assert passing <= set(meetings_of(table, threshold, fine=True).distinct().collect())
+
+
+def test_unlike_bearers_of_a_particle_share_only_signatures_that_can_be_extended(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuvz", k=7)) for _ in range(400)]
+    keys = [(key_of(f"{first} de la {last}"),) for first, last in zip(words[::2], words[1::2])]
+    names = local_rows(spark, keys, "name_key STRING").repartition(4)
+    known = indexed_signatures(names.toDF("found_key"), "found_key", 85, fine=True)
+    fixed = probing_signatures(names, "name_key", 85, fine=True).where("remainder IS NULL")
+    pairs = fixed.join(known, "signature").select("name_key", "found_key")
+    assert bag(pairs.distinct()) == bag(key * 2 for key in keys)
+
+
 def extended_meetings(spark, keys, threshold: int, pairs_per_row: float, fine: bool = True):
     names = local_rows(spark, [(key,) for key in keys], "name_key STRING").repartition(4)
     known = indexed_signatures(names.toDF("found_key"), "found_key", threshold, fine)
@@ -219,9 +242,11 @@ def test_extending_every_signature_loses_no_pair(spark, threshold, fine):
     assert passing <= set(extended_meetings(spark, keys, threshold, 0, fine).distinct().collect())
 
 
-def test_the_bearers_of_a_frequent_name_meet_only_if_they_are_similar(spark):
+@pytest.mark.parametrize("shared", ["aaliyah", "de la"])
+def test_the_bearers_of_a_frequent_name_meet_only_if_they_are_similar(spark, shared):
     rng = random.Random(2)
-    keys = {"aaliyah " + "".join(rng.choices("bcdefghiklmnoprstuvz", k=5)) for _ in range(400)}
+    others = ["".join(rng.choices("bcdefghiklmnoprstuvz", k=5)) for _ in range(400)]
+    keys = {key_of(f"{shared} {other}") for other in others}
     pairs = extended_meetings(spark, keys, 85, 0.1).distinct().collect()
     failing = [pair for pair in pairs if round(brute_force.raw_score(*pair)) <= 85]
     assert len(failing) < 0.02 * len(keys) ** 2
