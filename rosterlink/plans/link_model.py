@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, rounded_score, with_raw_score
-from rosterlink.operators.joins import join_optional_id, lookup, tiled_join, union_all
+from rosterlink.operators.joins import lookup, tiled_join, union_all
 from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import Matcher
@@ -186,8 +186,7 @@ def _named_candidates(
 
 def _described(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """Add what the evidence needs to know of a row, whichever student it is paired with."""
-    numbers = matcher.students.selectExpr("id AS school_id", "true AS number_is_known")
-    checked = join_optional_id(rows, numbers, "school_id")
+    checked = matcher.by_number(rows, "true AS number_is_known", how="left")
     return checked.withColumn("first_key", name_key(F.col("first_name")))
 
 
