@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -19,7 +20,20 @@ WORD_SLOTS = 1 << 20
 REMEMBERED_IDS = 1 << 23
 
 _WORDS_PER_CALL = 256
-_PROBE = "One  word,\tTWO\nWords; it's 3.14 ... \r\n Caf\N{LATIN SMALL LETTER E WITH ACUTE} - end. "
+
+# Steps of a tokenizer that are known to treat each word on its own, as its file declares them.
+_LOWERCASE = {"type": "Lowercase"}
+_WORDWISE_NORMALIZERS = (
+    _LOWERCASE,
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,11 +41,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def works_by_words(declared: dict) -> bool:
+    """Whether a tokenizer's file shows that the ids of a word depend on nothing around it."""
+
+    def steps(part: str, listed_as: str) -> list[dict]:
+        step = declared.get(part)
+        return step.get(listed_as, [step]) if step else []
+
+    normalizers = steps("normalizer", "normalizers")
+    splitters = steps("pre_tokenizer", "pretokenizers")
+    added = [token["content"] for token in declared.get("added_tokens", [])]
+    return (
+        _LOWERCASE in normalizers
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and splitters[:1] == [_WORD_SPLITTER]
+        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and not declared["model"].get("dropout")
+        and all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added)
+    )
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts.
 
-    If the tokenizer drops white space, ignores case and splits punctuation off, a text's ids are
-    those of its words, so only new words go through it. Any other is given the whole texts.
+    If the tokenizer declares that it drops white space, ignores case and splits punctuation off, a
+    text's ids are those of its words, so only new words go through it. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -39,10 +73,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memory = _WordMemory()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_words = all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added) and (
-            self._encode_by_words(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE).ids
-        )
+        self._by_words = works_by_words(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the bounds of each text's ids."""

@@ -1,5 +1,6 @@
 """Tokenizing and packing: the ids must come back exactly."""
 
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -31,6 +32,16 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
         ]
 
 
+def test_only_a_tokenizer_that_declares_it_is_asked_word_by_word():
+    declared = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8"))
+    assert tokenizing.works_by_words(declared)
+    across_words = {"type": "Replace", "pattern": {"String": "new york"}, "content": "nyc"}
+    declared["normalizer"]["normalizers"].append(across_words)
+    definition, text = json.dumps(declared), "From New York."
+    ids, _ = tokenizing.Encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_each_piece_goes_to_the_cheapest_sequence_with_room():
     rng, cost = random.Random(10), packing.AttentionCost(model_width=8)
     lengths = sorted((min(int(rng.paretovariate(1) * 20), 256) for _ in range(400)), reverse=True)
