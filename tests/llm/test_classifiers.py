@@ -227,3 +227,29 @@ def test_empty_tables_give_an_undecided_model(spark, fit, score):
     model = fit(documents(spark, []), label_table(spark, []))
     assert score(documents(spark, []), model).collect() == []
     assert score(documents(spark, [(1, "Some text.", "a")]), model).first().score == 0.5
+
+
+def test_the_fit_descends_the_likelihood_summed_over_every_labelling(monkeypatch):
+    rng, losses = np.random.default_rng(3), []
+    good, bounds = np.array([1, 1, 0, 1, 0, 0, 1]), np.array([0, 3, 4, 7])
+    features = rng.normal(size=(len(good), 2))
+    features = (features - features.mean(axis=0)) / features.std(axis=0)
+    monkeypatch.setattr(quality_classifier, "minimize", lambda f, at, _: losses.append(f) or at)
+    quality_classifier.fit_chains(features, good, bounds)
+    inputs, followed = quality_classifier._with_neighbors(features, bounds), np.array([0, 1, 4, 5])
+
+    def enumerated(point):
+        def score(labels):
+            agreements = np.sum(labels[followed] == labels[followed + 1])
+            return inputs @ point[:-1] @ labels + point[-1] * agreements
+
+        scores = [score(np.array(labels)) for labels in product((0, 1), repeat=len(good))]
+        penalty = quality_classifier._RIDGE / 2 * point @ point
+        return np.logaddexp.reduce(scores) - score(good) + penalty
+
+    point = rng.normal(size=inputs.shape[1] + 1)
+    steps = 1e-5 * np.eye(len(point))
+    slopes = [(enumerated(point + step) - enumerated(point - step)) / 2e-5 for step in steps]
+    value, gradient = losses[0](point)
+    assert value == pytest.approx(enumerated(point))
+    assert gradient == pytest.approx(slopes, abs=1e-6)
