@@ -7,6 +7,7 @@ sketches rules out most pairs, and the rest are verified on their shingles.
 Components need no link between sets that are already connected. So a large bucket is first linked
 in lanes, and then only the sets outside its main component are compared with all others. A family
 of a million near copies costs about a million comparisons, and no link that matters is missed.
+Buckets that overlap are pooled before that, so a set just outside a family meets it only once.
 
 Letters A to Z are lower-cased. A text with fewer words than a shingle has them all as its only one.
 A null or wordless text has none and links with nothing. Whole texts count, at any length, and a
@@ -27,7 +28,7 @@ from rosterlink.llm.parity_sketches import ShingleSets, Similarity
 from rosterlink.llm.sketch_buckets import FAN_OUT, SHARD_SHINGLES, bucket_members, describe_sets
 from rosterlink.operators.components import with_component
 from rosterlink.operators.joins import lookup, salted_lookup, spread_lookup
-from rosterlink.session import carry_over
+from rosterlink.session import carry_over, of_unknown_size
 
 # A side of a tile weighs about this much. A set weighs its shingles and `_ROW_WEIGHT` more.
 TILE_WEIGHT = 400_000
@@ -122,16 +123,49 @@ class JaccardJoin:
         in_large_buckets = self._members.where("width > 1")
         if in_large_buckets.isEmpty():
             return sets
-        members = in_large_buckets.join(sets.select("digest", "component"), "digest")
-        parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
+        members = in_large_buckets.select("pivot", "digest", "row_key", "weight")
+        members = carry_over(members.join(sets.select("digest", "component"), "digest"))
+        members = carry_over(self._pooled(members))
+        return self._merged(sets, _grid(members.where("component != main"), members))
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several components, with the `main` one and a grid's size.
+
+        A family of near copies fills many buckets with much the same sets. So buckets that have
+        one main component are pooled, wherever that leaves fewer pairs to compare.
+        """
+        parts = members.groupBy("pivot", "component").agg(
+            F.sum("weight").alias("weight"), F.count("*").alias("records")
+        )
         buckets = parts.groupBy("pivot").agg(
             F.max(F.struct("weight", "component")).component.alias("main"),
-            self._lanes(F.sum("weight") - F.max("weight")).alias("height"),
+            F.sum("records").alias("records"),
+            F.sum("weight").alias("whole"),
+            (F.sum("weight") - F.max("weight")).alias("rest"),
         )
-        sizes = in_large_buckets.selectExpr("pivot", "n_members AS records").distinct()
-        divided = buckets.where("height > 0")
-        members = carry_over(salted_lookup(members, divided, sizes, ["digest"], "inner"))
-        return self._merged(sets, _grid(members.where("component != main"), members))
+        buckets = carry_over(buckets.where("rest > 0"))
+
+        def members_with(facts: DataFrame) -> DataFrame:
+            sizes = buckets.select("pivot", "records")
+            joined = salted_lookup(members, facts, sizes, ["digest"], "inner")
+            return joined.drop("pivot").distinct()
+
+        pooled = members_with(buckets.select("pivot", "main")).groupBy("main").agg(
+            F.expr("sum(weight) AS pool_whole"),
+            F.expr("sum(if(component = main, 0, weight)) AS pool_rest"),
+        )
+        apart = buckets.groupBy("main").agg(
+            F.expr("min(pivot) AS pool"), F.expr("sum(double(whole) * rest) AS pairs")
+        )
+        pools = pooled.join(apart, "main").where("double(pool_whole) * pool_rest < pairs")
+        grids = lookup(buckets, pools, "main").select(
+            "pivot",
+            "main",
+            F.coalesce("pool", "pivot").alias("pool"),
+            self._lanes(F.coalesce("pool_whole", "whole")).alias("width"),
+            self._lanes(F.coalesce("pool_rest", "rest")).alias("height"),
+        )
+        return members_with(grids).withColumnRenamed("pool", "pivot")
 
     def _merged(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
         edges = self._compare(tiles, spanning=True).select("left", "right")
@@ -142,8 +176,9 @@ class JaccardJoin:
         """Link within tiles. The text of a set that lies in very many is sent by several tasks."""
         similarity = self._similarity
         places = tiles.select("pivot", "x", "y", "probes", "component", "row_key")
+        # Places far outnumber the members by which Spark estimates them, so it has to measure them.
         return (
-            spread_lookup(places, self._texts, "row_key", ["pivot", "x", "y"])
+            spread_lookup(of_unknown_size(places), self._texts, "row_key", ["pivot", "x", "y"])
             .drop("row_key")
             .groupBy("pivot", "x", "y")
             .applyInArrow(lambda tile: _link(tile, similarity, spanning), from_arrow_schema(_LINKS))

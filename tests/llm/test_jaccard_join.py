@@ -130,6 +130,25 @@ def test_even_a_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
     assert dict(found.collect()) == dict.fromkeys(range(6), 0) | {6: 6}
 
 
+def test_sets_just_outside_a_family_meet_it_in_one_grid(spark, monkeypatch):
+    rng = random.Random(3)
+    original, texts = invented_words(rng, 200), []
+    for edits in [0, *[1, 2, 4, 9] * 40]:
+        places = rng.sample(range(200), edits)
+        words = (f"{w}{rng.random()}" if n in places else w for n, w in enumerate(original))
+        texts.append(" ".join(words))
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    join, passes = JaccardJoin(docs, tile_weight=25_000), []
+    merged = join._merged
+    monkeypatch.setattr(join, "_merged", lambda *given: passes.append(given[1]) or merged(*given))
+    family = {row.doc_id for row in join.components().where("component_id = 0").collect()}
+    sets, reached = [shingles(text) for text in texts], [0]
+    for member in reached:
+        reached += {n for n, own in enumerate(sets) if linked(own, sets[member])} - set(reached)
+    assert family == set(reached) != set(range(len(texts)))
+    assert passes[1].select("pivot").distinct().count() == 1
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 
