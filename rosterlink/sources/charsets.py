@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from rosterlink.functions.languages import LANGUAGES, letters_log_chance, shape_log_chance
-from rosterlink.session import carry_over, materialize, task_count
+from rosterlink.session import carry_over, task_count
 from rosterlink.sources.folder import byte_ranges
 from rosterlink.sources.piece_tasks import CHUNK_SCHEMA, NOT_TEXT, fetch_chunks
 
@@ -48,6 +48,9 @@ _WIDE_SPELLINGS = {"utf-32le": "a000", "utf-32be": "000a", "utf-16le": "a0", "ut
 _BINARY_SIGNATURES = r"^(PK\x03\x04|%PDF-|\xd0\xcf\x11\xe0|\x1f\x8b)"
 _HEAD_BYTES = 8
 
+# The words of a file are added up in one lane for every so many of its bytes.
+_LANE_BYTES = 1 << 20
+
 # A run of letters, or of the bytes that two-byte characters use, with one beyond ASCII in it.
 _FOREIGN_WORD = r"(?<![@-~\x80-\xff])[@-~]*+[\x80-\xff][@-~\x80-\xff]*+"
 
@@ -75,12 +78,15 @@ def _guess(chunks: DataFrame) -> DataFrame:
         *(F.sum(count).alias(count) for count in ("size", "control_bytes", *_WIDE_SPELLINGS)),
         *(F.bool_and(flag).alias(flag) for flag in ("is_ascii", "is_utf8")),
     )
-    inspected = carry_over(files.select("file_path", _by_structure().alias("found")))
-    undecided = evidence.join(inspected.where("found IS NULL"), "file_path", "left_semi")
+    lanes = F.expr(f"1 + size DIV {_LANE_BYTES} AS lanes")
+    inspected = carry_over(files.select("file_path", lanes, _by_structure().alias("found")))
+    undecided = evidence.join(inspected.where("found IS NULL").hint("merge"), "file_path")
     # A word that is valid UTF-8 was garbled before it got into the file and says nothing about it.
     telling = ~F.is_valid_utf8(F.encode("word", "ISO-8859-1").cast("string"))
-    occurrences = undecided.select("file_path", F.explode("words").alias("word")).where(telling)
-    return inspected.join(_by_statistics(occurrences.distinct()), "file_path", "left").selectExpr(
+    occurrences = undecided.withColumn("word", F.explode("words")).where(telling)
+    occurrences = occurrences.selectExpr("file_path", "word", "pmod(hash(word), lanes) AS lane")
+    guesses = _by_statistics(carry_over(occurrences.distinct()))
+    return inspected.join(guesses.hint("merge"), "file_path", "left").selectExpr(
         "file_path",
         "coalesce(found.charset, guess) AS charset",
         "coalesce(found.method, 'statistics') AS method",
@@ -136,13 +142,14 @@ def _by_statistics(occurrences: DataFrame) -> DataFrame:
     prior = F.when(F.col("guess").isin(*_RARE_CHARSETS), _RARE_CHARSET_LOG_CHANCE).otherwise(0)
     # The words are few bytes but much work, which Spark would leave to one task.
     words = occurrences.select("word").distinct().repartition(task_count(occurrences.sparkSession))
+    # Words and their readings grow with the files and are far larger than Spark estimates, so
+    # neither may be broadcast. Each word is one row until it has met its files.
+    weighed = occurrences.join(_readings(words).hint("merge"), "word")
     candidates = (
-        occurrences.join(materialize(_readings(words)), "word")
+        weighed.repartition("file_path", "lane")
+        .select("file_path", F.inline("readings"))
         .groupBy("file_path", "guess", "language_no")
-        .agg(
-            F.round(F.sum("fit") + prior, 6).alias("fit"),
-            F.bit_xor(F.xxhash64("text")).alias("outcome"),
-        )
+        .agg(F.round(F.sum("fit") + prior, 6).alias("fit"), F.bit_xor("outcome").alias("outcome"))
         .withColumn("charset_no", F.array_position(F.lit(LEGACY_CHARSETS), F.col("guess")))
     )
     ranking = F.struct(-F.col("fit"), "language_no", "charset_no", "guess", "fit", "outcome")
@@ -162,7 +169,7 @@ def _by_statistics(occurrences: DataFrame) -> DataFrame:
 
 
 def _readings(words: DataFrame) -> DataFrame:
-    """Each word's `text` under every charset, and its log chance in each language that uses it."""
+    """Each word's `readings`: by charset and language, its log chance and its text's hash."""
 
     @F.arrow_udf(StringType())
     def decode(words: pa.Array, charsets: pa.Array) -> pa.Array:
@@ -184,5 +191,7 @@ def _readings(words: DataFrame) -> DataFrame:
         .select("*", F.posexplode(by_language).alias("language_no", "letters"))
         .where("letters IS NOT NULL")
         .withColumn("fit", F.expr("greatest(shape + letters, as_junk)"))
-        .select("word", "guess", "text", "language_no", "fit")
+        .withColumn("outcome", F.xxhash64(text))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("guess", "language_no", "fit", "outcome")).alias("readings"))
     )

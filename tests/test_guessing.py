@@ -15,7 +15,7 @@ from rosterlink.sources.folder import list_folder
 from rosterlink.sources.piece_tasks import parse_pieces
 from rosterlink.sources.schemas import ROW_KEY
 from tests.odd_tables import HEADER
-from tests.support import bag, enrollment_rows, parsed_files, sample_dir
+from tests.support import bag, enrollment_rows, parsed_files, physical_plan, sample_dir
 
 SAMPLES = {
     "José,Muñoz\nMaría,Peña\nRaúl,Gómez\nInés,Ibáñez": "windows-1252 cp850 macintosh",
@@ -203,3 +203,10 @@ def test_month_first_files_keep_the_dates_of_the_usual_parser(spark):
     for field in ("birthdate", "start_ts"):
         known = usual.select(*ROW_KEY, field).dropna()
         assert known.subtract(guessed.select(*ROW_KEY, field)).isEmpty()
+
+
+def test_words_and_their_readings_are_never_broadcast(spark):
+    contents = [("a", "Анна,Иванова".encode("koi8-r")), ("b", "José,Muñoz".encode("windows-1252"))]
+    guesses = guess_charsets(spark.createDataFrame(contents, ["file_path", "file_bytes"]))
+    assert "Broadcast" not in physical_plan(guesses)
+    assert bag(guesses.select("file_path", "method")) == bag((n, "statistics") for n in "ab")
