@@ -62,7 +62,7 @@ class Patterns:
         for letters, text, pair in zip(spelled, finished, np.searchsorted(rows, finished)):
             cells = letters[text:].repeat(pairs_per_text[text:])
             cells += columns[pair:]
-            _advance(unmatched[pair:], self._positions.take(cells))
+            advance(unmatched[pair:], self._positions.take(cells))
         return np.bitwise_count(~unmatched)
 
     def _letters(self, characters: np.ndarray) -> np.ndarray:
@@ -83,7 +83,7 @@ def _lengths_of_short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
     unmatched = np.full(len(left), 2**_WORD_BITS - 1, dtype="<u4")
     for characters in texts.T[texts.any(axis=0)]:
         equal = np.packbits(patterns == characters[:, None], bitorder="little").view("<u4")
-        unmatched = _advance(unmatched, equal * (characters != 0))
+        unmatched = advance(unmatched, equal * (characters != 0))
     return np.bitwise_count(~unmatched)
 
 
@@ -94,11 +94,11 @@ def _length_of_long_pair(pattern: str, text: str) -> int:
         positions[character] = positions.get(character, 0) | 1 << position
     unmatched = every_position = (1 << len(pattern)) - 1
     for character in text:
-        unmatched = _advance(unmatched, positions.get(character, 0)) & every_position
+        unmatched = advance(unmatched, positions.get(character, 0)) & every_position
     return len(pattern) - unmatched.bit_count()
 
 
-def _advance(unmatched, equal):
+def advance(unmatched, equal):
     """One step of the recurrence. Arrays are overwritten, which saves most allocations."""
     equal &= unmatched
     carried = unmatched + equal

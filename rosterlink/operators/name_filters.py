@@ -13,10 +13,14 @@ The arithmetic is in integers, with `level` = 200t, so no rounding error can cos
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.operators.joins import union_all
+from rosterlink.operators.joins import cut_into_tiles, union_all
+from rosterlink.operators.segment_index import search_tile
 
 # Below this threshold, the filters let too many pairs through to be of use.
 MIN_FILTER_THRESHOLD = 80
@@ -82,15 +86,46 @@ def probing_signatures(names: DataFrame, key: str, threshold: int, fine: bool =
     return _signatures(names, key, _level(threshold), fine, probing=True)
 
 
-def _signatures(names: DataFrame, key: str, level: int, fine: bool, probing: bool) -> DataFrame:
+def word_signatures(names: DataFrame, key: str, threshold: int, probing: bool) -> DataFrame:
+    """The few fine signatures that have no segments. `segment_pairs` stands for all the others."""
+    signed = _signatures(names, key, _level(threshold), True, probing, segmented=False)
+    nulls = (F.lit(None).cast(kind) for kind in ("string", "int", "int"))
+    return signed.withColumns(dict(zip(REMAINDER, nulls)))
+
+
+def segment_pairs(
+    asked: DataFrame, known: DataFrame, block: Sequence[str], threshold: int, tile_rows: int
+) -> DataFrame:
+    """Pairs of a `name_key` and a `found_key`: all that pass and share no `word_signatures`.
+
+    Known names are tiled by their length, and a probe goes to each length that a partner can have.
+    Signatures are made inside the tiles, which hand back hardly a pair that fails.
+    """
+    level, max_words = _level(threshold), _MAX_WORDS
+    asked = asked.selectExpr("*", f"explode({_partner_lengths('name_key', level)}) AS _size")
+    known = known.withColumn("_size", F.length("found_key"))
+    asked, known = (side.where(F.col("_size") <= _MAX_SEGMENTED_LENGTH) for side in (asked, known))
+    asked, known, tile = cut_into_tiles(asked, known, [*block, "_size"], tile_rows)
+    # Both sides may stem from one table, whose columns Spark could not tell apart.
+    asked, known = (side.toDF(*side.columns) for side in (asked, known))
+
+    def search(asked_names: pa.Table, known_names: pa.Table) -> pa.Table:
+        return search_tile(asked_names, known_names, level, max_words)
+
+    schema = asked.unionByName(known, allowMissingColumns=True).schema
+    pairs = asked.groupBy(tile).cogroup(known.groupBy(tile)).applyInArrow(search, schema)
+    return pairs.drop(*tile[len(block) :])
+
+
+def _signatures(
+    names: DataFrame, key: str, level: int, fine: bool, probing: bool, segmented: bool = True
+) -> DataFrame:
     segments = _probing_segments if probing else _indexed_segments
     longest = f"length({key}) * {400 - level}L DIV {level}" if probing else f"length({key})"
     whole = names.selectExpr("*", "'' AS word", f"{key} AS rest")
     words = F.split(key, " ")
-    parts = [
-        segments(whole, key, level, intact=2 if fine else 1),
-        _signed(whole.where(f"{longest} > {_MAX_SEGMENTED_LENGTH}"), "word"),
-    ]
+    parts = [segments(whole, key, level, intact=2 if fine else 1)] if segmented else []
+    parts.append(_signed(whole.where(f"{longest} > {_MAX_SEGMENTED_LENGTH}"), "word"))
     if fine:
         # The shared words settle the score alone if they make up most of either key. If not, the
         # rests lie within the edits of the whole. `word` stands for each choice of shared words.
@@ -102,8 +137,10 @@ def _signatures(names: DataFrame, key: str, level: int, fine: bool, probing: boo
         parts += [
             _signed(shared.where(alone), "word", F.lit(probing)),
             _signed(shared, "word", F.lit(not probing)),
-            segments(shared.where(~alone).withColumn("rest", rest), key, level, intact=1),
         ]
+        if segmented:
+            rests = shared.where(~alone).withColumn("rest", rest)
+            parts.append(segments(rests, key, level, intact=1))
     else:
         parts.append(_signed(names.withColumn("word", F.explode(words)), "word"))
     kept = [*names.columns, "signature", *REMAINDER]

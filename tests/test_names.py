@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, score_names
-from rosterlink.operators import name_tiles
+from rosterlink.operators import name_join, name_tiles
 from rosterlink.operators.name_filters import indexed_signatures, probing_signatures
 from rosterlink.operators.name_join import ANY_SCORE, NameJoin
 from rosterlink.operators.name_tiles import Partners
@@ -258,3 +258,24 @@ def test_join_is_an_equi_join_that_prunes_in_its_condition(tables, strategy):
     plan = physical_plan(NameJoin(people, ["block"], **STRATEGIES[strategy]).similar(probes))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
     assert any("Join" in line and "bit_count" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_a_fine_search_shuffles_few_signatures_and_loses_no_pair(spark, monkeypatch, threshold):
+    rng = random.Random(threshold)
+    words = ["".join(rng.choices("abcя1", k=rng.choice([1, 2, 4, 5, 7, 14]))) for _ in range(24)]
+    names = [" ".join(rng.sample(words, rng.choice([1, 2, 2, 2, 3, 4, 7]))) for _ in range(70)]
+    keys = sorted({key_of(mistyped(name, rng)) for name in names for _ in range(3)} - {""})
+    people = local_rows(spark, list(enumerate(keys)), "id LONG, name_key STRING")
+    people, shuffled = materialize(people.withColumn("block", F.lit(1))), []
+
+    def counting_join(asked, known, *more):
+        shuffled.append(asked.count() + known.count())
+        return signature_join(asked, known, *more)
+
+    monkeypatch.setattr(name_join, "signature_join", counting_join)
+    monkeypatch.setattr(name_join, "_INDEX_STRETCH", 1)
+    search = NameJoin(people, ["block"], tile_rows=20, **STRATEGIES["by fine signature"])
+    passing = [(a, b) for a in keys for b in keys if round(brute_force.raw_score(a, b)) > threshold]
+    assert bag(search.similar(people, threshold).select("name_key", "found_key")) == bag(passing)
+    assert sum(shuffled) < 40 * len(keys)
