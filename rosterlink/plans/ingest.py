@@ -344,8 +344,9 @@ class FolderLoader(_FolderJob):
     def _export_rejects(self, files: CsvFiles, matches: DataFrame, outcomes: DataFrame) -> None:
         reasons = outcomes.where(is_rejected()).selectExpr(*ROW_KEY, "outcome AS reason")
         doubtful = matches.where("id IS NULL OR bad_start").select(*ROW_KEY, "cells")
+        # Stored records compress so well that Spark would broadcast millions of them.
         csv_exports.write_exports_with_cells(
-            reasons.join(doubtful, list(ROW_KEY)),
+            reasons.join(doubtful.hint("merge"), list(ROW_KEY)),
             reasons.columns,
             _sources(files),
             f"{self.output_dir}/rejects",
