@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.functions.names import NAME_THRESHOLD
+from rosterlink.plans.identities import IDENTITY
 from rosterlink.plans.matching import Matcher, is_name_mismatch
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.stored_roster import StoredRoster
 from rosterlink.plans.writeback import WriteBack, rejected_rows
 from rosterlink.session import carry_over
 from rosterlink.sinks.keyed_table import KeyedTable
+from rosterlink.sources.schemas import ROW_KEY
 from rosterlink.streaming.runner import StreamRun
 
 DAILY_RATE_KEY = ("received_day", "course_location")
@@ -82,8 +84,10 @@ def start_daily_rates(
     """Add each batch to the match rates in a `daily_rate_table`, exactly once."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        # Linking reads its rows twice; stored, the batch is read and parsed only once.
+        parsed = carry_over(prepare(batch).select(*ROW_KEY, *IDENTITY, "received_at"))
         counts = (
-            matcher.match(prepare(batch))
+            matcher.match(parsed)
             .groupBy(F.to_date("received_at").alias("received_day"), "course_location")
             .agg(F.count("*"), F.count("id"), F.count_if(is_name_mismatch(matcher.threshold)))
             .toDF(*DAILY_RATE_KEY, *_DAILY_COUNTS)
