@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.constants import constant
-from rosterlink.session import materialize, new_work_folder, no_rows, task_count
-from rosterlink.sinks.export_tasks import join_parts, name_parts_csv
+from rosterlink.session import carry_over, materialize, new_work_folder, no_rows, task_count
+from rosterlink.sinks.export_tasks import are_absent, join_parts, name_parts_csv, write_parts
 from rosterlink.storage import arrow_uri, exists, make_folder
 
 ROWS_PER_PART = 100_000
@@ -66,14 +67,12 @@ def write_exports_with_cells(
 ) -> None:
     """Export `columns` followed by each source's own: its `header`, and the `cells` of its rows.
 
-    The CSV writer needs one layout for a whole job. So the lines are put together here and go
-    through the text writer, which serves any number of layouts in a single pass.
+    The CSV writer needs one layout for a whole job. So the lines are put together here and
+    written as text, which serves any number of layouts in a single pass.
     """
     lines = rows.withColumn("line", _csv_line(F.concat(_as_texts(columns), "cells")))
     header = _csv_line(F.concat(constant(columns, "array<string>"), _own_headers(columns)))
-    _arrange(lines, sources, header, _folder_name(name), ["line"], rows_per_part).text(folder)
-    exports = sources.select(_folder_name(name).alias("export"))
-    _for_each(exports, partial(name_parts_csv, arrow_uri(rows.sparkSession, folder)))
+    _write_lines(lines, sources, header, _folder_name(name), folder, "csv", rows_per_part)
 
 
 def write_single_files(
@@ -91,7 +90,7 @@ def write_single_files(
     spark, key = rows.sparkSession, F.sha2("source_file", 256)
     parts = new_work_folder(spark, "export-parts")
     lines = rows.withColumn("line", _csv_line(F.concat("cells", _as_texts(columns))))
-    _arrange(lines, sources, None, key, ["line"], rows_per_part).text(parts)
+    _write_lines(lines, sources, None, key, parts, "txt", rows_per_part)
     header = _csv_line(F.concat(_own_headers(columns), constant(columns, "array<string>")))
     files = sources.select(key, file_name(name), header).toDF("export", "file_name", "header")
     make_folder(spark, folder)
@@ -162,6 +161,47 @@ def _csv_line(cells: Column) -> Column:
     return F.array_join(quoted, ",", "")
 
 
+def _write_lines(
+    lines: DataFrame,
+    sources: DataFrame,
+    header: Column | None,
+    export: Column,
+    folder: str,
+    ending: str,
+    rows_per_part: int,
+) -> None:
+    """Write each source's lines into the folder of its `export`, in parts of `csv` or `txt`.
+
+    Spark's writer spends far longer on making a small file than on filling it. So it gets only the
+    exports that need its commit: those of several parts, and those that replace an earlier one.
+    """
+    spark = lines.sparkSession
+    uri, tasks = arrow_uri(spark, folder), task_count(spark)
+    make_folder(spark, folder)
+
+    @F.arrow_udf("boolean")
+    def is_new(exports: pa.Array) -> pa.Array:
+        return are_absent(uri, exports)
+
+    is_simple = is_new(export) & F.expr(f"(last_row < {rows_per_part}) IS TRUE")
+    marked = carry_over(sources.repartition(tasks).withColumn("is_simple", is_simple))
+    sources, committed = marked.where("is_simple"), marked.where("NOT is_simple")
+    if not committed.isEmpty():
+        own_lines = lines.join(committed, "source_file", "left_semi")
+        _arrange(own_lines, committed, header, export, ["line"], rows_per_part).text(folder)
+        if ending == "csv":
+            _for_each(committed.select(export.alias("export")), partial(name_parts_csv, uri))
+        lines = lines.join(committed, "source_file", "left_anti")
+    lines = lines.select("source_file", "row_no", "line")
+    if header is not None:
+        lines = lines.union(sources.select("source_file", F.lit(None), header))
+    part = F.concat(F.lit("part-00000-"), F.hex(F.xxhash64("source_file")), F.lit(f".{ending}"))
+    ordered = lines.repartition(tasks, "source_file").sortWithinPartitions("source_file", "row_no")
+    parts = ordered.select(export.alias("export"), part.alias("part"), F.col("line").cast("binary"))
+    written = parts.mapInArrow(partial(write_parts, uri), "export STRING")
+    written.write.format("noop").mode("append").save()
+
+
 def _arrange(
     rows: DataFrame,
     sources: DataFrame,

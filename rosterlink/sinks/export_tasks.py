@@ -1,13 +1,15 @@
-"""What a task does with the parts of an export once Spark has committed them."""
+"""What tasks do with exports: write the small new ones, and finish those that Spark committed."""
 
 import re
 import shutil
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -16,6 +18,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+_BUFFER_BYTES = 1 << 16
+
+
+def are_absent(folder_uri: str, exports: pa.Array) -> pa.Array:
+    """Whether each export has no folder yet."""
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    found = file_system.get_file_info([_folder_of(folder, name) for name in exports.to_pylist()])
+    return pa.array([entry.type == FileType.NotFound for entry in found], pa.bool_())
+
+
+def write_parts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of rows with one `export` and `part` as a file of their `line`s.
+
+    It appears whole, and under the same name if the task is run again.
+    """
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (export, part), run in groupby(rows, itemgetter(0, 1)):
+        inside = _folder_of(folder, export)
+        file_system.create_dir(inside)
+        draft = f"{inside}/.{uuid.uuid4().hex}.draft"
+        with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as file:
+            for *_, line in run:
+                file.write(line + b"\n")
+        file_system.move(draft, f"{inside}/{part}")
+    return iter(())
+
 
 def name_parts_csv(folder_uri: str, exports: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Change the ending that the text writer gave to the parts of each `export`."""
@@ -45,7 +74,11 @@ def join_parts(
         yield batch
 
 
-def _text_parts(file_system: FileSystem, folder: str, export: str) -> list[str]:
+def _folder_of(folder: str, export: str) -> str:
     escaped = _ESCAPED.sub(lambda special: f"%{ord(special[0]):02X}", export)
-    inside = FileSelector(f"{folder}/export={escaped}", allow_not_found=True)
+    return f"{folder}/export={escaped}"
+
+
+def _text_parts(file_system: FileSystem, folder: str, export: str) -> list[str]:
+    inside = FileSelector(_folder_of(folder, export), allow_not_found=True)
     return sorted(f.path for f in file_system.get_file_info(inside) if f.extension == "txt")
