@@ -57,5 +57,6 @@ class StoredMatches:
 
 def _attempt(rows: DataFrame, matcher: Matcher, number: int) -> DataFrame:
     attempt = F.when(F.col("id").isNotNull(), number).alias("attempt")
-    matches = matcher.match(rows.select(*ROW_KEY, *IDENTITY))
+    # Linking reads its rows twice; stored, their cells are parsed only once.
+    matches = matcher.match(carry_over(rows.select(*ROW_KEY, *IDENTITY)))
     return matches.select(*ROW_KEY, *IDENTITY, *_LINK, attempt)
