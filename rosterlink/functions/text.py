@@ -58,4 +58,9 @@ def title_case(text: Column) -> Column:
     runs = F.regexp_extract_all(undotted, F.lit(r"\pL+|\PL+"), 0)
     cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\pL"), F.initcap(run)).otherwise(run))
     any_text = F.array_join(cased, "")
-    return F.when(text.rlike(r"^[a-zA-Z ]*+\z"), F.initcap(text)).otherwise(any_text)
+    # `initcap` is slow, and most names are typed as they should be.
+    return (
+        F.when(text.rlike(r"^(?:[A-Z][a-z]*+[ '-]++){0,8}+[A-Z][a-z]*+\z"), text)
+        .when(text.rlike(r"^[a-zA-Z ]*+\z"), F.initcap(text))
+        .otherwise(any_text)
+    )
