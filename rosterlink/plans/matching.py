@@ -85,7 +85,7 @@ class Matcher:
     def names_by(self, *block: str) -> NameJoin:
         """A search among the students who share the given columns of an enrollment row."""
         counterparts = {column: F.col(ROSTER_COUNTERPARTS[column]) for column in block}
-        return NameJoin(self.students.withColumns(counterparts), block)
+        return NameJoin(self.students.withColumns(counterparts), block, fine_signatures=True)
 
     def best(self, probes: DataFrame, block: str) -> DataFrame:
         """The best passing student for each name key and value of `block` among `probes`."""
