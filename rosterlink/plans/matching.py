@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score, with_raw_score
 from rosterlink.functions.text import EXACT
 from rosterlink.operators.joins import join_optional_id, lookup, spread_lookup
-from rosterlink.operators.key_filters import KeyFilter, as_key
+from rosterlink.operators.key_filters import KeyFilter, as_key, passing_any
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
 from rosterlink.plans.synced_roster import SyncedRoster
-from rosterlink.session import carry_over, materialize, new_work_folder
+from rosterlink.session import materialize, new_work_folder, put_aside
 from rosterlink.sinks.append_table import AppendTable
 
 # The values of `match_type`, in the order in which the tiers are tried.
@@ -40,7 +38,7 @@ class Matcher:
 
     def __init__(self, roster: DataFrame, threshold: int = NAME_THRESHOLD):
         self.spark, self.threshold = roster.sparkSession, threshold
-        self.students = carry_over(roster.withColumn("name_key", name_key(F.col("fullname"))))
+        self.students = put_aside(roster.withColumn("name_key", name_key(F.col("fullname"))))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Every row with its `match_type`, `score`, `notes` and the linked student's columns.
@@ -129,19 +127,14 @@ class LiveMatcher:
 
     def match(self, rows: DataFrame) -> DataFrame:
         """`Matcher.match` for stored rows. Of the roster, only what they can reach is moved."""
-        self.roster.refresh(self.stu.read(), self.loc.read())
+        self.roster.refresh(self.stu.read(), self.loc.read().distinct())
         return Matcher(within_reach(self.roster.read(), rows), self.threshold).match(rows)
 
 
 def within_reach(roster: DataFrame, rows: DataFrame) -> DataFrame:
     """The students who share a birthdate, a number or a school with some row, and few others."""
-
-    def keys(columns: Iterable[str]) -> Column:
-        return F.explode(F.array(*map(as_key, columns))).alias("_key")
-
-    asked = KeyFilter(rows.select(keys(ROSTER_COUNTERPARTS)))
-    reached = asked.apply(roster.select("*", keys(ROSTER_COUNTERPARTS.values())), "_key")
-    return reached.drop("_key").distinct()
+    asked = KeyFilter(rows.select(F.explode(F.array(*map(as_key, ROSTER_COUNTERPARTS)))))
+    return passing_any(roster, [(asked, as_key(name)) for name in ROSTER_COUNTERPARTS.values()])
 
 
 def is_name_mismatch(threshold: int = NAME_THRESHOLD) -> Column:

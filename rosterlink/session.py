@@ -105,6 +105,16 @@ def carry_over(rows: DataFrame) -> DataFrame:
     return store(rows, new_work_folder(rows.sparkSession, "step"))
 
 
+def put_aside(rows: DataFrame) -> DataFrame:
+    """Like `carry_over`, for long tables of names and records. It trades space for time.
+
+    Their values are mostly distinct, and building Parquet's dictionaries would be most of the work.
+    """
+    path = new_work_folder(rows.sparkSession, "step")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that each uses the cores that the others leave idle.
 
