@@ -54,6 +54,11 @@ def with_sketch(names: DataFrame, key: str) -> DataFrame:
     )
 
 
+def sketch_columns(key: str) -> list[str]:
+    """The columns that `with_sketch` adds."""
+    return [f"{key}_{part}" for part in ("length", "letters", "words")]
+
+
 def may_pass(left: str, right: str, threshold: int) -> Column:
     """False only if the sketches of these two keys rule out a score above the threshold."""
     common = f"""

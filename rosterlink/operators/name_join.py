@@ -25,6 +25,7 @@ from rosterlink.operators.name_filters import (
     may_pass,
     probing_signatures,
     segment_pairs,
+    sketch_columns,
     with_sketch,
     word_signatures,
 )
@@ -56,7 +57,8 @@ class NameJoin:
 
     `people` has the `block` columns, `name_key` and `id`; probes have the `block` columns and
     `name_key`. A null in a block column matches nothing. Both sides are read more than once, so
-    they should be materialized or otherwise cheap to read.
+    they should be materialized or otherwise cheap to read. Whoever searches the same people often
+    can store them `with_sketch` of their `name_key`, and pass that table as `sketched`.
 
     Copies of a name are merged before anything is compared, and only plausible pairs are ever
     emitted and scored. How they are found depends on the data, but the result never does:
@@ -76,6 +78,7 @@ class NameJoin:
     tile_rows: int = TILE_ROWS
     fine_signatures: bool = False
     pairs_per_row: float = PAIRS_PER_ROW
+    sketched: DataFrame | None = None
 
     def similar(
         self, probes: DataFrame, threshold: int = NAME_THRESHOLD, enough: int | None = None
@@ -88,7 +91,7 @@ class NameJoin:
         """
         comparable = self._is_comparable(threshold)
         probes = probes.where(comparable).select(*self.block, "name_key")
-        people = self.people.where(comparable).selectExpr(*self.block, "name_key found_key", "id")
+        people = self._candidates(comparable, sketches=threshold >= MIN_FILTER_THRESHOLD)
         if threshold < MIN_FILTER_THRESHOLD:
             pairs = self._screened_pairs(probes, people, max(threshold, ANY_SCORE), enough)
         elif (crowded := self._crowded_blocks(probes, people)) is None:
@@ -135,6 +138,13 @@ class NameJoin:
             conditions.append("name_key != ''")
         return F.expr(" AND ".join(conditions))
 
+    def _candidates(self, comparable: Column, sketches: bool) -> DataFrame:
+        people, names = self.people, {"name_key": "found_key"}
+        if sketches and self.sketched is not None:
+            people = self.sketched
+            names |= dict(zip(sketch_columns("name_key"), sketch_columns("found_key")))
+        return people.where(comparable).select(*self.block, *names, "id").withColumnsRenamed(names)
+
     def _crowded_blocks(self, probes: DataFrame, people: DataFrame) -> DataFrame | None:
         pairs = F.expr("greatest(left_rows, 1D) * greatest(right_rows, 1D)")
         sizes = key_sizes(probes, people, self.block)
@@ -144,7 +154,7 @@ class NameJoin:
         """With no block crowded, one shuffle by block serves both the merging and the join."""
         tasks = task_count(probes.sparkSession)
         asked = with_sketch(probes.repartition(tasks, *self.block).distinct(), "name_key")
-        known = with_sketch(self._known_names(people.repartition(tasks, *self.block)), "found_key")
+        known = self._sketched_names(self._known_names(people.repartition(tasks, *self.block)))
         joined = asked.hint("merge").join(known, list(self.block))
         return joined.where(may_pass("name_key", "found_key", threshold))
 
@@ -153,7 +163,7 @@ class NameJoin:
     ) -> DataFrame:
         block, tasks = list(self.block), task_count(probes.sparkSession)
         asked = materialize(with_sketch(probes.distinct().repartition(tasks), "name_key"))
-        known = materialize(with_sketch(self._known_names(people).repartition(tasks), "found_key"))
+        known = materialize(self._sketched_names(self._known_names(people).repartition(tasks)))
         plausible = may_pass("name_key", "found_key", threshold)
         large = crowded.where(F.least("left_rows", "right_rows") > self.min_signature_rows)
         if large.isEmpty():
@@ -195,10 +205,13 @@ class NameJoin:
         return tiles.applyInArrow(screen, asked.unionByName(known, allowMissingColumns=True).schema)
 
     def _known_names(self, people: DataFrame) -> DataFrame:
-        return people.groupBy(*self.block, "found_key").agg(
+        return people.groupBy([column for column in people.columns if column != "id"]).agg(
             F.min("id").alias("id"), F.count("*").alias("namesakes")
         )
 
+    def _sketched_names(self, known: DataFrame) -> DataFrame:
+        return with_sketch(known, "found_key") if self.sketched is None else known
+
     @property
     def _pair_columns(self) -> list[str]:
         return [*self.block, "name_key", "found_key", "id", "namesakes"]

@@ -9,6 +9,7 @@ from rosterlink.functions.names import NAME_THRESHOLD, name_key, rounded_score,
 from rosterlink.functions.text import EXACT
 from rosterlink.operators.joins import join_optional_id, lookup, spread_lookup
 from rosterlink.operators.key_filters import KeyFilter, as_key, passing_any
+from rosterlink.operators.name_filters import sketch_columns, with_sketch
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
 from rosterlink.plans.synced_roster import SyncedRoster
@@ -38,7 +39,9 @@ class Matcher:
 
     def __init__(self, roster: DataFrame, threshold: int = NAME_THRESHOLD):
         self.spark, self.threshold = roster.sparkSession, threshold
-        self.students = put_aside(roster.withColumn("name_key", name_key(F.col("fullname"))))
+        keyed = roster.withColumn("name_key", name_key(F.col("fullname")))
+        self._sketched = put_aside(with_sketch(keyed, "name_key"))
+        self.students = self._sketched.drop(*sketch_columns("name_key"))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Every row with its `match_type`, `score`, `notes` and the linked student's columns.
@@ -83,7 +86,9 @@ class Matcher:
     def names_by(self, *block: str) -> NameJoin:
         """A search among the students who share the given columns of an enrollment row."""
         counterparts = {column: F.col(ROSTER_COUNTERPARTS[column]) for column in block}
-        return NameJoin(self.students.withColumns(counterparts), block, fine_signatures=True)
+        sketched = self._sketched.withColumns(counterparts)
+        people = sketched.drop(*sketch_columns("name_key"))
+        return NameJoin(people, block, fine_signatures=True, sketched=sketched)
 
     def best(self, probes: DataFrame, block: str) -> DataFrame:
         """The best passing student for each name key and value of `block` among `probes`."""
