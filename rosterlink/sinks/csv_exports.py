@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.constants import constant
 from rosterlink.session import carry_over, materialize, new_work_folder, no_rows, task_count
-from rosterlink.sinks.export_tasks import are_absent, join_parts, name_parts_csv, write_parts
+from rosterlink.sinks.export_tasks import hold_only, join_parts, name_parts_csv, write_parts
 from rosterlink.storage import arrow_uri, exists, make_folder
 
 ROWS_PER_PART = 100_000
@@ -173,17 +173,18 @@ def _write_lines(
     """Write each source's lines into the folder of its `export`, in parts of `csv` or `txt`.
 
     Spark's writer spends far longer on making a small file than on filling it. So it gets only the
-    exports that need its commit: those of several parts, and those that replace an earlier one.
+    exports that need its commit: those of several parts, and those that replace parts it wrote.
     """
     spark = lines.sparkSession
     uri, tasks = arrow_uri(spark, folder), task_count(spark)
+    part = F.concat(F.lit("part-00000-"), F.hex(F.xxhash64("source_file")), F.lit(f".{ending}"))
     make_folder(spark, folder)
 
     @F.arrow_udf("boolean")
-    def is_new(exports: pa.Array) -> pa.Array:
-        return are_absent(uri, exports)
+    def is_only_part(exports: pa.Array, parts: pa.Array) -> pa.Array:
+        return hold_only(uri, exports, parts)
 
-    is_simple = is_new(export) & F.expr(f"(last_row < {rows_per_part}) IS TRUE")
+    is_simple = is_only_part(export, part) & F.expr(f"(last_row < {rows_per_part}) IS TRUE")
     marked = carry_over(sources.repartition(tasks).withColumn("is_simple", is_simple))
     sources, committed = marked.where("is_simple"), marked.where("NOT is_simple")
     if not committed.isEmpty():
@@ -195,7 +196,6 @@ def _write_lines(
     lines = lines.select("source_file", "row_no", "line")
     if header is not None:
         lines = lines.union(sources.select("source_file", F.lit(None), header))
-    part = F.concat(F.lit("part-00000-"), F.hex(F.xxhash64("source_file")), F.lit(f".{ending}"))
     ordered = lines.repartition(tasks, "source_file").sortWithinPartitions("source_file", "row_no")
     parts = ordered.select(export.alias("export"), part.alias("part"), F.col("line").cast("binary"))
     written = parts.mapInArrow(partial(write_parts, uri), "export STRING")

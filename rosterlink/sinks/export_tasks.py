@@ -1,4 +1,4 @@
-"""What tasks do with exports: write the small new ones, and finish those that Spark committed."""
+"""What tasks do with exports: write the small ones, and finish those that Spark committed."""
 
 import re
 import shutil
@@ -9,7 +9,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -21,11 +21,16 @@ _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _BUFFER_BYTES = 1 << 16
 
 
-def are_absent(folder_uri: str, exports: pa.Array) -> pa.Array:
-    """Whether each export has no folder yet."""
+def hold_only(folder_uri: str, exports: pa.Array, parts: pa.Array) -> pa.Array:
+    """Whether each export has no part but the given one, so that writing it replaces them all."""
     file_system, folder = FileSystem.from_uri(folder_uri)
-    found = file_system.get_file_info([_folder_of(folder, name) for name in exports.to_pylist()])
-    return pa.array([entry.type == FileType.NotFound for entry in found], pa.bool_())
+
+    def holds_only(export: str, part: str) -> bool:
+        inside = FileSelector(_folder_of(folder, export), allow_not_found=True)
+        files = file_system.get_file_info(inside)
+        return all(file.base_name == part or file.extension == "draft" for file in files)
+
+    return pa.array(list(map(holds_only, exports.to_pylist(), parts.to_pylist())), pa.bool_())
 
 
 def write_parts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

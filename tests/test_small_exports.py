@@ -36,3 +36,11 @@ def test_an_export_is_replaced_whole_whoever_wrote_it(spark, tmp_path):
     first = export(spark, tmp_path, {"shrinks": 9, "grows": 2, "stays": 1})
     second = export(spark, tmp_path, {"shrinks": 1, "grows": 9, "new": 2})
     assert exported(spark, tmp_path) == bag([first[-1], *second])
+
+
+def test_small_exports_are_replaced_without_a_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "text")
+    export(spark, tmp_path, {"shrinks": 3, "empties": 2})
+    (tmp_path / "export=shrinks/.unfinished.draft").write_text("left by a stopped task")
+    rows = export(spark, tmp_path, {"shrinks": 1, "empties": 0})
+    assert exported(spark, tmp_path) == bag(rows)
