@@ -67,8 +67,8 @@ def start_enrolling(
     """
 
     def enroll(batch: DataFrame) -> DataFrame:
-        linked = carry_over(matcher.with_student_id(prepare(batch)))
-        return rejected_rows(write_back.enroll(linked), linked)
+        prepared = prepare(batch)
+        return rejected_rows(write_back.link_and_enroll(prepared, matcher), prepared)
 
     return _start_appending(rows, enroll, rejects_dir, run)
 
