@@ -97,7 +97,7 @@ class NameJoin:
         elif (crowded := self._crowded_blocks(probes, people)) is None:
             pairs = self._pairs_by_block(probes, people, threshold)
         else:
-            pairs = self._pairs_by_tile(probes, people, crowded, min(threshold, 99))
+            pairs = self._pairs_either_way(probes, people, crowded, threshold)
         scored = with_raw_score(pairs.select(self._pair_columns), "name_key", "found_key")
         return scored.where(passes(threshold))
 
@@ -150,8 +150,20 @@ class NameJoin:
         sizes = key_sizes(probes, people, self.block)
         return listed_keys(sizes.where(pairs > self.max_block_pairs))
 
+    def _pairs_either_way(
+        self, probes: DataFrame, people: DataFrame, crowded: DataFrame, threshold: int
+    ) -> DataFrame:
+        """Tiles take several more passes over the names, which only crowded blocks are put to."""
+
+        def sides(how: str) -> list[DataFrame]:
+            return [side.join(crowded, list(self.block), how) for side in (probes, people)]
+
+        ordinary = self._pairs_by_block(*sides("left_anti"), threshold)
+        tiled = self._pairs_by_tile(*sides("left_semi"), crowded, min(threshold, 99))
+        return union_all([pairs.select(self._pair_columns) for pairs in (ordinary, tiled)])
+
     def _pairs_by_block(self, probes: DataFrame, people: DataFrame, threshold: int) -> DataFrame:
-        """With no block crowded, one shuffle by block serves both the merging and the join."""
+        """For ordinary blocks, one shuffle by block serves both the merging and the join."""
         tasks = task_count(probes.sparkSession)
         asked = with_sketch(probes.repartition(tasks, *self.block).distinct(), "name_key")
         known = self._sketched_names(self._known_names(people.repartition(tasks, *self.block)))

@@ -1,8 +1,11 @@
 """What linking repeats for every batch. All names are made up for the test."""
 
+from dataclasses import replace
+
 from rosterlink.operators import name_join
 from rosterlink.operators.name_filters import with_sketch
 from rosterlink.plans.matching import Matcher
+from rosterlink.session import materialize
 
 STUDENTS = "id LONG, fullname STRING, nm STRING"
 PROBES = "course_location STRING, name_key STRING"
@@ -17,3 +20,16 @@ def test_a_search_does_not_sketch_the_roster_again(spark, monkeypatch):
     probes = spark.createDataFrame([("Central", "johnsen katharine")], PROBES)
     assert [row.id for row in matcher.best(probes, "course_location").collect()] == [1]
     assert keys == ["name_key"]
+
+
+def test_one_crowded_school_leaves_the_others_out_of_the_tiles(spark, monkeypatch):
+    students = [(n, f"Ann Lee{n}", f"School {n}") for n in range(50)]
+    students += [(50, "Bob Stone", "Central"), (51, "Katherine Johnson", "Central")]
+    matcher, stored = Matcher(spark.createDataFrame(students, STUDENTS)), []
+    monkeypatch.setattr(
+        name_join, "materialize", lambda names: stored.append(names.count()) or materialize(names)
+    )
+    search = replace(matcher.names_by("course_location"), max_block_pairs=1)
+    probes = spark.createDataFrame([("Central", "bob stone"), ("School 7", "ann lee7")], PROBES)
+    assert sorted(row.id for row in search.best(probes).collect()) == [7, 50]
+    assert stored == [1, 2]
