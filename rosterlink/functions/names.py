@@ -67,7 +67,9 @@ def with_raw_score(
 
 
 def _own_words(key: str, other_key: str) -> Column:
-    return F.concat_ws(" ", F.array_except(F.split(key, " "), F.split(other_key, " ")))
+    """The words that the other key lacks; none if the score is settled without them."""
+    words = F.concat_ws(" ", F.array_except(F.split(key, " "), F.split(other_key, " ")))
+    return F.when(F.expr(f"{other_key} IN ({key}, '') OR {key} = ''"), "").otherwise(words)
 
 
 def rounded_score(raw_score: Column | str = "raw_score") -> Column:

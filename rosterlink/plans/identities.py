@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key
 from rosterlink.operators.joins import salted_lookup
-from rosterlink.session import materialize
+from rosterlink.session import put_aside
 from rosterlink.sources.schemas import ROW_KEY
 
 # All that the cascade looks at. Rows that agree in these columns get the same link.
@@ -19,7 +19,7 @@ IDENTITY = ("csv_fullname", "birthdate", "school_id", "course_location")
 class Identities:
     """The distinct values of some `columns` of prepared rows, `csv_fullname` among them.
 
-    `table` holds them, materialized, with their number of `records` and their `name_key`. Copies
+    `table` holds them, stored, with their number of `records` and their `name_key`. Copies
     are merged before the shuffle, and the wide rows move only once, in `to_rows`.
     """
 
@@ -27,7 +27,7 @@ class Identities:
         self.rows = rows
         self.columns = list(columns)
         distinct = rows.groupBy(self.columns).agg(F.count("*").alias("records"))
-        self.table = materialize(distinct.withColumn("name_key", name_key(F.col("csv_fullname"))))
+        self.table = put_aside(distinct.withColumn("name_key", name_key(F.col("csv_fullname"))))
 
     def to_rows(self, results: DataFrame, *added: str, how: str = "inner") -> DataFrame:
         """Give every row the `added` columns that `results` has for its identity.

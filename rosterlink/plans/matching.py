@@ -13,7 +13,7 @@ from rosterlink.operators.name_filters import sketch_columns, with_sketch
 from rosterlink.operators.name_join import NameJoin
 from rosterlink.plans.identities import Identities
 from rosterlink.plans.synced_roster import SyncedRoster
-from rosterlink.session import materialize, new_work_folder, put_aside
+from rosterlink.session import new_work_folder, put_aside
 from rosterlink.sinks.append_table import AppendTable
 
 # The values of `match_type`, in the order in which the tiers are tried.
@@ -65,7 +65,7 @@ class Matcher:
     def link(self, identities: DataFrame) -> DataFrame:
         """Add `match_type`, `id`, `raw_score` and `score` to the table of some `Identities`."""
         numbered = self.with_numbered_student(identities)
-        two_tiers = materialize(
+        two_tiers = put_aside(
             lookup(numbered, self.best(identities, "birthdate"), ["birthdate", "name_key"]).select(
                 *identities.columns,
                 F.when(F.col("id").isNotNull(), BY_BIRTHDATE)

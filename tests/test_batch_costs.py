@@ -2,10 +2,15 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
+from rosterlink.functions.names import with_raw_score
 from rosterlink.operators import name_join
 from rosterlink.operators.name_filters import with_sketch
+from rosterlink.plans.identities import Identities
 from rosterlink.plans.matching import Matcher
 from rosterlink.session import materialize
+from tests.support import bag, physical_plan
 
 STUDENTS = "id LONG, fullname STRING, nm STRING"
 PROBES = "course_location STRING, name_key STRING"
@@ -33,3 +38,17 @@ def test_one_crowded_school_leaves_the_others_out_of_the_tiles(spark, monkeypatc
     probes = spark.createDataFrame([("Central", "bob stone"), ("School 7", "ann lee7")], PROBES)
     assert sorted(row.id for row in search.best(probes).collect()) == [7, 50]
     assert stored == [1, 2]
+
+
+def test_equal_and_empty_keys_are_scored_without_their_words(spark, monkeypatch):
+    failing = F.raise_error("words were compared").cast("array<string>")
+    monkeypatch.setattr(F, "array_except", lambda *_: failing)
+    scores = [("ann lee", "ann lee", 100.0), ("ann lee", "", 0.0), ("", "ann", 0.0), ("", "", 0.0)]
+    pairs = spark.createDataFrame([score[:2] for score in scores], "a STRING, b STRING")
+    assert bag(with_raw_score(pairs, "a", "b")) == bag(scores)
+
+
+def test_a_pass_over_identities_reads_only_its_columns(spark):
+    rows = spark.createDataFrame([("Ann Lee", 7)], "csv_fullname STRING, school_id LONG")
+    numbers = Identities(rows, rows.columns).table.select("school_id")
+    assert "ReadSchema: struct<school_id:bigint>" in physical_plan(numbers)
