@@ -85,15 +85,22 @@ def write_single_files(
 ) -> None:
     """Write for each source one plain CSV file: its own columns, followed by `columns`.
 
-    The lines are sorted and written in parallel, so all that one task does for a file is to copy.
+    A short file is written at once. The lines of a long one are sorted and written in parallel, so
+    all that one task does for it is to copy.
     """
     spark, key = rows.sparkSession, F.sha2("source_file", 256)
-    parts = new_work_folder(spark, "export-parts")
     lines = rows.withColumn("line", _csv_line(F.concat("cells", _as_texts(columns))))
-    _write_lines(lines, sources, None, key, parts, "txt", rows_per_part)
     header = _csv_line(F.concat(_own_headers(columns), constant(columns, "array<string>")))
-    files = sources.select(key, file_name(name), header).toDF("export", "file_name", "header")
+    short, long = sources.where(_is_short(rows_per_part)), sources.where(~_is_short(rows_per_part))
+    short, target = short.repartition(task_count(spark)), file_name(name).alias("part")
     make_folder(spark, folder)
+    if long.isEmpty():
+        _write_in_tasks(lines, short, header, folder, target)
+        return
+    _write_in_tasks(lines.join(long, "source_file", "left_anti"), short, header, folder, target)
+    parts, rest = new_work_folder(spark, "export-parts"), lines.join(long, "source_file", "semi")
+    _write_lines(rest, long, None, key, parts, "txt", rows_per_part)
+    files = long.select(key, file_name(name), header).toDF("export", "file_name", "header")
     _for_each(files, partial(join_parts, arrow_uri(spark, parts), arrow_uri(spark, folder)))
 
 
@@ -127,7 +134,9 @@ def file_name(name: Column) -> Column:
 
 def _folder_name(name: Column) -> Column:
     escapes = 2 * F.regexp_count(name, F.lit(r"[\p{ASCII}&&[^\w. -]]"))
-    return _shortened(name, len("export=") + F.octet_length(name) + escapes)
+    fits_anyway = len("export=") + 3 * F.octet_length(name) <= _MAX_NAME_BYTES
+    stored_bytes = len("export=") + F.octet_length(name) + escapes
+    return F.when(fits_anyway, name).otherwise(_shortened(name, stored_bytes))
 
 
 def _shortened(name: Column, stored_bytes: Column) -> Column:
@@ -184,7 +193,7 @@ def _write_lines(
     def is_only_part(exports: pa.Array, parts: pa.Array) -> pa.Array:
         return hold_only(uri, exports, parts)
 
-    is_simple = is_only_part(export, part) & F.expr(f"(last_row < {rows_per_part}) IS TRUE")
+    is_simple = is_only_part(export, part) & _is_short(rows_per_part)
     marked = carry_over(sources.repartition(tasks).withColumn("is_simple", is_simple))
     sources, committed = marked.where("is_simple"), marked.where("NOT is_simple")
     if not committed.isEmpty():
@@ -193,12 +202,26 @@ def _write_lines(
         if ending == "csv":
             _for_each(committed.select(export.alias("export")), partial(name_parts_csv, uri))
         lines = lines.join(committed, "source_file", "left_anti")
+    _write_in_tasks(lines, sources, header, folder, export.alias("export"), part.alias("part"))
+
+
+def _is_short(rows_per_part: int) -> Column:
+    return F.expr(f"(last_row < {rows_per_part}) IS TRUE")
+
+
+def _write_in_tasks(
+    lines: DataFrame, sources: DataFrame, header: Column | None, folder: str, *target: Column
+) -> None:
+    """Write each source as one file, which the `target` columns name as `write_parts` expects."""
+    spark = lines.sparkSession
     lines = lines.select("source_file", "row_no", "line")
     if header is not None:
         lines = lines.union(sources.select("source_file", F.lit(None), header))
-    ordered = lines.repartition(tasks, "source_file").sortWithinPartitions("source_file", "row_no")
-    parts = ordered.select(export.alias("export"), part.alias("part"), F.col("line").cast("binary"))
-    written = parts.mapInArrow(partial(write_parts, uri), "export STRING")
+    # File names begin alike, so their hashes are much quicker to sort by.
+    order = F.xxhash64("source_file"), "source_file", "row_no"
+    ordered = lines.repartition(task_count(spark), "source_file").sortWithinPartitions(*order)
+    parts = ordered.select(*target, F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+    written = parts.mapInArrow(partial(write_parts, arrow_uri(spark, folder)), "export STRING")
     written.write.format("noop").mode("append").save()
 
 

@@ -5,10 +5,12 @@ import shutil
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
@@ -18,8 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-_BUFFER_BYTES = 1 << 16
-
 
 def hold_only(folder_uri: str, exports: pa.Array, parts: pa.Array) -> pa.Array:
     """Whether each export has no part but the given one, so that writing it replaces them all."""
@@ -34,23 +34,34 @@ def hold_only(folder_uri: str, exports: pa.Array, parts: pa.Array) -> pa.Array:
 
 
 def write_parts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of rows with one `export` and `part` as a file of their `line`s.
+    """Write each run of rows with one `export` and `part` as a file of their ended `line`s.
 
-    It appears whole, and under the same name if the task is run again.
+    It appears whole, and under the same name if the task is run again. Without the column `export`,
+    it lies in the folder itself.
     """
     file_system, folder = FileSystem.from_uri(folder_uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (export, part), run in groupby(rows, itemgetter(0, 1)):
-        inside = _folder_of(folder, export)
+    for target, run in groupby(_stretches(batches), itemgetter(0)):
+        inside = _folder_of(folder, target["export"]) if "export" in target else folder
         file_system.create_dir(inside)
         draft = f"{inside}/.{uuid.uuid4().hex}.draft"
-        with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as file:
-            for *_, line in run:
-                file.write(line + b"\n")
-        file_system.move(draft, f"{inside}/{part}")
+        with file_system.open_output_stream(draft, compression=None) as file:
+            for _, lines in run:
+                file.write(lines)
+        file_system.move(draft, f"{inside}/{target['part']}")
     return iter(())
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer]]:
+    """What each batch has for one file. Arrow already holds those lines end to end."""
+    for batch in batches:
+        targets, lines = batch.drop_columns("line"), batch["line"].cast(pa.large_binary())
+        ends = (pc.run_end_encode(column).run_ends.to_pylist() for column in targets.columns)
+        _, offsets, text = lines.buffers()
+        places = np.frombuffer(offsets, np.int64)[lines.offset :]
+        for start, end in pairwise(sorted({0}.union(*ends))):
+            yield targets.slice(start, 1).to_pylist()[0], text[places[start] : places[end]]
+
+
 def name_parts_csv(folder_uri: str, exports: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Change the ending that the text writer gave to the parts of each `export`."""
     file_system, folder = FileSystem.from_uri(folder_uri)
