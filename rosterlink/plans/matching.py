@@ -42,6 +42,7 @@ class Matcher:
         keyed = roster.withColumn("name_key", name_key(F.col("fullname")))
         self._sketched = put_aside(with_sketch(keyed, "name_key"))
         self.students = self._sketched.drop(*sketch_columns("name_key"))
+        self._details = self.students.drop("name_key").withColumnsRenamed(_MATCHED_NAMES)
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Every row with its `match_type`, `score`, `notes` and the linked student's columns.
@@ -50,13 +51,16 @@ class Matcher:
         Rows are told apart by `source_file` and `row_no`. A column of `rows` that has the name of
         an added one gets the prefix `csv_`.
         """
-        students = self.students.drop("name_key").withColumnsRenamed(_MATCHED_NAMES)
         identities = Identities(rows)
-        links = join_optional_id(self.link(identities.table), students, "id")
-        noted = links.withColumn("notes", match_notes(self.threshold))
-        added = ["match_type", "score", "notes", *students.columns]
+        noted = self.link_in_full(identities.table)
+        added = ["match_type", "score", "notes", *self._details.columns]
         return identities.to_rows(noted, *added, how="left")
 
+    def link_in_full(self, identities: DataFrame) -> DataFrame:
+        """`link` with the `notes` and the linked student's columns."""
+        links = join_optional_id(self.link(identities), self._details, "id")
+        return links.withColumn("notes", match_notes(self.threshold))
+
     def with_student_id(self, rows: DataFrame) -> DataFrame:
         """Like `match`, but adding only the `id`, which spares a join with the roster."""
         identities = Identities(rows)

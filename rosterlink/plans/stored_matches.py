@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.operators.joins import lookup, union_all
-from rosterlink.operators.key_filters import KeyFilter, as_key
-from rosterlink.plans.identities import IDENTITY
+from rosterlink.operators.key_filters import KeyFilter, as_key, passing_any
+from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import MATCH_TYPES, ROSTER_COUNTERPARTS, Matcher
-from rosterlink.session import carry_over
+from rosterlink.session import put_aside
 from rosterlink.sinks.keyed_table import KeyedTable
 from rosterlink.sources.schemas import ROW_KEY
 
@@ -40,15 +39,17 @@ class StoredMatches:
         linked it or in an earlier one. Only the rows whose link then differs are written.
         """
         stored, present = self.table.read(), changes.where("change != 'removed'")
-        parts = [KeyFilter(changes.select("id")).apply(stored, "id")]
+        doubts = [(KeyFilter(changes.select("id")), F.col("id"))]
         for tier, (column, counterpart) in enumerate(ROSTER_COUNTERPARTS.items()):
-            tried = stored.where(F.col("match_type").isin(*MATCH_TYPES[tier:]))
-            offered = KeyFilter(present.select(as_key(counterpart)))
-            parts.append(offered.apply(tried.withColumn("_key", as_key(column)), "_key"))
-        doubtful = carry_over(union_all(parts).drop("_key").distinct())
-        earlier = doubtful.select(*ROW_KEY, *_LINK)
-        revised = carry_over(_attempt(doubtful, matcher, attempt))
-        self.table.upsert(lookup(revised, earlier, earlier.columns, "left_anti"))
+            tried = F.when(F.col("match_type").isin(*MATCH_TYPES[tier:]), as_key(column))
+            doubts.append((KeyFilter(present.select(as_key(counterpart))), tried))
+        # A link is compared once for all rows that share it, and only its changed rows are moved.
+        earlier = {column: f"earlier_{column}" for column in _LINK}
+        doubtful = passing_any(stored, doubts).withColumnsRenamed(earlier)
+        links = Identities(doubtful, [*IDENTITY, *earlier.values()])
+        differs = " OR ".join(f"NOT {new} <=> {old}" for new, old in earlier.items())
+        revised = links.to_few_rows(matcher.link_in_full(links.table).where(differs), *_LINK)
+        self.table.upsert(revised.select(_stored_columns(attempt)).distinct())
 
     def read(self) -> DataFrame:
         """The current link of every row."""
@@ -56,7 +57,10 @@ class StoredMatches:
 
 
 def _attempt(rows: DataFrame, matcher: Matcher, number: int) -> DataFrame:
-    attempt = F.when(F.col("id").isNotNull(), number).alias("attempt")
     # Linking reads its rows twice; stored, their cells are parsed only once.
-    matches = matcher.match(carry_over(rows.select(*ROW_KEY, *IDENTITY)))
-    return matches.select(*ROW_KEY, *IDENTITY, *_LINK, attempt)
+    matches = matcher.match(put_aside(rows.select(*ROW_KEY, *IDENTITY)))
+    return matches.select(_stored_columns(number))
+
+
+def _stored_columns(attempt: int) -> list[Column | str]:
+    return [*ROW_KEY, *IDENTITY, *_LINK, F.when(F.isnotnull("id"), attempt).alias("attempt")]

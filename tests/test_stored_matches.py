@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from rosterlink.operators.joins import salted_lookup
+from rosterlink.plans import identities
+from rosterlink.plans.matching import Matcher
 from rosterlink.plans.prepare import prepare
 from rosterlink.plans.stored_matches import StoredMatches
 
@@ -13,3 +16,23 @@ def test_rows_are_prepared_once(spark, district, tmp_path):
     stored = StoredMatches(spark, f"{tmp_path}/matches")
     stored.load(rows.withColumn("csv_fullname", name("row_no")), district.matcher)
     assert (stored.read().count(), calls.value) == (5, 5)
+
+
+def test_a_revision_moves_only_the_rows_whose_link_changes(spark, tmp_path, monkeypatch):
+    names = "if(id = 0, 'Ann Lee', 'Quix Zzyzx')"
+    roster = spark.range(2).selectExpr(
+        "id", f"{names} AS fullname", "DATE'2015-01-02' AS bd", "'Central' AS nm"
+    )
+    rows = prepare(spark.range(20).selectExpr("'a' source_file", "id row_no", "'1/2/15' birthdate"))
+    rows = rows.withColumn("csv_fullname", F.expr("if(row_no < 2, 'Ann Lee', 'Quix Zzyzx')"))
+    stored, moved = StoredMatches(spark, f"{tmp_path}/matches"), []
+    stored.load(rows, Matcher(roster.where("id = 1")))
+
+    def counting_lookup(rows, *more):
+        moved.append(rows.count())
+        return salted_lookup(rows, *more)
+
+    monkeypatch.setattr(identities, "salted_lookup", counting_lookup)
+    stored.revise(roster.where("id = 0").withColumn("change", F.lit("added")), Matcher(roster), 2)
+    links = stored.read().orderBy("row_no").select("id", "attempt").collect()
+    assert (links, moved) == ([(0, 2)] * 2 + [(1, 1)] * 18, [2])
