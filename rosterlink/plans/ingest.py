@@ -21,10 +21,10 @@ from rosterlink.functions.parsing import EXTENDED_GRADES
 from rosterlink.functions.text import null_if_missing
 from rosterlink.operators.joins import lookup, union_all
 from rosterlink.plans.matching import LiveMatcher, Matcher
-from rosterlink.plans.prepare import prepare
+from rosterlink.plans.prepare import PREPARED_COLUMNS, prepare
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.plans.writeback import WriteBack, is_rejected
-from rosterlink.session import carry_over, materialize, no_rows, side_by_side
+from rosterlink.session import carry_over, materialize, no_rows, put_aside, side_by_side
 from rosterlink.sinks import csv_exports
 from rosterlink.sinks.append_table import AppendTable
 from rosterlink.sinks.dead_letters import DeadLetters
@@ -170,22 +170,27 @@ class _FolderJob:
         return self.status.read().select(StructType.fromDDL(schema).names)
 
     def _match(self, files: CsvFiles) -> DataFrame:
-        """The stored match results, with each record's `cells`, which only the exports read."""
+        """The stored match results, with each record's `cells` as the exports write them."""
         records = files.records()
         if self.options.dates_by_file:
             arrivals = files.listing.selectExpr("file_path", "modified_at AS received_at")
             records = lookup(records, arrivals, "file_path")
         records = records.withColumnRenamed("file_path", "source_file")
-        rows = carry_over(prepare(records, self.grades, self.options.dates_by_file))
-        columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start", "cells"]
-        return carry_over(self.matcher.match(rows).select(columns))
+        rows, own = prepare(records, self.grades, self.options.dates_by_file), ["cells"]
+        if self.deliver:
+            rows = rows.withColumn("plain_cells", F.transform("cells", null_if_missing))
+            own.append("plain_cells")
+        lines = (csv_exports.as_line(F.col(cells)).alias(cells) for cells in own)
+        rows = put_aside(rows.select(*ROW_KEY, *PREPARED_COLUMNS, *lines))
+        columns = [*StructType.fromDDL(EXPORT_SCHEMA).names, "start_ts", "bad_start", *own]
+        return put_aside(self.matcher.match(rows).select(columns))
 
     def _export_matches(self, files: CsvFiles, rows: DataFrame) -> None:
         columns, folder = StructType.fromDDL(EXPORT_SCHEMA).names, f"{self.output_dir}/matched"
         sources, name = _sources(files), matches_name(self._KEEPS_EXTENSION)
         csv_exports.write_exports_with_cells(rows, columns, sources, folder, name)
         if self.deliver:
-            plain = rows.withColumn("cells", F.transform("cells", null_if_missing))
+            plain = rows.withColumn("cells", F.col("plain_cells"))
             columns = StructType.fromDDL(DELIVERED_SCHEMA).names
             folder = f"{self.output_dir}/delivered"
             csv_exports.write_single_files(plain, columns, sources, folder, matches_name())

@@ -5,12 +5,13 @@ a single file. There is one part unless the source is very long. A source withou
 its header, which is what replaces the rows of an earlier run.
 
 `sources` has a row for each `source_file`, with `last_row`, which no `row_no` of it exceeds.
-`name` computes an export's name from `source_file`.
+`name` computes an export's name from `source_file`. The `cells` of rows are an array, or the text
+that `as_line` has made of one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -70,7 +71,7 @@ def write_exports_with_cells(
     The CSV writer needs one layout for a whole job. So the lines are put together here and
     written as text, which serves any number of layouts in a single pass.
     """
-    lines = rows.withColumn("line", _csv_line(F.concat(_as_texts(columns), "cells")))
+    lines = rows.withColumn("line", F.concat_ws(",", *_quoted(rows, columns), _own_cells(rows)))
     header = _csv_line(F.concat(constant(columns, "array<string>"), _own_headers(columns)))
     _write_lines(lines, sources, header, _folder_name(name), folder, "csv", rows_per_part)
 
@@ -89,7 +90,7 @@ def write_single_files(
     all that one task does for it is to copy.
     """
     spark, key = rows.sparkSession, F.sha2("source_file", 256)
-    lines = rows.withColumn("line", _csv_line(F.concat("cells", _as_texts(columns))))
+    lines = rows.withColumn("line", F.concat_ws(",", _own_cells(rows), *_quoted(rows, columns)))
     header = _csv_line(F.concat(_own_headers(columns), constant(columns, "array<string>")))
     short, long = sources.where(_is_short(rows_per_part)), sources.where(~_is_short(rows_per_part))
     short, target = short.repartition(task_count(spark)), file_name(name).alias("part")
@@ -127,6 +128,11 @@ def read_exports_with_cells(spark: SparkSession, folder: str, schema: str, most:
     return rows.withColumn("cells", F.array(*names).cast("array<string>")).drop(*names)
 
 
+def as_line(cells: Column) -> Column:
+    """An array of cells as it is exported. One text is far cheaper to store and to shuffle."""
+    return F.when(F.size(cells) > 0, _csv_line(cells))
+
+
 def file_name(name: Column) -> Column:
     """What a single file is stored as: its name, unless that is too long for a file system."""
     return _shortened(name, F.octet_length(name))
@@ -163,6 +169,19 @@ def _as_texts(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'string(`{column}`)' for column in columns)})")
 
 
+def _own_cells(rows: DataFrame) -> Column:
+    return F.col("cells") if dict(rows.dtypes)["cells"] == "string" else as_line(F.col("cells"))
+
+
+def _quoted(rows: DataFrame, columns: Sequence[str]) -> Iterator[Column]:
+    """Each column as in a `_csv_line`, but without a lambda, so that Spark can compile it."""
+    for column, kind in rows.select(*(f"`{column}`" for column in columns)).dtypes:
+        text = f"string(`{column}`)"
+        if kind not in ("int", "bigint", "date"):
+            text = f"""replace({text}, '"', '""')"""
+        yield F.expr(f"""coalesce(concat('"', {text}, '"'), '')""")
+
+
 def _csv_line(cells: Column) -> Column:
     """Quote every value, so that white space survives and only null is written as nothing."""
     quote = F.lit('"')

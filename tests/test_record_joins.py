@@ -16,3 +16,15 @@ def test_rejected_records_are_not_broadcast(loader, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_exports, "write_exports_with_cells", note_plan)
     assert loader.run(str(inbox)).first().rejected_rows == 1
     assert "Broadcast" not in plans["rejects"]
+
+
+def test_own_cells_go_through_linking_once_and_as_one_text(loader, tmp_path, monkeypatch):
+    inbox, linked, match = tmp_path / "inbox", {}, loader.matcher.match
+    inbox.mkdir()
+    (inbox / "enrollment_2026-01-05_u1.csv").write_text(f'{HEADER}\n"Q""x",Zzyzx,,N/A\n')
+    monkeypatch.setattr(loader.matcher, "match", lambda r: linked.update(r.dtypes) or match(r))
+    loader.run(str(inbox))
+    assert linked["cells"] == "string" and "first_name" not in linked
+    for folder in ("matched", "rejects"):
+        (part,) = tmp_path.glob(f"out/{folder}/*/*.csv")
+        assert part.read_text().endswith(',"Q""x","Zzyzx","","N/A",\n')
