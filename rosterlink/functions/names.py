@@ -27,8 +27,8 @@ def name_key(name: Column) -> Column:
     kept = F.replace(F.regexp_replace(name, r"[\x80-\xff]", ""), F.lit(DOTTED_I), F.lit("i"))
     words = F.split(F.lower(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " ")), " ")
     any_key = F.concat_ws(" ", F.sort_array(F.array_distinct(F.array_remove(words, ""))))
-    # Most names are two plain words, which need neither cleaning nor arrays.
-    is_plain = F.rlike(name, F.lit(r"^[A-Za-z]++ [A-Za-z]++\z"))
+    # Most names are one or two plain words, which need neither cleaning nor arrays.
+    is_plain = F.rlike(name, F.lit(r"^[A-Za-z]++(?: [A-Za-z]++)?\z"))
     first, last = (F.substring_index(F.lower(name), " ", end) for end in (1, -1))
     plain_key = F.concat_ws(
         " ", F.least(first, last), F.when(first != last, F.greatest(first, last))

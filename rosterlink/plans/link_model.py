@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.names import name_key, rounded_score, with_raw_score
 from rosterlink.operators.joins import lookup, tiled_join, union_all
+from rosterlink.operators.key_filters import narrowed
 from rosterlink.operators.ranking import first_per_key
 from rosterlink.plans.identities import IDENTITY, Identities
 from rosterlink.plans.matching import Matcher
-from rosterlink.session import local_rows, materialize
+from rosterlink.session import local_rows, materialize, put_aside
 from rosterlink.sources.schemas import ROW_KEY
 
 # All that the model sees of a pair, with the lowest and highest value of each item. Where there is
@@ -55,7 +56,8 @@ _SEARCHES = {
     ("course_location",): "same_birthdate < 1 AND same_location = 1",
 }
 
-_ROW_COLUMNS = (*IDENTITY, "first_name", "csv_gr")
+# All that the model needs of a prepared row.
+ROW_COLUMNS = (*IDENTITY, "first_name", "csv_gr")
 
 MIN_PROBABILITY = 0.5
 
@@ -69,11 +71,11 @@ def review_evidence(reviews: DataFrame, rows: DataFrame, matcher: Matcher) -> Da
     """The reviews of an existing row and a roster student, with the evidence about that pair."""
     reviewed = lookup(
         reviews.select("review_id", *ROW_KEY, "student_id", "is_match"),
-        rows.select(*ROW_KEY, *_ROW_COLUMNS),
+        narrowed(rows.select(*ROW_KEY, *ROW_COLUMNS), reviews, ROW_KEY),
         ROW_KEY,
         "inner",
     ).withColumns({"id": F.col("student_id"), "name_key": name_key(F.col("csv_fullname"))})
-    evidence = _with_evidence(_described(reviewed, matcher), matcher)
+    evidence = _with_evidence(_described(materialize(reviewed), matcher), matcher)
     return materialize(evidence.select("review_id", "student_id", "is_match", *EVIDENCE))
 
 
@@ -129,29 +131,30 @@ class LinkModel:
         names are then searched only for rows where the model could still prefer one, and only down
         to the lowest score that it would ever accept.
         """
-        identities = Identities(rows, _ROW_COLUMNS)
-        asked = materialize(_described(identities.table, matcher))
+        identities = Identities(rows, ROW_COLUMNS)
+        asked = put_aside(_described(identities.table, matcher))
         obvious = [
             asked.where("number_is_known").withColumn("id", F.col("school_id")),
             _named_candidates(asked, matcher, ("birthdate",), matcher.threshold),
             _named_candidates(asked, matcher, ("course_location",), matcher.threshold),
         ]
-        leaders = materialize(lookup(asked, self._likeliest(obvious, matcher), _ROW_COLUMNS))
+        leaders = put_aside(lookup(asked, _likeliest(self._weighed(obvious, matcher)), ROW_COLUMNS))
 
-        candidates = [leaders.drop("probability")]
+        faint = []
         for block, (lowest_score, *ceilings) in self._faint_limits(matcher).items():
             ceiling = F.when(F.col("number_is_known"), ceilings[0]).otherwise(ceilings[1])
             contested = leaders.where(F.coalesce("probability", F.lit(0)) <= ceiling)
             probes = contested.select(asked.columns)
-            candidates.append(_named_candidates(probes, matcher, block, lowest_score - 1))
-        links = self._likeliest(candidates, matcher)
-        return identities.to_rows(links, "id", "probability", how="left")
+            faint.append(_named_candidates(probes, matcher, block, lowest_score - 1))
+        pairs = leaders.where("id IS NOT NULL").select(*ROW_COLUMNS, "id", "probability")
+        if faint:
+            pairs = pairs.unionByName(self._weighed(faint, matcher))
+        return identities.to_rows(_likeliest(pairs), "id", "probability", how="left")
 
-    def _likeliest(self, candidates: list[DataFrame], matcher: Matcher) -> DataFrame:
-        pairs = self.predict(_with_evidence(union_all(candidates), matcher))
-        order = [-F.col("probability"), "id"]
-        best = first_per_key(pairs.select(*_ROW_COLUMNS, "id", "probability"), _ROW_COLUMNS, order)
-        return best.where(F.col("probability") >= MIN_PROBABILITY)
+    def _weighed(self, candidates: list[DataFrame], matcher: Matcher) -> DataFrame:
+        """Each pair with its `probability`, once, although most are found in several ways."""
+        pairs = self.predict(_with_evidence(union_all(candidates).distinct(), matcher))
+        return pairs.select(*ROW_COLUMNS, "id", "probability")
 
     def _faint_limits(self, matcher: Matcher) -> dict[tuple[str, ...], Row]:
         """What each search can achieve with names that do not pass, if the model accepts any.
@@ -176,6 +179,11 @@ class LinkModel:
         return {block: limit for block, limit in by_search if limit[0] is not None}
 
 
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    best = first_per_key(pairs, ROW_COLUMNS, [-F.col("probability"), "id"])
+    return best.where(F.col("probability") >= MIN_PROBABILITY)
+
+
 def _named_candidates(
     asked: DataFrame, matcher: Matcher, block: tuple[str, ...], threshold: int
 ) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.functions.names import score_names
 from rosterlink.plans import evaluation, mining
-from rosterlink.plans.link_model import LinkModel, is_held_out, review_evidence
+from rosterlink.plans.link_model import ROW_COLUMNS, LinkModel, is_held_out, review_evidence
 from rosterlink.plans.match_weights import match_weights
 from rosterlink.plans.prepare import prepare
 from rosterlink.queries.district import District
-from rosterlink.session import materialize, new_work_folder
+from rosterlink.session import materialize, new_work_folder, put_aside
 from rosterlink.sources.schemas import LINKING_FIELDS, ROW_KEY
 from rosterlink.sources.tables import read_table, spread
 
@@ -45,9 +45,10 @@ def learn_link_classifier(
 def learned_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every enrollment row to the student whom a freshly trained model finds likeliest."""
     district = District(spark, data_dir)
-    evidence = review_evidence(district.table("link_reviews"), district.rows, district.matcher)
+    rows = put_aside(district.rows.select(*ROW_KEY, *ROW_COLUMNS))
+    evidence = review_evidence(district.table("link_reviews"), rows, district.matcher)
     model = LinkModel.train(evidence.where(~is_held_out()))
-    return model.link(district.rows, district.matcher).select(*ROW_KEY, "id", "probability")
+    return model.link(rows, district.matcher).select(*ROW_KEY, "id", "probability")
 
 
 def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
