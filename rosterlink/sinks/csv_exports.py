@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.constants import constant
-from rosterlink.session import carry_over, materialize, new_work_folder, no_rows, task_count
+from rosterlink.session import (
+    carry_over,
+    materialize,
+    new_work_folder,
+    no_rows,
+    setting,
+    task_count,
+)
 from rosterlink.sinks.export_tasks import hold_only, join_parts, name_parts_csv, write_parts
 from rosterlink.storage import arrow_uri, exists, make_folder
 
@@ -34,6 +41,9 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# By default Spark starts a task for each folder that it lists, up to 10,000.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Spark's reader turns one text into null, by default the empty one. No cell holds this one.
 _NO_SUCH_TEXT = "\0null\0"
 
@@ -110,15 +120,16 @@ def read_exports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     schema = f"{schema}, export STRING"
     if not exists(spark, folder):
         return no_rows(spark, schema)
-    return spark.read.csv(
-        folder,
-        schema=schema,
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        nullValue=_NO_SUCH_TEXT,
-    )
+    with setting(spark, _LISTING_TASKS, task_count(spark)):
+        return spark.read.csv(
+            folder,
+            schema=schema,
+            header=True,
+            multiLine=True,
+            escape='"',
+            lineSep="\n",
+            nullValue=_NO_SUCH_TEXT,
+        )
 
 
 def read_exports_with_cells(spark: SparkSession, folder: str, schema: str, most: int) -> DataFrame:

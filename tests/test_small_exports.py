@@ -44,3 +44,19 @@ def test_small_exports_are_replaced_without_a_commit(spark, tmp_path, monkeypatc
     (tmp_path / "export=shrinks/.unfinished.draft").write_text("left by a stopped task")
     rows = export(spark, tmp_path, {"shrinks": 1, "empties": 0})
     assert exported(spark, tmp_path) == bag(rows)
+
+
+def test_many_exports_are_listed_by_few_tasks(spark, tmp_path):
+    rows = export(spark, tmp_path, {f"file{number}": 1 for number in range(60)})
+    context, group = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        read_exports(spark, str(tmp_path), "row_no LONG")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert exported(spark, tmp_path) == bag(rows)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(group)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
