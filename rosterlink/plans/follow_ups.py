@@ -18,8 +18,8 @@ from rosterlink.plans.prepare import prepare
 from rosterlink.plans.programs import PROGRAM_CODE
 from rosterlink.plans.roster import school_names
 from rosterlink.plans.writeback import enrolled_students
-from rosterlink.session import materialize
-from rosterlink.sources.schemas import LINKING_FIELDS
+from rosterlink.session import materialize, put_aside
+from rosterlink.sources.schemas import LINKING_FIELDS, ROW_KEY
 
 # The provider's statuses, in lower case, that mean a child no longer attends.
 ENDED_STATUSES = ("withdrawn", "completed")
@@ -51,13 +51,15 @@ def ended_enrollments(
 
 def changed_links(rows: DataFrame, earlier: Matcher, current: Matcher) -> DataFrame:
     """The rows that an earlier roster linked, and the current one links otherwise or not at all."""
-    identities = Identities(rows)
+    identities = Identities(put_aside(rows.select(*ROW_KEY, *IDENTITY)))
+    # The earlier link rides along with its identity, so the two results need not be joined.
     before = earlier.link(identities.table).selectExpr(
-        *IDENTITY, "match_type AS earlier_match_type", "id AS earlier_id"
+        *identities.table.columns, "match_type AS earlier_match_type", "id AS earlier_id"
     )
-    both = lookup(current.link(identities.table), before, IDENTITY)
-    changed = both.where("earlier_id IS NOT NULL AND NOT earlier_id <=> id")
-    return identities.to_row_keys(changed, "earlier_match_type", "earlier_id", "match_type", "id")
+    both = current.link(put_aside(before.where("earlier_id IS NOT NULL")))
+    links = ("earlier_match_type", "earlier_id", "match_type", "id")
+    changed = identities.to_few_rows(both.where("NOT earlier_id <=> id"), *links)
+    return changed.select(*ROW_KEY, *links)
 
 
 def links_through_aliases(rows: DataFrame, matcher: Matcher, loc: DataFrame) -> DataFrame:
